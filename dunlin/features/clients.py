@@ -1,10 +1,10 @@
 """One row of behaviour per client, the input of clustering and rating."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from dunlin.catalogs import SECTOR_FLAGS, SECTORS
-from dunlin.operators.frames import with_sql
+from dunlin.catalogs import SECTORS
+from dunlin.features.predictors import flagged_sector
+from dunlin.operators.frames import summarise, with_sql
 from dunlin.operators.quantiles import exact_quantiles, value_counts
 from dunlin.sources.workspace import pin
 
@@ -60,14 +60,13 @@ def client_features(prepared: DataFrame) -> DataFrame:
 
     A feature for which a client has no value at all takes the median of the other clients.
     """
-    positive = " + ".join(f"int({name} > 0)" for name in SECTOR_FLAGS)
-    only_flag = " ".join(f"WHEN {name} > 0 THEN '{sector}'" for name, sector in zip(SECTOR_FLAGS, SECTORS))
-    rows = with_sql(prepared, sector=f"if({positive} = 1, CASE {only_flag} END, '{NO_SINGLE_SECTOR}')")
+    rows = with_sql(prepared, sector=f"coalesce({flagged_sector()}, '{NO_SINGLE_SECTOR}')")
     votes = ", ".join(f"struct(-count_if(sector = '{name}'), '{name}')" for name in (*SECTORS, NO_SINGLE_SECTOR))
-    summaries = {**_SUMMARIES, "n_cortes_total": "count(*)", "sector_dominante_modal": f"least({votes}).col2"}
-    behaviour = rows.groupBy("cliente_id").agg(*(F.expr(f"{sql} AS {name}") for name, sql in summaries.items()))
+    behaviour = summarise(
+        rows, "cliente_id", **_SUMMARIES, n_cortes_total="count(*)", sector_dominante_modal=f"least({votes}).col2"
+    )
     # Counted apart, so that the wide summaries are shuffled once per client and not once per invoice.
-    invoices = prepared.groupBy("cliente_id").agg(F.countDistinct("factura_id").alias("n_facturas_total"))
+    invoices = summarise(prepared, "cliente_id", n_facturas_total="count(DISTINCT factura_id)")
     clients = behaviour.join(invoices, "cliente_id")
     return _with_median_for_gaps(pin(clients.selectExpr("cliente_id", *CLIENT_FEATURES, "sector_dominante_modal")))
 

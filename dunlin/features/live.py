@@ -41,6 +41,12 @@ def live_features(wanted: DataFrame, ledger: Ledger, cut: date | None = None) ->
     return _with_predictors(_with_facts(wanted, ledger, cut))
 
 
+def without_features(wanted: DataFrame, clients: DataFrame) -> DataFrame:
+    """The invoices that can have no live features, with the reason."""
+    orphans = wanted.join(clients, "cliente_id", "left_anti")
+    return orphans.selectExpr("factura_id", "cliente_id", "fecha_corte", "'unknown_client' AS reason")
+
+
 def with_live_payments(wanted: DataFrame, invoices: DataFrame, clients: DataFrame, cut: date) -> DataFrame:
     """Add only the payment predictors, at one cut. Invoices of unknown clients are dropped."""
     asks = wanted.select(ASK).distinct().join(clients, "cliente_id", "left_semi")

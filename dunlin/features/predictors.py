@@ -52,9 +52,16 @@ NULL_BEFORE_CONTACT = ("dias_desde_ultima_gestion", LAST_RESULT)
 SECTOR_INDICATORS = {name: f"int(sector <=> '{sector}')" for name, sector in zip(SECTOR_FLAGS, SECTORS)}
 
 
+def flagged_sector() -> str:
+    """SQL for the sector whose flag is the only one set; null with none or several."""
+    flags_set = " + ".join(f"int({name} > 0)" for name in SECTOR_FLAGS)
+    which = " ".join(f"WHEN {name} > 0 THEN '{sector}'" for name, sector in zip(SECTOR_FLAGS, SECTORS))
+    return f"if({flags_set} = 1, CASE {which} END, NULL)"
+
+
 def client_attributes(clients: DataFrame) -> DataFrame:
-    """The columns of the client table that predictors are made from."""
-    return clients.selectExpr("cliente_id", "sector", "antiguedad_meses", "int(tiene_garantia) AS tiene_garantia")
+    """The client table as predictors and rules need it: without names, and with the guarantee as 1 or 0."""
+    return with_sql(clients.drop("nombre"), tiene_garantia="int(tiene_garantia)")
 
 
 def with_derived(rows: DataFrame) -> DataFrame:

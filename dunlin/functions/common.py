@@ -57,3 +57,11 @@ def sql_list(values: Iterable[str | int]) -> str:
 def mentions(haystack: Column, text: str) -> Column:
     """Whether ``haystack`` contains the trimmed ``text``, ignoring case. No character is a wildcard."""
     return F.lower(haystack).contains(F.lower(F.lit(text.strip())))
+
+
+def uniform_draw(*seeds: str | int) -> str:
+    """SQL for a pseudo-random number strictly between 0 and 1 that depends only on the given SQL values.
+
+    Unlike ``rand``, it gives the same number when a lost task is run again or the rows are stored differently.
+    """
+    return f"((shiftrightunsigned(xxhash64({', '.join(map(str, seeds))}), 12) + 0.5D) * {2.0**-52}D)"

@@ -1,0 +1,71 @@
+"""Connected components of several graphs at once."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from dunlin.operators.arrays import send_with_tasks
+from dunlin.operators.frames import look_up, stack, summarise
+from dunlin.sources.workspace import pin
+
+MAX_EDGES_IN_TASK = 2_000_000
+
+
+def connected_components(edges: DataFrame, max_in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:
+    """For edges (``graph``, ``node``, ``other``), each node with the smallest node of its component as ``root``.
+
+    Roots themselves are left out. The graphs are contracted into stars (Kiveris et al., 2014), which takes a number of
+    passes that is logarithmic in practice. As soon as the edges are counted to fit in a task, one task per graph ends it.
+    """
+    links = _downhill(edges)
+    while links.count() > max_in_task:
+        if _are_stars(links):
+            return links.withColumnRenamed("other", "root")
+        links = _small_stars(_large_stars(links))
+    return links.groupBy("graph").applyInArrow(_finish, "graph int, node bigint, root bigint")
+
+
+def smallest_connected(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For nodes 0 to ``count`` - 1 and edges between ``first`` and ``second``, the smallest node that each can reach."""
+    root = np.arange(count)
+    while len(first):
+        np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
+        while not np.array_equal(root, shorter := root[root]):
+            root = shorter
+        apart = root[first] != root[second]
+        first, second = root[first[apart]], root[second[apart]]
+    return root
+
+
+def _finish(links: pa.Table) -> pa.Table:
+    nodes, ends = np.unique([links["node"].to_numpy(), links["other"].to_numpy()], return_inverse=True)
+    roots = nodes[smallest_connected(len(nodes), *ends.reshape(2, -1))]
+    graph = np.full(len(nodes), links["graph"][0].as_py(), np.int32)
+    return pa.table({"graph": graph, "node": nodes, "root": roots}).filter(nodes != roots)
+
+
+def _downhill(edges: DataFrame) -> DataFrame:
+    """Each edge once, from its larger to its smaller node."""
+    ordered = edges.selectExpr("graph", "greatest(node, other) AS node", "least(node, other) AS other")
+    return pin(ordered.where("node != other").distinct())
+
+
+def _large_stars(links: DataFrame) -> DataFrame:
+    """Every node hands its larger neighbours over to its smallest one."""
+    lowest = summarise(links, "graph", "node", lowest="min(other)").withColumnRenamed("node", "other")
+    handed = look_up(links, lowest, "graph", "other")
+    return _downhill(handed.selectExpr("graph", "node", "coalesce(lowest, other) AS other"))
+
+
+def _small_stars(links: DataFrame) -> DataFrame:
+    """Every node ties itself and its smaller neighbours to the smallest of them."""
+    tied = look_up(links, summarise(links, "graph", "node", lowest="min(other)"), "graph", "node")
+    return _downhill(tied.selectExpr("graph", "if(other = lowest, node, other) AS node", "lowest AS other"))
+
+
+def _are_stars(links: DataFrame) -> bool:
+    ends = stack(links.selectExpr("graph", "node", "1 AS down"), links.selectExpr("graph", "other AS node", "0 AS down"))
+    return summarise(ends, "graph", "node", relays="max(down) = 1 AND count(*) > 1").where("relays").isEmpty()
+
+
+send_with_tasks(__name__)

@@ -1,0 +1,172 @@
+"""Exact DBSCAN for several settings at once, without ever shuffling pairs of points.
+
+Equal points are merged into weighted nodes. Space is divided into the cells of randomly chosen pivots, and a node also
+visits each cell whose border lies within the largest radius, so every two neighbours meet in some cell. Cells are cut
+into tiles of bounded size, however crowded they are. A first pass over the tiles counts neighbours. A second joins the
+core nodes within each tile and hands on at most one link per node, from which the connected components follow.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dunlin.operators.arrays import from_matrix, send_with_tasks, squared_distances, to_matrix
+from dunlin.operators.components import connected_components, smallest_connected
+from dunlin.operators.frames import look_up, parallelism, small_table, stack, summarise, with_sql
+from dunlin.operators.ordered import with_position
+from dunlin.sources.workspace import pin
+
+NOISE = -1
+TILE_NODES = 2048
+MAX_PIVOTS = 2048
+MIN_CELL_NODES = 256
+
+
+class Density(NamedTuple):
+    """A point is core if ``min_samples`` points, itself included, lie within ``eps``."""
+
+    eps: float
+    min_samples: int
+
+
+def dbscan(points: DataFrame, key: str, settings: Sequence[Density], tile_nodes: int = TILE_NODES) -> DataFrame:
+    """Cluster a pinned table of ``key`` and ``vector`` under each setting. Pinned.
+
+    Adds ``node``, shared by equal points and ordered like their smallest key, and one element per setting in the arrays
+    ``core`` and ``labels``. A label is the cluster's smallest core node, or ``NOISE``. A border point takes the smallest
+    label among its core neighbours.
+    """
+    merged = pin(summarise(points, "vector", first_key=f"min({key})", weight="count(*)"))
+    nodes = with_position(merged, ["first_key"], name="node").select("node", "weight", "vector")
+    placed = pin(_with_cells(nodes, _pivots(merged, tile_nodes), max(setting.eps for setting in settings)))
+    over_tiles = _tiling(placed, tile_nodes)
+
+    radii = sorted({setting.eps for setting in settings})
+    counts = over_tiles(placed, lambda tile: _count_neighbours(tile, radii), "node bigint, near array<bigint>")
+    tests = ", ".join(f"sum(near[{radii.index(eps)}]) >= {min_samples}" for eps, min_samples in settings)
+    cored = pin(placed.join(summarise(counts, "node", core=f"array({tests})"), "node"))
+
+    radius_of = [setting.eps for setting in settings]
+    schema = "graph int, node bigint, other bigint, is_border boolean"
+    links = pin(over_tiles(cored, lambda tile: _link_neighbours(tile, radius_of), schema))
+    roots = pin(connected_components(links.where("NOT is_border")))
+    borders = look_up(links.where("is_border"), roots.withColumnRenamed("node", "other"), "graph", "other")
+    claims = stack(roots, borders.selectExpr("graph", "node", "coalesce(root, other) AS root"))
+    smallest = ", ".join(f"min(root) FILTER (WHERE graph = {graph})" for graph in range(len(settings)))
+    labelled = with_sql(
+        cored.join(summarise(claims, "node", claimed=f"array({smallest})"), "node", "left"),
+        labels=f"transform(core, (is_core, graph) -> coalesce(claimed[graph], if(is_core, node, {NOISE})))",
+    )
+    return pin(points.join(labelled.select("vector", "node", "core", "labels"), "vector"))
+
+
+def _pivots(merged: DataFrame, tile_nodes: int) -> np.ndarray:
+    count = merged.count()
+    wanted = min(count // min(tile_nodes, MIN_CELL_NODES), MAX_PIVOTS)
+    sample = merged.sample(min(wanted / max(count, 1), 1.0), seed=0).select("vector").limit(MAX_PIVOTS)
+    return np.array([vector for (vector,) in sample.collect()])
+
+
+def _with_cells(nodes: DataFrame, pivots: np.ndarray, reach: float) -> DataFrame:
+    """Add the ``home`` cell, and as ``cells`` that one and every higher one within reach.
+
+    A cell lies wholly beyond the plane halfway between its pivot and the home pivot, so the distance to that plane is a
+    safe bound. Of two neighbours only the one in the lower cell has to travel.
+    """
+    if len(pivots) < 2:
+        return with_sql(nodes, home="0L", cells="array(0L)")
+    shared = nodes.sparkSession.sparkContext.broadcast(pivots)
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        allowance = 2 * reach * np.sqrt(squared_distances(shared.value, shared.value))
+        for part in (batch.slice(at, TILE_NODES) for batch in batches for at in range(0, len(batch), TILE_NODES)):
+            distances = squared_distances(to_matrix(part["vector"]), shared.value)
+            home = distances.argmin(axis=1)
+            excess = distances * (1 - 1e-9) - distances.min(axis=1, keepdims=True) - 1e-6
+            visits = (excess <= allowance[home]) & (np.arange(len(shared.value)) >= home[:, None])
+            offsets = np.concatenate([[0], visits.sum(axis=1).cumsum()])
+            cells = pa.ListArray.from_arrays(offsets, visits.nonzero()[1])
+            yield part.append_column("home", pa.array(home)).append_column("cells", cells)
+
+    return nodes.mapInArrow(locate, "node bigint, weight bigint, vector array<double>, home bigint, cells array<bigint>")
+
+
+def _tiling(placed: DataFrame, tile_nodes: int) -> Callable[[DataFrame, Callable, str], DataFrame]:
+    """A function that applies a kernel to each tile: a slice of a cell's residents against a slice of all it holds."""
+    spark = placed.sparkSession
+    visits = with_sql(placed, cell="explode(cells)")
+    crowds = summarise(visits, "cell", residents="count_if(cell = home)", present="count(*)").collect()
+    slices = ((cell, *(math.ceil(count / tile_nodes) for count in counts)) for cell, *counts in crowds if counts[0])
+    shapes = F.broadcast(small_table(spark, slices, "cell bigint, tile_rows int, tile_columns int"))
+
+    def over_tiles(nodes: DataFrame, kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        residents = with_sql(
+            with_sql(nodes, cell="home").join(shapes, "cell"),
+            tile_row="pmod(hash(node), tile_rows)",
+            tile_column="explode(sequence(0, tile_columns - 1))",
+            is_row="true",
+        )
+        present = with_sql(
+            with_sql(nodes, cell="explode(cells)").join(shapes, "cell"),
+            tile_row="explode(sequence(0, tile_rows - 1))",
+            tile_column="pmod(hash(node), tile_columns)",
+            is_row="false",
+        )
+        tile = ("cell", "tile_row", "tile_column")
+        # The number of tasks is fixed, because a tile's work is far larger than its bytes suggest.
+        tiles = stack(residents, present).drop("cells", "tile_rows", "tile_columns").repartition(parallelism(spark), *tile)
+        return tiles.groupBy(*tile).applyInArrow(kernel, schema)
+
+    return over_tiles
+
+
+def _neighbours(tile: pa.Table, radii: Sequence[float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of the tile's neighbours within the largest radius, as sources and targets, and their distances.
+
+    Over all tiles every ordered pair appears exactly once: two nodes of one cell meet both ways round, while a pair with
+    a visitor meets once and is mirrored here.
+    """
+    vectors, is_row = to_matrix(tile["vector"]), tile["is_row"].to_numpy()
+    rows, columns = np.flatnonzero(is_row), np.flatnonzero(~is_row)
+    rounding = 1e-12 * (1 + np.einsum("ij,ij->i", vectors, vectors))
+    squared = squared_distances(vectors[rows], vectors[columns])
+    close = np.nonzero(squared - rounding[columns] <= (max(radii) ** 2 + rounding[rows])[:, None])
+    source, target, squared = rows[close[0]], columns[close[1]], squared[close]
+    # The matrix product is slightly inexact, so distances that lie on a radius are worked out again directly.
+    slack = rounding[source] + rounding[target]
+    doubtful = np.any([np.abs(squared - radius**2) <= slack for radius in set(radii)], axis=0)
+    squared[doubtful] = ((vectors[source[doubtful]] - vectors[target[doubtful]]) ** 2).sum(axis=1)
+    visiting = (tile["home"].to_numpy() != tile["cell"].to_numpy())[target]
+    return np.r_[source, target[visiting]], np.r_[target, source[visiting]], np.sqrt(np.r_[squared, squared[visiting]])
+
+
+def _count_neighbours(tile: pa.Table, radii: Sequence[float]) -> pa.Table:
+    source, target, distance = _neighbours(tile, radii)
+    weights = tile["weight"].to_numpy()[target]
+    near = np.column_stack([np.bincount(source, weights * (distance <= radius), len(tile)) for radius in radii])
+    return pa.table({"node": tile["node"], "near": from_matrix(near.astype(np.int64))}).filter(near[:, -1] > 0)
+
+
+def _link_neighbours(tile: pa.Table, radius_of: Sequence[float]) -> pa.Table:
+    source, target, distance = _neighbours(tile, radius_of)
+    nodes, first_row, index = np.unique(tile["node"].to_numpy(), return_index=True, return_inverse=True)
+    source, target = index[source], index[target]
+    links = []
+    for graph, (radius, core) in enumerate(zip(radius_of, to_matrix(tile["core"])[first_row].T)):
+        to_core = (distance <= radius) & core[target]
+        inner, outer = to_core & core[source], to_core & ~core[source]
+        root = smallest_connected(len(nodes), source[inner], target[inner])
+        joined = np.flatnonzero(root != np.arange(len(nodes)))
+        # A node that is not core has fewer than min_samples neighbours, so its links are few.
+        node, other = np.r_[joined, source[outer]], root[np.r_[joined, target[outer]]]
+        graphs = np.full(len(node), graph, np.int32)
+        links.append(pa.table({"graph": graphs, "node": nodes[node], "other": nodes[other], "is_border": ~core[node]}))
+    return pa.concat_tables(links)
+
+
+send_with_tasks(__name__)

@@ -1,9 +1,10 @@
 """Small conveniences for building, combining and spreading DataFrames."""
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -41,6 +42,11 @@ def explode_labels(rows: DataFrame, name: str, conditions: Mapping[str, str]) ->
     return rows.selectExpr("*", f"stack({len(conditions)}, {labels}) AS {name}").where(f"{name} IS NOT NULL")
 
 
+def with_variants(rows: DataFrame, variants: Iterable[Mapping], schema: str) -> DataFrame:
+    """One copy of each row for every entry of a short list of settings, whose fields become columns."""
+    return rows.select("*", F.inline(F.from_json(F.lit(json.dumps(list(variants))), f"array<struct<{schema}>>")))
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """The rows of all parts, matched by column name; a column that a part lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
@@ -58,15 +64,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, most_tasks: int | None = None) -> DataFrame:
     """Give every core a share of a stored or pinned table, ahead of work that is far larger than the table."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
-
-
-def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
-    """Mark a stored or pinned table for broadcast if it counts few enough rows; otherwise it is shuffled."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    tasks = min(cores, most_tasks or cores)
+    return rows if rows.rdd.getNumPartitions() >= tasks else rows.repartition(tasks)
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -74,3 +76,8 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [job.result() for job in running]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run different steps side by side, and return their results in order."""
+    return concurrently(spark, lambda step: step(), steps)

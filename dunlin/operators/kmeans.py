@@ -1,0 +1,174 @@
+"""K-means from many starts at once.
+
+Spark ML fits one start at a time, each with its own series of passes over the data, which rules out a search over
+thousands of starts. Here every start first converges on a weighted sample of bounded size (a lightweight coreset, after
+Bachem, Lucic and Krause, 2018). The distinct results are then refined together on all points, one pass per iteration
+for all of them, until each is a fixed point of Lloyd's algorithm on the whole table.
+"""
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+
+from dunlin.errors import InputError
+from dunlin.functions.common import uniform_draw
+from dunlin.functions.vectors import squared_distance, vector_mean, vector_sum
+from dunlin.operators.arrays import from_matrix, send_with_tasks, squared_distances, to_matrix
+from dunlin.operators.frames import with_sql
+
+SAMPLE_POINTS = 4096
+MAX_ITERATIONS = 300
+
+# A start has converged when moving its centres would lower its inertia by less than this share.
+TOLERANCE = 1e-5
+
+
+class Search(NamedTuple):
+    """The best of ``n_init`` starts for ``k`` groups; ``init`` is ``k-means++`` or ``random``."""
+
+    k: int
+    init: str
+    n_init: int
+
+
+class Solution(NamedTuple):
+    """Centres in a canonical order, and the summed squared distance of all points to the mean of their group."""
+
+    centres: np.ndarray
+    inertia: float
+
+
+def best_solutions(points: DataFrame, key: str, searches: Sequence[Search], seed: int) -> list[Solution]:
+    """For each search, its solution with the lowest inertia, on a pinned table of ``key`` and ``vector``.
+
+    Searches that differ only in their number of starts share the starts that they have in common.
+    """
+    starts = sorted({(k, init, number) for k, init, n_init in searches for number in range(n_init)})
+    rough = _converge_on_sample(points, key, starts, seed)
+    distinct = {centres.round(9).tobytes(): centres for centres in rough}
+    refined = dict(zip(distinct, _refine(points, list(distinct.values()))))
+    ends = {start: refined[centres.round(9).tobytes()] for start, centres in zip(starts, rough)}
+    # Inertias are compared at ten digits, so that the order of floating-point sums cannot decide between equals.
+    return [
+        min((ends[k, init, number] for number in range(n_init)), key=lambda found: float(f"{found.inertia:.9e}"))
+        for k, init, n_init in searches
+    ]
+
+
+def with_nearest(points: DataFrame, solutions: Sequence[Solution]) -> DataFrame:
+    """Add ``labels``: for each solution, the number of the point's nearest centre."""
+    all_centres = [solution.centres for solution in solutions]
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = to_matrix(batch["vector"])
+            nearest = [squared_distances(vectors, centres).argmin(axis=1) for centres in all_centres]
+            yield batch.append_column("labels", from_matrix(np.column_stack(nearest)))
+
+    return points.mapInArrow(label, StructType([*points.schema, StructField("labels", ArrayType(LongType()))]))
+
+
+def _weighted_sample(points: DataFrame, key: str, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Half of a point's chance is uniform and half grows with its distance from the mean, so outliers are not missed."""
+    if points.isEmpty():
+        raise InputError("There are no points to cluster")
+    mean = points.agg(vector_mean("vector")).first()[0]
+    reaching = with_sql(points.withColumn("mean", F.lit(np.array(mean))), reach=squared_distance("vector", "mean"))
+    count, total = reaching.agg(F.count("*"), F.sum("reach")).first()
+    weighed = with_sql(reaching, chance=f"least({SAMPLE_POINTS / 2}D * (1D / {count} + reach / {total or 1}D), 1)")
+    sample = sorted(weighed.where(f"{uniform_draw(key, seed)} < chance").select(key, "vector", "chance").collect())
+    return np.array([row.vector for row in sample]), 1 / np.array([row.chance for row in sample])
+
+
+def _converge_on_sample(points: DataFrame, key: str, starts: Sequence[tuple], seed: int) -> list[np.ndarray]:
+    spark = points.sparkSession
+    shared = spark.sparkContext.broadcast(_weighted_sample(points, key, seed))
+
+    def converge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors, weights = shared.value
+        for batch in batches:
+            for index in batch["id"].to_pylist():
+                k, init, number = starts[index]
+                first = _first_centres(vectors, weights, k, init, np.random.default_rng([seed, k, number]))
+                yield pa.record_batch({"id": [index], "centres": [_lloyd(vectors, weights, first).tolist()]})
+
+    tasks = min(len(starts), 4 * spark.sparkContext.defaultParallelism)
+    found = spark.range(len(starts), numPartitions=tasks).mapInArrow(converge, "id bigint, centres array<array<double>>")
+    return [np.array(sorted(centres)) for _, centres in sorted(found.collect())]
+
+
+def _refine(points: DataFrame, rough: list[np.ndarray]) -> list[Solution]:
+    moving, solutions = dict(enumerate(rough)), {}
+    for _ in range(MAX_ITERATIONS):
+        for index, totals in _totals_over(points, moving).items():
+            centres = moving.pop(index)
+            means, inertia, settled = _recentre(centres, totals)
+            solutions[index] = Solution(centres, inertia)
+            if not settled:
+                moving[index] = means
+        if not moving:
+            break
+    return [solutions[index] for index in range(len(rough))]
+
+
+def _totals_over(points: DataFrame, candidates: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """One pass over all points for all candidates. Each task hands on one row of totals per candidate."""
+    shared = points.sparkSession.sparkContext.broadcast(candidates)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            vectors = to_matrix(batch["vector"])
+            for index, centres in shared.value.items():
+                totals[index] = totals.get(index, 0) + _totals(vectors, np.ones(len(vectors)), centres).ravel()
+        if totals:
+            yield pa.record_batch({"id": list(totals), "totals": list(totals.values())})
+
+    partial = points.select("vector").mapInArrow(add_up, "id bigint, totals array<double>")
+    summed = partial.groupBy("id").agg(vector_sum("totals")).collect()
+    shared.destroy()
+    return {index: np.reshape(totals, (len(candidates[index]), -1)) for index, totals in summed}
+
+
+def _totals(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per centre, over the points nearest to it: their weight, their squared distances to it, and their sum."""
+    distances = squared_distances(centres, vectors)
+    members = (distances.argmin(axis=0) == np.arange(len(centres))[:, None]) * weights
+    return np.column_stack([members.sum(axis=1), members @ distances.min(axis=0), members @ vectors])
+
+
+def _recentre(centres: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, float, bool]:
+    """The groups' means, the inertia about them, and whether they lie practically on the centres."""
+    sizes, cost, sums = totals[:, :1], totals[:, 1].sum(), totals[:, 2:]
+    means = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0.5)
+    gain = (sizes * (means - centres) ** 2).sum()
+    return means, max(float(cost - gain), 0.0), gain <= TOLERANCE * cost + 1e-12
+
+
+def _first_centres(vectors: np.ndarray, weights: np.ndarray, k: int, init: str, rng: np.random.Generator) -> np.ndarray:
+    chosen = [vectors[rng.choice(len(vectors), p=weights / weights.sum())]]
+    while len(chosen) < k:
+        remoteness = squared_distances(np.array(chosen), vectors).min(axis=0)
+        odds = weights * (remoteness if init == "k-means++" else remoteness > 1e-9)
+        chosen.append(vectors[rng.choice(len(vectors), p=odds / odds.sum())] if odds.any() else chosen[0])
+    return np.array(chosen)
+
+
+def _lloyd(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    for _ in range(MAX_ITERATIONS):
+        totals = _totals(vectors, weights, centres)
+        centres, _, settled = _recentre(centres, totals)
+        if not totals[:, 0].all():
+            # A centre that lost all its points moves to the point that is served worst.
+            centres[totals[:, 0].argmin()] = vectors[squared_distances(centres, vectors).min(axis=0).argmax()]
+        elif settled:
+            break
+    return centres
+
+
+send_with_tasks(__name__)

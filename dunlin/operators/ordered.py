@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from dunlin.operators.frames import parallelism
+from dunlin.sources.workspace import pin
 
 BLOCK = "_block"
 BLOCKS_PER_TASK = 4
@@ -156,6 +157,15 @@ def with_position(
     return running_totals(rows.withColumns(sort_keys), within, list(sort_keys), **{name: F.lit(1)}).drop(*sort_keys)
 
 
+def with_random_position(rows: DataFrame) -> DataFrame:
+    """Number rows that have no key in a pseudo-random order that depends only on their content.
+
+    Equal rows are interchangeable, so their arbitrary tie-break leaves the result the same.
+    """
+    tagged = pin(rows.selectExpr("*", "xxhash64(*) AS _hash", "monotonically_increasing_id() AS _copy"))
+    return with_position(tagged, ["_hash", "_copy"]).drop("_hash", "_copy")
+
+
 def top_per_group(
     rows: DataFrame, order: Sequence[str | Column], within: Sequence[str], count: int, name: str = "posicion"
 ) -> DataFrame:

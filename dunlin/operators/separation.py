@@ -1,0 +1,140 @@
+"""How well clusterings separate their points: silhouette, Davies-Bouldin and Calinski-Harabasz.
+
+The input is a pinned table of a key, ``vector`` and ``labels``, which holds one cluster number for each *run*, negative
+for noise. All runs are judged in the same passes, and a run may have any number of clusters.
+"""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dunlin.functions.common import uniform_draw
+from dunlin.functions.vectors import squared_distance, vector_mean, vector_sum
+from dunlin.operators.arrays import from_matrix, send_with_tasks, squared_distances, to_matrix
+from dunlin.operators.frames import small_table, spread, stack, summarise, together, with_sql
+from dunlin.sources.workspace import pin
+
+INDICES = ("silhouette", "davies_bouldin", "calinski_harabasz")
+
+# With this many probes per run, the silhouette's standard error is about 0.003 and can never exceed 0.016.
+PROBES = 4096
+DISTANCES_AT_ONCE = 4_000_000
+CENTRES_PER_PAGE = 20_000
+
+
+def separation(labelled: DataFrame, key: str, runs: int, probes: int = PROBES) -> DataFrame:
+    """One row per ``run``: its members and clusters, the extreme cluster sizes, and the three indices.
+
+    Noise is left out. The indices are null unless there are several clusters and more members than clusters.
+    """
+    members = labelled.selectExpr("vector", "posexplode(labels) AS (run, cluster)").where("cluster >= 0")
+    centres = pin(members.groupBy("run", "cluster").agg(F.count("*").alias("size"), vector_mean("vector").alias("centre")))
+    wholes = centres.groupBy("run").agg(
+        F.sum("size").alias("n_members"),
+        F.count("*").alias("n_clusters"),
+        F.min("size").alias("min_size"),
+        F.max("size").alias("max_size"),
+        vector_mean("centre", "size").alias("overall"),
+    )
+    found = {row.run: row for row in wholes.collect()}
+    schema = "run int, n_members bigint, n_clusters bigint, min_size bigint, max_size bigint, overall array<double>"
+    census = small_table(labelled.sparkSession, (found.get(run, (run, 0, 0, 0, 0, None)) for run in range(runs)), schema)
+    judged = {run: row.n_members for run, row in found.items() if 1 < row.n_clusters < row.n_members}
+    if not judged:
+        return with_sql(census, **dict.fromkeys(INDICES, "double(NULL)")).drop("overall")
+
+    clusters = sum(row.n_clusters for row in found.values())
+    by_centres, by_distances = together(
+        labelled.sparkSession,
+        lambda: _centre_indices(members, centres, census, clusters),
+        lambda: _silhouettes(spread(labelled), key, judged, probes),
+    )
+    return census.drop("overall").join(by_distances.join(by_centres, "run"), "run", "left")
+
+
+def _centre_indices(members: DataFrame, centres: DataFrame, census: DataFrame, count: int) -> DataFrame:
+    pages = math.ceil(count / CENTRES_PER_PAGE)
+    placed = members.join(F.broadcast(centres) if pages == 1 else centres, ["run", "cluster"])
+    scatter = summarise(
+        with_sql(placed, squared=squared_distance("vector", "centre")),
+        "run",
+        "cluster",
+        within="sum(squared)",
+        radius="avg(sqrt(squared))",
+    )
+    clusters = pin(with_sql(centres.join(scatter, ["run", "cluster"]), page=f"pmod(xxhash64(run, cluster), {pages})"))
+    overlaps = stack(*(_worst_overlaps(clusters, clusters.where(f"page = {page}")) for page in range(pages)))
+    worst = summarise(overlaps, "run", "cluster", worst="max(overlap)")
+    return summarise(
+        clusters.join(worst, ["run", "cluster"]).join(F.broadcast(census), "run"),
+        "run",
+        davies_bouldin="avg(worst)",
+        calinski_harabasz=f"""try_divide(
+            sum(size * {squared_distance("centre", "overall")}) * (sum(size) - count(*)), sum(within) * (count(*) - 1))""",
+    )
+
+
+def _worst_overlaps(clusters: DataFrame, page: DataFrame) -> DataFrame:
+    """Each cluster's largest ratio of summed radii to distance, against one page of clusters small enough to share."""
+    shared = clusters.sparkSession.sparkContext.broadcast(page.toArrow())
+
+    def against_page(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not shared.value.num_rows:
+            return
+        runs, radii, centres = (shared.value[name] for name in ("run", "radius", "centre"))
+        runs, radii, centres = runs.to_numpy(), radii.to_numpy(), to_matrix(centres)
+        for batch in batches:
+            overlaps = []
+            for run, radius, centre in zip(batch["run"].to_numpy(), batch["radius"].to_numpy(), to_matrix(batch["centre"])):
+                gaps = np.linalg.norm(centres[runs == run] - centre, axis=1)
+                overlaps.append(np.max((radius + radii[runs == run])[gaps > 0] / gaps[gaps > 0], initial=0.0))
+            yield batch.select(["run", "cluster"]).append_column("overlap", pa.array(overlaps))
+
+    return clusters.mapInArrow(against_page, "run int, cluster bigint, overlap double")
+
+
+def _silhouettes(labelled: DataFrame, key: str, sizes: dict[int, int], probes: int) -> DataFrame:
+    """The mean silhouette of a bounded random set of probes, each measured exactly against every member.
+
+    The exact mean needs all pairs of points. This estimate is unbiased, costs one pass, and is exact for a run with no
+    more members than probes.
+    """
+    spark = labelled.sparkSession
+    chances = {run: probes / size for run, size in sizes.items()}
+    best_chance = ", ".join(f"if(labels[{run}] >= 0, {chance}D, 0)" for run, chance in chances.items())
+    panel = with_sql(labelled, draw=uniform_draw(key)).where(f"draw < greatest(0, {best_chance})").toArrow()
+    labels, draws = to_matrix(panel["labels"]), panel["draw"].to_numpy()
+    chosen = {run: np.flatnonzero((labels[:, run] >= 0) & (draws < chance)) for run, chance in chances.items()}
+    shared = spark.sparkContext.broadcast((to_matrix(panel["vector"]), chosen))
+
+    def distance_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        positions, columns_of = shared.value
+        step = max(DISTANCES_AT_ONCE // len(positions), 1)
+        for part in (batch.slice(first, step) for batch in batches for first in range(0, len(batch), step)):
+            distances = np.sqrt(squared_distances(to_matrix(part["vector"]), positions))
+            assigned = to_matrix(part["labels"])
+            for run, columns in columns_of.items():
+                present, counts = np.unique(assigned[assigned[:, run] >= 0, run], return_counts=True)
+                sums = from_matrix(((assigned[:, run] == present[:, None]).astype(float) @ distances)[:, columns])
+                runs = np.full(len(present), run, np.int32)
+                yield pa.record_batch({"run": runs, "cluster": present, "size": counts, "sums": sums})
+
+    schema = "run int, cluster bigint, size bigint, sums array<double>"
+    partial = labelled.select("vector", "labels").mapInArrow(distance_sums, schema)
+    homes = small_table(spark, ((run, labels[at, run]) for run, at in chosen.items()), "run int, homes array<bigint>")
+    totals = partial.groupBy("run", "cluster").agg(vector_sum("sums").alias("sums"), F.sum("size").alias("size"))
+    per_probe = summarise(
+        totals.join(homes, "run").selectExpr("*", "posexplode(arrays_zip(sums, homes)) AS (probe, of_probe)"),
+        "run",
+        "probe",
+        own="max(try_divide(of_probe.sums, size - 1)) FILTER (WHERE of_probe.homes = cluster)",
+        other="min(of_probe.sums / size) FILTER (WHERE of_probe.homes != cluster)",
+    )
+    return summarise(per_probe, "run", silhouette="avg(coalesce(try_divide(other - own, greatest(own, other)), 0))")
+
+
+send_with_tasks(__name__)

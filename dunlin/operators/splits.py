@@ -78,10 +78,17 @@ def require_sound_split(snapshots: DataFrame, lists: DataFrame) -> None:
 
 def split_in_time(snapshots: DataFrame, past_percent: int = PAST_PERCENT) -> DataFrame:
     """Each dated invoice as ``pasado`` or ``futuro``, by where its last snapshot falls among those of all."""
-    per_invoice = summarise(snapshots, "factura_id", ultimo_corte="max(fecha_corte)", n_filas="count(*)")
+    per_invoice = summarise(
+        snapshots, "factura_id", primer_corte="min(fecha_corte)", ultimo_corte="max(fecha_corte)", n_filas="count(*)"
+    )
     invoices = pin(per_invoice.where("ultimo_corte IS NOT NULL"))
     days = value_counts(with_sql(invoices, day="unix_date(ultimo_corte)"), ["day"])
     threshold = exact_quantiles(days, {"day": past_percent}).selectExpr("date_from_unix_date(int(floor(max(day))))")
-    return invoices.withColumn("umbral", threshold.scalar()).selectExpr(
-        "factura_id", "ultimo_corte", "umbral", "if(ultimo_corte <= umbral, 'pasado', 'futuro') AS periodo", "n_filas"
+    return invoices.withColumn("umbral", F.lit(threshold.first()[0]).cast("date")).selectExpr(
+        "factura_id",
+        "primer_corte",
+        "ultimo_corte",
+        "umbral",
+        "if(ultimo_corte <= umbral, 'pasado', 'futuro') AS periodo",
+        "n_filas",
     )

@@ -10,6 +10,7 @@ from dunlin.functions.common import sql_list, translate
 from dunlin.functions.scores import PROBABILITIES, highest_score_first
 from dunlin.models.history import judged_predictions
 from dunlin.operators.classification import (
+    FAIRNESS_ATTRIBUTES,
     HEADLINE_METRICS,
     PREDICTED_AS,
     confusion_counts,
@@ -27,7 +28,6 @@ from dunlin.sources.tables import read_tables
 from dunlin.sources.workspace import pin
 
 CAPTURE_PERCENTS = (10, 20, 30)
-FAIRNESS_ATTRIBUTES = ("sector", "tiene_garantia", "tiene_disputa_activa")
 
 _PAID_LATE = f"actual_class != '{ON_TIME}'"
 _HIGH_RISK = sql_list(HIGH_RISK_CLASSES)

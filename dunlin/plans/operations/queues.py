@@ -25,7 +25,6 @@ from dunlin.models.history import with_stored_scores
 from dunlin.operators.frames import stack, summarise, with_sql
 from dunlin.operators.ordered import top_per_group, with_pages, with_position
 from dunlin.sources.ledger import Ledger
-from dunlin.sources.schemas import LEDGER_IDS
 from dunlin.sources.tables import read_tables
 from dunlin.sources.workspace import pin
 
@@ -157,10 +156,9 @@ def filtered_queue(
     """The active invoices with their value in every queue filter, keeping those that match all of ``filters``."""
     if unknown := set(filters or ()) - set(QUEUE_FILTERS):
         raise InputError(f"Unknown filters {', '.join(sorted(unknown))}; choose among {', '.join(QUEUE_FILTERS)}")
-    *tables, segments = read_tables(spark, data_dir, *LEDGER_IDS, "segmentos_cliente")
-    ledger = Ledger(*tables)
+    ledger = Ledger.read_rated(spark, data_dir)
     features = live_features(at_cut(ledger.invoices.where(is_active(cut)), cut), ledger, cut)
-    described = with_expired_promise(features, ledger.promises, cut).join(segments, "cliente_id", "left")
+    described = with_expired_promise(features, ledger.promises, cut)
     queue = with_sql(described, **QUEUE_FILTERS).select("factura_id", "cliente_id", "monto", *QUEUE_FILTERS)
     for name, value in (filters or {}).items():
         queue = queue.where(F.col(name) == value)

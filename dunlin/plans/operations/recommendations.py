@@ -17,9 +17,8 @@ from dunlin.functions.scores import PROBABILITIES, adjust_before_due, with_score
 from dunlin.models.history import with_stored_scores
 from dunlin.operators.frames import summarise, with_sql
 from dunlin.sources.ledger import Ledger
-from dunlin.sources.schemas import LEDGER_IDS
 from dunlin.sources.store import Store
-from dunlin.sources.tables import read_tables
+from dunlin.sources.tables import read_table, read_tables
 from dunlin.sources.workspace import pin
 
 # The fields that the conditions of the rule table may name.
@@ -115,12 +114,9 @@ def _all_hold(conditions_json: str) -> Column:
 
 
 def _scored_features(spark: SparkSession, data_dir: str, cut: date, chosen: Column) -> DataFrame:
-    *tables, predictions, segments = read_tables(
-        spark, data_dir, *LEDGER_IDS, "predicciones_factura", "segmentos_cliente"
-    )
-    ledger = Ledger(*tables)
+    ledger = Ledger.read_rated(spark, data_dir)
     features = live_features(at_cut(ledger.invoices.where(chosen), cut), ledger, cut)
-    return with_stored_scores(features, predictions, cut, "inner").join(segments, "cliente_id", "left")
+    return with_stored_scores(features, read_table(spark, data_dir, "predicciones_factura"), cut, "inner")
 
 
 def _reported(actions: DataFrame, output_dir: str | None) -> DataFrame:

@@ -1,6 +1,6 @@
 """The four operational tables that features are computed from."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,17 @@ class Ledger:
         """The ledger stored at ``data_dir``."""
         return cls(*read_tables(spark, data_dir, *LEDGER_IDS))
 
+    @classmethod
+    def read_rated(cls, spark: SparkSession, data_dir: str) -> "Ledger":
+        """The ledger stored at ``data_dir``, rated by the segments stored there."""
+        *tables, segments = read_tables(spark, data_dir, *LEDGER_IDS, "segmentos_cliente")
+        return cls(*tables).rated(segments)
+
+    def rated(self, segments: DataFrame) -> "Ledger":
+        """The ledger with ``rating_estrellas`` among each client's attributes, null where there is no segment."""
+        ratings = segments.select("cliente_id", "rating_estrellas")
+        return replace(self, clients=self.clients.join(ratings, "cliente_id", "left"))
+
     def tables(self) -> dict[str, DataFrame]:
         """The tables by their stored names."""
         return dict(zip(LEDGER_IDS, (self.clients, self.invoices, self.contacts, self.promises)))
