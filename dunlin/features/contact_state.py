@@ -24,7 +24,7 @@ def with_contact_state(cuts: DataFrame, contacts: DataFrame, promises: DataFrame
 
     From promises: ``latest_commitment``, the day named by the newest, and ``furthest_commitment`` among all.
 
-    Cuts that stand for a contact may carry its id as ``record_id``; ``num_corte`` counts them through each row.
+    Cuts that stand for a contact may carry its id as ``record_id``; ``num_corte`` numbers those from 1.
     Events and cuts are sorted together once, so the cost does not depend on how many cuts see how many events.
     """
     result = F.col("resultado")
@@ -51,7 +51,7 @@ def with_contact_state(cuts: DataFrame, contacts: DataFrame, promises: DataFrame
     states = Blocks(events, ["factura_id"], _ORDER).scan(rows, _step).where("is_cut")
     return with_sql(
         states,
-        num_corte="int(num_corte)",
+        num_corte="if(record_id IS NULL, 0, int(num_corte))",
         num_gestiones_factura="int(num_gestiones_factura)",
         num_no_contesta_cons="int(num_gestiones_factura - last_answered)",
         last_result=f"nullif(last_result, {_OFF_CATALOG})",
