@@ -17,13 +17,18 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from dunlin.operators.frames import parallelism
+from dunlin.operators.frames import parallelism, with_sql
 from dunlin.sources.workspace import pin
 
 BLOCK = "_block"
+SAMPLE_PER_BLOCK = 24
+
+# A table is divided into a few blocks per task. Tiny blocks are not worth their overhead, but even in a small table
+# no group keeps much more than a fifth of the rows together.
 BLOCKS_PER_TASK = 4
+MIN_BLOCK_ROWS = 25_000
+MIN_BLOCKS = 5
 MAX_BLOCKS = 8192
-SAMPLE_PER_BLOCK = 16
 
 Step = Callable[[DataFrame, WindowSpec], DataFrame]
 
@@ -65,19 +70,12 @@ class Blocks:
         if not self._starts:
             return rows.withColumn(BLOCK, F.lit(0))
         starts = F.from_json(F.lit(json.dumps(self._starts)), ArrayType(self._place_type))
-        place = F.struct(*self.keys, *self.order)
-
-        def advance(block: Column, stride: Column) -> Column:
-            return F.when(F.get(starts, block + stride - 1) <= place, block + stride).otherwise(block)
-
-        def if_own_group(block: Column) -> Column:
-            own = F.lit(True)
-            for key in self.keys:
-                own &= F.get(starts, block - 1)[key].eqNullSafe(F.col(key))
-            return F.when(own, block).otherwise(0)
-
-        strides = F.lit([1 << bit for bit in reversed(range(len(self._starts).bit_length()))])
-        return rows.withColumn(BLOCK, F.aggregate(strides, F.lit(0), advance, if_own_group))
+        searched = rows.withColumns({"_starts": starts, "_place": F.struct(*self.keys, *self.order), "_at": F.lit(0)})
+        for bit in reversed(range(len(self._starts).bit_length())):
+            searched = with_sql(searched, _at=f"_at + if(get(_starts, _at + {2**bit - 1}) <= _place, {2**bit}, 0)")
+        own_group = " AND ".join(["true", *(f"get(_starts, _at - 1).{key} <=> {key}" for key in self.keys)])
+        # Coming out of a generator, the block can be filtered on without Spark inlining the search into the filter.
+        return searched.selectExpr(*rows.columns, f"stack(1, if({own_group}, _at, 0)) AS {BLOCK}")
 
     def shares(self, placed: DataFrame, amounts: Mapping[str, Column]) -> dict[str, list[Share]]:
         """For each integer amount, its share in every block. Only one row per block is collected."""
@@ -234,8 +232,10 @@ def carry_largest(rows: DataFrame, window: WindowSpec, ranks: Sequence[str]) ->
 
 
 def _sorted_sample(places: DataFrame) -> list[dict]:
-    wanted = SAMPLE_PER_BLOCK * min(BLOCKS_PER_TASK * parallelism(places.sparkSession), MAX_BLOCKS)
-    sample = places.sample(min(1.0, wanted / max(places.count(), 1)), seed=0).orderBy("place").limit(2 * wanted)
+    size = places.count()
+    blocks = min(size // MIN_BLOCK_ROWS, BLOCKS_PER_TASK * parallelism(places.sparkSession), MAX_BLOCKS)
+    wanted = SAMPLE_PER_BLOCK * max(blocks, MIN_BLOCKS)
+    sample = places.sample(wanted / max(size, wanted), seed=0).orderBy("place").limit(2 * wanted)
     return [json.loads(text) for (text,) in sample.select(F.to_json("place")).collect()]
 
 

@@ -1,21 +1,37 @@
-"""A Spark session tuned for these jobs. They also run unchanged in any session the caller already has."""
+"""A Spark session tuned for these jobs. They also run in any session that the caller already has."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that can only be chosen when the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # One client may own a third of the ledger, so splitting its join partition is worth an extra shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression triples the time to build a wide plan.
+    # One job compiles more classes than the default cache holds, and a recompiled class starts cold.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording the Python call site of every column expression is most of the time it takes to build one.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that the jobs count on for speed, never for their results.
+RUNTIME_DEFAULTS = {
+    # One client may own a third of the ledger, so splitting its join partition is worth an extra shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and scoring expressions would then be interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; ``settings`` override the tuned ones."""
-    builder = SparkSession.builder.appName("dunlin").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("dunlin").config(map={**STARTUP_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def apply_defaults(spark: SparkSession) -> None:
+    """Set the runtime defaults that the session's owner has left unset."""
+    for key, value in RUNTIME_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dunlin.errors import InputError
 from dunlin.operators.frames import concurrently
+from dunlin.session import apply_defaults
 from dunlin.sources import files
 from dunlin.sources.schemas import FORMER_NAMES, SCHEMAS, ddl
 from dunlin.sources.store import Store
@@ -26,6 +27,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str, newer: Store |
 
     A table that ``newer`` holds is taken from there. One error names every missing table and column.
     """
+    apply_defaults(spark)
     stores = [store for store in (newer, Store(spark, data_dir)) if store is not None]
     tables = concurrently(spark, lambda name: _open(spark, data_dir, name, stores), names)
     problems = []
