@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.sql import DataFrame
 
 from dunlin.errors import InputError
 from dunlin.models.classifier import Classifier
-from dunlin.models.training import TrainingSet
+from dunlin.models.training import TrainingSet, with_features
+from dunlin.operators.principal_axes import principal_axes, project
+from dunlin.sources.workspace import pin
 
 # Directions with a smaller share of the variance are exact dependencies among the inputs and carry nothing.
 MIN_VARIANCE_SHARE = 1e-13
@@ -23,7 +24,7 @@ class Settings(NamedTuple):
     c: float = 1.0
     class_weight: str = "balanced"
     max_iter: int = 1000
-    tol: float = 1e-6
+    tol: float = 1e-8
 
 
 @dataclass(frozen=True)
@@ -59,18 +60,14 @@ class LogisticTrainer:
         if len(training.classes) < 2:
             raise InputError(f"All train rows have class {training.classes[0]}")
         self._training = training
-        width = len(training.preprocessing.inputs())
-        rotation = PCA(k=width, inputCol="features", outputCol="rotated").fit(training.vectors)
-        rank = max(int((rotation.explainedVariance.toArray() > MIN_VARIANCE_SHARE).sum()), 1)
-        informative = VectorSlicer(inputCol="rotated", outputCol="informative", indices=list(range(rank)))
-        self._axes = rotation.pc.toArray()[:, :rank]
-        self._rows = informative.transform(rotation.transform(training.vectors))
+        self._axes = principal_axes(training.vectors)
+        self._rank = max(int((self._axes.shares > MIN_VARIANCE_SHARE).sum()), 1)
+        self._rows = with_features(pin(project(training.vectors, self._axes, self._rank)))
 
     def fit(self, settings: Settings = Settings()) -> LogisticModel:
         """Minimise the summed, weighted log loss plus the squared coefficients over ``2 * c``."""
         training = self._training
         estimator = LogisticRegression(
-            featuresCol="informative",
             family="multinomial",
             standardization=False,
             # Spark minimises the mean loss, and with or without balancing the weights sum to the number of rows.
@@ -81,12 +78,13 @@ class LogisticTrainer:
         if settings.class_weight == "balanced":
             estimator.setWeightCol("weight")
         fitted = estimator.fit(self._rows)
+        coefficients = fitted.coefficientMatrix.toArray() @ self._axes.directions[:, : self._rank].T
         return LogisticModel(
             training.version("logistic", settings),
             training.classes,
             training.preprocessing,
-            intercepts=fitted.interceptVector.toArray().tolist(),
-            coefficients=(fitted.coefficientMatrix.toArray() @ self._axes.T).tolist(),
+            intercepts=(fitted.interceptVector.toArray() - coefficients @ self._axes.mean).tolist(),
+            coefficients=coefficients.tolist(),
             iterations=fitted.summary.totalIterations,
         )
 

@@ -6,7 +6,7 @@ is 0. The statistics are therefore fitted exactly, and applied as plain column e
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.errors import DataQualityError
@@ -79,6 +79,10 @@ class Preprocessing:
         scaled = {scaling.variable: scaling.sql() for scaling in self.scalings if not scaling.constante}
         return scaled | {category: f"double({LAST_RESULT} <=> '{category}')" for category in self.categories}
 
+    def vector(self) -> Column:
+        """The model inputs as one array."""
+        return F.expr(f"array({', '.join(self.inputs().values())})")
+
     def transform(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The columns ``keep`` and the model inputs."""
         require_columns(rows, PREDICTORS, "preprocessing")

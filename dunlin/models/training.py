@@ -4,7 +4,7 @@ import hashlib
 from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.catalogs import CLASSES
@@ -29,9 +29,9 @@ def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_snapshots(with_side(*read_tables(spark, data_dir, *TRAINING_TABLES)))
 
 
-def input_vector(preprocessing: Preprocessing) -> Column:
-    """The model inputs as the vector that Spark ML expects."""
-    return array_to_vector(F.expr(f"array({', '.join(preprocessing.inputs().values())})"))
+def with_features(rows: DataFrame) -> DataFrame:
+    """Turn the array ``vector`` into the column ``features`` that Spark ML expects."""
+    return rows.withColumn("features", array_to_vector("vector")).drop("vector")
 
 
 class TrainingSet:
@@ -59,11 +59,11 @@ class TrainingSet:
 
     @cached_property
     def vectors(self) -> DataFrame:
-        """``features``, the class index as ``label`` and the balancing ``weight``. Pinned."""
+        """The inputs as ``vector``, the class index as ``label`` and the balancing ``weight``. Pinned."""
         label = F.col(LABEL)
         return pin(
             spread(self.rows, self.size // MIN_ROWS_PER_TASK + 1).select(
-                input_vector(self.preprocessing).alias("features"),
+                self.preprocessing.vector().alias("vector"),
                 translate(label, {name: float(index) for index, name in enumerate(self.classes)}).alias("label"),
                 translate(label, self.class_weights).alias("weight"),
             )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from dunlin.defaults import SEED
 from dunlin.models.classifier import Classifier
-from dunlin.models.training import TrainingSet, input_vector
+from dunlin.models.training import TrainingSet, with_features
 from dunlin.operators.frames import concurrently, with_sql
 
 FOREST = {"numTrees": 200, "maxDepth": 8}
@@ -25,7 +25,7 @@ class TreeModel(Classifier):
 
     def _with_odds(self, rows: DataFrame) -> tuple[DataFrame, Sequence[str]]:
         votes = [stage.getProbabilityCol() for stage in self.ensemble.stages]
-        voted = self.ensemble.transform(rows.withColumn("features", input_vector(self.preprocessing)))
+        voted = self.ensemble.transform(with_features(rows.withColumn("vector", self.preprocessing.vector())))
         worked = voted.withColumns({name: vector_to_array(voted[name]) for name in votes})
         if len(votes) == 1:
             return worked, [f"{votes[0]}[{index}]" for index in range(len(self.classes))]
@@ -34,13 +34,13 @@ class TreeModel(Classifier):
 
 def fit_forest(training: TrainingSet) -> TreeModel:
     """A random forest with balanced class weights."""
-    forest = RandomForestClassifier(weightCol="weight", seed=SEED, **FOREST).fit(training.vectors)
+    forest = RandomForestClassifier(weightCol="weight", seed=SEED, **FOREST).fit(with_features(training.vectors))
     return _tree_model(training, training.version("random_forest", FOREST), [forest])
 
 
 def fit_boosted_trees(training: TrainingSet) -> TreeModel:
     """Gradient-boosted trees. Spark's are binary, so one ensemble per class is fitted, all at the same time."""
-    vectors = training.vectors
+    vectors = with_features(training.vectors)
 
     def against_the_rest(index: int) -> GBTClassificationModel:
         return GBTClassifier(seed=SEED, **BOOSTING).fit(with_sql(vectors, label=f"double(label = {index})"))

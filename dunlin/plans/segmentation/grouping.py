@@ -2,18 +2,15 @@
 
 from itertools import combinations, product
 
-import numpy as np
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.defaults import SEED
 from dunlin.functions.common import joined_in_order
-from dunlin.functions.vectors import vector_mean
 from dunlin.operators.dbscan import NOISE, Density, dbscan
 from dunlin.operators.frames import concurrently, look_up, small_table, stack, summarise, together, with_sql
 from dunlin.operators.kmeans import Search, best_solutions, with_nearest
+from dunlin.operators.principal_axes import principal_axes, project
 from dunlin.operators.sensitivity import cell_scores, factor_effects
 from dunlin.operators.separation import INDICES, separation
 from dunlin.plans.segmentation.ratings import client_feature_base
@@ -159,15 +156,12 @@ def cluster_grid_search(spark: SparkSession, data_dir: str, output_dir: str | No
 def client_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client on the two directions of greatest variance, for a map of the portfolio."""
     points = ClientSpace.fit(client_feature_base(spark, data_dir)).points
-    fitted = PCA(k=2, inputCol="features").fit(points.select(array_to_vector("vector").alias("features")))
-    mean = np.array(points.agg(vector_mean("vector")).first()[0])
-    coordinates, ratios = {}, {}
-    for number, (axis, share) in enumerate(zip(fitted.pc.toArray().T, fitted.explainedVariance.toArray()), 1):
-        loadings = axis * np.sign(axis[np.abs(axis).argmax()])
-        terms = [f"{loading}D * vector[{index}]" for index, loading in enumerate(loadings)]
-        coordinates[f"pc{number}"] = f"{' + '.join(terms)} - {loadings @ mean}D"
-        ratios[f"ratio_pc{number}"] = f"{share}D"
-    return with_sql(points, **coordinates, **ratios).drop("vector")
+    axes = principal_axes(points)
+    return project(points, axes, 2).withColumn("shares", F.lit(axes.shares[:2].tolist())).selectExpr(
+        "cliente_id",
+        *(f"coalesce(get(vector, {index}), 0) AS pc{index + 1}" for index in range(2)),
+        *(f"coalesce(get(shares, {index}), 0) AS ratio_pc{index + 1}" for index in range(2)),
+    )
 
 
 def _usual_min_samples(clients: int) -> int:

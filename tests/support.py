@@ -1,15 +1,32 @@
 """Helpers that several test modules share."""
 
+import inspect
 import math
 import os
+from collections.abc import Callable
+from concurrent.futures import Executor, Future
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
+from dunlin.cli import all_jobs
 from dunlin.sources.schemas import SCHEMAS
 
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
 
 def sample_dir(scale: str) -> str:
     """One of the sample data sets under ``TEST_DATA_DIR``."""
@@ -44,6 +61,64 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def write_table(data_dir: Path, name: str, rows: list[dict], part: int = 0) -> None:
+    """Write rows as one file of a table, under its declared schema; columns left out are null."""
+    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in SCHEMAS[name].items()])
+    folder = data_dir / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"part-{part}.parquet")
+
+
+def read_rows(data_dir: str, name: str) -> list[dict]:
+    """The rows of a small input table."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def data_set(folder: Path, like: str, **tables: list[dict]) -> str:
+    """A data set with the given tables, and the others as at ``like``."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name in SCHEMAS:
+        if name in tables:
+            write_table(folder, name, tables[name])
+        else:
+            (folder / f"{name}.parquet").symlink_to(f"{like}/{name}.parquet")
+    return str(folder)
+
+
+class Run(NamedTuple):
+    """What a job returned, and where it published."""
+
+    table: pa.Table
+    output_dir: str
+
+    @property
+    def frame(self) -> pd.DataFrame:
+        """The result in pandas."""
+        return self.table.to_pandas()
+
+
+class Runner:
+    """Runs each job once per data set. A job on little data leaves most cores idle, so several run side by side."""
+
+    def __init__(self, spark: SparkSession, pool: Executor, folder: Path):
+        self._spark, self._pool, self._folder = spark, pool, folder
+        self._jobs, self._runs = all_jobs(), {}
+
+    def start(self, name: str, data_dir: str) -> Future:
+        """Start a job in the background unless it has been started."""
+        if (name, data_dir) not in self._runs:
+            output_dir = str(self._folder / f"{name}-{len(self._runs)}")
+            self._runs[name, data_dir] = self._pool.submit(self._run, self._jobs[name], data_dir, output_dir)
+        return self._runs[name, data_dir]
+
+    def __call__(self, name: str, data_dir: str) -> Run:
+        return self.start(name, data_dir).result()
+
+    def _run(self, job: Callable, data_dir: str, output_dir: str) -> Run:
+        options = {"output_dir": output_dir} if "output_dir" in inspect.signature(job).parameters else {}
+        return Run(job(self._spark, data_dir, **options).toArrow(), output_dir)
+
+
 def _sort_key(row: dict) -> list:
     return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row.values()]
 
