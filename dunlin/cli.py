@@ -9,7 +9,7 @@ import typing
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dunlin import plans, streaming
 from dunlin.errors import DataQualityError, InputError
@@ -37,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(arguments))
     job, show, save, save_format = (options.pop(name) for name in ("job", "show", "save", "save_format"))
     try:
-        result = job(build_session(), **options)
+        result = job(SparkSession.getActiveSession() or build_session(), **options)
     except (InputError, DataQualityError) as error:
         parser.exit(1, f"{error}\n")
     if save:

@@ -26,7 +26,9 @@ DISTANCES_AT_ONCE = 4_000_000
 CENTRES_PER_PAGE = 20_000
 
 
-def separation(labelled: DataFrame, key: str, runs: int, probes: int = PROBES) -> DataFrame:
+def separation(
+    labelled: DataFrame, key: str, runs: int, probes: int = PROBES, centres_per_page: int = CENTRES_PER_PAGE
+) -> DataFrame:
     """One row per ``run``: its members and clusters, the extreme cluster sizes, and the three indices.
 
     Noise is left out. The indices are null unless there are several clusters and more members than clusters.
@@ -47,17 +49,16 @@ def separation(labelled: DataFrame, key: str, runs: int, probes: int = PROBES) -
     if not judged:
         return with_sql(census, **dict.fromkeys(INDICES, "double(NULL)")).drop("overall")
 
-    clusters = sum(row.n_clusters for row in found.values())
+    pages = math.ceil(sum(row.n_clusters for row in found.values()) / centres_per_page)
     by_centres, by_distances = together(
         labelled.sparkSession,
-        lambda: _centre_indices(members, centres, census, clusters),
+        lambda: _centre_indices(members, centres, census, pages),
         lambda: _silhouettes(spread(labelled), key, judged, probes),
     )
     return census.drop("overall").join(by_distances.join(by_centres, "run"), "run", "left")
 
 
-def _centre_indices(members: DataFrame, centres: DataFrame, census: DataFrame, count: int) -> DataFrame:
-    pages = math.ceil(count / CENTRES_PER_PAGE)
+def _centre_indices(members: DataFrame, centres: DataFrame, census: DataFrame, pages: int) -> DataFrame:
     placed = members.join(F.broadcast(centres) if pages == 1 else centres, ["run", "cluster"])
     scatter = summarise(
         with_sql(placed, squared=squared_distance("vector", "centre")),

@@ -21,7 +21,7 @@ from dunlin.defaults import CUT, PREVIOUS_CUT
 from dunlin.functions.scores import PROBABILITIES
 from tests.support import read_rows
 
-BUSY_INVOICE = "F1"
+NAMES = ("Logística Sur", "LOGÍSTICA 100%_", "Logistica Norte", "Logi\N{COMBINING ACUTE ACCENT}stica", "Ñandú")
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -30,7 +30,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     clients = [
         {
             "cliente_id": f"CLI{number:09d}",
-            "nombre": rng.choice(["Logística Sur", "LOGÍSTICA 100%_", "Logistica Norte", "Logística", "Ñandú"]),
+            "nombre": NAMES[number % len(NAMES)],
             "sector": rng.choice([*SECTORS, "Retail"]),
             "antiguedad_meses": rng.randint(0, 60),
             "tiene_garantia": rng.random() < 0.4,

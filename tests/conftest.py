@@ -4,9 +4,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from dunlin.defaults import CUT
 from dunlin.session import build_session
 from tests.awkward import awkward_snapshots, awkward_tables
-from tests.support import Runner, data_set, sample_dir
+from tests.support import Runner, data_set, read_rows, sample_dir
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +44,16 @@ def awkward(tmp_path_factory, sample):
     return data_set(tmp_path_factory.mktemp("awkward"), sample, **awkward_tables(), **awkward_snapshots(sample))
 
 
+@pytest.fixture(scope="session")
+def other_future(tmp_path_factory, sample):
+    """The sample with other outcomes for all invoices that were not paid by the cut."""
+    invoices = [
+        row if row["fecha_pago_real"] and row["fecha_pago_real"] <= CUT else row | {"target_mora": "+60", "dias_mora_real": 55}
+        for row in read_rows(sample, "facturas")
+    ]
+    return data_set(tmp_path_factory.mktemp("other_future"), sample, facturas=invoices)
+
+
 @pytest.fixture(scope="session")
 def run(request, spark, tmp_path_factory):
     """The result of a job on a data set. All jobs that the selected tests declare are started at once."""
