@@ -1,10 +1,9 @@
 """Where the collection of an invoice stood on a given day, going by its own contacts and promises."""
 
 from pyspark.sql import DataFrame, WindowSpec
-from pyspark.sql import functions as F
 
 from dunlin.catalogs import DISPUTE_RESULT, NO_CONTACT_RESULTS, RESULT_CODES
-from dunlin.functions.common import flag, translate
+from dunlin.functions.common import sql_list
 from dunlin.operators.frames import stack, with_sql
 from dunlin.operators.ordered import Blocks, carry, carry_largest
 
@@ -12,7 +11,9 @@ _ORDER = ("fecha_corte", "is_cut", "record_id")
 _OFF_CATALOG = -1
 
 
-def with_contact_state(cuts: DataFrame, contacts: DataFrame, promises: DataFrame | None = None) -> DataFrame:
+def with_contact_state(
+    cuts: DataFrame, contacts: DataFrame, promises: DataFrame | None = None, invoices: DataFrame | None = None
+) -> DataFrame:
     """Add to each row of ``factura_id`` and ``fecha_corte`` what had happened to the invoice by the end of that day.
 
     From contacts, in order of date and id:
@@ -25,32 +26,18 @@ def with_contact_state(cuts: DataFrame, contacts: DataFrame, promises: DataFrame
     From promises: ``latest_commitment``, the day named by the newest, and ``furthest_commitment`` among all.
 
     Cuts that stand for a contact may carry its id as ``record_id``; ``num_corte`` numbers those from 1.
+    With ``invoices``, their columns are added too and the cuts of other invoices are dropped.
+
     Events and cuts are sorted together once, so the cost does not depend on how many cuts see how many events.
     """
-    result = F.col("resultado")
-    disputed = flag(result == DISPUTE_RESULT)
-    events = contacts.select(
-        "factura_id",
-        F.col("fecha_gestion").alias("fecha_corte"),
-        F.col("gestion_id").alias("record_id"),
-        F.lit(1).alias("num_gestiones_factura"),
-        flag(~result.isin(*NO_CONTACT_RESULTS)).alias("last_answered"),
-        translate(result, RESULT_CODES, _OFF_CATALOG).alias("last_result"),
-        disputed.alias("ever_disputed"),
-        F.when(F.col("contacto_exitoso"), disputed).alias("still_disputed"),
-        F.col("fecha_gestion").alias("last_contact"),
-    )
-    events = with_sql(events, previous_contact="date(NULL)", latest_commitment="date(NULL)")
+    events = _contact_events(contacts)
     if promises is not None:
-        made = promises.selectExpr(
-            "factura_id", "fecha_promesa AS fecha_corte", "promesa_id AS record_id", "fecha_compromiso AS latest_commitment"
-        )
-        events = stack(events, made)
+        events = stack(events, _promise_events(promises))
     events = with_sql(events, is_cut="false", furthest_commitment="latest_commitment")
     rows = with_sql(stack(with_sql(cuts, is_cut="true"), events), num_corte="int(is_cut AND record_id IS NOT NULL)")
-    states = Blocks(events, ["factura_id"], _ORDER).scan(rows, _step).where("is_cut")
-    return with_sql(
-        states,
+    blocks = Blocks(events, ["factura_id"], _ORDER)
+    states = with_sql(
+        blocks.scan(rows, _step).where("is_cut"),
         num_corte="if(record_id IS NULL, 0, int(num_corte))",
         num_gestiones_factura="int(num_gestiones_factura)",
         num_no_contesta_cons="int(num_gestiones_factura - last_answered)",
@@ -58,6 +45,34 @@ def with_contact_state(cuts: DataFrame, contacts: DataFrame, promises: DataFrame
         ever_disputed="coalesce(ever_disputed, 0)",
         still_disputed="coalesce(still_disputed, 0)",
     ).drop("is_cut", "record_id", "last_answered")
+    return states if invoices is None else blocks.join(states, invoices)
+
+
+def _contact_events(contacts: DataFrame) -> DataFrame:
+    codes = " ".join(f"WHEN '{result}' THEN {code}" for result, code in RESULT_CODES.items())
+    disputed = f"int(resultado = '{DISPUTE_RESULT}')"
+    return contacts.selectExpr(
+        "factura_id",
+        "fecha_gestion AS fecha_corte",
+        "gestion_id AS record_id",
+        "1 AS num_gestiones_factura",
+        f"int(resultado NOT IN {sql_list(NO_CONTACT_RESULTS)}) AS last_answered",
+        f"CASE resultado {codes} ELSE {_OFF_CATALOG} END AS last_result",
+        f"{disputed} AS ever_disputed",
+        f"if(contacto_exitoso, {disputed}, NULL) AS still_disputed",
+        "fecha_gestion AS last_contact",
+        "date(NULL) AS previous_contact",
+        "date(NULL) AS latest_commitment",
+    )
+
+
+def _promise_events(promises: DataFrame) -> DataFrame:
+    return promises.selectExpr(
+        "factura_id",
+        "fecha_promesa AS fecha_corte",
+        "promesa_id AS record_id",
+        "fecha_compromiso AS latest_commitment",
+    )
 
 
 def _step(rows: DataFrame, window: WindowSpec) -> DataFrame:

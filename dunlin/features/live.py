@@ -14,7 +14,7 @@ from dunlin.features.contact_state import with_contact_state
 from dunlin.features.paid_history import ASK, with_paid_summary, with_payment_predictors
 from dunlin.features.predictors import SECTOR_INDICATORS, client_attributes, with_derived
 from dunlin.functions.cutoff import is_issued
-from dunlin.operators.frames import spread, stack, with_sql
+from dunlin.operators.frames import spread, stack, summarise, together, with_sql
 from dunlin.operators.spans import join_days_to_spans, state_as_of
 from dunlin.sources.ledger import Ledger
 from dunlin.sources.workspace import pin
@@ -55,7 +55,8 @@ def with_live_payments(wanted: DataFrame, invoices: DataFrame, clients: DataFram
 
 def with_live_collections(wanted: DataFrame, ledger: Ledger, cut: date) -> DataFrame:
     """Add only the contact and promise predictors, at one cut. Invoices of unknown clients are dropped."""
-    facts = _with_collection_facts(wanted, wanted.select(ASK).distinct(), ledger, cut)
+    of_client = _with_client_facts(wanted.select(ASK).distinct(), ledger, cut)
+    facts = _with_invoice_facts(wanted, ledger, cut).join(of_client, ASK)
     return with_sql(facts, **_CONTACT_PREDICTORS, **COLLECTION_RECORD)
 
 
@@ -92,25 +93,28 @@ def daily_features(ledger: Ledger, cut: date) -> DataFrame:
 
 
 def _with_facts(wanted: DataFrame, ledger: Ledger, cut: date | None) -> DataFrame:
-    asks = with_paid_summary(wanted.select(ASK).distinct(), ledger.invoices, cut)
-    return _with_collection_facts(wanted, asks, ledger, cut)
+    """Everything about the client is gathered per issue day, so the join back spreads a large client over its days."""
+    of_invoice, asks = together(
+        wanted.sparkSession,
+        lambda: _with_invoice_facts(wanted, ledger, cut),
+        lambda: with_paid_summary(wanted.select(ASK).distinct(), ledger.invoices, cut),
+    )
+    return of_invoice.join(_with_client_facts(asks, ledger, cut), ASK)
+
+
+def _with_invoice_facts(wanted: DataFrame, ledger: Ledger, cut: date | None) -> DataFrame:
+    contacts = ledger.contacts if cut is None else ledger.contacts.where(F.col("fecha_gestion") <= cut)
+    running = ledger.promises.where("estado_promesa = 'activa' AND NOT se_cumplio")
+    return with_contact_state(wanted, contacts, running.join(wanted, ["factura_id", "cliente_id"], "left_semi"))
 
 
-def _with_collection_facts(wanted: DataFrame, asks: DataFrame, ledger: Ledger, cut: date | None) -> DataFrame:
-    """Everything about the client is gathered on the asks, so the join back spreads a large client over its days."""
-    contacts, promises = ledger.contacts, ledger.promises
-    events = _collection_events(contacts, promises)
+def _with_client_facts(asks: DataFrame, ledger: Ledger, cut: date | None) -> DataFrame:
+    events = _collection_events(ledger.contacts, ledger.promises)
     if cut is not None:
-        contacts = contacts.where(F.col("fecha_gestion") <= cut)
         events = events.where(F.col("fecha_corte") <= cut).withColumn("fecha_corte", F.lit(cut))
-    daily = events.groupBy("cliente_id", "fecha_corte").agg(*(F.sum(name).alias(name) for name in COLLECTION_COUNTS))
-    of_client = state_as_of(asks, daily, ["cliente_id"], "fecha_corte", collection_step).join(
-        client_attributes(ledger.clients), "cliente_id"
-    )
-    running = promises.where("estado_promesa = 'activa' AND NOT se_cumplio").join(
-        wanted, ["factura_id", "cliente_id"], "left_semi"
-    )
-    return with_contact_state(wanted, contacts, running).join(of_client, ASK)
+    daily = summarise(events, "cliente_id", "fecha_corte", **{name: f"sum({name})" for name in COLLECTION_COUNTS})
+    counted = state_as_of(asks, daily, ["cliente_id"], "fecha_corte", collection_step)
+    return counted.join(client_attributes(ledger.clients), "cliente_id")
 
 
 def _collection_events(contacts: DataFrame, promises: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """Features for scoring requests: from a training snapshot where one exists for the day, otherwise live."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from dunlin.features.live import live_features
 from dunlin.features.predictors import PREDICTORS, prepare_snapshots
 from dunlin.features.snapshots import snapshots_at
 from dunlin.functions.common import first_match, utc_day
-from dunlin.operators.frames import look_up
+from dunlin.operators.frames import look_up, together
 from dunlin.sources.ledger import Ledger
 from dunlin.sources.workspace import pin
 
@@ -47,9 +45,11 @@ def served_features(routed: DataFrame, ledger: Ledger) -> DataFrame:
     answerable = routed.where(F.col("feature_source").isin(FROM_SNAPSHOT, FROM_LEDGER))
     wanted = pin(answerable.drop("solicitud_id").distinct())
     nearby = ledger.around(wanted)
-    # A snapshot counts events by their invoice, whatever client they name, so only the invoices can be narrowed.
-    by_invoice = replace(nearby, contacts=ledger.contacts, promises=ledger.promises)
-    stored = snapshots_at(wanted.where(F.col("feature_source") == FROM_SNAPSHOT).select(ANSWER_KEY), by_invoice)
-    live = live_features(wanted.where(F.col("feature_source") == FROM_LEDGER), nearby)
+    source = F.col("feature_source")
+    stored, live = together(
+        routed.sparkSession,
+        lambda: snapshots_at(wanted.where(source == FROM_SNAPSHOT).select(ANSWER_KEY), nearby, whole=ledger),
+        lambda: live_features(wanted.where(source == FROM_LEDGER), nearby),
+    )
     columns = dict.fromkeys([*wanted.columns, *PREDICTORS])
     return prepare_snapshots(stored).selectExpr(*columns).unionByName(live.selectExpr(*columns))

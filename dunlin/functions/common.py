@@ -27,16 +27,6 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def flag(condition: Column) -> Column:
-    """1 where the condition holds, else 0."""
-    return holds(condition).cast("int")
-
-
-def ratio(part: Column | str, whole: Column | str, if_empty: float) -> Column:
-    """``part / whole``, or ``if_empty`` when there is nothing to divide by."""
-    return F.coalesce(F.try_divide(part, whole), F.lit(if_empty))
-
-
 def utc_day(timestamp: str) -> Column:
     """The UTC day of a timestamp column, whatever the session's time zone."""
     micros = f"unix_micros({timestamp})"

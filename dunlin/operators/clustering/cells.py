@@ -1,0 +1,117 @@
+"""Dividing space into cells for DBSCAN, and deciding where each node has to look for its neighbours.
+
+A bounded random sample of nodes serves as *pivots*, and each node lives in the cell of its nearest pivot. Two facts
+spare a node most of the search, and neither can lose a neighbour that matters.
+
+- Another cell lies wholly beyond the plane halfway between the two pivots. If that plane is out of reach, so is the
+  cell.
+- Where the pivots alone are dense enough to form a cluster, the nodes among them are certainly core and certainly in
+  that cluster. Such *anchored* nodes need not search any cell of that cluster, so a dense crowd is never compared with
+  itself. A neighbour that is not anchored in the same cluster finds them by its own search.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from dunlin.functions.common import uniform_draw
+from dunlin.operators.arrays import from_matrix, in_slices, rounding_error, send_with_tasks, squared_distances, to_matrix
+from dunlin.operators.clustering.components import smallest_connected
+from dunlin.operators.frames import spread
+
+MAX_PIVOTS = 4096
+UNANCHORED = -1
+
+_NODES_AT_ONCE = 1024
+_PLACED = (
+    "node bigint, weight bigint, vector array<double>, home bigint, anchors array<bigint>, "
+    "cells array<bigint>, reaches array<double>"
+)
+
+
+def with_cells(nodes: DataFrame, settings: Sequence[tuple[float, int]], cell_nodes: int) -> DataFrame:
+    """Place pinned nodes in cells of about ``cell_nodes`` each, for settings of radius and minimum neighbours.
+
+    Adds the ``home`` cell; ``anchors``, per setting a core node that this one is known to be clustered with; and the
+    ``cells`` to search, each with the largest radius that is still in question there in ``reaches``.
+    """
+    pivots = _sample_pivots(nodes, cell_nodes)
+    positions = to_matrix(pivots["vector"])
+    clusters = _pivot_clusters(pivots["node"].to_numpy(), positions, settings)
+    shared = nodes.sparkSession.sparkContext.broadcast((positions, clusters, [tuple(each) for each in settings]))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gaps = np.sqrt(_distance_bounds(shared.value[0], shared.value[0])[1])
+        for batch in in_slices(batches, _NODES_AT_ONCE):
+            yield _placed(batch, gaps, *shared.value)
+
+    return spread(nodes).mapInArrow(place, _PLACED)
+
+
+def _sample_pivots(nodes: DataFrame, cell_nodes: int) -> pa.Table:
+    count = nodes.count()
+    share = min(1 / cell_nodes, MAX_PIVOTS / count)
+    # The first node is always a pivot, so that there is at least one.
+    return nodes.where(f"node = 1 OR {uniform_draw('node')} < {share}").limit(2 * MAX_PIVOTS).toArrow()
+
+
+def _distance_bounds(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Squared distances that the true ones are certainly not below, and not above."""
+    squared, error = squared_distances(left, right), rounding_error(left)[:, None] + rounding_error(right)
+    return squared - error, squared + error
+
+
+def _pivot_clusters(ids: np.ndarray, positions: np.ndarray, settings: Sequence[tuple[float, int]]) -> np.ndarray:
+    """Per setting and pivot, the node that names its cluster among the pivots alone, if it is core there."""
+    _, at_most = _distance_bounds(positions, positions)
+    clusters = []
+    for eps, min_samples in settings:
+        near = at_most <= eps**2
+        core = near.sum(axis=1) >= min_samples
+        root = smallest_connected(len(ids), *np.nonzero(near & core & core[:, None]))
+        clusters.append(np.where(core, ids[root], UNANCHORED))
+    return np.array(clusters)
+
+
+def _placed(
+    batch: pa.RecordBatch,
+    gaps: np.ndarray,
+    positions: np.ndarray,
+    clusters: np.ndarray,
+    settings: Sequence[tuple[float, int]],
+) -> pa.RecordBatch:
+    vectors = to_matrix(batch["vector"])
+    at_least, at_most = _distance_bounds(vectors, positions)
+    home = _nearest(vectors, positions, at_least, at_most)
+    to_home = at_most[np.arange(len(home)), home]
+    to_border = (at_least - to_home[:, None]) / (2 * gaps[home])
+
+    anchors, reaches = [], np.zeros_like(to_border)
+    for (eps, min_samples), cluster in zip(settings, clusters):
+        is_core = (at_most <= eps**2).sum(axis=1) >= min_samples
+        anchor = np.where(is_core & (to_home <= eps**2), cluster[home], UNANCHORED)
+        is_settled = (anchor[:, None] == cluster) & (cluster != UNANCHORED)
+        reaches = np.maximum(reaches, eps * ((to_border <= eps) & ~is_settled))
+        anchors.append(anchor)
+
+    searched = np.nonzero(reaches)
+    offsets = np.searchsorted(searched[0], np.arange(len(home) + 1))
+    return (
+        batch.append_column("home", pa.array(home))
+        .append_column("anchors", from_matrix(np.column_stack(anchors)))
+        .append_column("cells", pa.ListArray.from_arrays(offsets, searched[1]))
+        .append_column("reaches", pa.ListArray.from_arrays(offsets, reaches[searched]))
+    )
+
+
+def _nearest(vectors: np.ndarray, positions: np.ndarray, at_least: np.ndarray, at_most: np.ndarray) -> np.ndarray:
+    """Each vector's nearest pivot, measured directly among the few that the bounds leave in question."""
+    rows, pivots = np.nonzero(at_least <= at_most.min(axis=1, keepdims=True))
+    measured = np.full_like(at_most, np.inf)
+    measured[rows, pivots] = ((vectors[rows] - positions[pivots]) ** 2).sum(axis=1)
+    return measured.argmin(axis=1)
+
+
+send_with_tasks(__name__)

@@ -1,0 +1,119 @@
+"""Bringing DBSCAN nodes together with their neighbours, in tiles of bounded size.
+
+A tile sets a slice of the nodes that search a cell against a slice of those that live there, so a crowded cell becomes
+many tasks. Pairs of neighbours exist only inside a tile; what leaves it is a few rows per node.
+"""
+
+import math
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dunlin.operators.arrays import from_matrix, rounding_error, send_with_tasks, squared_distances, to_matrix
+from dunlin.operators.clustering.components import smallest_connected
+from dunlin.operators.frames import parallelism, small_table, stack, summarise, with_sql
+
+_TILE = ("cell", "searcher_slice", "resident_slice")
+
+
+class Tiling:
+    """How each cell is sliced, worked out once from pinned nodes that have been placed in cells."""
+
+    def __init__(self, placed: DataFrame, tile_nodes: int):
+        crowds = summarise(
+            stack(_searchers(placed), _residents(placed)),
+            "cell",
+            searchers="count_if(searches)",
+            residents="count_if(NOT searches)",
+        )
+        slices = [
+            (cell, math.ceil(searchers / tile_nodes), math.ceil(residents / tile_nodes))
+            for cell, searchers, residents in crowds.collect()
+            if searchers and residents
+        ]
+        schema = "cell bigint, searcher_slices int, resident_slices int"
+        self._slices = F.broadcast(small_table(placed.sparkSession, slices, schema))
+
+    def neighbour_counts(self, placed: DataFrame, radii: Sequence[float]) -> DataFrame:
+        """Partial counts, to be summed per ``node``, of the points ``near`` it within each radius."""
+        return self._apply(placed, lambda tile: _count(tile, radii), "node bigint, near array<bigint>")
+
+    def links(self, cored: DataFrame, radii: Sequence[float]) -> DataFrame:
+        """Per setting (``graph``), enough links to connect all core neighbours, and each border node's links to them."""
+        schema = "graph int, node bigint, other bigint, is_border boolean"
+        return self._apply(cored, lambda tile: _link(tile, radii), schema)
+
+    def _apply(self, nodes: DataFrame, kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        searchers = with_sql(
+            _searchers(nodes).join(self._slices, "cell"),
+            searcher_slice="pmod(hash(node), searcher_slices)",
+            resident_slice="explode(sequence(0, resident_slices - 1))",
+        )
+        residents = with_sql(
+            _residents(nodes).join(self._slices, "cell"),
+            searcher_slice="explode(sequence(0, searcher_slices - 1))",
+            resident_slice="pmod(hash(node), resident_slices)",
+        )
+        members = stack(searchers, residents).drop("anchors", "cells", "reaches")
+        # The number of tasks is fixed, because a tile's work is far larger than its bytes suggest.
+        tiles = members.repartition(parallelism(nodes.sparkSession), *_TILE)
+        return tiles.groupBy(*_TILE).applyInArrow(kernel, schema)
+
+
+def _searchers(nodes: DataFrame) -> DataFrame:
+    return nodes.selectExpr("*", "inline(arrays_zip(cells, reaches)) AS (cell, reach)", "true AS searches")
+
+
+def _residents(nodes: DataFrame) -> DataFrame:
+    return with_sql(nodes, cell="home", reach="0D", searches="false")
+
+
+def _neighbours(tile: pa.Table, radii: Sequence[float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tile's rows of searchers, the rows of the residents within their reach, and the distances between them."""
+    vectors, searches = to_matrix(tile["vector"]), tile["searches"].to_numpy()
+    searchers, residents = np.flatnonzero(searches), np.flatnonzero(~searches)
+    error = rounding_error(vectors)
+    limit = tile["reach"].to_numpy() ** 2 + error
+    squared = squared_distances(vectors[searchers], vectors[residents])
+    close = np.nonzero(squared - error[residents] <= limit[searchers, None])
+    source, target, squared = searchers[close[0]], residents[close[1]], squared[close]
+
+    # A distance that rounding could put on either side of a radius is measured again directly.
+    doubtful = np.zeros(len(squared), dtype=bool)
+    for radius in set(radii):
+        doubtful |= np.abs(squared - radius**2) <= error[source] + error[target]
+    squared[doubtful] = ((vectors[source[doubtful]] - vectors[target[doubtful]]) ** 2).sum(axis=1)
+    return source, target, np.sqrt(squared)
+
+
+def _count(tile: pa.Table, radii: Sequence[float]) -> pa.Table:
+    source, target, distance = _neighbours(tile, radii)
+    weights = tile["weight"].to_numpy()[target]
+    near = np.column_stack([np.bincount(source, weights * (distance <= radius), len(tile)) for radius in radii])
+    return pa.table({"node": tile["node"], "near": from_matrix(near.astype(np.int64))}).filter(near.any(axis=1))
+
+
+def _link(tile: pa.Table, radii: Sequence[float]) -> pa.Table:
+    source, target, distance = _neighbours(tile, radii)
+    # A node may be here both as searcher and as resident, so rows are renumbered by node.
+    nodes, first_row, number = np.unique(tile["node"].to_numpy(), return_index=True, return_inverse=True)
+    source, target, cores = number[source], number[target], to_matrix(tile["core"])[first_row]
+    links = []
+    for graph, radius in enumerate(radii):
+        core = cores[:, graph]
+        to_core = (distance <= radius) & core[target]
+        from_core, from_border = to_core & core[source], to_core & ~core[source]
+        root = smallest_connected(len(nodes), source[from_core], target[from_core])
+        joined = np.flatnonzero(root != np.arange(len(nodes)))
+        # A border node has fewer than min_samples neighbours, so all its links can be kept.
+        node = np.concatenate([joined, source[from_border]])
+        other = root[np.concatenate([joined, target[from_border]])]
+        graphs = np.full(len(node), graph, np.int32)
+        links.append(pa.table({"graph": graphs, "node": nodes[node], "other": nodes[other], "is_border": ~core[node]}))
+    return pa.concat_tables(links)
+
+
+send_with_tasks(__name__)

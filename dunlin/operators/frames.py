@@ -52,11 +52,15 @@ def stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
-def look_up(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
-    """A left join in which the rows without a key, however many, are scattered instead of meeting in one task."""
+def look_up(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+    """Join rows, of which many may share a key or have none, to a table with one row per key.
+
+    An extra join column scatters the keyless rows. It also makes Spark shuffle ``table`` afresh even where that is
+    already partitioned by the key, without which adaptive execution cannot split the partition of a hot key.
+    """
     keyless = " OR ".join(f"{key} IS NULL" for key in keys)
     scattered = with_sql(rows, _scatter=f"if({keyless}, hash(*), 0)")
-    return scattered.join(with_sql(table, _scatter=f"int({keyless})"), [*keys, "_scatter"], "left").drop("_scatter")
+    return scattered.join(with_sql(table, _scatter=f"int({keyless})"), [*keys, "_scatter"], how).drop("_scatter")
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from dunlin.operators.frames import parallelism, with_sql
+from dunlin.operators.frames import look_up, parallelism, with_sql
 from dunlin.sources.workspace import pin
 
 BLOCK = "_block"
@@ -129,6 +129,10 @@ class Blocks:
         seeded = placed.withColumn("_carried", F.lit(False)).unionByName(carried)
         return step(seeded, inside).where("NOT _carried").drop(BLOCK, "_carried")
 
+    def join(self, scanned: DataFrame, table: DataFrame) -> DataFrame:
+        """Join scanned rows to a table with one row per key, without gathering a group that was cut."""
+        return look_up(scanned, table, *self.keys, how="inner") if self._starts else scanned.join(table, self.keys)
+
     def _window(self, descending: bool = False) -> WindowSpec:
         partition = [*self.keys, BLOCK] if self._starts else self.keys
         return Window.partitionBy(*partition).orderBy(*map(F.desc if descending else F.asc, self.order))

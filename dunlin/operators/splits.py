@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dunlin.defaults import SEED
 from dunlin.errors import DataQualityError
 from dunlin.functions.cutoff import has_valid_class
-from dunlin.operators.frames import explode_labels, stack, summarise, with_sql
+from dunlin.operators.frames import explode_labels, look_up, stack, summarise, with_sql
 from dunlin.operators.ordered import with_position
 from dunlin.operators.quantiles import exact_quantiles, value_counts
 from dunlin.sources.workspace import pin
@@ -53,7 +53,7 @@ def with_side(snapshots: DataFrame, lists: DataFrame) -> DataFrame:
     """The rows with a valid class whose invoice is listed on exactly one side, with that ``conjunto``."""
     listed = summarise(lists, "factura_id", train="bool_or(conjunto = 'train')", test="bool_or(conjunto = 'test')")
     sides = listed.where("train != test").selectExpr("factura_id", "if(train, 'train', 'test') AS conjunto")
-    return snapshots.where(has_valid_class()).join(sides, "factura_id")
+    return look_up(snapshots.where(has_valid_class()), sides, "factura_id", how="inner")
 
 
 def list_problems(snapshots: DataFrame, lists: DataFrame) -> DataFrame:

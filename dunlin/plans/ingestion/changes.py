@@ -35,7 +35,7 @@ def merge_invoice_edits(spark: SparkSession, data_dir: str, output_dir: str | No
     outdating = replayed.outcomes.where(f"{IS_ACCEPTED} AND ({carries_field})").select("factura_id").distinct()
     with batch.applying(replayed.outcomes.drop("event")) as release:
         release.upsert("facturas", replayed.invoices, ["factura_id"], start=invoices)
-        kept = predictions.join(outdating, "factura_id", "left_anti")
+        kept = look_up(predictions, outdating, "factura_id", how="left_anti")
         release.replace(predicciones_factura=conform(kept, "predicciones_factura"))
     verdicts = summarise(batch.journal(), "factura_id", **_VERDICTS)
     scored = summarise(batch.store.read("predicciones_factura"), "factura_id", n_predicciones="count(*)")

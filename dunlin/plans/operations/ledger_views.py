@@ -107,13 +107,15 @@ def customer_search(
     sector: str | None = None,
     page: int | None = None,
     page_size: int = 50,
+    all_fields: bool = False,
 ) -> DataFrame:
     """The clients whose name contains ``text``, in pages by name, with their stored segment.
 
-    Case does not matter, accents do, and no character is a wildcard.
+    Case does not matter, accents do, and no character is a wildcard. ``all_fields`` also searches id and sector.
     """
     clients, segments = read_tables(spark, data_dir, "clientes", "segmentos_cliente")
-    hits = clients.where(mentions(F.col("nombre"), text))
+    searched = F.concat_ws(" ", "cliente_id", "nombre", "sector") if all_fields else F.col("nombre")
+    hits = clients.where(mentions(searched, text))
     if sector is not None:
         hits = hits.where(F.col("sector") == sector)
     paged = with_pages(with_position(hits, ["nombre", "cliente_id"]), page_size, page)

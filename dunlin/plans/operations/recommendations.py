@@ -7,13 +7,15 @@ from operator import eq, ge, le
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dunlin.catalogs import CLASS_LABELS
 from dunlin.defaults import CUT
 from dunlin.errors import InputError
 from dunlin.features.live import at_cut, live_features, with_live_contacts
 from dunlin.features.predictors import client_attributes
 from dunlin.functions.actions import DEFAULT_STARS, OVERDUE_RULES, PREVENTIVE_RULES, action_catalog, with_action
+from dunlin.functions.common import translate
 from dunlin.functions.cutoff import days_late, is_active, is_overdue
-from dunlin.functions.scores import PROBABILITIES, adjust_before_due, with_scores
+from dunlin.functions.scores import PROBABILITIES, adjust_before_due, priority_band, with_scores
 from dunlin.models.history import with_stored_scores
 from dunlin.operators.frames import summarise, with_sql
 from dunlin.sources.ledger import Ledger
@@ -36,7 +38,7 @@ MAX_TABLE_RULES = 2000
 
 
 def pre_due_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored prediction, with lower late probabilities where the client confirmed or promised before the due date."""
+    """Every stored prediction, lowered where the client had confirmed or promised payment before the due date."""
     predictions, invoices, contacts = read_tables(spark, data_dir, "predicciones_factura", "facturas", "gestiones")
     key = ["factura_id", "fecha_corte"]
     states = (
@@ -62,12 +64,31 @@ def overdue_actions(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def preventive_actions(spark: SparkSession, data_dir: str, output_dir: str | None = None, cut: date = CUT) -> DataFrame:
     """The first preventive rule that holds for each scored invoice not yet overdue; publishes the counts per rule."""
-    return _reported(with_action(_scored_features(spark, data_dir, cut, ~is_overdue(cut)), PREVENTIVE_RULES), output_dir)
+    upcoming = _scored_features(spark, data_dir, cut, ~is_overdue(cut))
+    return _reported(with_action(upcoming, PREVENTIVE_RULES), output_dir)
+
+
+def collector_worklist(spark: SparkSession, data_dir: str, cut: date = CUT) -> DataFrame:
+    """Every active, scored invoice in a collector's words: how urgent it is, what to do, how, and by which rule."""
+    actions = with_action(_scored_features(spark, data_dir, cut, is_active(cut)))
+    return actions.join(F.broadcast(action_catalog(spark)), "accion_codigo").select(
+        "factura_id",
+        "cliente_id",
+        "monto",
+        translate(F.col("predicted_class"), CLASS_LABELS).alias("etiqueta"),
+        "priority_score_0_100",
+        priority_band().alias("nivel"),
+        "accion_codigo",
+        "accion_nombre",
+        "canal",
+        "severidad",
+        "nombre_regla",
+    )
 
 
 def action_workload(spark: SparkSession, data_dir: str, cut: date = CUT) -> DataFrame:
     """The action catalog, with how many active invoices, clients and how much money each action has to cover."""
-    actions = with_action(_scored_features(spark, data_dir, cut, is_active(cut)))
+    actions = collector_worklist(spark, data_dir, cut)
     workload = summarise(
         actions, "accion_codigo", n_facturas="count(*)", n_clientes="count(DISTINCT cliente_id)", monto="sum(monto)"
     )

@@ -1,57 +1,39 @@
-"""Grouping clients anew, and testing how much the groups depend on the choices made."""
-
-from itertools import combinations, product
+"""Grouping clients anew: into the segments that operations use, into dense groups, and onto a map."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.defaults import SEED
 from dunlin.functions.common import joined_in_order
-from dunlin.operators.dbscan import NOISE, Density, dbscan
-from dunlin.operators.frames import concurrently, look_up, small_table, stack, summarise, together, with_sql
-from dunlin.operators.kmeans import Search, best_solutions, with_nearest
+from dunlin.operators.clustering.dbscan import NOISE, Density, dbscan
+from dunlin.operators.clustering.kmeans import Search, best_solutions, with_nearest
+from dunlin.operators.clustering.separation import separation
+from dunlin.operators.frames import look_up, summarise, together
 from dunlin.operators.principal_axes import principal_axes, project
-from dunlin.operators.sensitivity import cell_scores, factor_effects
-from dunlin.operators.separation import INDICES, separation
 from dunlin.plans.segmentation.ratings import client_feature_base
 from dunlin.segments.explanations import centre_distances, group_drivers, group_profiles
 from dunlin.segments.rating import client_ratings, group_ratings, rating_points
-from dunlin.segments.space import SCALERS, ClientSpace
+from dunlin.segments.space import ClientSpace
 from dunlin.sources.store import Store
 from dunlin.sources.workspace import pin
 
+GROUPS = 3
+STARTS = 20
 REASONS_SHOWN = 4
 
-# The numbers of groups and the radii that the two searches compare.
-GROUP_COUNTS = (2, 3, 4, 5)
-RADII = (0.5, 0.75, 1.0, 1.25, 1.5, 2.0, 2.5, 3.0)
-
-# The settings of the wide search. Experiments are numbered with the last setting varying fastest.
-KMEANS_GRID = {
-    "k": (2, 3, 4, 5, 6),
-    "init": ("k-means++", "random"),
-    "n_init": (10, 20, 50),
-    "scaler": SCALERS,
-    "use_log1p": (True, False),
-}
-DBSCAN_GRID = {"eps": (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5), "min_samples": (3, 5, 10)}
-RELEVANT_SILHOUETTE_RANGE = 0.05
-
 
-def client_segmentation(spark: SparkSession, data_dir: str, output_dir: str | None = None, groups: int = 3) -> DataFrame:
+def client_segmentation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, groups: int = GROUPS
+) -> DataFrame:
     """Group clients by behaviour, rate them, and publish the explained segment table that operations use."""
     return publish_segments(client_feature_base(spark, data_dir), Store(spark, output_dir), groups)
 
 
-def publish_segments(clients: DataFrame, store: Store, groups: int = 3) -> DataFrame:
+def publish_segments(clients: DataFrame, store: Store, groups: int = GROUPS) -> DataFrame:
     """Publish ``segmentos_cliente`` with the groups' profiles, drivers, ratings and quality, and all distances."""
-
-    def grouped() -> tuple[ClientSpace, DataFrame]:
-        space = ClientSpace.fit(clients)
-        best = best_solutions(space.points, "cliente_id", [Search(groups, "k-means++", 20)], SEED)
-        return space, pin(with_nearest(space.points, best))
-
-    (space, labelled), points = together(store.spark, grouped, lambda: pin(rating_points(clients)))
+    space, points = together(store.spark, lambda: ClientSpace.fit(clients), lambda: pin(rating_points(clients)))
+    best = best_solutions(space.points, "cliente_id", [Search(groups, "k-means++", STARTS)], SEED)
+    labelled = pin(with_nearest(space.points, best))
     members = labelled.selectExpr("cliente_id", "int(labels[0]) AS cluster")
     ratings = client_ratings(points)
     drivers, named, quality = together(
@@ -60,17 +42,19 @@ def publish_segments(clients: DataFrame, store: Store, groups: int = 3) -> DataF
         lambda: group_ratings(ratings, members),
         lambda: separation(labelled, "cliente_id", runs=1),
     )
+    per_group = named.join(_leading_features(drivers, "cluster", "por_que_cluster"), "cluster")
     segments = (
         members.join(ratings, "cliente_id")
         .join(_leading_features(points, "cliente_id", "por_que_rating"), "cliente_id")
         .join(clients, "cliente_id")
-        .join(F.broadcast(named.join(_leading_features(drivers, "cluster", "por_que_cluster"), "cluster")), "cluster")
-    )
-    store.publish(
-        segmentos_cliente=segments.select(
+        .join(F.broadcast(per_group), "cluster")
+        .select(
             *("cliente_id", "cluster", "tipo_cliente", "riesgo_0_100", "rating_estrellas", "rating_label"),
             *("por_que_rating", "por_que_cluster", "sector_dominante_modal", "n_facturas_total", "n_cortes_total"),
-        ),
+        )
+    )
+    store.publish(
+        segmentos_cliente=segments,
         group_profiles=group_profiles(clients, members),
         group_drivers=drivers,
         group_ratings=named,
@@ -80,21 +64,10 @@ def publish_segments(clients: DataFrame, store: Store, groups: int = 3) -> DataF
     return store.read("segmentos_cliente")
 
 
-def kmeans_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare two to five groups; ``mejor`` marks the number with the highest silhouette."""
-    points = ClientSpace.fit(client_feature_base(spark, data_dir)).points
-    clients = points.count()
-    compared = pin(_judged_kmeans(points, [Search(k, "k-means++", 10) for k in GROUP_COUNTS]).where(F.col("k") < clients))
-    best = compared.selectExpr("max_by(k, struct(silhouette, -k))").scalar()
-    return compared.select(
-        "k", F.col("n_members").alias("n_clientes"), "min_size", "max_size", "inertia", *INDICES, (F.col("k") == best).alias("mejor")
-    )
-
-
 def client_dbscan(spark: SparkSession, data_dir: str, eps: float = 0.5) -> DataFrame:
     """Find dense groups of alike clients, each named after its smallest core client, and mark the rest as noise."""
     points = ClientSpace.fit(client_feature_base(spark, data_dir)).points
-    found = dbscan(points, "cliente_id", [Density(eps, _usual_min_samples(points.count()))])
+    found = dbscan(points, "cliente_id", [Density(eps, usual_min_samples(points.count()))])
     names = summarise(found.where("node = labels[0]"), "node", cluster="min(cliente_id)")
     typed = found.selectExpr(
         "cliente_id",
@@ -104,92 +77,25 @@ def client_dbscan(spark: SparkSession, data_dir: str, eps: float = 0.5) -> DataF
     return look_up(typed, names, "node").drop("node")
 
 
-def dbscan_eps_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the dense groups and the noise change with the radius. All radii share the same two passes."""
-    points = ClientSpace.fit(client_feature_base(spark, data_dir)).points
-    min_samples = _usual_min_samples(points.count())
-    return _judged_dbscan(points, [Density(eps, min_samples) for eps in RADII]).select(
-        *("eps", "min_samples", "n_clusters", "n_core", "n_noise", "max_size", "noise_ratio"),
-        *("davies_bouldin", "calinski_harabasz", "silhouette"),
-    )
-
-
-def cluster_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run 141 clustering settings, and publish how much each setting and each pair moves the silhouette."""
-    clients = client_feature_base(spark, data_dir)
-    searches = [Search(*values) for values in product(*(KMEANS_GRID[name] for name in Search._fields))]
-
-    def in_space(space: dict | None) -> DataFrame:
-        if space is None:
-            return _judged_dbscan(ClientSpace.fit(clients).points, [Density(*v) for v in product(*DBSCAN_GRID.values())])
-        judged = _judged_kmeans(ClientSpace.fit(clients, **space).points, searches)
-        return judged.withColumns({name: F.lit(value) for name, value in (space | {"noise_ratio": 0.0}).items()})
-
-    spaces = [{"scaler": scaler, "use_log1p": logs} for scaler, logs in product(SCALERS, KMEANS_GRID["use_log1p"])]
-    results = stack(*concurrently(spark, in_space, [*spaces, None]))
-    settings = [*KMEANS_GRID, *DBSCAN_GRID]
-    planned = [
-        (algorithm, *map(dict(zip(grid, values)).get, settings))
-        for algorithm, grid in (("KMeans", KMEANS_GRID), ("DBSCAN", DBSCAN_GRID))
-        for values in product(*grid.values())
-    ]
-    numbered = small_table(
-        spark,
-        ((number, *experiment) for number, experiment in enumerate(planned, 1)),
-        "experiment_id int, algorithm string, k int, init string, n_init int, scaler string, use_log1p boolean, "
-        "eps double, min_samples int",
-    )
-    same_settings = [numbered[name].eqNullSafe(results[name]) for name in settings]
-    experiments = pin(
-        numbered.join(results, same_settings).select(
-            numbered["*"], F.col("n_clusters").alias("n_clusters_found"), "noise_ratio", "inertia", *INDICES
-        )
-    )
-    alone, paired = (
-        factor_effects(cell_scores(experiments, factors, "silhouette"), RELEVANT_SILHOUETTE_RANGE)
-        for factors in (combinations(["algorithm", *settings], 1), combinations(KMEANS_GRID, 2))
-    )
-    Store(spark, output_dir).publish(clustering_experiments=experiments, setting_effects=alone, setting_interactions=paired)
-    return experiments
+def usual_min_samples(clients: int) -> int:
+    """The neighbours that make a client core: five, or fewer in a portfolio of under a hundred."""
+    return min(5, max(2, clients // 20))
 
 
 def client_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client on the two directions of greatest variance, for a map of the portfolio."""
     points = ClientSpace.fit(client_feature_base(spark, data_dir)).points
     axes = principal_axes(points)
-    return project(points, axes, 2).withColumn("shares", F.lit(axes.shares[:2].tolist())).selectExpr(
+    mapped = project(points, axes, 2).withColumn("shares", F.lit(axes.shares[:2].tolist()))
+    return mapped.selectExpr(
         "cliente_id",
-        *(f"coalesce(get(vector, {index}), 0) AS pc{index + 1}" for index in range(2)),
-        *(f"coalesce(get(shares, {index}), 0) AS ratio_pc{index + 1}" for index in range(2)),
+        "vector[0] AS pc1",
+        "coalesce(get(vector, 1), 0) AS pc2",
+        "shares[0] AS ratio_pc1",
+        "coalesce(get(shares, 1), 0) AS ratio_pc2",
     )
 
 
-def _usual_min_samples(clients: int) -> int:
-    return min(5, max(2, clients // 20))
-
-
 def _leading_features(ranked: DataFrame, key: str, name: str) -> DataFrame:
-    return ranked.where(F.col("rango") <= REASONS_SHOWN).groupBy(key).agg(joined_in_order("feature", "rango").alias(name))
-
-
-def _judged_kmeans(points: DataFrame, searches: list[Search]) -> DataFrame:
-    """Searches often end in the same solution, which is then judged once."""
-    best = best_solutions(points, "cliente_id", searches, SEED)
-    distinct = {solution.centres.tobytes(): solution for solution in best}
-    runs = ((*search, found.inertia, list(distinct).index(found.centres.tobytes())) for search, found in zip(searches, best))
-    listed = small_table(points.sparkSession, runs, "k int, init string, n_init int, inertia double, run int")
-    return listed.join(separation(pin(with_nearest(points, list(distinct.values()))), "cliente_id", len(distinct)), "run")
-
-
-def _judged_dbscan(points: DataFrame, settings: list[Density]) -> DataFrame:
-    found = dbscan(points, "cliente_id", settings)
-    kinds = summarise(
-        found.selectExpr("posexplode(arrays_zip(core, labels)) AS (run, client)"),
-        "run",
-        n_core="count_if(client.core)",
-        n_noise=f"count_if(client.labels = {NOISE})",
-        noise_ratio=f"count_if(client.labels = {NOISE}) / count(*)",
-    )
-    runs = ((run, *setting) for run, setting in enumerate(settings))
-    listed = small_table(points.sparkSession, runs, "run int, eps double, min_samples int")
-    return listed.join(kinds, "run").join(separation(found, "cliente_id", len(settings)), "run")
+    leading = ranked.where(F.col("rango") <= REASONS_SHOWN)
+    return leading.groupBy(key).agg(joined_in_order("feature", "rango").alias(name))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlin.features.clients import client_features
+from dunlin.features.clients import CLIENT_FEATURES, client_features
 from dunlin.features.predictors import prepare_snapshots
-from dunlin.operators.separation import separation
+from dunlin.operators.clustering.separation import separation
+from dunlin.operators.quantiles import long_form
 from dunlin.segments.explanations import (
     TOP_DRIVERS,
     centre_distances,
@@ -63,6 +64,18 @@ def cluster_drivers(spark: SparkSession, data_dir: str, output_dir: str | None =
     return drivers
 
 
+def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored group's mean on every feature, also standardised across the groups so that they can be compared."""
+    profiles = group_profiles(client_feature_base(spark, data_dir), _stored_members(spark, data_dir))
+    across = "OVER (PARTITION BY variable)"
+    return long_form(profiles, CLIENT_FEATURES, ["cluster"]).selectExpr(
+        "cluster",
+        "variable AS feature",
+        "value AS media",
+        f"coalesce(try_divide(value - avg(value) {across}, stddev_pop(value) {across}), 0) AS z_entre_grupos",
+    )
+
+
 def cluster_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored group in words: its size, its usual sector, and what it is high and low in."""
     clients, members, drivers = _stored_drivers(spark, data_dir)

@@ -82,13 +82,12 @@ _FITS = {
     "double": "schema_of_variant({0}) NOT IN ('STRING', 'BOOLEAN') AND abs(try_cast({0} AS double)) < double('inf')",
     "date": "try_cast({0} AS string) RLIKE r'{date}'",
 }
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The JSON reader ignores whatever follows the first value. Put in a list, trailing text changes the list's length.
-_ONE_OBJECT = """
-    sent IS NOT NULL AND sent.unread IS NULL
-    AND json_array_length('[' || cuerpo || ']') = 1 AND json_array_length('[' || cuerpo || ', 0]') = 2
-"""
+# The JSON reader ignores whatever follows the first value. A body is therefore read as the first of a list of two, and
+# is exactly one object only if the reader then finds the end mark, which the body itself cannot imitate.
+_WITH_END_MARK = """'[' || cuerpo || ', {"end_mark": ' || xxhash64(cuerpo) || '}]'"""
+_IS_WHOLE = "size(pair) = 2 AND try_cast(pair[1].end_mark AS bigint) = xxhash64(cuerpo)"
 
 
 def distinct_requests(requests: DataFrame, *kinds: str) -> DataFrame:
@@ -105,15 +104,16 @@ def parse_requests(requests: DataFrame, *kinds: str) -> DataFrame:
     """
     bodies = {kind: BODIES[kind] for kind in kinds or BODIES}
     fields = [name for name in FIELD_TYPES if any(name in body.required + body.optional for body in bodies.values())]
-    schema = ", ".join([*(f"{name} variant" for name in fields), "unread string"])
-    read = requests.select(*ENVELOPE, F.from_json("cuerpo", schema, _STRICT_JSON).alias("sent"))
+    schema = f"array<struct<{', '.join(f'{name} variant' for name in [*fields, 'end_mark'])}>>"
+    pairs = requests.select(*ENVELOPE, F.from_json(F.expr(_WITH_END_MARK), schema, _STRICT_JSON).alias("pair"))
+    read = pairs.selectExpr(*ENVELOPE, f"if({_IS_WHOLE}, pair[0], NULL) AS sent")
 
     typed = ", ".join(f"{_typed(name, bodies)} AS {name}" for name in fields)
     nulled = ", ".join(f"if(is_variant_null(sent.{name}), '{name}', NULL)" for name in fields)
     converted = with_sql(read, body=f"struct({typed})", nulled=f"array_compact(array({nulled}))")
 
     by_type = " ".join(f"WHEN '{kind}' THEN {_complete(body)}" for kind, body in bodies.items())
-    judged = with_sql(converted, bien_formada=f"({_ONE_OBJECT} AND CASE tipo {by_type} END) IS TRUE")
+    judged = with_sql(converted, bien_formada=f"(sent IS NOT NULL AND CASE tipo {by_type} END) IS TRUE")
     return pin(with_sql(judged, body="if(bien_formada, body, NULL)").drop("sent"))
 
 

@@ -17,6 +17,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from dunlin.errors import InputError
+from dunlin.operators.frames import look_up
 from dunlin.sources import files
 from dunlin.sources.workspace import fresh_dir
 
@@ -157,7 +158,8 @@ class Release:
 
 
 def _overlay(table: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
-    return table.join(changes, key, "left_anti").unionByName(changes).select(table.columns)
+    untouched = look_up(table, changes.select(key).distinct(), *key, how="left_anti")
+    return untouched.unionByName(changes).select(table.columns)
 
 
 def _open_folders(store: Store, name: str, entry: dict, folders: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from dunlin.operators.frames import look_up
 from dunlin.sources.store import Release, Store
 from dunlin.sources.workspace import fresh_dir
 
@@ -38,4 +39,6 @@ def drain(
 
 def stored_rows_of(store: Store, table: str, batch: DataFrame, key: str) -> DataFrame:
     """What ``table`` holds for the keys in ``batch``; before the first batch, no rows."""
-    return store.read(table).join(batch, key, "left_semi") if table in store else batch.limit(0)
+    if table not in store:
+        return batch.limit(0)
+    return look_up(store.read(table), batch.select(key).distinct(), key, how="left_semi")

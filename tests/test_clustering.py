@@ -5,11 +5,12 @@ import pandas as pd
 import pytest
 
 from dunlin.definitions import sql_definition
-from dunlin.operators.components import connected_components
-from dunlin.operators.dbscan import Density, dbscan
+from dunlin.operators.clustering.cells import with_cells
+from dunlin.operators.clustering.components import connected_components
+from dunlin.operators.clustering.dbscan import Density, dbscan
 from dunlin.operators.frames import small_table
-from dunlin.operators.kmeans import SAMPLE_POINTS, Search, best_solutions
-from dunlin.operators.separation import INDICES, separation
+from dunlin.operators.clustering.kmeans import SAMPLE_POINTS, Search, best_solutions
+from dunlin.operators.clustering.separation import INDICES, separation
 from dunlin.sources.store import Store
 from tests.support import assert_same_rows, data_set, records, run_sql
 
@@ -54,13 +55,14 @@ def matrix(larger_sample):
     return cells.pivot(index="cliente_id", columns="feature", values="valor")
 
 
-def test_dbscan_over_many_small_tiles_misses_no_neighbour(spark):
+@pytest.mark.parametrize("cell_nodes", [3, 100])
+def test_dbscan_over_many_small_tiles_misses_no_neighbour(spark, cell_nodes):
     rng = np.random.default_rng(0)
     blobs = rng.normal(size=(500, 3)) * 0.6 + rng.integers(0, 3, (500, 1)) * 2
     chain_on_the_radius = [[20 + step / 2, 0.1, 0.3] for step in range(120)]
     points = rng.permutation(np.vstack([blobs, chain_on_the_radius, [[-9.0, 1, 1]] * 300, [[1e7, 0, 0], [1e7, 0.5, 0]]]))
     settings = [Density(0.5, 3), Density(0.5, 10), Density(0.25, 4), Density(0.5, 2)]
-    found = dbscan(as_points(spark, points), "id", settings, tile_nodes=40).toArrow().to_pandas().sort_values("id")
+    found = dbscan(as_points(spark, points), "id", settings, cell_nodes, tile_nodes=40).toArrow().to_pandas().sort_values("id")
     first_id = found.groupby("node")["id"].min()
     for run, setting in enumerate(settings):
         core, labels = naive_dbscan(points, *setting)
@@ -68,6 +70,12 @@ def test_dbscan_over_many_small_tiles_misses_no_neighbour(spark):
         assert found["labels"].str[run].map(first_id).fillna(-1).tolist() == labels.tolist()
 
 
+def test_a_dense_crowd_is_not_compared_with_itself(spark):
+    crowd = np.random.default_rng(4).normal(size=(3000, 5)) / 100
+    nodes = as_points(spark, crowd).selectExpr("id + 1L AS node", "1L AS weight", "vector")
+    assert with_cells(nodes, [Density(0.5, 5)], cell_nodes=128).where("size(cells) > 0").isEmpty()
+
+
 def test_components_too_large_for_one_task(spark):
     order = np.random.default_rng(1).permutation(300).tolist()
     paths = [order[:200], order[200:]]

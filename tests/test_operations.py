@@ -9,6 +9,7 @@ from dunlin.cli import all_jobs, main
 from dunlin.defaults import CUT
 from dunlin.definitions import sql_definition
 from dunlin.errors import InputError
+from dunlin.functions.actions import ACTIONS
 from dunlin.plans.operations.dashboard import dashboard_summary
 from dunlin.plans.operations.ledger_views import customer_lookup, customer_search, invoices_at_cutoff
 from dunlin.plans.operations.queues import filtered_queue, prioritized_queue
@@ -72,6 +73,7 @@ def test_client_search_has_no_wildcards_and_lookup_reports_strangers(spark, awkw
     sector = literal[0]["sector"]
     found = customer_search(spark, awkward, "%_", sector, page=1).collect()
     assert {row.cliente_id for row in found} == {client["cliente_id"] for client in literal if client["sector"] == sector}
+    assert customer_search(spark, awkward, "cli0", all_fields=True).count() == len(clients)
     looked_up = customer_lookup(spark, awkward, [clients[0]["cliente_id"], "nobody", "nobody"])
     assert sorted(row.encontrado for row in looked_up.collect()) == [False, True]
 
@@ -91,6 +93,19 @@ def test_contact_timeline(run, awkward):
         assert ("Motivo" in row.interpretacion) == (row.motivo_no_pago is not None)
 
 
+@pytest.mark.needs("awkward", "collector_worklist", "action_workload")
+def test_worklist_and_workload_follow_the_two_rule_lists(run, awkward):
+    worklist = run("collector_worklist", awkward)
+    expected = f"""
+        SELECT factura_id, accion_codigo
+        FROM (({sql_definition("overdue_actions")}) UNION ALL ({sql_definition("preventive_actions")}))
+        SEMI JOIN ({sql_definition("active_invoices")}) USING (factura_id)"""
+    assert_same_rows(worklist.table, run_sql(expected, awkward))
+    workload = run("action_workload", awkward).frame.set_index("accion_codigo").n_facturas
+    assert len(workload) == len(ACTIONS)
+    assert workload[workload > 0].to_dict() == worklist.frame.accion_codigo.value_counts().to_dict()
+
+
 def test_odd_table_rules(spark, awkward, tmp_path):
     odd = ['{"sector": 1}', '{"monto_gte": "5"}', '{"sector_gte": "s"}', '{"tiene_garantia": 1.0}', '{"sector": "it\'s"}']
     rules = [rule for rule in read_rows(awkward, "reglas_accion_sugerida") if rule["condiciones_json"] != "{}"]
