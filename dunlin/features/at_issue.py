@@ -107,7 +107,9 @@ def _payments(invoices: DataFrame) -> DataFrame:
 
 def _collections(invoices: DataFrame, contacts: DataFrame, promises: DataFrame) -> DataFrame:
     records = stack(
-        contacts.selectExpr("factura_id", "fecha_gestion AS made", "1 AS contacted", "int(contacto_exitoso) AS reached"),
+        contacts.selectExpr(
+            "factura_id", "fecha_gestion AS made", "1 AS contacted", "int(contacto_exitoso) AS reached"
+        ),
         promises.selectExpr(
             "factura_id",
             "fecha_promesa AS made",

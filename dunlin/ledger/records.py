@@ -22,9 +22,11 @@ _PROMISE_CHECKS = {
 
 
 def with_serial_id(judged: DataFrame, prefix: str, existing: int) -> DataFrame:
-    """Give the accepted among pinned requests a ``serial_id`` that continues after ``existing`` rows, in request order."""
+    """Give the accepted among pinned requests, in order, a ``serial_id`` that continues after ``existing`` rows."""
     numbered = with_position(judged.where(IS_ACCEPTED), ["solicitud_id"])
-    accepted = numbered.selectExpr(*judged.columns, f"format_string('{prefix}%06d', posicion + {existing}) AS serial_id")
+    accepted = numbered.selectExpr(
+        *judged.columns, f"format_string('{prefix}%06d', posicion + {existing}) AS serial_id"
+    )
     return stack(accepted, judged.where(f"NOT {IS_ACCEPTED}"))
 
 
@@ -32,7 +34,11 @@ def judge_contacts(requests: DataFrame, invoices: DataFrame) -> DataFrame:
     """Each contact request with its ``outcome``, and the columns of the contact that it would add, all but the id."""
     sent = ("fecha_gestion", "canal", "contacto_exitoso", "resultado", "motivo_no_pago", "observacion")
     return with_invoice(requests, invoices).selectExpr(
-        *("solicitud_id", "request", "invoice", "factura_id", "invoice.cliente_id"),
+        "solicitud_id",
+        "request",
+        "invoice",
+        "factura_id",
+        "invoice.cliente_id",
         f"{outcome_of(CHANGES['crear_gestion'].checks)} AS outcome",
         *(f"request.{name}" for name in sent),
         "greatest(datediff(request.fecha_gestion, invoice.fecha_vencimiento), 0) AS dias_mora_en_gestion",
@@ -46,7 +52,13 @@ def judge_promises_alone(requests: DataFrame, contacts: DataFrame, promises: Dat
     named = with_sql(with_request(requests), gestion_id="body.gestion_id")
     promised = promises.selectExpr("gestion_id", "true AS taken").distinct()
     return look_up(look_up(named, origins, "gestion_id"), promised, "gestion_id").selectExpr(
-        *("solicitud_id", "request", "contact", "taken", "gestion_id", "contact.factura_id", "contact.cliente_id"),
+        "solicitud_id",
+        "request",
+        "contact",
+        "taken",
+        "gestion_id",
+        "contact.factura_id",
+        "contact.cliente_id",
         f"{outcome_of(_PROMISE_CHECKS)} AS outcome",
         "contact.fecha_gestion AS fecha_promesa",
         "request.fecha_compromiso",

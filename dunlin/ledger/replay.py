@@ -52,7 +52,8 @@ def replay(events: DataFrame, invoices: DataFrame, kinds: Sequence[str], chunk_e
     )
     step = f"""(invoice, request) -> transform(
         array(CASE request.tipo {outcomes} END),
-        outcome -> struct(if({IS_ACCEPTED}, CASE request.tipo {results} END, invoice) AS state, outcome AS outcome))[0]"""
+        outcome -> struct(if({IS_ACCEPTED}, CASE request.tipo {results} END, invoice) AS state, outcome AS outcome)
+    )[0]"""
     has_a_chance = "event.bien_formada AND factura_id IS NOT NULL"
     states = invoices.selectExpr("factura_id", "struct(*) AS state")
     folded = fold_in_order(states, events.where(has_a_chance), "factura_id", "solicitud_id", step, chunk_events)

@@ -81,9 +81,10 @@ _BALANCE_OVER_AMOUNT = "{saldo_pendiente} > {monto}"
 
 def _creation() -> Change:
     withdrawn = f"request.estado_factura IN {sql_list(WITHDRAWN_STATES)}"
+    term = "datediff(request.fecha_vencimiento, request.fecha_emision)"
     sent = _invoice(**{name: f"request.{name}" for name in EDITABLE_FIELDS}) | {
         "factura_id": "request.target",
-        "condicion_dias": "coalesce(request.condicion_dias, datediff(request.fecha_vencimiento, request.fecha_emision))",
+        "condicion_dias": f"coalesce(request.condicion_dias, {term})",
         "saldo_pendiente": f"coalesce(request.saldo_pendiente, if({withdrawn}, 0D, request.monto))",
         "estado_factura": "coalesce(request.estado_factura, 'abierta')",
         "target_mora": "string(NULL)",

@@ -33,7 +33,8 @@ class Classifier(ABC):
         names = {name: f"_odds_{index}" for index, name in enumerate(self.classes)}
         total = " + ".join(names.values())
         return worked.selectExpr(*rows.columns, *map("{} AS {}".format, odds, names.values())).selectExpr(
-            *rows.columns, *(f"{names.get(name, '0D')} / ({total}) AS {column}" for name, column in PROBABILITY_OF.items())
+            *rows.columns,
+            *(f"{names.get(name, '0D')} / ({total}) AS {column}" for name, column in PROBABILITY_OF.items()),
         )
 
     def score(self, rows: DataFrame) -> DataFrame:

@@ -17,7 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dunlin.functions.common import uniform_draw
-from dunlin.operators.arrays import from_matrix, in_slices, rounding_error, send_with_tasks, squared_distances, to_matrix
+from dunlin.operators.arrays import (
+    from_matrix,
+    in_slices,
+    rounding_error,
+    send_with_tasks,
+    squared_distances,
+    to_matrix,
+)
 from dunlin.operators.clustering.components import smallest_connected
 from dunlin.operators.frames import spread
 

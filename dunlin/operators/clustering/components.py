@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame, max_in_task: int = MAX_EDGES_IN_TASK)
     """For edges (``graph``, ``node``, ``other``), each node with the smallest node of its component as ``root``.
 
     Roots themselves are left out. The graphs are contracted into stars (Kiveris et al., 2014), which takes a number of
-    passes that is logarithmic in practice. As soon as the edges are counted to fit in a task, one task per graph ends it.
+    passes that is logarithmic in practice. Once the edges are counted to fit in a task, one task per graph ends it.
     """
     links = _downhill(edges)
     while links.count() > max_in_task:
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, max_in_task: int = MAX_EDGES_IN_TASK)
 
 
 def smallest_connected(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For nodes 0 to ``count`` - 1 and edges between ``first`` and ``second``, the smallest node that each can reach."""
+    """The smallest node that each of ``count`` nodes can reach by the edges between ``first`` and ``second``."""
     root = np.arange(count)
     while len(first):
         np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
@@ -64,7 +64,9 @@ def _small_stars(links: DataFrame) -> DataFrame:
 
 
 def _are_stars(links: DataFrame) -> bool:
-    ends = stack(links.selectExpr("graph", "node", "1 AS down"), links.selectExpr("graph", "other AS node", "0 AS down"))
+    ends = stack(
+        links.selectExpr("graph", "node", "1 AS down"), links.selectExpr("graph", "other AS node", "0 AS down")
+    )
     return summarise(ends, "graph", "node", relays="max(down) = 1 AND count(*) > 1").where("relays").isEmpty()
 
 

@@ -74,7 +74,7 @@ def with_nearest(points: DataFrame, solutions: Sequence[Solution]) -> DataFrame:
 
 
 def _weighted_sample(points: DataFrame, key: str, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Half of a point's chance is uniform and half grows with its distance from the mean, so outliers are not missed."""
+    """Half of a point's chance grows with its distance from the mean, so that outliers are not missed."""
     if points.isEmpty():
         raise InputError("There are no points to cluster")
     mean = points.agg(vector_mean("vector")).first()[0]
@@ -98,7 +98,9 @@ def _converge_on_sample(points: DataFrame, key: str, starts: Sequence[tuple], se
                 yield pa.record_batch({"id": [index], "centres": [_lloyd(vectors, weights, first).tolist()]})
 
     tasks = min(len(starts), 4 * spark.sparkContext.defaultParallelism)
-    found = spark.range(len(starts), numPartitions=tasks).mapInArrow(converge, "id bigint, centres array<array<double>>")
+    found = spark.range(len(starts), numPartitions=tasks).mapInArrow(
+        converge, "id bigint, centres array<array<double>>"
+    )
     return [np.array(sorted(centres)) for _, centres in sorted(found.collect())]
 
 

@@ -42,7 +42,7 @@ class Tiling:
         return self._apply(placed, lambda tile: _count(tile, radii), "node bigint, near array<bigint>")
 
     def links(self, cored: DataFrame, radii: Sequence[float]) -> DataFrame:
-        """Per setting (``graph``), enough links to connect all core neighbours, and each border node's links to them."""
+        """Per setting (``graph``), enough links to connect all core neighbours, and the links of border nodes."""
         schema = "graph int, node bigint, other bigint, is_border boolean"
         return self._apply(cored, lambda tile: _link(tile, radii), schema)
 

@@ -29,10 +29,8 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n`` and ``corr`` for each pair ``var1`` < ``var2``; null where either is constant on the shared rows."""
     columns = sorted(columns)
     vectors = rows.selectExpr(f"array({', '.join(f'double({name})' for name in columns)}) AS vector")
-    offsets = {
-        f"offset_{side}": f"mean_{side} - sum(n * mean_{side}) OVER (PARTITION BY pair) / sum(n) OVER (PARTITION BY pair)"
-        for side in (1, 2)
-    }
+    pooled = "OVER (PARTITION BY pair)"
+    offsets = {f"offset_{side}": f"mean_{side} - sum(n * mean_{side}) {pooled} / sum(n) {pooled}" for side in (1, 2)}
     merged = summarise(
         with_sql(vectors.mapInArrow(_partial_moments, _PARTIAL).where("n > 0"), **offsets),
         "pair",
@@ -57,7 +55,9 @@ def _partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         return
     total = reduce(_merge, parts, first)
     upper = np.triu_indices(len(total["n"]), 1)
-    columns = {"pair": np.arange(len(upper[0])), "n": total["n"][upper].astype(np.int64), "product": total["product"][upper]}
+    columns = {
+        "pair": np.arange(len(upper[0])), "n": total["n"][upper].astype(np.int64), "product": total["product"][upper]
+    }
     for side, cells in ((1, upper), (2, upper[::-1])):
         columns |= {f"{name}_{side}": total[name][cells] for name in ("mean", "square", "low", "high")}
     yield pa.record_batch(columns)

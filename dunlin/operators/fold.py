@@ -41,7 +41,9 @@ def fold_in_order(
         chunk=f"(posicion - 1) div {chunk_events:d}",
         last_chunk=f"(posicion_total - 1) div {chunk_events:d}",
     )
-    chunks = summarise(chunked, key, "chunk", "last_chunk", events="sort_array(collect_list(struct(posicion, event))).event")
+    chunks = summarise(
+        chunked, key, "chunk", "last_chunk", events="sort_array(collect_list(struct(posicion, event))).event"
+    )
     initial = _struct({name: f"state.{name}" for name in fields})
     fold = f"""aggregate(
         events,

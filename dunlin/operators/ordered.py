@@ -187,7 +187,7 @@ def last_per_group(rows: DataFrame, order: Sequence[str], within: Sequence[str])
 
 
 def with_pages(numbered: DataFrame, page_size: int, page: int | None = None) -> DataFrame:
-    """Turn the ``posicion`` that ``with_position`` gave into ``pagina`` and ``total_paginas``; keep one page if asked."""
+    """Add ``pagina`` and ``total_paginas`` to rows numbered by ``with_position``; keep only ``page`` if given."""
     positions = {"pagina": "posicion", "total_paginas": "posicion_total"}
     paged = numbered.withColumns({name: F.ceil(F.col(position) / page_size) for name, position in positions.items()})
     return paged if page is None else paged.where(F.col("pagina") == page)

@@ -26,7 +26,8 @@ class Axes(NamedTuple):
 
 def principal_axes(points: DataFrame) -> Axes:
     """All axes of the column ``vector``, which should be roughly centred already, the greatest variance first."""
-    sums = points.select("vector").mapInArrow(_products, "products array<double>").agg(vector_sum("products")).first()[0]
+    partial = points.select("vector").mapInArrow(_products, "products array<double>")
+    (sums,) = partial.agg(vector_sum("products")).first()
     moments = np.reshape(sums, (math.isqrt(len(sums)), -1)) / sums[0]
     mean = moments[0, 1:]
     variances, directions = np.linalg.eigh(moments[1:, 1:] - np.outer(mean, mean))

@@ -6,8 +6,10 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dunlin.defaults import SEED
+from dunlin.functions.common import joined_in_order
 from dunlin.operators.frames import small_table, summarise, with_sql
 from dunlin.operators.quantiles import long_form
 
@@ -52,11 +54,9 @@ def stable_zones(cells: DataFrame, tolerance: float) -> DataFrame:
         near_best=f"score >= max(score) OVER (PARTITION BY factor) - {tolerance}",
         step="score - lag(score) OVER (PARTITION BY factor ORDER BY first_id)",
     )
-    return summarise(
-        stepped,
-        "factor",
-        zona_estable="array_join(sort_array(collect_list(struct(first_id, valor)) FILTER (WHERE near_best)).valor, ', ')",
-        dispersion_saltos="stddev_pop(step)",
+    return stepped.groupBy("factor").agg(
+        joined_in_order(F.when(F.col("near_best"), F.col("valor")), "first_id").alias("zona_estable"),
+        F.stddev_pop("step").alias("dispersion_saltos"),
     )
 
 

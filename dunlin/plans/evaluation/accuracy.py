@@ -65,7 +65,9 @@ def fairness_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_cases(spark: SparkSession, data_dir: str, length: int = 10) -> DataFrame:
     """The most confident mistakes and the least confident predictions, among each invoice's last before payment."""
     last = last_per_group(_judged(spark, data_dir), ["fecha_corte"], ["factura_id"])
-    candidates = explode_labels(last, "lista", {"error_confiado": "predicted_class != actual_class", "frontera": "true"})
+    candidates = explode_labels(
+        last, "lista", {"error_confiado": "predicted_class != actual_class", "frontera": "true"}
+    )
     order = [F.expr("if(lista = 'frontera', confidence, -confidence)"), "factura_id"]
     return top_per_group(candidates, order, ["lista"], length).selectExpr(
         "lista",
@@ -136,7 +138,10 @@ def top_k_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     tops = ranked.withColumn("top_pct", F.explode(F.lit(list(CAPTURE_PERCENTS))))
     captured = summarise(
         with_sql(tops, n="posicion_total", n_top="(posicion_total * top_pct + 99) div 100"),
-        *("modelo_version", "top_pct", "n", "n_top"),
+        "modelo_version",
+        "top_pct",
+        "n",
+        "n_top",
         n_capturadas="count_if(late AND posicion <= n_top)",
         captura="try_divide(count_if(late AND posicion <= n_top), count_if(late))",
     )

@@ -1,7 +1,7 @@
 WITH described AS (
     SELECT actual_class, predicted_class,
-        if(sector IN ('retail', 'manufactura', 'servicios', 'construccion', 'agro', 'tecnologia', 'salud', 'transporte'),
-           sector, NULL) AS sector,
+        if(sector IN ('retail', 'manufactura', 'servicios', 'construccion', 'agro', 'tecnologia', 'salud',
+                      'transporte'), sector, NULL) AS sector,
         if(tiene_garantia, '1', '0') AS tiene_garantia,
         if((SELECT arg_max(resultado, (fecha_gestion, gestion_id)) FROM gestiones g
             WHERE g.factura_id = j.factura_id AND contacto_exitoso AND fecha_gestion <= fecha_corte) = 'disputa_monto',

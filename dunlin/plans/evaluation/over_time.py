@@ -89,7 +89,9 @@ def scoring_run_log(spark: SparkSession, data_dir: str, output_dir: str | None =
         ultima_at="max(latest)",
         n_activas_evaluadas="count_if(active)",
     )
-    lives = invoices.where(~is_withdrawn()).selectExpr("fecha_emision AS start", "fecha_pago_real AS stop", "1 AS amount")
+    lives = invoices.where(~is_withdrawn()).selectExpr(
+        "fecha_emision AS start", "fecha_pago_real AS stop", "1 AS amount"
+    )
     portfolio = levels_by_day(predictions.selectExpr("fecha_corte AS day"), active=lives).selectExpr(
         "day AS fecha_corte", "bigint(active) AS n_activas"
     )

@@ -81,9 +81,16 @@ def eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None
         )
         described = pin(describe(snapshots, list(dict.fromkeys(DESCRIBED + SCREENED))))
         statistics = described.where(F.col("variable").isin(*DESCRIBED)).select(
-            *("variable", "n", "media", "mediana", "desv_std", "minimo"),
+            "variable",
+            "n",
+            "media",
+            "mediana",
+            "desv_std",
+            "minimo",
             *(name for name in PERCENTILES if name != "p50"),
-            *("maximo", "iqr", "media_vs_mediana"),
+            "maximo",
+            "iqr",
+            "media_vs_mediana",
         )
         release.replace(descriptive_statistics=statistics, outlier_summary=_outliers(described))
     return statistics
@@ -97,12 +104,20 @@ def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_box_plots(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a box plot of each screened feature needs: extremes, whiskers, quartiles and the number of outliers."""
     return describe(read_table(spark, data_dir, "features_ml"), SCREENED).selectExpr(
-        "variable", "minimo", "bigote_inferior", "p25 AS q1", "mediana", "p75 AS q3", "bigote_superior", "maximo", "n_outliers"
+        "variable",
+        "minimo",
+        "bigote_inferior",
+        "p25 AS q1",
+        "mediana",
+        "p75 AS q3",
+        "bigote_superior",
+        "maximo",
+        "n_outliers",
     )
 
 
 def approx_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles within 0.05% of the rows and distinct counts within about 1%, from one scan and mergeable sketches."""
+    """Percentiles within 0.05% of the rows and distinct counts within about 1%, by sketches in one scan."""
     fractions = ", ".join(f"{percent / 100}D" for percent in PERCENTILES.values())
     sketched = summarise(
         long_form(read_table(spark, data_dir, "features_ml"), NUMERIC_COLUMNS).where("value IS NOT NULL"),

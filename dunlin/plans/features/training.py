@@ -75,6 +75,8 @@ def cut_counts(snapshots: DataFrame) -> DataFrame:
 
 def _unfounded_promise_flags(table: DataFrame, promises: DataFrame) -> DataFrame:
     flagged = table.where("tiene_promesa_activa = 1").select("factura_id", "fecha_corte").distinct()
-    running = promises.groupBy("factura_id", "fecha_promesa").agg(F.date_sub(F.max("fecha_compromiso"), 1).alias("last"))
+    running = promises.groupBy("factura_id", "fecha_promesa").agg(
+        F.date_sub(F.max("fecha_compromiso"), 1).alias("last")
+    )
     founded = join_days_to_spans(flagged, running, ["factura_id"], "fecha_corte", "fecha_promesa", "last")
     return flagged.join(founded, flagged.columns, "left_anti")

@@ -23,7 +23,9 @@ def ingest_invoices(spark: SparkSession, data_dir: str, output_dir: str | None =
     batch = RequestBatch(spark, data_dir, output_dir, "crear_factura", "facturas", "clientes")
     invoices, clients = batch.tables
     judged = with_sql(judge_invoices(batch.pending, invoices, clients), **CHANGES["crear_factura"].result)
-    shown = ("factura_id", "cliente_id", "estado_factura", "condicion_dias", "monto", "saldo_pendiente", "dias_mora_real")
+    shown = (
+        "factura_id", "cliente_id", "estado_factura", "condicion_dias", "monto", "saldo_pendiente", "dias_mora_real"
+    )
     with batch.applying(_outcomes(judged, *shown)) as release:
         release.append("facturas", conform(judged.where(IS_ACCEPTED), "facturas"), start=invoices)
     return batch.journal()
@@ -57,4 +59,6 @@ def ingest_promises(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _outcomes(judged: DataFrame, *shown: str) -> DataFrame:
-    return judged.selectExpr("solicitud_id", "outcome", *(f"if({IS_ACCEPTED}, {name}, NULL) AS {name}" for name in shown))
+    return judged.selectExpr(
+        "solicitud_id", "outcome", *(f"if({IS_ACCEPTED}, {name}, NULL) AS {name}" for name in shown)
+    )

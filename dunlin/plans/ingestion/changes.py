@@ -10,7 +10,6 @@ from dunlin.ledger.intake import RequestBatch
 from dunlin.ledger.replay import addressed, replay
 from dunlin.ledger.rules import CHANGES, IS_ACCEPTED, changed_invoices, outcome_of, with_invoice, with_request
 from dunlin.operators.frames import look_up, stack, summarise, with_sql
-from dunlin.operators.ordered import last_per_group
 from dunlin.sources.requests import EDITABLE_FIELDS, distinct_requests, parse_requests
 from dunlin.sources.tables import conform, read_tables
 from dunlin.sources.workspace import pin
@@ -40,8 +39,17 @@ def merge_invoice_edits(spark: SparkSession, data_dir: str, output_dir: str | No
     verdicts = summarise(batch.journal(), "factura_id", **_VERDICTS)
     scored = summarise(batch.store.read("predicciones_factura"), "factura_id", n_predicciones="count(*)")
     return _with_counts(batch.store.read("facturas"), "factura_id", verdicts, scored).select(
-        *("factura_id", "fecha_emision", "fecha_vencimiento", "fecha_pago_real", "condicion_dias", "monto"),
-        *("saldo_pendiente", "estado_factura", "dias_mora_real", *_VERDICTS, "n_predicciones"),
+        "factura_id",
+        "fecha_emision",
+        "fecha_vencimiento",
+        "fecha_pago_real",
+        "condicion_dias",
+        "monto",
+        "saldo_pendiente",
+        "estado_factura",
+        "dias_mora_real",
+        *_VERDICTS,
+        "n_predicciones",
     )
 
 
@@ -105,8 +113,14 @@ def apply_payments(spark: SparkSession, data_dir: str, output_dir: str | None =
         promesas_incumplidas="count_if(NOT se_cumplio)",
     )
     return _with_counts(batch.store.read("facturas"), "factura_id", payments, settlements).select(
-        *("factura_id", "estado_factura", "fecha_pago_real", "saldo_pendiente", "dias_mora_real"),
-        *("n_pagos", "promesas_cumplidas", "promesas_incumplidas"),
+        "factura_id",
+        "estado_factura",
+        "fecha_pago_real",
+        "saldo_pendiente",
+        "dias_mora_real",
+        "n_pagos",
+        "promesas_cumplidas",
+        "promesas_incumplidas",
     )
 
 
@@ -130,13 +144,15 @@ def recalculation_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = summarise(events, "dia", "factura_id", events="count(*)", edits="count_if(tipo = 'editar_factura')")
     to_collect = F.col("fecha_pago_real").isNull() & ~is_withdrawn()
     direct = pin(counted.join(invoices.select("factura_id", "cliente_id", to_collect.alias("is_open")), "factura_id"))
-    # A client's events are summed per day before they fan out, so each invoice gets one row a day however many there are.
+    # A client's events are summed per day before they fan out, so each of its invoices gets one row a day.
     per_client = summarise(direct, "dia", "cliente_id", n="sum(events - edits)").where("n > 0")
     affected = stack(
         invoices.where(to_collect).join(per_client, "cliente_id").selectExpr("dia", "factura_id", "n", "false AS own"),
         direct.where("is_open").selectExpr("dia", "factura_id", "edits AS n", "true AS own"),
     )
-    return summarise(affected, "dia", "factura_id", alcance="if(bool_or(own), 'factura', 'cliente')", n_eventos="sum(n)")
+    return summarise(
+        affected, "dia", "factura_id", alcance="if(bool_or(own), 'factura', 'cliente')", n_eventos="sum(n)"
+    )
 
 
 def _with_counts(table: DataFrame, key: str, *counts: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ WITH sent AS (
     FROM sent LEFT JOIN facturas USING (factura_id)
 ), added AS (
     SELECT solicitud_id,
-        printf('GESAPP%06d', (SELECT count(*) FROM gestiones) + row_number() OVER (ORDER BY solicitud_id)) AS gestion_id,
+        printf('GESAPP%06d', (SELECT count(*) FROM gestiones) + row_number() OVER (ORDER BY solicitud_id))
+            AS gestion_id,
         factura_id, cliente_id, fecha_gestion,
         greatest(fecha_gestion - fecha_vencimiento, 0)::INT AS dias_mora_en_gestion,
         resultado = 'disputa_monto' AND estado_factura != 'pagada' AS abre_disputa

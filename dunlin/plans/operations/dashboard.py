@@ -10,7 +10,14 @@ from dunlin.defaults import CUT, PERIOD_END, PERIOD_START
 from dunlin.features.live import at_cut, with_live_payments
 from dunlin.functions.actions import HIGH_AMOUNT
 from dunlin.functions.common import sql_list, utc_day
-from dunlin.functions.cutoff import changed_after, is_active, is_overdue, is_withdrawn, promise_looks_active, queue_state
+from dunlin.functions.cutoff import (
+    changed_after,
+    is_active,
+    is_overdue,
+    is_withdrawn,
+    promise_looks_active,
+    queue_state,
+)
 from dunlin.functions.scores import PRIORITY_LEVELS, highest_score_first, priority_band
 from dunlin.models.history import with_stored_scores
 from dunlin.operators.frames import explode_labels, summarise, with_sql
@@ -101,8 +108,14 @@ def portfolio_insights(spark: SparkSession, data_dir: str, cut: date = CUT) -> D
     """The risk profile of the preventive and overdue queues: bands, mean risks, classes and concentration."""
     queue = pin(
         open_queue(*read_tables(spark, data_dir, *QUEUE_TABLES), cut).select(
-            *("estado_corte", "factura_id", "monto", "predicted_class", "priority_score_0_100"),
-            *("any_late_probability", "high_risk_probability", priority_band().alias("nivel")),
+            "estado_corte",
+            "factura_id",
+            "monto",
+            "predicted_class",
+            "priority_score_0_100",
+            "any_late_probability",
+            "high_risk_probability",
+            priority_band().alias("nivel"),
         )
     )
     profile = summarise(

@@ -96,7 +96,13 @@ def contact_timeline(spark: SparkSession, data_dir: str, cut: date = CUT, invoic
         F.concat(F.lit("Motivo: "), _label("motivo_no_pago", REASON_LABELS), F.lit(".")),
     )
     return labelled.select(
-        "gestion_id", "factura_id", "orden", "fecha_gestion", "canal_label", "resultado_label", sentence.alias("interpretacion")
+        "gestion_id",
+        "factura_id",
+        "orden",
+        "fecha_gestion",
+        "canal_label",
+        "resultado_label",
+        sentence.alias("interpretacion"),
     )
 
 

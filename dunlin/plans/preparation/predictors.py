@@ -100,7 +100,7 @@ def preprocessor_fit(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def minority_augmentation(spark: SparkSession, data_dir: str, size: int = 200, seed: int = SEED) -> DataFrame:
-    """Draw rows of the rarest train class with replacement and jitter them, as an experiment apart from the real data."""
+    """Draw rows of the rarest train class with replacement and jitter them. They never join the real data."""
     train = labelled_rows(spark, data_dir).where(TRAIN).select("factura_id", "num_corte", LABEL, *JITTERED)
     profiles = summarise(
         train,
@@ -153,6 +153,7 @@ def _write_client_base(prepared: DataFrame, release: Release) -> dict:
 def _write_column_summary(prepared: DataFrame, release: Release) -> dict:
     columns = sorted(profile_columns(prepared).collect())
     release.document(
-        "column_summary", [column.asDict() | {"rol": _COLUMN_ROLES.get(column.columna, "redundant")} for column in columns]
+        "column_summary",
+        [column.asDict() | {"rol": _COLUMN_ROLES.get(column.columna, "redundant")} for column in columns],
     )
     return {"rows": columns[0].filas, "columns": len(columns)}

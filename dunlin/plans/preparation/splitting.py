@@ -12,7 +12,11 @@ from dunlin.sources.tables import read_table
 
 
 def stratified_invoice_split(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_percent: int = TEST_PERCENT, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    test_percent: int = TEST_PERCENT,
+    seed: int = SEED,
 ) -> DataFrame:
     """Split invoices into train and test within each class, and publish the lists once they are checked."""
     snapshots = read_table(spark, data_dir, "features_ml")
@@ -43,7 +47,11 @@ def temporal_split(spark: SparkSession, data_dir: str, output_dir: str | None =
 def split_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and invoices per side and class, with the weights that balance the classes in training."""
     counted = summarise(
-        labelled_rows(spark, data_dir), "conjunto", "target_mora", filas="count(*)", facturas="count(DISTINCT factura_id)"
+        labelled_rows(spark, data_dir),
+        "conjunto",
+        "target_mora",
+        filas="count(*)",
+        facturas="count(DISTINCT factura_id)",
     )
     cells = ((side, name) for side in ("train", "test") for name in CLASSES)
     complete = small_table(spark, cells, "conjunto string, target_mora string")

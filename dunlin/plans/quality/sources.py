@@ -84,7 +84,8 @@ def collection_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     invoices, contacts, promises = read_tables(spark, data_dir, "facturas", "gestiones", "promesas_pago")
     dates = invoices.selectExpr("factura_id", "fecha_vencimiento", "fecha_pago_real", "true AS invoice_known")
     contact_rules = {
-        "days_late": "invoice_known AND dias_mora_en_gestion != greatest(datediff(fecha_gestion, fecha_vencimiento), 0)",
+        "days_late": """invoice_known
+            AND dias_mora_en_gestion != greatest(datediff(fecha_gestion, fecha_vencimiento), 0)""",
         "channel_result": " OR ".join(
             f"(resultado = '{result}' AND canal IN {sql_list(channels)})"
             for result, channels in IMPOSSIBLE_CHANNELS.items()

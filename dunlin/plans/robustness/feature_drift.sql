@@ -13,7 +13,8 @@ WITH cells AS (
     SELECT variable, greatest(count(*) FILTER (train) / n_train, 1e-6) AS r,
         greatest(count(*) FILTER (NOT train) / n_test, 1e-6) AS e
     FROM cells JOIN (SELECT variable, n_train, n_test FROM sides) USING (variable)
-    JOIN (SELECT variable, list_sort(list(DISTINCT edge))[2:-2] AS inner_edges FROM deciles GROUP BY ALL) USING (variable)
+    JOIN (SELECT variable, list_sort(list(DISTINCT edge))[2:-2] AS inner_edges
+          FROM deciles GROUP BY ALL) USING (variable)
     GROUP BY variable, n_train, n_test, len([edge FOR edge IN inner_edges IF edge <= x])
 ), gaps AS (
     SELECT variable, abs(sum(train::INT) OVER upto / n_train - sum((NOT train)::INT) OVER upto / n_test) AS gap

@@ -64,7 +64,9 @@ def robustness_report(
     report = pin(with_sql(rated, peor_de_familia=worst).drop("posicion_total")).orderBy("posicion")
     risks = summarise(
         report.where("familia != 'baseline'"),
-        *("familia", "severidad", "mitigacion"),
+        "familia",
+        "severidad",
+        "mitigacion",
         n_escenarios="count(*)",
         peor_escenario="min_by(escenario, posicion)",
     )

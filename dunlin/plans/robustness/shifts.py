@@ -48,7 +48,9 @@ def slice_degradation(spark: SparkSession, data_dir: str, model_dir: str | None
     metrics = summary_metrics(confusions, "escenario").where(
         f"n >= {MIN_GROUP_ROWS} OR escenario IN ('baseline', 'temporal_futuro')"
     )
-    return with_degradation(metrics.selectExpr("escenario", "n AS n_filas", "f1_macro", "balanced_accuracy", "recall_90"))
+    return with_degradation(
+        metrics.selectExpr("escenario", "n AS n_filas", "f1_macro", "balanced_accuracy", "recall_90")
+    )
 
 
 def with_degradation(results: DataFrame) -> DataFrame:

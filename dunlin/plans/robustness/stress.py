@@ -37,7 +37,8 @@ def robustness_scenarios(
         release.document("scenario_settings", {"model_version": model.version, **settings})
         untouched = pin(model.confusion(test))
         release.replace(
-            baseline_metrics=summary_metrics(untouched), baseline_class_report=with_averages(per_class_report(untouched))
+            baseline_metrics=summary_metrics(untouched),
+            baseline_class_report=with_averages(per_class_report(untouched)),
         )
         baseline = release.read("baseline_metrics").first().f1_macro
         release.replace(scenario_summary=summarise_runs(release.read("scenario_runs"), baseline, len(SEEDS)))
@@ -84,9 +85,10 @@ def stress_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = N
             return name, trials[name].count(), "falla_controlada", None, None
         finite = with_sql(scored, predicted_class="if(confidence BETWEEN 0 AND 1, predicted_class, NULL)")
         confusion = pin(confusion_counts(finite))
-        complete = confusion.where("predicted_class IS NULL").isEmpty()
+        is_complete = confusion.where("predicted_class IS NULL").isEmpty()
+        verdict = "prediccion_completa" if is_complete else "prediccion_incompleta"
         metrics = summary_metrics(confusion).first()
-        return name, metrics.n, f"prediccion_{'completa' if complete else 'incompleta'}", metrics.f1_macro, metrics.accuracy
+        return name, metrics.n, verdict, metrics.f1_macro, metrics.accuracy
 
     schema = "escenario string, n_filas bigint, resultado string, f1_macro double, accuracy double"
     return small_table(spark, concurrently(spark, attempt, trials), schema)

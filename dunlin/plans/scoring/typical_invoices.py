@@ -69,6 +69,14 @@ def new_invoice_scenarios(
         predictor_dictionary=predictor_dictionary(spark).join(medians, "variable", "left"),
     )
     return store.read("typical_invoices").select(
-        *("escenario", "sector", "monto", "dias_hasta_vence", "predicted_class", *PROBABILITIES),
-        *("any_late_probability", "high_risk_probability", "priority_score_0_100", priority_band().alias("nivel")),
+        "escenario",
+        "sector",
+        "monto",
+        "dias_hasta_vence",
+        "predicted_class",
+        *PROBABILITIES,
+        "any_late_probability",
+        "high_risk_probability",
+        "priority_score_0_100",
+        priority_band().alias("nivel"),
     )

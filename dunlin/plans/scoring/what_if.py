@@ -70,15 +70,22 @@ def what_if_sweep(spark: SparkSession, data_dir: str, model_dir: str | None = No
     )
     scored = production_model(spark, data_dir, model_dir).score(with_form_predictors(variants))
     return scored.select(
-        *("formulario_id", "campo", "paso", "valor"),
-        *("dias_hasta_vence", "ratio_promesas_rotas", "predicted_class", "priority_score_0_100"),
+        "formulario_id",
+        "campo",
+        "paso",
+        "valor",
+        "dias_hasta_vence",
+        "ratio_promesas_rotas",
+        "predicted_class",
+        "priority_score_0_100",
     )
 
 
 def score_forms(forms: DataFrame, model: Classifier) -> DataFrame:
     """Each form's scores at its ``fecha_corte``, with ``motivo`` telling whether it is active, closed or incomplete."""
+    owing = with_sql(forms, balance="coalesce(saldo_pendiente, monto, 0)")
     scored = with_sql(
-        model.score(with_form_predictors(forms.withColumn("balance", F.coalesce("saldo_pendiente", "monto", F.lit(0))))),
+        model.score(with_form_predictors(owing)),
         closed=f"estado_factura IN {sql_list(CLOSED_FORM_STATES)} OR balance <= 0",
     )
     when_closed = {

@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT *, avg(raw) OVER (PARTITION BY feature) AS global_mean, median(raw) OVER (PARTITION BY feature) AS global_median
+    SELECT *, avg(raw) OVER (PARTITION BY feature) AS global_mean,
+        median(raw) OVER (PARTITION BY feature) AS global_median
     FROM ${client_values} JOIN ${client_cluster_matrix} USING (cliente_id, feature)
 )
 SELECT cluster, feature, avg(raw) AS cluster_mean, median(raw) AS cluster_median, global_mean, global_median,

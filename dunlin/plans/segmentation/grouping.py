@@ -49,8 +49,17 @@ def publish_segments(clients: DataFrame, store: Store, groups: int = GROUPS) ->
         .join(clients, "cliente_id")
         .join(F.broadcast(per_group), "cluster")
         .select(
-            *("cliente_id", "cluster", "tipo_cliente", "riesgo_0_100", "rating_estrellas", "rating_label"),
-            *("por_que_rating", "por_que_cluster", "sector_dominante_modal", "n_facturas_total", "n_cortes_total"),
+            "cliente_id",
+            "cluster",
+            "tipo_cliente",
+            "riesgo_0_100",
+            "rating_estrellas",
+            "rating_label",
+            "por_que_rating",
+            "por_que_cluster",
+            "sector_dominante_modal",
+            "n_facturas_total",
+            "n_cortes_total",
         )
     )
     store.publish(

@@ -67,8 +67,16 @@ def dbscan_eps_search(spark: SparkSession, data_dir: str) -> DataFrame:
     points = ClientSpace.fit(client_feature_base(spark, data_dir)).points
     min_samples = usual_min_samples(points.count())
     return _judged_dbscan(points, [Density(eps, min_samples) for eps in RADII]).select(
-        *("eps", "min_samples", "n_clusters", "n_core", "n_noise", "max_size", "noise_ratio"),
-        *("davies_bouldin", "calinski_harabasz", "silhouette"),
+        "eps",
+        "min_samples",
+        "n_clusters",
+        "n_core",
+        "n_noise",
+        "max_size",
+        "noise_ratio",
+        "davies_bouldin",
+        "calinski_harabasz",
+        "silhouette",
     )
 
 

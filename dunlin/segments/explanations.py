@@ -42,20 +42,22 @@ def group_drivers(clients: DataFrame, space: ClientSpace, members: DataFrame) ->
     counts = value_counts(stack(clients.join(members, "cliente_id"), clients), space.features, ["cluster"])
     key = ["cluster", "variable"]
     means = summarise(counts, *key, mean="sum(n * value) / sum(n)")
-    levels = pin(
-        summarise(stack(means, exact_quantiles(counts, {"median": 50}, key)), *key, mean="max(mean)", median="max(median)")
-    )
-    own, overall = (
-        levels.where(f"cluster IS {test}").selectExpr(
-            "cluster", "variable AS feature", f"mean AS {name}_mean", f"median AS {name}_median"
-        )
-        for name, test in (("cluster", "NOT NULL"), ("global", "NULL"))
+    medians = exact_quantiles(counts, {"median": 50}, key)
+    levels = pin(summarise(stack(means, medians), *key, mean="max(mean)", median="max(median)"))
+    own = levels.selectExpr("cluster", "variable AS feature", "mean AS cluster_mean", "median AS cluster_median")
+    overall = levels.where("cluster IS NULL").selectExpr(
+        "variable AS feature", "mean AS global_mean", "median AS global_median"
     )
     centres = summarise(space.cells().join(members, "cliente_id"), "cluster", "feature", centroide="avg(valor)")
-    compared = own.join(overall.drop("cluster"), "feature").join(centres, ["cluster", "feature"])
+    compared = own.join(overall, "feature").join(centres, ["cluster", "feature"])
     return pin(
         compared.selectExpr(
-            *("cluster", "feature", "cluster_mean", "cluster_median", "global_mean", "global_median"),
+            "cluster",
+            "feature",
+            "cluster_mean",
+            "cluster_median",
+            "global_mean",
+            "global_median",
             f"if(abs(global_mean) > {NEGLIGIBLE_MEAN}, cluster_mean / global_mean, NULL) AS ratio",
             "centroide",
             "if(round(centroide, 9) > 0, 'alto', 'bajo') AS direccion",
@@ -95,7 +97,13 @@ def member_reasons(clients: DataFrame, members: DataFrame, drivers: DataFrame) -
         values.withColumnRenamed("variable", "feature")
         .join(defining, ["cluster", "feature"])
         .selectExpr(
-            *("cliente_id", "cluster", "feature", "rango", "direccion", "value AS valor", "global_mean"),
+            "cliente_id",
+            "cluster",
+            "feature",
+            "rango",
+            "direccion",
+            "value AS valor",
+            "global_mean",
             f"if(abs(global_mean) > {NEGLIGIBLE_MEAN}, value / global_mean, NULL) AS ratio",
         )
     )
@@ -108,11 +116,11 @@ def centre_distances(space: ClientSpace, members: DataFrame) -> DataFrame:
     found = centres.select(F.to_json(F.struct("cluster", "centre"))).head(MAX_GROUPS + 1)
     if len(found) > MAX_GROUPS:
         raise InputError(f"There are more than {MAX_GROUPS} client groups")
-    listed = F.from_json(F.lit(f"[{','.join(text for (text,) in found)}]"), "array<struct<cluster int, centre array<double>>>")
-    distance = f"sqrt({squared_distance('vector', 'other.centre')})"
+    as_json = F.lit(f"[{','.join(text for (text,) in found)}]")
+    to_other = f"struct(sqrt({squared_distance('vector', 'other.centre')}) AS distancia, other.cluster AS cluster)"
     measured = with_sql(
-        placed.withColumn("centres", listed),
-        distancias=f"sort_array(transform(centres, other -> struct({distance} AS distancia, other.cluster AS cluster)))",
+        placed.withColumn("centres", F.from_json(as_json, "array<struct<cluster int, centre array<double>>>")),
+        distancias=f"sort_array(transform(centres, other -> {to_other}))",
     )
     return measured.selectExpr(
         "cliente_id",
@@ -128,7 +136,7 @@ def centre_distances(space: ClientSpace, members: DataFrame) -> DataFrame:
 
 
 def with_examples(distances: DataFrame) -> DataFrame:
-    """Mark in pinned ``centre_distances`` each group's most typical members and, among the rest, its most borderline."""
+    """Mark each group's most typical members and, among the rest, its most borderline. Pin ``distances`` first."""
 
     def first_by(rows: DataFrame, measure: str, kind: str) -> DataFrame:
         best = top_per_group(rows, [F.round(measure, 9), "cliente_id"], ["cluster"], EXAMPLES_PER_KIND)

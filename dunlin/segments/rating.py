@@ -56,7 +56,10 @@ def rating_points(clients: DataFrame) -> DataFrame:
     )
     ranked = with_percentile_rank(values, ["variable"], "level", "percentile").join(F.broadcast(behaviours), "variable")
     points = ranked.selectExpr(
-        *("cliente_id", "variable AS feature", "value AS valor", "place"),
+        "cliente_id",
+        "variable AS feature",
+        "value AS valor",
+        "place",
         "if(protects, 1 - percentile, percentile) AS componente",
         f"100 * componente * weight / {sum(weights.values())}D AS puntos",
     )
@@ -66,7 +69,8 @@ def rating_points(clients: DataFrame) -> DataFrame:
 
 def client_ratings(points: DataFrame) -> DataFrame:
     """Each client's risk from 0 to 100 and its stars, from its ``rating_points``."""
-    rated = summarise(points, "cliente_id", riesgo_0_100="sum(puntos)").withColumn("rating_estrellas", stars("riesgo_0_100"))
+    risks = summarise(points, "cliente_id", riesgo_0_100="sum(puntos)")
+    rated = risks.withColumn("rating_estrellas", stars("riesgo_0_100"))
     return with_sql(rated, rating_label="rating_estrellas || if(rating_estrellas = 1, ' estrella', ' estrellas')")
 
 
@@ -85,4 +89,5 @@ def group_ratings(ratings: DataFrame, members: DataFrame) -> DataFrame:
     starred = pin(groups.withColumn("rating_cluster", stars("riesgo_medio")))
     ranked = with_position(starred, [-F.col("riesgo_medio"), "cluster"], name="rango_riesgo")
     name = first_match((F.expr(condition), name) for name, condition in GROUP_NAMES.items())
-    return with_sql(ranked.withColumn("tipo_cliente", name), rango_riesgo="int(rango_riesgo)").drop("rango_riesgo_total")
+    named = ranked.withColumn("tipo_cliente", name).drop("rango_riesgo_total")
+    return with_sql(named, rango_riesgo="int(rango_riesgo)")

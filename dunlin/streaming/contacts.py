@@ -36,9 +36,11 @@ def stream_contact_activity(
         n_promesas=f"count_if(resultado = '{PROMISE_RESULT}')",
         tasa_contacto="count_if(contacto_exitoso) / count(*)",
     )
-    name = "contact_activity"
-    store = Store(spark, output_dir)
-    return drain(activity, store, name, lambda changed, release: release.upsert(name, changed, key), "update").read(name)
+
+    def upsert(changed: DataFrame, release: Release) -> None:
+        release.upsert("contact_activity", changed, key)
+
+    return drain(activity, Store(spark, output_dir), "contact_activity", upsert, "update").read("contact_activity")
 
 
 def stream_contact_bursts(
@@ -112,7 +114,9 @@ def stream_promise_followups(
     promises = stream_table(spark, data_dir, "promesas_pago", files_per_batch).selectExpr(
         "factura_id", "promesa_id", "gestion_id AS origin_id", "fecha_promesa", "fecha_compromiso"
     )
-    during = join_days_to_spans(contacts, promises, ["factura_id"], "fecha_gestion", "fecha_promesa", "fecha_compromiso")
+    during = join_days_to_spans(
+        contacts, promises, ["factura_id"], "fecha_gestion", "fecha_promesa", "fecha_compromiso"
+    )
     pairs = during.where("gestion_id != origin_id").selectExpr(
         "promesa_id",
         "gestion_id",

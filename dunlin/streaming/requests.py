@@ -75,8 +75,16 @@ def stream_ledger_updates(
         store.read("facturas")
         .join(applied, "factura_id", "left")
         .selectExpr(
-            *("factura_id", "cliente_id", "estado_factura", "fecha_emision", "fecha_vencimiento", "fecha_pago_real"),
-            *("monto", "saldo_pendiente", "dias_mora_real", "coalesce(applied, 0) AS n_aplicadas"),
+            "factura_id",
+            "cliente_id",
+            "estado_factura",
+            "fecha_emision",
+            "fecha_vencimiento",
+            "fecha_pago_real",
+            "monto",
+            "saldo_pendiente",
+            "dias_mora_real",
+            "coalesce(applied, 0) AS n_aplicadas",
         )
     )
 

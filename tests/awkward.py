@@ -185,7 +185,9 @@ def _request(rng: random.Random, number: int, invoices: list, contacts: list, pr
             "canal": rng.choice([*CHANNEL_LABELS] * 3 + ["sms"]),
             "contacto_exitoso": (result in CONTACT_RESULTS) != (rng.random() < 0.05),
             "resultado": result,
-            **some({"motivo_no_pago": rng.choice(["otro", "otro", "x"]), "recalculate": False, "observacion": "a\n🙂"}, 0.2),
+            **some(
+                {"motivo_no_pago": rng.choice(["otro", "otro", "x"]), "recalculate": False, "observacion": "a\n🙂"}, 0.2
+            ),
         },
         "crear_promesa": {
             "gestion_id": rng.choice([contact["gestion_id"]] * 8 + ["G0", "G_UNKNOWN"]),

@@ -28,7 +28,8 @@ class Book:
             number, body = request["solicitud_id"], json.loads(request["body"] or "{}")
             body |= {name: date.fromisoformat(text) for name, text in body.items() if name.startswith("fecha") and text}
             generated = f"FACAPP{len(self.invoices) + 1:06d}" if serial_ids else f"FACAPP{number}"
-            target = request["recurso_id"] if request["tipo"] == "editar_factura" else body.get("factura_id") or generated
+            is_edit = request["tipo"] == "editar_factura"
+            target = request["recurso_id"] if is_edit else body.get("factura_id") or generated
             failure = handlers[request["tipo"]](target, body) if request["bien_formada"] else "malformed"
             self.outcomes[number] = (failure, None) if failure else ("accepted", target)
             (self.rejected if failure else self.accepted)[target] += 1
@@ -61,7 +62,9 @@ class Book:
         invoice = _closed(self.invoices[target] | sent)
         if _has_bad_value(sent) or _has_bad_dates(invoice) or _has_bad_state(sent, invoice):
             return "rejected"
-        if invoice["cliente_id"] != self.invoices[target]["cliente_id"] or invoice["saldo_pendiente"] > invoice["monto"]:
+        if invoice["cliente_id"] != self.invoices[target]["cliente_id"]:
+            return "rejected"
+        if invoice["saldo_pendiente"] > invoice["monto"]:
             return "rejected"
         if sent:
             self.edited.add(target)

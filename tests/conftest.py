@@ -48,7 +48,9 @@ def awkward(tmp_path_factory, sample):
 def other_future(tmp_path_factory, sample):
     """The sample with other outcomes for all invoices that were not paid by the cut."""
     invoices = [
-        row if row["fecha_pago_real"] and row["fecha_pago_real"] <= CUT else row | {"target_mora": "+60", "dias_mora_real": 55}
+        row if row["fecha_pago_real"] and row["fecha_pago_real"] <= CUT else row | {
+            "target_mora": "+60", "dias_mora_real": 55
+        }
         for row in read_rows(sample, "facturas")
     ]
     return data_set(tmp_path_factory.mktemp("other_future"), sample, facturas=invoices)

@@ -8,9 +8,9 @@ from dunlin.definitions import sql_definition
 from dunlin.operators.clustering.cells import with_cells
 from dunlin.operators.clustering.components import connected_components
 from dunlin.operators.clustering.dbscan import Density, dbscan
-from dunlin.operators.frames import small_table
 from dunlin.operators.clustering.kmeans import SAMPLE_POINTS, Search, best_solutions
 from dunlin.operators.clustering.separation import INDICES, separation
+from dunlin.operators.frames import small_table
 from dunlin.sources.store import Store
 from tests.support import assert_same_rows, data_set, records, run_sql
 
@@ -60,9 +60,13 @@ def test_dbscan_over_many_small_tiles_misses_no_neighbour(spark, cell_nodes):
     rng = np.random.default_rng(0)
     blobs = rng.normal(size=(500, 3)) * 0.6 + rng.integers(0, 3, (500, 1)) * 2
     chain_on_the_radius = [[20 + step / 2, 0.1, 0.3] for step in range(120)]
-    points = rng.permutation(np.vstack([blobs, chain_on_the_radius, [[-9.0, 1, 1]] * 300, [[1e7, 0, 0], [1e7, 0.5, 0]]]))
+    points = rng.permutation(
+        np.vstack([blobs, chain_on_the_radius, [[-9.0, 1, 1]] * 300, [[1e7, 0, 0], [1e7, 0.5, 0]]])
+    )
     settings = [Density(0.5, 3), Density(0.5, 10), Density(0.25, 4), Density(0.5, 2)]
-    found = dbscan(as_points(spark, points), "id", settings, cell_nodes, tile_nodes=40).toArrow().to_pandas().sort_values("id")
+    found = dbscan(
+        as_points(spark, points), "id", settings, cell_nodes, tile_nodes=40
+    ).toArrow().to_pandas().sort_values("id")
     first_id = found.groupby("node")["id"].min()
     for run, setting in enumerate(settings):
         core, labels = naive_dbscan(points, *setting)
@@ -153,7 +157,10 @@ def test_segments_are_settled_rated_and_explained(run, larger_sample, matrix, tm
     to_means = np.linalg.norm(matrix.to_numpy()[:, None] - matrix.groupby(labels).mean().to_numpy(), axis=2)
     assert set(labels) == {0, 1, 2} and (to_means.argmin(axis=1) == labels).mean() >= 0.99
 
-    leading = "SELECT {0}, string_agg(feature, ' | ' ORDER BY rango) AS {1} FROM ({2}) WHERE rango <= 4 GROUP BY {0}".format
+    def leading(key, name, ranked):
+        return f"""SELECT {key}, string_agg(feature, ' | ' ORDER BY rango) AS {name}
+            FROM ({ranked}) WHERE rango <= 4 GROUP BY {key}"""
+
     explained = f"""
         SELECT r.*, tipo_cliente, por_que_rating, por_que_cluster
         FROM ({sql_definition("client_risk_rating")}) r JOIN segmentos_cliente USING (cliente_id)

@@ -120,5 +120,7 @@ def test_grid_search_and_its_sensitivity(spark, run, sample, tmp_path):
 
 @pytest.mark.parametrize(("runner_up", "chosen"), [(0.596, 2.0), (0.59, 1.0)])
 def test_converged_settings_win_only_when_practically_as_good(runner_up, chosen):
-    outcomes = {Settings(c=2.0): Outcome(0.7, runner_up, 0.5, 0.1, True), Settings(): Outcome(0.7, 0.6, 0.5, 0.1, False)}
+    outcomes = {
+        Settings(c=2.0): Outcome(0.7, runner_up, 0.5, 0.1, True), Settings(): Outcome(0.7, 0.6, 0.5, 0.1, False)
+    }
     assert select_settings(rank_settings(outcomes), outcomes).c == chosen

@@ -21,7 +21,12 @@ def test_a_cut_hides_everything_later(spark, sample, tmp_path):
     def invoice(name, issued, due, paid=None):
         return {
             **{"factura_id": name, "cliente_id": "C", "monto": 100.0, "updated_at": datetime(2024, 3, 1, tzinfo=UTC)},
-            **{"fecha_emision": issued, "fecha_vencimiento": due, "fecha_pago_real": paid, "target_mora": paid and "+30"},
+            **{
+                "fecha_emision": issued,
+                "fecha_vencimiento": due,
+                "fecha_pago_real": paid,
+                "target_mora": paid and "+30",
+            },
             **{"estado_factura": "pagada" if paid else "abierta", "saldo_pendiente": 0.0 if paid else 100.0},
         }
 
@@ -48,7 +53,9 @@ def test_invoice_filters_and_pages(spark, awkward):
     page = invoices_at_cutoff(spark, awkward, client_id=client, active_only=True, page=2, page_size=7)
     active = f"SELECT factura_id FROM ({sql_definition('active_invoices')}) WHERE cliente_id = '{client}'"
     assert_same_rows(page, run_sql(f"{active} ORDER BY ALL LIMIT 7 OFFSET 7", awkward))
-    assert [row.factura_id for row in invoices_at_cutoff(spark, awkward, invoice_ids=["F1", "none"]).collect()] == ["F1"]
+    assert [
+        row.factura_id for row in invoices_at_cutoff(spark, awkward, invoice_ids=["F1", "none"]).collect()
+    ] == ["F1"]
 
 
 def test_one_queue_of_a_chosen_length(spark, awkward):
@@ -60,7 +67,9 @@ def test_one_queue_of_a_chosen_length(spark, awkward):
 
 def test_queue_filters_combine(spark, awkward):
     expected = f"FROM ({sql_definition('filtered_queue')}) WHERE vencida = 'si' AND monto_alto = 'no'"
-    assert_same_rows(filtered_queue(spark, awkward, CUT, {"vencida": "si", "monto_alto": "no"}), run_sql(expected, awkward))
+    assert_same_rows(
+        filtered_queue(spark, awkward, CUT, {"vencida": "si", "monto_alto": "no"}), run_sql(expected, awkward)
+    )
 
 
 def test_a_summary_before_the_first_invoice_is_all_zeros(spark, sample):
@@ -72,7 +81,9 @@ def test_client_search_has_no_wildcards_and_lookup_reports_strangers(spark, awkw
     literal = [client for client in clients if "%_" in client["nombre"]]
     sector = literal[0]["sector"]
     found = customer_search(spark, awkward, "%_", sector, page=1).collect()
-    assert {row.cliente_id for row in found} == {client["cliente_id"] for client in literal if client["sector"] == sector}
+    assert {row.cliente_id for row in found} == {
+        client["cliente_id"] for client in literal if client["sector"] == sector
+    }
     assert customer_search(spark, awkward, "cli0", all_fields=True).count() == len(clients)
     looked_up = customer_lookup(spark, awkward, [clients[0]["cliente_id"], "nobody", "nobody"])
     assert sorted(row.encontrado for row in looked_up.collect()) == [False, True]
@@ -82,7 +93,8 @@ def test_client_search_has_no_wildcards_and_lookup_reports_strangers(spark, awkw
 def test_contact_timeline(run, awkward):
     result = run("contact_timeline", awkward)
     expected = f"""SELECT gestion_id, factura_id, place AS orden, fecha_gestion
-        FROM ({sql_definition("coded_contacts")}) SEMI JOIN facturas USING (factura_id) WHERE fecha_gestion <= '{CUT}'"""
+        FROM ({sql_definition("coded_contacts")}) SEMI JOIN facturas USING (factura_id)
+        WHERE fecha_gestion <= '{CUT}'"""
     assert_same_rows(result.table, run_sql(expected, awkward))
     rows = result.frame.merge(pd.DataFrame(read_rows(awkward, "gestiones")))
     assert {("portal_WEB", "Portal Web"), ("whatsapp", "WhatsApp")} <= set(zip(rows.canal, rows.canal_label))
@@ -107,7 +119,9 @@ def test_worklist_and_workload_follow_the_two_rule_lists(run, awkward):
 
 
 def test_odd_table_rules(spark, awkward, tmp_path):
-    odd = ['{"sector": 1}', '{"monto_gte": "5"}', '{"sector_gte": "s"}', '{"tiene_garantia": 1.0}', '{"sector": "it\'s"}']
+    odd = [
+        '{"sector": 1}', '{"monto_gte": "5"}', '{"sector_gte": "s"}', '{"tiene_garantia": 1.0}', '{"sector": "it\'s"}'
+    ]
     rules = [rule for rule in read_rows(awkward, "reglas_accion_sugerida") if rule["condiciones_json"] != "{}"]
     rules += [rules[0] | {"regla_id": 100 + number, "condiciones_json": text} for number, text in enumerate(odd)]
     for name, table in (("odd", rules), ("none", [])):

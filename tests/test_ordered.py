@@ -68,13 +68,20 @@ def test_random_positions_ignore_the_layout(skewed):
 @pytest.mark.parametrize("descending", [False, True])
 def test_scan_equals_a_loop(skewed, descending):
     rows = skewed.selectExpr(
-        *("*", "1 AS seen", "int(value > 5) AS mark", "value AS latest"),
-        *("value AS first", "double(NULL) AS second", "double(NULL) AS third"),
+        "*",
+        "1 AS seen",
+        "int(value > 5) AS mark",
+        "value AS latest",
+        "value AS first",
+        "double(NULL) AS second",
+        "double(NULL) AS third",
     )
 
     def step(frame, window):
         carried = carry(frame, window, sums=["seen"], latest=["latest"], marks={"mark": "seen"})
-        return carry_largest(carried, window, ["first", "second", "third"]).withColumn("before", F.lag("id").over(window))
+        return carry_largest(
+            carried, window, ["first", "second", "third"]
+        ).withColumn("before", F.lag("id").over(window))
 
     history = {}
     scanned = records(Blocks(rows, ["key"], ["id"]).scan(rows, step, descending))
@@ -107,7 +114,9 @@ def test_percentile_ranks_share_ties(skewed):
 
 def test_describe_handles_empty_single_and_constant_columns(spark):
     rows = small_table(spark, [(None, 2.0, 7.0)] + [(None, None, 7.0)] * 3, "none double, one double, same double")
-    found = {row.variable: (row.n, row.media, row.desv_std, row.asimetria) for row in describe(rows, rows.columns).collect()}
+    found = {
+        row.variable: (row.n, row.media, row.desv_std, row.asimetria) for row in describe(rows, rows.columns).collect()
+    }
     assert found == {"none": (0, None, None, None), "one": (1, 2.0, None, None), "same": (4, 7.0, 0.0, 0.0)}
 
 
@@ -130,7 +139,9 @@ def test_correlations_over_many_batches_with_a_large_offset(spark):
 def test_span_join_equals_a_filtered_join(spark):
     rng, origin = random.Random(2), date(1969, 11, 1)
     starts = [origin + timedelta(rng.randint(0, 150)) for _ in range(80)]
-    spans = [(n % 2, start, start + timedelta(rng.choice([-2, 0, 31, 32, 70, 90_000]))) for n, start in enumerate(starts)]
+    spans = [
+        (n % 2, start, start + timedelta(rng.choice([-2, 0, 31, 32, 70, 90_000]))) for n, start in enumerate(starts)
+    ]
     spans = small_table(spark, spans, "key int, first date, last date")
     days = small_table(spark, [(n % 3, origin + timedelta(n)) for n in range(250)], "key int, day date")
     expected = days.join(spans, "key").where("day BETWEEN first AND last")

@@ -2,7 +2,6 @@
 
 from datetime import timedelta
 
-import numpy as np
 import pandas as pd
 import pytest
 
@@ -23,7 +22,8 @@ from tests.support import assert_same_rows, data_set, read_rows, run_sql
 @pytest.mark.needs("awkward", "stratified_invoice_split")
 def test_split_is_stratified_and_independent_of_the_layout(spark, run, awkward):
     result = run("stratified_invoice_split", awkward)
-    invoices = f"""SELECT factura_id, first(target_mora ORDER BY num_corte, target_mora) AS target_mora, count(*) AS n_filas
+    invoices = f"""
+        SELECT factura_id, first(target_mora ORDER BY num_corte, target_mora) AS target_mora, count(*) AS n_filas
         FROM features_ml s WHERE s.target_mora IN {CLASSES} GROUP BY factura_id"""
     assert_same_rows(result.table, run_sql(invoices, awkward))
     for _, of_class in result.frame.groupby("target_mora"):
@@ -98,7 +98,9 @@ def test_no_feature_looks_past_its_cut(spark, run, awkward, tmp_path):
     as_of_then = data_set(
         tmp_path,
         awkward,
-        facturas=[row | {"fecha_pago_real": None} if (row["fecha_pago_real"] or day) > day else row for row in invoices],
+        facturas=[
+            row | {"fecha_pago_real": None} if (row["fecha_pago_real"] or day) > day else row for row in invoices
+        ],
         gestiones=[row for row in read_rows(awkward, "gestiones") if row["fecha_gestion"] <= day],
         promesas_pago=[row for row in read_rows(awkward, "promesas_pago") if row["fecha_promesa"] <= day],
     )

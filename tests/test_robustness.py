@@ -40,7 +40,9 @@ def test_perturbations_have_the_stated_size_and_ignore_the_layout(spark, larger_
     factors = (damaged.loc["outlier_5x_10"].monto / clean.monto).round(9)
     assert factors.value_counts().to_dict() == {5: len(clean) // 10, 1: len(clean) - len(clean) // 10}
     noisy = damaged.loc["noise_20"]
-    assert (noisy.dias_hasta_vence - clean.dias_hasta_vence).std() == pytest.approx(0.2 * clean.dias_hasta_vence.std(), 0.1)
+    assert (
+        noisy.dias_hasta_vence - clean.dias_hasta_vence
+    ).std() == pytest.approx(0.2 * clean.dias_hasta_vence.std(), 0.1)
     assert noisy.friccion_contacto.between(0, 1).all() and noisy.dias_mora_observable.min() == 0
     assert noisy.sector_retail.equals(clean.sector_retail)
     assert damaged.loc["missing_30"].monto.isna().mean() == pytest.approx(0.3, abs=0.04)
@@ -50,7 +52,9 @@ def test_perturbations_have_the_stated_size_and_ignore_the_layout(spark, larger_
 
 @pytest.mark.needs("larger_sample", "robustness_scenarios")
 def test_scenario_summary(run, larger_sample, rows, f1_of):
-    summary, test = run("robustness_scenarios", larger_sample).frame.set_index("escenario"), rows[rows.conjunto == "test"]
+    summary, test = run(
+        "robustness_scenarios", larger_sample
+    ).frame.set_index("escenario"), rows[rows.conjunto == "test"]
     assert len(summary) == 14 and set(zip(summary.n_runs, summary.n_filas)) == {(10, len(test))}
     assert summary.f1_baseline.iloc[0] == f1_of(test)
     assert summary.f1_mean["missing_history"] == f1_of(test.assign(**dict.fromkeys(GROUPS["history"])))
@@ -69,7 +73,12 @@ def test_stress_trials(run, larger_sample, rows, f1_of):
         monto=25 * test.monto.quantile(0.99),
         ratio_monto=15 * test.ratio_monto.quantile(0.99),
         num_no_contesta_cons=test.num_no_contesta_cons.max() + 20,
-        **{"dias_hasta_vence": -365, "dias_hasta_vence_pos": 0, "tasa_contacto_cliente": 1.8, "tasa_cumplimiento": -0.25},
+        **{
+            "dias_hasta_vence": -365,
+            "dias_hasta_vence_pos": 0,
+            "tasa_contacto_cliente": 1.8,
+            "tasa_cumplimiento": -0.25,
+        },
     )
     assert trials.f1_macro["inputs_extremos"] == f1_of(extreme)
 
@@ -83,7 +92,9 @@ def test_slices(run, larger_sample, rows, f1_of):
     slices = {
         "baseline": test,
         "sector_salud": test[test.sector_salud == 1],
-        "cartera_critica": test[test.mora_promedio_hist >= rows[rows.conjunto == "train"].mora_promedio_hist.quantile(0.75)],
+        "cartera_critica": test[
+            test.mora_promedio_hist >= rows[rows.conjunto == "train"].mora_promedio_hist.quantile(0.75)
+        ],
         "temporal_futuro": run_sql(future, larger_sample).to_pandas(),
     }
     for name, members in slices.items():

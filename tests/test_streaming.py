@@ -15,7 +15,9 @@ from dunlin.streaming.batches import drain
 from tests.by_hand import Book
 from tests.support import assert_same_rows, data_set, read_rows, records, run_sql, write_table
 
-CONTACT_STREAMS = ["stream_contact_activity", "stream_contact_bursts", "stream_no_answer_runs", "stream_promise_followups"]
+CONTACT_STREAMS = [
+    "stream_contact_activity", "stream_contact_bursts", "stream_no_answer_runs", "stream_promise_followups"
+]
 REQUEST_STREAMS = ["stream_request_intake", "stream_ledger_updates", "stream_event_rescoring"]
 DEFINED = [*CONTACT_STREAMS, "stream_request_intake"]
 
@@ -83,7 +85,9 @@ def test_every_accepted_event_is_rescored_once(piecemeal, awkward):
 
 
 @pytest.mark.parametrize("published", [False, True])
-def test_a_batch_counts_once_whether_a_failure_came_before_or_after_it_was_published(spark, sample, tmp_path, published):
+def test_a_batch_counts_once_whether_a_failure_came_before_or_after_it_was_published(
+    spark, sample, tmp_path, published
+):
     stream = stream_table(spark, sample, "solicitudes").dropDuplicates(["solicitud_id"])
 
     class Failing(Store):
