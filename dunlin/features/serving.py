@@ -7,7 +7,7 @@ from dunlin.features.live import live_features
 from dunlin.features.predictors import PREDICTORS, prepare_snapshots
 from dunlin.features.snapshots import snapshots_at
 from dunlin.functions.common import first_match, utc_day
-from dunlin.operators.frames import look_up, together
+from dunlin.operators.frames import look_up, narrowed, together
 from dunlin.sources.ledger import Ledger
 from dunlin.sources.workspace import pin
 
@@ -25,8 +25,9 @@ def route_requests(requests: DataFrame, ledger: Ledger) -> DataFrame:
         "body.use_prepared_snapshot",
         F.when(F.col("bien_formada"), F.coalesce("body.fecha_corte", utc_day("enviada_at"))).alias("fecha_corte"),
     )
-    contact_days = ledger.contacts.selectExpr("factura_id", "fecha_gestion AS fecha_corte", "true AS contacted")
-    asked = look_up(asked, ledger.invoices, "factura_id")
+    invoices, contacts = (narrowed(table, asked.select("factura_id")) for table in (ledger.invoices, ledger.contacts))
+    contact_days = contacts.selectExpr("factura_id", "fecha_gestion AS fecha_corte", "true AS contacted")
+    asked = look_up(asked, invoices, "factura_id")
     asked = look_up(asked, ledger.clients.selectExpr("cliente_id", "true AS client_known"), "cliente_id")
     asked = look_up(asked, contact_days.distinct(), "factura_id", "fecha_corte")
     sources = {

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dunlin.catalogs import PROMISE_RESULT
 from dunlin.ledger.replay import GENERATED_INVOICE_PREFIX
 from dunlin.ledger.rules import CHANGES, IS_ACCEPTED, outcome_of, with_invoice, with_request
-from dunlin.operators.frames import look_up, stack, summarise, with_sql
+from dunlin.operators.frames import look_up, narrowed, stack, summarise, with_sql
 from dunlin.operators.ordered import with_position
 from dunlin.sources.workspace import pin
 
@@ -48,6 +48,7 @@ def judge_contacts(requests: DataFrame, invoices: DataFrame) -> DataFrame:
 
 def judge_promises_alone(requests: DataFrame, contacts: DataFrame, promises: DataFrame) -> DataFrame:
     """Each promise request judged against the tables only, with the columns of its promise, all but the id."""
+    contacts, promises = (narrowed(table, requests.select("body.gestion_id")) for table in (contacts, promises))
     origins = contacts.selectExpr("gestion_id", "struct(factura_id, cliente_id, fecha_gestion, resultado) AS contact")
     named = with_sql(with_request(requests), gestion_id="body.gestion_id")
     promised = promises.selectExpr("gestion_id", "true AS taken").distinct()
@@ -82,8 +83,9 @@ def judge_invoices(requests: DataFrame, invoices: DataFrame, clients: DataFrame)
     """
     checks = CHANGES["crear_factura"].checks | {"duplicate_id": "taken"}
     named = with_sql(requests, cliente_id="body.cliente_id", target="nullif(body.factura_id, '')")
-    named = look_up(named, clients.selectExpr("cliente_id", "true AS client_known"), "cliente_id")
-    named = look_up(named, invoices.selectExpr("factura_id AS target", "true AS taken"), "target")
+    known = narrowed(clients.selectExpr("cliente_id", "true AS client_known"), named.select("cliente_id"))
+    taken = narrowed(invoices.selectExpr("factura_id AS target", "true AS taken"), named.select("target"))
+    named = look_up(look_up(named, known, "cliente_id"), taken, "target")
     alone = pin(
         with_request(named, "target", "client_known").selectExpr(
             "solicitud_id", "request", "target", "taken", f"{outcome_of(checks)} AS outcome"
@@ -99,8 +101,8 @@ def judge_invoices(requests: DataFrame, invoices: DataFrame, clients: DataFrame)
         if lookalikes.isEmpty():
             break
         generated = numbered.where("target IS NULL").selectExpr("serial_id AS target", "solicitud_id")
-        known, clashes = clashes, pin(generated.join(lookalikes, "target", "left_semi"))
-        if stack(known.exceptAll(clashes), clashes.exceptAll(known)).isEmpty():
+        earlier, clashes = clashes, pin(generated.join(lookalikes, "target", "left_semi"))
+        if stack(earlier.exceptAll(clashes), clashes.exceptAll(earlier)).isEmpty():
             break
     request = numbered["request"]
     return numbered.withColumn("request", request.withField("target", F.coalesce("target", "serial_id")))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from dunlin.ledger.rules import CHANGES, IS_ACCEPTED, outcome_of, with_request
 from dunlin.operators.fold import CHUNK_EVENTS, fold_in_order
-from dunlin.operators.frames import look_up, stack, with_sql
+from dunlin.operators.frames import look_up, narrowed, stack, with_sql
 
 GENERATED_INVOICE_PREFIX = "FACAPP"
 
@@ -37,7 +37,7 @@ def addressed(
     targets = " ".join(f"WHEN '{kind}' THEN {_TARGETS[kind]}" for kind in kinds)
     requests, extra = with_sql(parsed, target=f"CASE tipo {targets} END"), ["target", *keep]
     if clients is not None:
-        known = clients.selectExpr("cliente_id", "true AS client_known")
+        known = narrowed(clients, parsed.select("body.cliente_id")).selectExpr("cliente_id", "true AS client_known")
         requests = look_up(with_sql(requests, cliente_id="body.cliente_id"), known, "cliente_id")
         extra.append("client_known")
     return with_request(requests, *extra).selectExpr("target AS factura_id", "solicitud_id", "request AS event")
@@ -55,7 +55,7 @@ def replay(events: DataFrame, invoices: DataFrame, kinds: Sequence[str], chunk_e
         outcome -> struct(if({IS_ACCEPTED}, CASE request.tipo {results} END, invoice) AS state, outcome AS outcome)
     )[0]"""
     has_a_chance = "event.bien_formada AND factura_id IS NOT NULL"
-    states = invoices.selectExpr("factura_id", "struct(*) AS state")
+    states = narrowed(invoices, events.select("factura_id")).selectExpr("factura_id", "struct(*) AS state")
     folded = fold_in_order(states, events.where(has_a_chance), "factura_id", "solicitud_id", step, chunk_events)
     hopeless = with_sql(
         events.where(f"NOT ({has_a_chance})"), outcome="if(event.bien_formada, 'unknown_invoice', 'malformed')"

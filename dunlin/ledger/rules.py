@@ -20,7 +20,7 @@ from dunlin.catalogs import (
     WITHDRAWN_STATES,
 )
 from dunlin.functions.common import sql_list
-from dunlin.operators.frames import look_up, with_sql
+from dunlin.operators.frames import look_up, narrowed, with_sql
 from dunlin.sources.requests import EDITABLE_FIELDS
 from dunlin.sources.schemas import SCHEMAS
 
@@ -44,7 +44,8 @@ def with_request(parsed: DataFrame, *extra: str) -> DataFrame:
 def with_invoice(requests: DataFrame, invoices: DataFrame) -> DataFrame:
     """Add ``request`` and, as ``invoice``, the invoice that its body names; null if there is none."""
     named = with_sql(with_request(requests), factura_id="body.factura_id")
-    return look_up(named, invoices.selectExpr("factura_id", "struct(*) AS invoice"), "factura_id")
+    candidates = narrowed(invoices, named.select("factura_id"))
+    return look_up(named, candidates.selectExpr("factura_id", "struct(*) AS invoice"), "factura_id")
 
 
 def outcome_of(checks: Mapping[str, str]) -> str:

@@ -4,16 +4,17 @@ Spark ML's imputer and robust scaler use approximate quantiles, and the scaler e
 is 0. The statistics are therefore fitted exactly, and applied as plain column expressions.
 """
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dunlin.errors import DataQualityError
 from dunlin.features.predictors import LAST_RESULT, NUMERIC_PREDICTORS, PREDICTORS
-from dunlin.functions.common import sql_list
-from dunlin.operators.frames import small_table, summarise, with_sql
-from dunlin.operators.quantiles import QUARTILES, exact_quantiles, value_counts
+from dunlin.operators.frames import summarise, together
+from dunlin.operators.quantiles import Position, value_counts, values_at
 from dunlin.sources.tables import require_columns
 
 # The long-tailed predictors, which are put on a logarithmic scale.
@@ -64,10 +65,7 @@ class Preprocessing:
     @classmethod
     def fit(cls, train: DataFrame) -> "Preprocessing":
         """Fit on pinned train rows."""
-        seen = train.select(LAST_RESULT).dropna().distinct().head(MAX_CATEGORIES + 1)
-        if len(seen) > MAX_CATEGORIES:
-            raise DataQualityError(f"{LAST_RESULT} has more than {MAX_CATEGORIES} values")
-        return cls(_fit_scalings(train), tuple(sorted(category for (category,) in seen)))
+        return cls(*together(train.sparkSession, lambda: _fit_scalings(train), lambda: _fit_categories(train)))
 
     @classmethod
     def from_document(cls, document: dict) -> "Preprocessing":
@@ -89,31 +87,40 @@ class Preprocessing:
         return rows.selectExpr(*keep, *(f"{sql} AS `{name}`" for name, sql in self.inputs().items()))
 
 
+def _fit_categories(train: DataFrame) -> tuple[str, ...]:
+    seen = train.select(LAST_RESULT).dropna().distinct().head(MAX_CATEGORIES + 1)
+    if len(seen) > MAX_CATEGORIES:
+        raise DataQualityError(f"{LAST_RESULT} has more than {MAX_CATEGORIES} values")
+    return tuple(sorted(category for (category,) in seen))
+
+
 def _fit_scalings(train: DataFrame) -> tuple[Scaling, ...]:
-    counts = value_counts(train, NUMERIC_PREDICTORS)
-    roles = summarise(
-        counts,
-        "variable",
-        rol=f"""CASE WHEN variable IN {sql_list(LOG_SCALED)} THEN 'log1p'
-                     WHEN bool_or(value NOT IN (0, 1)) THEN 'numeric' ELSE 'binary' END""",
-        constante="count(value) <= 1",
-    )
-    # Among zeros and ones, the floor of the median is the most frequent value, with ties going to 0.
-    described = with_sql(
-        roles.join(exact_quantiles(counts, {"median": 50}), "variable", "left"),
-        relleno="coalesce(if(rol = 'binary', floor(median), median), 0)",
-    )
-    fills = {row.variable: row for row in described.collect()}
-    scaled = ((name, row.rol, row.relleno) for name, row in fills.items() if row.rol != "binary")
-    recipe = small_table(train.sparkSession, scaled, "variable string, rol string, relleno double")
-    transformed = with_sql(
-        counts.join(F.broadcast(recipe), "variable"),
-        value="if(rol = 'log1p', log1p(greatest(coalesce(value, relleno), 0)), coalesce(value, relleno))",
-    )
-    spreads = {
-        row.variable: (row.median, row.q3 - row.q1 or 1.0) for row in exact_quantiles(transformed, QUARTILES).collect()
-    }
-    return tuple(
-        Scaling(name, fills[name].rol, fills[name].relleno, *spreads.get(name, (0.0, 1.0)), fills[name].constante)
-        for name in NUMERIC_PREDICTORS
-    )
+    counts, size = together(train.sparkSession, lambda: value_counts(train, NUMERIC_PREDICTORS), train.count)
+    quartiles = [(size - 1) * quarter / 4 for quarter in (1, 2, 3)]
+    positions = {"middle": Position(50), "past_middle": Position(50, 1)}
+    for place in {rounding(quartile) for quartile in quartiles for rounding in (math.floor, math.ceil)}:
+        positions |= {f"from_start_{place}": Position(0, place), f"from_end_{place}": Position(100, place + 1 - size)}
+    shapes = summarise(counts, "variable", constante="count(value) <= 1", is_numeric="bool_or(value NOT IN (0, 1))")
+    columns = {row.variable: row for row in shapes.join(values_at(counts, positions), "variable", "left").collect()}
+    return tuple(_scaling(columns[name], quartiles) for name in NUMERIC_PREDICTORS)
+
+
+def _scaling(column: Row, quartiles: Sequence[float]) -> Scaling:
+    role = "log1p" if column.variable in LOG_SCALED else "numeric" if column.is_numeric else "binary"
+    if role == "binary" or not column.total:
+        # Among zeros and ones the lower middle value is the most frequent, with ties going to 0.
+        return Scaling(column.variable, role, column.middle or 0.0, 0.0, 1.0, column.constante)
+    median = column.middle if column.total % 2 else (column.middle + column.past_middle) / 2
+
+    def transformed_at(place: int) -> float:
+        """Filled gaps sort into the middle: lower values keep their place from the start, higher ones from the end."""
+        low, high = column[f"from_start_{place}"], column[f"from_end_{place}"]
+        value = low if low is not None and low < median else high if high is not None and high > median else median
+        return math.log1p(max(value, 0)) if role == "log1p" else value
+
+    def interpolated_at(place: float) -> float:
+        below, above = transformed_at(math.floor(place)), transformed_at(math.ceil(place))
+        return below + (above - below) * (place % 1)
+
+    first, centre, third = map(interpolated_at, quartiles)
+    return Scaling(column.variable, role, median, centre, third - first or 1.0, column.constante)

@@ -2,6 +2,7 @@
 
 import hashlib
 import threading
+from collections.abc import Callable
 from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
@@ -19,7 +20,7 @@ from dunlin.sources.tables import table_signature
 from dunlin.sources.workspace import work_dir
 
 _LINEAR_FIELDS = ("intercepts", "coefficients", "iterations")
-_FITTING = threading.Lock()
+_PROVIDING = threading.Lock()
 
 
 def save_model(release: Release, model: Classifier) -> None:
@@ -49,12 +50,6 @@ def load_model(store: Store) -> Classifier:
     return TreeModel(*common, PipelineModel.load(store.path("model_trees")))
 
 
-def scratch_model_dir(spark: SparkSession, data_dir: str) -> str:
-    """Where this application keeps the model of the training tables at ``data_dir``, as they are now."""
-    signatures = " ".join(table_signature(spark, data_dir, name) for name in TRAINING_TABLES)
-    return f"{work_dir(spark)}/model-{hashlib.sha256(signatures.encode()).hexdigest()[:16]}"
-
-
 def production_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Classifier:
     """Load the model saved at ``model_dir``.
 
@@ -63,9 +58,15 @@ def production_model(spark: SparkSession, data_dir: str, model_dir: str | None =
     """
     if model_dir:
         return load_model(Store(spark, model_dir))
-    with _FITTING:
-        store = Store(spark, scratch_model_dir(spark, data_dir))
+    return default_model(spark, data_dir, lambda: fit_logistic(labelled_rows(spark, data_dir).where(TRAIN)))
+
+
+def default_model(spark: SparkSession, data_dir: str, provide: Callable[[], Classifier]) -> Classifier:
+    """The model that this application keeps for the training tables as they are now; ``provide`` gives the first."""
+    signatures = " ".join(table_signature(spark, data_dir, name) for name in TRAINING_TABLES)
+    with _PROVIDING:
+        store = Store(spark, f"{work_dir(spark)}/model-{hashlib.sha256(signatures.encode()).hexdigest()[:16]}")
         if "model" not in store:
             with store.release() as release:
-                save_model(release, fit_logistic(labelled_rows(spark, data_dir).where(TRAIN)))
+                save_model(release, provide())
     return load_model(store)

@@ -12,7 +12,7 @@ from dunlin.errors import InputError
 from dunlin.features.predictors import IDENTIFIERS, LABEL, PREDICTORS, prepare_snapshots
 from dunlin.functions.common import translate
 from dunlin.models.preprocessing import Preprocessing
-from dunlin.operators.frames import spread, summarise
+from dunlin.operators.frames import summarise
 from dunlin.operators.splits import with_side
 from dunlin.sources.tables import read_tables, require_columns
 from dunlin.sources.workspace import pin
@@ -20,9 +20,6 @@ from dunlin.sources.workspace import pin
 TRAINING_TABLES = ("features_ml", "division_facturas")
 TRAIN, TEST = "conjunto = 'train'", "conjunto = 'test'"
 
-# An iterative fit pays for every task in every iteration, so tasks smaller than this are not worth having.
-MIN_ROWS_PER_TASK = 25_000
-
 
 def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared snapshots that have a valid class and one side in the stored lists, given as ``conjunto``."""
@@ -42,7 +39,8 @@ class TrainingSet:
 
     def __init__(self, train: DataFrame, preprocessing: Preprocessing | None = None):
         require_columns(train, (*PREDICTORS, LABEL), "training")
-        self.rows = pin(train.selectExpr(LABEL, *PREDICTORS))
+        # Every later pass is as slow as its largest task, so the rows are evened out once.
+        self.rows = pin(train.selectExpr(LABEL, *PREDICTORS).hint("rebalance"))
         hashed = self.rows.selectExpr(LABEL, "decimal(hash(*)) AS digest")
         census = sorted(summarise(hashed, LABEL, n="count(*)", checksum="sum(digest)").collect())
         if not census:
@@ -62,7 +60,7 @@ class TrainingSet:
         """The inputs as ``vector``, the class index as ``label`` and the balancing ``weight``. Pinned."""
         label = F.col(LABEL)
         return pin(
-            spread(self.rows, self.size // MIN_ROWS_PER_TASK + 1).select(
+            self.rows.select(
                 self.preprocessing.vector().alias("vector"),
                 translate(label, {name: float(index) for index, name in enumerate(self.classes)}).alias("label"),
                 translate(label, self.class_weights).alias("weight"),

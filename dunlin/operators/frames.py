@@ -17,11 +17,12 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
+MAX_BROADCAST_KEYS = 500_000
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Settings or fitted statistics as a table whose exact size Spark knows, so that it can broadcast it."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
@@ -63,16 +64,26 @@ def look_up(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return scattered.join(with_sql(table, _scatter=f"int({keyless})"), [*keys, "_scatter"], how).drop("_scatter")
 
 
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a join with a pinned batch, drop the rows of ``table`` that none of the batch's ``keys`` names.
+
+    A small batch then filters the table as it is read, instead of having all of it shuffled. A batch that counts too
+    many rows to broadcast leaves the table whole.
+    """
+    if keys.count() > MAX_BROADCAST_KEYS:
+        return table
+    return table.join(F.broadcast(keys), keys.columns, "left_semi").selectExpr(*table.columns)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a large shuffle is divided among."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(rows: DataFrame, most_tasks: int | None = None) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a stored or pinned table, ahead of work that is far larger than the table."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, most_tasks or cores)
-    return rows if rows.rdd.getNumPartitions() >= tasks else rows.repartition(tasks)
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -5,17 +5,34 @@ counts are cut into ordered blocks, and only the blocks that hold a wanted posit
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dunlin.operators.frames import summarise
+from dunlin.functions.common import sql_list
+from dunlin.operators.frames import summarise, with_sql
 from dunlin.operators.ordered import BLOCK, Blocks, Share, running_totals
 from dunlin.sources.workspace import pin
 
 QUARTILES = {"q1": 25, "median": 50, "q3": 75}
 
 
+class Position(NamedTuple):
+    """A place among sorted values: ``percent`` of the way from the first to the last, rounded down, plus ``offset``."""
+
+    percent: int
+    offset: int = 0
+
+    def sql(self) -> str:
+        """The place, counted from 0, among ``total`` values."""
+        return f"({self.percent} * (total - 1) div 100 + {self.offset})"
+
+    def lies_in(self, block: Share) -> bool:
+        """Whether the place falls in a block of its group."""
+        return 0 <= self.percent * (sum(block) - 1) // 100 + self.offset - block.before < block.inside
+
+
 def long_form(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``variable`` and ``value`` per row and numeric column."""
     return _named(_cells(rows, columns, keep), columns)
@@ -37,16 +54,28 @@ def exact_quantiles(counts: DataFrame, percents: Mapping[str, int], keys: Sequen
     Percentile ``p`` lies at position ``p / 100 * (n - 1)`` of the sorted values, linearly interpolated. Positions are
     worked out in integers, so one that falls on a value returns exactly that value.
     """
+    neighbours, interpolated = {}, {}
+    for name, percent in percents.items():
+        below, above = f"{name}_below", f"{name}_above"
+        neighbours |= {below: Position(percent), above: Position(percent, 1)}
+        interpolated[name] = f"{below} + coalesce({above} - {below}, 0) * (mod({percent} * (total - 1), 100) / 100)"
+    return with_sql(values_at(counts, neighbours, keys), **interpolated).select(*keys, *percents)
+
+
+def values_at(counts: DataFrame, positions: Mapping[str, Position], keys: Sequence[str] = ("variable",)) -> DataFrame:
+    """Per group of value counts, its ``total`` of values and the value at each named position; null beyond the ends."""
     known = counts.where("value IS NOT NULL")
     blocks = Blocks(known, keys, ["value"])
     placed = blocks.place(known)
     shares = blocks.shares(placed, {"n": F.col("n")})["n"]
-    wanted = [block for block, share in enumerate(shares) if any(_holds(share, p) for p in percents.values())]
+    needed = [block for block, share in enumerate(shares) if any(each.lies_in(share) for each in positions.values())]
     through, total = blocks.accumulate(F.col("n"), shares)
-    ranked = placed.where(f"{BLOCK} IN ({', '.join(map(str, [0, *wanted]))})").withColumns(
-        {"through": through, "total": total}
-    )
-    return ranked.groupBy(*keys).agg(*(_interpolated(percent).alias(name) for name, percent in percents.items()))
+    ranked = placed.where(f"{BLOCK} IN {sql_list([0, *needed])}").withColumns({"through": through, "total": total})
+    picks = {
+        name: f"max(value) FILTER (WHERE {position.sql()} >= through - n AND {position.sql()} < through)"
+        for name, position in positions.items()
+    }
+    return summarise(ranked, *keys, "total", **picks)
 
 
 def with_percentile_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -67,14 +96,3 @@ def _cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> Data
 def _named(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = ", ".join(f"'{column}'" for column in columns)
     return cells.withColumn("variable", F.expr(f"array({names})[variable]"))
-
-
-def _holds(share: Share, percent: int) -> bool:
-    below = percent * (sum(share) - 1) // 100
-    return share.before <= below + 1 and below < share.before + share.inside
-
-
-def _interpolated(percent: int) -> Column:
-    lower = f"min(value) FILTER (WHERE through > {percent} * (total - 1) div 100)"
-    upper = f"min(value) FILTER (WHERE through > ({percent} * (total - 1) + 99) div 100)"
-    return F.expr(f"{lower} + ({upper} - {lower}) * (mod({percent} * (max(total) - 1), 100) / 100)")

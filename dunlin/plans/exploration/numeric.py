@@ -62,7 +62,7 @@ _DECISIONS = (
     (("num_corte", "ratio_monto", "mora_ultimo_tramo", "promesas_total"), "revisar", "Puede repetir otra variable"),
 )
 STRONGEST = 15
-RANK_ACCURACY = 2000
+RANK_ACCURACY = 5000
 DISTINCT_SKETCH_BITS = 14
 
 
@@ -117,7 +117,7 @@ def feature_box_plots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles within 0.05% of the rows and distinct counts within about 1%, by sketches in one scan."""
+    """Percentiles within 0.02% of the rows and distinct counts within about 1%, by sketches in one scan."""
     fractions = ", ".join(f"{percent / 100}D" for percent in PERCENTILES.values())
     sketched = summarise(
         long_form(read_table(spark, data_dir, "features_ml"), NUMERIC_COLUMNS).where("value IS NOT NULL"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dunlin.errors import DataQualityError
 from dunlin.features.at_issue import collection_record, payment_record
 from dunlin.features.snapshots import cut_states, feature_table, snapshot_cuts
+from dunlin.operators.frames import together
 from dunlin.operators.profiling import null_counts, repeated_ids, shares
 from dunlin.operators.spans import join_days_to_spans
 from dunlin.sources.ledger import Ledger
@@ -52,14 +53,13 @@ def feature_table_build(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def publish_feature_table(ledger: Ledger, store: Store, keep: str = "true") -> DataFrame:
     """Check the ledger, then write, check and publish those of its snapshots for which ``keep`` holds."""
-    if repeated := [row.tabla for row in repeated_ids(ledger.tables()).where("evidencia > 0").collect()]:
-        raise DataQualityError(f"Ids are repeated in {', '.join(sorted(repeated))}")
+    _, snapshots = together(store.spark, lambda: _require_unique_ids(ledger), lambda: feature_table(ledger))
     with store.release() as release:
-        release.replace(features_ml=feature_table(ledger).where(keep))
+        release.replace(features_ml=snapshots.where(keep))
         table = release.read("features_ml")
         release.replace(
             class_share_per_cut=shares(table, ["num_corte"], "target_mora"),
-            cuts_per_invoice=cut_counts(table),
+            cuts_per_invoice=_cuts_per_invoice(table),
             nulls_per_column=null_counts(table),
         )
         if unfounded := _unfounded_promise_flags(table, ledger.promises).count():
@@ -67,12 +67,17 @@ def publish_feature_table(ledger: Ledger, store: Store, keep: str = "true") -> D
     return table
 
 
-def cut_counts(snapshots: DataFrame) -> DataFrame:
+def _cuts_per_invoice(snapshots: DataFrame) -> DataFrame:
     """How many invoices have each number of snapshots."""
     per_invoice = snapshots.groupBy("factura_id").agg(F.count("*").alias("n_cortes"))
     return per_invoice.groupBy("n_cortes").agg(F.count("*").alias("n_facturas"))
 
 
+def _require_unique_ids(ledger: Ledger) -> None:
+    if repeated := [row.tabla for row in repeated_ids(ledger.tables()).where("evidencia > 0").collect()]:
+        raise DataQualityError(f"Ids are repeated in {', '.join(sorted(repeated))}")
+
+
 def _unfounded_promise_flags(table: DataFrame, promises: DataFrame) -> DataFrame:
     flagged = table.where("tiene_promesa_activa = 1").select("factura_id", "fecha_corte").distinct()
     running = promises.groupBy("factura_id", "fecha_promesa").agg(

@@ -9,7 +9,7 @@ from dunlin.functions.cutoff import is_withdrawn
 from dunlin.ledger.intake import RequestBatch
 from dunlin.ledger.replay import addressed, replay
 from dunlin.ledger.rules import CHANGES, IS_ACCEPTED, changed_invoices, outcome_of, with_invoice, with_request
-from dunlin.operators.frames import look_up, stack, summarise, with_sql
+from dunlin.operators.frames import look_up, narrowed, stack, summarise, with_sql
 from dunlin.sources.requests import EDITABLE_FIELDS, distinct_requests, parse_requests
 from dunlin.sources.tables import conform, read_tables
 from dunlin.sources.workspace import pin
@@ -57,7 +57,8 @@ def merge_promise_updates(spark: SparkSession, data_dir: str, output_dir: str |
     """Merge changes of state into the promises. The valid change with the highest id wins, whenever it arrived."""
     batch = RequestBatch(spark, data_dir, output_dir, "editar_promesa", "promesas_pago")
     (promises,) = batch.tables
-    known = promises.selectExpr("promesa_id AS recurso_id", "true AS promise_known")
+    addressed_promises = narrowed(promises, batch.pending.selectExpr("recurso_id AS promesa_id"))
+    known = addressed_promises.selectExpr("promesa_id AS recurso_id", "true AS promise_known")
     judged = pin(
         look_up(with_request(batch.pending), known, "recurso_id").selectExpr(
             "solicitud_id",
@@ -69,7 +70,7 @@ def merge_promise_updates(spark: SparkSession, data_dir: str, output_dir: str |
         )
     )
     deciding = batch.latest_accepted(judged, "promesa_id")
-    updated = promises.drop("estado_promesa", "se_cumplio", "updated_at").join(deciding, "promesa_id")
+    updated = addressed_promises.drop("estado_promesa", "se_cumplio", "updated_at").join(deciding, "promesa_id")
     with batch.applying(judged) as release:
         release.upsert("promesas_pago", conform(updated, "promesas_pago"), ["promesa_id"], start=promises)
     verdicts = summarise(batch.journal(), "promesa_id", **_VERDICTS)
@@ -95,7 +96,7 @@ def apply_payments(spark: SparkSession, data_dir: str, output_dir: str | None =
         booked_at="min_by(request.enviada_at, solicitud_id)",
     )
     settled = with_sql(
-        promises.where("estado_promesa = 'activa'").join(first, "factura_id"),
+        narrowed(promises, judged.select("factura_id")).where("estado_promesa = 'activa'").join(first, "factura_id"),
         se_cumplio="paid_on <= fecha_compromiso",
         estado_promesa="if(paid_on <= fecha_compromiso, 'cumplida', 'incumplida')",
         updated_at="booked_at",

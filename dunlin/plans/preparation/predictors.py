@@ -119,7 +119,7 @@ def minority_augmentation(spark: SparkSession, data_dir: str, size: int = 200, s
     drawn = (
         with_random_position(train.where(F.col(LABEL) == name))
         .join(small_table(spark, draws, "muestra int, posicion bigint, shocks array<double>"), "posicion")
-        .join(spark.createDataFrame(rarest, profiles.schema), LABEL)
+        .join(small_table(spark, rarest, profiles.schema), LABEL)
     )
     jittered = (_jittered(column, index) for index, column in enumerate(JITTERED))
     return drawn.selectExpr("muestra", "factura_id", "num_corte", LABEL, *jittered, "1 AS es_augmented")

@@ -5,11 +5,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dunlin.operators.frames import MAX_BROADCAST_KEYS
 from dunlin.sources.schemas import LEDGER_IDS
 from dunlin.sources.tables import read_tables
 
-MAX_BROADCAST_IDS = 500_000
-
 
 @dataclass(frozen=True)
 class Ledger:
@@ -46,7 +45,7 @@ class Ledger:
         For a small batch this filters the tables as they are read, so nothing else is shuffled. A batch too large to
         broadcast gets the whole ledger, which gives the same features.
         """
-        if wanted.count() > MAX_BROADCAST_IDS:
+        if wanted.count() > MAX_BROADCAST_KEYS:
             return self
         clients, invoices = (
             F.broadcast(wanted.select(key, F.lit(True).alias(f"_wanted_{key}")).distinct())

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from dunlin.operators.frames import look_up
+from dunlin.operators.frames import look_up, small_table
 from dunlin.sources.store import Release, Store
 from dunlin.sources.workspace import fresh_dir
 
@@ -33,7 +33,7 @@ def drain(
     writer.foreachBatch(on_batch).trigger(availableNow=True).start().awaitTermination()
     if name not in store.progress:
         with store.release() as release:
-            apply(spark.createDataFrame([], stream.schema), release)
+            apply(small_table(spark, [], stream.schema), release)
     return store
 
 
