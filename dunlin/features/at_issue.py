@@ -7,7 +7,7 @@ from which later invoices can see it. One ordered scan per client then reads off
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from dunlin.operators.frames import stack, with_sql
+from dunlin.operators.frames import look_up, stack, with_sql
 from dunlin.operators.ordered import Blocks, Step, carry, carry_largest
 from dunlin.operators.spans import join_days_to_spans
 from dunlin.sources.workspace import pin
@@ -182,6 +182,6 @@ def _with_late_streak(issues: DataFrame) -> DataFrame:
         .agg(F.max("older_hold").alias("older_hold"))
     )
     return with_sql(
-        issues.join(older, [*stretch, "day"], "left"),
+        look_up(issues, older, *stretch, "day"),
         moras_consecutivas="int(num_facturas_prev - greatest(last_end, nearest_hold, older_hold))",
     )

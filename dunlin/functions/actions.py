@@ -41,42 +41,47 @@ class Rule(NamedTuple):
     action: str
 
 
+# The business's rules, with its names and thresholds. In each list the first that holds decides.
 _FIRST_RULES = (
-    Rule("closed", "closed", "SIN_ACCION"),
-    Rule("in_dispute", "tiene_disputa_activa = 1", "REVISAR_DISPUTA"),
+    Rule("factura_cerrada", "closed", "SIN_ACCION"),
+    Rule("disputa_activa", "tiene_disputa_activa = 1", "REVISAR_DISPUTA"),
 )
 
 OVERDUE_RULES = (
     *_FIRST_RULES,
-    Rule("two_months_late_poor_client", "late >= 60 AND high_risk >= 0.7 AND stars <= 2", "ESCALAMIENTO_LEGAL"),
-    Rule("two_months_late_secured", "late >= 60 AND tiene_garantia = 1", "FORMALIZAR_GARANTIA"),
-    Rule("two_months_late", "late >= 60", "CARTA_FORMAL"),
-    Rule("month_late_at_risk", "late >= 31 AND (high_risk >= 0.6 OR num_no_contesta_cons >= 2)", "VISITA_CLIENTE"),
-    Rule("fortnight_late_at_risk", "late >= 15 AND (stars <= 2 OR high_risk >= 0.5)", "LLAMADA_URGENTE"),
-    Rule("week_late", "late >= 8", "LLAMADA_SEGUIMIENTO"),
-    Rule("just_late", "true", "RECORDATORIO_PREVENTIVO"),
+    Rule("mora_60_alto_riesgo_rating_bajo", "late >= 60 AND high_risk >= 0.7 AND stars <= 2", "ESCALAMIENTO_LEGAL"),
+    Rule("mora_60_con_garantia", "late >= 60 AND tiene_garantia = 1", "FORMALIZAR_GARANTIA"),
+    Rule("mora_60", "late >= 60", "CARTA_FORMAL"),
+    Rule(
+        "mora_31_riesgo_o_no_contacto",
+        "late >= 31 AND (high_risk >= 0.6 OR num_no_contesta_cons >= 2)",
+        "VISITA_CLIENTE",
+    ),
+    Rule("mora_15_riesgo", "late >= 15 AND (stars <= 2 OR high_risk >= 0.5)", "LLAMADA_URGENTE"),
+    Rule("mora_8", "late >= 8", "LLAMADA_SEGUIMIENTO"),
+    Rule("mora_inicial", "true", "RECORDATORIO_PREVENTIVO"),
 )
 
 PREVENTIVE_RULES = (
     *_FIRST_RULES,
-    Rule("promise_running", "tiene_promesa_activa = 1", "SEGUIMIENTO_PROMESA"),
-    Rule("due_in_days_at_risk", "due_in <= 3 AND any_late >= 0.6", "CONFIRMAR_FECHA_PAGO"),
-    Rule("due_in_week_weak_client", "due_in <= 7 AND any_late >= 0.5 AND stars <= 3", "RECORDATORIO_PREVENTIVO"),
-    Rule("due_in_week_expected_late", "due_in <= 7 AND predicted_class != 'on_time'", "RECORDATORIO_PREVENTIVO"),
-    Rule("due_in_fortnight_high_risk", "due_in <= 14 AND high_risk >= 0.5", "LLAMADA_SEGUIMIENTO"),
-    Rule("new_client_at_risk", "cliente_nuevo = 1 AND any_late >= 0.5", "CONFIRMAR_FECHA_PAGO"),
-    Rule("never_contacted", "sin_gestion_previa = 1 AND score >= 60", "RECORDATORIO_PREVENTIVO"),
+    Rule("promesa_activa", "tiene_promesa_activa = 1", "SEGUIMIENTO_PROMESA"),
+    Rule("vence_3_riesgo", "due_in <= 3 AND any_late >= 0.6", "CONFIRMAR_FECHA_PAGO"),
+    Rule("vence_7_riesgo_rating", "due_in <= 7 AND any_late >= 0.5 AND stars <= 3", "RECORDATORIO_PREVENTIVO"),
+    Rule("vence_7_pred_no_plazo", "due_in <= 7 AND predicted_class != 'on_time'", "RECORDATORIO_PREVENTIVO"),
+    Rule("vence_14_high_risk", "due_in <= 14 AND high_risk >= 0.5", "LLAMADA_SEGUIMIENTO"),
+    Rule("cliente_nuevo_riesgo", "cliente_nuevo = 1 AND any_late >= 0.5", "CONFIRMAR_FECHA_PAGO"),
+    Rule("sin_gestion_score_alto", "sin_gestion_previa = 1 AND score >= 60", "RECORDATORIO_PREVENTIVO"),
     Rule(
-        "hard_to_reach",
+        "contactabilidad_baja",
         "num_no_contesta_cons >= 3 OR (tasa_contacto_cliente < 0.3 AND num_gestiones_factura >= 2)",
         "REVISAR_DATOS_CONTACTO",
     ),
-    Rule("breaks_promises", "num_promesas_rotas >= 2 AND any_late >= 0.5", "LLAMADA_URGENTE"),
-    Rule("high_amount", f"score >= 70 AND {HIGH_AMOUNT}", "REVISION_MANUAL_ALTO_MONTO"),
-    Rule("critical_score", "score >= 80", "LLAMADA_URGENTE"),
-    Rule("high_score", "score >= 60", "LLAMADA_SEGUIMIENTO"),
-    Rule("medium_score", "score >= 40", "RECORDATORIO_PREVENTIVO"),
-    Rule("low_score", "true", "SIN_ACCION"),
+    Rule("promesas_rotas_riesgo", "num_promesas_rotas >= 2 AND any_late >= 0.5", "LLAMADA_URGENTE"),
+    Rule("monto_alto_score", f"score >= 70 AND {HIGH_AMOUNT}", "REVISION_MANUAL_ALTO_MONTO"),
+    Rule("score_80", "score >= 80", "LLAMADA_URGENTE"),
+    Rule("score_60", "score >= 60", "LLAMADA_SEGUIMIENTO"),
+    Rule("score_40", "score >= 40", "RECORDATORIO_PREVENTIVO"),
+    Rule("default", "true", "SIN_ACCION"),
 )
 
 

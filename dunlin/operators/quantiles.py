@@ -90,9 +90,9 @@ def with_percentile_rank(rows: DataFrame, keys: Sequence[str], value: str, name:
 
 def _cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     values = ", ".join(f"double({column})" for column in columns)
-    return rows.selectExpr(*keep, f"posexplode(array({values})) AS (variable, value)")
+    return rows.selectExpr(*keep, f"posexplode(CAST(array({values}) AS array<double>)) AS (variable, value)")
 
 
 def _named(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = ", ".join(f"'{column}'" for column in columns)
-    return cells.withColumn("variable", F.expr(f"array({names})[variable]"))
+    return cells.withColumn("variable", F.expr(f"CAST(array({names}) AS array<string>)[variable]"))

@@ -14,25 +14,24 @@ _ANY_PERIOD = 2**31
 _EXACT_AMOUNT = "CAST(amount AS decimal(38, 10)) AS amount"
 
 
+def period_of(day: str) -> Column:
+    """The number of the short calendar period that a day falls in."""
+    return F.floor(F.unix_date(day) / PERIOD_DAYS)
+
+
 def join_days_to_spans(
     days: DataFrame, spans: DataFrame, keys: Sequence[str], day: str, first: str, last: str
 ) -> DataFrame:
-    """Pair each row of ``days`` with the spans of its key that contain it, both ends included.
+    """Pair each distinct key and day with the spans of that key that contain the day, both ends included.
 
-    The calendar is cut into periods that join the key, so a row meets only nearby spans and a busy key is shared among
-    tasks. A span too long to list its periods goes to one extra period, in which every day also looks. Works on
-    streams as well.
+    The calendar is cut into periods that join the key, so a day meets only nearby spans and a busy key is shared among
+    tasks. A span too long to list its periods goes to one extra period, in which every day also looks.
     """
-
-    def period(name: str) -> Column:
-        return F.floor(F.unix_date(name) / PERIOD_DAYS)
-
     anywhere = F.lit(_ANY_PERIOD)
-    listed = F.when(period(last) - period(first) < MAX_PERIODS, F.sequence(period(first), period(last)))
-    covering = spans.where(F.col(first) <= F.col(last)).withColumn(
-        "_period", F.explode(listed.otherwise(F.array(anywhere)))
-    )
-    looking = days.withColumn("_period", F.explode(F.array(period(day), anywhere)))
+    is_short = period_of(last) - period_of(first) < MAX_PERIODS
+    periods = F.when(is_short, F.sequence(period_of(first), period_of(last))).otherwise(F.array(anywhere))
+    covering = spans.where(F.col(first) <= F.col(last)).withColumn("_period", F.explode(periods))
+    looking = days.withColumn("_period", F.explode(F.array(period_of(day), anywhere)))
     paired = looking.join(covering, [*keys, "_period"])
     return paired.where(F.col(day).between(F.col(first), F.col(last))).drop("_period")
 

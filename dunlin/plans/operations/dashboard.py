@@ -20,7 +20,7 @@ from dunlin.functions.cutoff import (
 )
 from dunlin.functions.scores import PRIORITY_LEVELS, highest_score_first, priority_band
 from dunlin.models.history import with_stored_scores
-from dunlin.operators.frames import explode_labels, summarise, with_sql
+from dunlin.operators.frames import explode_labels, small_table, stack, summarise, with_sql
 from dunlin.operators.ordered import top_per_group
 from dunlin.operators.spans import levels_by_day, without_overlaps
 from dunlin.plans.operations.queues import QUEUE_TABLES, open_queue, with_expired_promise
@@ -152,7 +152,10 @@ def exposure_rollup(spark: SparkSession, data_dir: str, cut: date = CUT) -> Data
             F.sum("owed").alias("monto"),
         )
     )
-    return totals.fillna("TOTAL", list(levels))
+    # A rollup of no rows has no grand total, so one of zeros is merged in.
+    zeros = small_table(spark, [(0, 0, 0.0)], "n_facturas bigint, n_clientes bigint, monto double")
+    merged = summarise(stack(totals, zeros), *levels, **{name: f"sum({name})" for name in zeros.columns})
+    return merged.fillna("TOTAL", list(levels))
 
 
 def portfolio_alerts(spark: SparkSession, data_dir: str, cut: date = CUT) -> DataFrame:

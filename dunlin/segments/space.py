@@ -61,8 +61,6 @@ class ClientSpace:
 
     def cells(self) -> DataFrame:
         """One row of ``feature`` and ``valor`` per client and feature."""
-        if not self.features:
-            return self.scaled.limit(0).selectExpr("cliente_id", "string(NULL) AS feature", "double(NULL) AS valor")
         cells = long_form(self.scaled, self.features, ["cliente_id"])
         return cells.withColumnsRenamed({"variable": "feature", "value": "valor"})
 

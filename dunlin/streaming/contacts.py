@@ -4,11 +4,12 @@ Contacts are entered days or weeks late and must still count, so these streams s
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dunlin.catalogs import NO_CONTACT_RESULTS, PROMISE_RESULT
 from dunlin.functions.common import sql_list
 from dunlin.operators.frames import look_up, stack, summarise, with_sql, with_variants
-from dunlin.operators.spans import join_days_to_spans
+from dunlin.operators.spans import period_of
 from dunlin.sources.store import Release, Store
 from dunlin.sources.tables import stream_table
 from dunlin.sources.workspace import pin
@@ -17,6 +18,7 @@ from dunlin.streaming.batches import drain, stored_rows_of
 WINDOW_DAYS = (1, 7)
 BURST_GAP_MICROS = 30 * 60 * 1_000_000
 UNREACHABLE_RUN = 3
+JOIN_SALTS = 8
 
 _SILENT = f"resultado IN {sql_list(NO_CONTACT_RESULTS)}"
 
@@ -107,16 +109,28 @@ def stream_no_answer_runs(
 def stream_promise_followups(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Join the contact and promise streams to find the contacts made while a promise was running."""
+    """Join the contact and promise streams to find the contacts made while a promise was running.
+
+    A stream join has no adaptive skew handling. The join key therefore includes a calendar period and a salt, which
+    share a busy invoice's contacts among tasks; each promise goes to all of its periods under every salt.
+    """
     contacts = stream_table(spark, data_dir, "gestiones", files_per_batch).select(
-        "factura_id", "gestion_id", "fecha_gestion", "resultado"
-    )
-    promises = stream_table(spark, data_dir, "promesas_pago", files_per_batch).selectExpr(
-        "factura_id", "promesa_id", "gestion_id AS origin_id", "fecha_promesa", "fecha_compromiso"
+        "factura_id",
+        "gestion_id",
+        "fecha_gestion",
+        "resultado",
+        period_of("fecha_gestion").alias("period"),
+        F.pmod(F.hash("gestion_id"), F.lit(JOIN_SALTS)).alias("salt"),
     )
-    during = join_days_to_spans(
-        contacts, promises, ["factura_id"], "fecha_gestion", "fecha_promesa", "fecha_compromiso"
+    promises = (
+        stream_table(spark, data_dir, "promesas_pago", files_per_batch)
+        .where("fecha_promesa <= fecha_compromiso")
+        .selectExpr("factura_id", "promesa_id", "gestion_id AS origin_id", "fecha_promesa", "fecha_compromiso")
+        .withColumn("period", F.explode(F.sequence(period_of("fecha_promesa"), period_of("fecha_compromiso"))))
+        .withColumn("salt", F.explode(F.lit(list(range(JOIN_SALTS)))))
     )
+    nearby = contacts.join(promises, ["factura_id", "period", "salt"])
+    during = nearby.where("fecha_gestion BETWEEN fecha_promesa AND fecha_compromiso")
     pairs = during.where("gestion_id != origin_id").selectExpr(
         "promesa_id",
         "gestion_id",
