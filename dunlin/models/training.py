@@ -20,6 +20,9 @@ from dunlin.sources.workspace import pin
 TRAINING_TABLES = ("features_ml", "division_facturas")
 TRAIN, TEST = "conjunto = 'train'", "conjunto = 'test'"
 
+# An iterative fit pays for every task in every iteration, so tasks smaller than this are merged.
+MIN_ROWS_PER_TASK = 40_000
+
 
 def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared snapshots that have a valid class and one side in the stored lists, given as ``conjunto``."""
@@ -60,7 +63,7 @@ class TrainingSet:
         """The inputs as ``vector``, the class index as ``label`` and the balancing ``weight``. Pinned."""
         label = F.col(LABEL)
         return pin(
-            self.rows.select(
+            self.rows.coalesce(self.size // MIN_ROWS_PER_TASK + 1).select(
                 self.preprocessing.vector().alias("vector"),
                 translate(label, {name: float(index) for index, name in enumerate(self.classes)}).alias("label"),
                 translate(label, self.class_weights).alias("weight"),
