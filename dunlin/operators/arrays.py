@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
+_FAR_SQUARED = 1e8
+
 
 def send_with_tasks(module_name: str) -> None:
     """Ship a module's functions inside the tasks that use them, so executors need not have this package installed."""
@@ -34,9 +36,13 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances from each row of ``left`` to each row of ``right``."""
-    distances = left @ (-2 * right.T)
-    distances += np.einsum("ij,ij->i", left, left)[:, None]
+    lengths = np.einsum("ij,ij->i", left, left)
+    distances = -2 * left @ right.T
+    distances += lengths[:, None]
     distances += np.einsum("ij,ij->i", right, right)
+    # Far from the origin those terms cancel too roughly, and one very large client is enough to get there.
+    for row in np.flatnonzero(lengths > _FAR_SQUARED):
+        distances[row] = ((right - left[row]) ** 2).sum(axis=1)
     return np.maximum(distances, 0, out=distances)
 
 

@@ -1,16 +1,17 @@
 """Dividing space into cells for DBSCAN, and deciding where each node has to look for its neighbours.
 
-A bounded random sample of nodes serves as *pivots*, and each node lives in the cell of its nearest pivot. Two facts
-spare a node most of the search, and neither can lose a neighbour that matters.
+A bounded random sample of nodes serves as *pivots*. Each node belongs to its nearest pivot, and a few nearby pivots
+make a cell. Two facts spare a node much of the search, and neither can lose a neighbour that matters.
 
-- Another cell lies wholly beyond the plane halfway between the two pivots. If that plane is out of reach, so is the
-  cell.
+- Another pivot's nodes lie beyond the plane halfway between it and one's own pivot. If that plane is out of reach, so
+  are they.
 - Where the pivots alone are dense enough to form a cluster, the nodes among them are certainly core and certainly in
-  that cluster. Such *anchored* nodes need not search any cell of that cluster, so a dense crowd is never compared with
-  itself. A neighbour that is not anchored in the same cluster finds them by its own search.
+  that cluster. Such *anchored* nodes need not search around any pivot of that cluster, so a dense crowd is never
+  compared with itself. A neighbour that is not anchored in the same cluster finds them by its own search.
 """
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from dunlin.operators.clustering.components import smallest_connected
 from dunlin.operators.frames import spread
 
 MAX_PIVOTS = 4096
+PIVOTS_PER_CELL = 8
 UNANCHORED = -1
 
 _NODES_AT_ONCE = 1024
@@ -38,40 +40,41 @@ _PLACED = (
 )
 
 
-def with_cells(nodes: DataFrame, settings: Sequence[tuple[float, int]], cell_nodes: int) -> DataFrame:
-    """Place pinned nodes in cells of about ``cell_nodes`` each, for settings of radius and minimum neighbours.
+class Pivots(NamedTuple):
+    """Where the pivots lie, their cells in rising order, and per setting the node that names each one's cluster."""
+
+    positions: np.ndarray
+    cells: np.ndarray
+    clusters: np.ndarray
+
+
+def with_cells(nodes: DataFrame, settings: Sequence[tuple[float, int]], nodes_per_pivot: int) -> DataFrame:
+    """Place pinned nodes in cells, for settings of radius and minimum neighbours.
 
     Adds the ``home`` cell; ``anchors``, per setting a core node that this one is known to be clustered with; and the
     ``cells`` to search, each with the largest radius that is still in question there in ``reaches``.
     """
-    pivots = _sample_pivots(nodes, cell_nodes)
-    positions = to_matrix(pivots["vector"])
-    clusters = _pivot_clusters(pivots["node"].to_numpy(), positions, settings)
-    shared = nodes.sparkSession.sparkContext.broadcast((positions, clusters, [tuple(each) for each in settings]))
+    settings = [tuple(setting) for setting in settings]
+    shared = nodes.sparkSession.sparkContext.broadcast(tuple(_choose_pivots(nodes, settings, nodes_per_pivot)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gaps = np.sqrt(_distance_bounds(shared.value[0], shared.value[0])[1])
+        pivots = Pivots(*shared.value)
+        gaps = np.sqrt(_distance_bounds(pivots.positions, pivots.positions)[1])
         for batch in in_slices(batches, _NODES_AT_ONCE):
-            yield _placed(batch, gaps, *shared.value)
+            yield _placed(batch, pivots, gaps, settings)
 
     return spread(nodes).mapInArrow(place, _PLACED)
 
 
-def _sample_pivots(nodes: DataFrame, cell_nodes: int) -> pa.Table:
-    count = nodes.count()
-    share = min(1 / cell_nodes, MAX_PIVOTS / count)
-    # The first node is always a pivot, so that there is at least one.
-    return nodes.where(f"node = 1 OR {uniform_draw('node')} < {share}").limit(2 * MAX_PIVOTS).toArrow()
-
-
-def _distance_bounds(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Squared distances that the true ones are certainly not below, and not above."""
-    squared, error = squared_distances(left, right), rounding_error(left)[:, None] + rounding_error(right)
-    return squared - error, squared + error
-
+def _choose_pivots(nodes: DataFrame, settings: Sequence[tuple[float, int]], nodes_per_pivot: int) -> Pivots:
+    share = min(1 / nodes_per_pivot, MAX_PIVOTS / nodes.count())
+    # The first node is always drawn, so that there is at least one pivot.
+    sample = nodes.where(f"node = 1 OR {uniform_draw('node')} < {share}").limit(MAX_PIVOTS).toArrow()
+    positions = to_matrix(sample["vector"])
+    cells = squared_distances(positions, positions[::PIVOTS_PER_CELL]).argmin(axis=1)
+    order = cells.argsort()
+    positions, ids = positions[order], sample["node"].to_numpy()[order]
 
-def _pivot_clusters(ids: np.ndarray, positions: np.ndarray, settings: Sequence[tuple[float, int]]) -> np.ndarray:
-    """Per setting and pivot, the node that names its cluster among the pivots alone, if it is core there."""
     _, at_most = _distance_bounds(positions, positions)
     clusters = []
     for eps, min_samples in settings:
@@ -79,37 +82,41 @@ def _pivot_clusters(ids: np.ndarray, positions: np.ndarray, settings: Sequence[t
         core = near.sum(axis=1) >= min_samples
         root = smallest_connected(len(ids), *np.nonzero(near & core & core[:, None]))
         clusters.append(np.where(core, ids[root], UNANCHORED))
-    return np.array(clusters)
+    return Pivots(positions, cells[order], np.array(clusters))
+
+
+def _distance_bounds(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Squared distances that the true ones are certainly not below, and not above."""
+    squared, error = squared_distances(left, right), rounding_error(left)[:, None] + rounding_error(right)
+    return squared - error, squared + error
 
 
 def _placed(
-    batch: pa.RecordBatch,
-    gaps: np.ndarray,
-    positions: np.ndarray,
-    clusters: np.ndarray,
-    settings: Sequence[tuple[float, int]],
+    batch: pa.RecordBatch, pivots: Pivots, gaps: np.ndarray, settings: Sequence[tuple[float, int]]
 ) -> pa.RecordBatch:
     vectors = to_matrix(batch["vector"])
-    at_least, at_most = _distance_bounds(vectors, positions)
-    home = _nearest(vectors, positions, at_least, at_most)
-    to_home = at_most[np.arange(len(home)), home]
-    to_border = (at_least - to_home[:, None]) / (2 * gaps[home])
+    at_least, at_most = _distance_bounds(vectors, pivots.positions)
+    own = _nearest(vectors, pivots.positions, at_least, at_most)
+    to_own = at_most[np.arange(len(own)), own]
+    to_plane = (at_least - to_own[:, None]) / (2 * gaps[own])
 
-    anchors, reaches = [], np.zeros_like(to_border)
-    for (eps, min_samples), cluster in zip(settings, clusters):
+    anchors, around_pivot = [], np.zeros_like(to_plane)
+    for (eps, min_samples), cluster in zip(settings, pivots.clusters):
         is_core = (at_most <= eps**2).sum(axis=1) >= min_samples
-        anchor = np.where(is_core & (to_home <= eps**2), cluster[home], UNANCHORED)
+        anchor = np.where(is_core & (to_own <= eps**2), cluster[own], UNANCHORED)
         is_settled = (anchor[:, None] == cluster) & (cluster != UNANCHORED)
-        reaches = np.maximum(reaches, eps * ((to_border <= eps) & ~is_settled))
+        around_pivot = np.maximum(around_pivot, eps * ((to_plane <= eps) & ~is_settled))
         anchors.append(anchor)
 
-    searched = np.nonzero(reaches)
-    offsets = np.searchsorted(searched[0], np.arange(len(home) + 1))
+    cells, first_pivots = np.unique(pivots.cells, return_index=True)
+    reaches = np.maximum.reduceat(around_pivot, first_pivots, axis=1)
+    rows, searched = np.nonzero(reaches)
+    offsets = np.searchsorted(rows, np.arange(len(own) + 1))
     return (
-        batch.append_column("home", pa.array(home))
+        batch.append_column("home", pa.array(pivots.cells[own]))
         .append_column("anchors", from_matrix(np.column_stack(anchors)))
-        .append_column("cells", pa.ListArray.from_arrays(offsets, searched[1]))
-        .append_column("reaches", pa.ListArray.from_arrays(offsets, reaches[searched]))
+        .append_column("cells", pa.ListArray.from_arrays(offsets, cells[searched]))
+        .append_column("reaches", pa.ListArray.from_arrays(offsets, reaches[rows, searched]))
     )
 
 

@@ -55,8 +55,8 @@ def matrix(larger_sample):
     return cells.pivot(index="cliente_id", columns="feature", values="valor")
 
 
-@pytest.mark.parametrize("cell_nodes", [3, 100])
-def test_dbscan_over_many_small_tiles_misses_no_neighbour(spark, cell_nodes):
+@pytest.mark.parametrize("nodes_per_pivot", [3, 100])
+def test_dbscan_over_many_small_tiles_misses_no_neighbour(spark, nodes_per_pivot):
     rng = np.random.default_rng(0)
     blobs = rng.normal(size=(500, 3)) * 0.6 + rng.integers(0, 3, (500, 1)) * 2
     chain_on_the_radius = [[20 + step / 2, 0.1, 0.3] for step in range(120)]
@@ -65,7 +65,7 @@ def test_dbscan_over_many_small_tiles_misses_no_neighbour(spark, cell_nodes):
     )
     settings = [Density(0.5, 3), Density(0.5, 10), Density(0.25, 4), Density(0.5, 2)]
     found = dbscan(
-        as_points(spark, points), "id", settings, cell_nodes, tile_nodes=40
+        as_points(spark, points), "id", settings, nodes_per_pivot, tile_nodes=40
     ).toArrow().to_pandas().sort_values("id")
     first_id = found.groupby("node")["id"].min()
     for run, setting in enumerate(settings):
@@ -77,7 +77,7 @@ def test_dbscan_over_many_small_tiles_misses_no_neighbour(spark, cell_nodes):
 def test_a_dense_crowd_is_not_compared_with_itself(spark):
     crowd = np.random.default_rng(4).normal(size=(3000, 5)) / 100
     nodes = as_points(spark, crowd).selectExpr("id + 1L AS node", "1L AS weight", "vector")
-    assert with_cells(nodes, [Density(0.5, 5)], cell_nodes=128).where("size(cells) > 0").isEmpty()
+    assert with_cells(nodes, [Density(0.5, 5)], nodes_per_pivot=128).where("size(cells) > 0").isEmpty()
 
 
 def test_components_too_large_for_one_task(spark):
@@ -107,7 +107,7 @@ def test_indices_are_exact_and_the_sampled_silhouette_is_close(spark):
 
 def test_kmeans_converges_on_all_points_when_they_exceed_the_sample(spark):
     rng, size = np.random.default_rng(3), 5 * SAMPLE_POINTS
-    points = np.vstack([rng.normal(size=(size, 3)) + rng.integers(0, 3, (size, 1)) * 2, [[900.0, 0, 0]]])
+    points = np.vstack([rng.normal(size=(size, 3)) + rng.integers(0, 3, (size, 1)) * 2, [[9e11, 1e11 / 3, 0]]])
     (found,) = best_solutions(as_points(spark, points), "id", [Search(4, "k-means++", 5)], seed=1)
     labels = np.linalg.norm(points[:, None] - found.centres, axis=2).argmin(axis=1)
     to_means = np.linalg.norm(points[:, None] - pd.DataFrame(points).groupby(labels).mean().to_numpy(), axis=2)
