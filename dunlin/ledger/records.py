@@ -13,6 +13,7 @@ from dunlin.sources.workspace import pin
 CONTACT_PREFIX = "GESAPP"
 PROMISE_PREFIX = "PROAPP"
 
+_INVOICE_CHECKS = CHANGES["crear_factura"].checks | {"duplicate_id": "taken"}
 _PROMISE_CHECKS = {
     "unknown_contact": "contact IS NULL",
     "not_a_promise": f"contact.resultado != '{PROMISE_RESULT}'",
@@ -81,22 +82,13 @@ def judge_invoices(requests: DataFrame, invoices: DataFrame, clients: DataFrame)
     A sent id may equal one generated for an earlier request. Refusing it renumbers the later ones, so in that rare case
     the judgement is repeated until the generated ids that clash stay the same.
     """
-    checks = CHANGES["crear_factura"].checks | {"duplicate_id": "taken"}
-    named = with_sql(requests, cliente_id="body.cliente_id", target="nullif(body.factura_id, '')")
-    known = narrowed(clients.selectExpr("cliente_id", "true AS client_known"), named.select("cliente_id"))
-    taken = narrowed(invoices.selectExpr("factura_id AS target", "true AS taken"), named.select("target"))
-    named = look_up(look_up(named, known, "cliente_id"), taken, "target")
-    alone = pin(
-        with_request(named, "target", "client_known").selectExpr(
-            "solicitud_id", "request", "target", "taken", f"{outcome_of(checks)} AS outcome"
-        )
-    )
+    alone = pin(_judge_invoices_alone(requests, invoices, clients))
     existing = invoices.count()
     sent = alone.where(f"{IS_ACCEPTED} AND target IS NOT NULL").select("target", "solicitud_id")
     lookalikes = alone.where(f"target LIKE '{GENERATED_INVOICE_PREFIX}%'")
     clashes = sent.limit(0)
     while True:
-        judged = pin(_after_claims(alone, stack(sent, clashes), "target", checks))
+        judged = pin(_after_claims(alone, stack(sent, clashes), "target", _INVOICE_CHECKS))
         numbered = pin(with_serial_id(judged, GENERATED_INVOICE_PREFIX, existing))
         if lookalikes.isEmpty():
             break
@@ -104,8 +96,17 @@ def judge_invoices(requests: DataFrame, invoices: DataFrame, clients: DataFrame)
         earlier, clashes = clashes, pin(generated.join(lookalikes, "target", "left_semi"))
         if stack(earlier.exceptAll(clashes), clashes.exceptAll(earlier)).isEmpty():
             break
-    request = numbered["request"]
-    return numbered.withColumn("request", request.withField("target", F.coalesce("target", "serial_id")))
+    return numbered.withColumn("request", F.col("request").withField("target", F.coalesce("target", "serial_id")))
+
+
+def _judge_invoices_alone(requests: DataFrame, invoices: DataFrame, clients: DataFrame) -> DataFrame:
+    named = with_sql(requests, cliente_id="body.cliente_id", target="nullif(body.factura_id, '')")
+    known = narrowed(clients.selectExpr("cliente_id", "true AS client_known"), named.select("cliente_id"))
+    taken = narrowed(invoices.selectExpr("factura_id AS target", "true AS taken"), named.select("target"))
+    described = look_up(look_up(named, known, "cliente_id"), taken, "target")
+    return with_request(described, "target", "client_known").selectExpr(
+        "solicitud_id", "request", "target", "taken", f"{outcome_of(_INVOICE_CHECKS)} AS outcome"
+    )
 
 
 def _after_claims(requests: DataFrame, claims: DataFrame, key: str, checks: dict[str, str]) -> DataFrame:

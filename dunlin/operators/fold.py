@@ -53,11 +53,9 @@ def fold_in_order(
             next -> struct(next.state AS state, array_append(done.outcomes, next.outcome) AS outcomes))[0])"""
     folded = pin(with_sql(with_sql(chunks.join(states, key, "left"), start=initial), result=fold))
 
-    if not (chained := folded.where("last_chunk > 0")).isEmpty():
-        while not (guessed := pin(_with_guess(chained, key, fields))).where("NOT (guess <=> start)").isEmpty():
-            restarted = with_sql(guessed, start="guess", stale="NOT (guess <=> start)")
-            chained = pin(with_sql(restarted, result=f"if(stale, {fold}, result)").select(folded.columns))
-        folded = folded.where("last_chunk = 0").unionByName(chained)
+    chained = folded.where("last_chunk > 0")
+    if not chained.isEmpty():
+        folded = folded.where("last_chunk = 0").unionByName(_reconciled(chained, key, fields, fold))
     return Folded(
         folded.where("chunk = last_chunk").select(key, "result.state"),
         folded.selectExpr(key, "inline(arrays_zip(events, result.outcomes)) AS (event, outcome)"),
@@ -68,6 +66,15 @@ def _struct(fields: dict[str, str]) -> str:
     return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
 
 
+def _reconciled(chunks: DataFrame, key: str, fields: list[str], fold: str) -> DataFrame:
+    """Fold again the chunks that started from a wrong state, until none has."""
+    while True:
+        guessed = pin(with_sql(_with_guess(chunks, key, fields), start="guess", is_stale="NOT (guess <=> start)"))
+        if guessed.where("is_stale").isEmpty():
+            return chunks
+        chunks = pin(with_sql(guessed, result=f"if(is_stale, {fold}, result)").select(chunks.columns))
+
+
 def _with_guess(chunks: DataFrame, key: str, fields: list[str]) -> DataFrame:
     # A change is wrapped in an array, so that a change to null differs from no change.
     changes = {

@@ -1,6 +1,7 @@
 """The Spark session and the data sets that all tests share."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import chdir
 
 import pytest
 
@@ -12,18 +13,17 @@ from tests.support import Runner, data_set, read_rows, sample_dir
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The time zone is far from UTC on purpose: no result may depend on it."""
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "8g",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.session.timeZone": "Pacific/Auckland",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        },
-    )
+    """The time zone is far from UTC, and the executors start where this package is not: neither may matter."""
+    folder = tmp_path_factory.mktemp("spark")
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+        "spark.checkpoint.dir": str(folder / "checkpoints"),
+    }
+    with chdir(folder):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
