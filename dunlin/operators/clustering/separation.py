@@ -9,13 +9,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.functions.vectors import squared_distance, vector_mean
-from dunlin.operators.arrays import send_with_tasks, to_matrix
+from dunlin.operators.arrays import in_slices, send_with_tasks, squared_distances, to_matrix
 from dunlin.operators.clustering.silhouette import PROBES, mean_silhouettes
-from dunlin.operators.frames import small_table, stack, summarise, together, with_sql
+from dunlin.operators.frames import small_table, spread, stack, summarise, together, with_sql
 from dunlin.sources.workspace import pin
 
 INDICES = ("silhouette", "davies_bouldin", "calinski_harabasz")
@@ -23,6 +24,7 @@ INDICES = ("silhouette", "davies_bouldin", "calinski_harabasz")
 # The most cluster centres that are broadcast at once.
 CENTRES_PER_PAGE = 20_000
 
+_CLUSTERS_AT_ONCE = 256
 _CENSUS = "run int, n_members bigint, n_clusters bigint, min_size bigint, max_size bigint, overall array<double>"
 
 
@@ -34,7 +36,7 @@ def separation(
     Noise is left out. The indices are null unless there are several clusters and more members than clusters.
     """
     spark = labelled.sparkSession
-    members = labelled.selectExpr("vector", "posexplode(labels) AS (run, cluster)").where("cluster >= 0")
+    members = labelled.selectExpr(key, "vector", "posexplode(labels) AS (run, cluster)").where("cluster >= 0")
     centres = pin(
         members.groupBy("run", "cluster").agg(F.count("*").alias("size"), vector_mean("vector").alias("centre"))
     )
@@ -52,17 +54,17 @@ def separation(
         return with_sql(census, **dict.fromkeys(INDICES, "double(NULL)")).drop("overall")
 
     pages = math.ceil(sum(row.n_clusters for row in found.values()) / centres_per_page)
+    placed = members.join(F.broadcast(centres) if pages == 1 else centres, ["run", "cluster"])
     by_centres, by_distances = together(
         spark,
-        lambda: _centre_indices(members, centres, census, pages),
-        lambda: mean_silhouettes(labelled, key, judged, probes),
+        lambda: _centre_indices(placed, centres, census, pages),
+        lambda: mean_silhouettes(labelled, placed, key, judged, probes),
     )
     return census.drop("overall").join(by_distances.join(by_centres, "run"), "run", "left")
 
 
-def _centre_indices(members: DataFrame, centres: DataFrame, census: DataFrame, pages: int) -> DataFrame:
+def _centre_indices(placed: DataFrame, centres: DataFrame, census: DataFrame, pages: int) -> DataFrame:
     cluster = ["run", "cluster"]
-    placed = members.join(F.broadcast(centres) if pages == 1 else centres, cluster)
     scatter = summarise(
         with_sql(placed, squared=squared_distance("vector", "centre")),
         *cluster,
@@ -86,22 +88,19 @@ def _worst_overlaps(clusters: DataFrame, page: DataFrame) -> DataFrame:
     shared = clusters.sparkSession.sparkContext.broadcast(page.toArrow())
 
     def against_page(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not shared.value.num_rows:
-            return
-        runs, radii, centres = _as_arrays(shared.value)
-        for batch in batches:
-            overlaps = []
-            for run, radius, centre in zip(*_as_arrays(batch)):
-                gaps = np.linalg.norm(centres[runs == run] - centre, axis=1)
-                reaches = radius + radii[runs == run]
-                overlaps.append(np.max(reaches[gaps > 0] / gaps[gaps > 0], initial=0.0))
-            yield batch.select(["run", "cluster"]).append_column("overlap", pa.array(overlaps))
-
-    return clusters.mapInArrow(against_page, "run int, cluster bigint, overlap double")
-
-
-def _as_arrays(clusters: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return clusters["run"].to_numpy(), clusters["radius"].to_numpy(), to_matrix(clusters["centre"])
+        for batch in in_slices(batches, _CLUSTERS_AT_ONCE):
+            for run in batch["run"].unique():
+                own, others = (rows.filter(pc.equal(rows["run"], run)) for rows in (batch, shared.value))
+                if others.num_rows:
+                    yield own.select(["run", "cluster"]).append_column("overlap", pa.array(_overlaps(own, others)))
+
+    return spread(clusters).mapInArrow(against_page, "run int, cluster bigint, overlap double")
+
+
+def _overlaps(own: pa.RecordBatch, others: pa.Table) -> np.ndarray:
+    gaps = np.sqrt(squared_distances(to_matrix(own["centre"]), to_matrix(others["centre"])))
+    gaps[(gaps == 0) | (own["cluster"].to_numpy()[:, None] == others["cluster"].to_numpy())] = np.inf
+    return ((own["radius"].to_numpy()[:, None] + others["radius"].to_numpy()) / gaps).max(axis=1)
 
 
 send_with_tasks(__name__)

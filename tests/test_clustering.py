@@ -93,11 +93,12 @@ def test_indices_are_exact_and_the_sampled_silhouette_is_close(spark):
     rng = np.random.default_rng(2)
     groups = rng.integers(0, 3, 1500)
     points = rng.normal(size=(1500, 4)) + groups[:, None] * 2
-    runs = np.column_stack([groups, rng.integers(-1, 400, 1500), np.zeros(1500, int), np.full(1500, -1)])
+    tiny, one_huge = rng.integers(-1, 400, 1500), points[:, 0] > 4.5
+    runs = np.column_stack([groups, tiny, one_huge, np.zeros(1500, int), np.full(1500, -1)])
     labelled = small_table(spark, zip(range(1500), points, runs), "id int, vector array<double>, labels array<bigint>")
     expected = np.array([naive_indices(points, labels) for labels in runs.T])
     exact, sampled = (
-        separation(labelled, "id", 4, **limits).orderBy("run").select(*INDICES).toArrow().to_pandas().to_numpy()
+        separation(labelled, "id", 5, **limits).orderBy("run").select(*INDICES).toArrow().to_pandas().to_numpy()
         for limits in ({}, {"probes": 600, "centres_per_page": 150})
     )
     assert exact == pytest.approx(expected, rel=1e-6, nan_ok=True)

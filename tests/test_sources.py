@@ -4,6 +4,7 @@ import csv
 import re
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -17,6 +18,7 @@ from dunlin.sources.requests import parse_requests
 from dunlin.sources.schemas import SCHEMAS, ddl
 from dunlin.sources.store import UPSERTS_BEFORE_REWRITE, Store
 from dunlin.sources.tables import read_table, read_tables
+from dunlin.sources.workspace import work_dir
 from tests.support import assert_same_rows, data_set, read_rows, records
 
 
@@ -35,6 +37,14 @@ def test_text_formats_and_the_former_label_name(spark, sample, tmp_path, kind):
     assert_same_rows(read_back, snapshots)
 
 
+def test_a_cluster_must_name_a_shared_scratch_folder():
+    context = Mock(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(InputError, match="spark.checkpoint.dir"):
+        work_dir(Mock(sparkContext=context, conf={}))
+    work_dir(Mock(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///scratch"}))
+    context.setCheckpointDir.assert_called_once_with("hdfs:///scratch")
+
+
 def test_a_failed_release_leaves_the_previous_tables(spark, tmp_path):
     store = Store(spark, str(tmp_path)).publish(one=spark.range(1), other=spark.range(2))
     with pytest.raises(PySparkException):
