@@ -4,13 +4,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Settings that can only be chosen when the session starts.
+# Settings of a session that this library starts itself.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One job compiles more classes than the default cache holds, and a recompiled class starts cold.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # Windows and scoring cost far more per byte than a plain join, so small shuffles are worth sharing among cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The plan is described again after every stage, which is slow in the default format.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression is most of the time it takes to build one.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
