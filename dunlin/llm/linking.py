@@ -5,7 +5,6 @@ which joins up a group of near copies in linear work. Two members that are alrea
 it could not change a component. Every other pair is examined in the end, so the components are exact.
 """
 
-import math
 from collections.abc import Callable
 from itertools import count
 
@@ -23,6 +22,12 @@ PORTION = 256
 _PAIR = ("a.node AS node", "b.node AS other", "a.root AS root", "b.root AS other_root")
 
 
+def in_shared_buckets(postings: DataFrame, scratch: Scratch) -> DataFrame:
+    """The postings whose ``bucket`` holds others too, with its ``length``. Most buckets hold only one."""
+    lengths = scratch.keep(summarise(postings, "bucket", length="count(*)").where("length > 1"))
+    return postings.join(lengths.hint("shuffle_hash"), "bucket")
+
+
 def linked_components(
     postings: DataFrame, plausible: str, confirm: Callable[[DataFrame], DataFrame], scratch: Scratch
 ) -> DataFrame:
@@ -34,7 +39,7 @@ def linked_components(
     """
     members = with_sql(postings, root="node")
     fields = [name for name in members.columns if name != "bucket"]
-    roots, open_before = members.select("node", "root").limit(0), math.inf
+    roots, open_pairs = members.select("node", "root").limit(0), []
     for turn in count():
         members, left = scratch.measure(
             look_up(members, _open_buckets(members, fields, turn), "bucket", how="inner"),
@@ -43,14 +48,14 @@ def linked_components(
         )
         if not left["members"]:
             return roots
-        is_last = turn > 0 and not FEW_PAIRS_PER_MEMBER * left["members"] < left["pairs"] < open_before / 2
+        open_pairs.append(left["pairs"])
+        is_last = not _pivots_pay_off(open_pairs, left["members"])
         pairs = (_open_pairs if is_last else _pivot_pairs)(members, fields, plausible)
         merged = connected_components(confirm(pairs).selectExpr("root AS node", "other_root AS other"), scratch)
         roots = _relabelled(roots, merged).unionByName(merged)
         if is_last:
             return roots
         members = _relabelled(members.where("node != pivot.node").select("bucket", *fields), merged)
-        open_before = left["pairs"]
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -81,6 +86,14 @@ def with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.join(packed, "node").join(packed.toDF("other", "b"), "other")
 
 
+def _pivots_pay_off(open_pairs: list[float], members: int) -> bool:
+    """Given the open pairs before each turn so far: they do while many are left, and two random turns halve them."""
+    if len(open_pairs) == 1:
+        return True
+    is_stalled = len(open_pairs) > 3 and open_pairs[-1] > open_pairs[-3] / 2
+    return open_pairs[-1] > FEW_PAIRS_PER_MEMBER * members and not is_stalled
+
+
 def _open_buckets(members: DataFrame, fields: list[str], turn: int) -> DataFrame:
     """The buckets that hold several components, with their ``size``, their ``largest`` component and a ``pivot``."""
     if turn == 0:

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dunlin.llm.linking import linked_components, with_both_ends
+from dunlin.llm.linking import in_shared_buckets, linked_components, with_both_ends
 from dunlin.llm.scratch import Scratch, stored
 from dunlin.llm.tables import row_key
 from dunlin.llm.texts import as_bytes, text_function
@@ -115,10 +115,9 @@ def _prefixes(sets: DataFrame, needed: int, scratch: Scratch) -> DataFrame:
     postings = sets.selectExpr("node", "posexplode(signature) AS (coordinate, value)").selectExpr(
         "node", f"bigint(value) * {COORDINATES} + coordinate AS bucket"
     )
-    lengths = scratch.keep(summarise(postings, "bucket", length="count(*)").where("length > 1"))
-    shared = summarise(
-        postings.join(lengths.hint("shuffle_hash"), "bucket"), "node", lists="collect_list(struct(length, bucket))"
-    )
+    # A node's postings are scattered over all tasks, so there is nothing to gather ahead of the shuffle.
+    by_node = in_shared_buckets(postings, scratch).repartition("node")
+    shared = summarise(by_node, "node", lists="collect_list(struct(length, bucket))")
     return shared.where(f"size(lists) >= {needed}").selectExpr(
         "node", f"slice(sort_array(lists).bucket, 1, size(lists) - {needed - 1}) AS prefix"
     )

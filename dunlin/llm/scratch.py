@@ -46,7 +46,8 @@ class Scratch:
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
     with _releasing_shuffles(rows.sparkSession):
-        rows.write.parquet(path)
+        # Hashes and texts hardly repeat, so building dictionaries for them would be wasted.
+        rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
