@@ -19,12 +19,12 @@ MARGIN = 24
 
 _NON_ASCII, _SYMBOLS = 128, 129
 _PADDING = ord("\n")
-_WINDOWS_AT_ONCE = 256
+_WINDOWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
 class Tagger:
-    """The weights. No transition scores more than staying outside, which is 0."""
+    """The weights. Keeping a tag scores 0, since the bias can say the same, and no change of tag scores more."""
 
     embedding: np.ndarray
     recurrent: np.ndarray
@@ -73,19 +73,17 @@ class Tagger:
             path.append(int((scores + self.transitions[:, path[-1]]).argmax()))
         return path[:0:-1]
 
-    def emissions(self, symbols: np.ndarray, trace: list | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Tag scores (step, tag, window) for symbols (step, window), and the input of each step of the two LSTMs.
-
-        ``trace`` receives what ``gradients`` needs of every step.
-        """
+    def emissions(self, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
+        """Tag scores (step, tag, window) for symbols (step, window). ``trace`` receives the state of every step."""
         steps, windows = symbols.shape
-        inputs = np.empty((steps + 1, 2, HIDDEN + EMBEDDING + 1, windows), self.recurrent.dtype)
-        embedded = self.embedding.take(symbols, axis=1).transpose(1, 0, 2)
-        inputs[:-1, 0, HIDDEN:-1], inputs[:-1, 1, HIDDEN:-1] = embedded, embedded[::-1]
-        inputs[0, :, :HIDDEN], inputs[:, :, -1] = 0, 1
-        cell = np.zeros_like(inputs[0, :, :HIDDEN])
+        embedded = self.embedding.take(symbols, axis=1)
+        inputs = np.ones((2, HIDDEN + EMBEDDING + 1, windows), embedded.dtype)
+        scores = np.empty((steps, 2, len(self.bias), windows), embedded.dtype)
+        hidden = inputs[:, :HIDDEN]
+        hidden[:] = cell = np.zeros_like(hidden)
         for step in range(steps):
-            gates = self.recurrent @ inputs[step]
+            inputs[0, HIDDEN:-1], inputs[1, HIDDEN:-1] = embedded[:, step], embedded[:, -1 - step]
+            gates = self.recurrent @ inputs
             np.tanh(gates, out=gates)
             # A sigmoid is a shifted tanh.
             valves = gates[:, : 3 * HIDDEN]
@@ -95,40 +93,53 @@ class Tagger:
             earlier, cell = cell, retain * cell
             cell += admit * proposal
             squashed = np.tanh(cell)
-            np.multiply(emit, squashed, out=inputs[step + 1, :, :HIDDEN])
             if trace is not None:
-                trace.append((gates, earlier, squashed))
-        scores = self.readout @ inputs[1:, :, :HIDDEN]
-        return scores[:, 0] + scores[::-1, 1] + self.bias, inputs
+                trace.append((inputs.copy(), gates, earlier, squashed))
+            np.multiply(emit, squashed, out=hidden)
+            np.matmul(self.readout, hidden, out=scores[step])
+        return scores[:, 0] + scores[::-1, 1] + self.bias
 
     def gradients(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, "Tagger"]:
-        """The negative log likelihood of ``tags`` (step, window), and its gradient in the shape of the weights."""
+        """The loss for ``tags`` (step, window), and its gradient in the shape of the weights.
+
+        The loss is the negative log likelihood under the CRF, plus that of each character on its own. The second part
+        makes the scores of plain text say "outside" by themselves, so that little of it is left to decode.
+        """
         trace = []
-        emissions, inputs = self.emissions(symbols, trace)
+        emissions = self.emissions(symbols, trace)
         loss, by_emission, by_transition = _crf_gradients(emissions, self.transitions, tags)
-        by_score = np.stack([by_emission, by_emission[::-1]], axis=1).astype(inputs.dtype)
-        by_output = self.readout.transpose(0, 2, 1) @ by_score
-        by_gates = np.empty((len(trace), *trace[0][0].shape), inputs.dtype)
-        by_inputs, by_cell = np.zeros_like(inputs), 0
-        for step, (gates, earlier, squashed) in reversed(list(enumerate(trace))):
-            admit, retain, emit, proposal = _quarters(gates)
-            by_hidden = by_output[step] + by_inputs[step + 1, :, :HIDDEN]
-            by_cell = by_cell + by_hidden * emit * (1 - squashed**2)
-            valves = gates[:, : 3 * HIDDEN]
-            by_valves = np.concatenate([by_cell * proposal, by_cell * earlier, by_hidden * squashed], axis=1)
-            by_gates[step, :, : 3 * HIDDEN] = by_valves * 2 * valves * (1 - valves)
-            by_gates[step, :, 3 * HIDDEN :] = by_cell * admit * (1 - proposal**2)
-            by_inputs[step] = self.recurrent.transpose(0, 2, 1) @ by_gates[step]
-            by_cell = by_cell * retain
-        by_embedded = by_inputs[:-1, 0, HIDDEN:-1] + by_inputs[:-1, 1, HIDDEN:-1][::-1]
-        return loss, Tagger(
-            np.array([np.bincount(symbols.ravel(), by_embedded[:, row].ravel(), _SYMBOLS) for row in range(EMBEDDING)]),
-            (by_gates @ inputs[:-1].swapaxes(2, 3)).sum(axis=0),
-            (by_score @ inputs[1:, :, :HIDDEN].swapaxes(2, 3)).sum(axis=0),
+        own_loss, by_own_emission = _softmax_gradients(emissions, tags)
+        by_emission = (by_emission + by_own_emission).astype(emissions.dtype)
+        by_score = np.stack([by_emission, by_emission[::-1]], axis=1)
+
+        inputs, gates, earlier, squashed = map(np.array, zip(*trace))
+        by_gates = self._through_time(self.readout.mT @ by_score, gates, earlier, squashed)
+        by_inputs = self.recurrent[:, :, HIDDEN:-1].mT @ by_gates
+        by_embedded = (by_inputs[:, 0] + by_inputs[::-1, 1]).swapaxes(0, 1)
+        return loss + own_loss, Tagger(
+            np.array([np.bincount(symbols.ravel(), row.ravel(), _SYMBOLS) for row in by_embedded]),
+            (by_gates @ inputs.mT).sum(axis=0),
+            (by_score @ (_quarters(gates)[2] * squashed).mT).sum(axis=0),
             by_emission.sum(axis=(0, 2))[:, None],
             by_transition,
         )
 
+    def _through_time(
+        self, by_output: np.ndarray, gates: np.ndarray, earlier: np.ndarray, squashed: np.ndarray
+    ) -> np.ndarray:
+        """From the gradient of every step's output, that of what went into its gates."""
+        admit, retain, emit, proposal = _quarters(gates)
+        by_gates = np.concatenate([proposal, earlier, squashed, admit * (1 - proposal**2)], axis=2)
+        by_gates[:, :, : 3 * HIDDEN] *= 2 * gates[:, :, : 3 * HIDDEN] * (1 - gates[:, :, : 3 * HIDDEN])
+        into_cell, into_hidden = emit * (1 - squashed**2), self.recurrent[:, :, :HIDDEN].mT.copy()
+        by_hidden = by_cell = 0
+        for step in reversed(range(len(gates))):
+            by_hidden = by_hidden + by_output[step]
+            by_cell = by_cell + by_hidden * into_cell[step]
+            by_gates[step] *= np.concatenate([by_cell, by_cell, by_hidden, by_cell], axis=1)
+            by_hidden, by_cell = into_hidden @ by_gates[step], by_cell * retain[step]
+        return by_gates
+
     def _gains(self, symbols: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
         """By how much each other tag scores above "outside" at each character. No window looks into another text."""
         core = WINDOW - 2 * MARGIN
@@ -144,7 +155,7 @@ class Tagger:
         gains = np.empty((len(self.bias) - 1, len(firsts), core), np.float32)
         for batch in range(0, len(firsts), _WINDOWS_AT_ONCE):
             windows = slice(batch, batch + _WINDOWS_AT_ONCE)
-            scores = self.emissions(padded[firsts[windows] + np.arange(WINDOW)[:, None]])[0][MARGIN:-MARGIN]
+            scores = self.emissions(padded[firsts[windows] + np.arange(WINDOW)[:, None]])[MARGIN:-MARGIN]
             gains[:, windows] = (scores[:, 1:] - scores[:, :1]).transpose(1, 2, 0)
         gains = np.array([row[used] for row in gains])
         # The line break after each text is always outside.
@@ -165,7 +176,7 @@ def train_tagger(
     tagger = Tagger.untrained(tag_count, random)
     weights = list(vars(tagger).values())
     means, squares = [np.zeros_like(each) for each in weights], [np.zeros_like(each) for each in weights]
-    for step, rows in enumerate(_batches(len(symbols), batch, steps, random), 1):
+    for step, rows in enumerate(random.integers(len(symbols), size=(steps, batch)), 1):
         slopes = list(vars(tagger.gradients(symbols[rows].T, tags[rows].T)[1]).values())
         clipping = 1 / max(batch, np.sqrt(sum((slope**2).sum() for slope in slopes)) / 5)
         stride = rate * min(1, 2 - 2 * (step - 1) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
@@ -173,16 +184,12 @@ def train_tagger(
             mean += 0.1 * (clipping * slope - mean)
             square += 0.01 * ((clipping * slope) ** 2 - square)
             weight -= stride * mean / (np.sqrt(square) + 1e-6)
-        np.minimum(tagger.transitions - tagger.transitions[0, 0], 0, out=tagger.transitions)
+        np.fill_diagonal(np.minimum(tagger.transitions, 0, out=tagger.transitions), 0)
     return tagger
 
 
-def _batches(examples: int, batch: int, steps: int, random: np.random.Generator) -> Iterator[np.ndarray]:
-    return (random.integers(examples, size=batch) for _ in range(steps))
-
-
-def _quarters(gates: np.ndarray) -> tuple[np.ndarray, ...]:
-    return gates[:, :HIDDEN], gates[:, HIDDEN : 2 * HIDDEN], gates[:, 2 * HIDDEN : 3 * HIDDEN], gates[:, 3 * HIDDEN :]
+def _quarters(gates: np.ndarray) -> list[np.ndarray]:
+    return [gates[..., first : first + HIDDEN, :] for first in range(0, 4 * HIDDEN, HIDDEN)]
 
 
 def _contested(best_gains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -191,6 +198,17 @@ def _contested(best_gains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs(np.maximum.accumulate(totals[:0:-1])[::-1] > np.minimum.accumulate(totals[:-1]))
 
 
+def _softmax_gradients(emissions: np.ndarray, tags: np.ndarray) -> tuple[float, np.ndarray]:
+    shifted = emissions - emissions.max(axis=1, keepdims=True)
+    log_chances = shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
+    observed = _one_hot(tags, emissions.shape[1])
+    return float(-(observed * log_chances).sum()), np.exp(log_chances) - observed
+
+
+def _one_hot(tags: np.ndarray, tag_count: int) -> np.ndarray:
+    return (tags[:, None] == np.arange(tag_count)[:, None]).astype(np.float64)
+
+
 def _crf_gradients(
     emissions: np.ndarray, transitions: np.ndarray, tags: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
@@ -205,7 +223,7 @@ def _crf_gradients(
     factors /= scales
     for step in reversed(range(len(factors) - 1)):
         backward[step] = moves @ (factors[step + 1] * backward[step + 1])
-    observed = (tags[:, None] == np.arange(len(transitions))[:, None]).astype(np.float64)
+    observed = _one_hot(tags, len(transitions))
     observed_moves = (observed[:-1] @ observed[1:].swapaxes(1, 2)).sum(axis=0)
     expected_moves = moves * (forward[:-1] @ (factors * backward)[1:].swapaxes(1, 2)).sum(axis=0)
     loss = np.log(scales).sum() - (observed * emissions).sum() - (observed_moves * transitions).sum()
