@@ -79,12 +79,12 @@ class Mix:
         )
         begun = with_sql(uses, start="epoch * source_size + offset").where("start < quota")
         blocks = with_sql(begun, stop="least(start + size, quota)").selectExpr(
-            "origin", "doc_id", "key", "copy", "epoch", "start", "stop",
+            "origin", "doc_id", "key", "copy", "size", "epoch", "start", "stop",
             f"explode(sequence(start DIV {self._block}, (stop - 1) DIV {self._block})) AS block",
         )
         cut = with_sql(blocks, begin=f"greatest(start, block * {self._block})").join(self.schedule(), ["origin", "block"])
         return cut.selectExpr(
-            "slot", f"begin % {self._block} AS position", "origin", "doc_id", "key", "copy", "epoch",
+            "slot", f"begin % {self._block} AS position", "origin", "doc_id", "key", "copy", "size", "epoch",
             "begin - start AS first_token", f"least(stop, (block + 1) * {self._block}) - begin AS n_tokens",
         )
 
@@ -99,16 +99,15 @@ class Mix:
     def documents(self) -> DataFrame:
         """The mixed corpus: a row with all its columns for each use of a document, to be read by ``slot``, ``position``.
 
-        Adds these two, ``epoch``, and the tokens ``taken``; a document that is taken in part has its text cut there.
+        Adds these two, ``epoch``, ``size`` and the tokens ``taken``; a text that is taken in part is cut there.
         """
-        uses = summarise(
-            self.pieces(), "origin", "key", "copy", "epoch", taken="sum(n_tokens)", at="min(struct(slot, position))"
-        )
-        findings = uses.selectExpr("struct(origin, key) AS key", "at.slot", "at.position", "epoch", "taken")
+        use = ["origin", "key", "copy", "size", "epoch"]
+        uses = summarise(self.pieces(), *use, taken="sum(n_tokens)", at="min(struct(slot, position))")
+        findings = uses.selectExpr("struct(origin, key) AS key", "at.slot", "at.position", "epoch", "size", "taken")
         mixed = attach(self._docs, findings, "inner", key=F.struct(_source_key(), row_key().alias("key")))
         words = F.regexp_extract_all("text", F.lit(rf"\G[{WHITE_SPACE}]*+[^{WHITE_SPACE}]+"), 0)
         shortened = F.array_join(F.slice(words, 1, F.col("taken").cast("int")), "")
-        return mixed.withColumn("text", F.when(F.col("taken") < _token_count(), shortened).otherwise(F.col("text")))
+        return mixed.withColumn("text", F.when(F.col("taken") < F.col("size"), shortened).otherwise(F.col("text")))
 
     def _with_targets(self, sizes: DataFrame, weights: Sequence[float], budget: float) -> DataFrame:
         """Add each source's ``target``, ``quota`` of whole tokens, ``blocks``, and the blocks up to it as ``reach``."""
