@@ -7,6 +7,7 @@ together with those of its siblings that look like more of the same.
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ _UNREAD_TAGS = frozenset(
     "textarea title video".split()
 )
 # Tags and roles of page furniture.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
 )
@@ -36,6 +37,14 @@ _COMMENT_WORDS = frozenset("comment commentlist comments discussion disqus repli
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names such as "with-sidebar" or "category-social" describe an element without saying what it is.
+_MODIFIER = re.compile(r"(?:has|with|no|tag|category)[-_]|comments-(?:open|closed)")
+# A heading under which the rest of its container is what readers wrote.
+_COMMENTS_HEADING = re.compile(
+    r"\d* ?(?:(?:reader|user)s? )?(?:comments?|replies|responses|kommentare|commentaires|comentarios)[ (\d):]*"
+    r"|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _COMMAS = ",，、،"
 _PARAGRAPH_TAGS = HEADINGS | frozenset("address caption dd dt figcaption li p pre summary".split())
@@ -140,30 +149,49 @@ def _furniture(elements: list[Element]) -> set[Element]:
     """The elements to leave out with all that they hold."""
     around_article, left_out = set(), set()
     for element in reversed(elements):
-        attributes, words = element.attributes, _name_words(element)
-        is_unread = (
-            element.tag in _UNREAD_TAGS
-            or "hidden" in attributes
-            or attributes.get("aria-hidden") == "true"
-            or _INVISIBLE_STYLE.search(attributes.get("style") or "")
-        )
-        is_comment = words & _COMMENT_WORDS and not words & {"has", "with", "open", "closed"}
-        is_declared = element.tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES
-        is_main = element.tag in ("article", "main") or attributes.get("role") == "main"
-        # A wrapper such as <div class="with-sidebar"> or a form around the whole page is not what it says.
-        is_wrapper = element in around_article and (element.tag == "form" or not is_declared)
-        is_named = words & _FURNITURE_WORDS and not words & {"has", "with", "no"}
-        if is_unread or is_comment or (is_declared or is_named) and not is_wrapper:
+        if _is_never_article(element) or (_looks_like_furniture(element) and element not in around_article):
             left_out.add(element)
-        elif is_main or element in around_article or words & {"article", "entry", "main", "post", "story"}:
+        elif element in around_article or _marks_article(element):
             around_article.add(element.parent)
     for element in elements:
         if element in left_out and _is_title_box(element):
             left_out.remove(element)
             left_out.update(child for child in _child_elements(element) if child.tag not in HEADINGS)
+        elif element.tag in HEADINGS and element not in left_out and _COMMENTS_HEADING.fullmatch(_own_text(element)):
+            siblings = _child_elements(element.parent)
+            left_out.update(siblings[siblings.index(element) :])
     return left_out
 
 
+def _is_never_article(element: Element) -> bool:
+    attributes = element.attributes
+    return bool(
+        element.tag in _UNREAD_TAGS
+        or element.tag in _FURNITURE_TAGS
+        or attributes.get("role") in _FURNITURE_ROLES
+        or "hidden" in attributes
+        or attributes.get("aria-hidden") == "true"
+        or _INVISIBLE_STYLE.search(attributes.get("style") or "")
+        or _name_words(element) & _COMMENT_WORDS
+    )
+
+
+def _looks_like_furniture(element: Element) -> bool:
+    """A form, or a box named like furniture, may also be a wrapper around the whole page."""
+    return element.tag == "form" or bool(_name_words(element) & _FURNITURE_WORDS)
+
+
+def _marks_article(element: Element) -> bool:
+    """Whether the element is the page's main part, or holds its title beside paragraphs. Teasers do neither."""
+    children = {child.tag for child in _child_elements(element)}
+    is_main = element.tag == "main" or element.attributes.get("role") == "main"
+    return is_main or element.attributes.get("id") in ("content", "main") or {"h1", "p"} <= children
+
+
+def _own_text(element: Element) -> str:
+    return "".join(child for child in element.children if isinstance(child, str)).strip()
+
+
 def _is_title_box(element: Element) -> bool:
     """Whether this is the article's own header, whose headings are part of the article."""
     return element.tag == "header" and element.parent.tag in ("article", "section")
@@ -172,31 +200,33 @@ def _is_title_box(element: Element) -> bool:
 def _blocks(page: Element, left_out: set[Element]) -> list[_Block]:
     """The runs of text between block edges, in page order. One line break is a space, and two are an edge."""
     blocks, pieces, link_chars, breaks = [], [], 0, 0
-    pending, owners, links = [(page, True)], [page], 0
-    while pending:
-        node, is_start = pending.pop()
+    for node, owner, in_link in _in_page_order(page, left_out):
         if isinstance(node, str):
             pieces.append(node)
-            link_chars += len(" ".join(node.split())) if links else 0
+            link_chars += len(" ".join(node.split())) if in_link else 0
             breaks = breaks if node.isspace() else 0
-            continue
-        breaks += node.tag == "br"
-        if node.tag in BLOCK_TAGS or breaks > 1:
+        elif node.tag == "br" and not breaks:
+            pieces.append(" ")
+            breaks = 1
+        elif node.tag == "br" or node.tag in BLOCK_TAGS:
             if text := " ".join("".join(pieces).split()):
-                blocks.append(_Block(owners[-1], text, link_chars))
+                blocks.append(_Block(owner, text, link_chars))
             pieces, link_chars, breaks = [], 0, 0
-        if node.tag == "br":
-            pieces.append(" ")
-        elif node not in left_out:
-            links += (node.tag == "a" and "href" in node.attributes) * (1 if is_start else -1)
-            if node.tag in BLOCK_TAGS:
-                owners.append(node) if is_start else owners.pop()
-            if is_start:
-                pending += [(node, False), *((child, True) for child in reversed(node.children))]
     return blocks
 
 
-def _containers(element: Element | None):
+def _in_page_order(page: Element, left_out: set[Element]) -> Iterator[tuple[Element | str, Element, bool]]:
+    """Each text, and each element as it opens and closes, with the block open up to there and whether a link is."""
+    pending = [(page, page, False, True)]
+    while pending:
+        node, owner, in_link, opens = pending.pop()
+        yield node, owner, in_link
+        if opens and isinstance(node, Element) and node.children and node not in left_out:
+            inside = node if node.tag in BLOCK_TAGS else owner, in_link or (node.tag == "a" and "href" in node.attributes)
+            pending += [(node, *inside, False), *((child, *inside, True) for child in reversed(node.children))]
+
+
+def _containers(element: Element | None) -> Iterator[Element]:
     """The element and its ancestors, as far as they can hold an article."""
     while element is not None:
         if element.tag in BLOCK_TAGS and element.tag not in _PARAGRAPH_TAGS and element.tag not in _PART_TAGS:
@@ -215,6 +245,7 @@ def _article_bonus(element: Element) -> int:
 
 
 def _name_words(element: Element) -> set[str]:
-    """The words of the class and id. The id of a heading or a section is made from its title, and says nothing."""
-    names = ("class",) if element.tag in HEADINGS else ("class", "id", "itemprop")
-    return {word.lower() for name in names for word in _NAME_WORD.findall(element.attributes.get(name) or "")}
+    """The words of the classes and the id. A heading's id is made from its text, and says nothing about its role."""
+    sources = ("class",) if element.tag in HEADINGS else ("class", "id", "itemprop")
+    names = (name for source in sources for name in (element.attributes.get(source) or "").split())
+    return {word.lower() for name in names if not _MODIFIER.match(name) for word in _NAME_WORD.findall(name)}
