@@ -59,11 +59,12 @@ class QualityModel:
     good: ClassDensity
 
     def probabilities(self, statistics: np.ndarray) -> np.ndarray:
-        """For each row of statistics, the chance that its text is good."""
-        return (1 + np.tanh((self.good.log_joint(statistics) - self.poor.log_joint(statistics)) / 2)) / 2
+        """For each row of statistics, the chance that its text is good; 0 if it has no words."""
+        log_odds = self.good.log_joint(statistics) - self.poor.log_joint(statistics)
+        return np.where(statistics.any(axis=1), np.exp(-np.logaddexp(0, -log_odds)), 0.0)
 
     def score(self, text: Column | str) -> Column:
-        """The chance from 0 to 1 that a whole text is good. A null text is scored as the empty one."""
+        """The chance from 0 to 1 that a whole text is good. A null, empty or blank text scores 0."""
         return text_function(lambda texts: self.probabilities(text_statistics(texts)), "double")(text)
 
 
@@ -72,7 +73,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, pooling: float = 0.02,
 
     Each class's covariance is drawn towards the pooled one by ``pooling``, and then by ``shrinkage`` towards the
     diagonal of the overall variances. Null ids and labels are ignored and a repeated label counts once; a document with
-    both labels counts in both classes. Unless both classes occur, nothing can be learned and every score is 0.5.
+    both labels counts in both classes. Unless both classes occur, nothing can be learned and all words score 0.5.
     """
     marks = labels.select("doc_id", "quality").where("quality IN (0, 1)").distinct()
     measure = text_function(lambda texts: from_matrix(text_statistics(texts)), "array<double>")
