@@ -4,23 +4,27 @@ Equal normalised lines are merged first. The rest get a SimHash (Charikar, 2002)
 pigeonhole principle, two fingerprints that differ in fewer bits than there are blocks agree on a whole block.
 """
 
+import string
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dunlin.llm.linking import linked_components, with_both_ends
+from dunlin.llm.linking import in_shared_buckets, linked_components, with_both_ends
 from dunlin.llm.scratch import Scratch, stored
 from dunlin.llm.tables import attach, row_key
-from dunlin.operators.frames import summarise, with_sql
+from dunlin.operators.frames import look_up, stack, summarise, with_sql
 
 # Unrelated lines agree on a block of this width once in four billion times.
 BLOCK_BITS = 32
 
-_SEPARATORS = r"[^a-z\p{L}\p{M}\p{N}]+"
+_IN_WORDS = r"\p{L}\p{M}\p{N}"
+# A gap between words, unless it is a plain space. Ruling out the commonest characters first makes the search fast.
+_ODD_GAP = f"[[^{string.ascii_lowercase} ]&&[^{_IN_WORDS}]][^{_IN_WORDS}]*"
 _SIGN_BIT = "shiftleft(1L, 63)"
-_MOST_VOTES_IN_A_BYTE = 127
+_VOTES_PER_BYTE = 127
 
 
-def deduplicate_lines(docs: DataFrame, similarity: float = 0.8, blocks: int = 6) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, similarity: float = 0.8, blocks: int = 4) -> DataFrame:
     """Remove from each ``text`` the lines that repeat an earlier line of the corpus, exactly or nearly.
 
     Lines end at ``\\n`` and are compared in lower case, as their words of letters and digits. Two lines are linked if
@@ -28,103 +32,135 @@ def deduplicate_lines(docs: DataFrame, similarity: float = 0.8, blocks: int = 6)
     be inserted, deleted or replaced to make them equal. More blocks find more distant pairs. Of each connected group
     the first occurrence stays, by ``doc_id`` (null last) and line number.
 
-    Adds ``n_lines``, ``n_removed`` and ``kept_lines``, the numbers from 0 of the lines that stay. Lines without a word
-    always stay, so a null or empty text is unchanged; a null text has no lines. Lines of any length are compared whole.
-    Rows with the same id and text are one document, and each gets its result.
+    Adds ``n_lines`` and ``removed_lines``, the numbers from 0 of the lines that went. Lines without a word always stay,
+    so a null or empty text is unchanged; a null text has no lines. Lines of any length are compared whole. Rows with
+    the same id and text are one document, and each gets its result.
     """
     with Scratch(docs.sparkSession) as scratch:
         lines = scratch.keep(_distinct_lines(docs))
-        postings = scratch.keep(simhash_blocks(lines, blocks)).selectExpr("explode(blocks) AS bucket", "node", "n_words")
-        allowed = f"int({1 - similarity}D * greatest(a.n_words, b.n_words) + 1e-9)"
-
-        def confirm(pairs: DataFrame) -> DataFrame:
-            ends = with_both_ends(pairs, lines.select("node", "line", "n_words"))
-            return ends.where(f"levenshtein({_as_symbols('a')}, {_as_symbols('b')}, {allowed}) >= 0")
-
-        roots = linked_components(postings, f"abs(a.n_words - b.n_words) <= {allowed}", confirm, scratch)
-        grouped = with_sql(lines.join(roots, "node", "left"), root="coalesce(root, node)")
-        winners = summarise(grouped, "root", first="min(first)").select("first.*")
-        kept = stored(summarise(winners, "key", kept_lines="collect_list(line_no)"))
-    return _without_other_lines(attach(docs, kept))
+        beaten = _beaten_by_similar_lines(lines, similarity, blocks, scratch)
+        firsts = stack(lines.select("first.key", "first.line_no"), beaten.selectExpr("key", "line_no AS beaten"))
+        # A document's lines are scattered over all tasks, so there is nothing to gather ahead of the shuffle.
+        kept = summarise(
+            firsts.repartition("key"), "key", kept="array_except(collect_list(line_no), collect_list(beaten))"
+        )
+        return _with_only(docs, stored(kept))
 
 
 def simhash_blocks(lines: DataFrame, blocks: int) -> DataFrame:
-    """For rows of ``node``, ``line`` and ``n_words``, the numbered ``blocks`` of the SimHash of the distinct words."""
-    is_short = F.col("n_words") <= _MOST_VOTES_IN_A_BYTE
-    longs = -(-blocks * BLOCK_BITS // 64)
-    prints = _simhash(lines.where(is_short), longs, 8).unionByName(_simhash(lines.where(~is_short), longs, 32))
+    """For rows of ``node``, ``line`` and ``n_words``, the numbered ``blocks`` of the line's SimHash.
+
+    A bit is set if it is set in the hashes of most distinct words. One sum counts the votes for eight bits at once,
+    each in a byte of a long. A line with more words than a byte can count is counted in pieces, which are then added
+    up in wider lanes.
+    """
+    longs = range(-(-blocks * BLOCK_BITS // 64))
+    is_short = F.col("n_words") <= _VOTES_PER_BYTE
+    widened = {
+        f"votes{part}_{byte + shift}": f"sum(shiftrightunsigned(votes{part}_{shift}, {byte}) & 255 * {_lanes(32)})"
+        for part in longs
+        for byte in range(0, 32, 8)
+        for shift in range(8)
+    }
+    in_pieces = _byte_votes(lines.where(~is_short), longs, f"place DIV {_VOTES_PER_BYTE}")
+    tallies = {
+        8: _byte_votes(lines.where(is_short), longs),
+        32: summarise(in_pieces, "node", "n_words", voters="sum(voters)", **widened),
+    }
     numbered = ", ".join(
         f"{block << BLOCK_BITS}L | "
         f"(shiftrightunsigned(bits{block * BLOCK_BITS // 64}, {block * BLOCK_BITS % 64}) & {2**BLOCK_BITS - 1}L)"
         for block in range(blocks)
     )
+    prints = stack(*(_majorities(votes, longs, lane) for lane, votes in tallies.items()))
     return prints.selectExpr("node", "n_words", f"array({numbered}) AS blocks")
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Every normalised ``line`` once, numbered as a ``node``, with its ``first`` occurrence."""
     keyed = docs.select("doc_id", row_key().alias("key"), "text")
-    found = keyed.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("line_no", "raw")).select(
-        F.trim(F.regexp_replace(F.lower("raw"), _SEPARATORS, " ")).alias("line"),
-        F.expr("struct(doc_id IS NULL AS nameless, doc_id, key, line_no) AS place"),
-        "raw",
+    found = keyed.select("doc_id", "key", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "raw"))
+    spaced = found.withColumn("spaced", F.trim(F.regexp_replace(F.lower("raw"), _ODD_GAP, " ")))
+    normalised = spaced.selectExpr(
+        "if(contains(spaced, '  '), regexp_replace(spaced, '  +', ' '), spaced) AS line",
+        "struct(doc_id IS NULL AS nameless, doc_id, key, line_no) AS place",
     )
-    lines = summarise(found.where(_has_word("raw")), "line", first="min(place)")
+    # Filtering after the numbering keeps the optimiser from normalising every line a second time for the filter.
     return with_sql(
-        lines, node="monotonically_increasing_id()", n_words="octet_length(line) - octet_length(replace(line, ' ')) + 1"
-    )
-
-
-def _simhash(lines: DataFrame, longs: int, lane: int) -> DataFrame:
-    """Fingerprints ``bits0``, ``bits1``... in which a bit is set if it is set in the hashes of most distinct words.
-
-    One sum counts the votes for several bits at once, each in a lane of ``lane`` bits of a long.
-    """
-    lanes = f"{sum(1 << bit for bit in range(0, 64, lane))}L"
-    words = lines.selectExpr("node", "n_words", "explode_outer(array_distinct(split(line, ' '))) AS word")
-    hashed = with_sql(words, **{f"hash{part}": f"xxhash64({part}, word)" for part in range(longs)})
+        summarise(normalised, "line", first="min(place)"),
+        node="monotonically_increasing_id()",
+        n_words="octet_length(line) - octet_length(replace(line, ' ')) + 1",
+    ).where("line != ''")
+
+
+def _beaten_by_similar_lines(lines: DataFrame, similarity: float, blocks: int, scratch: Scratch) -> DataFrame:
+    """The ``key`` and ``line_no`` of each first occurrence whose connected group has an earlier one."""
+    postings = scratch.keep(simhash_blocks(lines, blocks)).selectExpr("explode(blocks) AS bucket", "node", "n_words")
+    shared = scratch.keep(in_shared_buckets(postings, scratch).drop("length"))
+    suspects = scratch.keep(lines.join(shared.hint("shuffle_hash"), "node", "left_semi"))
+    allowed = f"int({1 - similarity}D * greatest(a.n_words, b.n_words) + 1e-9)"
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        # Most similar lines differ by replaced words alone, which can be seen without a table of edit distances.
+        replaced = "size(array_remove(zip_with(split(a.line, ' '), split(b.line, ' '), (x, y) -> x <=> y), true))"
+        return with_both_ends(pairs, suspects.select("node", "line", "n_words")).where(
+            f"{replaced} <= {allowed} OR levenshtein({_as_symbols('a.line')}, {_as_symbols('b.line')}, {allowed}) >= 0"
+        )
+
+    roots = linked_components(shared, f"abs(a.n_words - b.n_words) <= {allowed}", confirm, scratch)
+    grouped = with_sql(suspects.join(roots, "node", "left"), root="coalesce(root, node)").select("root", "first")
+    placed = look_up(grouped, summarise(grouped, "root", earliest="min(first)"), "root", how="inner")
+    return placed.where("first != earliest").select("first.key", "first.line_no")
+
+
+def _byte_votes(lines: DataFrame, longs: range, piece: str = "0") -> DataFrame:
+    words = lines.selectExpr("node", "n_words", "posexplode_outer(array_distinct(split(line, ' '))) AS (place, word)")
+    hashed = with_sql(words, piece=piece, **{f"hash{part}": f"xxhash64({part}, word)" for part in longs})
     votes = {
-        f"votes{part}_{shift}": f"sum(shiftrightunsigned(hash{part}, {shift}) & {lanes})"
-        for part in range(longs)
-        for shift in range(lane)
+        f"votes{part}_{shift}": f"sum(shiftrightunsigned(hash{part}, {shift}) & {_lanes(8)})"
+        for part in longs
+        for shift in range(8)
     }
-    tallies = summarise(hashed, "node", "n_words", voters="count(*)", **votes)
-    # The head start makes a majority reach its lane's top bit. Flipping the sign keeps the top lane from overflowing.
-    head_start = f"(({2 ** (lane - 1) - 1}L - voters DIV 2) * {lanes} ^ {_SIGN_BIT})"
+    return summarise(hashed, "node", "n_words", "piece", voters="count(*)", **votes)
 
-    def majority(part: int, shift: int) -> str:
-        top_bits = f"shiftrightunsigned((votes{part}_{shift} + {head_start}) ^ {_SIGN_BIT}, {lane - 1})"
-        return f"shiftleft({top_bits} & {lanes}, {shift})"
 
-    bits = (f"{' | '.join(majority(part, shift) for shift in range(lane))} AS bits{part}" for part in range(longs))
-    return tallies.selectExpr("node", "n_words", *bits)
+def _majorities(tallies: DataFrame, longs: range, lane: int) -> DataFrame:
+    """The fingerprint as ``bits0``, ``bits1``... from votes that were counted in lanes of this many bits."""
+    # The head start makes a majority reach its lane's top bit. Flipping the sign keeps the top lane from overflowing.
+    started = with_sql(tallies, head_start=f"({2 ** (lane - 1) - 1}L - voters DIV 2) * {_lanes(lane)} ^ {_SIGN_BIT}")
 
+    def majority(part: int, shift: int) -> str:
+        top_bits = f"shiftrightunsigned((nvl(votes{part}_{shift}, 0) + nvl(head_start, 0)) ^ {_SIGN_BIT}, {lane - 1})"
+        return f"shiftleft({top_bits} & {_lanes(lane)}, {shift})"
 
-def _as_symbols(side: str) -> str:
-    """The line of ``side`` with one character for each word, so that ``levenshtein`` counts edits of words.
+    bits = (f"{' | '.join(majority(part, shift) for shift in range(lane))} AS bits{part}" for part in longs)
+    return started.selectExpr("node", "n_words", *bits)
 
-    The character stands for the word's place among the words of ``a``; words that ``a`` lacks share one more.
-    """
-    code_point = "lpad(hex(65536 + array_position(known, word) % 1048576), 8, '0')"
-    spelled = f"array_join(transform(split({side}.line, ' '), word -> {code_point}), '')"
-    return f"decode(unhex(transform(array(array_distinct(split(a.line, ' '))), known -> {spelled})[0]), 'UTF-32')"
 
+def _lanes(width: int) -> str:
+    return f"{sum(1 << bit for bit in range(0, 64, width))}L"
 
-def _has_word(line: str) -> str:
-    return rf"{line} RLIKE r'[\p{{L}}\p{{M}}\p{{N}}]'"
 
+def _as_symbols(line: str) -> str:
+    """The line with one character for each word, so that ``levenshtein`` counts edits of words.
 
-def _without_other_lines(docs: DataFrame) -> DataFrame:
-    """Rebuild each text from its ``kept_lines`` and its lines without words."""
-    lines = r"split(text, '\n')"
-    wordless = f"array_compact(transform({lines}, (line, number) -> if({_has_word('line')}, NULL, number)))"
-    counted = with_sql(
-        docs,
-        kept_lines=f"sort_array(concat(coalesce(kept_lines, array()), coalesce({wordless}, array())))",
-        n_lines=f"bigint(coalesce(array_size({lines}), 0))",
-    )
-    # The outer transform names the split text, which would otherwise be split again for every line.
-    picked = f"transform(array({lines}), every -> transform(kept_lines, number -> every[number]))[0]"
-    return with_sql(
-        counted, text=rf"if(text IS NULL, NULL, array_join({picked}, '\n'))", n_removed="n_lines - size(kept_lines)"
+    The character is a 20-bit hash of the word, so one changed word in a million passes for unchanged.
+    """
+    code_point = "lpad(hex(65536 + (xxhash64(word) & 1048575)), 8, '0')"
+    return f"decode(unhex(array_join(transform(split({line}, ' '), word -> {code_point}), '')), 'UTF-32')"
+
+
+def _with_only(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """Rebuild each text from the lines that are ``kept`` for its ``key``, and from its lines without words."""
+    boxed = attach(docs.select(F.struct("*").alias("row"), "doc_id", "text"), kept)
+    numbered = with_sql(with_sql(boxed, lines=r"split(text, '\n')"), numbers="sequence(0, array_size(lines) - 1)")
+    has_word = f"lines[number] RLIKE r'[{_IN_WORDS}]'"
+    judged = with_sql(numbered, removed=f"filter(array_except(numbers, nvl(kept, array())), number -> {has_word})")
+    rest = r"array_join(transform(array_except(numbers, removed), number -> lines[number]), '\n')"
+    row = (
+        F.col("row")
+        .withField("text", F.expr(f"if(array_size(removed) > 0, {rest}, text)"))
+        .withField("n_lines", F.expr("bigint(nvl(array_size(lines), 0))"))
+        .withField("removed_lines", F.expr("nvl(removed, array())"))
     )
+    return judged.select(row.alias("row")).select("row.*")

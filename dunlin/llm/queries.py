@@ -43,7 +43,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat, exactly or nearly, an earlier line of the corpus."""
     cleaned = deduplicate_lines(read_corpus_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "text", "n_lines", "n_removed", "kept_lines")
+    return cleaned.select("doc_id", "text", "n_lines", "removed_lines")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
