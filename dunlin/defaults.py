@@ -6,6 +6,9 @@ from datetime import date
 CUT = date(2023, 1, 30)
 PREVIOUS_CUT = date(2022, 12, 31)
 
+# The last day of the month whose requests are waiting to be applied.
+MONTH_END = date(2023, 4, 30)
+
 # The first and last day of the reporting period.
 PERIOD_START = date(2021, 4, 1)
 PERIOD_END = date(2023, 3, 31)

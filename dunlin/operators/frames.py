@@ -1,14 +1,15 @@
 """Small conveniences for building, combining and spreading DataFrames."""
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import islice
 from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -75,6 +76,13 @@ def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(F.broadcast(keys), keys.columns, "left_semi").selectExpr(*table.columns)
 
 
+def in_pages(table: DataFrame, rows: int) -> Iterator[list[Row]]:
+    """A table of settings, in its order, a bounded number of rows at a time."""
+    remaining = table.toLocalIterator()
+    while page := list(islice(remaining, rows)):
+        yield page
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a large shuffle is divided among."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -29,6 +29,12 @@ def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return f"{folder}/{matches[len(matches) - 1].getPath().getName()}" if matches else None
 
 
+def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in ``folder`` that match the glob ``pattern``."""
+    system, location = _locate(spark, f"{folder}/{pattern}")
+    return [match.getPath().getName() for match in system.globStatus(location) or []]
+
+
 def signature(spark: SparkSession, path: str) -> str:
     """Text that changes when the file or folder at ``path`` is rewritten or grows."""
     system, location = _locate(spark, path)

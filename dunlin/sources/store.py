@@ -58,7 +58,8 @@ class Store:
         with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
             release = Release(self, pool)
             yield release
-            entries = self.entries | release.finish()
+            entries = {name: entry for name, entry in self.entries.items() if name not in release.retired}
+            entries |= release.finish()
         listing = {"version": self.version + 1, "entries": entries, "progress": release.progress}
         draft = f"{self.root}/_releases/{release.id}.draft"
         files.create_text(self.spark, draft, json.dumps(listing, indent=1))
@@ -83,6 +84,7 @@ class Release:
     def __init__(self, store: Store, pool: ThreadPoolExecutor):
         self.id = f"{store.version + 1:06d}-{uuid.uuid4().hex[:8]}"
         self.progress = dict(store.progress)
+        self.retired: set[str] = set()
         self._store = store
         self._pool = pool
         self._writes: dict[str, Future] = {}
@@ -104,6 +106,24 @@ class Release:
         else:
             self._start(name, self._write, name, rows if start is None else start.unionByName(rows), partition_by)
 
+    def replace_parts(self, name: str, rows: DataFrame, column: str, values: Sequence[int] | None = None) -> None:
+        """Write ``rows`` laid out by ``column``, in place of the table's parts with these values, or of all of it."""
+        gone = tuple(f"/{column}={value}" for value in values or ())
+        earlier = [] if values is None else self._store.entries[name]["folders"]
+
+        def write() -> dict:
+            entry = self._write(name, rows, [column])
+            (folder,) = entry["folders"]
+            parts = files.names(self._store.spark, f"{self._store.root}/{folder}", f"{column}=*")
+            folders = [*(kept for kept in earlier if not kept.endswith(gone)), *(f"{folder}/{part}" for part in parts)]
+            return entry | {"folders": folders or [folder]}
+
+        self._start(name, write)
+
+    def retire(self, *names: str) -> None:
+        """Stop listing these tables. Their files stay."""
+        self.retired.update(names)
+
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], start: DataFrame | None = None) -> None:
         """Replace the rows that share a key with ``rows``. A table that is not here yet begins as ``start``.
 

@@ -4,7 +4,7 @@ A location holds each table as ``<name>.parquet``, ``<name>.csv`` or ``<name>.js
 it is the output location of an earlier job, so that jobs can be chained.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,13 +17,15 @@ from dunlin.sources.store import Store
 
 _FORMAT_OPTIONS = {
     "parquet": {},
-    "csv": {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST"},
+    "csv": {"header": True, "escape": '"', "mode": "FAILFAST"},
     "json": {"primitivesAsString": True, "mode": "FAILFAST"},
 }
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str, newer: Store | None = None) -> list[DataFrame]:
-    """The named tables with exactly their declared columns and types.
+def read_tables(
+    spark: SparkSession, data_dir: str, *names: str, newer: Store | None = None, optional: Sequence[str] = ()
+) -> list[DataFrame]:
+    """The named tables with exactly their declared columns and types, and those of ``optional`` that they have.
 
     A table that ``newer`` holds is taken from there. One error names every missing table and column.
     """
@@ -38,7 +40,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str, newer: Store |
             problems.append(f"table {name} lacks {', '.join(missing)}")
     if problems:
         raise InputError(f"In {data_dir}: {'; '.join(problems)}")
-    return [conform(table, name) for name, table in zip(names, tables)]
+    return [conform(table, name, optional) for name, table in zip(names, tables)]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,11 +69,12 @@ def table_signature(spark: SparkSession, data_dir: str, name: str) -> str:
     return files.signature(spark, f"{data_dir}/{name}.{kind}") if kind else ""
 
 
-def conform(rows: DataFrame, name: str) -> DataFrame:
-    """Keep the declared columns of table ``name``, in order and with their declared types."""
+def conform(rows: DataFrame, name: str, optional: Sequence[str] = ()) -> DataFrame:
+    """Keep the declared columns of table ``name``, in order and with their declared types, and any of ``optional``."""
     if rows.dtypes == list(SCHEMAS[name].items()):
         return rows
-    return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in SCHEMAS[name].items()))
+    declared = (f"CAST({column} AS {kind}) AS {column}" for column, kind in SCHEMAS[name].items())
+    return rows.selectExpr(*declared, *(column for column in optional if column in rows.columns))
 
 
 def require_columns(rows: DataFrame, required: Iterable[str], purpose: str) -> None:
@@ -85,6 +88,11 @@ def _stored_format(spark: SparkSession, data_dir: str, name: str) -> str | None:
     return next((kind for kind in _FORMAT_OPTIONS if files.exists(spark, f"{data_dir}/{name}.{kind}")), None)
 
 
+def _has_fields_across_lines(spark: SparkSession, path: str) -> bool:
+    """A CSV file with such fields must be read by one task, so it pays to look for a line with an unpaired quote."""
+    return not spark.read.text(path).where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()
+
+
 def _open(spark: SparkSession, data_dir: str, name: str, stores: list[Store]) -> DataFrame | None:
     for store in stores:
         if name in store:
@@ -92,6 +100,8 @@ def _open(spark: SparkSession, data_dir: str, name: str, stores: list[Store]) ->
     kind = _stored_format(spark, data_dir, name)
     if kind is None:
         return None
-    table = spark.read.load(f"{data_dir}/{name}.{kind}", kind, **_FORMAT_OPTIONS[kind])
+    path = f"{data_dir}/{name}.{kind}"
+    options = {"multiLine": _has_fields_across_lines(spark, path)} if kind == "csv" else {}
+    table = spark.read.load(path, kind, **_FORMAT_OPTIONS[kind], **options)
     renamed = {old: new for new, old in FORMER_NAMES.items() if old in table.columns and new not in table.columns}
     return table.withColumnsRenamed(renamed) if renamed else table

@@ -3,6 +3,8 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +30,17 @@ def fresh_dir(spark: SparkSession) -> str:
     return f"{work_dir(spark)}/output-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def passing_dir(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the scratch folder, which is removed again when the block ends."""
+    path = fresh_dir(spark)
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, for a result that is read several times."""
     work_dir(rows.sparkSession)

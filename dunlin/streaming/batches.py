@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from dunlin.operators.frames import look_up, small_table
 from dunlin.sources.store import Release, Store
-from dunlin.sources.workspace import fresh_dir
+from dunlin.sources.workspace import passing_dir
 
 
 def drain(
@@ -22,12 +22,12 @@ def drain(
     def on_batch(batch: DataFrame, number: int) -> None:
         # Written even when it will be skipped, because stateful operators commit only as the batch is consumed. Read
         # back outside the stream's session, it has a known size and gets adaptive execution.
-        staged = fresh_dir(spark)
-        batch.write.parquet(staged)
-        if number > store.progress.get(name, -1):
-            with store.release() as release:
-                apply(spark.read.schema(batch.schema).parquet(staged), release)
-                release.progress[name] = number
+        with passing_dir(spark) as staged:
+            batch.write.parquet(staged)
+            if number > store.progress.get(name, -1):
+                with store.release() as release:
+                    apply(spark.read.schema(batch.schema).parquet(staged), release)
+                    release.progress[name] = number
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{store.root}/_progress/{name}")
     writer.foreachBatch(on_batch).trigger(availableNow=True).start().awaitTermination()
