@@ -9,7 +9,8 @@ WITH texts AS (
     SELECT DISTINCT least(len(words), 10) AS width FROM worded WHERE doc_id IS NULL AND len(words) > 0
 ), windows AS (
     SELECT doc_id, item_id, width, unnest(range(len(words) - width + 1)) AS first,
-        unnest(list_transform(range(len(words) - width + 1), n -> array_to_string(words[n + 1:n + width], ' '))) AS run
+        unnest(list_transform(range(len(words) - width + 1), lambda n: array_to_string(words[n + 1:n + width], ' ')))
+            AS run
     FROM worded JOIN widths ON doc_id IS NOT NULL OR width = least(len(words), 10)
 ), hits AS (
     SELECT d.doc_id, i.item_id, unnest(range(d.first, d.first + d.width)) AS word_no

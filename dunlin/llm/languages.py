@@ -100,7 +100,8 @@ class LanguageModel:
     def _word_scores(self, words: _Words, first_letters: np.ndarray) -> np.ndarray:
         """A row for each language and a column for each word, in which the word's best language has 0."""
         trigrams = words.trigrams.astype(np.intp)
-        totals = np.array([np.add.reduceat(row[trigrams], first_letters, dtype=np.int64) for row in self.trigram_points])
+        per_letter = (row[trigrams] for row in self.trigram_points)
+        totals = np.array([np.add.reduceat(points, first_letters, dtype=np.int64) for points in per_letter])
         allowed = self.candidates[:, words.scripts]
         totals -= totals.max(axis=0, where=allowed, initial=np.iinfo(np.int64).min)
         return np.where(allowed, np.maximum(totals, -_MOST_NATS_PER_WORD * _POINTS_PER_NAT), _EXCLUDED).astype(np.int32)
@@ -202,7 +203,7 @@ def _count_cells(batches: Iterator[pa.RecordBatch], alphabet: np.ndarray) -> Ite
             for rows in text_slices(texts):
                 words = _Words.of(texts[rows], alphabet)
                 counts[:TRIGRAM_BUCKETS] += np.bincount(words.trigrams, minlength=TRIGRAM_BUCKETS)
-                counts[TRIGRAM_BUCKETS:] += np.bincount(words.scripts, words.ends - words.starts, len(_SCRIPTS)).astype(int)
+                np.add.at(counts[TRIGRAM_BUCKETS:], words.scripts, words.ends - words.starts)
     for language, counts in totals.items():
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"lang": pa.repeat(language, len(cells)), "cell": cells, "n": counts[cells]})

@@ -76,7 +76,8 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         jumped = look_up(tied, lowest, "node").selectExpr(
             "follower AS node", "coalesce(lowest, node) AS other", "moved OR lowest IS NOT NULL AS moved"
         )
-        links, changes = scratch.measure(summarise(jumped, "node", "other", moved="any(moved)"), moved="count_if(moved)")
+        distinct = summarise(jumped, "node", "other", moved="any(moved)")
+        links, changes = scratch.measure(distinct, moved="count_if(moved)")
     return links.selectExpr("node", "other AS root")
 
 
@@ -119,9 +120,10 @@ def _pivot_pairs(members: DataFrame, fields: list[str], plausible: str) -> DataF
 def _open_pairs(members: DataFrame, fields: list[str], plausible: str) -> DataFrame:
     """Each plausible pair of bucket mates from different components, made only in the first bucket that they share."""
     nodes = summarise(members, *fields, places="array_sort(collect_list(struct(bucket, size, largest)))")
+    standing = "slice(places.bucket, 1, before) AS earlier, root = place.largest AS settled"
     listed = nodes.selectExpr("*", "posexplode(places) AS (before, place)").selectExpr(
         "place.bucket",
-        f"struct({', '.join(fields)}, slice(places.bucket, 1, before) AS earlier, root = place.largest AS settled) AS a",
+        f"struct({', '.join(fields)}, {standing}) AS a",
         f"ceil(place.size / {PORTION}) AS portions",
     )
     everyone = listed.selectExpr("bucket", "pmod(xxhash64(a.node), portions) AS portion", "a")

@@ -222,7 +222,8 @@ def _in_page_order(page: Element, left_out: set[Element]) -> Iterator[tuple[Elem
         node, owner, in_link, opens = pending.pop()
         yield node, owner, in_link
         if opens and isinstance(node, Element) and node.children and node not in left_out:
-            inside = node if node.tag in BLOCK_TAGS else owner, in_link or (node.tag == "a" and "href" in node.attributes)
+            is_link = node.tag == "a" and "href" in node.attributes
+            inside = node if node.tag in BLOCK_TAGS else owner, in_link or is_link
             pending += [(node, *inside, False), *((child, *inside, True) for child in reversed(node.children))]
 
 

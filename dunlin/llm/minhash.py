@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dunlin.llm.linking import in_shared_buckets, linked_components, with_both_ends
 from dunlin.llm.scratch import Scratch, stored
-from dunlin.llm.tables import row_key
+from dunlin.llm.tables import boxed_once, row_key
 from dunlin.llm.texts import as_bytes, text_function
 from dunlin.operators.frames import look_up, summarise, with_sql
 
@@ -54,8 +54,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
     Of rows with the same id and text, one stays.
     """
     firsts = _components(docs, shingle_words, similarity).where("key = first.key").select("key").distinct()
-    once = docs.groupBy(row_key().alias("key")).agg(F.first(F.struct("*")).alias("row"))
-    return once.join(firsts, "key", "left_semi").select("row.*")
+    return boxed_once(docs, row_key()).join(firsts, "key", "left_semi").select("row.*")
 
 
 def match_threshold(similarity: float) -> int:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dunlin.errors import InputError
 from dunlin.llm.scratch import stored
-from dunlin.llm.tables import attach, row_key
+from dunlin.llm.tables import attach, boxed_once, row_key
 from dunlin.llm.texts import WHITE_SPACE
 from dunlin.operators.frames import look_up, summarise, with_sql
 from dunlin.operators.ordered import running_totals, with_position
@@ -47,8 +47,9 @@ class Mix:
             raise InputError("The weights, budget, epochs and block size of a mix must be positive")
         self._docs, self._max_epochs, self._block = docs, max_epochs, block_tokens
         sized = docs.select("doc_id", row_key().alias("key"), _source_key(), _token_count().alias("size"))
-        distinct = stored(summarise(sized, *sized.columns, copies="count(*)"))
-        self._sources = self._with_targets(summarise(distinct, "origin", source_size="sum(size * copies)"), weights, budget)
+        self._distinct = distinct = stored(summarise(sized, *sized.columns, copies="count(*)"))
+        sizes = summarise(distinct, "origin", source_size="sum(size * copies)")
+        self._sources = self._with_targets(sizes, weights, budget)
         shuffled = with_sql(distinct, draw=f"xxhash64({seed}, key)", tokens="size * copies")
         in_stream = _with_offsets(shuffled, f"shiftright(draw, {64 - _STRETCH_BITS})", ["draw", "key"], "tokens")
         each_copy = in_stream.selectExpr("*", "explode(sequence(0, copies - 1)) AS copy")
@@ -73,7 +74,7 @@ class Mix:
         return ranked.selectExpr("slot", "origin", "offset AS block")
 
     def pieces(self) -> DataFrame:
-        """What fills each ``slot`` from ``position`` on: ``n_tokens`` of a document from ``first_token``, per ``epoch``."""
+        """What fills each ``slot`` from ``position`` on: ``n_tokens`` of a document from its ``first_token``."""
         uses = self._placed.where("size > 0").selectExpr(
             "*", f"explode(sequence(0, {math.ceil(self._max_epochs) - 1})) AS epoch"
         )
@@ -82,7 +83,8 @@ class Mix:
             "origin", "doc_id", "key", "copy", "size", "epoch", "start", "stop",
             f"explode(sequence(start DIV {self._block}, (stop - 1) DIV {self._block})) AS block",
         )
-        cut = with_sql(blocks, begin=f"greatest(start, block * {self._block})").join(self.schedule(), ["origin", "block"])
+        slotted = blocks.join(self.schedule(), ["origin", "block"])
+        cut = with_sql(slotted, begin=f"greatest(start, block * {self._block})")
         return cut.selectExpr(
             "slot", f"begin % {self._block} AS position", "origin", "doc_id", "key", "copy", "size", "epoch",
             "begin - start AS first_token", f"least(stop, (block + 1) * {self._block}) - begin AS n_tokens",
@@ -97,14 +99,18 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The mixed corpus: a row with all its columns for each use of a document, to be read by ``slot``, ``position``.
+        """The mixed corpus: a document's row for each of its uses, to be read by ``slot`` and ``position``.
 
         Adds these two, ``epoch``, ``size`` and the tokens ``taken``; a text that is taken in part is cut there.
         """
         use = ["origin", "key", "copy", "size", "epoch"]
         uses = summarise(self.pieces(), *use, taken="sum(n_tokens)", at="min(struct(slot, position))")
         findings = uses.selectExpr("struct(origin, key) AS key", "at.slot", "at.position", "epoch", "size", "taken")
-        mixed = attach(self._docs, findings, "inner", key=F.struct(_source_key(), row_key().alias("key")))
+        docs, key = self._docs, F.struct(_source_key(), row_key().alias("key"))
+        if not self._distinct.where("copies > 1").isEmpty():
+            # Each copy of a row has its own uses already, so one row must stand for all.
+            docs = boxed_once(docs, key).select("row.*")
+        mixed = attach(docs, findings, "inner", key)
         words = F.regexp_extract_all("text", F.lit(rf"\G[{WHITE_SPACE}]*+[^{WHITE_SPACE}]+"), 0)
         shortened = F.array_join(F.slice(words, 1, F.col("taken").cast("int")), "")
         return mixed.withColumn("text", F.when(F.col("taken") < F.col("size"), shortened).otherwise(F.col("text")))

@@ -3,8 +3,8 @@ WITH RECURSIVE worded AS (
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest(list_transform(range(1, greatest(len(words), 2)), first -> words[first:first + 1]))
-        AS shingle
+    SELECT DISTINCT doc_id,
+        unnest(list_transform(range(1, greatest(len(words), 2)), lambda n: words[n:n + 1])) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id

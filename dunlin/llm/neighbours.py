@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from dunlin.llm.tables import at_most, thinned
 from dunlin.llm.texts import ranges
 from dunlin.operators.arrays import to_matrix
-from dunlin.operators.frames import small_table, summarise
+from dunlin.operators.frames import small_table, summarise, with_sql
 from dunlin.operators.ordered import top_per_group
 
 CODE_BITS = 64
@@ -112,15 +112,17 @@ def nearest_neighbours(
     shards = math.ceil(row_count * width / components_per_task)
     busy_cores = math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / shards)
     blocks = max(math.ceil(queries.count() * width / components_per_task), busy_cores)
-    in_shards = rows.selectExpr("*", f"pmod(hash(id), {shards}) AS shard", f"explode(sequence(0, {blocks - 1})) AS block")
-    in_blocks = asked.selectExpr("*", f"explode(sequence(0, {shards - 1})) AS shard", f"pmod(hash(id), {blocks}) AS block")
+    one_of, each_of = "pmod(hash(id), {})".format, "explode(sequence(0, {} - 1))".format
+    in_shards = with_sql(rows, shard=one_of(shards), block=each_of(blocks))
+    in_blocks = with_sql(asked, shard=each_of(shards), block=one_of(blocks))
     spread = NormalDist().inv_cdf(recall)
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search_shard(shard, block, encoder, k, spread)
 
     # A stated number of partitions keeps adaptive execution from merging tasks that are small but slow.
-    cells = [side.repartition(2 * shards * blocks, "shard", "block").groupBy("shard", "block") for side in (in_shards, in_blocks)]
+    cell = ["shard", "block"]
+    cells = [side.repartition(2 * shards * blocks, *cell).groupBy(cell) for side in (in_shards, in_blocks)]
     found = cells[0].cogroup(cells[1]).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
     best = summarise(found, "query_id", "vec_id", score="max(score)")
     ranked = top_per_group(best, [F.desc("score"), "vec_id"], ["query_id"], k, "rank")

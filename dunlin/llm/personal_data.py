@@ -22,14 +22,20 @@ EXAMPLE_CHARACTERS = 80
 
 _SPANS = "array<struct<kind string, start bigint, end bigint, by_pattern boolean>>"
 _EXCERPTS_PER_TEXT = 4
+_PLANTED_PER_STEP = 24
+# What may stand just before and just after a planted mention.
+_OPENINGS = (" ", " ", " ", "\n", ": ", " (")
+_CLOSINGS = (" ", " ", ". ", ", ", "\n", ") ")
 # Stands in for the corpus when there is no text to plant examples in.
 _PLAIN_PROSE = "Please write to us, or call the office at any time of the day. We look at all mail."
 
 
-def train_personal_data_tagger(docs: DataFrame, spans: Column | None = None, sample: int = 2000, steps: int = 500) -> Tagger:
+def train_personal_data_tagger(
+    docs: DataFrame, spans: Column | None = None, sample: int = 2000, steps: int = 500
+) -> Tagger:
     """Train on excerpts of at most ``sample`` texts, around their labelled spans and elsewhere.
 
-    ``spans`` is an array of (``kind``, ``start``, ``end``) for each ``text``; by default the patterns supply the labels.
+    ``spans`` is an array of (``kind``, ``start``, ``end``) for each ``text``; by default the patterns label the texts.
     Each excerpt without a span is also used with an invented mention or look-alike planted in it. A text gives at most
     a few short excerpts, so what is gathered is bounded however long the texts are. Without any text, the invented
     mentions alone are learned.
@@ -38,7 +44,8 @@ def train_personal_data_tagger(docs: DataFrame, spans: Column | None = None, sam
     excerpts = text_function(_excerpts, "array<struct<text string, tags binary>>")(*labelled.columns)
     rows = at_most(thinned(labelled, sample / max(docs.count(), 1)).select(excerpts.alias("excerpts")), sample)
     examples = sorted((row.text, bytes(row.tags)) for row in rows.select(F.inline("excerpts")).collect())
-    texts, tags = zip(*examples, *_planted([text for text, tags in examples if not any(tags)] or [_PLAIN_PROSE], 24 * steps))
+    backgrounds = [text for text, tags in examples if not any(tags)] or [_PLAIN_PROSE]
+    texts, tags = zip(*examples, *_planted(backgrounds, _PLANTED_PER_STEP * steps))
     symbols = to_symbols(joined_code_points([text.ljust(EXAMPLE_CHARACTERS, "\n") for text in texts])[0])
     marks = np.frombuffer(b"".join(each.ljust(EXAMPLE_CHARACTERS, b"\0") for each in tags), np.uint8)
     return train_tagger(symbols.reshape(len(texts), -1)[:, :-1], marks.reshape(len(texts), -1), len(KINDS) + 1, steps)
@@ -133,8 +140,9 @@ def _planted(backgrounds: list[str], count: int) -> list[tuple[str, bytes]]:
     chance, examples = random.Random(0), []
     for _ in range(count):
         kind, mention = invented_mention(chance)
-        opening, closing = chance.choice((" ", " ", " ", "\n", ": ", " (")), chance.choice((" ", " ", ". ", ", ", "\n", ") "))
-        before = chance.choice(backgrounds)[: chance.randint(0, max(0, EXAMPLE_CHARACTERS - len(mention) - 4))] + opening
+        opening, closing = chance.choice(_OPENINGS), chance.choice(_CLOSINGS)
+        room = max(0, EXAMPLE_CHARACTERS - len(mention) - 4)
+        before = chance.choice(backgrounds)[: chance.randint(0, room)] + opening
         after = closing + chance.choice(backgrounds) if chance.random() < 0.9 else ""
         text = (before + mention + after)[:EXAMPLE_CHARACTERS]
         examples.append((text, _tags(text, [(kind, len(before), len(before) + len(mention))] if kind else [])))

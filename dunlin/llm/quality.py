@@ -68,7 +68,9 @@ class QualityModel:
         return text_function(lambda texts: self.probabilities(text_statistics(texts)), "double")(text)
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, pooling: float = 0.02, shrinkage: float = 0.1) -> QualityModel:
+def fit_quality_model(
+    docs: DataFrame, labels: DataFrame, pooling: float = 0.02, shrinkage: float = 0.1
+) -> QualityModel:
     """Fit on all documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``. Only sums leave the tasks.
 
     Each class's covariance is drawn towards the pooled one by ``pooling``, and then by ``shrinkage`` towards the

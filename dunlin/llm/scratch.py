@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from dunlin.sources.workspace import fresh_dir
+from dunlin.sources.workspace import fresh_dir, passing_dir
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -24,14 +24,14 @@ class Scratch:
     """A new folder for the tables that one computation needs only while it runs. Leaving the block removes it."""
 
     def __init__(self, spark: SparkSession):
-        self._spark, self._folder, self._numbers = spark, fresh_dir(spark), count()
+        self._passing, self._numbers = passing_dir(spark), count()
 
     def __enter__(self) -> "Scratch":
+        self._folder = self._passing.__enter__()
         return self
 
     def __exit__(self, *error) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._passing.__exit__(*error)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """``rows`` written once and read back."""

@@ -32,6 +32,11 @@ def row_key() -> Column:
     return F.struct(F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash"))
 
 
+def boxed_once(docs: DataFrame, key: Column) -> DataFrame:
+    """For each value of ``key``, one of its rows as the struct ``row``."""
+    return docs.groupBy(key.alias("key")).agg(F.first(F.struct("*")).alias("row"))
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct expression as columns, in place of columns of the same names."""
     holder = _unused_name()

@@ -4,8 +4,8 @@ Tag 0 is "outside". Arrays keep the windows of a batch on their last axis, so th
 operations on long rows, and both directions advance in the same step.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -41,7 +41,8 @@ class Tagger:
             embedding[:, kin] = 0.3 * embedding[:, kin] + random.normal(0, 0.7, (EMBEDDING, 1))
         recurrent = random.normal(0, 0.25, (2, 4 * HIDDEN, HIDDEN + EMBEDDING + 1))
         recurrent[:, HIDDEN : 2 * HIDDEN, -1] = 1
-        weights = embedding, recurrent, random.normal(0, 0.25, (2, tags, HIDDEN)), np.zeros((tags, 1)), np.eye(tags) * 3 - 3
+        readout, transitions = random.normal(0, 0.25, (2, tags, HIDDEN)), 3 * np.eye(tags) - 3
+        weights = embedding, recurrent, readout, np.zeros((tags, 1)), transitions
         return cls(*(array.astype(np.float32) for array in weights))
 
     def spans(self, texts: list[str]) -> list[list[tuple[int, int, int]]]:
@@ -57,8 +58,8 @@ class Tagger:
             path = self.best_path(np.insert(gains[:, first:beyond], 0, 0, axis=0).T)
             text = np.searchsorted(text_starts, first, side="right") - 1
             edges = np.flatnonzero(np.diff(path, prepend=0, append=0)).tolist()
-            offset = int(first - text_starts[text])
-            found[text] += [(path[start], offset + start, offset + end) for start, end in zip(edges, edges[1:]) if path[start]]
+            shift = int(first - text_starts[text])
+            found[text] += [(path[start], shift + start, shift + end) for start, end in pairwise(edges) if path[start]]
         return found
 
     def best_path(self, emissions: np.ndarray) -> list[int]:
@@ -171,7 +172,7 @@ def to_symbols(points: np.ndarray) -> np.ndarray:
 def train_tagger(
     symbols: np.ndarray, tags: np.ndarray, tag_count: int, steps: int, batch: int = 64, rate: float = 0.03
 ) -> Tagger:
-    """Fit to equally long examples (rows of ``symbols`` and ``tags``) with Adam. The same examples give the same fit."""
+    """Fit to equally long examples (rows of ``symbols`` and ``tags``) with Adam, the same way every time."""
     random = np.random.default_rng(0)
     tagger = Tagger.untrained(tag_count, random)
     weights = list(vars(tagger).values())
@@ -193,7 +194,7 @@ def _quarters(gates: np.ndarray) -> list[np.ndarray]:
 
 
 def _contested(best_gains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The stretches that need decoding. Elsewhere the best path is outside, since a span must gain more than nothing."""
+    """The stretches to decode. Elsewhere the best path is outside, since a span must gain more than nothing."""
     totals = np.concatenate([[0], np.cumsum(best_gains, dtype=np.float64)])
     return runs(np.maximum.accumulate(totals[:0:-1])[::-1] > np.minimum.accumulate(totals[:-1]))
 

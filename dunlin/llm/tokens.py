@@ -99,7 +99,7 @@ def attribute_tokens(
     before has ended; those with a null bound are left out.
 
     A token that overlaps several sections goes by ``rule`` to the one with the most of its characters (``overlap``;
-    the earlier on a tie), or to the ``first`` or ``last``. ``n_crossing`` counts tokens that reach beyond their section.
+    the earlier on a tie), or to the ``first`` or ``last``. ``n_crossing`` counts tokens that exceed their section.
     ``n_outside`` counts those that touch none, so it and the sections add up to ``n_tokens``.
 
     A null text is empty, and has no tokens. Every row is counted whole and on its own, whether or not it repeats.
@@ -122,8 +122,9 @@ def attribute_field_tokens(
     values = [F.coalesce(F.col(field).cast("string"), F.lit("")) for field in fields]
     start, sections = F.lit(0), []
     for field, value in zip(fields, values):
-        sections.append(F.struct(F.lit(field).alias("name"), start.alias("start"), (start + F.length(value)).alias("end")))
-        start = start + F.length(value) + len(separator)
+        end = start + F.length(value)
+        sections.append(F.struct(F.lit(field).alias("name"), start.alias("start"), end.alias("end")))
+        start = end + len(separator)
     joined = records.withColumns({"text": F.concat_ws(separator, *values), "sections": F.array(*sections)})
     return attribute_tokens(joined, tokenizer, F.col("sections"), rule)
 

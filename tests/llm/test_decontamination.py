@@ -69,7 +69,7 @@ def benchmark(spark, items):
 def test_hits_in_odd_texts(spark, shard_bytes):
     rows = find_contamination(documents(spark, ROWS), benchmark(spark, ITEMS), shard_bytes=shard_bytes).collect()
     found = [
-        (row.doc_id, row.n_words, row.n_hit, tuple(word for hit in row.hits for word in range(*hit)), tuple(row["items"]))
+        (row.doc_id, row.n_words, row.n_hit, tuple(n for hit in row.hits for n in range(*hit)), tuple(row["items"]))
         for row in rows
     ]
     assert Counter(found) == Counter((doc_id, *by_brute_force(text)) for doc_id, text in ROWS)

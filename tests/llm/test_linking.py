@@ -31,7 +31,8 @@ def test_a_crowded_bucket_costs_few_comparisons_and_loses_no_link(spark):
     def confirm(pairs):
         compared.append(pairs.count())
         alike = F.abs(F.col("node") - F.col("other")) == 7
-        return pairs.where(F.when(F.least("node", "other") >= 100, True).otherwise(alike & (F.least("node", "other") != 70)))
+        lower = F.least("node", "other")
+        return pairs.where((lower >= 100) | (alike & (lower != 70)))
 
     rows = [(bucket, node, node % 13) for node, own in buckets.items() for bucket in own]
     with Scratch(spark) as scratch:

@@ -28,7 +28,8 @@ LAYOUTS = {
     "furniture inside": f'<article><div class="ad">Buy now, pay later</div>{ARTICLE}<form><p>{THIRD}</p></form>'
     f'<ul>{LINKS}</ul><p style="display: none">{THIRD}</p><script>write("</p>{THIRD}")</script></article>',
     "title box": f"<article><header><h1>The title</h1><p>By someone</p></header><div>{ARTICLE[18:]}</div></article>",
-    "in parts": f'<div><h1>The title</h1><div class="part"><p>{FIRST}</p><p>{SECOND}</p></div><div class="advert">Sale</div>'
+    "in parts": f'<div><h1>The title</h1><div class="part"><p>{FIRST}</p><p>{SECOND}</p></div>'
+    '<div class="advert">Sale</div>'
     f'<div class="part"><p>Short.</p></div><div><ul>{LINKS}</ul></div></div>',
     "inside a form": f'<form><div class="menu">{LINKS}</div><div id="content">{ARTICLE}</div></form>',
     "teasers": f'<div class="sidebar"><div class="post">{CHATTER}</div></div><article>{ARTICLE}</article>',

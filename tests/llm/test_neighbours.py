@@ -40,13 +40,15 @@ def test_probing_retrieves_every_code_within_the_radius():
 
 def test_recall_on_the_sample(spark):
     rows = sorted(read_rows(sample_dir("sf0.1"), "embeddings"), key=lambda row: row["vec_id"])
-    assert recall_of(embedding_neighbours(spark, sample_dir("sf0.1")), np.array([row["embedding"] for row in rows])) >= 0.9
+    vectors = np.array([row["embedding"] for row in rows])
+    assert recall_of(embedding_neighbours(spark, sample_dir("sf0.1")), vectors) >= 0.9
 
 
 @pytest.mark.parametrize("width", [8, 200])
 def test_recall_over_several_shards_of_clustered_vectors(spark, width):
     chance = np.random.default_rng(1)
-    vectors = 1 + chance.normal(size=(30, width))[chance.integers(30, size=3000)] + chance.normal(size=(3000, width)) / 2
+    centres = 1 + chance.normal(size=(30, width))
+    vectors = centres[chance.integers(30, size=3000)] + chance.normal(size=(3000, width)) / 2
     table = embeddings(spark, enumerate(vectors * chance.uniform(0.1, 10, (3000, 1))))
     found = nearest_neighbours(table, table.where("vec_id % 50 = 0"), sample=500, components_per_task=1000 * width)
     assert recall_of(found, vectors) >= 0.9

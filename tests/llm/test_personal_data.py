@@ -97,7 +97,8 @@ def test_other_forms_are_added_and_look_alikes_are_not(spark, tagger):
     rows = [*enumerate(texts), *[(None, f"{prose(3, 100_000)} é🙂 ann@example.org")] * 2]
     found = find_personal_data(documents(spark, rows), tagger).orderBy(F.asc_nulls_last("doc_id")).collect()
     spans = [[(span.kind, row.text[span.start : span.end], span.by_pattern) for span in row.spans] for row in found]
-    assert spans == [*([(*form, False)] for form in OTHER_FORMS), [], [], [], *[[("email", "ann@example.org", True)]] * 2]
+    standard = [("email", "ann@example.org", True)]
+    assert spans == [*([(*form, False)] for form in OTHER_FORMS), [], [], [], standard, standard]
     assert find_personal_data(documents(spark, []), tagger).collect() == []
 
 

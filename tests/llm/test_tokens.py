@@ -50,8 +50,9 @@ def test_each_token_falls_to_one_section_by_the_rule(spark, tokenizer, offsets,
     for row in attribute_tokens(docs, tokenizer, F.col("parts"), rule).collect():
         counts, crossing = Counter(), 0
         for start, end in offsets(row.text):
-            shared = {part.name: size for part in row.parts if (size := min(end, part.end) - max(start, part.start)) > 0}
-            choices = {"overlap": sorted(shared, key=lambda name: -shared[name]), "first": shared, "last": reversed(shared)}
+            shared = {name: size for name, low, high in row.parts if (size := min(end, high) - max(start, low)) > 0}
+            by_overlap = sorted(shared, key=lambda name: -shared[name])
+            choices = {"overlap": by_overlap, "first": shared, "last": reversed(shared)}
             owner = next(iter(choices[rule]), None)
             counts[owner] += 1
             crossing += owner is not None and shared[owner] < end - start
