@@ -1,32 +1,31 @@
-"""K-means from many starts at once.
+"""K-means from many starts at once, each of them seeded and iterated on all points.
 
 Spark ML fits one start at a time, each with its own series of passes over the data, which rules out a search over
-thousands of starts. Here every start first converges on a weighted sample of bounded size (a lightweight coreset, after
-Bachem, Lucic and Krause, 2018). The distinct results are then refined together on all points, one pass per iteration
-for all of them, until each is a fixed point of Lloyd's algorithm on the whole table.
+thousands of starts. Here all starts share every pass: the tasks hand on a row for each start, and Spark adds them up.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from dunlin.errors import InputError
-from dunlin.functions.common import uniform_draw
-from dunlin.functions.vectors import squared_distance, vector_mean, vector_sum
+from dunlin.functions.vectors import vector_sum
 from dunlin.operators.arrays import from_matrix, send_with_tasks, squared_distances, to_matrix
-from dunlin.operators.frames import with_sql
 
-SAMPLE_POINTS = 4096
 MAX_ITERATIONS = 300
 
 # A start has converged when moving its centres would lower its inertia by less than this share.
 TOLERANCE = 1e-5
 
+# Every iteration pays for every task, so tasks with fewer pairs of point and start than this are merged.
+MIN_ASSIGNMENTS_PER_TASK = 500_000
+
 
 class Search(NamedTuple):
     """The best of ``n_init`` starts for ``k`` groups; ``init`` is ``k-means++`` or ``random``."""
@@ -43,16 +42,32 @@ class Solution(NamedTuple):
     inertia: float
 
 
+class _Draw(NamedTuple):
+    """The centres so far of one start, how it picks the next, and the number that makes its luck its own."""
+
+    centres: np.ndarray
+    init: str
+    number: int
+
+
 def best_solutions(points: DataFrame, key: str, searches: Sequence[Search], seed: int) -> list[Solution]:
     """For each search, its solution with the lowest inertia, on a pinned table of ``key`` and ``vector``.
 
-    Searches that differ only in their number of starts share the starts that they have in common.
+    Searches that differ only in their number of starts share the starts that they have in common, and a start for more
+    groups begins with the centres of that for fewer. There are never more groups than distinct points.
     """
+    count, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
+    if not count:
+        raise InputError("There are no points to cluster")
     starts = sorted({(k, init, number) for k, init, n_init in searches for number in range(n_init)})
-    rough = _converge_on_sample(points, key, starts, seed)
-    distinct = {centres.round(9).tobytes(): centres for centres in rough}
-    refined = dict(zip(distinct, _refine(points, list(distinct.values()))))
-    ends = {start: refined[centres.round(9).tobytes()] for start, centres in zip(starts, rough)}
+    lucky = points.select("vector", F.xxhash64(key, F.lit(seed)).alias("luck"))
+    lucky = lucky.coalesce(math.ceil(count * len(starts) / MIN_ASSIGNMENTS_PER_TASK))
+
+    draws = [_Draw(np.empty((0, width)), *chain) for chain in sorted({start[1:] for start in starts})]
+    for _ in range(max(search.k for search in searches)):
+        draws = _with_next_centre(lucky, draws)
+    seeds = {(draw.init, draw.number): draw.centres for draw in draws}
+    ends = dict(zip(starts, _converged(lucky, [seeds[init, number][:k] for k, init, number in starts])))
     # Inertias are compared at ten digits, so that the order of floating-point sums cannot decide between equals.
     return [
         min((ends[k, init, number] for number in range(n_init)), key=lambda found: float(f"{found.inertia:.9e}"))
@@ -73,104 +88,86 @@ def with_nearest(points: DataFrame, solutions: Sequence[Solution]) -> DataFrame:
     return points.mapInArrow(label, StructType([*points.schema, StructField("labels", ArrayType(LongType()))]))
 
 
-def _weighted_sample(points: DataFrame, key: str, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Half of a point's chance grows with its distance from the mean, so that outliers are not missed."""
-    if points.isEmpty():
-        raise InputError("There are no points to cluster")
-    mean = points.agg(vector_mean("vector")).first()[0]
-    reaching = with_sql(points.withColumn("mean", F.lit(np.array(mean))), reach=squared_distance("vector", "mean"))
-    count, total = reaching.agg(F.count("*"), F.sum("reach")).first()
-    weighed = with_sql(reaching, chance=f"least({SAMPLE_POINTS / 2}D * (1D / {count} + reach / {total or 1}D), 1)")
-    sample = sorted(weighed.where(f"{uniform_draw(key, seed)} < chance").select(key, "vector", "chance").collect())
-    return np.array([row.vector for row in sample]), 1 / np.array([row.chance for row in sample])
-
-
-def _converge_on_sample(points: DataFrame, key: str, starts: Sequence[tuple], seed: int) -> list[np.ndarray]:
-    spark = points.sparkSession
-    shared = spark.sparkContext.broadcast(_weighted_sample(points, key, seed))
+def _with_next_centre(points: DataFrame, draws: list[_Draw]) -> list[_Draw]:
+    winners = _shared_pass(points, draws, _first_arrival, F.min("result"))
+    return [
+        draw._replace(centres=np.vstack([draw.centres, winner[1:]])) if np.isfinite(winner[0]) else draw
+        for draw, winner in zip(draws, winners)
+    ]
 
-    def converge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors, weights = shared.value
-        for batch in batches:
-            for index in batch["id"].to_pylist():
-                k, init, number = starts[index]
-                first = _first_centres(vectors, weights, k, init, np.random.default_rng([seed, k, number]))
-                yield pa.record_batch({"id": [index], "centres": [_lloyd(vectors, weights, first).tolist()]})
 
-    tasks = min(len(starts), 4 * spark.sparkContext.defaultParallelism)
-    found = spark.range(len(starts), numPartitions=tasks).mapInArrow(
-        converge, "id bigint, centres array<array<double>>"
-    )
-    return [np.array(sorted(centres)) for _, centres in sorted(found.collect())]
+def _first_arrival(vectors: np.ndarray, luck: np.ndarray, draw: _Draw) -> np.ndarray:
+    """A weighted draw as a race: each point arrives after an exponential time over its odds. Gives time and point."""
+    race = draw.number << 20 | len(draw.centres)
+    mixed = (luck.view(np.uint64) | 1) * np.uint64(pow(0x9E3779B97F4A7C15, race, 2**64))
+    times = -np.log(((mixed >> 12) + 0.5) * 2.0**-52)
+    if len(draw.centres):
+        remoteness = squared_distances(draw.centres, vectors).min(axis=0)
+        odds = remoteness if draw.init == "k-means++" else 1
+        times = np.divide(times, odds, out=np.full_like(times, np.inf), where=remoteness > 1e-9)
+    return np.append(times.min(), vectors[times.argmin()])
 
 
-def _refine(points: DataFrame, rough: list[np.ndarray]) -> list[Solution]:
-    moving, solutions = dict(enumerate(rough)), {}
+def _converged(points: DataFrame, seeds: list[np.ndarray]) -> list[Solution]:
+    """Lloyd's algorithm from each of the seeds. Starts that have run into each other are computed once."""
+    moving, solutions = dict(enumerate(seeds)), {}
     for _ in range(MAX_ITERATIONS):
-        for index, totals in _totals_over(points, moving).items():
-            centres = moving.pop(index)
-            means, inertia, settled = _recentre(centres, totals)
-            solutions[index] = Solution(centres, inertia)
-            if not settled:
-                moving[index] = means
+        moving = {start: centres[np.lexsort(centres.round(9).T[::-1])] for start, centres in moving.items()}
+        names = {start: centres.round(9).tobytes() for start, centres in moving.items()}
+        distinct = {name: moving[start] for start, name in names.items()}
+        totals = _shared_pass(points, list(distinct.values()), _group_totals, vector_sum("result"))
+        steps = dict(zip(distinct, map(_recentre, distinct.values(), totals)))
+        moving, emptied = {}, {}
+        for start, name in names.items():
+            means, inertia, settled = steps[name]
+            solutions[start] = Solution(distinct[name], inertia)
+            if len(means) < len(distinct[name]):
+                emptied[start] = _Draw(means, "k-means++", start)
+            elif not settled:
+                moving[start] = means
+        if emptied:
+            moving |= zip(emptied, (draw.centres for draw in _refilled(points, emptied, seeds)))
         if not moving:
             break
-    return [solutions[index] for index in range(len(rough))]
-
-
-def _totals_over(points: DataFrame, candidates: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    """One pass over all points for all candidates. Each task hands on one row of totals per candidate."""
-    shared = points.sparkSession.sparkContext.broadcast(candidates)
+    return [solutions[start] for start in range(len(seeds))]
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
-        for batch in batches:
-            vectors = to_matrix(batch["vector"])
-            for index, centres in shared.value.items():
-                totals[index] = totals.get(index, 0) + _totals(vectors, np.ones(len(vectors)), centres).ravel()
-        if totals:
-            yield pa.record_batch({"id": list(totals), "totals": list(totals.values())})
 
-    partial = points.select("vector").mapInArrow(add_up, "id bigint, totals array<double>")
-    summed = partial.groupBy("id").agg(vector_sum("totals")).collect()
-    shared.destroy()
-    return {index: np.reshape(totals, (len(candidates[index]), -1)) for index, totals in summed}
+def _refilled(points: DataFrame, draws: dict[int, _Draw], seeds: list[np.ndarray]) -> list[_Draw]:
+    """Draw new centres in place of those that lost all their points."""
+    filled = list(draws.values())
+    for _ in range(max(len(seeds[start]) - len(draw.centres) for start, draw in draws.items())):
+        filled = _with_next_centre(points, filled)
+    return [draw._replace(centres=draw.centres[: len(seeds[start])]) for start, draw in zip(draws, filled)]
 
 
-def _totals(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Per centre, over the points nearest to it: their weight, their squared distances to it, and their sum."""
+def _group_totals(vectors: np.ndarray, _: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per centre, over the points nearest to it: their number, their squared distances to it, and their sum."""
     distances = squared_distances(centres, vectors)
-    members = (distances.argmin(axis=0) == np.arange(len(centres))[:, None]) * weights
-    return np.column_stack([members.sum(axis=1), members @ distances.min(axis=0), members @ vectors])
+    members = (distances.argmin(axis=0) == np.arange(len(centres))[:, None]).astype(float)
+    return np.column_stack([members.sum(axis=1), members @ distances.min(axis=0), members @ vectors]).ravel()
 
 
 def _recentre(centres: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, float, bool]:
-    """The groups' means, the inertia about them, and whether they lie practically on the centres."""
-    sizes, cost, sums = totals[:, :1], totals[:, 1].sum(), totals[:, 2:]
-    means = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0.5)
-    gain = (sizes * (means - centres) ** 2).sum()
-    return means, max(float(cost - gain), 0.0), gain <= TOLERANCE * cost + 1e-12
+    """The means of the groups that have points, the inertia about them, and whether they practically did not move."""
+    totals = totals.reshape(len(centres), -1)
+    has_points = totals[:, 0] > 0.5
+    sizes, cost, sums = totals[has_points, :1], totals[:, 1].sum(), totals[has_points, 2:]
+    gain = (sizes * (sums / sizes - centres[has_points]) ** 2).sum()
+    return sums / sizes, max(float(cost - gain), 0.0), gain <= TOLERANCE * cost + 1e-12
 
 
-def _first_centres(vectors: np.ndarray, weights: np.ndarray, k: int, init: str, rng: np.random.Generator) -> np.ndarray:
-    chosen = [vectors[rng.choice(len(vectors), p=weights / weights.sum())]]
-    while len(chosen) < k:
-        remoteness = squared_distances(np.array(chosen), vectors).min(axis=0)
-        odds = weights * (remoteness if init == "k-means++" else remoteness > 1e-9)
-        chosen.append(vectors[rng.choice(len(vectors), p=odds / odds.sum())] if odds.any() else chosen[0])
-    return np.array(chosen)
+def _shared_pass(points: DataFrame, questions: list, answer: Callable, combined: Column) -> list[np.ndarray]:
+    """One pass over all points: ``answer`` gives an array per batch and question, which Spark combines."""
 
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors, luck = to_matrix(batch["vector"]), batch["luck"].to_numpy()
+            results = [answer(vectors, luck, question) for question in questions]
+            yield pa.record_batch({"question": np.arange(len(questions)), "result": results})
 
-def _lloyd(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(MAX_ITERATIONS):
-        totals = _totals(vectors, weights, centres)
-        centres, _, settled = _recentre(centres, totals)
-        if not totals[:, 0].all():
-            # A centre that lost all its points moves to the point that is served worst.
-            centres[totals[:, 0].argmin()] = vectors[squared_distances(centres, vectors).min(axis=0).argmax()]
-        elif settled:
-            break
-    return centres
+    partial = points.mapInArrow(on_batches, "question bigint, result array<double>")
+    results = partial.groupBy("question").agg(combined.alias("result")).toArrow().sort_by("question")
+    return list(results["result"].to_numpy())
 
 
 send_with_tasks(__name__)

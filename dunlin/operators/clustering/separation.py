@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dunlin.functions.vectors import squared_distance, vector_mean
 from dunlin.operators.arrays import in_slices, send_with_tasks, squared_distances, to_matrix
-from dunlin.operators.clustering.silhouette import PROBES, mean_silhouettes
+from dunlin.operators.clustering.silhouette import CELLS, mean_silhouettes
 from dunlin.operators.frames import small_table, spread, stack, summarise, together, with_sql
 from dunlin.sources.workspace import pin
 
@@ -29,9 +29,9 @@ _CENSUS = "run int, n_members bigint, n_clusters bigint, min_size bigint, max_si
 
 
 def separation(
-    labelled: DataFrame, key: str, runs: int, probes: int = PROBES, centres_per_page: int = CENTRES_PER_PAGE
+    labelled: DataFrame, key: str, runs: int, cells: int = CELLS, centres_per_page: int = CENTRES_PER_PAGE
 ) -> DataFrame:
-    """One row per ``run``: its members and clusters, the extreme cluster sizes, and the three indices.
+    """One row per ``run``: its members and clusters, the extreme cluster sizes, the indices and ``silhouette_error``.
 
     Noise is left out. The indices are null unless there are several clusters and more members than clusters.
     """
@@ -51,14 +51,14 @@ def separation(
     census = small_table(spark, (found.get(run, (run, 0, 0, 0, 0, None)) for run in range(runs)), _CENSUS)
     judged = {run: row.n_members for run, row in found.items() if 1 < row.n_clusters < row.n_members}
     if not judged:
-        return with_sql(census, **dict.fromkeys(INDICES, "double(NULL)")).drop("overall")
+        return with_sql(census, **dict.fromkeys((*INDICES, "silhouette_error"), "double(NULL)")).drop("overall")
 
     pages = math.ceil(sum(row.n_clusters for row in found.values()) / centres_per_page)
     placed = members.join(F.broadcast(centres) if pages == 1 else centres, ["run", "cluster"])
     by_centres, by_distances = together(
         spark,
         lambda: _centre_indices(placed, centres, census, pages),
-        lambda: mean_silhouettes(labelled, placed, key, judged, probes),
+        lambda: mean_silhouettes(labelled, placed, key, judged, cells),
     )
     return census.drop("overall").join(by_distances.join(by_centres, "run"), "run", "left")
 
