@@ -20,9 +20,10 @@ PROBABILITIES = tuple(PROBABILITY_OF.values())
 # The weight of each late class in the priority score.
 SEVERITY = {"+30": 0.4, "+60": 0.7, "+90": 1.0}
 
-# The scores from which the three upper priority bands start, and the names of all four bands.
+# The scores from which the three upper priority bands start, then the name of each of the four and how soon to act.
 BAND_FLOORS = (80, 60, 40)
 PRIORITY_LEVELS = ("Critica", "Alta", "Media", "Baja")
+PRIORITY_HINTS = ("Atender hoy", "Atender esta semana", "Atender si hay tiempo", "Solo vigilar")
 UNSCORED = "sin_score"
 
 # What remains of the late probabilities when, before the due date, the last contact had this result.
@@ -62,12 +63,13 @@ def highest_score_first() -> Column:
     return 0.0 - F.coalesce("priority_score_0_100", F.lit(0.0))
 
 
-def adjust_before_due(rows: DataFrame) -> DataFrame:
+def adjust_before_due(rows: DataFrame, is_raw: str = "true") -> DataFrame:
     """Trust a client who confirmed or promised payment before the due date, and add the ``factor`` applied.
 
-    The late probabilities shrink by the factor, and paying on time gains what they lose.
+    The late probabilities shrink by the factor, and paying on time gains what they lose. Rows on which the SQL
+    condition ``is_raw`` fails were adjusted before, and stay as they are.
     """
-    in_good_standing = F.expr("coalesce(dias_mora_observable, 0) <= 0 AND tiene_disputa_activa = 0")
+    in_good_standing = F.expr(f"{is_raw} AND coalesce(dias_mora_observable, 0) <= 0 AND tiene_disputa_activa = 0")
     by_code = {f"cod_{RESULT_CODES[result]}": factor for result, factor in PRE_DUE_FACTORS.items()}
     factor = F.when(in_good_standing, translate(F.col("ultimo_resultado_enc"), by_code, 1.0)).otherwise(1.0)
     adjusted = {name: F.expr(f"{name} * factor") for name in _LATE}

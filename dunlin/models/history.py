@@ -1,15 +1,31 @@
-"""The append-only log of predictions: reading it as of a day, judging it, and adding to it."""
+"""The one log of all predictions: reading it as of a day, judging it, and adding to it."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.functions.cutoff import has_valid_class
 from dunlin.functions.scores import PROBABILITIES, with_scores
-from dunlin.operators.frames import summarise, with_sql
+from dunlin.operators.frames import look_up, stack, summarise, with_sql
 from dunlin.operators.ordered import last_per_group, with_position
-from dunlin.sources.tables import conform
+from dunlin.sources.store import Release, Store
+from dunlin.sources.tables import read_tables
+from dunlin.sources.workspace import pin
+
+HISTORY = "predicciones_factura"
+
+# Where a prediction came from. Only imported ones hold raw probabilities; the scoring jobs store adjusted ones.
+IMPORTED, BY_BATCH, BY_EVENT, ON_DEMAND = "historico", "lote", "evento", "demanda"
+
+_MONTH = "mes_corte"
+_WHEN_IMPORTED = {
+    "origen": f"'{IMPORTED}'",
+    "solicitud_id": "bigint(NULL)",
+    _MONTH: "year(fecha_corte) * 100 + month(fecha_corte)",
+}
+# Sums taken in another order move a probability in its last digits only.
+_SAME_PROBABILITY = 1e-9
 
 
 def standing_predictions(predictions: DataFrame) -> DataFrame:
@@ -36,9 +52,71 @@ def judged_predictions(predictions: DataFrame, invoices: DataFrame) -> DataFrame
     return with_scores(standing.join(outcomes, "factura_id").where("fecha_pago_real > fecha_corte"))
 
 
-def as_log_entries(scored: DataFrame, model_version: str, log: DataFrame) -> DataFrame:
-    """Pinned scored invoices as rows to append to ``log``, with ids above all that it holds."""
-    highest = log.agg(F.max("prediccion_id")).first()[0] or 0
-    numbered = with_position(scored, ["factura_id"]).withColumn("modelo_version", F.lit(model_version))
-    entries = with_sql(numbered, prediccion_id=f"posicion + {highest}", created_at="current_timestamp()")
-    return conform(entries, "predicciones_factura")
+def read_history(spark: SparkSession, data_dir: str, newer: Store | None = None) -> DataFrame:
+    """The log with each row's ``origen``, and the ``solicitud_id`` of the request that asked for it."""
+    (rows,) = read_tables(spark, data_dir, HISTORY, newer=newer, optional=list(_WHEN_IMPORTED))
+    return with_sql(rows, **{name: name if name in rows.columns else value for name, value in _WHEN_IMPORTED.items()})
+
+
+def new_predictions(scored: DataFrame, origin: str, model_version: str | None = None) -> DataFrame:
+    """Scored invoices as the log takes them. Without ``model_version`` they carry their own, and a ``solicitud_id``."""
+    if model_version:
+        scored = scored.withColumns({"modelo_version": F.lit(model_version), "solicitud_id": F.expr("bigint(NULL)")})
+    described = ("factura_id", "cliente_id", "fecha_corte", "modelo_version", *PROBABILITIES, "solicitud_id")
+    return scored.select(*described, F.lit(origin).alias("origen"))
+
+
+class History:
+    """The log that an output location keeps, at first a copy of the given one, less the ``outdated`` invoices' rows.
+
+    It is laid out by the month of the cut, so that a deletion rewrites only the months that it touches, and a reader of
+    one day skips the other months' files by their statistics.
+    """
+
+    def __init__(self, data_dir: str, store: Store, outdated: DataFrame | None = None):
+        self.rows = self._stored = read_history(store.spark, data_dir, store)
+        self._is_laid_out = HISTORY in store and _MONTH in store.entries[HISTORY]["columns"]
+        self._outdated = None if outdated is None else outdated.select("factura_id").distinct()
+        if outdated is not None:
+            standing = look_up(self._stored, self._outdated, "factura_id", how="left_anti")
+            self.rows = standing.select(self._stored.columns)
+
+    def unrecorded(self, batch: DataFrame, cut: date) -> DataFrame:
+        """Those of a batch's ``new_predictions`` that differ from the last batch score logged for their invoice."""
+        logged = standing_predictions(self.rows.where((F.col("fecha_corte") == cut) & (F.col("origen") == BY_BATCH)))
+        paired = batch.join(logged.selectExpr("factura_id", "struct(*) AS logged"), "factura_id", "left")
+        equal = " AND ".join(f"abs({name} - logged.{name}) < {_SAME_PROBABILITY}" for name in PROBABILITIES)
+        return paired.where(f"(modelo_version = logged.modelo_version AND {equal}) IS NOT TRUE").drop("logged")
+
+    def numbered(self, added: DataFrame) -> DataFrame:
+        """``new_predictions`` as rows of the log, with ids above all that it holds: batches first, then by request."""
+        highest = self._stored.agg(F.max("prediccion_id")).first()[0] or 0
+        entries = with_sql(
+            with_position(pin(added), ["solicitud_id", "fecha_corte", "factura_id"]),
+            prediccion_id=f"posicion + {highest}",
+            created_at="current_timestamp()",
+            **{_MONTH: _WHEN_IMPORTED[_MONTH]},
+        )
+        return entries.select(self._stored.columns)
+
+    def save(self, release: Release, added: DataFrame | None = None) -> None:
+        """Publish the deletions, and append the ``new_predictions`` that are ``added``."""
+        months, rows = None, self.rows
+        if self._is_laid_out:
+            months = self._outdated_months()
+            rows = rows.where(F.col(_MONTH).isin(months))
+        if added is not None:
+            rows = stack(rows, self.numbered(added))
+        if added is not None or months != []:
+            release.replace_parts(HISTORY, rows, _MONTH, months)
+
+    @staticmethod
+    def rewrite(release: Release, rows: DataFrame) -> None:
+        """Publish these rows as the whole log."""
+        release.replace_parts(HISTORY, rows, _MONTH)
+
+    def _outdated_months(self) -> list[int]:
+        if self._outdated is None:
+            return []
+        stale = look_up(self._stored, self._outdated, "factura_id", how="left_semi")
+        return [month for (month,) in stale.select(_MONTH).distinct().collect()]

@@ -24,7 +24,9 @@ from dunlin.plans.features.training import publish_feature_table
 from dunlin.plans.preparation.predictors import publish_prepared
 from dunlin.plans.segmentation.grouping import publish_segments
 from dunlin.sources.ledger import Ledger
+from dunlin.sources.schemas import LEDGER_IDS
 from dunlin.sources.store import Store
+from dunlin.sources.tables import table_signature
 from dunlin.sources.workspace import fresh_dir, pin
 
 
@@ -33,7 +35,8 @@ def ledger_to_queue_refresh(
 ) -> DataFrame:
     """Build features, prepare them, segment clients, train a model and score the active invoices, all as of the cut.
 
-    Each phase publishes to its own folder under ``output_dir``. A restart skips the phases that finished.
+    Each phase publishes to its own folder under ``output_dir``. A restart skips the phases that finished, unless
+    the ledger has changed since.
     """
     refresh = Refresh(spark, data_dir, output_dir or fresh_dir(spark), cut)
     for independent in (["features"], ["preparation"], ["segmentation", "training"], ["scoring"]):
@@ -81,7 +84,8 @@ class Refresh:
 
     def _inputs(self, phase: str) -> dict:
         earlier = {name: self.store(name).version for name in PHASES[phase][1]}
-        return {"ledger": str(self.data_dir), "cut": str(self.cut), **earlier}
+        ledger = [table_signature(self.spark, self.data_dir, name) for name in LEDGER_IDS]
+        return {"ledger": ledger, "cut": str(self.cut), **earlier}
 
 
 def _features(refresh: Refresh, store: Store) -> DataFrame:

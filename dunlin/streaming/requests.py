@@ -15,6 +15,7 @@ from dunlin.functions.scores import PROBABILITIES
 from dunlin.ledger.records import CONTACT_PREFIX, PROMISE_PREFIX, judge_contacts, judge_promises_alone
 from dunlin.ledger.replay import addressed, replay
 from dunlin.ledger.rules import CHANGES, IS_ACCEPTED
+from dunlin.models.history import BY_EVENT, History, new_predictions
 from dunlin.models.registry import production_model
 from dunlin.operators.frames import stack, summarise, with_sql
 from dunlin.sources.ledger import Ledger
@@ -95,10 +96,12 @@ def stream_event_rescoring(
     output_dir: str | None = None,
     model_dir: str | None = None,
     files_per_batch: int | None = None,
+    to_history: bool = True,
 ) -> DataFrame:
     """Rescore an invoice as soon as a contact or promise for it is accepted, as of that event's day.
 
     Features see the ledger plus the accepted events that have arrived so far. Only the touched invoices are scored.
+    With ``to_history`` the scores also enter the prediction history that the queues read.
     """
     kinds = ("crear_gestion", "crear_promesa")
     model = production_model(spark, data_dir, model_dir)
@@ -123,9 +126,13 @@ def stream_event_rescoring(
             contacts=stack(ledger.contacts, release.read("streamed_contacts")),
             promises=stack(ledger.promises, release.read("streamed_promises")),
         )
-        scored = model.recommend(live_features(wanted, current.around(wanted))).select(*key, *results, *PROBABILITIES)
+        scored = model.recommend(live_features(wanted, current.around(wanted)))
         stamp = {"modelo_version": F.lit(model.version), "created_at": F.now()}
-        release.append("event_predictions", triggers.join(scored, key).withColumns(stamp))
+        verdicts = scored.select(*key, "cliente_id", *results, *PROBABILITIES)
+        answers = pin(triggers.join(verdicts, key).withColumns(stamp))
+        release.append("event_predictions", answers)
+        if to_history:
+            History(data_dir, store).save(release, new_predictions(answers, BY_EVENT))
 
     requests = distinct_requests(stream_table(spark, data_dir, "solicitudes", files_per_batch), *kinds)
     drain(requests, store, "event_rescoring", rescore)
