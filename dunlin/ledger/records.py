@@ -3,16 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dunlin.catalogs import PROMISE_RESULT
+from dunlin.catalogs import PROMISE_RESULT, PROMISE_STATES
+from dunlin.errors import DataQualityError
+from dunlin.functions.common import sql_list
 from dunlin.ledger.replay import GENERATED_INVOICE_PREFIX
 from dunlin.ledger.rules import CHANGES, IS_ACCEPTED, outcome_of, with_invoice, with_request
 from dunlin.operators.frames import look_up, narrowed, stack, summarise, with_sql
-from dunlin.operators.ordered import with_position
+from dunlin.operators.ordered import running_totals, with_position
 from dunlin.sources.workspace import pin
 
 CONTACT_PREFIX = "GESAPP"
 PROMISE_PREFIX = "PROAPP"
 
+# The columns of a contact that its request supplies.
+CONTACT_FIELDS = ("fecha_gestion", "canal", "contacto_exitoso", "resultado", "motivo_no_pago", "observacion")
+
+# What a payment dated ``paid_on`` and ``booked_at`` does to an active promise.
+SETTLEMENT = {
+    "se_cumplio": "paid_on <= fecha_compromiso",
+    "estado_promesa": "if(paid_on <= fecha_compromiso, 'cumplida', 'incumplida')",
+    "updated_at": "booked_at",
+}
+
 _INVOICE_CHECKS = CHANGES["crear_factura"].checks | {"duplicate_id": "taken"}
 _PROMISE_CHECKS = {
     "unknown_contact": "contact IS NULL",
@@ -20,20 +32,28 @@ _PROMISE_CHECKS = {
     "duplicate": "taken",
     "bad_date": "request.fecha_compromiso < contact.fecha_gestion",
 }
+_PROMISE_UPDATE_CHECKS = {
+    "unknown_promise": "promise_known IS NULL OR entered_by > solicitud_id",
+    "bad_state": f"request.estado_promesa NOT IN {sql_list(PROMISE_STATES)}",
+}
 
 
-def with_serial_id(judged: DataFrame, prefix: str, existing: int) -> DataFrame:
-    """Give the accepted among pinned requests, in order, a ``serial_id`` that continues after ``existing`` rows."""
+def with_serial_id(judged: DataFrame, prefix: str, table: DataFrame, key: str) -> DataFrame:
+    """Give the accepted among pinned requests, in order, a ``key`` that continues after the rows of ``table``. Pinned.
+
+    Stops if ``table`` already holds such an id, which can happen only if it was numbered in another way.
+    """
     numbered = with_position(judged.where(IS_ACCEPTED), ["solicitud_id"])
-    accepted = numbered.selectExpr(
-        *judged.columns, f"format_string('{prefix}%06d', posicion + {existing}) AS serial_id"
-    )
-    return stack(accepted, judged.where(f"NOT {IS_ACCEPTED}"))
+    serial = _serial(prefix, f"posicion + {table.count()}")
+    accepted = numbered.selectExpr(*judged.columns, f"{serial} AS {key}")
+    named = pin(stack(accepted, judged.where(f"NOT {IS_ACCEPTED}")))
+    if clash := table.where(F.col(key).startswith(prefix)).join(named, key, "left_semi").first():
+        raise DataQualityError(f"The next {key}, {clash[key]}, is already in use")
+    return named
 
 
 def judge_contacts(requests: DataFrame, invoices: DataFrame) -> DataFrame:
     """Each contact request with its ``outcome``, and the columns of the contact that it would add, all but the id."""
-    sent = ("fecha_gestion", "canal", "contacto_exitoso", "resultado", "motivo_no_pago", "observacion")
     return with_invoice(requests, invoices).selectExpr(
         "solicitud_id",
         "request",
@@ -41,7 +61,7 @@ def judge_contacts(requests: DataFrame, invoices: DataFrame) -> DataFrame:
         "factura_id",
         "invoice.cliente_id",
         f"{outcome_of(CHANGES['crear_gestion'].checks)} AS outcome",
-        *(f"request.{name}" for name in sent),
+        *(f"request.{name}" for name in CONTACT_FIELDS),
         "greatest(datediff(request.fecha_gestion, invoice.fecha_vencimiento), 0) AS dias_mora_en_gestion",
         "enviada_at AS created_at",
     )
@@ -76,27 +96,59 @@ def judge_promises(requests: DataFrame, contacts: DataFrame, promises: DataFrame
     return _after_claims(alone, alone.where(IS_ACCEPTED), "gestion_id", _PROMISE_CHECKS)
 
 
+def judge_promise_updates(requests: DataFrame, promises: DataFrame) -> DataFrame:
+    """Each update with its ``outcome`` and what it sets. It cannot see a promise ``entered_by`` a later request."""
+    entered_by = "entered_by" if "entered_by" in promises.columns else "bigint(NULL) AS entered_by"
+    known = promises.selectExpr("promesa_id AS recurso_id", "true AS promise_known", entered_by)
+    return look_up(with_request(requests), known, "recurso_id").selectExpr(
+        "solicitud_id",
+        f"{outcome_of(_PROMISE_UPDATE_CHECKS)} AS outcome",
+        "recurso_id AS promesa_id",
+        "body.estado_promesa",
+        "coalesce(body.se_cumplio, body.estado_promesa = 'cumplida') AS se_cumplio",
+        "enviada_at AS updated_at",
+    )
+
+
 def judge_invoices(requests: DataFrame, invoices: DataFrame, clients: DataFrame) -> DataFrame:
     """Each creation request with its ``outcome``, and in ``request.target`` the id that it sent or is given. Pinned.
 
-    A sent id may equal one generated for an earlier request. Refusing it renumbers the later ones, so in that rare case
-    the judgement is repeated until the generated ids that clash stay the same.
+    An id is refused if it is taken, whether it was sent or generated. Refusing one renumbers the later requests, so in
+    that rare case the judgement is repeated until it stays the same.
     """
     alone = pin(_judge_invoices_alone(requests, invoices, clients))
+    sent = alone.where(f"{IS_ACCEPTED} AND target IS NOT NULL")
+    judged = pin(_after_claims(with_sql(alone, in_ledger="taken"), sent, "target", _INVOICE_CHECKS))
     existing = invoices.count()
-    sent = alone.where(f"{IS_ACCEPTED} AND target IS NOT NULL").select("target", "solicitud_id")
-    lookalikes = alone.where(f"target LIKE '{GENERATED_INVOICE_PREFIX}%'")
-    clashes = sent.limit(0)
+    lookalikes = invoices.where(F.col("factura_id").startswith(GENERATED_INVOICE_PREFIX))
     while True:
-        judged = pin(_after_claims(alone, stack(sent, clashes), "target", _INVOICE_CHECKS))
-        numbered = pin(with_serial_id(judged, GENERATED_INVOICE_PREFIX, existing))
-        if lookalikes.isEmpty():
-            break
-        generated = numbered.where("target IS NULL").selectExpr("serial_id AS target", "solicitud_id")
-        earlier, clashes = clashes, pin(generated.join(lookalikes, "target", "left_semi"))
-        if stack(earlier.exceptAll(clashes), clashes.exceptAll(earlier)).isEmpty():
-            break
-    return numbered.withColumn("request", F.col("request").withField("target", F.coalesce("target", "serial_id")))
+        judged = pin(_judged_with_generated_ids(judged, existing, lookalikes))
+        if judged.where(f"was_accepted != ({IS_ACCEPTED})").isEmpty():
+            return judged.withColumn("request", F.col("request").withField("target", F.col("wanted")))
+
+
+def _judged_with_generated_ids(judged: DataFrame, existing: int, lookalikes: DataFrame) -> DataFrame:
+    """Judge every request again, taking the present verdicts on the requests before it for granted."""
+    verdicts = judged.selectExpr("solicitud_id", "request", "target", "in_ledger", f"{IS_ACCEPTED} AS was_accepted")
+    counts = {"accepted": F.expr("int(was_accepted)"), "named": F.expr("int(was_accepted AND target IS NOT NULL)")}
+    generated = _serial(GENERATED_INVOICE_PREFIX, f"{existing} + accepted + int(NOT was_accepted)")
+    counted = running_totals(verdicts, [], ["solicitud_id"], **counts)
+    wanting = pin(with_sql(counted, wanted=f"coalesce(target, {generated})"))
+    claims = summarise(wanting.where("was_accepted"), "wanted", claimed_by="min(solicitud_id)")
+    stored = lookalikes.selectExpr("factura_id AS wanted", "true AS is_stored")
+    checked = with_sql(
+        look_up(look_up(wanting, claims, "wanted"), stored, "wanted"),
+        taken="in_ledger OR is_stored OR claimed_by < solicitud_id",
+    )
+    # A refusal does not advance the number, so generated ids stay taken until a request with its own id is accepted.
+    stalls = summarise(checked.where("taken AND target IS NULL"), "named", stalled_from="min(solicitud_id)")
+    is_stalled = "target IS NULL AND solicitud_id > stalled_from"
+    stalled = with_sql(look_up(checked, stalls, "named"), taken=f"taken OR ({is_stalled})")
+    return with_sql(stalled, outcome=outcome_of(_INVOICE_CHECKS))
+
+
+def _serial(prefix: str, number: str) -> str:
+    return f"format_string('{prefix}%06d', {number})"
 
 
 def _judge_invoices_alone(requests: DataFrame, invoices: DataFrame, clients: DataFrame) -> DataFrame:

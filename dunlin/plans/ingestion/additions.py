@@ -35,8 +35,8 @@ def ingest_contacts(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Validate new collection contacts against their invoices, append the accepted ones and open their disputes."""
     batch = RequestBatch(spark, data_dir, output_dir, "crear_gestion", "facturas", "gestiones")
     invoices, contacts = batch.tables
-    numbered = with_serial_id(pin(judge_contacts(batch.pending, invoices)), CONTACT_PREFIX, contacts.count())
-    judged = pin(with_sql(numbered, gestion_id="serial_id", abre_disputa=OPENS_DISPUTE))
+    numbered = with_serial_id(pin(judge_contacts(batch.pending, invoices)), CONTACT_PREFIX, contacts, "gestion_id")
+    judged = with_sql(numbered, abre_disputa=OPENS_DISPUTE)
     accepted = judged.where(IS_ACCEPTED)
     disputes = last_per_group(accepted.where("abre_disputa"), ["solicitud_id"], ["factura_id"])
     shown = ("gestion_id", "factura_id", "cliente_id", "fecha_gestion", "dias_mora_en_gestion", "abre_disputa")
@@ -50,8 +50,8 @@ def ingest_promises(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Validate new promises to pay, allowing one per contact, and append them as active."""
     batch = RequestBatch(spark, data_dir, output_dir, "crear_promesa", "gestiones", "promesas_pago")
     contacts, promises = batch.tables
-    numbered = with_serial_id(pin(judge_promises(batch.pending, contacts, promises)), PROMISE_PREFIX, promises.count())
-    judged = pin(with_sql(numbered, promesa_id="serial_id"))
+    offers = pin(judge_promises(batch.pending, contacts, promises))
+    judged = with_serial_id(offers, PROMISE_PREFIX, promises, "promesa_id")
     shown = ("promesa_id", "gestion_id", "factura_id", "cliente_id", "fecha_promesa", "fecha_compromiso")
     with batch.applying(_outcomes(judged, *shown, "estado_promesa")) as release:
         release.append("promesas_pago", conform(judged.where(IS_ACCEPTED), "promesas_pago"), start=promises)

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlin.catalogs import PROMISE_STATES
 from dunlin.functions.common import sql_list, utc_day
 from dunlin.functions.cutoff import is_withdrawn
-from dunlin.ledger.intake import RequestBatch
-from dunlin.ledger.replay import addressed, replay
-from dunlin.ledger.rules import CHANGES, IS_ACCEPTED, changed_invoices, outcome_of, with_invoice, with_request
-from dunlin.operators.frames import look_up, narrowed, stack, summarise, with_sql
-from dunlin.sources.requests import EDITABLE_FIELDS, distinct_requests, parse_requests
+from dunlin.ledger.edits import EDIT, EditReplay, outdating_edits
+from dunlin.ledger.intake import SETTLED_PROMISES, RequestBatch
+from dunlin.ledger.records import SETTLEMENT, judge_promise_updates
+from dunlin.ledger.rules import CHANGES, IS_ACCEPTED, changed_invoices, outcome_of, with_invoice
+from dunlin.models.history import History, read_history
+from dunlin.operators.frames import narrowed, stack, summarise, with_sql
+from dunlin.sources.requests import distinct_requests, parse_requests
+from dunlin.sources.store import Store
 from dunlin.sources.tables import conform, read_tables
 from dunlin.sources.workspace import pin
 
@@ -18,26 +20,24 @@ from dunlin.sources.workspace import pin
 RESCORING_EVENTS = ("editar_factura", "crear_gestion", "registrar_pago", "crear_promesa", "editar_promesa")
 
 _VERDICTS = {"n_aceptadas": f"count_if({IS_ACCEPTED})", "n_rechazadas": f"count_if(NOT {IS_ACCEPTED})"}
-_PROMISE_UPDATE_CHECKS = {
-    "unknown_promise": "promise_known IS NULL",
-    "bad_state": f"request.estado_promesa NOT IN {sql_list(PROMISE_STATES)}",
-}
 
 
 def merge_invoice_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge partial edits into the invoices in order, validating each result, and drop the predictions they outdate."""
-    kinds = ("editar_factura",)
-    batch = RequestBatch(spark, data_dir, output_dir, *kinds, "facturas", "predicciones_factura")
-    invoices, predictions = batch.tables
-    replayed = replay(addressed(batch.pending, kinds), invoices, kinds)
-    carries_field = " OR ".join([*(f"event.{name} IS NOT NULL" for name in EDITABLE_FIELDS), "size(event.nulled) > 0"])
-    outdating = replayed.outcomes.where(f"{IS_ACCEPTED} AND ({carries_field})").select("factura_id").distinct()
-    with batch.applying(replayed.outcomes.drop("event")) as release:
-        release.upsert("facturas", replayed.invoices, ["factura_id"], start=invoices)
-        kept = look_up(predictions, outdating, "factura_id", how="left_anti")
-        release.replace(predicciones_factura=conform(kept, "predicciones_factura"))
+    """Merge partial edits into the invoices in order, validating each result, and drop the predictions they outdate.
+
+    An edit that arrives after one with a higher id still takes its proper turn. Without new edits nothing is written.
+    """
+    batch = RequestBatch(spark, data_dir, output_dir, EDIT, "facturas")
+    if not batch.is_up_to_date():
+        (invoices,) = batch.tables
+        edits = EditReplay(batch.pending, invoices, batch.store)
+        outdating = outdating_edits(edits.outcomes).join(batch.pending, "solicitud_id", "left_semi")
+        with batch.applying(edits.outcomes.drop("event"), edits.judged_again) as release:
+            release.upsert("facturas", edits.invoices, ["factura_id"], start=invoices)
+            edits.remember(release)
+            History(data_dir, batch.store, outdating).save(release)
     verdicts = summarise(batch.journal(), "factura_id", **_VERDICTS)
-    scored = summarise(batch.store.read("predicciones_factura"), "factura_id", n_predicciones="count(*)")
+    scored = summarise(read_history(spark, data_dir, batch.store), "factura_id", n_predicciones="count(*)")
     return _with_counts(batch.store.read("facturas"), "factura_id", verdicts, scored).select(
         "factura_id",
         "fecha_emision",
@@ -58,17 +58,7 @@ def merge_promise_updates(spark: SparkSession, data_dir: str, output_dir: str |
     batch = RequestBatch(spark, data_dir, output_dir, "editar_promesa", "promesas_pago")
     (promises,) = batch.tables
     addressed_promises = narrowed(promises, batch.pending.selectExpr("recurso_id AS promesa_id"))
-    known = addressed_promises.selectExpr("promesa_id AS recurso_id", "true AS promise_known")
-    judged = pin(
-        look_up(with_request(batch.pending), known, "recurso_id").selectExpr(
-            "solicitud_id",
-            f"{outcome_of(_PROMISE_UPDATE_CHECKS)} AS outcome",
-            "recurso_id AS promesa_id",
-            "body.estado_promesa",
-            "coalesce(body.se_cumplio, body.estado_promesa = 'cumplida') AS se_cumplio",
-            "enviada_at AS updated_at",
-        )
-    )
+    judged = pin(judge_promise_updates(batch.pending, addressed_promises))
     deciding = batch.latest_accepted(judged, "promesa_id")
     updated = addressed_promises.drop("estado_promesa", "se_cumplio", "updated_at").join(deciding, "promesa_id")
     with batch.applying(judged) as release:
@@ -89,26 +79,16 @@ def apply_payments(spark: SparkSession, data_dir: str, output_dir: str | None =
             "solicitud_id", f"{outcome_of(CHANGES[kind].checks)} AS outcome", "factura_id", "request", "invoice"
         )
     )
-    first = summarise(
-        judged.where(IS_ACCEPTED),
-        "factura_id",
-        paid_on="min_by(request.fecha_pago, solicitud_id)",
-        booked_at="min_by(request.enviada_at, solicitud_id)",
-    )
-    settled = with_sql(
-        narrowed(promises, judged.select("factura_id")).where("estado_promesa = 'activa'").join(first, "factura_id"),
-        se_cumplio="paid_on <= fecha_compromiso",
-        estado_promesa="if(paid_on <= fecha_compromiso, 'cumplida', 'incumplida')",
-        updated_at="booked_at",
-    )
+    settled = _settled_promises(narrowed(promises, judged.select("factura_id")), judged, batch.store)
     paid = changed_invoices(batch.latest_accepted(judged, "factura_id"), kind)
     with batch.applying(judged.drop("request", "invoice")) as release:
         release.upsert("facturas", paid, ["factura_id"], start=invoices)
         release.upsert("promesas_pago", conform(settled, "promesas_pago"), ["promesa_id"], start=promises)
-        release.append("settled_promises", settled.select("promesa_id", "factura_id", "se_cumplio"))
+        record = ("promesa_id", "factura_id", "se_cumplio", "first_id AS settled_by", "updated_at AS settled_at")
+        release.upsert(SETTLED_PROMISES, settled.selectExpr(*record), ["promesa_id"])
     payments = summarise(batch.journal().where(IS_ACCEPTED), "factura_id", n_pagos="count(*)")
     settlements = summarise(
-        batch.store.read("settled_promises"),
+        batch.store.read(SETTLED_PROMISES),
         "factura_id",
         promesas_cumplidas="count_if(se_cumplio)",
         promesas_incumplidas="count_if(NOT se_cumplio)",
@@ -156,6 +136,23 @@ def recalculation_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _settled_promises(promises: DataFrame, judged: DataFrame, store: Store) -> DataFrame:
+    """The active promises of the paid invoices, settled. A latecomer settles anew what a higher id has settled."""
+    first = summarise(
+        judged.where(IS_ACCEPTED),
+        "factura_id",
+        first_id="min(solicitud_id)",
+        paid_on="min_by(request.fecha_pago, solicitud_id)",
+        booked_at="min_by(request.enviada_at, solicitud_id)",
+    )
+    paid, is_open = promises.join(first, "factura_id"), "estado_promesa = 'activa'"
+    if SETTLED_PROMISES in store:
+        earlier = store.read(SETTLED_PROMISES).select("promesa_id", "settled_by", "settled_at")
+        paid = paid.join(earlier, "promesa_id", "left")
+        is_open += " OR (first_id < settled_by AND updated_at = settled_at)"
+    return with_sql(paid.where(is_open), **SETTLEMENT)
+
+
 def _with_counts(table: DataFrame, key: str, *counts: DataFrame) -> DataFrame:
     for counted in counts:
         table = table.join(counted, key, "left").fillna(0, counted.drop(key).columns)

@@ -4,7 +4,14 @@ import json
 from collections import Counter
 from datetime import date
 
-from dunlin.catalogs import CHANNEL_LABELS, CONTACT_RESULTS, INVOICE_STATES, NO_CONTACT_RESULTS, REASON_LABELS
+from dunlin.catalogs import (
+    CHANNEL_LABELS,
+    CONTACT_RESULTS,
+    INVOICE_STATES,
+    NO_CONTACT_RESULTS,
+    PROMISE_STATES,
+    REASON_LABELS,
+)
 from dunlin.definitions import sql_definition
 from dunlin.sources.requests import EDITABLE_FIELDS
 from tests.support import read_rows, records, run_sql
@@ -16,24 +23,27 @@ class Book:
     def __init__(self, data_dir: str, *kinds: str, serial_ids: bool = False):
         self.invoices = {row["factura_id"]: row for row in read_rows(data_dir, "facturas")}
         self.clients = {row["cliente_id"] for row in read_rows(data_dir, "clientes")}
-        self.outcomes, self.accepted, self.rejected, self.edited = {}, Counter(), Counter(), set()
-        handlers = {
-            "crear_factura": self._create,
-            "editar_factura": self._edit,
-            "registrar_pago": self._pay,
-            "crear_gestion": self._contact,
-        }
+        self.outcomes, self.accepted, self.rejected, self.edited = {}, Counter(), Counter(), {}
+        handlers = self._handlers()
         requests = records(run_sql(f"FROM ({sql_definition('checked_requests')}) ORDER BY solicitud_id", data_dir))
         for request in (request for request in requests if request["tipo"] in kinds):
             number, body = request["solicitud_id"], json.loads(request["body"] or "{}")
             body |= {name: date.fromisoformat(text) for name, text in body.items() if name.startswith("fecha") and text}
             generated = f"FACAPP{len(self.invoices) + 1:06d}" if serial_ids else f"FACAPP{number}"
-            is_edit = request["tipo"] == "editar_factura"
+            self._turn, is_edit = number, request["tipo"].startswith("editar")
             target = request["recurso_id"] if is_edit else body.get("factura_id") or generated
             failure = handlers[request["tipo"]](target, body) if request["bien_formada"] else "malformed"
             self.outcomes[number] = (failure, None) if failure else ("accepted", target)
             (self.rejected if failure else self.accepted)[target] += 1
 
+    def _handlers(self):
+        return {
+            "crear_factura": self._create,
+            "editar_factura": self._edit,
+            "registrar_pago": self._pay,
+            "crear_gestion": self._contact,
+        }
+
     def _create(self, target, body):
         sent = {name: value for name, value in body.items() if value is not None}
         state = sent.get("estado_factura", "abierta")
@@ -67,7 +77,7 @@ class Book:
         if invoice["saldo_pendiente"] > invoice["monto"]:
             return "rejected"
         if sent:
-            self.edited.add(target)
+            self.edited[target] = self._turn
         return self._keep(invoice)
 
     def _pay(self, target, body):
@@ -94,6 +104,51 @@ class Book:
         return failure
 
 
+class WholeBook(Book):
+    """The invoices, contacts and promises of a data set after all of its change requests."""
+
+    def __init__(self, data_dir: str):
+        self.contacts = {row["gestion_id"]: row for row in read_rows(data_dir, "gestiones")}
+        self.promises = {row["promesa_id"]: row for row in read_rows(data_dir, "promesas_pago")}
+        super().__init__(data_dir, *self._handlers())
+
+    def _handlers(self):
+        return super()._handlers() | {"crear_promesa": self._promise, "editar_promesa": self._update_promise}
+
+    def _contact(self, target, body):
+        if not (failure := super()._contact(target, body)):
+            invoice, name = self.invoices[target], f"GESAPP{len(self.contacts) + 1:06d}"
+            late = max((body["fecha_gestion"] - invoice["fecha_vencimiento"]).days, 0)
+            derived = {"gestion_id": name, "cliente_id": invoice["cliente_id"], "dias_mora_en_gestion": late}
+            self.contacts[name] = body | derived
+        return failure
+
+    def _pay(self, target, body):
+        if not (failure := super()._pay(target, body)):
+            for promise in self.promises.values():
+                if (promise["factura_id"], promise["estado_promesa"]) == (target, "activa"):
+                    kept = body["fecha_pago"] <= promise["fecha_compromiso"]
+                    promise.update(se_cumplio=kept, estado_promesa="cumplida" if kept else "incumplida")
+        return failure
+
+    def _promise(self, _, body):
+        contact, name = self.contacts.get(body["gestion_id"]), f"PROAPP{len(self.promises) + 1:06d}"
+        if not contact or contact["resultado"] != "promesa_de_pago":
+            return "rejected"
+        if body["fecha_compromiso"] < contact["fecha_gestion"]:
+            return "rejected"
+        if any(promise["gestion_id"] == body["gestion_id"] for promise in self.promises.values()):
+            return "rejected"
+        made = {"promesa_id": name, "fecha_promesa": contact["fecha_gestion"]}
+        self.promises[name] = body | contact | made | {"se_cumplio": False, "estado_promesa": "activa"}
+
+    def _update_promise(self, target, body):
+        state, kept = body["estado_promesa"], body.get("se_cumplio")
+        if target not in self.promises or state not in PROMISE_STATES:
+            return "rejected"
+        self.promises[target].update(estado_promesa=state, se_cumplio=state == "cumplida" if kept is None else kept)
+
+
 def _closed(invoice):
     if not invoice["fecha_pago_real"]:
         return invoice

@@ -1,10 +1,12 @@
 """Helpers that several test modules share."""
 
 import inspect
+import json
 import math
 import os
 from collections.abc import Callable
 from concurrent.futures import Executor, Future
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import NamedTuple
 
@@ -69,6 +71,12 @@ def write_table(data_dir: Path, name: str, rows: list[dict], part: int = 0) -> N
     pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"part-{part}.parquet")
 
 
+def request_row(number: int, kind: str, resource: str | None = None, **body) -> dict:
+    """A row of the request table."""
+    sent = datetime(2023, 4, 1, tzinfo=UTC) + timedelta(minutes=number)
+    return dict(zip(SCHEMAS["solicitudes"], (number, sent, kind, resource, json.dumps(body))))
+
+
 def read_rows(data_dir: str, name: str) -> list[dict]:
     """The rows of a small input table."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
