@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 
 from dunlin.errors import InputError
 from dunlin.operators.frames import small_table
+from dunlin.plans.ingestion.changes import merge_promise_updates
 from dunlin.plans.ingestion.file_import import csv_ledger_import
 from dunlin.plans.operations.dashboard import dashboard_summary
 from dunlin.sources.csv_lines import HEADERS, MAY_BE_EMPTY
@@ -179,3 +180,38 @@ def test_import_stops_on_a_missing_file_or_column(spark, sample, tmp_path):
     with pytest.raises(InputError, match="header of clientes lacks sector; file gestiones is missing"):
         csv_ledger_import(spark, data_set(tmp_path / "in", sample, lineas_csv=lines), str(tmp_path / "out"))
     assert not Path(tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize(
+    ("header", "problem"),
+    [
+        ("id,name,industry,months,guarantee", "lacks cliente_id, nombre"),
+        ("cliente_id,sector,nombre,antiguedad_meses,tiene_garantia", "must read cliente_id,nombre,sector"),
+    ],
+)
+def test_import_stops_on_a_foreign_or_reordered_header(spark, sample, tmp_path, header, problem):
+    lines = read_rows(sample, "lineas_csv")
+    lines = [line | {"linea": line["linea"].replace(HEADERS["clientes"], header)} for line in lines]
+    with pytest.raises(InputError, match=problem):
+        csv_ledger_import(spark, data_set(tmp_path, sample, lineas_csv=lines))
+
+
+def test_a_full_refresh_forgets_the_requests_applied_to_the_old_tables(spark, sample, tmp_path):
+    merge_promise_updates(spark, sample, str(tmp_path))
+    assert "editar_promesa_journal" in Store(spark, str(tmp_path))
+    csv_ledger_import(spark, sample, str(tmp_path))
+    assert [name for name in Store(spark, str(tmp_path)).entries if "_journal" in name or "quarantine" in name] == [
+        "import_quarantine"
+    ]
+
+
+@pytest.mark.parametrize(("name", "is_split"), [('Comillas "y", comas', True), ("Dos\nlineas", False)])
+def test_a_csv_file_is_shared_among_tasks_unless_a_field_spans_lines(spark, tmp_path, name, is_split):
+    with open(tmp_path / "clientes.csv", "w", newline="") as file:
+        rows = [(f"C{number}", name, "retail", 5, "true") for number in range(500)]
+        csv.writer(file, lineterminator="\n").writerows([SCHEMAS["clientes"], *rows])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    clients = read_table(session, str(tmp_path), "clientes")
+    assert [row.nombre for row in clients.collect()] == [name] * 500
+    assert (clients.rdd.getNumPartitions() > 1) == is_split
