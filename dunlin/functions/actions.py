@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dunlin.functions.common import translate
 from dunlin.functions.cutoff import is_paid, is_withdrawn
 from dunlin.operators.frames import small_table
 
@@ -28,6 +29,26 @@ ACTIONS = (
     ("REVISION_MANUAL_ALTO_MONTO", "Revision manual por exposicion alta", "Interno", 6),
 )
 
+# What a collector does for each action.
+ACTION_DESCRIPTIONS = {
+    "SIN_ACCION": "No contactar al cliente; la factura se vuelve a evaluar en la siguiente puntuacion.",
+    "RECORDATORIO_SUAVE": "Escribir un mensaje cordial que mencione la factura, sin pedir respuesta.",
+    "RECORDATORIO_PREVENTIVO": "Escribir al cliente con el monto, el vencimiento y la forma de pagar.",
+    "CONFIRMAR_FECHA_PAGO": "Preguntar que dia saldra el pago y anotar la respuesta.",
+    "LLAMADA_SEGUIMIENTO": "Llamar para saber en que punto esta el pago y que lo frena.",
+    "LLAMADA_URGENTE": "Llamar hoy a quien aprueba los pagos y acordar una fecha.",
+    "SOLICITAR_PROMESA": "Obtener un compromiso con fecha y registrarlo como promesa.",
+    "SEGUIMIENTO_PROMESA": "Recordar el compromiso poco antes de su fecha, sin pedir otro.",
+    "ESCALAR_PROMESA_VENCIDA": "Llevar el compromiso incumplido a un responsable de mayor rango.",
+    "REVISAR_DISPUTA": "Aclarar el reclamo con facturacion; no cobrar hasta que se resuelva.",
+    "VISITA_CLIENTE": "Ir al domicilio del cliente para tratar la deuda en persona.",
+    "CARTA_FORMAL": "Requerir el pago por escrito, con plazo y constancia de entrega.",
+    "FORMALIZAR_GARANTIA": "Comprobar que la garantia esta vigente y preparar su ejecucion.",
+    "ESCALAMIENTO_LEGAL": "Entregar el expediente completo al area legal.",
+    "REVISAR_DATOS_CONTACTO": "Buscar un telefono o un correo que funcione antes de insistir.",
+    "REVISION_MANUAL_ALTO_MONTO": "Pedir a un supervisor que decida como tratar una exposicion grande.",
+}
+
 # The stars assumed for an unrated client, and when an amount counts as high.
 DEFAULT_STARS = 3
 HIGH_AMOUNT = "(ratio_monto >= 1.5 OR monto >= 20000)"
@@ -43,7 +64,8 @@ class Rule(NamedTuple):
 
 # The business's rules, with its names and thresholds. In each list the first that holds decides.
 _FIRST_RULES = (
-    Rule("factura_cerrada", "closed", "SIN_ACCION"),
+    Rule("factura_cerrada", "is_withdrawn", "SIN_ACCION"),
+    Rule("factura_pagada", "is_paid", "SIN_ACCION"),
     Rule("disputa_activa", "tiene_disputa_activa = 1", "REVISAR_DISPUTA"),
 )
 
@@ -84,12 +106,45 @@ PREVENTIVE_RULES = (
     Rule("default", "true", "SIN_ACCION"),
 )
 
+# Why each rule applied, in a collector's words.
+RULE_REASONS = {
+    "factura_cerrada": "La factura fue anulada o castigada y ya no se cobra.",
+    "factura_pagada": "El pago ya estaba registrado en esa fecha.",
+    "disputa_activa": "El cliente ha objetado el monto.",
+    "mora_60_alto_riesgo_rating_bajo": "Lleva dos meses o mas vencida, el riesgo es muy alto y el cliente paga mal.",
+    "mora_60_con_garantia": "Lleva dos meses o mas vencida y hay una garantia que la respalda.",
+    "mora_60": "Lleva dos meses o mas vencida y ninguna garantia la respalda.",
+    "mora_31_riesgo_o_no_contacto": "Pasa de un mes vencida, y el riesgo es alto o el cliente dejo de responder.",
+    "mora_15_riesgo": "Lleva al menos quince dias vencida, con un cliente mal calificado o un riesgo elevado.",
+    "mora_8": "Vencio hace mas de una semana.",
+    "mora_inicial": "Vencio hace pocos dias.",
+    "promesa_activa": "El cliente prometio pagar y su fecha aun no llega.",
+    "vence_3_riesgo": "Vence en tres dias o menos y es bastante probable que se atrase.",
+    "vence_7_riesgo_rating": "Vence en una semana o menos, puede atrasarse y el cliente no pasa de tres estrellas.",
+    "vence_7_pred_no_plazo": "Vence en una semana o menos y el modelo espera un atraso.",
+    "vence_14_high_risk": "Vence en dos semanas o menos y podria atrasarse mas de un mes.",
+    "cliente_nuevo_riesgo": "El cliente no tiene pagos anteriores y el atraso es probable.",
+    "sin_gestion_score_alto": "Su prioridad es alta y nadie la ha gestionado todavia.",
+    "contactabilidad_baja": "Los intentos de contacto no estan llegando al cliente.",
+    "promesas_rotas_riesgo": "El cliente rompio varias promesas y el atraso es probable.",
+    "monto_alto_score": "Hay mucho dinero en juego y la prioridad es alta.",
+    "score_80": "Su puntaje esta en la banda critica.",
+    "score_60": "Su puntaje esta en la banda alta.",
+    "score_40": "Su puntaje esta en la banda media.",
+    "default": "Nada indica que vaya a atrasarse.",
+}
+
+
+def rule_reason() -> Column:
+    """The sentence that explains the rule in ``nombre_regla``."""
+    return translate(F.col("nombre_regla"), RULE_REASONS)
+
 
 def first_rule(rules: tuple[Rule, ...]) -> Column:
-    """The number, name and action of the first rule that holds."""
+    """The number, name and action of the first rule that holds. The two for closed invoices share the number 1."""
     choices = ", ".join(
-        f"named_struct('regla', {number}, 'nombre_regla', '{rule.name}', 'accion_codigo', '{rule.action}')"
-        for number, rule in enumerate(rules, 1)
+        f"named_struct('regla', {max(number, 1)}, 'nombre_regla', '{rule.name}', 'accion_codigo', '{rule.action}')"
+        for number, rule in enumerate(rules)
     )
     cases = " ".join(f"WHEN {rule.condition} THEN {index}" for index, rule in enumerate(rules))
     return F.expr(f"array({choices})[CASE {cases} END]")
@@ -101,7 +156,8 @@ def with_action(scored: DataFrame, rules: tuple[Rule, ...] | None = None) -> Dat
     Without ``rules``, overdue invoices follow the escalation rules and the others the preventive ones.
     """
     shorthands = {
-        "closed": is_paid(F.col("fecha_corte")) | is_withdrawn(),
+        "is_withdrawn": is_withdrawn(),
+        "is_paid": is_paid(F.col("fecha_corte")),
         "late": F.col("dias_mora_observable"),
         "due_in": F.datediff("fecha_vencimiento", "fecha_corte"),
         "any_late": F.col("any_late_probability"),

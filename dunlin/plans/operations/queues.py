@@ -24,8 +24,9 @@ from dunlin.functions.scores import highest_score_first, priority_band
 from dunlin.models.history import with_stored_scores
 from dunlin.operators.frames import stack, summarise, with_sql
 from dunlin.operators.ordered import top_per_group, with_pages, with_position
+from dunlin.plans.operations.recommendations import collector_worklist
 from dunlin.sources.ledger import Ledger
-from dunlin.sources.tables import read_tables
+from dunlin.sources.tables import read_table, read_tables
 from dunlin.sources.workspace import pin
 
 QUEUE_TABLES = ("facturas", "clientes", "predicciones_factura")
@@ -100,10 +101,18 @@ def queue_search(
     text: str = "logística",
     page: int | None = None,
     page_size: int = 15,
+    all_fields: bool = False,
 ) -> DataFrame:
-    """Search the open queue by invoice, client, name or sector, in pages within each queue and score band."""
+    """Search the open queue by invoice, client, name or sector, in pages within each queue and score band.
+
+    ``all_fields`` also searches the label of the predicted class and the name of the recommended action.
+    """
     queue = open_queue(*read_tables(spark, data_dir, *QUEUE_TABLES), cut)
-    hits = queue.where(mentions(F.concat_ws(" ", "factura_id", "cliente_id", "nombre", "sector"), text)).select(
+    searched = ["factura_id", "cliente_id", "nombre", "sector"]
+    if all_fields:
+        advice = collector_worklist(spark, data_dir, cut).select("factura_id", "etiqueta", "accion_nombre")
+        queue, searched = queue.join(advice, "factura_id", "left"), [*searched, "etiqueta", "accion_nombre"]
+    hits = queue.where(mentions(F.concat_ws(" ", *searched), text)).select(
         "factura_id", "estado_corte", priority_band(SEARCH_BANDS).alias("banda"), "priority_score_0_100"
     )
     numbered = with_position(pin(hits), [highest_score_first(), "factura_id"], ["estado_corte", "banda"])
@@ -145,21 +154,32 @@ def queue_changes(spark: SparkSession, data_dir: str, before: date = PREVIOUS_CU
 
 
 def queue_filter_counts(spark: SparkSession, data_dir: str, cut: date = CUT) -> DataFrame:
-    """How many active invoices, and how much money, each value of each queue filter selects."""
-    values = filtered_queue(spark, data_dir, cut).unpivot("monto", list(QUEUE_FILTERS), "filtro", "valor")
+    """How many active invoices, and how much money, each value of each filter on the ledger's facts selects."""
+    queue = with_sql(_described_invoices(spark, data_dir, cut), **QUEUE_FILTERS)
+    values = queue.unpivot("monto", list(QUEUE_FILTERS), "filtro", "valor")
     return summarise(values, "filtro", "valor", n_facturas="count(*)", monto="sum(monto)")
 
 
 def filtered_queue(
     spark: SparkSession, data_dir: str, cut: date = CUT, filters: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """The active invoices with their value in every queue filter, keeping those that match all of ``filters``."""
-    if unknown := set(filters or ()) - set(QUEUE_FILTERS):
-        raise InputError(f"Unknown filters {', '.join(sorted(unknown))}; choose among {', '.join(QUEUE_FILTERS)}")
-    ledger = Ledger.read_rated(spark, data_dir)
-    features = live_features(at_cut(ledger.invoices.where(is_active(cut)), cut), ledger, cut)
-    described = with_expired_promise(features, ledger.promises, cut)
-    queue = with_sql(described, **QUEUE_FILTERS).select("factura_id", "cliente_id", "monto", *QUEUE_FILTERS)
+    """The active invoices with their value in every queue filter, keeping those that match all of ``filters``.
+
+    Beside the filters that ``queue_filter_counts`` lists, ``estado`` is the invoice's state and ``riesgo`` the priority
+    level of its stored score.
+    """
+    names = [*QUEUE_FILTERS, "estado", "riesgo"]
+    if unknown := set(filters or ()) - set(names):
+        raise InputError(f"Unknown filters {', '.join(sorted(unknown))}; choose among {', '.join(names)}")
+    described = with_sql(_described_invoices(spark, data_dir, cut), **QUEUE_FILTERS, estado="estado_factura")
+    scored = with_stored_scores(described, read_table(spark, data_dir, "predicciones_factura"), cut)
+    queue = scored.withColumn("riesgo", priority_band()).select("factura_id", "cliente_id", "monto", *names)
     for name, value in (filters or {}).items():
         queue = queue.where(F.col(name) == value)
     return queue
+
+
+def _described_invoices(spark: SparkSession, data_dir: str, cut: date) -> DataFrame:
+    ledger = Ledger.read_rated(spark, data_dir)
+    features = live_features(at_cut(ledger.invoices.where(is_active(cut)), cut), ledger, cut)
+    return with_expired_promise(features, ledger.promises, cut)

@@ -4,20 +4,28 @@ import json
 from datetime import date
 from operator import eq, ge, le
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dunlin.catalogs import CLASS_LABELS
-from dunlin.defaults import CUT
-from dunlin.errors import InputError
+from dunlin.defaults import CUT, PREVIOUS_CUT
 from dunlin.features.live import at_cut, live_features, with_live_contacts
 from dunlin.features.predictors import client_attributes
-from dunlin.functions.actions import DEFAULT_STARS, OVERDUE_RULES, PREVENTIVE_RULES, action_catalog, with_action
+from dunlin.functions.actions import (
+    ACTION_DESCRIPTIONS,
+    DEFAULT_STARS,
+    OVERDUE_RULES,
+    PREVENTIVE_RULES,
+    action_catalog,
+    rule_reason,
+    with_action,
+)
 from dunlin.functions.common import translate
-from dunlin.functions.cutoff import days_late, is_active, is_overdue
-from dunlin.functions.scores import PROBABILITIES, adjust_before_due, priority_band, with_scores
-from dunlin.models.history import with_stored_scores
-from dunlin.operators.frames import summarise, with_sql
+from dunlin.functions.cutoff import days_late, is_active, is_issued, is_overdue
+from dunlin.functions.scores import PRIORITY_HINTS, PROBABILITIES, adjust_before_due, priority_band, with_scores
+from dunlin.models.history import IMPORTED, read_history, standing_predictions, with_stored_scores
+from dunlin.operators.frames import in_pages, look_up, small_table, summarise, with_sql
+from dunlin.operators.ordered import with_position
 from dunlin.sources.ledger import Ledger
 from dunlin.sources.store import Store
 from dunlin.sources.tables import read_table, read_tables
@@ -34,19 +42,25 @@ NUMBER_FIELDS = (
     "any_late_probability",
     "high_risk_probability",
 )
-MAX_TABLE_RULES = 2000
+
+# Stands beside the action catalog for invoices that have no action.
+UNASSIGNED = ("SIN_PUNTUAR", "Sin puntaje o sin cliente conocido", None, None)
 
 
 def pre_due_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored prediction, lowered where the client had confirmed or promised payment before the due date."""
-    predictions, invoices, contacts = read_tables(spark, data_dir, "predicciones_factura", "facturas", "gestiones")
+    """Every stored prediction, lowered where the client had confirmed or promised payment before the due date.
+
+    The predictions of this library's scoring jobs are stored adjusted, and are not adjusted again.
+    """
+    predictions = read_history(spark, data_dir)
+    invoices, contacts = read_tables(spark, data_dir, "facturas", "gestiones")
     key = ["factura_id", "fecha_corte"]
     states = (
         with_live_contacts(predictions.select(key).distinct(), contacts)
         .join(invoices.select("factura_id", "fecha_vencimiento"), "factura_id")
         .withColumn("dias_mora_observable", days_late("fecha_corte"))
     )
-    return with_scores(adjust_before_due(predictions.join(states, key))).select(
+    return with_scores(adjust_before_due(predictions.join(states, key), f"origen = '{IMPORTED}'")).select(
         "prediccion_id", "factor", *PROBABILITIES, "predicted_class", "priority_score_0_100"
     )
 
@@ -69,7 +83,7 @@ def preventive_actions(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def collector_worklist(spark: SparkSession, data_dir: str, cut: date = CUT) -> DataFrame:
-    """Every active, scored invoice in a collector's words: how urgent it is, what to do, how, and by which rule."""
+    """Every active, scored invoice in a collector's words: how urgent it is, what to do, how, and why."""
     actions = with_action(_scored_features(spark, data_dir, cut, is_active(cut)))
     return actions.join(F.broadcast(action_catalog(spark)), "accion_codigo").select(
         "factura_id",
@@ -78,34 +92,82 @@ def collector_worklist(spark: SparkSession, data_dir: str, cut: date = CUT) -> D
         translate(F.col("predicted_class"), CLASS_LABELS).alias("etiqueta"),
         "priority_score_0_100",
         priority_band().alias("nivel"),
+        priority_band(PRIORITY_HINTS).alias("indicacion"),
         "accion_codigo",
         "accion_nombre",
         "canal",
         "severidad",
         "nombre_regla",
+        rule_reason().alias("motivo"),
     )
 
 
 def action_workload(spark: SparkSession, data_dir: str, cut: date = CUT) -> DataFrame:
-    """The action catalog, with how many active invoices, clients and how much money each action has to cover."""
-    actions = collector_worklist(spark, data_dir, cut)
+    """The action catalog, with how many active invoices, clients and how much money each action has to cover.
+
+    One more row holds the active invoices that have no action, because they have no score or no known client.
+    """
+    active = read_table(spark, data_dir, "facturas").where(is_active(cut))
+    actions = collector_worklist(spark, data_dir, cut).select("factura_id", "accion_codigo")
+    assigned = active.join(actions, "factura_id", "left").fillna({"accion_codigo": UNASSIGNED[0]})
     workload = summarise(
-        actions, "accion_codigo", n_facturas="count(*)", n_clientes="count(DISTINCT cliente_id)", monto="sum(monto)"
+        assigned, "accion_codigo", n_facturas="count(*)", n_clientes="count(DISTINCT cliente_id)", monto="sum(monto)"
+    )
+    catalog = action_catalog(spark)
+    listed = catalog.unionByName(small_table(spark, [UNASSIGNED], catalog.schema))
+    return listed.join(workload, "accion_codigo", "left").fillna(0, workload.columns[1:])
+
+
+def action_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The action at every stored scoring of every invoice, with its rule, its reason and whether it changed."""
+    actions = _stored_actions(spark, data_dir, F.lit(True))
+    # An invoice has one row a day, so the calendar bounds the window.
+    before = F.lag("accion_codigo").over(Window.partitionBy("factura_id").orderBy("fecha_corte"))
+    return actions.withColumns({"accion_anterior": before, "cambio_accion": before != F.col("accion_codigo")})
+
+
+def action_changes(spark: SparkSession, data_dir: str, before: date = PREVIOUS_CUT, after: date = CUT) -> DataFrame:
+    """The invoices scored on both dates whose action differs between them, with the reason for the new one."""
+    actions = _stored_actions(spark, data_dir, F.col("fecha_corte").isin(before, after))
+    on = "max({}) FILTER (WHERE fecha_corte = DATE '{}')".format
+    compared = summarise(
+        actions,
+        "factura_id",
+        accion_antes=on("accion_codigo", before),
+        accion_despues=on("accion_codigo", after),
+        motivo=on("motivo", after),
     )
-    return action_catalog(spark).join(workload, "accion_codigo", "left").fillna(0)
+    return compared.where("accion_antes != accion_despues")
 
 
-def table_rule_actions(spark: SparkSession, data_dir: str, cut: date = CUT) -> DataFrame:
+def action_rule_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collection actions from mildest to most severe, each beside the editable rules that lead to it."""
+    actions = action_catalog(spark).withColumn("descripcion", translate(F.col("accion_codigo"), ACTION_DESCRIPTIONS))
+    listed = pin(actions.join(read_table(spark, data_dir, "reglas_accion_sugerida"), "accion_codigo", "full"))
+    order = [F.isnull("severidad"), "severidad", "accion_codigo", -F.col("prioridad_regla").cast("bigint"), "regla_id"]
+    return with_position(listed, order).selectExpr(
+        "int(posicion) AS orden",
+        "accion_codigo",
+        "accion_nombre",
+        "descripcion",
+        "canal AS canal_recomendado",
+        "severidad",
+        "regla_id",
+        "nombre_regla",
+        "prioridad_regla",
+        "condiciones_json",
+        "activa",
+    )
+
+
+def table_rule_actions(spark: SparkSession, data_dir: str, cut: date = CUT, rules_per_pass: int = 500) -> DataFrame:
     """Recommend actions from the editable rule table, so that rules can change without changing the job.
 
-    The rules become column expressions, so each invoice is tested against all of them in place, with no join.
+    The rules become column expressions, ``rules_per_pass`` at a time, so each invoice is tested in place, with no join.
     """
     table, invoices, clients, predictions, segments = read_tables(
         spark, data_dir, "reglas_accion_sugerida", "facturas", "clientes", "predicciones_factura", "segmentos_cliente"
     )
-    rules = table.where("activa").orderBy(F.desc("prioridad_regla"), "regla_id").head(MAX_TABLE_RULES + 1)
-    if len(rules) > MAX_TABLE_RULES:
-        raise InputError(f"The rule table has more than {MAX_TABLE_RULES} active rules")
     active = at_cut(invoices.where(is_active(cut)), cut).join(client_attributes(clients), "cliente_id", "left")
     fields = with_sql(
         with_stored_scores(active, predictions, cut).join(segments, "cliente_id", "left"),
@@ -113,10 +175,16 @@ def table_rule_actions(spark: SparkSession, data_dir: str, cut: date = CUT) -> D
         dias_mora_observable="greatest(datediff(fecha_corte, fecha_vencimiento), 0)",
         rating_estrellas=f"coalesce(rating_estrellas, {DEFAULT_STARS})",
     )
-    tests = F.array(*(F.when(_all_hold(rule.condiciones_json), rule.regla_id) for rule in rules))
-    matched = fields.select("factura_id", F.array_compact(tests.cast("array<bigint>")).alias("matches"))
-    best = matched.selectExpr("factura_id", "get(matches, 0) AS regla_id", "size(matches) AS n_coincidencias")
-    return best.join(F.broadcast(table.where("activa")), "regla_id", "left").select(
+    matched = with_sql(fields, regla_id="bigint(NULL)", n_coincidencias="0")
+    by_priority = table.where("activa").orderBy(F.desc("prioridad_regla"), "regla_id")
+    for number, rules in enumerate(in_pages(by_priority, rules_per_pass)):
+        tests = F.array(*(F.when(_all_hold(rule.condiciones_json), rule.regla_id) for rule in rules))
+        matched = with_sql(
+            (pin(matched) if number else matched).withColumn("matches", F.array_compact(tests.cast("array<bigint>"))),
+            regla_id="coalesce(regla_id, get(matches, 0))",
+            n_coincidencias="n_coincidencias + size(matches)",
+        )
+    return look_up(matched, table.where("activa"), "regla_id").select(
         "factura_id", "regla_id", "nombre_regla", "accion_codigo", "n_coincidencias"
     )
 
@@ -134,6 +202,17 @@ def _all_hold(conditions_json: str) -> Column:
     return result
 
 
+def _stored_actions(spark: SparkSession, data_dir: str, chosen: Column) -> DataFrame:
+    """The action, rule and reason for each ``chosen`` standing prediction, by what was known on its day."""
+    ledger = Ledger.read_rated(spark, data_dir)
+    standing = standing_predictions(read_table(spark, data_dir, "predicciones_factura").where(chosen))
+    scored = standing.select("factura_id", "fecha_corte", *PROBABILITIES).join(ledger.invoices, "factura_id")
+    features = live_features(pin(scored.where(is_issued(F.col("fecha_corte")))), ledger)
+    return with_action(with_scores(features)).select(
+        "factura_id", "fecha_corte", "accion_codigo", "nombre_regla", rule_reason().alias("motivo")
+    )
+
+
 def _scored_features(spark: SparkSession, data_dir: str, cut: date, chosen: Column) -> DataFrame:
     ledger = Ledger.read_rated(spark, data_dir)
     features = live_features(at_cut(ledger.invoices.where(chosen), cut), ledger, cut)

@@ -114,7 +114,8 @@ def test_worklist_and_workload_follow_the_two_rule_lists(run, awkward):
         SEMI JOIN ({sql_definition("active_invoices")}) USING (factura_id)"""
     assert_same_rows(worklist.table, run_sql(expected, awkward))
     workload = run("action_workload", awkward).frame.set_index("accion_codigo").n_facturas
-    assert len(workload) == len(ACTIONS)
+    assert workload.sum() == run_sql(sql_definition("active_invoices"), awkward).num_rows
+    assert workload.pop("SIN_PUNTUAR") > 0 and len(workload) == len(ACTIONS)
     assert workload[workload > 0].to_dict() == worklist.frame.accion_codigo.value_counts().to_dict()
 
 
@@ -126,7 +127,8 @@ def test_odd_table_rules(spark, awkward, tmp_path):
     rules += [rules[0] | {"regla_id": 100 + number, "condiciones_json": text} for number, text in enumerate(odd)]
     for name, table in (("odd", rules), ("none", [])):
         data_dir = data_set(tmp_path / name, awkward, reglas_accion_sugerida=table)
-        assert_same_rows(table_rule_actions(spark, data_dir), run_sql(sql_definition("table_rule_actions"), data_dir))
+        expected = run_sql(sql_definition("table_rule_actions"), data_dir)
+        assert_same_rows(table_rule_actions(spark, data_dir, rules_per_pass=10), expected)
 
 
 def test_command_line_passes_typed_options_and_saves(spark, sample, tmp_path):
