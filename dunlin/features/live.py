@@ -60,6 +60,13 @@ def with_live_collections(wanted: DataFrame, ledger: Ledger, cut: date) -> DataF
     return with_sql(facts, **_CONTACT_PREDICTORS, **COLLECTION_RECORD)
 
 
+def client_behaviour(ledger: Ledger, cut: date) -> DataFrame:
+    """Each client's payment, contact and promise predictors, as an invoice issued just after the cut would see them."""
+    asks = ledger.clients.select("cliente_id", F.date_add(F.lit(cut), 1), F.lit(cut)).toDF(*ASK)
+    facts = _with_client_facts(with_paid_summary(asks, ledger.invoices, cut), ledger, cut)
+    return with_sql(with_payment_predictors(with_sql(facts, monto="0D")), **COLLECTION_RECORD)
+
+
 def with_live_contacts(wanted: DataFrame, contacts: DataFrame) -> DataFrame:
     """Add only the predictors that come from the invoice's own contacts."""
     return with_sql(with_contact_state(wanted, contacts), **_CONTACT_PREDICTORS)

@@ -6,9 +6,9 @@ WITH sizes AS (
     GROUP BY cluster
 )
 SELECT sizes.*,
-    coalesce(array_to_string((list(feature ORDER BY rango) FILTER (direccion = 'alto'))[:5], ' | '), '')
+    coalesce(array_to_string((list(label ORDER BY rango) FILTER (direccion = 'alto'))[:5], ' | '), '')
         AS variables_altas,
-    coalesce(array_to_string((list(feature ORDER BY rango) FILTER (direccion = 'bajo'))[:5], ' | '), '')
+    coalesce(array_to_string((list(label ORDER BY rango) FILTER (direccion = 'bajo'))[:5], ' | '), '')
         AS variables_bajas
-FROM sizes JOIN ${cluster_drivers} USING (cluster)
+FROM sizes JOIN ${labelled_drivers} USING (cluster)
 GROUP BY ALL

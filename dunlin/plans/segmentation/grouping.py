@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.defaults import SEED
-from dunlin.functions.common import joined_in_order
 from dunlin.operators.clustering.dbscan import NOISE, Density, dbscan
 from dunlin.operators.clustering.kmeans import Search, best_solutions, with_nearest
 from dunlin.operators.clustering.separation import separation
 from dunlin.operators.frames import look_up, summarise, together
 from dunlin.operators.principal_axes import principal_axes, project
 from dunlin.plans.segmentation.ratings import client_feature_base
-from dunlin.segments.explanations import centre_distances, group_drivers, group_profiles
+from dunlin.segments.explanations import centre_distances, group_drivers, group_profiles, leading_features
 from dunlin.segments.rating import client_ratings, group_ratings, rating_points
 from dunlin.segments.space import ClientSpace
 from dunlin.sources.store import Store
@@ -19,7 +18,6 @@ from dunlin.sources.workspace import pin
 
 GROUPS = 3
 STARTS = 20
-REASONS_SHOWN = 4
 
 
 def client_segmentation(
@@ -42,10 +40,10 @@ def publish_segments(clients: DataFrame, store: Store, groups: int = GROUPS) ->
         lambda: group_ratings(ratings, members),
         lambda: separation(labelled, "cliente_id", runs=1),
     )
-    per_group = named.join(_leading_features(drivers, "cluster", "por_que_cluster"), "cluster")
+    per_group = named.join(leading_features(drivers, "cluster", "por_que_cluster"), "cluster")
     segments = (
         members.join(ratings, "cliente_id")
-        .join(_leading_features(points, "cliente_id", "por_que_rating"), "cliente_id")
+        .join(leading_features(points, "cliente_id", "por_que_rating"), "cliente_id")
         .join(clients, "cliente_id")
         .join(F.broadcast(per_group), "cluster")
         .select(
@@ -103,8 +101,3 @@ def client_pca(spark: SparkSession, data_dir: str) -> DataFrame:
         "shares[0] AS ratio_pc1",
         "coalesce(get(shares, 1), 0) AS ratio_pc2",
     )
-
-
-def _leading_features(ranked: DataFrame, key: str, name: str) -> DataFrame:
-    leading = ranked.where(F.col("rango") <= REASONS_SHOWN)
-    return leading.groupBy(key).agg(joined_in_order("feature", "rango").alias(name))

@@ -3,14 +3,13 @@
 ``members`` is a table of ``cliente_id`` and ``cluster``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dunlin.errors import InputError
 from dunlin.features.clients import CLIENT_FEATURES
 from dunlin.functions.common import joined_in_order
 from dunlin.functions.vectors import squared_distance, vector_mean
-from dunlin.operators.frames import stack, summarise, with_sql
+from dunlin.operators.frames import in_pages, stack, summarise, with_sql
 from dunlin.operators.ordered import top_per_group
 from dunlin.operators.quantiles import exact_quantiles, long_form, value_counts
 from dunlin.segments.space import ClientSpace
@@ -21,9 +20,27 @@ PIVOT_FEATURES = 18
 SUMMARY_DRIVERS = 5
 MEMBER_DRIVERS = 6
 EXAMPLES_PER_KIND = 3
-MAX_GROUPS = 1000
+REASONS_SHOWN = 4
+GROUPS_PER_PASS = 1000
 NEGLIGIBLE_MEAN = 1e-8
 
+# How the ending of a feature's name, which says how it was aggregated, is shown to collectors.
+_READABLE_ENDINGS = {"_mean": "_prom.", "_max": "_max.", "_sum": "_total"}
+
+
+def readable_feature() -> Column:
+    """The column ``feature`` as a label for collectors."""
+    label = F.col("feature")
+    for ending, shown in _READABLE_ENDINGS.items():
+        label = F.regexp_replace(label, f"{ending}$", shown)
+    return F.translate(label, "_", " ")
+
+
+def leading_features(ranked: DataFrame, key: str, name: str) -> DataFrame:
+    """For each ``key``, the first few values of ``feature`` by ``rango``, joined into the text ``name``."""
+    leading = ranked.where(F.col("rango") <= REASONS_SHOWN)
+    return leading.groupBy(key).agg(joined_in_order("feature", "rango").alias(name))
+
 
 def group_profiles(clients: DataFrame, members: DataFrame) -> DataFrame:
     """Each group's size, most frequent sector and mean of every feature."""
@@ -77,7 +94,7 @@ def group_summaries(profiles: DataFrame, drivers: DataFrame) -> DataFrame:
     """Each group in words: size, share, usual sector, and the features on which it is highest and lowest."""
     same_way = F.row_number().over(Window.partitionBy("cluster", "direccion").orderBy("rango"))
     named = (
-        drivers.withColumn("place", same_way)
+        drivers.withColumns({"place": same_way, "feature": readable_feature()})
         .where(F.col("place") <= SUMMARY_DRIVERS)
         .groupBy("cluster")
         .agg(
@@ -109,19 +126,19 @@ def member_reasons(clients: DataFrame, members: DataFrame, drivers: DataFrame) -
     )
 
 
-def centre_distances(space: ClientSpace, members: DataFrame) -> DataFrame:
+def centre_distances(space: ClientSpace, members: DataFrame, groups_per_pass: int = GROUPS_PER_PASS) -> DataFrame:
     """Each member's ``distancias`` to all group centres, nearest first, and the margin between the nearest two."""
     placed = space.points.join(members, "cliente_id")
     centres = placed.groupBy("cluster").agg(vector_mean("vector").alias("centre"))
-    found = centres.select(F.to_json(F.struct("cluster", "centre"))).head(MAX_GROUPS + 1)
-    if len(found) > MAX_GROUPS:
-        raise InputError(f"There are more than {MAX_GROUPS} client groups")
-    as_json = F.lit(f"[{','.join(text for (text,) in found)}]")
     to_other = f"struct(sqrt({squared_distance('vector', 'other.centre')}) AS distancia, other.cluster AS cluster)"
-    measured = with_sql(
-        placed.withColumn("centres", F.from_json(as_json, "array<struct<cluster int, centre array<double>>>")),
-        distancias=f"sort_array(transform(centres, other -> {to_other}))",
-    )
+    measured = with_sql(placed, distancias="CAST(array() AS array<struct<distancia double, cluster int>>)")
+    for number, page in enumerate(in_pages(centres.select(F.to_json(F.struct("cluster", "centre"))), groups_per_pass)):
+        as_json = F.lit(f"[{','.join(text for (text,) in page)}]")
+        listed = F.from_json(as_json, "array<struct<cluster int, centre array<double>>>")
+        measured = with_sql(
+            (pin(measured) if number else measured).withColumn("centres", listed),
+            distancias=f"sort_array(concat(distancias, transform(centres, other -> {to_other})))",
+        ).drop("centres")
     return measured.selectExpr(
         "cliente_id",
         "cluster",

@@ -28,6 +28,26 @@ PROTECTIVE_WEIGHTS = {
     "dias_hasta_vence_pos_mean": 0.6,
 }
 
+# What collectors call each of those behaviours when it counts against a client.
+BEHAVIOUR_LABELS = {
+    "mora_promedio_hist_mean": "mora historica",
+    "mora_ultimo_tramo_mean": "mora reciente",
+    "dias_mora_observable_mean": "dias de mora observables",
+    "moras_consecutivas_mean": "moras consecutivas",
+    "ratio_promesas_rotas_mean": "promesas rotas",
+    "friccion_contacto_mean": "friccion de contacto",
+    "num_no_contesta_cons_mean": "no contestacion",
+    "tiene_disputa_activa_mean": "disputas activas",
+    "esta_vencida_al_corte_mean": "facturas vencidas al corte",
+    "tasa_cumplimiento_mean": "bajo cumplimiento historico",
+    "tasa_contacto_cliente_mean": "baja contactabilidad",
+    "tasa_cumpl_promesas_mean": "bajo cumplimiento de promesas",
+    "dias_hasta_vence_pos_mean": "poco margen preventivo antes de vencer",
+}
+
+# The names of a client's risk bands, from the top.
+RISK_LEVELS = ("Critico", "Alto", "Medio", "Bajo")
+
 # The highest risk that still earns each number of stars; anything above gets one.
 STAR_LIMITS = {5: 20, 4: 40, 3: 60, 2: 80}
 
