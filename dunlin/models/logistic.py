@@ -59,10 +59,10 @@ class LogisticTrainer:
     def __init__(self, training: TrainingSet):
         if len(training.classes) < 2:
             raise InputError(f"All train rows have class {training.classes[0]}")
-        self._training = training
-        self._axes = principal_axes(training.vectors)
+        self._training, vectors = training, training.vectors()
+        self._axes = principal_axes(vectors)
         self._rank = max(int((self._axes.shares > MIN_VARIANCE_SHARE).sum()), 1)
-        self._rows = with_features(pin(project(training.vectors, self._axes, self._rank)))
+        self._rows = with_features(pin(project(vectors, self._axes, self._rank)))
 
     def fit(self, settings: Settings = Settings()) -> LogisticModel:
         """Minimise the summed, weighted log loss plus the squared coefficients over ``2 * c``."""

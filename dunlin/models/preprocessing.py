@@ -32,6 +32,8 @@ LOG_SCALED = (
     "promesas_total",
     "dias_transcurridos_corte",
 )
+
+# There are nine result codes. A column with this many values is not that column, and each value would be a model input.
 MAX_CATEGORIES = 500
 
 

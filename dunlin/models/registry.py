@@ -39,6 +39,11 @@ def save_model(release: Release, model: Classifier) -> None:
     release.document("model", document)
 
 
+def saved_preprocessing(store: Store) -> Preprocessing:
+    """The preprocessing of the model last saved in a store."""
+    return Preprocessing.from_document(store.document("model")["preprocessing"])
+
+
 def load_model(store: Store) -> Classifier:
     """The model last saved in a store."""
     document = store.document("model")

@@ -1,7 +1,6 @@
 """The labelled rows that models are fitted and tested on."""
 
 import hashlib
-from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +8,18 @@ from pyspark.sql import functions as F
 
 from dunlin.catalogs import CLASSES
 from dunlin.errors import InputError
-from dunlin.features.predictors import IDENTIFIERS, LABEL, PREDICTORS, prepare_snapshots
+from dunlin.features.predictors import (
+    IDENTIFIERS,
+    LABEL,
+    LAST_RESULT,
+    NUMERIC_PREDICTORS,
+    PREDICTORS,
+    prepare_snapshots,
+)
 from dunlin.functions.common import translate
 from dunlin.models.preprocessing import Preprocessing
-from dunlin.operators.frames import summarise
+from dunlin.operators.frames import stack, summarise, together
+from dunlin.operators.quantiles import exact_quantiles, value_counts
 from dunlin.operators.splits import with_side
 from dunlin.sources.tables import read_tables, require_columns
 from dunlin.sources.workspace import pin
@@ -29,6 +36,13 @@ def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_snapshots(with_side(*read_tables(spark, data_dir, *TRAINING_TABLES)))
 
 
+def typical_profile(train: DataFrame) -> DataFrame:
+    """Per ``variable``, the median of a numeric predictor or the most frequent value of the text one. Pinned."""
+    medians = exact_quantiles(value_counts(train, NUMERIC_PREDICTORS), {"mediana_train": 50})
+    usual = summarise(train, variable=f"'{LAST_RESULT}'", moda_train=f"mode({LAST_RESULT}, true)")
+    return pin(stack(medians, usual))
+
+
 def with_features(rows: DataFrame) -> DataFrame:
     """Turn the array ``vector`` into the column ``features`` that Spark ML expects."""
     return rows.withColumn("features", array_to_vector("vector")).drop("vector")
@@ -45,7 +59,11 @@ class TrainingSet:
         # Every later pass is as slow as its largest task, so the rows are evened out once.
         self.rows = pin(train.selectExpr(LABEL, *PREDICTORS).hint("rebalance"))
         hashed = self.rows.selectExpr(LABEL, "decimal(hash(*)) AS digest")
-        census = sorted(summarise(hashed, LABEL, n="count(*)", checksum="sum(digest)").collect())
+        census, self.preprocessing = together(
+            train.sparkSession,
+            lambda: sorted(summarise(hashed, LABEL, n="count(*)", checksum="sum(digest)").collect()),
+            lambda: preprocessing or (None if self.rows.isEmpty() else Preprocessing.fit(self.rows)),
+        )
         if not census:
             raise InputError("There are no train rows")
         self._census = repr([tuple(row) for row in census])
@@ -54,20 +72,16 @@ class TrainingSet:
         self.classes = tuple(self.class_rows)
         self.size = sum(counts.values())
         self.class_weights = {name: self.size / (len(counts) * rows) for name, rows in self.class_rows.items()}
-        self.preprocessing = preprocessing or Preprocessing.fit(self.rows)
         if leaking := sorted({*IDENTIFIERS, LABEL} & set(self.preprocessing.inputs())):
             raise InputError(f"These columns must not be predictors: {', '.join(leaking)}")
 
-    @cached_property
     def vectors(self) -> DataFrame:
-        """The inputs as ``vector``, the class index as ``label`` and the balancing ``weight``. Pinned."""
+        """The inputs as ``vector``, the class index as ``label`` and the balancing ``weight``."""
         label = F.col(LABEL)
-        return pin(
-            self.rows.coalesce(self.size // MIN_ROWS_PER_TASK + 1).select(
-                self.preprocessing.vector().alias("vector"),
-                translate(label, {name: float(index) for index, name in enumerate(self.classes)}).alias("label"),
-                translate(label, self.class_weights).alias("weight"),
-            )
+        return self.rows.coalesce(self.size // MIN_ROWS_PER_TASK + 1).select(
+            self.preprocessing.vector().alias("vector"),
+            translate(label, {name: float(index) for index, name in enumerate(self.classes)}).alias("label"),
+            translate(label, self.class_weights).alias("weight"),
         )
 
     def version(self, kind: str, settings: object) -> str:

@@ -12,9 +12,16 @@ from dunlin.defaults import SEED
 from dunlin.models.classifier import Classifier
 from dunlin.models.training import TrainingSet, with_features
 from dunlin.operators.frames import concurrently, with_sql
+from dunlin.sources.workspace import pin
 
-FOREST = {"numTrees": 200, "maxDepth": 8}
-BOOSTING = {"maxIter": 200, "maxDepth": 2, "stepSize": 0.1}
+TREES = 200
+BOOSTING_DEPTH = 6
+BOOSTING_STEP = 0.1
+
+# The forest may grow as deep as Spark allows. Every task gets the whole model, so its size is bounded in another way: a
+# leaf holds at least this share of the train weight.
+FOREST_DEPTH = 30
+FOREST_LEAF_SHARE = 0.002
 
 
 @dataclass(frozen=True)
@@ -32,21 +39,30 @@ class TreeModel(Classifier):
         return worked, [f"{name}[1]" for name in votes]
 
 
-def fit_forest(training: TrainingSet) -> TreeModel:
+def fit_forest(
+    training: TrainingSet, trees: int = TREES, depth: int = FOREST_DEPTH, leaf_share: float = FOREST_LEAF_SHARE
+) -> TreeModel:
     """A random forest with balanced class weights."""
-    forest = RandomForestClassifier(weightCol="weight", seed=SEED, **FOREST).fit(with_features(training.vectors))
-    return _tree_model(training, training.version("random_forest", FOREST), [forest])
+    settings = {"numTrees": trees, "maxDepth": depth, "minWeightFractionPerNode": leaf_share}
+    forest = RandomForestClassifier(weightCol="weight", seed=SEED, **settings).fit(_pinned(training))
+    return _tree_model(training, training.version("random_forest", settings), [forest])
 
 
-def fit_boosted_trees(training: TrainingSet) -> TreeModel:
+def fit_boosted_trees(training: TrainingSet, trees: int = TREES, depth: int = BOOSTING_DEPTH) -> TreeModel:
     """Gradient-boosted trees. Spark's are binary, so one ensemble per class is fitted, all at the same time."""
-    vectors = with_features(training.vectors)
+    settings = {"maxIter": trees, "maxDepth": depth, "stepSize": BOOSTING_STEP}
+    vectors = _pinned(training)
 
     def against_the_rest(index: int) -> GBTClassificationModel:
-        return GBTClassifier(seed=SEED, **BOOSTING).fit(with_sql(vectors, label=f"double(label = {index})"))
+        return GBTClassifier(seed=SEED, **settings).fit(with_sql(vectors, label=f"double(label = {index})"))
 
     members = concurrently(vectors.sparkSession, against_the_rest, range(len(training.classes)))
-    return _tree_model(training, training.version("boosted_trees", BOOSTING), members)
+    return _tree_model(training, training.version("boosted_trees", settings), members)
+
+
+def _pinned(training: TrainingSet) -> DataFrame:
+    """Every task of a fit carries the plan behind its rows, and an ensemble runs thousands of tasks."""
+    return pin(with_features(training.vectors()))
 
 
 def _tree_model(training: TrainingSet, version: str, stages: list) -> TreeModel:

@@ -16,7 +16,8 @@ from dunlin.models.training import TEST, labelled_rows
 from dunlin.models.tuning import GRID, Outcome, rank_settings, select_settings
 from dunlin.operators.classification import summary_metrics
 from dunlin.operators.frames import small_table
-from dunlin.plans.modelling.selection import hyperparameter_sensitivity, model_benchmark, select_model
+from dunlin.plans.modelling.selection import hyperparameter_sensitivity, model_benchmark, select_model, with_diagnosis
+from dunlin.plans.modelling.summary import model_evaluation_summary, stored_model_metrics
 from dunlin.sources.store import Store
 from tests.naive_model import NaiveModel, macro_f1
 from tests.support import data_set, read_rows, run_sql
@@ -65,6 +66,8 @@ def test_held_out_invoices_are_ranked_by_their_last_snapshot(spark, run, larger_
     assert means["+90"] > means["on_time"]
     examples = Store(spark, result.output_dir).read("example_timelines").toArrow().to_pandas()
     assert examples.ejemplo.nunique() == examples.factura_id.nunique() == 5
+    summary = Store(spark, result.output_dir).read("test_summary").first()
+    assert tuple(summary)[:3] == (len(test), len(ranking), pytest.approx(ranking.is_correct.mean()))
     status = run("model_status", larger_sample).frame
     assert status.f1_macro[0] == pytest.approx(macro_f1(test.target_mora, model.classes(test)))
 
@@ -116,6 +119,15 @@ def test_grid_search_and_its_sensitivity(spark, run, sample, tmp_path):
     assert dict(effects.select("factor", "rango").collect()) == pytest.approx(ranges, abs=1e-12)
     correlations = dict(Store(spark, str(tmp_path)).read("rank_correlations").collect())
     assert correlations["c"] == pytest.approx(grid.c.rank().corr(grid.f1_valid.rank()))
+    ranking = Store(spark, str(tmp_path)).read("importance_ranking").toArrow().to_pandas()
+    assert set(ranking.factor) == set(GRID) and ranking.importancia_bosque.sum() == pytest.approx(1)
+    assert np.allclose(ranking.importancia, 0.6 * ranking.factor.map(ranges) + 0.4 * ranking.importancia_bosque)
+
+    searched = Store(spark, result.output_dir)
+    test = run_sql(sql_definition("labelled_rows"), sample).to_pandas().query("conjunto == 'test'")
+    models = {"tuned": load_model(searched), "untuned": production_model(spark, sample)}
+    expected = {name: macro_f1(test.target_mora, NaiveModel(model).classes(test)) for name, model in models.items()}
+    assert dict(searched.read("test_comparison").select("model", "f1_macro").collect()) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize(("runner_up", "chosen"), [(0.596, 2.0), (0.59, 1.0)])
@@ -124,3 +136,41 @@ def test_converged_settings_win_only_when_practically_as_good(runner_up, chosen)
         Settings(c=2.0): Outcome(0.7, runner_up, 0.5, 0.1, True), Settings(): Outcome(0.7, 0.6, 0.5, 0.1, False)
     }
     assert select_settings(rank_settings(outcomes), outcomes).c == chosen
+
+
+def test_every_branch_of_the_diagnosis(spark):
+    cases = [
+        (0.1, 0.1, "acceptable_gap"),
+        (-0.05, None, "acceptable_gap"),
+        (0.11, -0.2, "possible_overfitting"),
+        (-0.06, 0.2, "possible_underfitting"),
+        (0.0, 0.11, "possible_overfitting"),
+        (0.0, -0.06, "possible_underfitting"),
+    ]
+    gaps = small_table(spark, [case[:2] for case in cases], "gap_f1 double, gap_auc double")
+    assert list(map(tuple, with_diagnosis(gaps).collect())) == cases
+
+
+@pytest.mark.needs("sample", "model_benchmark", "learning_curve")
+def test_the_summary_repeats_the_benchmark_and_its_metrics_are_stored(spark, run, sample, tmp_path):
+    with pytest.raises(InputError, match="model_versions"):
+        stored_model_metrics(spark, str(tmp_path))
+    benchmark = run("model_benchmark", sample)
+    summary = model_evaluation_summary(spark, sample, str(tmp_path), benchmark.output_dir).first()
+    tested = benchmark.frame.query("conjunto == 'test'").set_index("model")
+    assert tested.selected[summary.model] and summary.f1_dummy == tested.f1_macro["dummy"]
+    for name in ("accuracy", "f1_macro", "auc_weighted", "gap_f1", "gap_auc", "diagnosis"):
+        assert summary[name] == tested[name][summary.model]
+    curve = run("learning_curve", sample).frame.set_index("train_pct")
+    assert summary.curva_f1_validacion == pytest.approx(curve.f1_macro_validation[100])
+
+    train = run_sql(sql_definition("labelled_rows"), sample).to_pandas().query("conjunto == 'train'")
+    assert (summary.filas_train, summary.facturas_train) == (len(train), train.factura_id.nunique())
+    assert (summary.filas_total, summary.n_clases) == (len(read_rows(sample, "features_ml")), 4)
+    roles = run_sql(sql_definition("preprocessor_fit"), sample).to_pandas().query("not constante").rol.value_counts()
+    assert (summary.n_log1p, summary.n_numericas, summary.n_binarias) == tuple(roles[["log1p", "numeric", "binary"]])
+    profile = Store(spark, str(tmp_path)).read("typical_profile").toArrow().to_pandas().set_index("variable")
+    assert profile.mediana_train["monto"] == pytest.approx(train.monto.median())
+    assert profile.moda_train["ultimo_resultado_enc"] == train.ultimo_resultado_enc.mode()[0]
+    stored = stored_model_metrics(spark, str(tmp_path)).first()
+    assert (stored.modelo_version, stored.auc_weighted) == (summary.modelo_version, summary.auc_weighted)
