@@ -1,72 +1,80 @@
-"""Four typical new invoices, to see at a glance whether a model behaves sensibly."""
+"""Four typical invoices, to see at a glance whether a model behaves sensibly."""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from dunlin.catalogs import DISPUTE_RESULT, NO_CONTACT_RESULTS, PROMISE_RESULT, RESULT_CODES
 from dunlin.features.dictionary import predictor_dictionary
 from dunlin.features.predictors import NUMERIC_PREDICTORS, SECTOR_INDICATORS, with_derived
 from dunlin.functions.scores import PROBABILITIES, priority_band
 from dunlin.models.registry import production_model
-from dunlin.models.training import TRAIN, labelled_rows
-from dunlin.operators.frames import summarise, with_sql
-from dunlin.operators.quantiles import exact_quantiles, value_counts
+from dunlin.models.training import TRAIN, labelled_rows, typical_profile
+from dunlin.operators.frames import summarise, with_sql, with_variants
 from dunlin.sources.store import Store
-from dunlin.sources.workspace import pin
-
-# The typical invoices, and the value that each lays over the median training profile.
-# ``amount_factor`` multiplies the median amount.
-TYPICAL = ("preventiva_buen_historial", "cliente_sin_historial", "vencida_contacto_dificil", "critica_mora_severa")
-OVERRIDES = {
-    "amount_factor": (1.0, 0.8, 1.4, 2.2),
-    "sector": ("servicios", "retail", "transporte", "construccion"),
-    "condicion_dias": (60, 45, 30, 30),
-    "antiguedad_meses": (24, 1, 18, 36),
-    "tiene_garantia": (1, 0, 0, 0),
-    "num_facturas_prev": (12, 0, 8, 20),
-    "mora_promedio_hist": (0, 0, 18, 45),
-    "mora_ultimo_tramo": (0, 0, 35, 90),
-    "tasa_cumplimiento": (0.95, 0.5, 0.45, 0.2),
-    "ratio_monto": (1.0, 1.0, 1.4, 2.2),
-    "moras_consecutivas": (0, 0, 2, 5),
-    "num_gestiones_factura": (0, 0, 4, 8),
-    "dias_desde_ultima_gestion": (-1, -1, 5, 3),
-    "dias_hasta_vence": (30, 20, -20, -95),
-    "tasa_contacto_cliente": (0.9, 0.5, 0.25, 0.15),
-    "ultimo_resultado_enc": ("cod_nan", "cod_nan", "cod_4", "cod_4"),
-    "num_no_contesta_cons": (0, 0, 3, 6),
-    "tiene_disputa_activa": (0, 0, 1, 1),
-    "tiene_promesa_activa": (0, 0, 1, 1),
-    "num_promesas_rotas": (0, 0, 2, 5),
-    "tasa_cumpl_promesas": (1.0, 0.5, 0.25, 0.1),
-    "promesas_total": (3, 0, 4, 6),
+
+
+class Story(NamedTuple):
+    """What happened to an invoice and its client. The predictors are derived from it, so they cannot contradict it."""
+
+    sector: str
+    term_days: int
+    days_since_issue: int
+    times_usual_amount: float
+    earlier_days_late: tuple[int, ...] = ()
+    contact_results: tuple[str, ...] = ()
+    promises_kept: tuple[bool, ...] = ()
+
+
+STORIES = {
+    "pagador_puntual": Story("salud", 45, 10, 0.9, earlier_days_late=(0, 0, 2, 0, 0, 0, 0)),
+    "primer_pedido": Story("tecnologia", 60, 25, 1.0, contact_results=("confirma_pago",)),
+    "promesa_tras_vencer": Story(
+        "agro",
+        45,
+        57,
+        1.2,
+        earlier_days_late=(0, 14, 0, 9, 26),
+        contact_results=("no_contesta", "en_proceso_interno", PROMISE_RESULT),
+        promises_kept=(True, False),
+    ),
+    "deudor_ilocalizable": Story(
+        "manufactura",
+        60,
+        135,
+        1.7,
+        earlier_days_late=(12, 0, 41, 66, 58, 83),
+        contact_results=("rechazo_pago", "no_contesta", "cliente_ausente", "no_contesta", "numero_invalido"),
+        promises_kept=(False, True, False, False),
+    ),
 }
 
+_DAYS_BETWEEN_CONTACTS = 7
+_RECENT_INVOICES = 3
+
 
 def new_invoice_scenarios(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Score the typical invoices, each the median train row with its own overrides.
+    """Score the typical invoices, each the median train row overlaid with what its story says.
 
-    Publishes their predictors and scores, and a dictionary of the predictors with their medians.
+    Publishes their predictors and scores, and a dictionary of the predictors with their typical values.
     """
-    train = labelled_rows(spark, data_dir).where(TRAIN)
-    medians = pin(exact_quantiles(value_counts(train, NUMERIC_PREDICTORS), {"mediana_train": 50}))
-    profile = summarise(
-        medians, **{name: f"max(mediana_train) FILTER (WHERE variable = '{name}')" for name in NUMERIC_PREDICTORS}
-    )
-    copies = profile.select("*", F.posexplode(F.lit(list(TYPICAL))).alias("place", "escenario"))
-    overlaid = copies.withColumns({name: F.lit(list(values))[F.col("place")] for name, values in OVERRIDES.items()})
+    typical = typical_profile(labelled_rows(spark, data_dir).where(TRAIN))
+    overrides = [{"escenario": name, **_overrides(story)} for name, story in STORIES.items()]
+    untold = [name for name in NUMERIC_PREDICTORS if name not in overrides[0]]
+    medians = summarise(typical, **{name: f"max(mediana_train) FILTER (WHERE variable = '{name}')" for name in untold})
+    kinds = {str: "string", int: "int", float: "double"}
+    schema = ", ".join(f"{name} {kinds[type(value)]}" for name, value in overrides[0].items())
     completed = with_sql(
-        overlaid,
-        monto="round(monto * amount_factor, 2)",
-        monto_promedio_hist="round(if(num_facturas_prev = 0, monto * amount_factor, monto_promedio_hist), 2)",
-        dias_transcurridos_corte="condicion_dias - dias_hasta_vence",
-        sin_gestion_previa="int(num_gestiones_factura = 0)",
+        with_variants(medians, overrides, schema),
+        monto="round(monto * ratio_monto, 2)",
+        monto_promedio_hist="monto",
         **SECTOR_INDICATORS,
     )
     store = Store(spark, output_dir).publish(
-        typical_invoices=production_model(spark, data_dir, model_dir).score(with_derived(completed)).drop("place"),
-        predictor_dictionary=predictor_dictionary(spark).join(medians, "variable", "left"),
+        typical_invoices=production_model(spark, data_dir, model_dir).score(with_derived(completed)),
+        predictor_dictionary=predictor_dictionary(spark).join(typical, "variable", "left"),
     )
     return store.read("typical_invoices").select(
         "escenario",
@@ -80,3 +88,38 @@ def new_invoice_scenarios(
         "priority_score_0_100",
         priority_band().alias("nivel"),
     )
+
+
+def _overrides(story: Story) -> dict:
+    lateness, results, promises = story.earlier_days_late, story.contact_results, story.promises_kept
+    is_promised = results[-1:] == (PROMISE_RESULT,)
+    return {
+        "sector": story.sector,
+        "condicion_dias": story.term_days,
+        "dias_transcurridos_corte": story.days_since_issue,
+        "dias_hasta_vence": story.term_days - story.days_since_issue,
+        "ratio_monto": story.times_usual_amount,
+        "num_facturas_prev": len(lateness),
+        "mora_promedio_hist": _mean(lateness, 0.0),
+        "mora_ultimo_tramo": _mean(lateness[-_RECENT_INVOICES:], 0.0),
+        "tasa_cumplimiento": _mean([days == 0 for days in lateness], 1.0),
+        "moras_consecutivas": _last_run([days > 0 for days in lateness]),
+        "num_gestiones_factura": len(results),
+        "sin_gestion_previa": int(not results),
+        "dias_desde_ultima_gestion": _DAYS_BETWEEN_CONTACTS if results else -1,
+        "ultimo_resultado_enc": f"cod_{RESULT_CODES[results[-1]] if results else 'nan'}",
+        "num_no_contesta_cons": _last_run([result in NO_CONTACT_RESULTS for result in results]),
+        "tiene_disputa_activa": int(DISPUTE_RESULT in results),
+        "tiene_promesa_activa": int(is_promised),
+        "promesas_total": len(promises) + is_promised,
+        "num_promesas_rotas": promises.count(False),
+        "tasa_cumpl_promesas": _mean(promises, 1.0),
+    }
+
+
+def _mean(values: list | tuple, if_none: float) -> float:
+    return sum(values) / len(values) if values else if_none
+
+
+def _last_run(flags: list[bool]) -> int:
+    return [*reversed(flags), False].index(False)

@@ -1,10 +1,12 @@
 """Scoring invoices that are described by hand instead of taken from the ledger."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dunlin.catalogs import DISPUTE_RESULT, NO_CONTACT_RESULTS, PROMISE_RESULT, RESULT_CODES
 from dunlin.defaults import CUT, PREVIOUS_CUT
 from dunlin.features.forms import DUE_DATE, form_outcome, with_form_predictors
 from dunlin.functions.common import sql_list
@@ -25,6 +27,17 @@ SWEEPS = {
     "fecha_corte": (-46, -21, 0, 15, 45, 91),
 }
 
+# What a contact on the day of the cut, with the result ``evento`` and its ``code``, does to a form.
+_AFTER_CONTACT = {
+    "num_gestiones_factura": "coalesce(num_gestiones_factura, 0) + 1",
+    "fecha_ultima_gestion": "fecha_corte",
+    "ultimo_resultado_enc": "concat('cod_', code)",
+    "num_no_contesta_cons": f"if(evento IN {sql_list(NO_CONTACT_RESULTS)}, coalesce(num_no_contesta_cons, 0) + 1, 0)",
+    "tiene_disputa_activa": f"if(evento = '{DISPUTE_RESULT}', 1, tiene_disputa_activa)",
+    "tiene_promesa_activa": f"if(evento = '{PROMISE_RESULT}', 1, tiene_promesa_activa)",
+}
+_NO_EVENT = "ninguno"
+
 
 def form_portfolio_scoring(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, cut: date = CUT
@@ -54,6 +67,41 @@ def form_portfolio_changes(
     return with_sql(compared, score_delta="round(score_despues - score_antes, 2)")
 
 
+def form_event_effects(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, cut: date = CUT
+) -> DataFrame:
+    """How the class and score of each open form would change with one more event on the day of the cut.
+
+    The events are a contact with each possible result, and ``pago``, the payment in full.
+    """
+    contacts = ({"evento": result, "code": code} for result, code in RESULT_CODES.items())
+    events = [{"evento": _NO_EVENT}, {"evento": "pago"}, *contacts]
+    forms = spread(read_table(spark, data_dir, "formularios")).withColumn("fecha_corte", F.lit(cut))
+    after_contact = {name: f"if(code IS NULL, {name}, {value})" for name, value in _AFTER_CONTACT.items()}
+    variants = with_sql(
+        with_variants(forms, events, "evento string, code int"),
+        saldo_pendiente="if(evento = 'pago', 0, saldo_pendiente)",
+        **after_contact,
+    )
+    scored = score_forms(variants, production_model(spark, data_dir, model_dir), keep=["evento"])
+    unchanged = f"max(if(evento = '{_NO_EVENT}', {{}}, NULL)) OVER (PARTITION BY formulario_id)".format
+    compared = with_sql(
+        scored,
+        was=unchanged("motivo"),
+        clase_antes=unchanged("predicted_class"),
+        score_antes=unchanged("priority_score_0_100"),
+    )
+    return compared.where(f"was = 'prediccion activa' AND evento != '{_NO_EVENT}'").selectExpr(
+        "formulario_id",
+        "evento",
+        "clase_antes",
+        "predicted_class AS clase_despues",
+        "score_antes",
+        "priority_score_0_100 AS score_despues",
+        "round(priority_score_0_100 - score_antes, 2) AS score_delta",
+    )
+
+
 def what_if_sweep(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Vary one field of each accepted form at a time, and show how the priority score responds."""
     steps = (
@@ -81,7 +129,7 @@ def what_if_sweep(spark: SparkSession, data_dir: str, model_dir: str | None = No
     )
 
 
-def score_forms(forms: DataFrame, model: Classifier) -> DataFrame:
+def score_forms(forms: DataFrame, model: Classifier, keep: Sequence[str] = ()) -> DataFrame:
     """Each form's scores at its ``fecha_corte``, with ``motivo`` telling whether it is active, closed or incomplete."""
     owing = with_sql(forms, balance="coalesce(saldo_pendiente, monto, 0)")
     scored = with_sql(
@@ -95,6 +143,7 @@ def score_forms(forms: DataFrame, model: Classifier) -> DataFrame:
     return scored.selectExpr(
         "formulario_id",
         "fecha_corte",
+        *keep,
         "if(closed, 'fuera de cola activa', if(outcome = 'ok', 'prediccion activa', outcome)) AS motivo",
         *(f"if(closed, {value}, if(outcome = 'ok', {name}, NULL)) AS {name}" for name, value in when_closed.items()),
     )
