@@ -18,6 +18,7 @@ from dunlin.sources.workspace import pin
 
 # The percentage of macro F1 lost from which each severity starts; below the last it is "Baja".
 SEVERITY_FLOORS = {"Critica": 30, "Alta": 10, "Media": 3}
+UNMEASURED = "Sin medida"
 
 MITIGATIONS = {
     "perturbacion": "Vigilar nulos y rangos de cada fuente antes de puntuar",
@@ -37,7 +38,8 @@ def robustness_report(
     """Baseline, damaged inputs, drift slices, stress trials and tuning in one table, the largest loss of F1 first.
 
     The tuned model is the one that ``logistic_grid_search`` saved at ``search_dir``, or else the search is run. A trial
-    that gives no predictions ranks as a total loss. Publishes the report, the worst cases and a risk matrix.
+    without predictions, such as the expected refusal of a missing column, has no loss to rank: it comes last and is no
+    worst case. Publishes the report, the worst cases and a risk matrix.
     """
     families = {
         "perturbacion": lambda: robustness_scenarios(spark, data_dir, None, model_dir).withColumnRenamed(
@@ -53,14 +55,15 @@ def robustness_report(
         return families[family]().selectExpr(label, "escenario", "n_filas", "f1_macro")
 
     results = with_degradation(stack(*concurrently(spark, results_of, families)))
-    loss = F.coalesce("degradacion_pct", F.lit(100.0))
-    rated = with_position(results, [-loss, "escenario"]).withColumns(
+    loss = F.col("degradacion_pct")
+    severities = [(loss.isNull(), UNMEASURED), *((loss >= floor, name) for name, floor in SEVERITY_FLOORS.items())]
+    rated = with_position(results, [loss.isNull(), 0.0 - loss, "escenario"]).withColumns(
         {
-            "severidad": first_match(((loss >= floor, name) for name, floor in SEVERITY_FLOORS.items()), "Baja"),
+            "severidad": first_match(severities, "Baja"),
             "mitigacion": translate(F.col("familia"), MITIGATIONS),
         }
     )
-    worst = "posicion = min(posicion) OVER (PARTITION BY familia)"
+    worst = "degradacion_pct IS NOT NULL AND posicion = min(posicion) OVER (PARTITION BY familia)"
     report = pin(with_sql(rated, peor_de_familia=worst).drop("posicion_total")).orderBy("posicion")
     risks = summarise(
         report.where("familia != 'baseline'"),

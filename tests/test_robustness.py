@@ -108,5 +108,9 @@ def test_report_unites_all_families_worst_first(spark, run, sample, tmp_path):
     report = robustness_report(spark, sample, str(tmp_path), search_dir=search_dir).toArrow().to_pandas()
     assert report.escenario.is_unique and report.degradacion_pct.dropna().is_monotonic_decreasing
     assert sorted(report.familia[report.peor_de_familia]) == ["ajuste", "baseline", "deriva", "estres", "perturbacion"]
+    refusal = report.iloc[-1]
+    assert (refusal.escenario, refusal.severidad) == ("columna_faltante", "Sin medida")
+    worst = Store(spark, str(tmp_path)).read("worst_cases").where("familia = 'estres'")
+    assert [row.escenario for row in worst.collect()] == ["inputs_extremos"]
     risks = Store(spark, str(tmp_path)).read("risk_matrix").toArrow().to_pandas()
     assert risks.n_escenarios.sum() == len(report) - 1
