@@ -19,19 +19,27 @@ def period_of(day: str) -> Column:
     return F.floor(F.unix_date(day) / PERIOD_DAYS)
 
 
+def periods_of_span(first: str, last: str) -> Column:
+    """The periods that a span covers. One too long to list them goes to a single extra period instead."""
+    is_short = period_of(last) - period_of(first) < MAX_PERIODS
+    return F.when(is_short, F.sequence(period_of(first), period_of(last))).otherwise(F.array(F.lit(_ANY_PERIOD)))
+
+
+def periods_of_day(day: str) -> Column:
+    """The two periods in which a day finds every span that contains it, each exactly once."""
+    return F.array(period_of(day), F.lit(_ANY_PERIOD))
+
+
 def join_days_to_spans(
     days: DataFrame, spans: DataFrame, keys: Sequence[str], day: str, first: str, last: str
 ) -> DataFrame:
     """Pair each distinct key and day with the spans of that key that contain the day, both ends included.
 
     The calendar is cut into periods that join the key, so a day meets only nearby spans and a busy key is shared among
-    tasks. A span too long to list its periods goes to one extra period, in which every day also looks.
+    tasks.
     """
-    anywhere = F.lit(_ANY_PERIOD)
-    is_short = period_of(last) - period_of(first) < MAX_PERIODS
-    periods = F.when(is_short, F.sequence(period_of(first), period_of(last))).otherwise(F.array(anywhere))
-    covering = spans.where(F.col(first) <= F.col(last)).withColumn("_period", F.explode(periods))
-    looking = days.withColumn("_period", F.explode(F.array(period_of(day), anywhere)))
+    covering = spans.where(F.col(first) <= F.col(last)).withColumn("_period", F.explode(periods_of_span(first, last)))
+    looking = days.withColumn("_period", F.explode(periods_of_day(day)))
     paired = looking.join(covering, [*keys, "_period"])
     return paired.where(F.col(day).between(F.col(first), F.col(last))).drop("_period")
 

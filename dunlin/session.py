@@ -9,6 +9,12 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Late records must always count, so stream state is never evicted and belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # One job compiles more classes than the default cache holds, and a recompiled class starts cold.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Windows and scoring cost far more per byte than a plain join, so small shuffles are worth sharing among cores.

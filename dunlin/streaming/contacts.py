@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.catalogs import NO_CONTACT_RESULTS, PROMISE_RESULT
-from dunlin.functions.common import sql_list
+from dunlin.functions.common import sql_list, utc_day
 from dunlin.operators.frames import look_up, stack, summarise, with_sql, with_variants
-from dunlin.operators.spans import period_of
+from dunlin.operators.spans import join_days_to_spans, periods_of_day, periods_of_span
 from dunlin.sources.store import Release, Store
 from dunlin.sources.tables import stream_table
 from dunlin.sources.workspace import pin
@@ -50,26 +50,30 @@ def stream_contact_bursts(
 ) -> DataFrame:
     """Group each client's contacts into bursts, separated by pauses of more than 30 minutes.
 
-    Spark's session windows emit nothing without a watermark and put a client in one task. Instead the stream sums
-    contacts per half hour, which can never span two bursts, and each batch regroups the half hours of its clients.
+    Spark's session windows emit nothing without a watermark and put a client in one task. Instead each batch is summed
+    per half hour, which can never span two bursts, and merged with just the stored bursts that reach the same days. A
+    stored burst that an earlier one absorbs stays in the published table, with no contacts.
     """
-    contacts = stream_table(spark, data_dir, "gestiones", files_per_batch)
-    key = ["cliente_id", "half_hour"]
-    half_hours = summarise(
-        with_sql(contacts, half_hour=f"unix_micros(created_at) - pmod(unix_micros(created_at), {BURST_GAP_MICROS})"),
-        *key,
-        first_at="min(created_at)",
-        last_at="max(created_at)",
-        contacts="count(*)",
-        reached="count_if(contacto_exitoso)",
-    )
-
-    def regroup(changed: DataFrame, release: Release) -> None:
-        release.upsert("contact_half_hours", changed, key)
-        theirs = release.read("contact_half_hours").join(changed, "cliente_id", "left_semi")
-        release.upsert("contact_bursts", _bursts(theirs), ["cliente_id"])
+    store, name, key = Store(spark, output_dir), "contact_bursts", ["cliente_id", "inicio"]
+
+    def regroup(batch: DataFrame, release: Release) -> None:
+        half_hours = summarise(
+            with_sql(batch, half_hour=f"unix_micros(created_at) - pmod(unix_micros(created_at), {BURST_GAP_MICROS})"),
+            "cliente_id",
+            "half_hour",
+            inicio="min(created_at)",
+            fin="max(created_at)",
+            n_gestiones="count(*)",
+            n_exitosas="count_if(contacto_exitoso)",
+        ).drop("half_hour")
+        nearby = pin(_bursts_near(store.read(name), half_hours)) if name in store else half_hours.limit(0)
+        merged = pin(_merged(stack(half_hours, nearby)))
+        absorbed = with_sql(nearby.join(merged, key, "left_anti"), n_gestiones="0L", n_exitosas="0L")
+        release.upsert(name, stack(merged, absorbed), key)
 
-    return drain(half_hours, Store(spark, output_dir), "contact_bursts", regroup, "update").read("contact_bursts")
+    contacts = stream_table(spark, data_dir, "gestiones", files_per_batch)
+    drain(contacts.select("cliente_id", "created_at", "contacto_exitoso"), store, name, regroup)
+    return store.read(name).where("n_gestiones > 0")
 
 
 def stream_no_answer_runs(
@@ -112,21 +116,21 @@ def stream_promise_followups(
     """Join the contact and promise streams to find the contacts made while a promise was running.
 
     A stream join has no adaptive skew handling. The join key therefore includes a calendar period and a salt, which
-    share a busy invoice's contacts among tasks; each promise goes to all of its periods under every salt.
+    share a busy invoice's contacts among tasks; each promise goes to its few periods under every salt.
     """
     contacts = stream_table(spark, data_dir, "gestiones", files_per_batch).select(
         "factura_id",
         "gestion_id",
         "fecha_gestion",
         "resultado",
-        period_of("fecha_gestion").alias("period"),
+        F.explode(periods_of_day("fecha_gestion")).alias("period"),
         F.pmod(F.hash("gestion_id"), F.lit(JOIN_SALTS)).alias("salt"),
     )
     promises = (
         stream_table(spark, data_dir, "promesas_pago", files_per_batch)
         .where("fecha_promesa <= fecha_compromiso")
         .selectExpr("factura_id", "promesa_id", "gestion_id AS origin_id", "fecha_promesa", "fecha_compromiso")
-        .withColumn("period", F.explode(F.sequence(period_of("fecha_promesa"), period_of("fecha_compromiso"))))
+        .withColumn("period", F.explode(periods_of_span("fecha_promesa", "fecha_compromiso")))
         .withColumn("salt", F.explode(F.lit(list(range(JOIN_SALTS)))))
     )
     nearby = contacts.join(promises, ["factura_id", "period", "salt"])
@@ -143,16 +147,24 @@ def stream_promise_followups(
     return drain(pairs, Store(spark, output_dir), name, lambda batch, release: release.append(name, batch)).read(name)
 
 
-def _bursts(half_hours: DataFrame) -> DataFrame:
-    in_time = "OVER (PARTITION BY cliente_id ORDER BY half_hour)"
-    paused = with_sql(half_hours, pause=f"unix_micros(first_at) - unix_micros(lag(last_at) {in_time})")
-    numbered = with_sql(paused, burst=f"count_if(pause > {BURST_GAP_MICROS}) {in_time}")
+def _bursts_near(bursts: DataFrame, half_hours: DataFrame) -> DataFrame:
+    gap = F.expr(f"INTERVAL {BURST_GAP_MICROS // 1_000_000} SECONDS")
+    widened = bursts.where("n_gestiones > 0").withColumns({"first": F.col("inicio") - gap, "last": F.col("fin") + gap})
+    spans = widened.withColumns({"first": utc_day("first"), "last": utc_day("last")})
+    days = half_hours.select("cliente_id", utc_day("inicio").alias("day")).distinct()
+    return join_days_to_spans(days, spans, ["cliente_id"], "day", "first", "last").select(bursts.columns).distinct()
+
+
+def _merged(stretches: DataFrame) -> DataFrame:
+    in_time = "OVER (PARTITION BY cliente_id ORDER BY inicio, fin ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    paused = with_sql(stretches, pause=f"unix_micros(inicio) - unix_micros(max(fin) {in_time})")
+    burst = f"count_if(pause > {BURST_GAP_MICROS}) OVER (PARTITION BY cliente_id ORDER BY inicio, fin)"
     return summarise(
-        numbered,
+        with_sql(paused, burst=burst),
         "cliente_id",
         "burst",
-        inicio="min(first_at)",
-        fin="max(last_at)",
-        n_gestiones="sum(contacts)",
-        n_exitosas="sum(reached)",
+        inicio="min(inicio)",
+        fin="max(fin)",
+        n_gestiones="sum(n_gestiones)",
+        n_exitosas="sum(n_exitosas)",
     ).drop("burst")
