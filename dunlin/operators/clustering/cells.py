@@ -1,15 +1,17 @@
 """Dividing space into cells for DBSCAN, and deciding where each node has to look for its neighbours.
 
-A bounded random sample of nodes serves as *pivots*. Each node belongs to its nearest pivot, and a few nearby pivots
+A bounded random sample of nodes serves as *pivots*. Each node belongs to its nearest pivot, and nearby pivots
 make a cell. Two facts spare a node much of the search, and neither can lose a neighbour that matters.
 
 - Another pivot's nodes lie beyond the plane halfway between it and one's own pivot. If that plane is out of reach, so
   are they.
-- Where the pivots alone are dense enough to form a cluster, the nodes among them are certainly core and certainly in
-  that cluster. Such *anchored* nodes need not search around any pivot of that cluster, so a dense crowd is never
-  compared with itself. A neighbour that is not anchored in the same cluster finds them by its own search.
+- Most core nodes have enough neighbours among the few nodes around their own pivot, and need to count no further. If
+  such a node is near a pivot that is core too, it is *anchored* in the cluster that the core pivots form. It searches
+  only around the pivots of other such clusters, so a dense crowd is never compared with itself. A neighbour that is not
+  anchored finds it by its own search.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -17,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dunlin.functions.common import uniform_draw
+from dunlin.functions.common import sql_list, uniform_draw
 from dunlin.operators.arrays import (
     from_matrix,
     in_slices,
@@ -28,16 +30,16 @@ from dunlin.operators.arrays import (
 )
 from dunlin.operators.clustering.components import smallest_connected
 from dunlin.operators.frames import spread
+from dunlin.sources.workspace import pin
 
 MAX_PIVOTS = 4096
-PIVOTS_PER_CELL = 8
+PIVOTS_PER_ROOT = 8
+CELL_NODES = 1024
 UNANCHORED = -1
 
 _NODES_AT_ONCE = 1024
-_PLACED = (
-    "node bigint, weight bigint, vector array<double>, home bigint, anchors array<bigint>, "
-    "cells array<bigint>, reaches array<double>"
-)
+_NODE = "node bigint, weight bigint, vector array<double>"
+_PLACED = f"{_NODE}, home bigint, anchors array<bigint>, cells array<bigint>, reaches array<double>"
 
 
 class Pivots(NamedTuple):
@@ -48,14 +50,27 @@ class Pivots(NamedTuple):
     clusters: np.ndarray
 
 
-def with_cells(nodes: DataFrame, settings: Sequence[tuple[float, int]], nodes_per_pivot: int) -> DataFrame:
+def with_cells(
+    nodes: DataFrame,
+    settings: Sequence[tuple[float, int]],
+    nodes_per_pivot: float | None = None,
+    cell_nodes: int = CELL_NODES,
+) -> DataFrame:
     """Place pinned nodes in cells, for settings of radius and minimum neighbours.
 
     Adds the ``home`` cell; ``anchors``, per setting a core node that this one is known to be clustered with; and the
     ``cells`` to search, each with the largest radius that is still in question there in ``reaches``.
+
+    By default the pivots grow with the square root of the nodes: the more there are, the more nodes they anchor.
     """
     settings = [tuple(setting) for setting in settings]
-    shared = nodes.sparkSession.sparkContext.broadcast(tuple(_choose_pivots(nodes, settings, nodes_per_pivot)))
+    count = nodes.count()
+    wanted = count / nodes_per_pivot if nodes_per_pivot else PIVOTS_PER_ROOT * math.sqrt(count)
+    ids, positions, cells = _choose_pivots(nodes, min(wanted, MAX_PIVOTS, count) / count, cell_nodes)
+    counted = pin(_with_certain_cores(nodes, positions, settings))
+    cores = dict(counted.where(f"node IN {sql_list(ids.tolist())}").select("node", "certain").collect())
+    clusters = _pivot_clusters(ids, positions, np.array([cores[node] for node in ids]), settings)
+    shared = nodes.sparkSession.sparkContext.broadcast((positions, cells, clusters))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pivots = Pivots(*shared.value)
@@ -63,26 +78,49 @@ def with_cells(nodes: DataFrame, settings: Sequence[tuple[float, int]], nodes_pe
         for batch in in_slices(batches, _NODES_AT_ONCE):
             yield _placed(batch, pivots, gaps, settings)
 
-    return spread(nodes).mapInArrow(place, _PLACED)
+    return spread(counted).mapInArrow(place, _PLACED)
 
 
-def _choose_pivots(nodes: DataFrame, settings: Sequence[tuple[float, int]], nodes_per_pivot: int) -> Pivots:
-    share = min(1 / nodes_per_pivot, MAX_PIVOTS / nodes.count())
+def _choose_pivots(nodes: DataFrame, share: float, cell_nodes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pivots' nodes, positions and cells, by rising cell."""
     # The first node is always drawn, so that there is at least one pivot.
     sample = nodes.where(f"node = 1 OR {uniform_draw('node')} < {share}").limit(MAX_PIVOTS).toArrow()
     positions = to_matrix(sample["vector"])
-    cells = squared_distances(positions, positions[::PIVOTS_PER_CELL]).argmin(axis=1)
+    cells = squared_distances(positions, positions[:: math.ceil(share * cell_nodes)]).argmin(axis=1)
     order = cells.argsort()
-    positions, ids = positions[order], sample["node"].to_numpy()[order]
+    return sample["node"].to_numpy()[order], positions[order], cells[order]
+
+
+def _with_certain_cores(nodes: DataFrame, positions: np.ndarray, settings: Sequence[tuple[float, int]]) -> DataFrame:
+    """Add ``certain``: per setting, whether a node is core already by its batch, when nodes are ordered by pivot."""
+
+    def with_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, _NODES_AT_ONCE):
+            nearest = squared_distances(to_matrix(batch["vector"]), positions).argmin(axis=1)
+            yield batch.append_column("pivot", pa.array(nearest))
+
+    def with_certain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, _NODES_AT_ONCE):
+            vectors, weights = to_matrix(batch["vector"]), batch["weight"].to_numpy().astype(float)
+            _, at_most = _distance_bounds(vectors, vectors)
+            near = {eps: (at_most <= eps**2) @ weights for eps in dict(settings)}
+            certain = np.column_stack([near[eps] >= min_samples for eps, min_samples in settings])
+            yield batch.append_column("certain", from_matrix(certain))
+
+    homed = spread(nodes).mapInArrow(with_pivot, f"{_NODE}, pivot bigint")
+    ordered = homed.repartitionByRange("pivot", "node").sortWithinPartitions("pivot", "node")
+    return ordered.mapInArrow(with_certain, f"{_NODE}, pivot bigint, certain array<boolean>").drop("pivot")
+
 
+def _pivot_clusters(
+    ids: np.ndarray, positions: np.ndarray, certain: np.ndarray, settings: Sequence[tuple[float, int]]
+) -> np.ndarray:
     _, at_most = _distance_bounds(positions, positions)
     clusters = []
-    for eps, min_samples in settings:
-        near = at_most <= eps**2
-        core = near.sum(axis=1) >= min_samples
-        root = smallest_connected(len(ids), *np.nonzero(near & core & core[:, None]))
+    for (eps, _), core in zip(settings, certain.T):
+        root = smallest_connected(len(ids), *np.nonzero((at_most <= eps**2) & core & core[:, None]))
         clusters.append(np.where(core, ids[root], UNANCHORED))
-    return Pivots(positions, cells[order], np.array(clusters))
+    return np.array(clusters)
 
 
 def _distance_bounds(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,11 +139,12 @@ def _placed(
     to_plane = (at_least - to_own[:, None]) / (2 * gaps[own])
 
     anchors, around_pivot = [], np.zeros_like(to_plane)
-    for (eps, min_samples), cluster in zip(settings, pivots.clusters):
-        is_core = (at_most <= eps**2).sum(axis=1) >= min_samples
-        anchor = np.where(is_core & (to_own <= eps**2), cluster[own], UNANCHORED)
-        is_settled = (anchor[:, None] == cluster) & (cluster != UNANCHORED)
-        around_pivot = np.maximum(around_pivot, eps * ((to_plane <= eps) & ~is_settled))
+    for (eps, _), cluster, is_core in zip(settings, pivots.clusters, to_matrix(batch["certain"]).T):
+        anchor = np.where(is_core & (to_own <= eps**2), cluster[own], UNANCHORED)[:, None]
+        # An anchored node lies within the radius of its pivot, so it has no neighbour beyond twice that from there.
+        holds_strangers = (cluster != anchor) & (cluster != UNANCHORED) & (at_least <= 4 * eps**2)
+        must_search = (to_plane <= eps) & ((anchor == UNANCHORED) | holds_strangers)
+        around_pivot = np.maximum(around_pivot, eps * must_search)
         anchors.append(anchor)
 
     cells, first_pivots = np.unique(pivots.cells, return_index=True)
@@ -113,7 +152,8 @@ def _placed(
     rows, searched = np.nonzero(reaches)
     offsets = np.searchsorted(rows, np.arange(len(own) + 1))
     return (
-        batch.append_column("home", pa.array(pivots.cells[own]))
+        batch.drop_columns("certain")
+        .append_column("home", pa.array(pivots.cells[own]))
         .append_column("anchors", from_matrix(np.column_stack(anchors)))
         .append_column("cells", pa.ListArray.from_arrays(offsets, cells[searched]))
         .append_column("reaches", pa.ListArray.from_arrays(offsets, reaches[rows, searched]))

@@ -18,7 +18,6 @@ from dunlin.operators.ordered import with_position
 from dunlin.sources.workspace import pin
 
 NOISE = -1
-NODES_PER_PIVOT = 128
 TILE_NODES = 2048
 
 
@@ -33,7 +32,7 @@ def dbscan(
     points: DataFrame,
     key: str,
     settings: Sequence[Density],
-    nodes_per_pivot: int = NODES_PER_PIVOT,
+    nodes_per_pivot: float | None = None,
     tile_nodes: int = TILE_NODES,
 ) -> DataFrame:
     """Cluster a pinned table of ``key`` and ``vector`` under each setting. Pinned.
@@ -46,7 +45,7 @@ def dbscan(
         raise InputError("The neighbourhood radius must be positive")
     merged = pin(summarise(points, "vector", first_key=f"min({key})", weight="count(*)"))
     nodes = pin(with_position(merged, ["first_key"], name="node").select("node", "weight", "vector"))
-    placed = pin(with_cells(nodes, settings, nodes_per_pivot))
+    placed = pin(with_cells(nodes, settings, nodes_per_pivot, tile_nodes // 2))
     tiling = Tiling(placed, tile_nodes)
     cored = pin(_with_core(placed, tiling, settings))
     labelled = _with_labels(cored, pin(tiling.links(cored, [setting.eps for setting in settings])), len(settings))

@@ -8,7 +8,7 @@ from dunlin.definitions import sql_definition
 from dunlin.operators.clustering.cells import with_cells
 from dunlin.operators.clustering.components import connected_components
 from dunlin.operators.clustering.dbscan import Density, dbscan
-from dunlin.operators.clustering.kmeans import SAMPLE_POINTS, Search, best_solutions
+from dunlin.operators.clustering.kmeans import Search, best_solutions, with_nearest
 from dunlin.operators.clustering.separation import INDICES, separation
 from dunlin.operators.frames import small_table
 from dunlin.sources.store import Store
@@ -80,6 +80,16 @@ def test_a_dense_crowd_is_not_compared_with_itself(spark):
     assert with_cells(nodes, [Density(0.5, 5)], nodes_per_pivot=128).where("size(cells) > 0").isEmpty()
 
 
+def test_the_share_of_pairs_compared_falls_as_the_clients_multiply(spark, matrix):
+    def share_compared(copies):
+        points = np.random.default_rng(6).normal(np.tile(matrix.to_numpy(), (copies, 1)), 0.2)
+        nodes = as_points(spark, points).selectExpr("id + 1L AS node", "1L AS weight", "vector")
+        placed = with_cells(nodes, [Density(3.0, 5)]).select("home", "cells").toArrow().to_pandas()
+        return placed.cells.explode().map(placed.home.value_counts()).sum() / len(points) ** 2
+
+    assert share_compared(100) < 0.8 * share_compared(10)
+
+
 def test_components_too_large_for_one_task(spark):
     order = np.random.default_rng(1).permutation(300).tolist()
     paths = [order[:200], order[200:]]
@@ -89,7 +99,7 @@ def test_components_too_large_for_one_task(spark):
     assert sorted(map(tuple, found.collect())) == sorted(row for row in expected if row[1] != row[2])
 
 
-def test_indices_are_exact_and_the_sampled_silhouette_is_close(spark):
+def test_indices_are_exact_and_the_summarised_silhouette_is_close(spark):
     rng = np.random.default_rng(2)
     groups = rng.integers(0, 3, 1500)
     points = rng.normal(size=(1500, 4)) + groups[:, None] * 2
@@ -97,17 +107,17 @@ def test_indices_are_exact_and_the_sampled_silhouette_is_close(spark):
     runs = np.column_stack([groups, tiny, one_huge, np.zeros(1500, int), np.full(1500, -1)])
     labelled = small_table(spark, zip(range(1500), points, runs), "id int, vector array<double>, labels array<bigint>")
     expected = np.array([naive_indices(points, labels) for labels in runs.T])
-    exact, sampled = (
+    exact, summarised = (
         separation(labelled, "id", 5, **limits).orderBy("run").select(*INDICES).toArrow().to_pandas().to_numpy()
-        for limits in ({}, {"probes": 600, "centres_per_page": 150})
+        for limits in ({}, {"cells": 600, "centres_per_page": 150})
     )
     assert exact == pytest.approx(expected, rel=1e-6, nan_ok=True)
-    assert sampled[:, 1:] == pytest.approx(expected[:, 1:], nan_ok=True)
-    assert sampled[:, 0] == pytest.approx(expected[:, 0], abs=0.03, nan_ok=True)
+    assert summarised[:, 1:] == pytest.approx(expected[:, 1:], nan_ok=True)
+    assert summarised[:, 0] == pytest.approx(expected[:, 0], abs=0.03, nan_ok=True)
 
 
-def test_kmeans_converges_on_all_points_when_they_exceed_the_sample(spark):
-    rng, size = np.random.default_rng(3), 5 * SAMPLE_POINTS
+def test_kmeans_converges_on_all_points(spark):
+    rng, size = np.random.default_rng(3), 20_480
     points = np.vstack([rng.normal(size=(size, 3)) + rng.integers(0, 3, (size, 1)) * 2, [[9e11, 1e11 / 3, 0]]])
     (found,) = best_solutions(as_points(spark, points), "id", [Search(4, "k-means++", 5)], seed=1)
     labels = np.linalg.norm(points[:, None] - found.centres, axis=2).argmin(axis=1)
@@ -117,6 +127,34 @@ def test_kmeans_converges_on_all_points_when_they_exceed_the_sample(spark):
     assert np.bincount(labels).min() == 1
 
 
+def test_a_small_distant_group_is_found_and_counts_in_the_silhouette(spark):
+    rng = np.random.default_rng(5)
+    crowds = rng.standard_t(4, (21_000, 10)) + 3 * rng.integers(0, 2, (21_000, 1))
+    points = np.vstack([crowds, rng.normal(200, 1, (6, 10))])
+    table = as_points(spark, points).repartition(4)
+    labelled = with_nearest(table, best_solutions(table, "id", [Search(3, "k-means++", 5)], seed=1))
+    labels = labelled.toArrow().to_pandas().sort_values("id").labels.str[0].to_numpy()
+    assert (labels == labels[-1]).sum() == 6 and len(set(labels[-6:])) == 1
+
+    members, lengths = labels[:, None] == np.arange(3), (points**2).sum(axis=1)
+    sums = np.vstack(
+        [
+            np.sqrt(np.abs(lengths[rows, None] + lengths - 2 * points[rows] @ points.T)) @ members.astype(float)
+            for rows in np.array_split(np.arange(len(points)), 1000)
+        ]
+    )
+    means = sums / (members.sum(axis=0) - members)
+    own, other = means[members], np.where(members, np.inf, means).min(axis=1)
+    found = separation(labelled, "id", 1).first()
+    assert abs(found.silhouette - ((other - own) / np.maximum(own, other)).mean()) < min(0.01, found.silhouette_error)
+
+
+def test_there_are_never_more_groups_than_distinct_points(spark):
+    points = as_points(spark, [[0.0, 0.0]] * 5 + [[1.0, 2.0]])
+    for found in best_solutions(points, "id", [Search(3, "random", 2), Search(3, "k-means++", 2)], seed=1):
+        assert (found.centres.tolist(), found.inertia) == ([[0, 0], [1, 2]], 0)
+
+
 @pytest.mark.needs("larger_sample", "client_dbscan", "dbscan_eps_search")
 def test_dense_client_groups(run, larger_sample, matrix):
     core, labels = naive_dbscan(matrix.to_numpy(), 0.5, 5)
