@@ -7,7 +7,7 @@ together with those of its siblings that look like more of the same.
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -34,7 +34,8 @@ _FURNITURE_WORDS = frozenset(
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _COMMENT_WORDS = frozenset("comment commentlist comments discussion disqus replies reply respond responses".split())
-_ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
+_STORY_WORDS = frozenset("article entry post story".split())
+_ARTICLE_WORDS = _STORY_WORDS | frozenset("body content main text".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names such as "with-sidebar" or "category-social" describe an element without saying what it is.
@@ -55,6 +56,8 @@ _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_BONUS = {"tag": 25, "name": 10}
 _SIBLING_SHARE = 0.2
 _MOSTLY_LINKS = 0.5
+_SURELY_AN_ARTICLE = 600
+_SHORT_PARAGRAPH = 80
 
 
 @dataclass(slots=True)
@@ -78,7 +81,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page."""
     elements = parse_page(html)
-    blocks = _blocks(elements[0], _furniture(elements))
+    if text := _article(elements, _furniture(elements, _looks_like_furniture)):
+        return text
+    # A misleading name, such as "left-of-sidebar", may have hidden the whole page. Real furniture is short.
+    hidden = _article(elements, _furniture(elements, lambda element: False))
+    return hidden if len(hidden) >= _SURELY_AN_ARTICLE else ""
+
+
+def _article(elements: list[Element], left_out: set[Element]) -> str:
+    blocks = _blocks(elements[0], left_out)
     if not blocks:
         return ""
     page = _Scores(elements, blocks)
@@ -94,13 +105,14 @@ class _Scores:
 
     def __init__(self, elements: list[Element], blocks: list[_Block]):
         self._elements = elements
-        self._chars, self._link_chars, self._points = Counter(), Counter(), Counter()
+        self._chars, self._link_chars, self._points, self._own_points = Counter(), Counter(), Counter(), Counter()
         for block in blocks:
             self._chars[block.owner] += len(block.text)
             self._link_chars[block.owner] += block.link_chars
             points = min(1, len(block.text) / 25) + sum(map(block.text.count, _COMMAS)) + min(len(block.text) / 100, 3)
             for share, container in zip(_ANCESTOR_SHARES, _containers(block.owner)):
                 self._points[container] += share * points
+                self._own_points[container] += points if share == 1 else 0
         for element in reversed(elements[1:]):
             self._chars[element.parent] += self._chars[element]
             self._link_chars[element.parent] += self._link_chars[element]
@@ -117,7 +129,10 @@ class _Scores:
             best = best.parent
         if best.parent is None or best.tag == "main":
             return {best}
-        return {best, *(sibling for sibling in _child_elements(best.parent) if self._continues(sibling, best, needed))}
+        parts = [part for part in _child_elements(best.parent) if part is best or self._continues(part, best, needed)]
+        while parts[-1].tag in HEADINGS and parts[-1] is not best:
+            parts.pop()
+        return set(parts)
 
     def is_link_list(self, element: Element) -> bool:
         """Whether an element inside the article is a menu or a list of further reading."""
@@ -127,11 +142,15 @@ class _Scores:
         if sibling.tag in HEADINGS:
             return self._link_density(sibling) < _MOSTLY_LINKS
         if sibling.tag in _PARAGRAPH_TAGS or sibling.tag in _PART_TAGS:
-            return self._is_prose(sibling) and (self._chars[sibling] >= 80 or best.parent.parent is not None)
+            is_page_note = best.parent.parent is None and self._chars[sibling] < _SHORT_PARAGRAPH
+            return self._is_prose(sibling) and not is_page_note
         is_twin = sibling.tag == best.tag and sibling.attributes.get("class") == best.attributes.get("class")
         if is_twin and (best.tag == "section" or best.attributes.get("class")):
             return self._is_prose(sibling)
-        return self._is_prose(sibling) and self._points[sibling] >= max(needed, _ARTICLE_BONUS["name"])
+        if _article_bonus(best) and not _article_bonus(sibling):
+            return False
+        # A thread of comments or a row of teasers holds its paragraphs in further boxes, and has few points of its own.
+        return self._is_prose(sibling) and self._own_points[sibling] >= max(needed, _ARTICLE_BONUS["name"])
 
     def _score(self, element: Element) -> float:
         # The bonus is no larger than the points, so that a marked teaser cannot beat an unmarked article.
@@ -145,11 +164,11 @@ class _Scores:
         return self._link_chars[element] / max(self._chars[element], 1)
 
 
-def _furniture(elements: list[Element]) -> set[Element]:
+def _furniture(elements: list[Element], is_suspect: Callable[[Element], bool]) -> set[Element]:
     """The elements to leave out with all that they hold."""
     around_article, left_out = set(), set()
     for element in reversed(elements):
-        if _is_never_article(element) or (_looks_like_furniture(element) and element not in around_article):
+        if _is_never_article(element) or (is_suspect(element) and element not in around_article):
             left_out.add(element)
         elif element in around_article or _marks_article(element):
             around_article.add(element.parent)
@@ -194,7 +213,8 @@ def _own_text(element: Element) -> str:
 
 def _is_title_box(element: Element) -> bool:
     """Whether this is the article's own header, whose headings are part of the article."""
-    return element.tag == "header" and element.parent.tag in ("article", "section")
+    is_header = element.tag == "header" or "header" in _name_words(element)
+    return is_header and (element.parent.tag in ("article", "section") or bool(_name_words(element) & _STORY_WORDS))
 
 
 def _blocks(page: Element, left_out: set[Element]) -> list[_Block]:

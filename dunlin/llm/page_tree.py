@@ -1,5 +1,6 @@
 """A forgiving element tree for web pages as they are found: with unclosed, stray and misnested tags."""
 
+import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -23,6 +24,8 @@ _IMPLIED_ENDS = {
     "a": ({"a"}, BLOCK_TAGS),
 }
 _ENDS_PARAGRAPH = ({"p"} | HEADINGS, {"table", "button", "object", "noscript", "template"})
+# Python refuses to read a number of thousands of digits. It would stand for the replacement character.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,}")
 
 
 @dataclass(eq=False, slots=True)
@@ -38,7 +41,7 @@ class Element:
 def parse_page(html: str) -> list[Element]:
     """All elements in page order, so that a parent comes before its children. The first is the whole page."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_ENDLESS_REFERENCE.sub("&#65533", html))
     builder.close()
     return builder.elements
 

@@ -32,6 +32,8 @@ LAYOUTS = {
     '<div class="advert">Sale</div>'
     f'<div class="part"><p>Short.</p></div><div><ul>{LINKS}</ul></div></div>',
     "inside a form": f'<form><div class="menu">{LINKS}</div><div id="content">{ARTICLE}</div></form>',
+    "misnamed": f'<div class="left-of-sidebar">{ARTICLE}</div><div class="sidebar"><ul>{LINKS}</ul></div>',
+    "thread": f'<div class="x1">{ARTICLE}</div><h2>Opinions</h2><div class="x2">{f"<div>{THIRD}</div>" * 4}</div>',
     "teasers": f'<div class="sidebar"><div class="post">{CHATTER}</div></div><article>{ARTICLE}</article>',
     "line breaks": f"<div>The title<br><br>{FIRST}<br>\n<br/>{SECOND}<br><br>Short.</div><div>{LINKS}</div>",
     "unclosed": f"<head><title>Tab</title><div><h1>The title<p><b>{FIRST}<br><p>{SECOND}</b></span><p>Short.",
@@ -48,6 +50,7 @@ def test_the_article_of_each_layout(layout):
     [
         ("<p> a &amp;amp;\n\t&lt;b&gt;&#233;&#x1F642; <i>in</i>line<br>end </p>", "a &amp; <b>é🙂 inline end"),
         ('<p>See <a href="/">this</a> and more of it.</p><!-- <p>not this</p> -->', "See this and more of it."),
+        (f"&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}"),
         ("no markup, 1 < 2", "no markup, 1 < 2"),
         ("<![if odd]><![x[y]]><p>text</p></div></p>", "text"),
         ("<nav>only a menu</nav>", ""),
