@@ -18,8 +18,6 @@ from dunlin.llm.texts import WHITE_SPACE
 from dunlin.operators.frames import look_up, summarise, with_sql
 from dunlin.operators.ordered import running_totals, with_position
 
-# A source is ordered in up to 2 ** this many stretches, each in a task of its own.
-_STRETCH_BITS = 14
 _POINTS_PER_BIN = 1024
 
 
@@ -51,7 +49,8 @@ class Mix:
         sizes = summarise(distinct, "origin", source_size="sum(size * copies)")
         self._sources = self._with_targets(sizes, weights, budget)
         shuffled = with_sql(distinct, draw=f"xxhash64({seed}, key)", tokens="size * copies")
-        in_stream = _with_offsets(shuffled, f"shiftright(draw, {64 - _STRETCH_BITS})", ["draw", "key"], "tokens")
+        stretch = f"shiftright(draw, {64 - max(1, distinct.count().bit_length() // 2)})"
+        in_stream = _with_offsets(shuffled, stretch, ["draw", "key"], "tokens")
         each_copy = in_stream.selectExpr("*", "explode(sequence(0, copies - 1)) AS copy")
         self._placed = look_up(with_sql(each_copy, offset="offset + copy * size"), self._sources, "origin", how="inner")
 
@@ -70,7 +69,7 @@ class Mix:
         )
         dealt = with_sql(points, bin=f"point DIV {_POINTS_PER_BIN}").join(intervals, "bin")
         owned = dealt.where("point >= low AND point < reach").selectExpr("slot", "origin", "1L AS one")
-        ranked = _with_offsets(owned, f"shiftright(slot, {max(0, bits - _STRETCH_BITS)})", ["slot"], "one")
+        ranked = _with_offsets(owned, f"shiftright(slot, {bits - bits // 2})", ["slot"], "one")
         return ranked.selectExpr("slot", "origin", "offset AS block")
 
     def pieces(self) -> DataFrame:
@@ -146,7 +145,11 @@ def _fill_level(sources: DataFrame, budget: float) -> float:
 
 
 def _with_offsets(rows: DataFrame, stretch: str, order: list[str], amount: str) -> DataFrame:
-    """Add ``offset``, the sum of ``amount`` over the source's earlier rows. ``stretch`` must ascend with ``order``."""
+    """Add ``offset``, the sum of ``amount`` over the source's earlier rows.
+
+    ``stretch`` must ascend with ``order``. With about as many stretches as each has rows, no window holds more than the
+    square root of all rows, however large the source.
+    """
     parted = with_sql(rows, stretch=stretch)
     starts = summarise(parted, "origin", "stretch", total=f"sum({amount})").select(
         "origin", "stretch", _sum_before("total", ["origin"], ["stretch"]).alias("stretch_start")
