@@ -24,6 +24,7 @@ _IMPLIED_ENDS = {
     "a": ({"a"}, BLOCK_TAGS),
 }
 _ENDS_PARAGRAPH = ({"p"} | HEADINGS, {"table", "button", "object", "noscript", "template"})
+_MARKUP = re.compile(r"<[A-Za-z/!?]")
 # Python refuses to read a number of thousands of digits. It would stand for the replacement character.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,}")
 
@@ -42,6 +43,10 @@ def parse_page(html: str) -> list[Element]:
     """All elements in page order, so that a parent comes before its children. The first is the whole page."""
     builder = _TreeBuilder()
     builder.feed(_ENDLESS_REFERENCE.sub("&#65533", html))
+    # The parser halts at a tag or comment that never ends. Closing it there would keep that as text, in quadratic time.
+    while _MARKUP.match(unread := builder.rawdata):
+        builder.reset()
+        builder.feed("" if unread.startswith("<!--") else unread.partition(">")[2])
     builder.close()
     return builder.elements
 

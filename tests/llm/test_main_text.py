@@ -51,6 +51,9 @@ def test_the_article_of_each_layout(layout):
         ("<p> a &amp;amp;\n\t&lt;b&gt;&#233;&#x1F642; <i>in</i>line<br>end </p>", "a &amp; <b>é🙂 inline end"),
         ('<p>See <a href="/">this</a> and more of it.</p><!-- <p>not this</p> -->', "See this and more of it."),
         (f"&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}"),
+        ("<p>cut off</p>" + "<a " * 50_000, "cut off"),
+        ("<p>open</p><!-- comment <p>never closed</p>", "open"),
+        ('<p>an <a href="unclosed>odd</a> quote in running text</p>', "an odd quote in running text"),
         ("no markup, 1 < 2", "no markup, 1 < 2"),
         ("<![if odd]><![x[y]]><p>text</p></div></p>", "text"),
         ("<nav>only a menu</nav>", ""),
