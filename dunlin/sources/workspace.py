@@ -1,5 +1,7 @@
 """The shared scratch folder, where intermediate results outlive the executors that computed them."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -21,7 +23,7 @@ def work_dir(spark: SparkSession) -> str:
             shared = spark.conf.get("spark.checkpoint.dir", None)
             if not shared and not context.master.startswith("local"):
                 raise InputError("Set spark.checkpoint.dir to a folder that every executor can reach")
-            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="dunlin-"))
+            context.setCheckpointDir(shared or _folder_until_exit())
     return context.getCheckpointDir()
 
 
@@ -45,3 +47,9 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, for a result that is read several times."""
     work_dir(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _folder_until_exit() -> str:
+    folder = tempfile.mkdtemp(prefix="dunlin-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
