@@ -20,7 +20,7 @@ from dunlin.llm.linking import in_shared_buckets, linked_components, with_both_e
 from dunlin.llm.scratch import Scratch, stored
 from dunlin.llm.tables import boxed_once, row_key
 from dunlin.llm.texts import as_bytes, text_function
-from dunlin.operators.frames import look_up, summarise, with_sql
+from dunlin.operators.frames import look_up, narrowed, summarise, with_sql
 
 COORDINATES = 128
 # The chance that a pair exactly at the similarity threshold has too few collisions. It falls steeply above that.
@@ -79,7 +79,10 @@ def _components(docs: DataFrame, shingle_words: int, similarity: float) -> DataF
         is_similar = text_function(lambda *sides: _reach_similarity(*sides, shingle_words, ratio), "boolean")
 
         def confirm(pairs: DataFrame) -> DataFrame:
-            colliding = with_both_ends(pairs, evidence).where(
+            # Most documents with a prefix share it by chance and are in no pair, so their texts need not be moved.
+            pairs = scratch.keep(pairs)
+            paired = scratch.keep(pairs.selectExpr("explode(array(node, other)) AS node").distinct())
+            colliding = with_both_ends(pairs, narrowed(evidence, paired)).where(
                 f"size(array_remove(zip_with(a.signature, b.signature, (x, y) -> x = y), false)) >= {needed}"
             )
             return colliding.where(is_similar("a.text", "b.text"))

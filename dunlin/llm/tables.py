@@ -29,7 +29,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def row_key() -> Column:
     """A join key for a document that is never null, and tells apart different texts under one ``doc_id``."""
-    return F.struct(F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash"))
+    return F.unhex(F.concat(*(F.lpad(F.hex(F.xxhash64(name)), 16, "0") for name in ("doc_id", "text"))))
 
 
 def boxed_once(docs: DataFrame, key: Column) -> DataFrame:
