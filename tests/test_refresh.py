@@ -5,9 +5,9 @@ import pytest
 from dunlin.defaults import CUT
 from dunlin.definitions import sql_definition
 from dunlin.errors import InputError
-from dunlin.plans.refresh import PHASES, ledger_to_queue_refresh, refresh_phase
+from dunlin.plans.refresh import PHASES, Refresh, ledger_to_queue_refresh, refresh_phase
 from dunlin.sources.store import Store
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, data_set, read_rows, run_sql, write_table
 
 
 @pytest.mark.needs("sample", "ledger_to_queue_refresh")
@@ -44,3 +44,12 @@ def test_a_restart_runs_only_the_phases_that_are_due(spark, run, sample):
 def test_a_phase_without_its_inputs_names_the_one_to_run_first(spark, sample, tmp_path):
     with pytest.raises(InputError, match="run phase preparation first"):
         refresh_phase(spark, sample, str(tmp_path), "training", CUT)
+
+
+def test_a_changed_ledger_makes_the_phases_due_again(spark, sample, tmp_path):
+    invoices = read_rows(sample, "facturas")
+    refresh = Refresh(spark, data_set(tmp_path / "in", sample, facturas=invoices[1:]), str(tmp_path / "out"), CUT)
+    refresh.run("features")
+    assert refresh.is_finished("features")
+    write_table(tmp_path / "in", "facturas", invoices[:1], part=1)
+    assert not refresh.is_finished("features")
