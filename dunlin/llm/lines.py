@@ -103,7 +103,8 @@ def _beaten_by_similar_lines(lines: DataFrame, similarity: float, blocks: int, s
     def confirm(pairs: DataFrame) -> DataFrame:
         # Most similar lines differ by replaced words alone, which can be seen without a table of edit distances.
         replaced = "size(array_remove(zip_with(split(a.line, ' '), split(b.line, ' '), (x, y) -> x <=> y), true))"
-        return with_both_ends(pairs, suspects.select("node", "line", "n_words")).where(
+        texts = suspects.select("node", "line", "n_words")
+        return with_both_ends(pairs, texts, texts).where(
             f"{replaced} <= {allowed} OR levenshtein({_as_symbols('a.line')}, {_as_symbols('b.line')}, {allowed}) >= 0"
         )
 

@@ -6,19 +6,24 @@ it could not change a component. Every other pair is examined in the end, so the
 """
 
 from collections.abc import Callable
-from itertools import count
+from itertools import count, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.llm.scratch import Scratch
-from dunlin.operators.frames import look_up, summarise, with_sql
+from dunlin.operators.frames import look_up, stack, summarise, with_sql
 
-# With no more open pairs than this for each member, comparing them is cheaper than another turn of pivots.
-FEW_PAIRS_PER_MEMBER = 8
+# With no more open pairs than this for each member, comparing them is cheaper than another turn of pivots: one by one,
+# or in bulk where the caller can compare whole crowds.
+FEW_PAIRS = 8
+FEW_PAIRS_IN_BULK = 1024
 # The members of a large bucket are shared among tasks in portions of about this many.
 PORTION = 256
 
+Step = Callable[[DataFrame], DataFrame]
+
+_IS_CROWDED = "size > 32"
 _PAIR = ("a.node AS node", "b.node AS other", "a.root AS root", "b.root AS other_root")
 
 
@@ -29,34 +34,46 @@ def in_shared_buckets(postings: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def linked_components(
-    postings: DataFrame, plausible: str, confirm: Callable[[DataFrame], DataFrame], scratch: Scratch
+    postings: DataFrame, plausible: str, confirm: Step, scratch: Scratch, link_crowds: Step | None = None
 ) -> DataFrame:
     """Each linked ``node`` with the smallest node of its component as ``root``; the roots themselves are left out.
 
     ``postings`` has the long columns ``bucket`` and ``node``, and numeric traits of the node. Two nodes are linked if
     they share a bucket, the SQL condition ``plausible`` holds for their traits as ``a`` and ``b``, and ``confirm``, a
     filter on rows with ``node`` and ``other``, keeps the pair. Both tests must be symmetric.
+
+    ``link_crowds`` may take over the large buckets that are still open at the end. It gets their members by ``crowd``,
+    and gives the links (``root``, ``other_root``) that involve a member who is not ``settled``.
     """
     members = with_sql(postings, root="node")
     fields = [name for name in members.columns if name != "bucket"]
     roots, open_pairs = members.select("node", "root").limit(0), []
+    few_pairs = FEW_PAIRS_IN_BULK if link_crowds else FEW_PAIRS
     for turn in count():
         members, left = scratch.measure(
             look_up(members, _open_buckets(members, fields, turn), "bucket", how="inner"),
             members="count(*)",
             pairs="sum(if(root = largest, 0, double(size)))",
+            crowded=f"count_if({_IS_CROWDED})",
         )
         if not left["members"]:
             return roots
         open_pairs.append(left["pairs"])
-        is_last = not _pivots_pay_off(open_pairs, left["members"])
-        pairs = (_open_pairs if is_last else _pivot_pairs)(members, fields, plausible)
-        merged = connected_components(confirm(pairs).selectExpr("root AS node", "other_root AS other"), scratch)
+        if turn and not _pivots_pay_off(open_pairs, few_pairs * left["members"]):
+            break
+        merged = _merged(confirm(_pivot_pairs(members, fields, plausible)), scratch)
         roots = _relabelled(roots, merged).unionByName(merged)
-        if is_last:
-            return roots
         members = _relabelled(members.where("node != pivot.node").select("bucket", *fields), merged)
 
+    links = []
+    if link_crowds and left["crowded"]:
+        crowds = members.where(_IS_CROWDED).selectExpr("crowd", *fields, "root = largest AS settled").distinct()
+        links.append(link_crowds(crowds))
+        members = members.where(f"NOT {_IS_CROWDED}")
+    links.append(confirm(_open_pairs(members, fields, plausible)).select("root", "other_root"))
+    merged = _merged(stack(*links), scratch)
+    return _relabelled(roots, merged).unionByName(merged)
+
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """For edges (``node``, ``other``), each node with the smallest node of its component as ``root``, roots left out.
@@ -81,18 +98,20 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     return links.selectExpr("node", "other AS root")
 
 
-def with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs with the row of ``nodes`` for their ``node`` as the struct ``a``, and that for ``other`` as ``b``."""
-    packed = nodes.select("node", F.struct(*nodes.drop("node").columns).alias("a"))
-    return pairs.join(packed, "node").join(packed.toDF("other", "b"), "other")
+def with_both_ends(pairs: DataFrame, nodes: DataFrame, others: DataFrame) -> DataFrame:
+    """The pairs with the row of ``nodes`` for their ``node`` as the struct ``a``, and that of ``others`` as ``b``."""
+    a, b = (rows.select("node", F.struct(*rows.drop("node").columns)) for rows in (nodes, others))
+    return pairs.join(a.toDF("node", "a"), "node").join(b.toDF("other", "b"), "other")
+
+
+def _pivots_pay_off(open_pairs: list[float], few: int) -> bool:
+    """Given the open pairs before each turn so far. Each turn that failed to halve them raises the bar for another."""
+    fruitless = sum(after > before / 2 for before, after in pairwise(open_pairs))
+    return open_pairs[-1] > few * 8**fruitless
 
 
-def _pivots_pay_off(open_pairs: list[float], members: int) -> bool:
-    """Given the open pairs before each turn so far: they do while many are left, and two random turns halve them."""
-    if len(open_pairs) == 1:
-        return True
-    is_stalled = len(open_pairs) > 3 and open_pairs[-1] > open_pairs[-3] / 2
-    return open_pairs[-1] > FEW_PAIRS_PER_MEMBER * members and not is_stalled
+def _merged(links: DataFrame, scratch: Scratch) -> DataFrame:
+    return connected_components(links.selectExpr("root AS node", "other_root AS other"), scratch)
 
 
 def _open_buckets(members: DataFrame, fields: list[str], turn: int) -> DataFrame:
@@ -105,9 +124,16 @@ def _open_buckets(members: DataFrame, fields: list[str], turn: int) -> DataFrame
         )
     # Later each bucket draws its own, which gives a straggler many chances to meet a member that it resembles.
     draw = f"min(struct(xxhash64(bucket, node, {turn}), struct({', '.join(fields)}) AS member))"
-    parts = summarise(members, "bucket", "root", n="count(*)", drawn=draw)
+    parts = summarise(members, "bucket", "root", n="count(*)", lowest="min(node)", drawn=draw)
     buckets = summarise(
-        parts, "bucket", size="sum(n)", largest="max(struct(n, root)).root", pivot="min(drawn).member", parts="count(*)"
+        parts,
+        "bucket",
+        size="sum(n)",
+        largest="max(struct(n, root)).root",
+        pivot="min(drawn).member",
+        # Buckets with much the same members tend to agree on these two, and can then be searched as one.
+        crowd="struct(min(lowest) AS lowest, max(struct(n, root)).root AS largest)",
+        parts="count(*)",
     )
     return buckets.where("parts > 1").drop("parts")
 

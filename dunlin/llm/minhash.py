@@ -6,31 +6,22 @@ are merged; the long lists are skipped, and their collisions are counted by look
 Lu, 2008). Candidates are then confirmed on their full sets of shingles.
 """
 
-import math
-from fractions import Fraction
-from itertools import accumulate
-
-import numpy as np
-import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.llm.linking import in_shared_buckets, linked_components, with_both_ends
 from dunlin.llm.scratch import Scratch, stored
+from dunlin.llm.shingles import COORDINATES, Shingling
 from dunlin.llm.tables import boxed_once, row_key
-from dunlin.llm.texts import as_bytes, text_function
-from dunlin.operators.frames import look_up, narrowed, summarise, with_sql
+from dunlin.llm.texts import text_function
+from dunlin.operators.frames import look_up, narrowed, parallelism, summarise, with_sql
 
-COORDINATES = 128
-# The chance that a pair exactly at the similarity threshold has too few collisions. It falls steeply above that.
-MISS_RATE = 1e-7
+# Each side of a tile holds about this many documents at most, and about this many shingles.
+TILE_DOCUMENTS = 1024
+TILE_SHINGLES = 500_000
 
 # The two lowest bits of every coordinate, packed into longs. They travel with a posting and bound a pair's collisions.
 _SKETCH = [f"{bit}{part}" for bit in ("low", "high") for part in range(COORDINATES // 64)]
-_MULTIPLIERS = np.array([[xxhash.xxh32_intdigest(b"", seed) | 1] for seed in range(COORDINATES)], np.uint32)
-_SHINGLES_AT_ONCE = 2048
-_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -44,7 +35,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
     A null or blank text has an empty set and no links. Repeated rows each get their result. A document without an id
     is linked like any other, and is kept only if no document of its group has one.
     """
-    groups = _components(docs, shingle_words, similarity)
+    groups = _components(docs, Shingling.of(shingle_words, similarity))
     return groups.selectExpr("doc_id", "n_shingles", "first.doc_id AS component_id", "doc_id <=> first.doc_id AS kept")
 
 
@@ -53,56 +44,40 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
 
     Of rows with the same id and text, one stays.
     """
-    firsts = _components(docs, shingle_words, similarity).where("key = first.key").select("key").distinct()
+    groups = _components(docs, Shingling.of(shingle_words, similarity))
+    firsts = groups.where("key = first.key").select("key").distinct()
     return boxed_once(docs, row_key()).join(firsts, "key", "left_semi").select("row.*")
 
 
-def match_threshold(similarity: float) -> int:
-    """The most collisions that can be asked of a pair of this similarity without missing more than ``MISS_RATE``."""
-    chances = (
-        math.comb(COORDINATES, hits) * similarity**hits * (1 - similarity) ** (COORDINATES - hits)
-        for hits in range(COORDINATES + 1)
-    )
-    return max(1, sum(at_most <= MISS_RATE for at_most in accumulate(chances)))
-
-
-def _components(docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+def _components(docs: DataFrame, shingling: Shingling) -> DataFrame:
     """Each row's ``key``, ``doc_id`` and ``n_shingles``, with the ``first`` document of its component."""
     texts = docs.select(row_key().alias("key"), "doc_id", "text")
-    ratio, needed = Fraction(str(similarity)), match_threshold(similarity)
     with Scratch(docs.sparkSession) as scratch:
-        signed = scratch.keep(_signed(texts, shingle_words))
+        signed = scratch.keep(_signed(texts, shingling))
         sets = scratch.keep(_distinct_sets(signed))
-        prefixes = scratch.keep(_prefixes(sets, needed, scratch).join(sets, "node"))
-        wanted = prefixes.select("node", "signature", "first.key")
+        prefixes = scratch.keep(_prefixes(sets, shingling.collisions, scratch).join(sets, "node"))
+        # One byte of each value is enough to count collisions: it can only add a rare one, never lose any.
+        top_bytes = "transform(signature, value -> tinyint(shiftright(value, 24))) AS signature"
+        wanted = prefixes.selectExpr("node", "first.key", top_bytes)
         evidence = scratch.keep(summarise(texts, "key", text="first(text)").join(wanted, "key").drop("key"))
-        is_similar = text_function(lambda *sides: _reach_similarity(*sides, shingle_words, ratio), "boolean")
-
-        def confirm(pairs: DataFrame) -> DataFrame:
-            # Most documents with a prefix share it by chance and are in no pair, so their texts need not be moved.
-            pairs = scratch.keep(pairs)
-            paired = scratch.keep(pairs.selectExpr("explode(array(node, other)) AS node").distinct())
-            colliding = with_both_ends(pairs, narrowed(evidence, paired)).where(
-                f"size(array_remove(zip_with(a.signature, b.signature, (x, y) -> x = y), false)) >= {needed}"
-            )
-            return colliding.where(is_similar("a.text", "b.text"))
-
-        postings = prefixes.selectExpr("explode(prefix) AS bucket", "node", "n_shingles", "sketch.*")
-        roots = linked_components(postings, _could_match(ratio, needed), confirm, scratch)
+        roots = linked_components(
+            prefixes.selectExpr("explode(prefix) AS bucket", "node", "n_shingles", "sketch.*"),
+            _could_match(shingling),
+            lambda pairs: _confirmed(scratch.keep(pairs), evidence, shingling),
+            scratch,
+            lambda crowds: _linked_in_tiles(scratch.keep(crowds), evidence, shingling),
+        )
         grouped = with_sql(sets.select("digest", "node", "first").join(roots, "node", "left"), root="nvl(root, node)")
         firsts = look_up(grouped.drop("first"), summarise(grouped, "root", first="min(first)"), "root")
         placed = look_up(signed, firsts.select("digest", "first"), "digest")
         return stored(placed.selectExpr("own.key", "own.doc_id", "n_shingles", "coalesce(first, own) AS first"))
 
 
-def _signed(texts: DataFrame, shingle_words: int) -> DataFrame:
+def _signed(texts: DataFrame, shingling: Shingling) -> DataFrame:
     sketch = ", ".join(f"{name} bigint" for name in _SKETCH)
-    sign = text_function(
-        lambda batch: [_sign(text, shingle_words) for text in as_bytes(batch)],
-        f"struct<n_shingles bigint, digest binary, signature array<int>, sketch struct<{sketch}>>",
-    )
+    returns = f"struct<n_shingles bigint, digest binary, signature array<int>, sketch struct<{sketch}>>"
     own = F.expr("struct(doc_id IS NULL AS nameless, doc_id, key) AS own")
-    return texts.select(own, sign("text").alias("signed")).select("own", "signed.*")
+    return texts.select(own, text_function(shingling.sign, returns)("text").alias("signed")).select("own", "signed.*")
 
 
 def _distinct_sets(signed: DataFrame) -> DataFrame:
@@ -125,56 +100,41 @@ def _prefixes(sets: DataFrame, needed: int, scratch: Scratch) -> DataFrame:
     )
 
 
-def _could_match(ratio: Fraction, needed: int) -> str:
+def _could_match(shingling: Shingling) -> str:
     """SQL that rules out pairs by their sizes, or because their sketches alone differ in too many coordinates."""
     differing = " + ".join(
         f"bit_count((a.low{part} ^ b.low{part}) | (a.high{part} ^ b.high{part}))" for part in range(COORDINATES // 64)
     )
-    sizes = "a.n_shingles, b.n_shingles"
+    sizes, ratio = "a.n_shingles, b.n_shingles", shingling.similarity
     return (
         f"{ratio.denominator} * least({sizes}) >= {ratio.numerator} * greatest({sizes}) "
-        f"AND {differing} <= {COORDINATES - needed}"
+        f"AND {differing} <= {COORDINATES - shingling.collisions}"
     )
 
 
-def _sign(text: bytes, shingle_words: int) -> dict:
-    words = text.lower().split()
-    if not words:
-        return {"n_shingles": 0}
-    shingles = _shingle_hashes(words, min(shingle_words, len(words)))
-    winners = shingles[:0]
-    for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
-        rivals = np.concatenate([winners, shingles[start : start + _SHINGLES_AT_ONCE]])
-        winners = rivals[(_MULTIPLIERS * rivals.astype(np.uint32)).argmin(axis=1)]
-    # A minimum is a small number, and those collide by chance. The winner's other half is spread evenly.
-    signature = (winners >> 32).astype(np.int32)
-    sketch = np.packbits([signature & 1, signature & 2]).view(np.int64).tolist()
-    digest = xxhash.xxh3_128_digest(shingles.tobytes())
-    return {"n_shingles": len(shingles), "digest": digest, "signature": signature, "sketch": tuple(sketch)}
-
-
-def _shingle_hashes(words: list[bytes], width: int) -> np.ndarray:
-    """The sorted, distinct 64-bit hashes of all runs of ``width`` words."""
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    count = len(words) - width + 1
-    shingles = hashes[:count]
-    for offset in range(1, width):
-        shingles = (shingles ^ (shingles >> 29)) * _ODD + hashes[offset : offset + count]
-    shingles = np.sort(shingles)
-    return shingles[np.concatenate([[True], shingles[1:] != shingles[:-1]])]
-
-
-def _reach_similarity(left: pa.Array, right: pa.Array, shingle_words: int, ratio: Fraction) -> list[bool]:
-    verdicts, last_text, second = [], None, set()
-    for text, other_text in zip(as_bytes(left), as_bytes(right)):
-        if other_text != last_text:
-            last_text, second = other_text, _shingle_set(other_text, shingle_words)
-        first = _shingle_set(text, shingle_words)
-        common = len(first & second)
-        verdicts.append(common >= ratio * (len(first) + len(second) - common))
-    return verdicts
-
-
-def _shingle_set(text: bytes, shingle_words: int) -> set[tuple[bytes, ...]]:
-    words = text.lower().split()
-    return set(zip(*(words[offset:] for offset in range(min(shingle_words, len(words))))))
+def _confirmed(pairs: DataFrame, evidence: DataFrame, shingling: Shingling) -> DataFrame:
+    """The pairs that collide in enough coordinates, and whose full sets are similar."""
+    # Most documents with a prefix share it by chance and are in no pair, so their texts need not be moved.
+    sides = (narrowed(evidence, pairs.selectExpr(f"{end} AS node")) for end in ("node", "other"))
+    collisions = "size(array_remove(zip_with(a.signature, b.signature, (x, y) -> x = y), false))"
+    colliding = with_both_ends(pairs, *sides).where(f"{collisions} >= {shingling.collisions}")
+    return colliding.where(text_function(shingling.are_similar, "boolean")("a.text", "b.text"))
+
+
+def _linked_in_tiles(crowds: DataFrame, evidence: DataFrame, shingling: Shingling) -> DataFrame:
+    """The links in crowds whose members are all nearly similar enough, and so all candidates of one another.
+
+    A tile sets a portion of a crowd's stragglers against a portion of all its members. Pairs exist only inside a task.
+    """
+    load = f"greatest(n_shingles / {TILE_SHINGLES}, 1 / {TILE_DOCUMENTS})"
+    sizes = summarise(crowds, "crowd", across=f"ceil(sum({load}))", down=f"ceil(sum(if(settled, 0, {load})))")
+    members = look_up(crowds, sizes, "crowd").join(narrowed(evidence, crowds.select("node")), "node")
+    one_of, each_of = "array(pmod(xxhash64(node), {}))".format, "sequence(0, {} - 1)".format
+    sides = with_sql(members, asks="explode(if(settled, array(false), array(false, true)))")
+    columns = with_sql(sides, x=f"explode(if(asks, {each_of('across')}, {one_of('across')}))")
+    cells = with_sql(columns, y=f"explode(if(asks, {one_of('down')}, {each_of('down')}))")
+    tile = ["crowd", "x", "y"]
+    needed = cells.select(*tile, "asks", "settled", "root", "signature", "text")
+    # The number of tasks is fixed, because a tile's work is far larger than its bytes suggest.
+    tiles = needed.repartition(parallelism(crowds.sparkSession), *tile).groupBy(tile)
+    return tiles.applyInArrow(lambda rows: shingling.links_in_tile(rows), "root bigint, other_root bigint")

@@ -1,12 +1,14 @@
 """Near-duplicate groups are those of comparing every pair of shingle sets."""
 
+import random
 from collections import Counter
 
 import pytest
 
 from dunlin.definitions import sql_definition
-from dunlin.llm.minhash import COORDINATES, drop_near_duplicates, match_threshold, near_duplicate_groups
+from dunlin.llm.minhash import drop_near_duplicates, near_duplicate_groups
 from dunlin.llm.queries import near_duplicates
+from dunlin.llm.shingles import COORDINATES, match_threshold
 from tests.llm.support import documents, edited, naive_components, prose, run_corpus_sql
 from tests.support import assert_same_rows
 
@@ -21,6 +23,8 @@ ROWS = [
     # A chain whose ends have little in common.
     *((60 - step, edited(prose(1, 200), *range(0, 9 * step, 3))) for step in range(20)),
     *((100 + number, edited(prose(2, 150), number, 149 - number // 2)) for number in range(70)),
+    # A crowd in which most pairs fall just short of the threshold.
+    *((1000 + n, edited(prose(9, 100), *random.Random(n).sample(range(100), 3 + n % 3))) for n in range(150)),
     *((200 + number, prose(3, 60)) for number in range(70)),
     *((300 + number, f"{prose(4, 60)} {prose(10 + number, 2 + number)}") for number in range(30)),
     (400, prose(5, 60_000)),
@@ -50,7 +54,8 @@ def by_brute_force(width):
     return [(row, len(own), rows[roots[number]]) for number, (row, own) in enumerate(zip(rows, sets))]
 
 
-def test_groups_of_odd_texts(spark):
+def test_groups_of_odd_texts(spark, monkeypatch):
+    monkeypatch.setattr("dunlin.llm.minhash.TILE_DOCUMENTS", 40)
     found = near_duplicate_groups(documents(spark, ROWS), shingle_words=2).collect()
     expected = [(row[0], size, first[0], row[0] == first[0]) for row, size, first in by_brute_force(2)]
     assert Counter(map(tuple, found)) == Counter(expected)
