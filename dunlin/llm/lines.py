@@ -154,7 +154,9 @@ def _as_symbols(line: str) -> str:
 def _with_only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """Rebuild each text from the lines that are ``kept`` for its ``key``, and from its lines without words."""
     boxed = attach(docs.select(F.struct("*").alias("row"), "doc_id", "text"), kept)
-    numbered = with_sql(with_sql(boxed, lines=r"split(text, '\n')"), numbers="sequence(0, array_size(lines) - 1)")
+    # Without the generator, a later filter would have the optimiser split the text anew for every one of its lines.
+    split = with_sql(boxed, lines=r"explode(array(split(text, '\n')))")
+    numbered = with_sql(split, numbers="sequence(0, array_size(lines) - 1)")
     has_word = f"lines[number] RLIKE r'[{_IN_WORDS}]'"
     judged = with_sql(numbered, removed=f"filter(array_except(numbers, nvl(kept, array())), number -> {has_word})")
     rest = r"array_join(transform(array_except(numbers, removed), number -> lines[number]), '\n')"
