@@ -2,6 +2,10 @@
 
 Equal normalised lines are merged first. The rest get a SimHash (Charikar, 2002) that is cut into blocks: by the
 pigeonhole principle, two fingerprints that differ in fewer bits than there are blocks agree on a whole block.
+
+If every word voted on every bit, one changed word would flip bits all over the fingerprint. So a word votes in only
+some of the blocks, in a long line in just one, and the principle carries over from bits to words: long lines that differ
+in fewer words than there are blocks agree on a whole block.
 """
 
 import string
@@ -14,8 +18,13 @@ from dunlin.llm.scratch import Scratch, stored
 from dunlin.llm.tables import attach, row_key
 from dunlin.operators.frames import look_up, stack, summarise, with_sql
 
-# Unrelated lines agree on a block of this width once in four billion times.
 BLOCK_BITS = 32
+# The words of a shorter line vote in several blocks, so that each block has about this many voters.
+VOTERS_PER_BLOCK = 10
+# Unrelated lines would meet in a block with fewer voters, since those may all be common words.
+QUORUM = 5
+# A word's hash gives it one of this many seats around a circle, and each block hears the words on an arc of it.
+SEATS = 1 << 16
 
 _IN_WORDS = r"\p{L}\p{M}\p{N}"
 # A gap between words, unless it is a plain space. Ruling out the commonest characters first makes the search fast.
@@ -50,30 +59,33 @@ def deduplicate_lines(docs: DataFrame, similarity: float = 0.8, blocks: int = 4)
 def simhash_blocks(lines: DataFrame, blocks: int) -> DataFrame:
     """For rows of ``node``, ``line`` and ``n_words``, the numbered ``blocks`` of the line's SimHash.
 
-    A bit is set if it is set in the hashes of most distinct words. One sum counts the votes for eight bits at once,
-    each in a byte of a long. A line with more words than a byte can count is counted in pieces, which are then added
-    up in wider lanes.
+    A bit is set if it is set in the hashes of most distinct words that vote in its block. A block is left out unless it
+    has a ``QUORUM`` or hears all words. One sum counts the votes for eight bits at once, each in a byte of a long. A
+    line with more words than a byte can count is counted in pieces, which are then added up in wider lanes.
     """
-    longs = range(-(-blocks * BLOCK_BITS // 64))
     is_short = F.col("n_words") <= _VOTES_PER_BYTE
+    low_bytes = f"255 * {_lanes(32)}"
+    voters = {f"voters{part}": f"sum(voters{part} & {low_bytes})" for part in _longs(blocks)}
     widened = {
-        f"votes{part}_{byte + shift}": f"sum(shiftrightunsigned(votes{part}_{shift}, {byte}) & 255 * {_lanes(32)})"
-        for part in longs
+        f"votes{part}_{byte + shift}": f"sum(shiftrightunsigned(votes{part}_{shift}, {byte}) & {low_bytes})"
+        for part in _longs(blocks)
         for byte in range(0, 32, 8)
         for shift in range(8)
     }
-    in_pieces = _byte_votes(lines.where(~is_short), longs, f"place DIV {_VOTES_PER_BYTE}")
+    in_pieces = _byte_votes(lines.where(~is_short), blocks, f"place DIV {_VOTES_PER_BYTE}")
     tallies = {
-        8: _byte_votes(lines.where(is_short), longs),
-        32: summarise(in_pieces, "node", "n_words", voters="sum(voters)", **widened),
+        8: _byte_votes(lines.where(is_short), blocks),
+        32: summarise(in_pieces, "node", "n_words", n_distinct="sum(n_distinct)", **voters, **widened),
     }
-    numbered = ", ".join(
-        f"{block << BLOCK_BITS}L | "
-        f"(shiftrightunsigned(bits{block * BLOCK_BITS // 64}, {block * BLOCK_BITS % 64}) & {2**BLOCK_BITS - 1}L)"
-        for block in range(blocks)
-    )
-    prints = stack(*(_majorities(votes, longs, lane) for lane, votes in tallies.items()))
-    return prints.selectExpr("node", "n_words", f"array({numbered}) AS blocks")
+
+    def numbered(block: int) -> str:
+        part, shift = divmod(block * BLOCK_BITS, 64)
+        bits, heard = (f"(shiftright({name}{part}, {shift}) & {2**BLOCK_BITS - 1}L)" for name in ("bits", "voters"))
+        return f"if({heard} >= least(n_distinct, {QUORUM}), {block << BLOCK_BITS}L | {bits}, -1L)"
+
+    prints = stack(*(_majorities(votes, _longs(blocks), lane) for lane, votes in tallies.items()))
+    listed = ", ".join(map(numbered, range(blocks)))
+    return prints.selectExpr("node", "n_words", f"array_remove(array({listed}), -1L) AS blocks")
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
@@ -114,28 +126,51 @@ def _beaten_by_similar_lines(lines: DataFrame, similarity: float, blocks: int, s
     return placed.where("first != earliest").select("first.key", "first.line_no")
 
 
-def _byte_votes(lines: DataFrame, longs: range, piece: str = "0") -> DataFrame:
-    words = lines.selectExpr("node", "n_words", "posexplode_outer(array_distinct(split(line, ' '))) AS (place, word)")
-    hashed = with_sql(words, piece=piece, **{f"hash{part}": f"xxhash64({part}, word)" for part in longs})
-    votes = {
-        f"votes{part}_{shift}": f"sum(shiftrightunsigned(hash{part}, {shift}) & {_lanes(8)})"
-        for part in longs
-        for shift in range(8)
-    }
-    return summarise(hashed, "node", "n_words", "piece", voters="count(*)", **votes)
+def _byte_votes(lines: DataFrame, blocks: int, piece: str = "0") -> DataFrame:
+    """Per line and piece, the votes for each bit and the number of its voters, each counted in a byte."""
+    # Coming out of a generator, the words are not split a second time to count them.
+    split = with_sql(lines, words="explode(array(array_distinct(split(line, ' '))))")
+    arc = f"greatest({-(-SEATS // blocks)}, {SEATS * VOTERS_PER_BLOCK} DIV size(words))"
+    words = with_sql(split, arc=arc).selectExpr("node", "n_words", "arc", "posexplode_outer(words) AS (place, word)")
+    seated = with_sql(words, piece=piece, seat="xxhash64(word)")
+
+    def lanes_if_heard(block: int) -> str:
+        is_heard = f"((seat & {SEATS - 1}) - {block * SEATS // blocks} & {SEATS - 1}) < arc"
+        return f"if({is_heard}, {0x01010101 << (block * BLOCK_BITS % 64)}L, 0L)"
+
+    ballots, votes = {}, {}
+    for part in _longs(blocks):
+        ballots[f"hash{part}"] = f"xxhash64(seat ^ {part})"
+        ballots[f"heard{part}"] = f"{lanes_if_heard(2 * part)} | {lanes_if_heard(2 * part + 1)}"
+        votes[f"voters{part}"] = f"sum(heard{part})"
+        for shift in range(8):
+            votes[f"votes{part}_{shift}"] = f"sum(shiftrightunsigned(hash{part}, {shift}) & heard{part})"
+    return summarise(with_sql(seated, **ballots), "node", "n_words", "piece", n_distinct="count(*)", **votes)
 
 
 def _majorities(tallies: DataFrame, longs: range, lane: int) -> DataFrame:
-    """The fingerprint as ``bits0``, ``bits1``... from votes that were counted in lanes of this many bits."""
-    # The head start makes a majority reach its lane's top bit. Flipping the sign keeps the top lane from overflowing.
-    started = with_sql(tallies, head_start=f"({2 ** (lane - 1) - 1}L - voters DIV 2) * {_lanes(lane)} ^ {_SIGN_BIT}")
+    """The fingerprint as ``bits0``, ``bits1``... from votes that were counted in lanes of this many bits.
+
+    ``voters0``, ``voters1``... hold the number of each block's voters where the fingerprint holds the block.
+    """
+
+    def head_start(part: int) -> str:
+        """What makes a majority reach its lane's top bit. Flipping the sign keeps the top lane from overflowing."""
+        below_top = f"{2 ** (lane - 1) - 1}L * {_lanes(lane)}"
+        return f"({below_top} - (shiftright(nvl(voters{part}, 0), 1) & {below_top})) ^ {_SIGN_BIT}"
 
     def majority(part: int, shift: int) -> str:
-        top_bits = f"shiftrightunsigned((nvl(votes{part}_{shift}, 0) + nvl(head_start, 0)) ^ {_SIGN_BIT}, {lane - 1})"
+        top_bits = f"shiftrightunsigned((nvl(votes{part}_{shift}, 0) + head_start{part}) ^ {_SIGN_BIT}, {lane - 1})"
         return f"shiftleft({top_bits} & {_lanes(lane)}, {shift})"
 
+    started = with_sql(tallies, **{f"head_start{part}": head_start(part) for part in longs})
     bits = (f"{' | '.join(majority(part, shift) for shift in range(lane))} AS bits{part}" for part in longs)
-    return started.selectExpr("node", "n_words", *bits)
+    voters = (f"voters{part} & {2 ** (lane - 1) - 1}L * {_lanes(BLOCK_BITS)} AS voters{part}" for part in longs)
+    return started.selectExpr("node", "n_words", "n_distinct", *bits, *voters)
+
+
+def _longs(blocks: int) -> range:
+    return range(-(-blocks * BLOCK_BITS // 64))
 
 
 def _lanes(width: int) -> str:

@@ -1,12 +1,14 @@
 """Line deduplication keeps what comparing every pair of lines would keep."""
 
+import math
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
 import regex
 
-from dunlin.llm.lines import deduplicate_lines, simhash_blocks
+from dunlin.llm.lines import QUORUM, SEATS, VOTERS_PER_BLOCK, deduplicate_lines, simhash_blocks
 from dunlin.operators.frames import small_table
 from tests.llm.support import documents, edited, naive_components, prose
 
@@ -45,29 +47,58 @@ def edit_distance(first, second):
     return row[-1]
 
 
+def blocks_of(spark, lines, blocks=4):
+    rows = [(node, " ".join(words), len(words)) for node, words in enumerate(lines)]
+    found = simhash_blocks(small_table(spark, rows, "node bigint, line string, n_words int"), blocks)
+    return [set(row.blocks) for row in sorted(found.collect())]
+
+
+def counted_blocks(spark, lines, blocks):
+    """The numbered blocks of each line, by counting the votes for each bit."""
+    vocabulary = small_table(spark, {(word,) for words in lines for word in words}, "word string")
+    ballots = ", ".join(f"xxhash64(xxhash64(word) ^ {part})" for part in range(blocks))
+    hashes = dict(vocabulary.selectExpr("word", f"array(xxhash64(word), {ballots})").collect())
+    for words in lines:
+        own, found = np.array([hashes[word] for word in set(words)]), set()
+        arc = max(math.ceil(SEATS / blocks), SEATS * VOTERS_PER_BLOCK // len(own))
+        for block in range(blocks):
+            voters = own[(own[:, 0] % SEATS - block * SEATS // blocks) % SEATS < arc].view(np.uint32)[:, 2 + block]
+            if len(voters) >= min(len(own), QUORUM):
+                won = (bit for bit in range(32) if 2 * (voters >> bit & 1).sum() > len(voters))
+                found.add(block << 32 | sum(1 << bit for bit in won))
+        yield found
+
+
 @pytest.fixture(scope="module")
 def fingerprints(spark):
-    """Four blocks for each distinct line, by counting the votes for each bit."""
     lines = list(dict.fromkeys(words for _, text in ROWS for words in map(words_of, (text or "").split("\n")) if words))
-    vocabulary = small_table(spark, {(word,) for words in lines for word in words}, "word string")
-    hashes = dict(vocabulary.selectExpr("word", "array(xxhash64(0, word), xxhash64(1, word))").collect())
-    found = {}
-    for words in lines:
-        bits = np.unpackbits(np.array([hashes[word] for word in set(words)]).view(np.uint8), axis=1)
-        found[words] = np.packbits(2 * bits.sum(axis=0) > len(bits)).view(np.uint32)
-    return found
+    return dict(zip(lines, counted_blocks(spark, lines, 4)))
+
+
+@pytest.mark.parametrize("blocks", [4, 5])
+def test_fingerprints_of_short_and_long_lines(spark, fingerprints, blocks):
+    lines = [*fingerprints, *(prose(size, size).split() for size in range(1, 260)), ["again"] * 300]
+    assert blocks_of(spark, lines, blocks) == list(counted_blocks(spark, lines, blocks))
 
 
-def test_fingerprints_of_short_and_long_lines(spark, fingerprints):
-    rows = [(node, " ".join(words), len(words)) for node, words in enumerate(fingerprints)]
-    found = simhash_blocks(small_table(spark, rows, "node bigint, line string, n_words int"), 4).orderBy("node")
-    expected = [[number << 32 | int(block) for number, block in enumerate(own)] for own in fingerprints.values()]
-    assert [row.blocks for row in found.collect()] == expected
+def test_lightly_edited_lines_share_a_block_and_unrelated_ones_do_not(spark):
+    least_recall, trials = {(20, 1): 0.65, (30, 1): 0.95, (40, 1): 0.98, (40, 2): 0.8, (100, 1): 1, (300, 4): 0.6}, 200
+    originals, changed = [], []
+    for size, edits in least_recall:
+        for _ in range(trials):
+            seed = len(originals)
+            originals.append(prose(seed, size).split())
+            changed.append(edited(prose(seed, size), *random.Random(seed).sample(range(size), edits)).split())
+    found = blocks_of(spark, originals + changed)
+    before, after = found[: len(originals)], found[len(originals) :]
+    recalls = np.reshape([bool(one & other) for one, other in zip(before, after)], (-1, trials)).mean(axis=1)
+    assert (recalls >= list(least_recall.values())).all()
+    assert len(set.union(*before)) == sum(map(len, before))
 
 
 def test_one_occurrence_of_each_connected_group_stays(spark, fingerprints):
     def are_linked(first, second):
-        agree = (fingerprints[first] == fingerprints[second]).any()
+        agree = fingerprints[first] & fingerprints[second]
         return agree and 5 * edit_distance(first, second) <= max(len(first), len(second))
 
     group_of, seen, expected = naive_components(list(fingerprints), are_linked), set(), {}
@@ -87,7 +118,7 @@ def test_one_occurrence_of_each_connected_group_stays(spark, fingerprints):
     assert Counter(found) == Counter(expected[row] for row in ROWS)
     removed = {doc_id: lines for doc_id, _, _, lines in found}
     assert (removed[1], removed[3], removed[5], removed[11], removed[None]) == ((4,), (0,), (), (0,), (0,))
-    assert sum(0 in removed[doc_id] for doc_id in range(100, 160)) > 35
+    assert sum(0 in removed[doc_id] for doc_id in range(100, 160)) == 59
 
 
 def test_an_empty_table_stays_empty(spark):
