@@ -4,8 +4,8 @@ Equal normalised lines are merged first. The rest get a SimHash (Charikar, 2002)
 pigeonhole principle, two fingerprints that differ in fewer bits than there are blocks agree on a whole block.
 
 If every word voted on every bit, one changed word would flip bits all over the fingerprint. So a word votes in only
-some of the blocks, in a long line in just one, and the principle carries over from bits to words: long lines that differ
-in fewer words than there are blocks agree on a whole block.
+some of the blocks, in a long line in just one, and the principle carries over from bits to words: long lines that
+differ in fewer words than there are blocks agree on a whole block.
 """
 
 import string
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dunlin.llm.linking import in_shared_buckets, linked_components, with_both_ends
 from dunlin.llm.scratch import Scratch, stored
-from dunlin.llm.tables import attach, row_key
+from dunlin.llm.tables import attach, boxed_beside_text, row_key
 from dunlin.operators.frames import look_up, stack, summarise, with_sql
 
 BLOCK_BITS = 32
@@ -128,17 +128,15 @@ def _beaten_by_similar_lines(lines: DataFrame, similarity: float, blocks: int, s
 
 def _byte_votes(lines: DataFrame, blocks: int, piece: str = "0") -> DataFrame:
     """Per line and piece, the votes for each bit and the number of its voters, each counted in a byte."""
-    # Coming out of a generator, the words are not split a second time to count them.
-    split = with_sql(lines, words="explode(array(array_distinct(split(line, ' '))))")
-    arc = f"greatest({-(-SEATS // blocks)}, {SEATS * VOTERS_PER_BLOCK} DIV size(words))"
-    words = with_sql(split, arc=arc).selectExpr("node", "n_words", "arc", "posexplode_outer(words) AS (place, word)")
-    seated = with_sql(words, piece=piece, seat="xxhash64(word)")
+    hashed = with_sql(lines, words="array_distinct(transform(split(line, ' '), word -> xxhash64(word)))")
+    sized = with_sql(hashed, arc=f"greatest({-(-SEATS // blocks)}, {SEATS * VOTERS_PER_BLOCK} DIV size(words))")
+    seated = sized.selectExpr("node", "n_words", "arc", "posexplode_outer(words) AS (place, seat)")
 
     def lanes_if_heard(block: int) -> str:
         is_heard = f"((seat & {SEATS - 1}) - {block * SEATS // blocks} & {SEATS - 1}) < arc"
         return f"if({is_heard}, {0x01010101 << (block * BLOCK_BITS % 64)}L, 0L)"
 
-    ballots, votes = {}, {}
+    ballots, votes = {"piece": piece}, {}
     for part in _longs(blocks):
         ballots[f"hash{part}"] = f"xxhash64(seat ^ {part})"
         ballots[f"heard{part}"] = f"{lanes_if_heard(2 * part)} | {lanes_if_heard(2 * part + 1)}"
@@ -188,7 +186,7 @@ def _as_symbols(line: str) -> str:
 
 def _with_only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """Rebuild each text from the lines that are ``kept`` for its ``key``, and from its lines without words."""
-    boxed = attach(docs.select(F.struct("*").alias("row"), "doc_id", "text"), kept)
+    boxed = attach(boxed_beside_text(docs), kept)
     # Without the generator, a later filter would have the optimiser split the text anew for every one of its lines.
     split = with_sql(boxed, lines=r"explode(array(split(text, '\n')))")
     numbered = with_sql(split, numbers="sequence(0, array_size(lines) - 1)")

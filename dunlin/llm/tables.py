@@ -37,6 +37,11 @@ def boxed_once(docs: DataFrame, key: Column) -> DataFrame:
     return docs.groupBy(key.alias("key")).agg(F.first(F.struct("*")).alias("row"))
 
 
+def boxed_beside_text(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the whole ``row`` as a struct, whose text is null so that it travels only once."""
+    return docs.select(F.struct("*").withField("text", F.lit(None).cast("string")).alias("row"), "doc_id", "text")
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct expression as columns, in place of columns of the same names."""
     holder = _unused_name()
