@@ -1,11 +1,9 @@
 """Fuzzy line deduplication across a corpus, with DataFrame operations only.
 
-Equal normalised lines are merged first. The rest get a SimHash (Charikar, 2002) that is cut into blocks: by the
-pigeonhole principle, two fingerprints that differ in fewer bits than there are blocks agree on a whole block.
-
-If every word voted on every bit, one changed word would flip bits all over the fingerprint. So a word votes in only
-some of the blocks, in a long line in just one, and the principle carries over from bits to words: long lines that
-differ in fewer words than there are blocks agree on a whole block.
+Equal normalised lines are merged first. Each of the rest is cut into one segment more than the edits that its length
+allows. An edit spoils at most one segment, so by the pigeonhole principle every similar line that is no longer holds
+one of the segments whole (Li, Deng, Wang and Feng, 2011). Only lines that meet in this way are compared, and each
+filter on the way to the comparison is a lower bound of the edit distance, so no similar pair is missed.
 """
 
 import string
@@ -13,41 +11,40 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dunlin.errors import InputError
 from dunlin.llm.linking import in_shared_buckets, linked_components, with_both_ends
 from dunlin.llm.scratch import Scratch, stored
 from dunlin.llm.tables import attach, boxed_beside_text, row_key
 from dunlin.operators.frames import look_up, stack, summarise, with_sql
 
-BLOCK_BITS = 32
-# The words of a shorter line vote in several blocks, so that each block has about this many voters.
-VOTERS_PER_BLOCK = 10
-# Unrelated lines would meet in a block with fewer voters, since those may all be common words.
-QUORUM = 5
-# A word's hash gives it one of this many seats around a circle, and each block hears the words on an arc of it.
-SEATS = 1 << 16
+# The search shuffles a row for every word. It goes through the hashes in this many passes, to need less disk at a time.
+PASSES = 3
+# A segment that more lines hold says little about them, so these lines meet by their rarest words instead.
+CROWD = 1024
 
+_SKETCH = tuple(f"sketch{part}" for part in range(4))
+_VERY_LONG = 1000
 _IN_WORDS = r"\p{L}\p{M}\p{N}"
 # A gap between words, unless it is a plain space. Ruling out the commonest characters first makes the search fast.
 _ODD_GAP = f"[[^{string.ascii_lowercase} ]&&[^{_IN_WORDS}]][^{_IN_WORDS}]*"
-_SIGN_BIT = "shiftleft(1L, 63)"
-_VOTES_PER_BYTE = 127
 
 
-def deduplicate_lines(docs: DataFrame, similarity: float = 0.8, blocks: int = 4) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Remove from each ``text`` the lines that repeat an earlier line of the corpus, exactly or nearly.
 
     Lines end at ``\\n`` and are compared in lower case, as their words of letters and digits. Two lines are linked if
-    their fingerprints agree on one of ``blocks`` blocks, and at most ``1 - similarity`` of the longer one's words must
-    be inserted, deleted or replaced to make them equal. More blocks find more distant pairs. Of each connected group
-    the first occurrence stays, by ``doc_id`` (null last) and line number.
+    at most ``1 - similarity`` of the longer one's words must be inserted, deleted or replaced to make them equal. Of
+    each connected group the first occurrence stays, by ``doc_id`` (null last) and line number.
 
     Adds ``n_lines`` and ``removed_lines``, the numbers from 0 of the lines that went. Lines without a word always stay,
     so a null or empty text is unchanged; a null text has no lines. Lines of any length are compared whole. Rows with
     the same id and text are one document, and each gets its result.
     """
+    if not 0 < similarity <= 1:
+        raise InputError(f"similarity must be above 0 and at most 1, not {similarity}")
     with Scratch(docs.sparkSession) as scratch:
         lines = scratch.keep(_distinct_lines(docs))
-        beaten = _beaten_by_similar_lines(lines, similarity, blocks, scratch)
+        beaten = _beaten_by_similar_lines(lines, similarity, scratch)
         firsts = stack(lines.select("first.key", "first.line_no"), beaten.selectExpr("key", "line_no AS beaten"))
         # A document's lines are scattered over all tasks, so there is nothing to gather ahead of the shuffle.
         kept = summarise(
@@ -56,38 +53,6 @@ def deduplicate_lines(docs: DataFrame, similarity: float = 0.8, blocks: int = 4)
         return _with_only(docs, stored(kept))
 
 
-def simhash_blocks(lines: DataFrame, blocks: int) -> DataFrame:
-    """For rows of ``node``, ``line`` and ``n_words``, the numbered ``blocks`` of the line's SimHash.
-
-    A bit is set if it is set in the hashes of most distinct words that vote in its block. A block is left out unless it
-    has a ``QUORUM`` or hears all words. One sum counts the votes for eight bits at once, each in a byte of a long. A
-    line with more words than a byte can count is counted in pieces, which are then added up in wider lanes.
-    """
-    is_short = F.col("n_words") <= _VOTES_PER_BYTE
-    low_bytes = f"255 * {_lanes(32)}"
-    voters = {f"voters{part}": f"sum(voters{part} & {low_bytes})" for part in _longs(blocks)}
-    widened = {
-        f"votes{part}_{byte + shift}": f"sum(shiftrightunsigned(votes{part}_{shift}, {byte}) & {low_bytes})"
-        for part in _longs(blocks)
-        for byte in range(0, 32, 8)
-        for shift in range(8)
-    }
-    in_pieces = _byte_votes(lines.where(~is_short), blocks, f"place DIV {_VOTES_PER_BYTE}")
-    tallies = {
-        8: _byte_votes(lines.where(is_short), blocks),
-        32: summarise(in_pieces, "node", "n_words", n_distinct="sum(n_distinct)", **voters, **widened),
-    }
-
-    def numbered(block: int) -> str:
-        part, shift = divmod(block * BLOCK_BITS, 64)
-        bits, heard = (f"(shiftright({name}{part}, {shift}) & {2**BLOCK_BITS - 1}L)" for name in ("bits", "voters"))
-        return f"if({heard} >= least(n_distinct, {QUORUM}), {block << BLOCK_BITS}L | {bits}, -1L)"
-
-    prints = stack(*(_majorities(votes, _longs(blocks), lane) for lane, votes in tallies.items()))
-    listed = ", ".join(map(numbered, range(blocks)))
-    return prints.selectExpr("node", "n_words", f"array_remove(array({listed}), -1L) AS blocks")
-
-
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Every normalised ``line`` once, numbered as a ``node``, with its ``first`` occurrence."""
     keyed = docs.select("doc_id", row_key().alias("key"), "text")
@@ -105,74 +70,110 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     ).where("line != ''")
 
 
-def _beaten_by_similar_lines(lines: DataFrame, similarity: float, blocks: int, scratch: Scratch) -> DataFrame:
+def _beaten_by_similar_lines(lines: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
     """The ``key`` and ``line_no`` of each first occurrence whose connected group has an earlier one."""
-    postings = scratch.keep(simhash_blocks(lines, blocks)).selectExpr("explode(blocks) AS bucket", "node", "n_words")
-    shared = scratch.keep(in_shared_buckets(postings, scratch).drop("length"))
-    suspects = scratch.keep(lines.join(shared.hint("shuffle_hash"), "node", "left_semi"))
-    allowed = f"int({1 - similarity}D * greatest(a.n_words, b.n_words) + 1e-9)"
+    allowed = _allowed_edits("greatest(a.n_words, b.n_words)", similarity)
+    plausible = f"greatest({_fewest_edits('a', 'b')}, {_fewest_edits('b', 'a')}) <= {allowed}"
+    shared = scratch.keep(_candidates(lines, similarity, plausible, scratch))
+    involved = lines.join(shared.select("node").distinct().hint("shuffle_hash"), "node", "left_semi")
+    suspects = scratch.keep(involved.selectExpr("node", "first", "n_words", f"{_as_symbols('line')} AS symbols"))
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        # Most similar lines differ by replaced words alone, which can be seen without a table of edit distances.
-        replaced = "size(array_remove(zip_with(split(a.line, ' '), split(b.line, ' '), (x, y) -> x <=> y), true))"
-        texts = suspects.select("node", "line", "n_words")
+        # Most similar lines differ by replaced words alone, which spares very long ones the table of edit distances.
+        alike = "zip_with(split(a.symbols, ''), split(b.symbols, ''), (x, y) -> x <=> y)"
+        only_replaced = f"a.n_words > {_VERY_LONG} AND size(array_remove({alike}, true)) <= {allowed}"
+        texts = suspects.drop("first")
         return with_both_ends(pairs, texts, texts).where(
-            f"{replaced} <= {allowed} OR levenshtein({_as_symbols('a.line')}, {_as_symbols('b.line')}, {allowed}) >= 0"
+            f"({only_replaced}) OR levenshtein(a.symbols, b.symbols, {allowed}) >= 0"
         )
 
-    roots = linked_components(shared, f"abs(a.n_words - b.n_words) <= {allowed}", confirm, scratch)
+    roots = linked_components(shared, plausible, confirm, scratch)
     grouped = with_sql(suspects.join(roots, "node", "left"), root="coalesce(root, node)").select("root", "first")
     placed = look_up(grouped, summarise(grouped, "root", earliest="min(first)"), "root", how="inner")
     return placed.where("first != earliest").select("first.key", "first.line_no")
 
 
-def _byte_votes(lines: DataFrame, blocks: int, piece: str = "0") -> DataFrame:
-    """Per line and piece, the votes for each bit and the number of its voters, each counted in a byte."""
-    hashed = with_sql(lines, words="array_distinct(transform(split(line, ' '), word -> xxhash64(word)))")
-    sized = with_sql(hashed, arc=f"greatest({-(-SEATS // blocks)}, {SEATS * VOTERS_PER_BLOCK} DIV size(words))")
-    seated = sized.selectExpr("node", "n_words", "arc", "posexplode_outer(words) AS (place, seat)")
-
-    def lanes_if_heard(block: int) -> str:
-        is_heard = f"((seat & {SEATS - 1}) - {block * SEATS // blocks} & {SEATS - 1}) < arc"
-        return f"if({is_heard}, {0x01010101 << (block * BLOCK_BITS % 64)}L, 0L)"
-
-    ballots, votes = {"piece": piece}, {}
-    for part in _longs(blocks):
-        ballots[f"hash{part}"] = f"xxhash64(seat ^ {part})"
-        ballots[f"heard{part}"] = f"{lanes_if_heard(2 * part)} | {lanes_if_heard(2 * part + 1)}"
-        votes[f"voters{part}"] = f"sum(heard{part})"
-        for shift in range(8):
-            votes[f"votes{part}_{shift}"] = f"sum(shiftrightunsigned(hash{part}, {shift}) & heard{part})"
-    return summarise(with_sql(seated, **ballots), "node", "n_words", "piece", n_distinct="count(*)", **votes)
+def _candidates(lines: DataFrame, similarity: float, plausible: str, scratch: Scratch) -> DataFrame:
+    """Rows of ``bucket``, ``node`` and the line's sketch, such that any two similar lines share a bucket."""
+    met = stack(*(scratch.keep(_by_segments(lines, similarity, turn)) for turn in range(PASSES)))
+    crowds = scratch.keep(summarise(met, "bucket", size="count(*)").where(f"size > {CROWD}"))
+    crowded = scratch.keep(met.join(crowds, "bucket", "left_semi").select("node").distinct())
+    by_words = _by_rarest_words(lines.join(crowded, "node", "left_semi"), similarity, scratch)
+
+    # Near copies share many segments, and one of their equal buckets is enough.
+    groups = summarise(met.join(crowds, "bucket", "left_anti"), "bucket", nodes="sort_array(collect_list(node))")
+    small = groups.select("nodes").distinct().selectExpr("xxhash64(nodes) AS bucket", "explode(nodes) AS node")
+    sketches = scratch.keep(_sketches(lines))
+    members = scratch.keep(small.join(sketches, "node"))
+    is_mate = F.expr(f"a.bucket = b.bucket AND a.node != b.node AND {plausible}")
+    return stack(members.alias("a").join(members.alias("b"), is_mate, "left_semi"), by_words.join(sketches, "node"))
+
+
+def _by_segments(lines: DataFrame, similarity: float, turn: int) -> DataFrame:
+    """For each segment of this pass, a ``bucket`` of its owners and of the lines of a fitting length that hold it."""
+
+    def width(n_words: str) -> str:
+        return f"int({n_words} DIV ({_allowed_edits(n_words, similarity)} + 1))"
+
+    def runs(rows: DataFrame, starts: str) -> DataFrame:
+        placed = rows.selectExpr("*", f"explode({starts}) AS start")
+        hashed = placed.selectExpr("xxhash64(slice(words, start, width)) AS bucket", "node", "n_words")
+        return hashed.where(f"pmod(bucket, {PASSES}) = {turn}")
+
+    edits = _allowed_edits("n_words", similarity)
+    split = lines.selectExpr("node", "n_words", "split(line, ' ') AS words")
+    editable = with_sql(split.where(f"{edits} > 0"), width=width("n_words"))
+    owners = summarise(
+        runs(editable, f"sequence(1, {edits} * width + 1, width)").repartition("bucket"),
+        "bucket",
+        owner="min(node)",
+        last_owner="max(node)",
+        shortest=f"min(n_words - {edits})",
+        longest="max(n_words)",
+    )
+    # Insertions and deletions shift a segment, so it is looked for at every place, in each width that a partner has.
+    lengths = f"sequence(n_words, n_words + {_most_edits(similarity)})"
+    widths = f"transform({lengths}, n -> if({_allowed_edits('n', similarity)} > 0, {width('n')}, 0))"
+    sought = with_sql(split, width=f"explode_outer(array_distinct({widths}))").where("width BETWEEN 1 AND n_words")
+    found = runs(sought, "sequence(1, n_words - width + 1)").join(owners.hint("shuffle_hash"), "bucket")
+    fitting = found.where("(node != owner OR node != last_owner) AND n_words BETWEEN shortest AND longest")
+    return fitting.selectExpr("bucket", "explode(array(node, owner)) AS node").distinct()
 
 
-def _majorities(tallies: DataFrame, longs: range, lane: int) -> DataFrame:
-    """The fingerprint as ``bits0``, ``bits1``... from votes that were counted in lanes of this many bits.
+def _by_rarest_words(lines: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
+    """Each line in the ``bucket`` of its rarest words, one more than the edits that may part it from a similar line.
 
-    ``voters0``, ``voters1``... hold the number of each block's voters where the fingerprint holds the block.
+    Every word that the other line lacks takes an edit, so the rarest word that two similar lines share is among these.
     """
+    words = scratch.keep(lines.selectExpr("node", "n_words", "explode_outer(array_distinct(split(line, ' '))) AS word"))
+    counted = look_up(words, summarise(words, "word", uses="count(*)"), "word", how="inner")
+    ranked = summarise(counted, "node", "n_words", words="sort_array(collect_list(struct(uses, word)))")
+    rarest = ranked.selectExpr("node", f"inline(slice(words, 1, {_most_edits(similarity)} + 1))")
+    postings = scratch.keep(rarest.where("uses > 1").selectExpr("xxhash64(word) AS bucket", "node"))
+    return in_shared_buckets(postings, scratch).drop("length")
+
 
-    def head_start(part: int) -> str:
-        """What makes a majority reach its lane's top bit. Flipping the sign keeps the top lane from overflowing."""
-        below_top = f"{2 ** (lane - 1) - 1}L * {_lanes(lane)}"
-        return f"({below_top} - (shiftright(nvl(voters{part}, 0), 1) & {below_top})) ^ {_SIGN_BIT}"
+def _sketches(lines: DataFrame) -> DataFrame:
+    """Each line's ``n_words``, and a few longs in which each of its words has set one bit."""
+    words = lines.selectExpr("node", "n_words", "explode_outer(split(line, ' ')) AS word")
+    hashed = with_sql(words, bit=f"pmod(hash(word), {64 * len(_SKETCH)})")
+    bits = {name: f"bit_or(if(bit DIV 64 = {part}, shiftleft(1L, bit % 64), 0L))" for part, name in enumerate(_SKETCH)}
+    return summarise(hashed, "node", "n_words", **bits)
 
-    def majority(part: int, shift: int) -> str:
-        top_bits = f"shiftrightunsigned((nvl(votes{part}_{shift}, 0) + head_start{part}) ^ {_SIGN_BIT}, {lane - 1})"
-        return f"shiftleft({top_bits} & {_lanes(lane)}, {shift})"
 
-    started = with_sql(tallies, **{f"head_start{part}": head_start(part) for part in longs})
-    bits = (f"{' | '.join(majority(part, shift) for shift in range(lane))} AS bits{part}" for part in longs)
-    voters = (f"voters{part} & {2 ** (lane - 1) - 1}L * {_lanes(BLOCK_BITS)} AS voters{part}" for part in longs)
-    return started.selectExpr("node", "n_words", "n_distinct", *bits, *voters)
+def _fewest_edits(source: str, target: str) -> str:
+    """A bit that only ``source`` has stands for a word that must go, and the length that it lacks must be inserted."""
+    lost = " + ".join(f"bit_count({source}.{name} & ~{target}.{name})" for name in _SKETCH)
+    return f"{lost} + greatest({target}.n_words - {source}.n_words, 0)"
 
 
-def _longs(blocks: int) -> range:
-    return range(-(-blocks * BLOCK_BITS // 64))
+def _allowed_edits(longer: str, similarity: float) -> str:
+    return f"int({1 - similarity}D * {longer} + 1e-9)"
 
 
-def _lanes(width: int) -> str:
-    return f"{sum(1 << bit for bit in range(0, 64, width))}L"
+def _most_edits(similarity: float) -> str:
+    """The edits allowed between a line of ``n_words`` and the longest line that can be similar to it."""
+    return f"int({(1 - similarity) / similarity}D * n_words + 1e-6)"
 
 
 def _as_symbols(line: str) -> str:

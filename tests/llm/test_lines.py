@@ -1,6 +1,5 @@
 """Line deduplication keeps what comparing every pair of lines would keep."""
 
-import math
 import random
 from collections import Counter
 
@@ -8,8 +7,7 @@ import numpy as np
 import pytest
 import regex
 
-from dunlin.llm.lines import QUORUM, SEATS, VOTERS_PER_BLOCK, deduplicate_lines, simhash_blocks
-from dunlin.operators.frames import small_table
+from dunlin.llm.lines import CROWD, deduplicate_lines
 from tests.llm.support import documents, edited, naive_components, prose
 
 LONG = prose(1, 400)
@@ -18,7 +16,7 @@ ROWS = [
     (2, f"HELLO - WORLD\r\n----\n{edited(prose(2, 100), 50)}\nÉté à Paris\n"),
     (3, f"été\tÀ paris.\n{LONG}"),
     (4, f"one more word {LONG}"),
-    # The same words in another order have the same fingerprint, and are another line all the same.
+    # The same words in another order are another line.
     (5, " ".join(reversed(LONG.split()))),
     (6, None),
     (7, ""),
@@ -47,61 +45,63 @@ def edit_distance(first, second):
     return row[-1]
 
 
-def blocks_of(spark, lines, blocks=4):
-    rows = [(node, " ".join(words), len(words)) for node, words in enumerate(lines)]
-    found = simhash_blocks(small_table(spark, rows, "node bigint, line string, n_words int"), blocks)
-    return [set(row.blocks) for row in sorted(found.collect())]
-
-
-def counted_blocks(spark, lines, blocks):
-    """The numbered blocks of each line, by counting the votes for each bit."""
-    vocabulary = small_table(spark, {(word,) for words in lines for word in words}, "word string")
-    ballots = ", ".join(f"xxhash64(xxhash64(word) ^ {part})" for part in range(blocks))
-    hashes = dict(vocabulary.selectExpr("word", f"array(xxhash64(word), {ballots})").collect())
-    for words in lines:
-        own, found = np.array([hashes[word] for word in set(words)]), set()
-        arc = max(math.ceil(SEATS / blocks), SEATS * VOTERS_PER_BLOCK // len(own))
-        for block in range(blocks):
-            voters = own[(own[:, 0] % SEATS - block * SEATS // blocks) % SEATS < arc].view(np.uint32)[:, 2 + block]
-            if len(voters) >= min(len(own), QUORUM):
-                won = (bit for bit in range(32) if 2 * (voters >> bit & 1).sum() > len(voters))
-                found.add(block << 32 | sum(1 << bit for bit in won))
-        yield found
-
-
-@pytest.fixture(scope="module")
-def fingerprints(spark):
-    lines = list(dict.fromkeys(words for _, text in ROWS for words in map(words_of, (text or "").split("\n")) if words))
-    return dict(zip(lines, counted_blocks(spark, lines, 4)))
-
-
-@pytest.mark.parametrize("blocks", [4, 5])
-def test_fingerprints_of_short_and_long_lines(spark, fingerprints, blocks):
-    lines = [*fingerprints, *(prose(size, size).split() for size in range(1, 260)), ["again"] * 300]
-    assert blocks_of(spark, lines, blocks) == list(counted_blocks(spark, lines, blocks))
-
-
-def test_lightly_edited_lines_share_a_block_and_unrelated_ones_do_not(spark):
-    least_recall, trials = {(20, 1): 0.65, (30, 1): 0.95, (40, 1): 0.98, (40, 2): 0.8, (100, 1): 1, (300, 4): 0.6}, 200
-    originals, changed = [], []
-    for size, edits in least_recall:
-        for _ in range(trials):
-            seed = len(originals)
-            originals.append(prose(seed, size).split())
-            changed.append(edited(prose(seed, size), *random.Random(seed).sample(range(size), edits)).split())
-    found = blocks_of(spark, originals + changed)
-    before, after = found[: len(originals)], found[len(originals) :]
-    recalls = np.reshape([bool(one & other) for one, other in zip(before, after)], (-1, trials)).mean(axis=1)
-    assert (recalls >= list(least_recall.values())).all()
-    assert len(set.union(*before)) == sum(map(len, before))
-
-
-def test_one_occurrence_of_each_connected_group_stays(spark, fingerprints):
-    def are_linked(first, second):
-        agree = fingerprints[first] & fingerprints[second]
-        return agree and 5 * edit_distance(first, second) <= max(len(first), len(second))
-
-    group_of, seen, expected = naive_components(list(fingerprints), are_linked), set(), {}
+def are_similar(first, second, percent=80):
+    allowed = (100 - percent) * max(len(first), len(second)) // 100
+    return abs(len(first) - len(second)) <= allowed and edit_distance(first, second) <= allowed
+
+
+def removed_among(spark, lines, **options):
+    """The numbers of the lines that go, when each is a document of its own."""
+    cleaned = deduplicate_lines(documents(spark, enumerate(lines)), **options)
+    return {row.doc_id for row in cleaned.where("size(removed_lines) > 0").select("doc_id").collect()}
+
+
+def with_edits(line, places, kind):
+    forms = {"replace": "new{place}", "insert": "new{place} {word}", "delete": ""}
+    numbered = enumerate(line.split())
+    return " ".join(forms[kind].format(place=place, word=word) if place in places else word for place, word in numbered)
+
+
+def assert_all_edited_copies_go(spark, cases, trials):
+    originals, copies = [], []
+    for seed, (size, edits, kind) in enumerate(cases * trials):
+        originals.append(prose(seed, size))
+        copies.append(with_edits(originals[-1], random.Random(seed).sample(range(size), edits), kind))
+    assert removed_among(spark, originals + copies) == set(range(len(originals), 2 * len(originals)))
+
+
+def test_every_edited_copy_of_a_long_line_goes_and_unrelated_lines_stay(spark):
+    light = [(20, 1), (30, 1), (40, 1), (40, 2), (57, 3), (100, 1), (300, 4)]
+    words_per_edit = {"replace": 5, "delete": 5, "insert": 4}
+    utmost = [(size, size // step, kind) for size in (16, 20, 59, 300) for kind, step in words_per_edit.items()]
+    assert_all_edited_copies_go(spark, [(size, edits, "replace") for size, edits in light] + utmost, trials=200)
+
+
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_lines_around_the_threshold_are_judged_by_edit_distance_alone(spark, percent):
+    chance, lines = random.Random(percent), []
+    for seed in range(60):
+        line = prose(seed, chance.randint(4, 45))
+        for _ in range(4):
+            lines.append(words_of(line))
+            for _ in range(chance.randint(1, len(lines[-1]) * (100 - percent) // 100 + 2)):
+                kind = chance.choice(["replace", "insert", "delete"])
+                line = with_edits(line, [chance.randrange(len(line.split()))], kind).strip() or line
+    group_of = naive_components(range(len(lines)), lambda one, other: are_similar(lines[one], lines[other], percent))
+    expected = {number for number, first in group_of.items() if number != first}
+    assert removed_among(spark, map(" ".join, lines), similarity=percent / 100) == expected
+
+
+def test_similar_lines_are_found_when_all_they_share_whole_is_a_common_passage(spark):
+    lines = [f"{prose(0, 20)} {prose(seed, 20)}" for seed in range(1, CROWD + 50)]
+    copies = [edited(line, 20, 23, 26, 29, 32, 35, 37, 39) for line in lines[:20]]
+    copies += [with_edits(line, range(20, 40, 2), "insert") for line in lines[20:40]]
+    assert removed_among(spark, lines + copies) == set(range(len(lines), len(lines) + 40))
+
+
+def test_one_occurrence_of_each_connected_group_stays(spark):
+    distinct = {words for _, text in ROWS for words in map(words_of, (text or "").split("\n")) if words}
+    group_of, seen, expected = naive_components(sorted(distinct), are_similar), set(), {}
     for doc_id, text in sorted(set(ROWS), key=lambda row: (row[0] is None, row[0] or 0)):
         lines, removed = [] if text is None else text.split("\n"), []
         for number, words in enumerate(map(words_of, lines)):
