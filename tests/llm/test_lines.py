@@ -77,6 +77,11 @@ def test_every_edited_copy_of_a_long_line_goes_and_unrelated_lines_stay(spark):
     assert_all_edited_copies_go(spark, [(size, edits, "replace") for size, edits in light] + utmost, trials=200)
 
 
+def test_every_edited_copy_of_a_short_line_goes_and_unrelated_lines_stay(spark):
+    cases = [(size, size // 5, kind) for size in range(5, 16) for kind in ("replace", "insert", "delete")]
+    assert_all_edited_copies_go(spark, [*cases, (4, 1, "insert"), (10, 1, "replace"), (15, 1, "replace")], trials=200)
+
+
 @pytest.mark.parametrize("percent", [60, 80, 90])
 def test_lines_around_the_threshold_are_judged_by_edit_distance_alone(spark, percent):
     chance, lines = random.Random(percent), []
