@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dunlin.llm import toxicity
 from dunlin.llm.decontamination import find_contamination
 from dunlin.llm.languages import fit_language_model, identify_languages
 from dunlin.llm.lines import deduplicate_lines
@@ -96,6 +97,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic, learned from the labels of the four fifths that are not held out."""
+    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(0, of=5))
+    labels = read_corpus_table(spark, data_dir, "labels", {"doc_id": "bigint", "toxic": "int"})
+    model = toxicity.fit_toxicity_model(docs.where("NOT held_out"), labels)
+    scored = docs.select("doc_id", "held_out", model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document is in this one of several folds. One without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

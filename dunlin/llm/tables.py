@@ -1,10 +1,12 @@
 """The corpus tables, and ways to address and sample their rows."""
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dunlin.operators.frames import parallelism, summarise, with_sql
 from dunlin.session import apply_defaults
 from dunlin.sources.tables import require_columns
 
@@ -14,17 +16,20 @@ SCHEMAS = {
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
     "benchmark": {"item_id": "string", "text": "string"},
     "labels": {"doc_id": "bigint", "quality": "int"},
+    "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
 }
 
 _SAMPLE_SLOTS = 2**40
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``<data_dir>/<name>.parquet`` with exactly its declared columns and types."""
+def read_corpus_table(
+    spark: SparkSession, data_dir: str, name: str, schema: Mapping[str, str] | None = None
+) -> DataFrame:
+    """``<data_dir>/<name>.parquet`` with exactly its declared columns and types, or with those of ``schema``."""
     apply_defaults(spark)
-    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    require_columns(table, SCHEMAS[name], f"table {name}")
-    return table.select(*(F.col(column).cast(kind) for column, kind in SCHEMAS[name].items()))
+    table, schema = spark.read.parquet(f"{data_dir}/{name}.parquet"), schema or SCHEMAS[name]
+    require_columns(table, schema, f"table {name}")
+    return table.select(*(F.col(column).cast(kind) for column, kind in schema.items()))
 
 
 def row_key() -> Column:
@@ -57,6 +62,17 @@ def attach(docs: DataFrame, findings: DataFrame, how: str = "left", key: Column
     return _unpack(joined.drop(sought), holder)
 
 
+def with_group_totals(rows: DataFrame, key: str, member: str, **totals: str) -> DataFrame:
+    """Add to each row the SQL aggregates of all rows with its ``key``, which is never null. ``rows`` is read twice.
+
+    Unlike a window, this never brings a group together: its rows are salted by ``member``, and its totals are sent to
+    every salt that occurs in it.
+    """
+    salted = with_sql(rows, _salt=f"pmod(xxhash64({member}), {parallelism(rows.sparkSession)})")
+    summed = summarise(salted, key, _salt="collect_set(_salt)", **totals)
+    return salted.join(with_sql(summed, _salt="explode(_salt)"), [key, "_salt"]).drop("_salt")
+
+
 def thinned(rows: DataFrame, share: float) -> DataFrame:
     """About this share of the rows, chosen by their content: the same ones however the table is partitioned."""
     return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(_SAMPLE_SLOTS)) < share * _SAMPLE_SLOTS)

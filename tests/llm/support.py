@@ -1,10 +1,12 @@
 """Helpers that the corpus tests share."""
 
 import random
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import combinations
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,3 +52,41 @@ def run_corpus_sql(sql: str, data_dir: str) -> pa.Table:
         for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
         return connection.sql(sql).to_arrow_table()
+
+
+def naive_runs(words: Sequence, min_length: int = 24, min_exponent: int = 3) -> list[tuple[int, int, int]]:
+    """The start, length and period of every run, by comparing the words at every distance."""
+    numbers, periods = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for period in range(1, len(words) // min_exponent + 1):
+        edges = np.flatnonzero(np.diff(numbers[period:] == numbers[:-period], prepend=False, append=False))
+        starts, lengths = edges[::2], edges[1::2] - edges[::2] + period
+        is_run = lengths >= max(min_length, min_exponent * period)
+        for stretch in zip(starts[is_run].tolist(), lengths[is_run].tolist()):
+            periods.setdefault(stretch, period)
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def without_repeats(words: Sequence[str], runs: Iterable[tuple[int, int, int]]) -> str:
+    """The words that no run holds beyond its first period."""
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return " ".join(word for place, word in enumerate(words) if place not in dropped)
+
+
+def naive_trie(conversations: Mapping[int, Sequence[tuple[str, str]]]) -> list[dict]:
+    """The nodes of the prefix trie, by inserting every conversation turn by turn."""
+    nodes = {}
+    for conv_id, turns in sorted(conversations.items()):
+        above = None
+        for depth, turn in enumerate([("", ""), *turns]):
+            new = {"conv_id": conv_id, "depth": depth, "above": above, "n_tokens": len(turn[1].encode()), "ends": []}
+            above = nodes.setdefault((id(above), turn), Counter(new))
+            above["n_convs"] += 1
+        above["ends"].append(conv_id)
+    for node in sorted(nodes.values(), key=lambda node: -node["depth"]):
+        above = node.pop("above")
+        node["parent_conv_id"] = above and above["conv_id"]
+        node["n_leaves"] += not node["n_children"]
+        node["saved_tokens"] += (node["n_convs"] - 1) * node["n_tokens"]
+        if above:
+            above.update(n_children=1, n_leaves=node["n_leaves"], saved_tokens=node["saved_tokens"])
+    return [{"n_children": 0, **node} for node in nodes.values()]
