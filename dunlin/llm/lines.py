@@ -1,9 +1,9 @@
 """Fuzzy line deduplication across a corpus, with DataFrame operations only.
 
-Equal normalised lines are merged first. Each of the rest is cut into one segment more than the edits that its length
-allows. An edit spoils at most one segment, so by the pigeonhole principle every similar line that is no longer holds
-one of the segments whole (Li, Deng, Wang and Feng, 2011). Only lines that meet in this way are compared, and each
-filter on the way to the comparison is a lower bound of the edit distance, so no similar pair is missed.
+Equal normalised lines are merged first. The rest are joined on the pigeonhole blocks of their SimHash, and linked where
+the edit distance confirms it. A fingerprint cannot promise to find every pair that is several edits apart, so a search
+by segments of words then takes up the lines that are still in different groups. Each filter on its way to a comparison
+is a lower bound of the edit distance, so no similar pair is missed.
 """
 
 import string
@@ -12,18 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.errors import InputError
-from dunlin.llm.linking import in_shared_buckets, linked_components, with_both_ends
+from dunlin.llm.line_prints import WORD_BITS, block_postings, fewest_edits, fingerprints
+from dunlin.llm.line_segments import CROWD, Tolerance, rare_word_postings, segment_postings
+from dunlin.llm.linking import connected_components, linked_components, with_both_ends
 from dunlin.llm.scratch import Scratch, stored
 from dunlin.llm.tables import attach, boxed_beside_text, row_key
 from dunlin.operators.frames import look_up, stack, summarise, with_sql
 
-# The search shuffles a row for every word. It goes through the hashes in this many passes, to need less disk at a time.
-PASSES = 3
-# A segment that more lines hold says little about them, so these lines meet by their rarest words instead.
-CROWD = 1024
-
-_SKETCH = tuple(f"sketch{part}" for part in range(4))
-_VERY_LONG = 1000
+# The edit distance costs a line's length times the edits that it allows for, so fewer edits are tried first.
+_BANDS = (8, 128, 2048)
 _IN_WORDS = r"\p{L}\p{M}\p{N}"
 # A gap between words, unless it is a plain space. Ruling out the commonest characters first makes the search fast.
 _ODD_GAP = f"[[^{string.ascii_lowercase} ]&&[^{_IN_WORDS}]][^{_IN_WORDS}]*"
@@ -38,13 +35,15 @@ def deduplicate_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     Adds ``n_lines`` and ``removed_lines``, the numbers from 0 of the lines that went. Lines without a word always stay,
     so a null or empty text is unchanged; a null text has no lines. Lines of any length are compared whole. Rows with
-    the same id and text are one document, and each gets its result.
+    the same id and text are one document, and each gets its result. Scripts that are written without spaces have a
+    whole clause as one word, so their lines are linked only where whole clauses agree. Words are compared by 20-bit
+    hashes, so one changed word in a million passes for unchanged.
     """
     if not 0 < similarity <= 1:
         raise InputError(f"similarity must be above 0 and at most 1, not {similarity}")
     with Scratch(docs.sparkSession) as scratch:
-        lines = scratch.keep(_distinct_lines(docs))
-        beaten = _beaten_by_similar_lines(lines, similarity, scratch)
+        lines, found = scratch.measure(_distinct_lines(docs), lines="count(*)")
+        beaten = _beaten_by_similar_lines(lines, found["lines"], Tolerance(similarity), scratch)
         firsts = stack(lines.select("first.key", "first.line_no"), beaten.selectExpr("key", "line_no AS beaten"))
         # A document's lines are scattered over all tasks, so there is nothing to gather ahead of the shuffle.
         kept = summarise(
@@ -54,7 +53,7 @@ def deduplicate_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """Every normalised ``line`` once, numbered as a ``node``, with its ``first`` occurrence."""
+    """Every normalised line once, as a numbered ``node`` with its hashed ``words`` and its ``first`` occurrence."""
     keyed = docs.select("doc_id", row_key().alias("key"), "text")
     found = keyed.select("doc_id", "key", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "raw"))
     spaced = found.withColumn("spaced", F.trim(F.regexp_replace(F.lower("raw"), _ODD_GAP, " ")))
@@ -63,126 +62,71 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
         "struct(doc_id IS NULL AS nameless, doc_id, key, line_no) AS place",
     )
     # Filtering after the numbering keeps the optimiser from normalising every line a second time for the filter.
-    return with_sql(
-        summarise(normalised, "line", first="min(place)"),
-        node="monotonically_increasing_id()",
-        n_words="octet_length(line) - octet_length(replace(line, ' ')) + 1",
-    ).where("line != ''")
+    numbered = with_sql(summarise(normalised, "line", first="min(place)"), node="monotonically_increasing_id()")
+    return numbered.where("line != ''").selectExpr(
+        "node",
+        "first",
+        "octet_length(line) - octet_length(replace(line, ' ')) + 1 AS n_words",
+        f"transform(split(line, ' '), word -> hash(word) & {2**WORD_BITS - 1}) AS words",
+    )
 
 
-def _beaten_by_similar_lines(lines: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
+def _beaten_by_similar_lines(lines: DataFrame, count: int, tolerance: Tolerance, scratch: Scratch) -> DataFrame:
     """The ``key`` and ``line_no`` of each first occurrence whose connected group has an earlier one."""
-    allowed = _allowed_edits("greatest(a.n_words, b.n_words)", similarity)
-    plausible = f"greatest({_fewest_edits('a', 'b')}, {_fewest_edits('b', 'a')}) <= {allowed}"
-    shared = scratch.keep(_candidates(lines, similarity, plausible, scratch))
-    involved = lines.join(shared.select("node").distinct().hint("shuffle_hash"), "node", "left_semi")
-    suspects = scratch.keep(involved.selectExpr("node", "first", "n_words", f"{_as_symbols('line')} AS symbols"))
+    allowed = tolerance.edits("greatest(a.n_words, b.n_words)")
+    plausible = f"{fewest_edits('a', 'b')} <= {allowed}"
+    prints = scratch.keep(fingerprints(lines))
+    sketches = prints.drop("blocks")
+    alike = with_both_ends(_block_pairs(block_postings(prints)), sketches, sketches).where(plausible)
+    alike = scratch.keep(alike.select("node", "other"))
+
+    mates, crowded = _sifted(segment_postings(lines, count, tolerance, scratch), sketches, plausible, scratch)
+    crowds = scratch.keep(crowded.select("crowd", "node").distinct())
+    involved = stack(alike.selectExpr("explode(array(node, other)) AS node"), mates, crowds).select("node").distinct()
+    suspects = lines.join(involved.hint("shuffle_hash"), "node", "left_semi")
+    suspects = scratch.keep(with_sql(suspects, symbols=_as_symbols("words")))
+    by_words = rare_word_postings(crowds.join(suspects, "node"), tolerance, scratch)
+    word_mates, word_crowds = _sifted(by_words, sketches, plausible, scratch)
+    postings = scratch.keep(stack(mates, word_mates, word_crowds.drop("crowd").join(sketches, "node")))
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        # Most similar lines differ by replaced words alone, which spares very long ones the table of edit distances.
-        alike = "zip_with(split(a.symbols, ''), split(b.symbols, ''), (x, y) -> x <=> y)"
-        only_replaced = f"a.n_words > {_VERY_LONG} AND size(array_remove({alike}, true)) <= {allowed}"
-        texts = suspects.drop("first")
-        return with_both_ends(pairs, texts, texts).where(
-            f"({only_replaced}) OR levenshtein(a.symbols, b.symbols, {allowed}) >= 0"
-        )
+        within = "levenshtein(a.symbols, b.symbols, {}) >= 0".format
+        tests = [*(f"({allowed} > {2 * band} AND {within(band)})" for band in _BANDS), within(allowed)]
+        texts = suspects.select("node", "n_words", "symbols")
+        return with_both_ends(pairs, texts, texts).where(" OR ".join(tests))
 
-    roots = linked_components(shared, plausible, confirm, scratch)
+    by_blocks = connected_components(confirm(alike), scratch)
+    roots = linked_components(postings, plausible, confirm, scratch, known=by_blocks)
     grouped = with_sql(suspects.join(roots, "node", "left"), root="coalesce(root, node)").select("root", "first")
     placed = look_up(grouped, summarise(grouped, "root", earliest="min(first)"), "root", how="inner")
     return placed.where("first != earliest").select("first.key", "first.line_no")
 
 
-def _candidates(lines: DataFrame, similarity: float, plausible: str, scratch: Scratch) -> DataFrame:
-    """Rows of ``bucket``, ``node`` and the line's sketch, such that any two similar lines share a bucket."""
-    met = stack(*(scratch.keep(_by_segments(lines, similarity, turn)) for turn in range(PASSES)))
-    crowds = scratch.keep(summarise(met, "bucket", size="count(*)").where(f"size > {CROWD}"))
-    crowded = scratch.keep(met.join(crowds, "bucket", "left_semi").select("node").distinct())
-    by_words = _by_rarest_words(lines.join(crowded, "node", "left_semi"), similarity, scratch)
-
-    # Near copies share many segments, and one of their equal buckets is enough.
-    groups = summarise(met.join(crowds, "bucket", "left_anti"), "bucket", nodes="sort_array(collect_list(node))")
-    small = groups.select("nodes").distinct().selectExpr("xxhash64(nodes) AS bucket", "explode(nodes) AS node")
-    sketches = scratch.keep(_sketches(lines))
-    members = scratch.keep(small.join(sketches, "node"))
-    is_mate = F.expr(f"a.bucket = b.bucket AND a.node != b.node AND {plausible}")
-    return stack(members.alias("a").join(members.alias("b"), is_mate, "left_semi"), by_words.join(sketches, "node"))
-
-
-def _by_segments(lines: DataFrame, similarity: float, turn: int) -> DataFrame:
-    """For each segment of this pass, a ``bucket`` of its owners and of the lines of a fitting length that hold it."""
-
-    def width(n_words: str) -> str:
-        return f"int({n_words} DIV ({_allowed_edits(n_words, similarity)} + 1))"
-
-    def runs(rows: DataFrame, starts: str) -> DataFrame:
-        placed = rows.selectExpr("*", f"explode({starts}) AS start")
-        hashed = placed.selectExpr("xxhash64(slice(words, start, width)) AS bucket", "node", "n_words")
-        return hashed.where(f"pmod(bucket, {PASSES}) = {turn}")
-
-    edits = _allowed_edits("n_words", similarity)
-    split = lines.selectExpr("node", "n_words", "split(line, ' ') AS words")
-    editable = with_sql(split.where(f"{edits} > 0"), width=width("n_words"))
-    owners = summarise(
-        runs(editable, f"sequence(1, {edits} * width + 1, width)").repartition("bucket"),
-        "bucket",
-        owner="min(node)",
-        last_owner="max(node)",
-        shortest=f"min(n_words - {edits})",
-        longest="max(n_words)",
-    )
-    # Insertions and deletions shift a segment, so it is looked for at every place, in each width that a partner has.
-    lengths = f"sequence(n_words, n_words + {_most_edits(similarity)})"
-    widths = f"transform({lengths}, n -> if({_allowed_edits('n', similarity)} > 0, {width('n')}, 0))"
-    sought = with_sql(split, width=f"explode_outer(array_distinct({widths}))").where("width BETWEEN 1 AND n_words")
-    found = runs(sought, "sequence(1, n_words - width + 1)").join(owners.hint("shuffle_hash"), "bucket")
-    fitting = found.where("(node != owner OR node != last_owner) AND n_words BETWEEN shortest AND longest")
-    return fitting.selectExpr("bucket", "explode(array(node, owner)) AS node").distinct()
+def _block_pairs(postings: DataFrame) -> DataFrame:
+    """Each ``node`` with the first ``other`` one of every block that it shares, so a crowd gives no more pairs."""
+    shared = summarise(postings, "bucket", other="min(node)", size="count(*)").where("size > 1")
+    return look_up(postings, shared, "bucket", how="inner").where("node != other").select("node", "other").distinct()
 
 
-def _by_rarest_words(lines: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
-    """Each line in the ``bucket`` of its rarest words, one more than the edits that may part it from a similar line.
+def _sifted(postings: DataFrame, sketches: DataFrame, plausible: str, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The sketched members of small buckets that have a plausible mate there, and the postings of crowded buckets.
 
-    Every word that the other line lacks takes an edit, so the rarest word that two similar lines share is among these.
+    The buckets of one passage mostly have the same first line, which names their ``crowd``.
     """
-    words = scratch.keep(lines.selectExpr("node", "n_words", "explode_outer(array_distinct(split(line, ' '))) AS word"))
-    counted = look_up(words, summarise(words, "word", uses="count(*)"), "word", how="inner")
-    ranked = summarise(counted, "node", "n_words", words="sort_array(collect_list(struct(uses, word)))")
-    rarest = ranked.selectExpr("node", f"inline(slice(words, 1, {_most_edits(similarity)} + 1))")
-    postings = scratch.keep(rarest.where("uses > 1").selectExpr("xxhash64(word) AS bucket", "node"))
-    return in_shared_buckets(postings, scratch).drop("length")
-
-
-def _sketches(lines: DataFrame) -> DataFrame:
-    """Each line's ``n_words``, and a few longs in which each of its words has set one bit."""
-    words = lines.selectExpr("node", "n_words", "explode_outer(split(line, ' ')) AS word")
-    hashed = with_sql(words, bit=f"pmod(hash(word), {64 * len(_SKETCH)})")
-    bits = {name: f"bit_or(if(bit DIV 64 = {part}, shiftleft(1L, bit % 64), 0L))" for part, name in enumerate(_SKETCH)}
-    return summarise(hashed, "node", "n_words", **bits)
-
-
-def _fewest_edits(source: str, target: str) -> str:
-    """A bit that only ``source`` has stands for a word that must go, and the length that it lacks must be inserted."""
-    lost = " + ".join(f"bit_count({source}.{name} & ~{target}.{name})" for name in _SKETCH)
-    return f"{lost} + greatest({target}.n_words - {source}.n_words, 0)"
-
-
-def _allowed_edits(longer: str, similarity: float) -> str:
-    return f"int({1 - similarity}D * {longer} + 1e-9)"
-
-
-def _most_edits(similarity: float) -> str:
-    """The edits allowed between a line of ``n_words`` and the longest line that can be similar to it."""
-    return f"int({(1 - similarity) / similarity}D * n_words + 1e-6)"
-
+    crowds = scratch.keep(summarise(postings, "bucket", crowd="min(node)", size="count(*)").where(f"size > {CROWD}"))
+    small = postings.join(crowds, "bucket", "left_anti")
+    groups = summarise(small, "bucket", nodes="sort_array(collect_list(node))").where("size(nodes) > 1")
+    # Near copies share many segments, and one of their equal buckets is enough.
+    listed = groups.select("nodes").distinct().selectExpr("xxhash64(nodes) AS bucket", "explode(nodes) AS node")
+    members = listed.join(sketches, "node")
+    is_mate = F.expr(f"a.bucket = b.bucket AND a.node != b.node AND {plausible}")
+    mates = scratch.keep(members.alias("a").join(members.alias("b"), is_mate, "left_semi"))
+    return mates, postings.join(crowds.drop("size"), "bucket")
 
-def _as_symbols(line: str) -> str:
-    """The line with one character for each word, so that ``levenshtein`` counts edits of words.
 
-    The character is a 20-bit hash of the word, so one changed word in a million passes for unchanged.
-    """
-    code_point = "lpad(hex(65536 + (xxhash64(word) & 1048575)), 8, '0')"
-    return f"decode(unhex(array_join(transform(split({line}, ' '), word -> {code_point}), '')), 'UTF-32')"
+def _as_symbols(words: str) -> str:
+    """A text with one character for each word, so that ``levenshtein`` counts edits of words."""
+    return f"decode(unhex(array_join(transform({words}, word -> lpad(hex(65536 + word), 8, '0')), '')), 'UTF-32')"
 
 
 def _with_only(docs: DataFrame, kept: DataFrame) -> DataFrame:

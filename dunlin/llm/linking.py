@@ -34,7 +34,12 @@ def in_shared_buckets(postings: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def linked_components(
-    postings: DataFrame, plausible: str, confirm: Step, scratch: Scratch, link_crowds: Step | None = None
+    postings: DataFrame,
+    plausible: str,
+    confirm: Step,
+    scratch: Scratch,
+    link_crowds: Step | None = None,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Each linked ``node`` with the smallest node of its component as ``root``; the roots themselves are left out.
 
@@ -44,10 +49,14 @@ def linked_components(
 
     ``link_crowds`` may take over the large buckets that are still open at the end. It gets their members by ``crowd``,
     and gives the links (``root``, ``other_root``) that involve a member who is not ``settled``.
+
+    ``known`` may hold the components of links found earlier, in the form of the result, which then includes them.
     """
     members = with_sql(postings, root="node")
     fields = [name for name in members.columns if name != "bucket"]
     roots, open_pairs = members.select("node", "root").limit(0), []
+    if known is not None:
+        roots, members = known, _relabelled(members, known)
     few_pairs = FEW_PAIRS_IN_BULK if link_crowds else FEW_PAIRS
     for turn in count():
         members, left = scratch.measure(

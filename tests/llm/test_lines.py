@@ -7,7 +7,10 @@ import numpy as np
 import pytest
 import regex
 
-from dunlin.llm.lines import CROWD, deduplicate_lines
+from dunlin.llm.line_prints import BLOCK_BITS, BLOCKS, WORD_BITS, fingerprints
+from dunlin.llm.line_segments import CROWD
+from dunlin.llm.lines import deduplicate_lines
+from dunlin.operators.frames import small_table
 from tests.llm.support import documents, edited, naive_components, prose
 
 LONG = prose(1, 400)
@@ -27,6 +30,7 @@ ROWS = [
     (None, "twice\nnameless"),
     (10, prose(3, 40_000)),
     (11, edited(prose(3, 40_000), 39_999)),
+    (12, f"inserted {prose(3, 40_000)}"),
     *((100 + n, f"{edited(prose(4, 120), n)}\n{prose(100 + n, 8)}\nAll rights reserved") for n in range(60)),
 ]
 
@@ -35,19 +39,22 @@ def words_of(line):
     return tuple(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
 
 
-def edit_distance(first, second):
-    if len(first) > 10_000:
-        return sum(one != other for one, other in zip(first, second, strict=True))
-    row = steps = np.arange(len(second) + 1)
-    for word in first:
-        row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (np.array(second) != word)))
-        row = np.minimum.accumulate(row - steps) + steps
-    return row[-1]
+def is_within(first, second, edits):
+    """Whether that many edits turn one into the other, by how far each diagonal of their table reaches with each edit."""
+    reach = {0: -1}
+    for _ in range(edits + 1):
+        steps = [(shift + turn, row + (turn < 1)) for shift, row in reach.items() for turn in (-1, 0, 1) if row >= 0 or not turn]
+        for shift, row in steps:
+            if 0 <= row + shift <= len(second) and row <= len(first):
+                while row < min(len(first), len(second) - shift) and first[row] == second[row + shift]:
+                    row += 1
+                reach[shift] = max(reach.get(shift, 0), row)
+    return reach.get(len(second) - len(first)) == len(first)
 
 
 def are_similar(first, second, percent=80):
     allowed = (100 - percent) * max(len(first), len(second)) // 100
-    return abs(len(first) - len(second)) <= allowed and edit_distance(first, second) <= allowed
+    return abs(len(first) - len(second)) <= allowed and is_within(first, second, allowed)
 
 
 def removed_among(spark, lines, **options):
@@ -104,6 +111,19 @@ def test_similar_lines_are_found_when_all_they_share_whole_is_a_common_passage(s
     assert removed_among(spark, lines + copies) == set(range(len(lines), len(lines) + 40))
 
 
+def test_every_bit_of_a_fingerprint_is_the_majority_of_its_voters(spark):
+    chance = random.Random(0)
+    lines = [(size, size, chance.choices(range(2**WORD_BITS), k=size)) for size in (1, 8, 21, 300, 250_000)]
+    table = small_table(spark, lines, "node bigint, n_words int, words array<int>")
+    ballots = table.selectExpr("node", "transform(words, word -> xxhash64(word)) AS ballots").toArrow().to_pydict()
+    expected = {}
+    for (node, _, words), own in zip(lines, ballots["ballots"]):
+        cast = [{ballot for word, ballot in zip(words, own) if word % BLOCKS == block} for block in range(BLOCKS)]
+        bits = (np.array(list(voters), np.int64)[:, None] >> np.arange(BLOCK_BITS) & 1 for voters in cast)
+        expected[node] = [(votes.mean(0) > 0.5) @ 2 ** np.arange(BLOCK_BITS) if len(votes) > 2 else None for votes in bits]
+    assert dict(fingerprints(table).select("node", "blocks").collect()) == expected
+
+
 def test_one_occurrence_of_each_connected_group_stays(spark):
     distinct = {words for _, text in ROWS for words in map(words_of, (text or "").split("\n")) if words}
     group_of, seen, expected = naive_components(sorted(distinct), are_similar), set(), {}
