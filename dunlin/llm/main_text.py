@@ -2,12 +2,13 @@
 
 Page furniture that says what it is goes first. Each remaining paragraph earns points for its length and its commas and
 passes them up to its ancestors, whose totals are discounted by their share of link text. The best container is kept
-together with those of its siblings that look like more of the same.
+together with those of its siblings that look like more of the same. A name that only hints at furniture is a penalty
+on the score, so an article inside a misleading wrapper still wins.
 """
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -33,30 +34,36 @@ _FURNITURE_WORDS = frozenset(
     "newsletter notice pager pagination popup promo recommended related share sharing side sidebar signup social "
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
-_COMMENT_WORDS = frozenset("comment commentlist comments discussion disqus replies reply respond responses".split())
+_COMMENT_WORDS = frozenset("comment commentlist comments disqus respond".split())
 _STORY_WORDS = frozenset("article entry post story".split())
 _ARTICLE_WORDS = _STORY_WORDS | frozenset("body content main text".split())
+# Words that announce reader comments only over what looks like a thread, since articles have such sections too.
+_THREAD_WORDS = frozenset("discussion replies reply responses".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names such as "with-sidebar" or "category-social" describe an element without saying what it is.
 _MODIFIER = re.compile(r"(?:has|with|no|tag|category)[-_]|comments-(?:open|closed)")
 # A heading under which the rest of its container is what readers wrote.
 _COMMENTS_HEADING = re.compile(
-    r"\d* ?(?:(?:reader|user)s? )?(?:comments?|replies|responses|kommentare|commentaires|comentarios)[ (\d):]*"
-    r"|leave a (?:comment|reply)",
+    r"\d* ?(?:(?:reader|user)s? )?(?:comments?|kommentare|commentaires|comentarios)[ (\d):]*"
+    r"|\d+ (?:replies|responses)|(?:replies|responses) \(\d+\)|leave a (?:comment|reply)",
     re.IGNORECASE,
 )
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _COMMAS = ",，、،"
+_INLINE_TAGS = frozenset("a abbr b cite code em font i kbd mark q s small span strong sub sup time u var".split())
 _PARAGRAPH_TAGS = HEADINGS | frozenset("address caption dd dt figcaption li p pre summary".split())
 # Lists, tables and quotations are parts of an article, so their points go to the element around them undiminished.
 _PART_TAGS = frozenset("blockquote dl figure ol table tbody tfoot thead tr ul".split())
+_CONTAINER_TAGS = BLOCK_TAGS - _PARAGRAPH_TAGS - _PART_TAGS
 # The share of a paragraph's points that reaches its container and the containers around that.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_BONUS = {"tag": 25, "name": 10}
 _SIBLING_SHARE = 0.2
 _MOSTLY_LINKS = 0.5
-_SURELY_AN_ARTICLE = 600
+# What is left of a score inside doubtful furniture, and the score of one plain sentence, which that must exceed.
+_FURNITURE_SHARE = 0.1
+_ONE_SENTENCE = 2
 _SHORT_PARAGRAPH = 80
 
 
@@ -81,30 +88,24 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page."""
     elements = parse_page(html)
-    if text := _article(elements, _furniture(elements, _looks_like_furniture)):
-        return text
-    # A misleading name, such as "left-of-sidebar", may have hidden the whole page. Real furniture is short.
-    hidden = _article(elements, _furniture(elements, lambda element: False))
-    return hidden if len(hidden) >= _SURELY_AN_ARTICLE else ""
-
-
-def _article(elements: list[Element], left_out: set[Element]) -> str:
-    blocks = _blocks(elements[0], left_out)
-    if not blocks:
-        return ""
-    page = _Scores(elements, blocks)
+    suspects = set(filter(_looks_like_furniture, elements))
+    page = _Scores(elements, _blocks(elements[0], _furniture(elements, suspects)))
+    if doubtful := set(filter(_may_be_a_wrapper, suspects)):
+        hidden, score = _Scores(elements, _blocks(elements[0], _furniture(elements, suspects - doubtful))).best()
+        if score > _ONE_SENTENCE and _FURNITURE_SHARE * score > page.best()[1]:
+            page = _Scores(elements, _blocks(elements[0], _furniture(elements, suspects - set(_lineage(hidden)))))
     chosen = page.article()
     for element in elements:
         if element.parent in chosen and not page.is_link_list(element):
             chosen.add(element)
-    return "\n\n".join(block.text for block in blocks if block.owner in chosen)
+    return "\n\n".join(block.text for block in page.blocks if block.owner in chosen)
 
 
 class _Scores:
     """How much text, link text and how many points each element of a page holds."""
 
     def __init__(self, elements: list[Element], blocks: list[_Block]):
-        self._elements = elements
+        self._elements, self.blocks = elements, blocks
         self._chars, self._link_chars, self._points, self._own_points = Counter(), Counter(), Counter(), Counter()
         for block in blocks:
             self._chars[block.owner] += len(block.text)
@@ -117,9 +118,15 @@ class _Scores:
             self._chars[element.parent] += self._chars[element]
             self._link_chars[element.parent] += self._link_chars[element]
 
+    def best(self) -> tuple[Element, float]:
+        """The container with the highest score, and that score. Without any text it is the page."""
+        scored = (element for element in self._elements if element in self._points)
+        best = max(scored, key=self._score, default=self._elements[0])
+        return best, self._score(best)
+
     def article(self) -> set[Element]:
         """The best container, or the marked article around it, and the siblings that belong with it."""
-        best = max((element for element in self._elements if element in self._points), key=self._score)
+        best, _ = self.best()
         if self._link_density(best) > _MOSTLY_LINKS and not _article_bonus(best):
             return {child for child in _child_elements(best) if self._is_prose(child)}
         if marked := next((element for element in _containers(best) if element.tag == "article"), None):
@@ -164,11 +171,11 @@ class _Scores:
         return self._link_chars[element] / max(self._chars[element], 1)
 
 
-def _furniture(elements: list[Element], is_suspect: Callable[[Element], bool]) -> set[Element]:
+def _furniture(elements: list[Element], suspects: set[Element]) -> set[Element]:
     """The elements to leave out with all that they hold."""
     around_article, left_out = set(), set()
     for element in reversed(elements):
-        if _is_never_article(element) or (is_suspect(element) and element not in around_article):
+        if _is_never_article(element) or (element in suspects and element not in around_article):
             left_out.add(element)
         elif element in around_article or _marks_article(element):
             around_article.add(element.parent)
@@ -176,12 +183,29 @@ def _furniture(elements: list[Element], is_suspect: Callable[[Element], bool]) -
         if element in left_out and _is_title_box(element):
             left_out.remove(element)
             left_out.update(child for child in _child_elements(element) if child.tag not in HEADINGS)
-        elif element.tag in HEADINGS and element not in left_out and _COMMENTS_HEADING.fullmatch(_own_text(element)):
-            siblings = _child_elements(element.parent)
-            left_out.update(siblings[siblings.index(element) :])
+        elif element.tag in HEADINGS and element not in left_out:
+            left_out.update(_comments_under(element))
     return left_out
 
 
+def _comments_under(heading: Element) -> list[Element]:
+    """The heading and the rest of its container, if that is what readers wrote."""
+    title = _own_text(heading)
+    if not (is_certain := _COMMENTS_HEADING.fullmatch(title)) and title.lower() not in _THREAD_WORDS:
+        return []
+    siblings = _child_elements(heading.parent)
+    rest = siblings[siblings.index(heading) :]
+    return rest if is_certain or _is_thread(rest) else []
+
+
+def _is_thread(parts: list[Element]) -> bool:
+    """Whether these are boxes of one kind, or hold such boxes, with no paragraph of their own as prose would have."""
+    while len(boxes := [part for part in parts if part.tag in BLOCK_TAGS - HEADINGS]) == 1 and boxes[0].tag != "p":
+        parts = _child_elements(boxes[0])
+    posts = [box for box in boxes if box.tag in ("article", "div") or box.tag == "li" and box.attributes.get("class")]
+    return all(box.tag != "p" for box in boxes) and (len(posts) > 1 or any(box.tag == "form" for box in boxes))
+
+
 def _is_never_article(element: Element) -> bool:
     attributes = element.attributes
     return bool(
@@ -191,15 +215,20 @@ def _is_never_article(element: Element) -> bool:
         or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or _INVISIBLE_STYLE.search(attributes.get("style") or "")
-        or _name_words(element) & _COMMENT_WORDS
+        or (names := _name_words(element)) & _COMMENT_WORDS
+        or (names & _THREAD_WORDS and _is_thread(_child_elements(element)))
     )
 
 
 def _looks_like_furniture(element: Element) -> bool:
-    """A form, or a box named like furniture, may also be a wrapper around the whole page."""
     return element.tag == "form" or bool(_name_words(element) & _FURNITURE_WORDS)
 
 
+def _may_be_a_wrapper(suspect: Element) -> bool:
+    """A form, or a box with a name such as "left-of-sidebar", may also be a wrapper around the whole page."""
+    return suspect.tag == "form" or not _name_words(suspect) <= _FURNITURE_WORDS
+
+
 def _marks_article(element: Element) -> bool:
     """Whether the element is the page's main part, or holds its title beside paragraphs. Teasers do neither."""
     children = {child.tag for child in _child_elements(element)}
@@ -247,14 +276,17 @@ def _in_page_order(page: Element, left_out: set[Element]) -> Iterator[tuple[Elem
             pending += [(node, *inside, False), *((child, *inside, True) for child in reversed(node.children))]
 
 
-def _containers(element: Element | None) -> Iterator[Element]:
-    """The element and its ancestors, as far as they can hold an article."""
+def _lineage(element: Element | None) -> Iterator[Element]:
     while element is not None:
-        if element.tag in BLOCK_TAGS and element.tag not in _PARAGRAPH_TAGS and element.tag not in _PART_TAGS:
-            yield element
+        yield element
         element = element.parent
 
 
+def _containers(element: Element) -> Iterator[Element]:
+    """The element and its ancestors, as far as they can hold an article."""
+    return (each for each in _lineage(element) if each.tag in _CONTAINER_TAGS)
+
+
 def _child_elements(element: Element) -> list[Element]:
     return [child for child in element.children if isinstance(child, Element)]
 
@@ -266,7 +298,8 @@ def _article_bonus(element: Element) -> int:
 
 
 def _name_words(element: Element) -> set[str]:
-    """The words of the classes and the id. A heading's id is made from its text, and says nothing about its role."""
-    sources = ("class",) if element.tag in HEADINGS else ("class", "id", "itemprop")
-    names = (name for source in sources for name in (element.attributes.get(source) or "").split())
+    """The words of the classes and the id. Those of a heading or within a line are about looks, not about a role."""
+    if element.tag in HEADINGS or element.tag in _INLINE_TAGS or not element.attributes:
+        return set()
+    names = (name for source in ("class", "id", "itemprop") for name in (element.attributes.get(source) or "").split())
     return {word.lower() for name in names if not _MODIFIER.match(name) for word in _NAME_WORD.findall(name)}

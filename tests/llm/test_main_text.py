@@ -1,6 +1,7 @@
 """The article comes out of differently built pages, and nothing else does. The pages are made up for the tests."""
 
 import html
+import random
 import re
 
 import pytest
@@ -15,6 +16,7 @@ ARTICLE = f"<h1>The title</h1><p>{FIRST}</p><p>{SECOND}</p><p>Short.</p>"
 EXPECTED = f"The title\n\n{FIRST}\n\n{SECOND}\n\nShort."
 LINKS = "".join(f'<li><a href="/{number}">{prose(number, 6)}</a></li>' for number in range(12))
 CHATTER = "".join(f"<p>{prose(50 + number, 40)}, really, truly.</p>" for number in range(9))
+POSTS = f"<div><b>A reader</b><p>{THIRD}</p></div>" * 3
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><main><article>{ARTICLE}</article>"
@@ -35,6 +37,9 @@ LAYOUTS = {
     "misnamed": f'<div class="left-of-sidebar">{ARTICLE}</div><div class="sidebar"><ul>{LINKS}</ul></div>',
     "thread": f'<div class="x1">{ARTICLE}</div><h2>Opinions</h2><div class="x2">{f"<div>{THIRD}</div>" * 4}</div>',
     "teasers": f'<div class="sidebar"><div class="post">{CHATTER}</div></div><article>{ARTICLE}</article>',
+    "short form": f'<form><p>Sign in</p></form><div>{ARTICLE}</div><div class="ad-slot"><p>{THIRD}</p></div>',
+    "named thread": f'<article>{ARTICLE}<div id="discussion"><h2>Talk</h2>{POSTS}</div></article>',
+    "headed thread": f"<article>{ARTICLE}<h2>Responses</h2><div>{POSTS}</div></article>",
     "line breaks": f"<div>The title<br><br>{FIRST}<br>\n<br/>{SECOND}<br><br>Short.</div><div>{LINKS}</div>",
     "unclosed": f"<head><title>Tab</title><div><h1>The title<p><b>{FIRST}<br><p>{SECOND}</b></span><p>Short.",
 }
@@ -57,6 +62,7 @@ def test_the_article_of_each_layout(layout):
         ("no markup, 1 < 2", "no markup, 1 < 2"),
         ("<![if odd]><![x[y]]><p>text</p></div></p>", "text"),
         ("<nav>only a menu</nav>", ""),
+        (f'<div class="cookie-notice">{CHATTER}</div><form><p>Sign in</p></form>', ""),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<article><p>same</p></article><article><p>size</p></article>", "same"),
     ],
@@ -66,6 +72,60 @@ def test_small_and_broken_pages(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<article>{ARTICLE}<section id="discussion"><h2>Discussion</h2><p>{THIRD}</p></section></article>',
+        f"<article>{ARTICLE}<h2>Responses</h2><p>{THIRD}</p><h2>Outlook</h2><p>Fine.</p></article>",
+        f'<div>{ARTICLE}<p>It closed at <span class="share-price">41 dollars</span> on Monday.</p></div>',
+        f'<div>{ARTICLE}<h2 class="section-header">Later</h2><pre><span class="comment"># why</span></pre></div>',
+        f"<form><p>{FIRST}</p></form>",
+    ],
+    ids=range(5),
+)
+def test_names_alone_take_nothing_out_of_an_article(page):
+    blocks = re.split(r"<[^>]*>", re.sub(r"</?span[^>]*>", "", page))
+    assert main_text(page) == "\n\n".join(filter(None, blocks))
+
+
+@pytest.mark.parametrize("count", [5, 6, 20])
+@pytest.mark.parametrize("name", ["left-of-sidebar", "content-sidebar-wrap"])
+def test_an_article_of_any_length_beats_the_name_of_its_wrapper(name, count):
+    texts = [f"{prose(seed, 15)}." for seed in range(count)]
+    inside = f'<div><p>{"<p>".join(texts)}</div><div class="sidebar">{CHATTER}</div>'
+    assert main_text(f'<div class="{name}">{inside}</div><div>Powered by Foo</div>') == "\n\n".join(texts)
+
+
+def test_the_container_that_a_plain_recursion_scores_highest_is_kept():
+    chance = random.Random(0)
+
+    def box(depth):
+        """A random ``div``: its markup, and the text, link text and depth of each paragraph inside."""
+        markup, inside = "", []
+        for _ in range(chance.randint(1, 4)):
+            if depth and chance.random() < 0.6:
+                inner_markup, inner = box(depth - 1)
+                markup += inner_markup
+                inside += [(text, link, level + 1) for text, link, level in inner]
+            else:
+                clauses = ", ".join(prose(chance.random(), 12) for _ in range(chance.randint(1, 5)))
+                link = prose(chance.random(), chance.randint(1, 5))
+                markup += f'<p>{clauses} <a href="/">{link}</a></p>'
+                inside.append((f"{clauses} {link}", link, 0))
+        boxes.append(inside)
+        return f"<div>{markup}</div>", inside
+
+    def score(inside):
+        shares = (1, 1 / 2, 1 / 6, 1 / 9)
+        points = sum((1 + text.count(",") + min(len(text) / 100, 3)) * shares[level] for text, _, level in inside)
+        return points * (1 - sum(len(link) for _, link, _ in inside) / sum(len(text) for text, _, _ in inside))
+
+    for _ in range(200):
+        boxes = []
+        kept = main_text(box(3)[0])
+        assert "\n\n".join(text for text, _, _ in max(boxes, key=score)) in kept
+
+
 def test_null_repeated_and_long_pages(spark):
     long_text = [prose(number, 50) for number in range(5000)]
     rows = [(1, "old", None), (2, "old", ""), *[(None, "old", "<p>é🙂</p>")] * 2, (3, "old", "<p>".join(long_text))]
