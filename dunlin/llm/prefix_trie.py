@@ -29,7 +29,7 @@ _ID_BYTES = 16
 # A pass bursts several levels at once, four times as many as the pass before, so a long shared prefix takes few passes.
 _FIRST_LEVELS, _MOST_LEVELS = 2, 512
 _NODES_AT_ONCE = 8192
-_NODE = ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "n_tokens", "saved_tokens", "ending")
+_NODE = "conv_id depth parent_conv_id n_convs n_children n_leaves n_tokens saved_tokens ending".split()
 _SWEPT = f"{' bigint, '.join(_NODE)} bigint, heads array<binary>, head_tokens array<bigint>"
 
 

@@ -143,7 +143,7 @@ def _joined_trees(symbols: np.ndarray, bounds: list[int]) -> tuple[np.ndarray, n
 
 
 def _euler_tour(parents: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The steps at which a walk through the forest enters and leaves each node, taking siblings in order of ``keys``."""
+    """The steps at which a walk through the forest enters and leaves each node, taking siblings by their ``keys``."""
     jumps = list(_doubling_jumps(parents))
     steps_inside = np.full(len(parents), 2)
     for nodes, ancestors in jumps:

@@ -92,7 +92,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
         half = training.sample // 2
         drawn = F.broadcast(stack(*(at_most(marks.where(f"toxic = {label}"), half) for label in (0, 1))))
         term_lists = text_function(lambda texts: _listed(*hashed_terms(texts), len(texts)), "array<bigint>")
-        labelled = docs.select("doc_id", "text").join(drawn, "doc_id").select("toxic", term_lists("text").alias("terms"))
+        texts = docs.select("doc_id", "text").join(drawn, "doc_id")
+        labelled = texts.select("toxic", term_lists("text").alias("terms"))
         examples, sizes = scratch.measure(labelled.distinct(), **totals)
         if not all(sizes.values()):
             bias = math.log((sizes["toxic"] + 1) / (sizes["clean"] + 1))
