@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 
 from dunlin.operators.frames import summarise, with_sql
 
-# Words are numbers of this many bits, so a line has at most two to this power distinct ones.
+# A word is its hash of this many bits, under two more that make long words the small numbers.
 WORD_BITS = 20
 BLOCKS = 3
 BLOCK_BITS = 32
 SKETCH = tuple(f"sketch{part}" for part in range(4))
+REPEATS = tuple(f"repeats{digit}" for digit in range(4))
 
 # Unrelated lines often agree on a block with fewer voters.
 _FEWEST_VOTERS = 3
@@ -21,6 +22,13 @@ _FEWEST_VOTERS = 3
 _LANE_BITS = WORD_BITS + 1
 
 
+def numbered_words(line: str) -> str:
+    """SQL for the ``words`` of a line in which single spaces part them."""
+    shortness = "greatest(least(5 - shiftright(octet_length(word), 1), 3), 0)"
+    number = f"shiftleft({shortness}, {WORD_BITS}) | (hash(word) & {2**WORD_BITS - 1})"
+    return f"transform(split({line}, ' '), word -> {number})"
+
+
 def fingerprints(lines: DataFrame) -> DataFrame:
     """Per ``node`` its ``n_words``, its ``SKETCH``, and its SimHash as ``blocks``; one with too few voters is null."""
     words = lines.selectExpr("node", "n_words", "explode_outer(array_distinct(words)) AS word")
@@ -28,7 +36,8 @@ def fingerprints(lines: DataFrame) -> DataFrame:
         words, ballot="xxhash64(word)", lane=f"word % {BLOCKS} * {_LANE_BITS}", mark=f"word % {64 * len(SKETCH)}"
     )
     votes = {f"votes{bit}": f"sum(shiftleft(shiftright(ballot, {bit}) & 1, lane))" for bit in range(BLOCK_BITS)}
-    marks = {name: f"bit_or(if(mark DIV 64 = {part}, shiftleft(1L, mark % 64), 0L))" for part, name in enumerate(SKETCH)}
+    marked = "bit_or(if(mark DIV 64 = {}, shiftleft(1L, mark % 64), 0L))".format
+    marks = {name: marked(part) for part, name in enumerate(SKETCH)}
     counted = summarise(hashed, "node", "n_words", voters="sum(shiftleft(1L, lane))", **votes, **marks)
 
     def block(number: int) -> str:
@@ -57,3 +66,26 @@ def fewest_edits(first: str, second: str) -> str:
         return f"{lost} + greatest({target}.n_words - {source}.n_words, 0)"
 
     return f"greatest({one_way(first, second)}, {one_way(second, first)})"
+
+
+def repeats(lines: DataFrame) -> DataFrame:
+    """For each ``node`` that mostly repeats its words, how many 64ths of them fall in each of 64 bins, as ``REPEATS``.
+
+    Each of the four longs holds one binary digit for all the bins. A sketch alone says little about such a line.
+    """
+    repetitive = lines.where("2 * size(array_distinct(words)) < n_words")
+    words = with_sql(repetitive.selectExpr("node", "n_words", "explode(words) AS word"), bin="word % 64")
+    bins = summarise(words, "node", "n_words", "bin", n="least(64 * count(*) DIV n_words, 15)")
+    digits = {name: f"bit_or(shiftleft(shiftright(n, {digit}) & 1, bin))" for digit, name in enumerate(REPEATS)}
+    return summarise(bins, "node", **digits)
+
+
+def fewest_edits_of_repeats(first: str, second: str) -> str:
+    """As ``fewest_edits``, from ``REPEATS``: every word in a bin that the other line leaves empty must go."""
+
+    def one_way(source: str, target: str) -> str:
+        empty = f"~({' | '.join(f'{target}.{name}' for name in SKETCH)})"
+        lost = " + ".join(f"{2**digit}L * bit_count({source}.{name} & {empty})" for digit, name in enumerate(REPEATS))
+        return f"({lost}) * {source}.n_words DIV 64"
+
+    return f"greatest({one_way(first, second)}, {one_way(second, first)})"

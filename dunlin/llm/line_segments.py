@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.llm.scratch import Scratch
-from dunlin.operators.frames import look_up, parallelism, stack, summarise, with_sql
+from dunlin.operators.frames import parallelism, stack, summarise, with_sql
 
 FULL_WIDTH = 5
 # The search shuffles a row for every word. It goes through the segments in this many passes, to need less disk at once.
 PASSES = 4
-# A segment that more lines hold says little about them, so these lines meet by their rarest words instead.
-CROWD = 256
+# A segment that more lines hold says little about them, so these lines meet by their other words instead.
+CROWD = 64
 
 # A sample finds the segments that would overload a task. It decides only by which way their lines reach the bucket.
 _SAMPLED_LINES_PER_TASK = 100
@@ -65,7 +65,8 @@ class Tolerance:
         layouts = [[self._narrow(count, lack) for lack in range(width + 1)] for count in range(1, width + 1)]
         chosen = f"[least({segments}, {width}) - 1][greatest({segments} * {width} - n_words, 0)]"
         narrow = _literal([[[place.code() for place in layout] for layout in row] for row in layouts], 3) + chosen
-        leading = _literal([[sum(place.width for place in layout[::2]) for layout in row] for row in layouts], 2) + chosen
+        at_start = [[sum(place.width for place in layout[::2]) for layout in row] for row in layouts]
+        leading = _literal(at_start, 2) + chosen
         return f"concat({narrow}, {self._full(f'{leading} + 1', f'{segments} - size({narrow})', width)})"
 
     def sought_places(self) -> str:
@@ -83,7 +84,7 @@ class Tolerance:
         return int(1 / max(1 - self.similarity, 1 / FULL_WIDTH) + 1e-9)
 
     def _narrow(self, segments: int, lacking: int) -> list[_Place]:
-        """The narrow segments of a line ``lacking`` words for full ones, alternately from its start and from its end."""
+        """The narrow segments of a line ``lacking`` words for full ones, in turns from its start and its end."""
         widths = [self._width - len(range(rank, lacking, segments)) for rank in range(min(segments, lacking))]
         return [
             _Place(-sum(widths[1 : rank + 1 : 2]) if rank % 2 else 1 + sum(widths[:rank:2]), width, rank + 1)
@@ -115,19 +116,15 @@ def segment_postings(lines: DataFrame, count: int, tolerance: Tolerance, scratch
     return stack(*passes)
 
 
-def rare_word_postings(members: DataFrame, tolerance: Tolerance, scratch: Scratch) -> DataFrame:
-    """Each line of a ``crowd`` in the buckets of its words that are rarest there, one more than its edits can be.
+def telling_words(members: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Each line of a ``crowd`` once for the ``bucket`` of each of its first words, one more than its edits can be.
 
-    Every word that the other line lacks takes an edit, so the rarest word that two similar lines share is among these.
+    Every word that the other line lacks takes an edit, so in any one order, the first word that two similar lines share
+    is among these. Words of the crowd's ``usual`` line come last and long words first, so few lines share a bucket.
     """
-    words = members.selectExpr("node", "crowd", "n_words", "explode_outer(array_distinct(words)) AS word")
-    words = scratch.keep(words.selectExpr("node", "crowd", "n_words", "xxhash64(crowd, word) AS bucket"))
-    counted = look_up(words, summarise(words, "bucket", uses="count(*)"), "bucket", how="inner")
-    ranked = summarise(
-        counted.repartition("node", "crowd"), "node", "crowd", "n_words", own="collect_list(struct(uses, bucket))"
-    )
-    rarest = ranked.selectExpr("node", f"inline(slice(sort_array(own), 1, {tolerance.most_edits()} + 1))")
-    return scratch.keep(rarest.where("uses > 1").select("bucket", "node"))
+    ordered = "concat(sort_array(array_except(words, usual)), sort_array(array_intersect(words, usual)))"
+    posted = with_sql(members, word=f"explode_outer(slice({ordered}, 1, {tolerance.most_edits()} + 1))")
+    return with_sql(posted, bucket="xxhash64(crowd, word)")
 
 
 def _hot_segments(lines: DataFrame, count: int, tolerance: Tolerance) -> DataFrame:

@@ -12,8 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.errors import InputError
-from dunlin.llm.line_prints import WORD_BITS, block_postings, fewest_edits, fingerprints
-from dunlin.llm.line_segments import CROWD, Tolerance, rare_word_postings, segment_postings
+from dunlin.llm.line_prints import (
+    REPEATS,
+    WORD_BITS,
+    block_postings,
+    fewest_edits,
+    fewest_edits_of_repeats,
+    fingerprints,
+    numbered_words,
+    repeats,
+)
+from dunlin.llm.line_segments import CROWD, Tolerance, segment_postings, telling_words
 from dunlin.llm.linking import connected_components, linked_components, with_both_ends
 from dunlin.llm.scratch import Scratch, stored
 from dunlin.llm.tables import attach, boxed_beside_text, row_key
@@ -67,7 +76,7 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
         "node",
         "first",
         "octet_length(line) - octet_length(replace(line, ' ')) + 1 AS n_words",
-        f"transform(split(line, ' '), word -> hash(word) & {2**WORD_BITS - 1}) AS words",
+        f"{numbered_words('line')} AS words",
     )
 
 
@@ -80,22 +89,22 @@ def _beaten_by_similar_lines(lines: DataFrame, count: int, tolerance: Tolerance,
     alike = with_both_ends(_block_pairs(block_postings(prints)), sketches, sketches).where(plausible)
     alike = scratch.keep(alike.select("node", "other"))
 
-    mates, crowded = _sifted(segment_postings(lines, count, tolerance, scratch), sketches, plausible, scratch)
-    crowds = scratch.keep(crowded.select("crowd", "node").distinct())
-    involved = stack(alike.selectExpr("explode(array(node, other)) AS node"), mates, crowds).select("node").distinct()
-    suspects = lines.join(involved.hint("shuffle_hash"), "node", "left_semi")
-    suspects = scratch.keep(with_sql(suspects, symbols=_as_symbols("words")))
-    by_words = rare_word_postings(crowds.join(suspects, "node"), tolerance, scratch)
-    word_mates, word_crowds = _sifted(by_words, sketches, plausible, scratch)
-    postings = scratch.keep(stack(mates, word_mates, word_crowds.drop("crowd").join(sketches, "node")))
+    in_small_buckets, crowds = _parted(segment_postings(lines, count, tolerance, scratch), scratch)
+    mates = scratch.keep(_with_a_mate(_distinct_buckets(in_small_buckets).join(sketches, "node"), plausible))
+    paired = alike.selectExpr("explode(array(node, other)) AS node")
+    suspects = scratch.keep(_named_in(lines, paired, mates, crowds))
+    postings = stack(mates, _within_crowds(crowds, suspects, sketches, tolerance, plausible, scratch))
+    postings = scratch.keep(postings.join(repeats(suspects), "node", "left").fillna(0, list(REPEATS)))
+    compared = _named_in(suspects, paired, postings)
+    texts = scratch.keep(compared.selectExpr("node", "n_words", f"{_as_symbols('words')} AS symbols"))
 
     def confirm(pairs: DataFrame) -> DataFrame:
         within = "levenshtein(a.symbols, b.symbols, {}) >= 0".format
         tests = [*(f"({allowed} > {2 * band} AND {within(band)})" for band in _BANDS), within(allowed)]
-        texts = suspects.select("node", "n_words", "symbols")
         return with_both_ends(pairs, texts, texts).where(" OR ".join(tests))
 
     by_blocks = connected_components(confirm(alike), scratch)
+    plausible += f" AND {fewest_edits_of_repeats('a', 'b')} <= {allowed}"
     roots = linked_components(postings, plausible, confirm, scratch, known=by_blocks)
     grouped = with_sql(suspects.join(roots, "node", "left"), root="coalesce(root, node)").select("root", "first")
     placed = look_up(grouped, summarise(grouped, "root", earliest="min(first)"), "root", how="inner")
@@ -108,25 +117,48 @@ def _block_pairs(postings: DataFrame) -> DataFrame:
     return look_up(postings, shared, "bucket", how="inner").where("node != other").select("node", "other").distinct()
 
 
-def _sifted(postings: DataFrame, sketches: DataFrame, plausible: str, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The sketched members of small buckets that have a plausible mate there, and the postings of crowded buckets.
+def _within_crowds(
+    crowds: DataFrame, lines: DataFrame, sketches: DataFrame, tolerance: Tolerance, plausible: str, scratch: Scratch
+) -> DataFrame:
+    """Sketched postings in which the similar lines of each crowd meet. Lines with little of their own stay together."""
+    members = crowds.join(lines.select("node", "words"), "node").join(sketches, "node")
+    firsts = _named_in(lines, crowds.selectExpr("crowd AS node")).selectExpr("node AS crowd", "words AS usual")
+    members = look_up(members, firsts, "crowd", how="inner")
+    posted = scratch.keep(telling_words(members, tolerance).select("bucket", *sketches.columns))
+    in_small_buckets, crowds = _parted(posted, scratch)
+    together = crowds.withColumnRenamed("crowd", "bucket").join(sketches, "node")
+    return stack(_with_a_mate(in_small_buckets, plausible), together)
 
-    The buckets of one passage mostly have the same first line, which names their ``crowd``.
+
+def _named_in(lines: DataFrame, *tables: DataFrame) -> DataFrame:
+    return lines.join(stack(*tables).select("node").distinct().hint("shuffle_hash"), "node", "left_semi")
+
+
+def _parted(postings: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The postings of small buckets, and each ``node`` of the others with its ``crowd``.
+
+    The buckets of one passage mostly have the same first line, which names their crowd and makes them one.
     """
-    crowds = scratch.keep(summarise(postings, "bucket", crowd="min(node)", size="count(*)").where(f"size > {CROWD}"))
-    small = postings.join(crowds, "bucket", "left_anti")
-    groups = summarise(small, "bucket", nodes="sort_array(collect_list(node))").where("size(nodes) > 1")
-    # Near copies share many segments, and one of their equal buckets is enough.
-    listed = groups.select("nodes").distinct().selectExpr("xxhash64(nodes) AS bucket", "explode(nodes) AS node")
-    members = listed.join(sketches, "node")
+    crowded = scratch.keep(summarise(postings, "bucket", crowd="min(node)", size="count(*)").where(f"size > {CROWD}"))
+    crowds = scratch.keep(postings.join(crowded, "bucket").select("crowd", "node").distinct())
+    return postings.join(crowded, "bucket", "left_anti"), crowds
+
+
+def _distinct_buckets(postings: DataFrame) -> DataFrame:
+    """Near copies share many segments, and one of their equal buckets is enough."""
+    groups = summarise(postings, "bucket", nodes="sort_array(collect_list(node))")
+    return groups.select("nodes").distinct().selectExpr("xxhash64(nodes) AS bucket", "explode(nodes) AS node")
+
+
+def _with_a_mate(members: DataFrame, plausible: str) -> DataFrame:
     is_mate = F.expr(f"a.bucket = b.bucket AND a.node != b.node AND {plausible}")
-    mates = scratch.keep(members.alias("a").join(members.alias("b"), is_mate, "left_semi"))
-    return mates, postings.join(crowds.drop("size"), "bucket")
+    return members.alias("a").join(members.alias("b"), is_mate, "left_semi")
 
 
 def _as_symbols(words: str) -> str:
     """A text with one character for each word, so that ``levenshtein`` counts edits of words."""
-    return f"decode(unhex(array_join(transform({words}, word -> lpad(hex(65536 + word), 8, '0')), '')), 'UTF-32')"
+    code_point = f"lpad(hex(65536 + word % {2**WORD_BITS}), 8, '0')"
+    return f"decode(unhex(array_join(transform({words}, word -> {code_point}), '')), 'UTF-32')"
 
 
 def _with_only(docs: DataFrame, kept: DataFrame) -> DataFrame:

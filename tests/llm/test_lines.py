@@ -40,16 +40,19 @@ def words_of(line):
 
 
 def is_within(first, second, edits):
-    """Whether that many edits turn one into the other, by how far each diagonal of their table reaches with each edit."""
+    """Whether so many edits turn one into the other, by how far they reach along each diagonal of the usual table."""
     reach = {0: -1}
     for _ in range(edits + 1):
-        steps = [(shift + turn, row + (turn < 1)) for shift, row in reach.items() for turn in (-1, 0, 1) if row >= 0 or not turn]
+        turns = (-1, 0, 1) if reach[0] >= 0 else (0,)
+        steps = [(shift + turn, row + (turn < 1)) for shift, row in reach.items() for turn in turns]
         for shift, row in steps:
             if 0 <= row + shift <= len(second) and row <= len(first):
                 while row < min(len(first), len(second) - shift) and first[row] == second[row + shift]:
                     row += 1
                 reach[shift] = max(reach.get(shift, 0), row)
-    return reach.get(len(second) - len(first)) == len(first)
+        if reach.get(len(second) - len(first)) == len(first):
+            return True
+    return False
 
 
 def are_similar(first, second, percent=80):
@@ -105,7 +108,7 @@ def test_lines_around_the_threshold_are_judged_by_edit_distance_alone(spark, per
 
 
 def test_similar_lines_are_found_when_all_they_share_whole_is_a_common_passage(spark):
-    lines = [f"{prose(0, 20)} {prose(seed, 20)}" for seed in range(1, CROWD + 50)]
+    lines = [f"{prose(0, 20)} {prose(seed, 20)}" for seed in range(1, 17 * CROWD)]
     copies = [edited(line, 20, 23, 26, 29, 32, 35, 37, 39) for line in lines[:20]]
     copies += [with_edits(line, range(20, 40, 2), "insert") for line in lines[20:40]]
     assert removed_among(spark, lines + copies) == set(range(len(lines), len(lines) + 40))
@@ -120,7 +123,8 @@ def test_every_bit_of_a_fingerprint_is_the_majority_of_its_voters(spark):
     for (node, _, words), own in zip(lines, ballots["ballots"]):
         cast = [{ballot for word, ballot in zip(words, own) if word % BLOCKS == block} for block in range(BLOCKS)]
         bits = (np.array(list(voters), np.int64)[:, None] >> np.arange(BLOCK_BITS) & 1 for voters in cast)
-        expected[node] = [(votes.mean(0) > 0.5) @ 2 ** np.arange(BLOCK_BITS) if len(votes) > 2 else None for votes in bits]
+        powers = 2 ** np.arange(BLOCK_BITS)
+        expected[node] = [(votes.mean(axis=0) > 0.5) @ powers if len(votes) > 2 else None for votes in bits]
     assert dict(fingerprints(table).select("node", "blocks").collect()) == expected
 
 
