@@ -1,24 +1,38 @@
 """Exact DBSCAN for several settings at once, without ever shuffling pairs of points.
 
-Equal points are merged into weighted nodes and placed in cells. A first pass over the cells' tiles finds the core
-nodes, a second links them, and the connected components of the links are the clusters.
+Equal points are merged into weighted nodes and indexed in a metric tree. A narrow radius lets the tree rule out most
+blocks. A wide one does not, but then few nodes have to search at all:
+
+- A node that has enough neighbours in its own block is core, and counts no further.
+- Cores are first linked within each block, and within a bounded sample of each cell above, which joins up the dense
+  regions. After that a core searches only the cells that hold a larger component than its own, so the largest
+  component does not search, and no component is compared with itself.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from dunlin.errors import InputError
-from dunlin.operators.clustering.cells import UNANCHORED, with_cells
-from dunlin.operators.clustering.components import connected_components
-from dunlin.operators.clustering.tiles import Tiling
+from dunlin.functions.common import uniform_draw
+from dunlin.operators.arrays import from_matrix, send_with_tasks, to_matrix
+from dunlin.operators.clustering.components import connected_components, smallest_connected
+from dunlin.operators.clustering.metric_tree import BLOCK_POINTS, NOWHERE, MetricTree, Pairs, Search
 from dunlin.operators.frames import look_up, stack, summarise, with_sql
 from dunlin.operators.ordered import with_position
 from dunlin.sources.workspace import pin
 
 NOISE = -1
-TILE_NODES = 2048
+
+# A component's rank is its smallest node in these low bits, under the logarithm of its size.
+_NODE_BITS = 44
+_COUNTED = "node bigint, near array<bigint>, few array<struct<other: bigint, distance: double>>"
+_LINKS = "graph int, node bigint, other bigint"
 
 
 class Density(NamedTuple):
@@ -32,43 +46,114 @@ def dbscan(
     points: DataFrame,
     key: str,
     settings: Sequence[Density],
-    nodes_per_pivot: float | None = None,
-    tile_nodes: int = TILE_NODES,
+    block_points: int = BLOCK_POINTS,
+    meter: Accumulator | None = None,
 ) -> DataFrame:
     """Cluster a pinned table of ``key`` and ``vector`` under each setting. Pinned.
 
     Adds ``node``, shared by equal points and ordered like their smallest key, and one element per setting in the
     arrays ``core`` and ``labels``. A label is the cluster's smallest core node, or ``NOISE``. A border point takes the
-    smallest label among its core neighbours.
+    smallest label among its core neighbours. ``meter`` counts the distances that the searches measure.
     """
     if any(setting.eps <= 0 for setting in settings):
         raise InputError("The neighbourhood radius must be positive")
     merged = pin(summarise(points, "vector", first_key=f"min({key})", weight="count(*)"))
-    nodes = pin(with_position(merged, ["first_key"], name="node").select("node", "weight", "vector"))
-    placed = pin(with_cells(nodes, settings, nodes_per_pivot, tile_nodes // 2))
-    tiling = Tiling(placed, tile_nodes)
-    cored = pin(_with_core(placed, tiling, settings))
-    labelled = _with_labels(cored, pin(tiling.links(cored, [setting.eps for setting in settings])), len(settings))
+    numbered = with_position(merged, ["first_key"], name="node")
+    tree = MetricTree(pin(numbered.selectExpr("'' AS cell", "node", "weight", "vector")), block_points, meter)
+    plain = [tuple(setting) for setting in settings]
+    counted = _neighbourhoods(tree, plain)
+    verdicts = ", ".join(f"sum(near[{graph}]) >= {least}" for graph, (_, least) in enumerate(plain))
+    cored = pin(tree.points.join(summarise(counted, "node", core=f"array({verdicts})"), "node"))
+    clusters = _clusters(tree, cored, plain)
+
+    lonely = counted.join(cored.where("array_contains(core, false)").select("node", "core"), "node")
+    radii = ", ".join(f"{eps}D" for eps, _ in plain)
+    touching = lonely.selectExpr("*", "inline(few)").selectExpr("*", f"posexplode(array({radii})) AS (graph, eps)")
+    borders = touching.where("distance <= eps AND NOT core[graph]").select("graph", "node", "other")
+    claims = stack(clusters, borders.join(clusters.withColumnRenamed("node", "other"), ["graph", "other"]))
+    labelled = _with_per_graph(cored, "labels", claims, "min(root)", len(plain))
     return pin(points.join(labelled.select("vector", "node", "core", "labels"), "vector"))
 
 
-def _with_core(placed: DataFrame, tiling: Tiling, settings: Sequence[Density]) -> DataFrame:
-    radii = sorted({setting.eps for setting in settings})
-    tests = ", ".join(f"sum(near[{radii.index(eps)}]) >= {min_samples}" for eps, min_samples in settings)
-    counted = summarise(tiling.neighbour_counts(placed, radii), "node", crowded=f"array({tests})")
-    return with_sql(
-        placed.join(counted, "node", "left"),
-        core=f"transform(anchors, (anchor, graph) -> anchor != {UNANCHORED} OR crowded[graph])",
-    ).drop("crowded")
-
-
-def _with_labels(cored: DataFrame, links: DataFrame, graphs: int) -> DataFrame:
-    anchored = cored.selectExpr("node", "posexplode(anchors) AS (graph, other)").where(f"other != {UNANCHORED}")
-    roots = pin(connected_components(stack(links.where("NOT is_border"), anchored)))
-    borders = look_up(links.where("is_border"), roots.withColumnRenamed("node", "other"), "graph", "other")
-    claims = stack(roots, borders.selectExpr("graph", "node", "coalesce(root, other) AS root"))
-    smallest = ", ".join(f"min(root) FILTER (WHERE graph = {graph})" for graph in range(graphs))
-    return with_sql(
-        cored.join(summarise(claims, "node", claimed=f"array({smallest})"), "node", "left"),
-        labels=f"transform(core, (is_core, graph) -> coalesce(claimed[graph], if(is_core, node, {NOISE})))",
-    )
+def _neighbourhoods(tree: MetricTree, settings: list[tuple[float, int]]) -> DataFrame:
+    """Per node and block searched, the points ``near`` it by setting, and the neighbours themselves if ``few``."""
+    radii = sorted({eps for eps, _ in settings})
+    search = Search(_own_reach, partial(_count, settings=settings), _COUNTED, sharp=radii)
+    at_home = pin(tree.search_home(search, with_sql(tree.points, reach=f"{radii[-1]}D"), tree.points))
+    if not tree.is_divided:
+        return at_home
+    in_doubt = ", ".join(f"if(near[{graph}] < {least}, {eps}D, NULL)" for graph, (eps, least) in enumerate(settings))
+    doubtful = at_home.selectExpr("node", f"array_max(array({in_doubt})) AS reach").dropna()
+    return stack(at_home, pin(tree.search_abroad(search, pin(tree.points.join(doubtful, "node")), tree.points)))
+
+
+def _clusters(tree: MetricTree, cored: DataFrame, settings: list[tuple[float, int]]) -> DataFrame:
+    """Each core ``node`` of each setting, or ``graph``, with the smallest core node of its cluster as ``root``."""
+    radii = [eps for eps, _ in settings]
+    peaks = [f"ranks[{graph}]" for graph in range(len(radii))]
+    search = Search(partial(_upward_reach, radii=radii), partial(_link, radii=radii), _LINKS, peaks, set(radii))
+    cores = cored.selectExpr("node", "posexplode(core) AS (graph, is_core)").where("is_core").drop("is_core")
+
+    def joined_by(links: DataFrame) -> DataFrame:
+        return pin(with_sql(cores.join(connected_components(links), ["graph", "node"], "left"), root="nvl(root, node)"))
+
+    alone = with_sql(cored, ranks=f"transform(core, is_core -> if(is_core, node, {NOISE}))", cell="explode(path)")
+    sized = look_up(alone.where("array_contains(core, true)"), tree.cells, "cell", how="inner")
+    drawn = pin(sized.where(f"{uniform_draw('node')} * size < {tree.block_points}").select("cell", "vector", "ranks"))
+    parts = joined_by(tree.search_home(search, drawn, drawn))
+    if not tree.is_divided:
+        return parts
+    measured = look_up(parts, summarise(parts, "graph", "root", size="count(*)"), "graph", "root")
+    rank = f"min(shiftleft(bigint(1024 * log2(size)), {_NODE_BITS}) + root)"
+    ranked = pin(_with_per_graph(cored.select("node", "cell", "path", "vector"), "ranks", measured, rank, len(radii)))
+    bridges = tree.search_abroad(search, ranked.where(f"array_max(ranks) != {NOISE}"), ranked)
+    return joined_by(stack(bridges, parts.withColumnRenamed("root", "other")))
+
+
+def _with_per_graph(nodes: DataFrame, name: str, facts: DataFrame, aggregate: str, graphs: int) -> DataFrame:
+    """Add an array with the ``aggregate`` of a node's facts in every graph, or ``NOISE`` where it has none."""
+    values = {f"_graph{graph}": f"{aggregate} FILTER (WHERE graph = {graph})" for graph in range(graphs)}
+    filled = ", ".join(f"nvl({value}, {NOISE})" for value in values)
+    joined = nodes.join(summarise(facts, "node", **values), "node", "left")
+    return joined.selectExpr(*nodes.columns, f"array({filled}) AS {name}")
+
+
+def _own_reach(seekers: pa.Table, _: np.ndarray) -> np.ndarray:
+    return seekers["reach"].to_numpy()[:, None]
+
+
+def _upward_reach(seekers: pa.Table, peaks: np.ndarray, radii: Sequence[float]) -> np.ndarray:
+    """The widest radius under which a cell holds a component that ranks above the seeker's."""
+    ranks = to_matrix(seekers["ranks"])[:, None]
+    return np.where((ranks != NOISE) & (ranks < peaks), radii, NOWHERE).max(axis=2)
+
+
+def _count(seekers: pa.Table, hosts: pa.Table, pairs: Pairs, settings: list[tuple[float, int]]) -> pa.Table:
+    (radii, needed), weights = np.array(settings).T, hosts["weight"].to_numpy()[pairs.hosts]
+    within = {eps: np.bincount(pairs.seekers, weights * (pairs.distances <= eps), len(seekers)) for eps in set(radii)}
+    near = np.column_stack([within[eps] for eps in radii]).astype(np.int64)
+    # A node that may not be core has fewer than min_samples neighbours, so they can all be listed.
+    listed = np.flatnonzero(pairs.distances <= np.where(near < needed, radii, NOWHERE).max(axis=1)[pairs.seekers])
+    listed = listed[pairs.seekers[listed].argsort()]
+    fields = {"other": hosts["node"].to_numpy()[pairs.hosts[listed]], "distance": pairs.distances[listed]}
+    offsets = np.searchsorted(pairs.seekers[listed], np.arange(len(seekers) + 1))
+    few = pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
+    return pa.table({"node": seekers["node"], "near": from_matrix(near), "few": few}).filter(near.any(axis=1))
+
+
+def _link(seekers: pa.Table, hosts: pa.Table, pairs: Pairs, radii: Sequence[float]) -> pa.Table:
+    """Per graph, just enough links between the components' smallest nodes to connect all core neighbours."""
+    links = []
+    for graph, ranks in enumerate(np.vstack([to_matrix(seekers["ranks"]), to_matrix(hosts["ranks"])]).T):
+        components, numbers = np.unique(ranks, return_inverse=True)
+        near = np.flatnonzero(pairs.distances <= radii[graph])
+        lower, upper = numbers[pairs.seekers[near]], numbers[len(seekers) + pairs.hosts[near]]
+        is_link = (lower < upper) & (components[lower] != NOISE)
+        names = components & (1 << _NODE_BITS) - 1
+        others = names[smallest_connected(len(names), lower[is_link], upper[is_link])]
+        graphs = np.full(len(names), graph)
+        links.append(pa.table({"graph": graphs, "node": names, "other": others}).filter(names != others))
+    return pa.concat_tables(links)
+
+
+send_with_tasks(__name__)

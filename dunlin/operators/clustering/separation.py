@@ -1,106 +1,104 @@
 """How well clusterings separate their points: silhouette, Davies-Bouldin and Calinski-Harabasz.
 
 The input is a pinned table of a key, ``vector`` and ``labels``, which holds one cluster number for each *run*, negative
-for noise. All runs are judged in the same passes, and a run may have any number of clusters.
+for noise. All runs are judged in the same passes. A run may have any number of clusters: their centres are indexed in a
+metric tree, so that a cluster or a member meets only the clusters that can matter to it.
 """
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.functions.vectors import squared_distance, vector_mean
-from dunlin.operators.arrays import in_slices, send_with_tasks, squared_distances, to_matrix
-from dunlin.operators.clustering.silhouette import CELLS, mean_silhouettes
-from dunlin.operators.frames import small_table, spread, stack, summarise, together, with_sql
+from dunlin.operators.arrays import send_with_tasks
+from dunlin.operators.clustering.metric_tree import BLOCK_POINTS, MetricTree, Pairs, Search
+from dunlin.operators.clustering.silhouette import Precision, mean_silhouettes
+from dunlin.operators.frames import look_up, small_table, stack, summarise, together, with_sql
 from dunlin.sources.workspace import pin
 
 INDICES = ("silhouette", "davies_bouldin", "calinski_harabasz")
 
-# The most cluster centres that are broadcast at once.
-CENTRES_PER_PAGE = 20_000
-
-_CLUSTERS_AT_ONCE = 256
 _CENSUS = "run int, n_members bigint, n_clusters bigint, min_size bigint, max_size bigint, overall array<double>"
 
 
 def separation(
-    labelled: DataFrame, key: str, runs: int, cells: int = CELLS, centres_per_page: int = CENTRES_PER_PAGE
+    labelled: DataFrame,
+    key: str,
+    runs: int,
+    precision: Precision = Precision(),
+    block_points: int = BLOCK_POINTS,
+    meter: Accumulator | None = None,
 ) -> DataFrame:
     """One row per ``run``: its members and clusters, the extreme cluster sizes, the indices and ``silhouette_error``.
 
-    Noise is left out. The indices are null unless there are several clusters and more members than clusters.
+    Noise is left out. The indices are null unless there are several clusters and more members than clusters. The
+    silhouette is certain to be as near to the exact one as ``precision`` asks; the other two are exact. ``meter``
+    counts the distances that are measured to centres.
     """
     spark = labelled.sparkSession
-    members = labelled.selectExpr(key, "vector", "posexplode(labels) AS (run, cluster)").where("cluster >= 0")
-    centres = pin(
-        members.groupBy("run", "cluster").agg(F.count("*").alias("size"), vector_mean("vector").alias("centre"))
-    )
+    members = labelled.selectExpr(f"{key} AS node", "vector", "posexplode(labels) AS (run, label)").where("label >= 0")
+    members = with_sql(members, cluster="concat(run, ':', label)").drop("label")
+    centres = pin(members.groupBy("run", "cluster").agg(F.count("*").alias("n"), vector_mean("vector").alias("centre")))
     per_run = centres.groupBy("run").agg(
-        F.sum("size").alias("n_members"),
+        F.sum("n").alias("n_members"),
         F.count("*").alias("n_clusters"),
-        F.min("size").alias("min_size"),
-        F.max("size").alias("max_size"),
-        vector_mean("centre", weight="size").alias("overall"),
+        F.min("n").alias("min_size"),
+        F.max("n").alias("max_size"),
+        vector_mean("centre", weight="n").alias("overall"),
     )
     found = {row.run: row for row in per_run.collect()}
     census = small_table(spark, (found.get(run, (run, 0, 0, 0, 0, None)) for run in range(runs)), _CENSUS)
-    judged = {run: row.n_members for run, row in found.items() if 1 < row.n_clusters < row.n_members}
+    judged = [row for row in found.values() if 1 < row.n_clusters < row.n_members]
     if not judged:
         return with_sql(census, **dict.fromkeys((*INDICES, "silhouette_error"), "double(NULL)")).drop("overall")
 
-    pages = math.ceil(sum(row.n_clusters for row in found.values()) / centres_per_page)
-    placed = members.join(F.broadcast(centres) if pages == 1 else centres, ["run", "cluster"])
-    by_centres, by_distances = together(
+    centres = centres.where(F.col("run").isin([row.run for row in judged]))
+    placed = look_up(members, centres.drop("run"), "cluster", how="inner")
+    placed = pin(with_sql(placed, offset=squared_distance("vector", "centre")).drop("centre"))
+    scatter = summarise(placed, "cluster", within="sum(offset)", radius="avg(sqrt(offset))")
+    clusters = pin(centres.join(scatter, "cluster").withColumnsRenamed({"cluster": "node", "centre": "vector"}))
+    tree = MetricTree(with_sql(clusters, cell="string(run)"), block_points, meter)
+    between = f"sum(n * {squared_distance('vector', 'overall')})"
+    by_variance = summarise(
+        clusters.join(F.broadcast(census), "run"),
+        "run",
+        calinski_harabasz=f"try_divide({between} * (sum(n) - count(*)), sum(within) * (count(*) - 1))",
+    )
+    by_overlap, by_distances = together(
         spark,
-        lambda: _centre_indices(placed, centres, census, pages),
-        lambda: mean_silhouettes(labelled, placed, key, judged, cells),
+        lambda: pin(summarise(worst_overlaps(tree), "run", davies_bouldin="avg(overlap)")),
+        lambda: mean_silhouettes(placed, tree, judged, precision),
     )
-    return census.drop("overall").join(by_distances.join(by_centres, "run"), "run", "left")
+    return census.drop("overall").join(by_distances.join(by_overlap, "run").join(by_variance, "run"), "run", "left")
 
 
-def _centre_indices(placed: DataFrame, centres: DataFrame, census: DataFrame, pages: int) -> DataFrame:
-    cluster = ["run", "cluster"]
-    scatter = summarise(
-        with_sql(placed, squared=squared_distance("vector", "centre")),
-        *cluster,
-        within="sum(squared)",
-        radius="avg(sqrt(squared))",
-    )
-    clusters = pin(with_sql(centres.join(scatter, cluster), page=f"pmod(xxhash64(run, cluster), {pages})"))
-    overlaps = stack(*(_worst_overlaps(clusters, clusters.where(f"page = {page}")) for page in range(pages)))
-    worst = summarise(overlaps, *cluster, worst="max(overlap)")
-    between = f"sum(size * {squared_distance('centre', 'overall')})"
-    return summarise(
-        clusters.join(worst, cluster).join(F.broadcast(census), "run"),
-        "run",
-        davies_bouldin="avg(worst)",
-        calinski_harabasz=f"try_divide({between} * (sum(size) - count(*)), sum(within) * (count(*) - 1))",
-    )
+def worst_overlaps(tree: MetricTree) -> DataFrame:
+    """For a tree of clusters with a ``run`` and a ``radius``, each one's largest ratio of summed radii to distance.
 
+    This is a branch and bound. The best ratio in a cluster's own block, and the largest radius in a cell, limit how far
+    away a cluster of that cell can lie and still do worse. Clusters with the same centre do not count for each other.
+    """
+    search = Search(_overlap_reach, _overlaps, "run int, node string, overlap double", ["radius"], sharp=[0.0])
+    at_home = tree.search_home(search, with_sql(tree.points, overlap="0D"), tree.points)
+    if not tree.is_divided:
+        return at_home
+    seekers = pin(tree.points.join(at_home.drop("run"), "node"))
+    found = stack(seekers.select(at_home.columns), tree.search_abroad(search, seekers, tree.points))
+    return summarise(found, "run", "node", overlap="max(overlap)")
 
-def _worst_overlaps(clusters: DataFrame, page: DataFrame) -> DataFrame:
-    """Each cluster's largest ratio of summed radii to distance, against the clusters of its run on one page."""
-    shared = clusters.sparkSession.sparkContext.broadcast(page.toArrow())
-
-    def against_page(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, _CLUSTERS_AT_ONCE):
-            for run in batch["run"].unique():
-                own, others = (rows.filter(pc.equal(rows["run"], run)) for rows in (batch, shared.value))
-                if others.num_rows:
-                    yield own.select(["run", "cluster"]).append_column("overlap", pa.array(_overlaps(own, others)))
 
-    return spread(clusters).mapInArrow(against_page, "run int, cluster bigint, overlap double")
+def _overlap_reach(clusters: pa.Table, peaks: np.ndarray) -> np.ndarray:
+    best, summed = clusters["overlap"].to_numpy()[:, None], clusters["radius"].to_numpy()[:, None] + peaks[:, 0]
+    return np.divide(summed, best, out=np.where(summed > 0, np.inf, 0), where=best > 0)
 
 
-def _overlaps(own: pa.RecordBatch, others: pa.Table) -> np.ndarray:
-    gaps = np.sqrt(squared_distances(to_matrix(own["centre"]), to_matrix(others["centre"])))
-    gaps[(gaps == 0) | (own["cluster"].to_numpy()[:, None] == others["cluster"].to_numpy())] = np.inf
-    return ((own["radius"].to_numpy()[:, None] + others["radius"].to_numpy()) / gaps).max(axis=1)
+def _overlaps(clusters: pa.Table, others: pa.Table, pairs: Pairs) -> pa.Table:
+    own, other, gaps = (column[pairs.distances > 0] for column in pairs)
+    worst = np.zeros(len(clusters))
+    np.maximum.at(worst, own, (clusters["radius"].to_numpy()[own] + others["radius"].to_numpy()[other]) / gaps)
+    return pa.table({"run": clusters["run"], "node": clusters["node"], "overlap": worst})
 
 
 send_with_tasks(__name__)

@@ -1,17 +1,21 @@
 """Clustering agrees with naive versions that hold all pairwise distances."""
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from dunlin.definitions import sql_definition
-from dunlin.operators.clustering.cells import with_cells
 from dunlin.operators.clustering.components import connected_components
 from dunlin.operators.clustering.dbscan import Density, dbscan
 from dunlin.operators.clustering.kmeans import Search, best_solutions, with_nearest
-from dunlin.operators.clustering.separation import INDICES, separation
-from dunlin.operators.frames import small_table
+from dunlin.operators.clustering.metric_tree import BLOCK_POINTS, MetricTree
+from dunlin.operators.clustering.separation import INDICES, separation, worst_overlaps
+from dunlin.operators.clustering.silhouette import Precision
+from dunlin.operators.frames import concurrently, small_table
 from dunlin.sources.store import Store
+from dunlin.sources.workspace import pin
 from tests.support import assert_same_rows, data_set, records, run_sql
 
 
@@ -45,6 +49,24 @@ def naive_indices(points, labels):
     return [silhouette, overlap, between / (k - 1) / ((reach**2).sum() / (n - k))]
 
 
+def naive_silhouette(points, labels):
+    """For more points than their pairwise distances could be held for."""
+    order, sizes, lengths = labels.argsort(), np.bincount(labels), (points**2).sum(axis=1)
+    widths, grouped = [], points[order].T.copy()
+    for rows in np.array_split(np.arange(len(points)), len(points) // 16):
+        distances = np.sqrt(np.abs(lengths[rows, None] + lengths[order] - 2 * points[rows] @ grouped))
+        is_own = labels[rows, None] == np.arange(len(sizes))
+        means = np.add.reduceat(distances, np.cumsum(sizes) - sizes, axis=1) / (sizes - is_own)
+        own, other = means[is_own], np.where(is_own, np.inf, means).min(axis=1)
+        widths.extend((other - own) / np.maximum(own, other))
+    return np.mean(widths)
+
+
+def as_labelled(spark, points, *runs):
+    rows = zip(range(len(points)), points, np.column_stack(runs))
+    return small_table(spark, rows, "id int, vector array<double>, labels array<bigint>")
+
+
 def as_points(spark, points):
     return small_table(spark, enumerate(points), "id int, vector array<double>")
 
@@ -55,8 +77,8 @@ def matrix(larger_sample):
     return cells.pivot(index="cliente_id", columns="feature", values="valor")
 
 
-@pytest.mark.parametrize("nodes_per_pivot", [3, 100])
-def test_dbscan_over_many_small_tiles_misses_no_neighbour(spark, nodes_per_pivot):
+@pytest.mark.parametrize("block_points", [8, 100])
+def test_dbscan_over_many_small_blocks_misses_no_neighbour(spark, block_points):
     rng = np.random.default_rng(0)
     blobs = rng.normal(size=(500, 3)) * 0.6 + rng.integers(0, 3, (500, 1)) * 2
     chain_on_the_radius = [[20 + step / 2, 0.1, 0.3] for step in range(120)]
@@ -64,9 +86,7 @@ def test_dbscan_over_many_small_tiles_misses_no_neighbour(spark, nodes_per_pivot
         np.vstack([blobs, chain_on_the_radius, [[-9.0, 1, 1]] * 300, [[1e7, 0, 0], [1e7, 0.5, 0]]])
     )
     settings = [Density(0.5, 3), Density(0.5, 10), Density(0.25, 4), Density(0.5, 2)]
-    found = dbscan(
-        as_points(spark, points), "id", settings, nodes_per_pivot, tile_nodes=40
-    ).toArrow().to_pandas().sort_values("id")
+    found = dbscan(as_points(spark, points), "id", settings, block_points).toArrow().to_pandas().sort_values("id")
     first_id = found.groupby("node")["id"].min()
     for run, setting in enumerate(settings):
         core, labels = naive_dbscan(points, *setting)
@@ -74,20 +94,44 @@ def test_dbscan_over_many_small_tiles_misses_no_neighbour(spark, nodes_per_pivot
         assert found["labels"].str[run].map(first_id).fillna(-1).tolist() == labels.tolist()
 
 
+def distances_measured(spark, points, setting):
+    meter = spark.sparkContext.accumulator(0)
+    dbscan(pin(as_points(spark, points)), "id", [setting], meter=meter)
+    return meter.value
+
+
 def test_a_dense_crowd_is_not_compared_with_itself(spark):
-    crowd = np.random.default_rng(4).normal(size=(3000, 5)) / 100
-    nodes = as_points(spark, crowd).selectExpr("id + 1L AS node", "1L AS weight", "vector")
-    assert with_cells(nodes, [Density(0.5, 5)], nodes_per_pivot=128).where("size(cells) > 0").isEmpty()
+    crowd = np.random.default_rng(4).normal(size=(12_000, 5)) / 100
+    assert distances_measured(spark, crowd, Density(0.5, 5)) < 2 * BLOCK_POINTS * len(crowd)
 
 
-def test_the_share_of_pairs_compared_falls_as_the_clients_multiply(spark, matrix):
-    def share_compared(copies):
+def test_ten_times_the_clients_cost_far_less_than_a_hundred_times_the_distances(spark, matrix):
+    def cost_of(copies):
         points = np.random.default_rng(6).normal(np.tile(matrix.to_numpy(), (copies, 1)), 0.2)
-        nodes = as_points(spark, points).selectExpr("id + 1L AS node", "1L AS weight", "vector")
-        placed = with_cells(nodes, [Density(3.0, 5)]).select("home", "cells").toArrow().to_pandas()
-        return placed.cells.explode().map(placed.home.value_counts()).sum() / len(points) ** 2
+        return distances_measured(spark, points, Density(3.0, 5))
+
+    few, many = concurrently(spark, cost_of, (10, 100))
+    assert many < 20 * few
+
 
-    assert share_compared(100) < 0.8 * share_compared(10)
+def test_equal_points_are_still_divided_into_blocks(spark):
+    points = pin(as_points(spark, [[0.1, 0.7]] * 200 + [[5.0, 5.0]]).selectExpr("'' AS cell", "id AS node", "vector"))
+    sizes = [size for _, size in MetricTree(points, block_points=50).points.groupBy("cell").count().collect()]
+    assert sum(sizes) == 201 and max(sizes) <= 50
+
+
+def test_the_worst_overlaps_of_fifty_thousand_clusters_are_exact_and_cheap(spark):
+    rng, count = np.random.default_rng(7), 50_000
+    centres, radii = rng.normal(size=(count, 4)), rng.lognormal(-3, 0.5, count) * (rng.random(count) > 0.1)
+    centres[1], radii[2] = centres[0], 3.0
+    rows = ((0, "0", str(number), *cluster) for number, cluster in enumerate(zip(centres, radii)))
+    clusters = pin(small_table(spark, rows, "run int, cell string, node string, vector array<double>, radius double"))
+    meter = spark.sparkContext.accumulator(0)
+    found = {int(row["node"]): row["overlap"] for row in records(worst_overlaps(MetricTree(clusters, meter=meter)))}
+    assert len(found) == count and meter.value < count**2 / 10
+    for number in [1, 2, *range(0, count, 50)]:
+        gaps = np.linalg.norm(centres - centres[number], axis=1)
+        assert found[number] == pytest.approx(((radii + radii[number])[gaps > 0] / gaps[gaps > 0]).max())
 
 
 def test_components_too_large_for_one_task(spark):
@@ -105,15 +149,29 @@ def test_indices_are_exact_and_the_summarised_silhouette_is_close(spark):
     points = rng.normal(size=(1500, 4)) + groups[:, None] * 2
     tiny, one_huge = rng.integers(-1, 400, 1500), points[:, 0] > 4.5
     runs = np.column_stack([groups, tiny, one_huge, np.zeros(1500, int), np.full(1500, -1)])
-    labelled = small_table(spark, zip(range(1500), points, runs), "id int, vector array<double>, labels array<bigint>")
+    labelled = as_labelled(spark, points, *runs.T)
     expected = np.array([naive_indices(points, labels) for labels in runs.T])
-    exact, summarised = (
-        separation(labelled, "id", 5, **limits).orderBy("run").select(*INDICES).toArrow().to_pandas().to_numpy()
-        for limits in ({}, {"cells": 600, "centres_per_page": 150})
-    )
-    assert exact == pytest.approx(expected, rel=1e-6, nan_ok=True)
-    assert summarised[:, 1:] == pytest.approx(expected[:, 1:], nan_ok=True)
-    assert summarised[:, 0] == pytest.approx(expected[:, 0], abs=0.03, nan_ok=True)
+
+    def judged(limits):
+        found = separation(labelled, "id", 5, **limits).orderBy("run").select(*INDICES, "silhouette_error")
+        return found.toArrow().to_pandas().to_numpy()
+
+    exact, summarised = concurrently(spark, judged, ({}, {"precision": Precision(0.03, 0), "block_points": 150}))
+    assert exact[:, :3] == pytest.approx(expected, rel=1e-6, nan_ok=True) and (exact[:3, 3] == 0).all()
+    assert summarised[:, 1:3] == pytest.approx(expected[:, 1:], nan_ok=True)
+    errors = summarised[:3, 3]
+    assert (np.abs(summarised[:3, 0] - expected[:3, 0]) <= errors + 1e-7).all() and errors.max() <= 0.03
+
+
+def test_the_silhouette_of_thousands_of_small_clusters_beside_a_large_one_is_certain(spark):
+    rng = np.random.default_rng(8)
+    labels = np.concatenate([np.repeat(np.arange(3000), 3), np.full(6000, 3000)])
+    small = rng.normal(rng.uniform(-15, 15, (3000, 3))[labels[:9000]], 0.5)
+    points = np.vstack([small, rng.standard_t(3, (5999, 3)), [[1e5, 0, 0]]])
+    meter = spark.sparkContext.accumulator(0)
+    found = separation(pin(as_labelled(spark, points, labels)), "id", 1, block_points=256, meter=meter).first()
+    assert abs(found.silhouette - naive_silhouette(points, labels)) <= found.silhouette_error <= 0.03
+    assert meter.value < len(points) * found.n_clusters / 4
 
 
 def test_kmeans_converges_on_all_points(spark):
@@ -136,17 +194,9 @@ def test_a_small_distant_group_is_found_and_counts_in_the_silhouette(spark):
     labels = labelled.toArrow().to_pandas().sort_values("id").labels.str[0].to_numpy()
     assert (labels == labels[-1]).sum() == 6 and len(set(labels[-6:])) == 1
 
-    members, lengths = labels[:, None] == np.arange(3), (points**2).sum(axis=1)
-    sums = np.vstack(
-        [
-            np.sqrt(np.abs(lengths[rows, None] + lengths - 2 * points[rows] @ points.T)) @ members.astype(float)
-            for rows in np.array_split(np.arange(len(points)), 1000)
-        ]
-    )
-    means = sums / (members.sum(axis=0) - members)
-    own, other = means[members], np.where(members, np.inf, means).min(axis=1)
     found = separation(labelled, "id", 1).first()
-    assert abs(found.silhouette - ((other - own) / np.maximum(own, other)).mean()) < min(0.01, found.silhouette_error)
+    assert abs(found.silhouette - naive_silhouette(points, labels)) < min(0.01, found.silhouette_error + 1e-7)
+    assert found.silhouette_error <= 0.03
 
 
 def test_there_are_never_more_groups_than_distinct_points(spark):
@@ -227,4 +277,13 @@ def test_wide_search(spark, run, larger_sample, matrix):
     for row in grid.loc[121:].itertuples():
         _, labels = naive_dbscan(matrix.to_numpy(), row.eps, row.min_samples)
         assert (row.n_clusters_found, row.noise_ratio) == (len(set(labels) - {-1}), pytest.approx((labels < 0).mean()))
-    assert Store(spark, result.output_dir).read("setting_interactions").count() == 10
+
+    store, of_means = Store(spark, result.output_dir), ["k", "init", "n_init", "scaler", "use_log1p"]
+    alone, paired = combinations(["algorithm", *of_means, "eps", "min_samples"], 1), combinations(of_means, 2)
+    for table, rows, factors in (("setting_effects", grid, alone), ("setting_interactions", means, paired)):
+        found = {row["factor"]: row for row in records(store.read(table))}
+        for factor in factors:
+            cells, row = rows.groupby(list(factor)).silhouette.mean(), found.pop("+".join(factor))
+            assert (row["maximo"], row["minimo"]) == pytest.approx((cells.max(), cells.min()))
+            assert (row["rango"], row["relevante"]) == (pytest.approx(np.ptp(cells.dropna())), row["rango"] >= 0.05)
+        assert not found
