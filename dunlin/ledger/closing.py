@@ -10,7 +10,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dunlin.ledger.edits import outdating_edits
 from dunlin.ledger.records import (
     CONTACT_FIELDS,
     CONTACT_PREFIX,
@@ -22,32 +21,38 @@ from dunlin.ledger.records import (
 )
 from dunlin.ledger.replay import addressed, replay
 from dunlin.ledger.rules import CHANGES, IS_ACCEPTED
-from dunlin.operators.frames import look_up, stack, with_sql
+from dunlin.operators.frames import look_up, narrowed, stack, with_sql
 from dunlin.operators.ordered import Blocks, carry, last_per_group
 from dunlin.sources.ledger import Ledger
 from dunlin.sources.requests import ENVELOPE, distinct_requests, parse_requests
 from dunlin.sources.tables import conform
 from dunlin.sources.workspace import pin
 
-_KINDS = (*CHANGES, "crear_promesa", "editar_promesa")
+CHANGE_KINDS = (*CHANGES, "crear_promesa", "editar_promesa")
 
 
 class Closed(NamedTuple):
-    """The ledger after all requests, the ``rejected`` ones with their outcome, and the edits that outdate scores."""
+    """The ledger after all requests, the ``rejected`` ones with their outcome, and what the accepted ones did.
+
+    ``changes`` holds just the rows that they added or changed. ``invoice_events`` are the accepted requests about
+    invoices. ``promise_versions`` has each state that a promise was given in some ``turn``, or had before any, with the
+    next payment of its invoice after that.
+    """
 
     ledger: Ledger
     rejected: DataFrame
-    outdating: DataFrame
+    changes: Ledger
+    invoice_events: DataFrame
+    promise_versions: DataFrame
 
 
 def apply_requests(ledger: Ledger, requests: DataFrame) -> Closed:
     """Apply each distinct change request once, in ``solicitud_id`` order."""
-    parsed = parse_requests(distinct_requests(requests, *_KINDS), *_KINDS)
+    parsed = parse_requests(distinct_requests(requests, *CHANGE_KINDS), *CHANGE_KINDS)
     kinds = tuple(CHANGES)
     events = pin(addressed(parsed.where(F.col("tipo").isin(*kinds)), kinds, ledger.clients))
     replayed = replay(events, ledger.invoices, kinds)
     accepted = pin(replayed.outcomes.where(IS_ACCEPTED))
-    invoices = stack(ledger.invoices.join(replayed.invoices, "factura_id", "left_anti"), replayed.invoices)
 
     new_contacts = _new_contacts(accepted, replayed.invoices, ledger)
     contacts = stack(ledger.contacts, conform(new_contacts, "gestiones"))
@@ -55,15 +60,22 @@ def apply_requests(ledger: Ledger, requests: DataFrame) -> Closed:
     judged = pin(judge_promises(offers, contacts, ledger.promises))
     new_promises = with_serial_id(judged.where(IS_ACCEPTED), PROMISE_PREFIX, ledger.promises, "promesa_id")
     promises = stack(ledger.promises, new_promises.selectExpr(*ledger.promises.columns, "solicitud_id AS entered_by"))
-    updates = pin(judge_promise_updates(parsed.where("tipo = 'editar_promesa'"), promises))
-    settled = _settled(_updated(promises, updates), accepted.where("event.tipo = 'registrar_pago'"))
+    asked = parsed.where("tipo = 'editar_promesa'")
+    named = narrowed(promises, asked.selectExpr("recurso_id AS promesa_id"))
+    updates = pin(judge_promise_updates(asked, named))
+    updated = look_up(updates.where(IS_ACCEPTED), named.drop(*SETTLEMENT), "promesa_id", how="inner")
+    payments = accepted.where("event.tipo = 'registrar_pago'")
+    versions = _promise_versions(ledger.promises, stack(new_promises, updated), payments)
 
     outcomes = stack(*(rows.select("solicitud_id", "outcome") for rows in (replayed.outcomes, judged, updates)))
-    return Closed(
-        replace(ledger, invoices=conform(invoices, "facturas"), contacts=contacts, promises=settled),
-        parsed.select(*ENVELOPE).join(outcomes.where(f"NOT {IS_ACCEPTED}"), "solicitud_id"),
-        outdating_edits(accepted),
+    rejected = parsed.select(*ENVELOPE).join(outcomes.where(f"NOT {IS_ACCEPTED}"), "solicitud_id")
+    changes = replace(
+        ledger,
+        invoices=conform(replayed.invoices, "facturas"),
+        contacts=conform(new_contacts, "gestiones"),
+        promises=_settled(last_per_group(versions, ["turn"], ["promesa_id"])),
     )
+    return Closed(ledger.with_changes(changes), rejected, changes, accepted, versions)
 
 
 def _new_contacts(accepted: DataFrame, changed_invoices: DataFrame, ledger: Ledger) -> DataFrame:
@@ -72,9 +84,8 @@ def _new_contacts(accepted: DataFrame, changed_invoices: DataFrame, ledger: Ledg
     dated = Blocks(requests, ["factura_id"], ["solicitud_id"]).scan(
         requests, lambda rows, window: carry(rows, window, latest=["due_then"])
     )
-    invoices = changed_invoices.select("factura_id", "cliente_id").join(
-        ledger.invoices.select("factura_id", "fecha_vencimiento"), "factura_id", "left"
-    )
+    given = narrowed(ledger.invoices.select("factura_id", "fecha_vencimiento"), accepted.select("factura_id"))
+    invoices = changed_invoices.select("factura_id", "cliente_id").join(given, "factura_id", "left")
     entered = look_up(dated.where("event.tipo = 'crear_gestion'"), invoices, "factura_id").selectExpr(
         "solicitud_id",
         "outcome",
@@ -95,25 +106,27 @@ def _without_later_contacts(offers: DataFrame, new_contacts: DataFrame) -> DataF
     return pin(named.withColumn("body", visible).select(offers.columns))
 
 
-def _updated(promises: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each promise after its last valid update, with the request that last set its state as ``turn``. Pinned."""
-    deciding = last_per_group(updates.where(IS_ACCEPTED), ["solicitud_id"], ["promesa_id"])
-    paired = promises.join(deciding.selectExpr("promesa_id", "struct(*) AS decided"), "promesa_id", "left")
-    changes = {name: f"coalesce(decided.{name}, {name})" for name in SETTLEMENT}
-    return pin(with_sql(paired, turn="coalesce(decided.solicitud_id, entered_by)", **changes).drop("decided"))
-
-
-def _settled(promises: DataFrame, payments: DataFrame) -> DataFrame:
-    """A promise that was left active is settled by the next payment of its invoice."""
-    timeline = stack(
-        promises.where("estado_promesa = 'activa'").select("factura_id", "turn", "promesa_id"),
-        payments.selectExpr(
-            "factura_id", "solicitud_id AS turn", "event.fecha_pago AS paid_on", "event.enviada_at AS booked_at"
-        ),
+def _promise_versions(given: DataFrame, requested: DataFrame, payments: DataFrame) -> DataFrame:
+    """The ``requested`` states of promises, and the ``given`` ones that a payment may settle. Pinned."""
+    paid = payments.select("factura_id")
+    active = narrowed(given.where("estado_promesa = 'activa'"), paid)
+    running = look_up(active, paid.distinct(), "factura_id", how="left_semi")
+    booked = {"paid_by": "solicitud_id", "paid_on": "event.fecha_pago", "booked_at": "event.enviada_at"}
+    timeline = pin(
+        stack(
+            running,
+            requested.selectExpr(*given.columns, "solicitud_id AS turn"),
+            with_sql(payments, turn="solicitud_id", **booked).select("factura_id", "turn", *booked),
+        )
     )
     followed = Blocks(timeline, ["factura_id"], ["turn", "promesa_id"]).scan(
-        timeline, lambda rows, window: carry(rows, window, latest=["paid_on", "booked_at"]), descending=True
+        timeline, lambda rows, window: carry(rows, window, latest=list(booked)), descending=True
     )
-    paid = promises.join(followed.select("promesa_id", "paid_on", "booked_at").dropna(), "promesa_id", "left")
-    changes = {name: f"if(paid_on IS NULL, {name}, {value})" for name, value in SETTLEMENT.items()}
-    return conform(with_sql(paid, **changes), "promesas_pago")
+    return pin(followed.where("promesa_id IS NOT NULL"))
+
+
+def _settled(versions: DataFrame) -> DataFrame:
+    """A promise that was left active is settled by the next payment of its invoice."""
+    is_settled = "estado_promesa = 'activa' AND paid_by IS NOT NULL"
+    changes = {name: f"if({is_settled}, {value}, {name})" for name, value in SETTLEMENT.items()}
+    return conform(with_sql(versions, **changes), "promesas_pago")

@@ -36,7 +36,7 @@ def standing_predictions(predictions: DataFrame) -> DataFrame:
 def with_stored_scores(invoices: DataFrame, predictions: DataFrame, cut: date, how: str = "left") -> DataFrame:
     """Add the scores of the standing prediction for exactly the cut. One for another day never stands in."""
     standing = summarise(
-        predictions.where(F.col("fecha_corte") == cut),
+        _of_day(predictions, cut),
         "factura_id",
         **{name: f"max_by({name}, prediccion_id)" for name in PROBABILITIES},
     )
@@ -69,8 +69,8 @@ def new_predictions(scored: DataFrame, origin: str, model_version: str | None =
 class History:
     """The log that an output location keeps, at first a copy of the given one, less the ``outdated`` invoices' rows.
 
-    It is laid out by the month of the cut, so that a deletion rewrites only the months that it touches, and a reader of
-    one day skips the other months' files by their statistics.
+    It is laid out by the month of the cut, so that a reader of one day skips the other months. New predictions are
+    appended; only a run that deletes some writes the log anew.
     """
 
     def __init__(self, data_dir: str, store: Store, outdated: DataFrame | None = None):
@@ -83,7 +83,7 @@ class History:
 
     def unrecorded(self, batch: DataFrame, cut: date) -> DataFrame:
         """Those of a batch's ``new_predictions`` that differ from the last batch score logged for their invoice."""
-        logged = standing_predictions(self.rows.where((F.col("fecha_corte") == cut) & (F.col("origen") == BY_BATCH)))
+        logged = standing_predictions(_of_day(self.rows, cut).where(F.col("origen") == BY_BATCH))
         paired = batch.join(logged.selectExpr("factura_id", "struct(*) AS logged"), "factura_id", "left")
         equal = " AND ".join(f"abs({name} - logged.{name}) < {_SAME_PROBABILITY}" for name in PROBABILITIES)
         return paired.where(f"(modelo_version = logged.modelo_version AND {equal}) IS NOT TRUE").drop("logged")
@@ -101,22 +101,24 @@ class History:
 
     def save(self, release: Release, added: DataFrame | None = None) -> None:
         """Publish the deletions, and append the ``new_predictions`` that are ``added``."""
-        months, rows = None, self.rows
-        if self._is_laid_out:
-            months = self._outdated_months()
-            rows = rows.where(F.col(_MONTH).isin(months))
-        if added is not None:
-            rows = stack(rows, self.numbered(added))
-        if added is not None or months != []:
-            release.replace_parts(HISTORY, rows, _MONTH, months)
+        new = [] if added is None else [self.numbered(added)]
+        if not self._is_laid_out or self._has_deletions():
+            self.rewrite(release, stack(self.rows, *new))
+        elif new:
+            release.append(HISTORY, *new, partition_by=[_MONTH])
 
     @staticmethod
     def rewrite(release: Release, rows: DataFrame) -> None:
         """Publish these rows as the whole log."""
-        release.replace_parts(HISTORY, rows, _MONTH)
+        release.replace([_MONTH], **{HISTORY: rows})
 
-    def _outdated_months(self) -> list[int]:
+    def _has_deletions(self) -> bool:
         if self._outdated is None:
-            return []
-        stale = look_up(self._stored, self._outdated, "factura_id", how="left_semi")
-        return [month for (month,) in stale.select(_MONTH).distinct().collect()]
+            return False
+        return not look_up(self._stored.select("factura_id"), self._outdated, "factura_id", how="left_semi").isEmpty()
+
+
+def _of_day(predictions: DataFrame, day: date) -> DataFrame:
+    if _MONTH in predictions.columns:
+        predictions = predictions.where(F.col(_MONTH) == day.year * 100 + day.month)
+    return predictions.where(F.col("fecha_corte") == day)

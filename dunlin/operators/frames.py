@@ -65,6 +65,14 @@ def look_up(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return scattered.join(with_sql(table, _scatter=f"int({keyless})"), [*keys, "_scatter"], how).drop("_scatter")
 
 
+def merged(table: DataFrame | None, changes: DataFrame, *keys: str) -> DataFrame:
+    """``table`` with ``changes`` in place of its rows that have the same keys; without a table, just the changes."""
+    if table is None:
+        return changes
+    untouched = look_up(table, changes.select(*keys).distinct(), *keys, how="left_anti")
+    return untouched.select(table.columns).unionByName(changes.select(table.columns))
+
+
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     """Ahead of a join with a pinned batch, drop the rows of ``table`` that none of the batch's ``keys`` names.
 

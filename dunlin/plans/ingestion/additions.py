@@ -12,7 +12,7 @@ from dunlin.ledger.records import (
     with_serial_id,
 )
 from dunlin.ledger.rules import CHANGES, IS_ACCEPTED, OPENS_DISPUTE, changed_invoices
-from dunlin.operators.frames import with_sql
+from dunlin.operators.frames import merged, with_sql
 from dunlin.operators.ordered import last_per_group
 from dunlin.sources.tables import conform
 from dunlin.sources.workspace import pin
@@ -42,7 +42,7 @@ def ingest_contacts(spark: SparkSession, data_dir: str, output_dir: str | None =
     shown = ("gestion_id", "factura_id", "cliente_id", "fecha_gestion", "dias_mora_en_gestion", "abre_disputa")
     with batch.applying(_outcomes(judged, *shown)) as release:
         release.append("gestiones", conform(accepted, "gestiones"), start=contacts)
-        release.upsert("facturas", changed_invoices(disputes, "crear_gestion"), ["factura_id"], start=invoices)
+        release.replace(facturas=merged(invoices, changed_invoices(disputes, "crear_gestion"), "factura_id"))
     return batch.journal()
 
 

@@ -10,7 +10,7 @@ from dunlin.ledger.intake import SETTLED_PROMISES, RequestBatch
 from dunlin.ledger.records import SETTLEMENT, judge_promise_updates
 from dunlin.ledger.rules import CHANGES, IS_ACCEPTED, changed_invoices, outcome_of, with_invoice
 from dunlin.models.history import History, read_history
-from dunlin.operators.frames import narrowed, stack, summarise, with_sql
+from dunlin.operators.frames import merged, narrowed, stack, summarise, together, with_sql
 from dunlin.sources.requests import distinct_requests, parse_requests
 from dunlin.sources.store import Store
 from dunlin.sources.tables import conform, read_tables
@@ -33,7 +33,7 @@ def merge_invoice_edits(spark: SparkSession, data_dir: str, output_dir: str | No
         edits = EditReplay(batch.pending, invoices, batch.store)
         outdating = outdating_edits(edits.outcomes).join(batch.pending, "solicitud_id", "left_semi")
         with batch.applying(edits.outcomes.drop("event"), edits.judged_again) as release:
-            release.upsert("facturas", edits.invoices, ["factura_id"], start=invoices)
+            release.replace(facturas=merged(invoices, edits.invoices, "factura_id"))
             edits.remember(release)
             History(data_dir, batch.store, outdating).save(release)
     verdicts = summarise(batch.journal(), "factura_id", **_VERDICTS)
@@ -62,7 +62,7 @@ def merge_promise_updates(spark: SparkSession, data_dir: str, output_dir: str |
     deciding = batch.latest_accepted(judged, "promesa_id")
     updated = addressed_promises.drop("estado_promesa", "se_cumplio", "updated_at").join(deciding, "promesa_id")
     with batch.applying(judged) as release:
-        release.upsert("promesas_pago", conform(updated, "promesas_pago"), ["promesa_id"], start=promises)
+        release.replace(promesas_pago=merged(promises, pin(conform(updated, "promesas_pago")), "promesa_id"))
     verdicts = summarise(batch.journal(), "promesa_id", **_VERDICTS)
     return _with_counts(batch.store.read("promesas_pago"), "promesa_id", verdicts).select(
         "promesa_id", "estado_promesa", "se_cumplio", "updated_at", *_VERDICTS
@@ -79,13 +79,18 @@ def apply_payments(spark: SparkSession, data_dir: str, output_dir: str | None =
             "solicitud_id", f"{outcome_of(CHANGES[kind].checks)} AS outcome", "factura_id", "request", "invoice"
         )
     )
-    settled = _settled_promises(narrowed(promises, judged.select("factura_id")), judged, batch.store)
-    paid = changed_invoices(batch.latest_accepted(judged, "factura_id"), kind)
+    settled, paid = together(
+        spark,
+        lambda: pin(_settled_promises(narrowed(promises, judged.select("factura_id")), judged, batch.store)),
+        lambda: pin(changed_invoices(batch.latest_accepted(judged, "factura_id"), kind)),
+    )
+    record = ("promesa_id", "factura_id", "se_cumplio", "first_id AS settled_by", "updated_at AS settled_at")
     with batch.applying(judged.drop("request", "invoice")) as release:
-        release.upsert("facturas", paid, ["factura_id"], start=invoices)
-        release.upsert("promesas_pago", conform(settled, "promesas_pago"), ["promesa_id"], start=promises)
-        record = ("promesa_id", "factura_id", "se_cumplio", "first_id AS settled_by", "updated_at AS settled_at")
-        release.upsert(SETTLED_PROMISES, settled.selectExpr(*record), ["promesa_id"])
+        release.replace(
+            facturas=merged(invoices, paid, "factura_id"),
+            promesas_pago=merged(promises, conform(settled, "promesas_pago"), "promesa_id"),
+            **{SETTLED_PROMISES: merged(batch.store.get(SETTLED_PROMISES), settled.selectExpr(*record), "promesa_id")},
+        )
     payments = summarise(batch.journal().where(IS_ACCEPTED), "factura_id", n_pagos="count(*)")
     settlements = summarise(
         batch.store.read(SETTLED_PROMISES),

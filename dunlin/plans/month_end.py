@@ -1,27 +1,28 @@
 """Jobs that bring a month's requests, the prediction history and the work queues together."""
 
+import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.defaults import CUT, MONTH_END
-from dunlin.errors import InputError
 from dunlin.features.live import at_cut, live_features
 from dunlin.functions.cutoff import is_active, is_issued, is_withdrawn, queue_state
 from dunlin.functions.scores import PROBABILITIES, highest_score_first, with_scores
 from dunlin.ledger.closing import apply_requests
 from dunlin.ledger.edits import EDIT, outdating_edits
+from dunlin.ledger.intake import MONTH_RECORD
 from dunlin.ledger.replay import addressed, replay
 from dunlin.models.history import BY_BATCH, BY_EVENT, HISTORY, ON_DEMAND, History, new_predictions
 from dunlin.models.registry import production_model
-from dunlin.operators.frames import look_up, stack, summarise, together
+from dunlin.operators.frames import look_up, merged, stack, summarise, together
 from dunlin.operators.ordered import with_position
 from dunlin.plans.scoring.portfolio import on_demand_scoring, portfolio_rescoring
 from dunlin.sources.ledger import Ledger
 from dunlin.sources.requests import distinct_requests, parse_requests
 from dunlin.sources.schemas import LEDGER_IDS
-from dunlin.sources.store import Store
+from dunlin.sources.store import Store, store_apart_from
 from dunlin.sources.tables import read_tables, table_signature
 from dunlin.sources.workspace import pin
 from dunlin.streaming.requests import stream_event_rescoring
@@ -55,33 +56,27 @@ def requests_to_queue_refresh(
     """Close the month: apply all change requests in order, rescore the updated ledger and publish the work queue.
 
     The ledger, the quarantine, the prediction history and the queue are published together. Every run starts from the
-    ledger as given, so a late request takes its proper turn; a run on unchanged inputs writes nothing.
+    ledger and the history as given, so a late request takes its proper turn and the order of arrival leaves no trace.
+    A run on unchanged inputs writes nothing.
     """
     model = production_model(spark, data_dir, model_dir)
-    store, record = _own_store(spark, data_dir, output_dir), _inputs_of(spark, data_dir, cut, model.version)
-    if "month_record" in store and store.document("month_record") == record:
+    store, record = store_apart_from(spark, data_dir, output_dir), _inputs_of(spark, data_dir, cut, model.version)
+    if MONTH_RECORD in store and store.document(MONTH_RECORD) == record:
         return store.read("work_queue")
     requests, segments = read_tables(spark, data_dir, "solicitudes", "segmentos_cliente")
     closed = apply_requests(Ledger.read(spark, data_dir), requests)
-    new_edits = closed.outdating
-    if "outdating_edits" in store:
-        new_edits = new_edits.join(store.read("outdating_edits"), "solicitud_id", "left_anti")
-    history = History(data_dir, store, outdated=new_edits)
+    history = History(data_dir, Store(spark, data_dir), outdating_edits(closed.invoice_events))
     with store.release() as release:
-        release.replace(
-            **closed.ledger.tables(),
-            segmentos_cliente=segments,
-            request_quarantine=closed.rejected,
-            outdating_edits=closed.outdating,
-        )
+        release.replace(**closed.ledger.tables(), segmentos_cliente=segments, request_quarantine=closed.rejected)
         ledger = Ledger(*map(release.read, LEDGER_IDS)).rated(segments)
         scored = model.recommend(live_features(at_cut(ledger.invoices.where(is_active(cut)), cut), ledger, cut))
         queued = scored.withColumn("estado_corte", queue_state(cut))
         queue = pin(queued.select(*_QUEUE_COLUMNS, "fecha_corte", *PROBABILITIES))
-        history.save(release, history.unrecorded(new_predictions(queue, BY_BATCH, model.version), cut))
+        added = history.unrecorded(new_predictions(queue, BY_BATCH, model.version), cut)
+        History.rewrite(release, stack(history.rows, history.numbered(added)))
         ranked = with_position(queue, [highest_score_first(), "factura_id"], ["estado_corte"])
         release.replace(work_queue=ranked.select(*_QUEUE_COLUMNS, "posicion"))
-        release.document("month_record", record)
+        release.document(MONTH_RECORD, record)
     return store.read("work_queue")
 
 
@@ -92,21 +87,24 @@ def shared_history_queue(
 
     The given history comes first, then the batch, then the requests in id order; an edit deletes its invoice's
     predictions so far. Each request is scored once, but the history is put in order anew whenever the inputs have
-    changed, so that a late request takes its proper turn. A run on unchanged inputs writes nothing.
+    changed, so that a late request takes its proper turn. With another model or ledger, everything is scored again. A
+    run on unchanged inputs writes nothing.
     """
     version = production_model(spark, data_dir, model_dir).version
-    store, record = _own_store(spark, data_dir, output_dir), _inputs_of(spark, data_dir, cut, version)
+    store, record = store_apart_from(spark, data_dir, output_dir), _inputs_of(spark, data_dir, cut, version)
     if "history_record" not in store or store.document("history_record") != record:
+        basis = repr([record[name] for name in ("model", *LEDGER_IDS, "segmentos_cliente")])
+        scores = Store(spark, f"{store.root}/scores-{hashlib.sha256(basis.encode()).hexdigest()[:12]}")
         batch, by_requests, last_edits = together(
             spark,
             lambda: portfolio_rescoring(spark, data_dir, model_dir=model_dir, cut=cut, persist=False),
-            lambda: _requested_scores(spark, data_dir, store.root, model_dir),
+            lambda: _requested_scores(spark, data_dir, scores.root, model_dir),
             lambda: _last_edits(spark, data_dir),
         )
+        scores.publish(batches=merged(scores.get("batches"), new_predictions(batch, BY_BATCH, version), "fecha_corte"))
         with store.release() as release:
-            release.upsert("batch_predictions", new_predictions(batch, BY_BATCH, version), ["fecha_corte"])
             given = History(data_dir, Store(spark, data_dir))
-            logged = stack(given.rows, given.numbered(stack(release.read("batch_predictions"), by_requests)))
+            logged = stack(given.rows, given.numbered(stack(scores.read("batches"), by_requests)))
             standing = look_up(logged, last_edits, "factura_id").where("last_edit IS NULL OR solicitud_id > last_edit")
             History.rewrite(release, standing.select(logged.columns))
             release.document("history_record", record)
@@ -145,13 +143,6 @@ def _last_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise(outdating_edits(replayed.outcomes), "factura_id", last_edit="max(solicitud_id)")
 
 
-def _own_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
-    store = Store(spark, output_dir)
-    if store.root == Store(spark, data_dir).root:
-        raise InputError("This job starts from the tables as given, so it needs its own output location")
-    return store
-
-
 def _inputs_of(spark: SparkSession, data_dir: str, cut: date, model_version: str) -> dict[str, str]:
     tables = {name: table_signature(spark, data_dir, name) for name in _INPUTS}
     return {"cut": str(cut), "model": model_version, **tables}

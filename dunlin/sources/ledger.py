@@ -5,9 +5,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlin.operators.frames import MAX_BROADCAST_KEYS
+from dunlin.operators.frames import MAX_BROADCAST_KEYS, concurrently, merged, stack
 from dunlin.sources.schemas import LEDGER_IDS
 from dunlin.sources.tables import read_tables
+from dunlin.sources.workspace import pin
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,19 @@ class Ledger:
         """The tables by their stored names."""
         return dict(zip(LEDGER_IDS, (self.clients, self.invoices, self.contacts, self.promises)))
 
+    def with_changes(self, changes: "Ledger") -> "Ledger":
+        """The ledger with the invoices and promises of ``changes`` in place of its own, and their contacts added."""
+        return replace(
+            self,
+            invoices=merged(self.invoices, changes.invoices, "factura_id"),
+            contacts=stack(self.contacts, changes.contacts),
+            promises=merged(self.promises, changes.promises, "promesa_id"),
+        )
+
+    def pinned(self) -> "Ledger":
+        """The ledger computed once, for one that took joins to make and is about to be read several times."""
+        return Ledger(*concurrently(self.clients.sparkSession, pin, self.tables().values()))
+
     def around(self, wanted: DataFrame) -> "Ledger":
         """Only the rows that carry a ``cliente_id`` or ``factura_id`` of the pinned table ``wanted``.
 

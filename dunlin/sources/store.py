@@ -17,12 +17,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from dunlin.errors import InputError
-from dunlin.operators.frames import look_up
 from dunlin.sources import files
 from dunlin.sources.workspace import fresh_dir
 
 CONCURRENT_WRITES = 8
-UPSERTS_BEFORE_REWRITE = 16
 
 
 class Store:
@@ -44,6 +42,10 @@ class Store:
         """A table as last published."""
         return _open_table(self, name, self._entry(name))
 
+    def get(self, name: str) -> DataFrame | None:
+        """A table as last published, if it ever was."""
+        return self.read(name) if name in self else None
+
     def path(self, name: str) -> str:
         """Where a published document or model folder lies."""
         return f"{self.root}/{self._entry(name)['path']}"
@@ -58,8 +60,7 @@ class Store:
         with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
             release = Release(self, pool)
             yield release
-            entries = {name: entry for name, entry in self.entries.items() if name not in release.retired}
-            entries |= release.finish()
+            entries = self.entries | release.finish()
         listing = {"version": self.version + 1, "entries": entries, "progress": release.progress}
         draft = f"{self.root}/_releases/{release.id}.draft"
         files.create_text(self.spark, draft, json.dumps(listing, indent=1))
@@ -84,59 +85,31 @@ class Release:
     def __init__(self, store: Store, pool: ThreadPoolExecutor):
         self.id = f"{store.version + 1:06d}-{uuid.uuid4().hex[:8]}"
         self.progress = dict(store.progress)
-        self.retired: set[str] = set()
         self._store = store
         self._pool = pool
         self._writes: dict[str, Future] = {}
 
-    def replace(self, **tables: DataFrame) -> None:
+    def replace(self, partition_by: Sequence[str] = (), /, **tables: DataFrame) -> None:
         """Write each table anew."""
         for name, rows in tables.items():
-            self._start(name, self._write, name, rows)
+            self._start(name, self._write, name, rows, partition_by)
 
     def append(
-        self, name: str, rows: DataFrame, start: DataFrame | None = None, partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        start: DataFrame | None = None,
+        partition_by: Sequence[str] = (),
+        searched_by: Sequence[str] = (),
     ) -> None:
-        """Add rows to a table. One that is not here yet begins as a copy of ``start``."""
-        entry = self._store.entries.get(name)
-        if entry and "changes" in entry:
-            self.upsert(name, rows, entry["key"])
-        elif entry:
-            self._start(name, self._write, name, rows, partition_by, entry["folders"])
-        else:
-            self._start(name, self._write, name, rows if start is None else start.unionByName(rows), partition_by)
-
-    def replace_parts(self, name: str, rows: DataFrame, column: str, values: Sequence[int] | None = None) -> None:
-        """Write ``rows`` laid out by ``column``, in place of the table's parts with these values, or of all of it."""
-        gone = tuple(f"/{column}={value}" for value in values or ())
-        earlier = [] if values is None else self._store.entries[name]["folders"]
-
-        def write() -> dict:
-            entry = self._write(name, rows, [column])
-            (folder,) = entry["folders"]
-            parts = files.names(self._store.spark, f"{self._store.root}/{folder}", f"{column}=*")
-            folders = [*(kept for kept in earlier if not kept.endswith(gone)), *(f"{folder}/{part}" for part in parts)]
-            return entry | {"folders": folders or [folder]}
-
-        self._start(name, write)
-
-    def retire(self, *names: str) -> None:
-        """Stop listing these tables. Their files stay."""
-        self.retired.update(names)
+        """Add rows to a table. One that is not here yet begins as a copy of ``start``.
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], start: DataFrame | None = None) -> None:
-        """Replace the rows that share a key with ``rows``. A table that is not here yet begins as ``start``.
-
-        Changes gather in a side folder that readers lay over the table, so a small update does not rewrite a large
-        table; every so often they are folded in.
+        The columns that it is ``searched_by`` get Parquet's Bloom filters.
         """
-        key = list(key)
         entry = self._store.entries.get(name)
-        if entry is None or entry.get("upserts", 0) >= UPSERTS_BEFORE_REWRITE:
-            current = self._store.read(name) if entry else start
-            self._start(name, self._write, name, rows if current is None else _overlay(current, rows, key))
-        else:
-            self._start(name, self._write_changes, name, rows, key, entry)
+        if entry is None and start is not None:
+            rows = start.unionByName(rows)
+        self._start(name, self._write, name, rows, partition_by, searched_by, entry["folders"] if entry else ())
 
     def document(self, name: str, content: Any) -> None:
         """Write a JSON document anew."""
@@ -164,32 +137,31 @@ class Release:
     def _start(self, name: str, write: Callable[..., dict], *arguments) -> None:
         self._writes[name] = self._pool.submit(inheritable_thread_target(self._store.spark)(write), *arguments)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), earlier: Sequence[str] = ()) -> dict:
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        searched_by: Sequence[str] = (),
+        earlier: Sequence[str] = (),
+    ) -> dict:
         folder = f"{name}/release={self.id}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self._store.root}/{folder}")
+        filters = {f"parquet.bloom.filter.enabled#{column}": True for column in searched_by}
+        writer = rows.write.option("parquet.bloom.filter.adaptive.enabled", True).options(**filters)
+        writer.partitionBy(*partition_by).parquet(f"{self._store.root}/{folder}")
         schema = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
         return {"schema": schema, "columns": rows.columns, "folders": [*earlier, folder]}
 
-    def _write_changes(self, name: str, rows: DataFrame, key: list[str], entry: dict) -> dict:
-        if "changes" in entry:
-            rows = _overlay(_open_folders(self._store, name, entry, entry["changes"]), rows, key)
-        written = self._write(name, rows)
-        return entry | {"changes": written["folders"], "key": key, "upserts": entry.get("upserts", 0) + 1}
-
 
-def _overlay(table: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
-    untouched = look_up(table, changes.select(key).distinct(), *key, how="left_anti")
-    return untouched.unionByName(changes).select(table.columns)
+def store_apart_from(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
+    """The output location of a job that always starts from the tables as given, and so must not publish over them."""
+    store = Store(spark, output_dir)
+    if store.root == Store(spark, data_dir).root:
+        raise InputError("This job starts from the tables as given, so it needs its own output location")
+    return store
 
 
-def _open_folders(store: Store, name: str, entry: dict, folders: Sequence[str]) -> DataFrame:
+def _open_table(store: Store, name: str, entry: dict) -> DataFrame:
     reader = store.spark.read.schema(entry["schema"]).option("basePath", f"{store.root}/{name}")
-    rows = reader.parquet(*(f"{store.root}/{folder}" for folder in folders))
+    rows = reader.parquet(*(f"{store.root}/{folder}" for folder in entry["folders"]))
     return rows.selectExpr(*(f"`{column}`" for column in entry["columns"]))
-
-
-def _open_table(store: Store, name: str, entry: dict) -> DataFrame:
-    table = _open_folders(store, name, entry, entry["folders"])
-    if "changes" not in entry:
-        return table
-    return _overlay(table, _open_folders(store, name, entry, entry["changes"]), entry["key"])

@@ -4,12 +4,12 @@ A location holds each table as ``<name>.parquet``, ``<name>.csv`` or ``<name>.js
 it is the output location of an earlier job, so that jobs can be chained.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dunlin.errors import InputError
-from dunlin.operators.frames import concurrently
+from dunlin.operators.frames import concurrently, with_sql
 from dunlin.session import apply_defaults
 from dunlin.sources import files
 from dunlin.sources.schemas import FORMER_NAMES, SCHEMAS, ddl
@@ -48,6 +48,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_tables(spark, data_dir, name)[0]
 
 
+def read_file(
+    spark: SparkSession, path: str, columns: Mapping[str, str], defaults: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The ``columns`` of a table, Parquet unless its path says otherwise. ``defaults`` is SQL for absent ones."""
+    table = _load(spark, path, next((kind for kind in _FORMAT_OPTIONS if path.endswith(f".{kind}")), "parquet"))
+    table = with_sql(table, **{name: sql for name, sql in (defaults or {}).items() if name not in table.columns})
+    require_columns(table, columns, path)
+    return table.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet table as a stream of the files that are in it now and that are added later."""
     path = f"{data_dir}/{name}.parquet"
@@ -93,6 +103,11 @@ def _has_fields_across_lines(spark: SparkSession, path: str) -> bool:
     return not spark.read.text(path).where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()
 
 
+def _load(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    options = {"multiLine": _has_fields_across_lines(spark, path)} if kind == "csv" else {}
+    return spark.read.load(path, kind, **_FORMAT_OPTIONS[kind], **options)
+
+
 def _open(spark: SparkSession, data_dir: str, name: str, stores: list[Store]) -> DataFrame | None:
     for store in stores:
         if name in store:
@@ -100,8 +115,6 @@ def _open(spark: SparkSession, data_dir: str, name: str, stores: list[Store]) ->
     kind = _stored_format(spark, data_dir, name)
     if kind is None:
         return None
-    path = f"{data_dir}/{name}.{kind}"
-    options = {"multiLine": _has_fields_across_lines(spark, path)} if kind == "csv" else {}
-    table = spark.read.load(path, kind, **_FORMAT_OPTIONS[kind], **options)
+    table = _load(spark, f"{data_dir}/{name}.{kind}", kind)
     renamed = {old: new for new, old in FORMER_NAMES.items() if old in table.columns and new not in table.columns}
     return table.withColumnsRenamed(renamed) if renamed else table

@@ -1,17 +1,25 @@
-"""Running a stream into an output location so that a restart loses and repeats nothing."""
+"""Running a stream into an output location so that a restart loses and repeats nothing.
+
+A row counts however late it arrives, so no watermark could ever let state go. What a late row must be compared with is
+therefore kept in tables instead, with Bloom filters on the key, and is read only when such a row comes.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dunlin.operators.frames import look_up, small_table
+from dunlin.operators.frames import look_up, narrowed, small_table
 from dunlin.sources.store import Release, Store
-from dunlin.sources.workspace import passing_dir
+from dunlin.sources.workspace import passing_dir, pin
+
+# Up to this many keys go into the scan itself, where Parquet checks them against its statistics and Bloom filters.
+MAX_PUSHED_KEYS = 1000
+
+Apply = Callable[[DataFrame, Release], None]
 
 
-def drain(
-    stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, Release], None], mode: str = "append"
-) -> Store:
+def drain(stream: DataFrame, store: Store, name: str, apply: Apply, mode: str = "append") -> Store:
     """Process all that has arrived since the last run, publishing each micro-batch as one release.
 
     Spark may deliver a batch again after a failure. Its number is published together with its effects, so a batch that
@@ -37,8 +45,38 @@ def drain(
     return store
 
 
+def drain_requests(stream: DataFrame, store: Store, name: str, apply: Apply) -> Store:
+    """As ``drain``, but ``apply`` gets each request just once, pinned, however often and however late it is delivered.
+
+    A request above the highest id so far is new. Only the others are looked up among the stored ids.
+    """
+    seen = f"{name}_ids"
+
+    def apply_unseen(batch: DataFrame, release: Release) -> None:
+        fresh = batch.dropDuplicates(["solicitud_id"])
+        if seen in store:
+            repeated = stored_rows_of(store, seen, latecomers(batch, store, name), "solicitud_id")
+            fresh = fresh.join(repeated, "solicitud_id", "left_anti")
+        fresh = pin(fresh)
+        release.append(seen, fresh.select("solicitud_id"), searched_by=["solicitud_id"])
+        if (highest := fresh.agg(F.max("solicitud_id")).first()[0]) is not None:
+            release.progress[seen] = max(highest, store.progress.get(seen, highest))
+        apply(fresh, release)
+
+    return drain(stream, store, name, apply_unseen)
+
+
+def latecomers(batch: DataFrame, store: Store, name: str) -> DataFrame:
+    """The requests of a batch whose id is not above all that the stream ``name`` has published before."""
+    highest = store.progress.get(f"{name}_ids")
+    return batch.limit(0) if highest is None else batch.where(F.col("solicitud_id") <= highest)
+
+
 def stored_rows_of(store: Store, table: str, batch: DataFrame, key: str) -> DataFrame:
     """What ``table`` holds for the keys in ``batch``; before the first batch, no rows."""
     if table not in store:
         return batch.limit(0)
-    return look_up(store.read(table), batch.select(key).distinct(), key, how="left_semi")
+    keys = batch.select(key).dropna().distinct()
+    if len(few := keys.head(MAX_PUSHED_KEYS + 1)) <= MAX_PUSHED_KEYS:
+        return store.read(table).where(F.col(key).isin([row[key] for row in few]))
+    return look_up(narrowed(store.read(table), keys), keys, key, how="left_semi")

@@ -1,24 +1,26 @@
 """Live views of collection activity.
 
-Contacts are entered days or weeks late and must still count, so these streams set no watermark and keep their state.
+Contacts are entered days or weeks late and must still count, so these streams set no watermark.
 """
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dunlin.catalogs import NO_CONTACT_RESULTS, PROMISE_RESULT
-from dunlin.functions.common import sql_list, utc_day
-from dunlin.operators.frames import look_up, stack, summarise, with_sql, with_variants
-from dunlin.operators.spans import join_days_to_spans, periods_of_day, periods_of_span
+from dunlin.functions.common import sql_list
+from dunlin.operators.arrays import send_with_tasks
+from dunlin.operators.frames import look_up, merged, stack, summarise, together, with_sql, with_variants
+from dunlin.operators.spans import join_days_to_spans
 from dunlin.sources.store import Release, Store
-from dunlin.sources.tables import stream_table
+from dunlin.sources.tables import read_table, stream_table
 from dunlin.sources.workspace import pin
 from dunlin.streaming.batches import drain, stored_rows_of
+from dunlin.streaming.keyed_state import PART_ROWS, keep_summaries, part_number
 
 WINDOW_DAYS = (1, 7)
 BURST_GAP_MICROS = 30 * 60 * 1_000_000
 UNREACHABLE_RUN = 3
-JOIN_SALTS = 8
 
 _SILENT = f"resultado IN {sql_list(NO_CONTACT_RESULTS)}"
 
@@ -29,7 +31,7 @@ def stream_contact_activity(
     """Keep each client's contacts, successes and promises per day and per sliding seven days."""
     reaches = ({"dias": length, "back": back} for length in WINDOW_DAYS for back in range(length))
     contacts = with_variants(stream_table(spark, data_dir, "gestiones", files_per_batch), reaches, "dias int, back int")
-    key = ["cliente_id", "dias", "desde"]
+    store, key = Store(spark, output_dir), ["cliente_id", "dias", "desde"]
     activity = summarise(
         with_sql(contacts, desde="date_sub(fecha_gestion, back)"),
         *key,
@@ -40,74 +42,54 @@ def stream_contact_activity(
     )
 
     def upsert(changed: DataFrame, release: Release) -> None:
-        release.upsert("contact_activity", changed, key)
+        release.replace(contact_activity=merged(store.get("contact_activity"), changed, *key))
 
-    return drain(activity, Store(spark, output_dir), "contact_activity", upsert, "update").read("contact_activity")
+    return drain(activity, store, "contact_activity", upsert, "update").read("contact_activity")
 
 
 def stream_contact_bursts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    part_rows: int = PART_ROWS,
 ) -> DataFrame:
     """Group each client's contacts into bursts, separated by pauses of more than 30 minutes.
 
-    Spark's session windows emit nothing without a watermark and put a client in one task. Instead each batch is summed
-    per half hour, which can never span two bursts, and merged with just the stored bursts that reach the same days. A
-    stored burst that an earlier one absorbs stays in the published table, with no contacts.
+    Spark's session windows emit nothing without a watermark and put a client in one task. Here the bursts are keyed
+    state, in parts of about ``part_rows`` contacts, and a late contact may join two of them at any time.
     """
-    store, name, key = Store(spark, output_dir), "contact_bursts", ["cliente_id", "inicio"]
-
-    def regroup(batch: DataFrame, release: Release) -> None:
-        half_hours = summarise(
-            with_sql(batch, half_hour=f"unix_micros(created_at) - pmod(unix_micros(created_at), {BURST_GAP_MICROS})"),
-            "cliente_id",
-            "half_hour",
-            inicio="min(created_at)",
-            fin="max(created_at)",
-            n_gestiones="count(*)",
-            n_exitosas="count_if(contacto_exitoso)",
-        ).drop("half_hour")
-        nearby = pin(_bursts_near(store.read(name), half_hours)) if name in store else half_hours.limit(0)
-        merged = pin(_merged(stack(half_hours, nearby)))
-        absorbed = with_sql(nearby.join(merged, key, "left_anti"), n_gestiones="0L", n_exitosas="0L")
-        release.upsert(name, stack(merged, absorbed), key)
-
-    contacts = stream_table(spark, data_dir, "gestiones", files_per_batch)
-    drain(contacts.select("cliente_id", "created_at", "contacto_exitoso"), store, name, regroup)
-    return store.read(name).where("n_gestiones > 0")
+    part = part_number(read_table(spark, data_dir, "gestiones"), "cliente_id", "gestion_id", part_rows)
+    contacts = stream_table(spark, data_dir, "gestiones", files_per_batch).withColumn("part", part)
+    stretches = contacts.selectExpr(
+        "part",
+        "cliente_id",
+        "unix_micros(created_at) AS inicio",
+        "unix_micros(created_at) AS fin",
+        "1L AS n_gestiones",
+        "bigint(contacto_exitoso) AS n_exitosas",
+    )
+    store = Store(spark, output_dir)
+    return keep_summaries(stretches, "cliente_id", _fold_bursts, _whole_bursts, store, "contact_bursts")
 
 
 def stream_no_answer_runs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    part_rows: int = PART_ROWS,
 ) -> DataFrame:
     """Keep each invoice's current run of unanswered contacts, and flag contact details that need checking.
 
-    A late contact may land inside the run, so the run's contacts are kept one by one. Everything up to the last
-    answered contact can no longer matter, and is folded into that contact's row as a count.
+    A late contact may land inside the run, so the keyed state holds the run's contacts one by one. Everything up to the
+    last answered contact can no longer matter, and is folded into that contact's row as a count.
     """
-    contacts = stream_table(spark, data_dir, "gestiones", files_per_batch).selectExpr(
-        "factura_id", "fecha_gestion", "gestion_id", "resultado", "1L AS n"
-    )
-    store = Store(spark, output_dir)
-    contact = "struct(fecha_gestion, gestion_id, resultado)"
-
-    def extend(batch: DataFrame, release: Release) -> None:
-        known = stack(batch, stored_rows_of(store, "open_runs", batch, "factura_id"))
-        answered = summarise(known.where(f"NOT {_SILENT}"), "factura_id", last_answered=f"max({contact})")
-        folded = with_sql(look_up(known, answered, "factura_id"), kept=f"greatest({contact}, last_answered)")
-        runs = pin(summarise(folded, "factura_id", "kept", n="sum(n)").select("factura_id", "kept.*", "n"))
-        states = summarise(
-            runs,
-            "factura_id",
-            n_gestiones="sum(n)",
-            ultima_fecha="max(fecha_gestion)",
-            ultimo_resultado=f"max({contact}).resultado",
-            num_no_contesta_cons=f"int(count_if({_SILENT}))",
-            revisar_datos=f"count_if({_SILENT}) >= {UNREACHABLE_RUN}",
-        )
-        release.upsert("open_runs", runs, ["factura_id"])
-        release.upsert("no_answer_runs", states, ["factura_id"])
-
-    return drain(contacts, store, "no_answer_runs", extend).read("no_answer_runs")
+    part = part_number(read_table(spark, data_dir, "gestiones"), "factura_id", "gestion_id", part_rows)
+    contacts = stream_table(spark, data_dir, "gestiones", files_per_batch).withColumn("part", part)
+    dated = with_sql(contacts, day="unix_date(fecha_gestion)", n="1L")
+    runs = dated.select("part", "factura_id", "day", "gestion_id", "resultado", "n")
+    return keep_summaries(runs, "factura_id", _fold_runs, _whole_runs, Store(spark, output_dir), "no_answer_runs")
 
 
 def stream_promise_followups(
@@ -115,27 +97,36 @@ def stream_promise_followups(
 ) -> DataFrame:
     """Join the contact and promise streams to find the contacts made while a promise was running.
 
-    A stream join has no adaptive skew handling. The join key therefore includes a calendar period and a salt, which
-    share a busy invoice's contacts among tasks; each promise goes to its few periods under every salt.
+    A pair is made in the batch that brings the later of its two rows. The earlier one is fetched by its invoice from
+    the stored rows of its stream, so the join holds no state and no row is ever too late for it.
     """
-    contacts = stream_table(spark, data_dir, "gestiones", files_per_batch).select(
-        "factura_id",
-        "gestion_id",
-        "fecha_gestion",
-        "resultado",
-        F.explode(periods_of_day("fecha_gestion")).alias("period"),
-        F.pmod(F.hash("gestion_id"), F.lit(JOIN_SALTS)).alias("salt"),
-    )
-    promises = (
-        stream_table(spark, data_dir, "promesas_pago", files_per_batch)
-        .where("fecha_promesa <= fecha_compromiso")
-        .selectExpr("factura_id", "promesa_id", "gestion_id AS origin_id", "fecha_promesa", "fecha_compromiso")
-        .withColumn("period", F.explode(periods_of_span("fecha_promesa", "fecha_compromiso")))
-        .withColumn("salt", F.explode(F.lit(list(range(JOIN_SALTS)))))
-    )
-    nearby = contacts.join(promises, ["factura_id", "period", "salt"])
-    during = nearby.where("fecha_gestion BETWEEN fecha_promesa AND fecha_compromiso")
-    pairs = during.where("gestion_id != origin_id").selectExpr(
+    store, name = Store(spark, output_dir), "promise_followups"
+    of_contact = ["factura_id", "gestion_id", "fecha_gestion", "resultado"]
+    of_promise = ["factura_id", "promesa_id", "origin_id", "fecha_promesa", "fecha_compromiso"]
+
+    def pair_up(batch: DataFrame, release: Release) -> None:
+        contacts = batch.where("promesa_id IS NULL").select(of_contact)
+        promises = batch.where("fecha_promesa <= fecha_compromiso").select(of_promise)
+        release.append("contacts_seen", contacts, searched_by=["factura_id"])
+        release.append("promises_seen", promises, searched_by=["factura_id"])
+        old_contacts, old_promises = together(
+            spark,
+            lambda: stored_rows_of(store, "contacts_seen", stack(promises, contacts.limit(0)), "factura_id"),
+            lambda: stored_rows_of(store, "promises_seen", contacts.select("factura_id"), "factura_id"),
+        )
+        sides = (contacts, stack(promises, old_promises)), (old_contacts.select(of_contact), promises)
+        release.append(name, stack(*(_followups(*side) for side in sides)))
+
+    contacts = stream_table(spark, data_dir, "gestiones", files_per_batch)
+    promises = stream_table(spark, data_dir, "promesas_pago", files_per_batch)
+    both = stack(contacts.select(of_contact), promises.withColumnRenamed("gestion_id", "origin_id").select(of_promise))
+    return drain(both, store, name, pair_up).read(name)
+
+
+def _followups(contacts: DataFrame, promises: DataFrame) -> DataFrame:
+    dates = ("fecha_gestion", "fecha_promesa", "fecha_compromiso")
+    during = join_days_to_spans(contacts, promises, ["factura_id"], *dates)
+    return during.where("gestion_id != origin_id").selectExpr(
         "promesa_id",
         "gestion_id",
         "factura_id",
@@ -143,28 +134,51 @@ def stream_promise_followups(
         "datediff(fecha_gestion, fecha_promesa) AS dias_desde_promesa",
         "datediff(fecha_compromiso, fecha_gestion) AS dias_hasta_compromiso",
     )
-    name = "promise_followups"
-    return drain(pairs, Store(spark, output_dir), name, lambda batch, release: release.append(name, batch)).read(name)
 
 
-def _bursts_near(bursts: DataFrame, half_hours: DataFrame) -> DataFrame:
-    gap = F.expr(f"INTERVAL {BURST_GAP_MICROS // 1_000_000} SECONDS")
-    widened = bursts.where("n_gestiones > 0").withColumns({"first": F.col("inicio") - gap, "last": F.col("fin") + gap})
-    spans = widened.withColumns({"first": utc_day("first"), "last": utc_day("last")})
-    days = half_hours.select("cliente_id", utc_day("inicio").alias("day")).distinct()
-    return join_days_to_spans(days, spans, ["cliente_id"], "day", "first", "last").select(bursts.columns).distinct()
+def _fold_bursts(stretches: pd.DataFrame) -> pd.DataFrame:
+    ordered = stretches.sort_values(["cliente_id", "inicio"])
+    reached = ordered.groupby("cliente_id").fin.cummax().shift(fill_value=0)
+    opens = ~ordered.cliente_id.duplicated() | (ordered.inicio - reached > BURST_GAP_MICROS)
+    totals = dict.fromkeys(ordered.columns, "first") | {"fin": "max", "n_gestiones": "sum", "n_exitosas": "sum"}
+    return ordered.groupby(opens.cumsum()).agg(totals)
 
 
-def _merged(stretches: DataFrame) -> DataFrame:
-    in_time = "OVER (PARTITION BY cliente_id ORDER BY inicio, fin ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    paused = with_sql(stretches, pause=f"unix_micros(inicio) - unix_micros(max(fin) {in_time})")
-    burst = f"count_if(pause > {BURST_GAP_MICROS}) OVER (PARTITION BY cliente_id ORDER BY inicio, fin)"
-    return summarise(
-        with_sql(paused, burst=burst),
-        "cliente_id",
-        "burst",
-        inicio="min(inicio)",
-        fin="max(fin)",
-        n_gestiones="sum(n_gestiones)",
-        n_exitosas="sum(n_exitosas)",
-    ).drop("burst")
+def _whole_bursts(stretches: DataFrame) -> DataFrame:
+    """Stretches that start in the same half hour are one burst, so the calendar bounds a client's window."""
+    totals = dict(inicio="min(inicio)", fin="max(fin)", n_gestiones="sum(n_gestiones)", n_exitosas="sum(n_exitosas)")
+    timed = with_sql(stretches, half_hour=f"inicio - pmod(inicio, {BURST_GAP_MICROS})")
+    in_time = "PARTITION BY cliente_id ORDER BY inicio"
+    paused = with_sql(
+        summarise(timed, "cliente_id", "half_hour", **totals),
+        pause=f"inicio - max(fin) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+    )
+    numbered = with_sql(paused, burst=f"count_if(pause > {BURST_GAP_MICROS}) OVER ({in_time})")
+    bursts = summarise(numbered, "cliente_id", "burst", **totals).drop("burst")
+    return pin(with_sql(bursts, inicio="timestamp_micros(inicio)", fin="timestamp_micros(fin)"))
+
+
+def _fold_runs(contacts: pd.DataFrame) -> pd.DataFrame:
+    ordered = contacts.sort_values(["factura_id", "day", "gestion_id"], ignore_index=True)
+    answered = ordered.index.to_series().mask(ordered.resultado.isin(NO_CONTACT_RESULTS), 0)
+    counts = ordered.n.groupby(np.maximum(answered.groupby(ordered.factura_id).transform("max"), ordered.index)).sum()
+    return ordered.loc[counts.index].assign(n=counts)
+
+
+def _whole_runs(contacts: DataFrame) -> DataFrame:
+    contact = "struct(day, gestion_id, resultado)"
+    answered = summarise(contacts.where(f"NOT {_SILENT}"), "factura_id", last_answered=f"max({contact})")
+    unanswered = f"count_if(last_answered IS NULL OR {contact} > last_answered)"
+    runs = summarise(
+        look_up(contacts, answered, "factura_id"),
+        "factura_id",
+        n_gestiones="sum(n)",
+        ultima_fecha="date_from_unix_date(max(day))",
+        ultimo_resultado=f"max({contact}).resultado",
+        num_no_contesta_cons=f"int({unanswered})",
+        revisar_datos=f"{unanswered} >= {UNREACHABLE_RUN}",
+    )
+    return pin(runs)
+
+
+send_with_tasks(__name__)

@@ -1,14 +1,10 @@
-"""The stream of change requests: landing it, applying it to the ledger, and rescoring what it touches.
-
-A request may be delivered again at any later time, so the ids seen are kept as state without a watermark.
-"""
+"""The stream of change requests: landing it, applying it to the ledger, and rescoring what it touches."""
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlin.errors import InputError
 from dunlin.features.live import live_features
 from dunlin.functions.common import utc_day
 from dunlin.functions.scores import PROBABILITIES
@@ -17,13 +13,13 @@ from dunlin.ledger.replay import addressed, replay
 from dunlin.ledger.rules import CHANGES, IS_ACCEPTED
 from dunlin.models.history import BY_EVENT, History, new_predictions
 from dunlin.models.registry import production_model
-from dunlin.operators.frames import stack, summarise, with_sql
+from dunlin.operators.frames import merged, stack, summarise, with_sql
 from dunlin.sources.ledger import Ledger
-from dunlin.sources.requests import ENVELOPE, distinct_requests, parse_requests
-from dunlin.sources.store import Release, Store
+from dunlin.sources.requests import ENVELOPE, parse_requests
+from dunlin.sources.store import Release, Store, store_apart_from
 from dunlin.sources.tables import conform, read_tables, stream_table
 from dunlin.sources.workspace import pin
-from dunlin.streaming.batches import drain, stored_rows_of
+from dunlin.streaming.batches import drain_requests, stored_rows_of
 
 
 def stream_request_intake(
@@ -36,8 +32,8 @@ def stream_request_intake(
         release.append("landed_requests", judged.where("bien_formada").hint("rebalance", "dia"), partition_by=["dia"])
         release.append("malformed_requests", judged.where("NOT bien_formada"))
 
-    requests = distinct_requests(stream_table(spark, data_dir, "solicitudes", files_per_batch))
-    store = drain(requests, Store(spark, output_dir), "request_intake", land)
+    requests = stream_table(spark, data_dir, "solicitudes", files_per_batch)
+    store = drain_requests(requests, Store(spark, output_dir), "request_intake", land)
     landed = stack(store.read("landed_requests"), store.read("malformed_requests"))
     return landed.select("solicitud_id", "tipo", "enviada_at", "dia", "bien_formada")
 
@@ -52,9 +48,7 @@ def stream_ledger_updates(
     """
     kinds = tuple(CHANGES)
     invoices, clients = read_tables(spark, data_dir, "facturas", "clientes")
-    store = Store(spark, output_dir)
-    if store.root == Store(spark, data_dir).root:
-        raise InputError("The ledger stream replays onto the invoices as given, so it needs its own output location")
+    store = store_apart_from(spark, data_dir, output_dir)
 
     def update(batch: DataFrame, release: Release) -> None:
         arrived = pin(addressed(parse_requests(batch, *kinds), kinds, clients, keep=("recurso_id", "cuerpo")))
@@ -62,15 +56,19 @@ def stream_ledger_updates(
         replayed = replay(pin(stack(arrived, logged)), invoices, kinds)
         outcomes = replayed.outcomes.select(*(f"event.{name}" for name in ENVELOPE), "factura_id", "outcome")
         release.append("ledger_request_log", arrived)
-        release.upsert("facturas", replayed.invoices, ["factura_id"], start=invoices)
-        release.upsert("ledger_outcomes", outcomes.select("solicitud_id", "factura_id", "outcome"), ["solicitud_id"])
+        current = store.read("facturas") if "facturas" in store else invoices
+        verdicts = outcomes.select("solicitud_id", "factura_id", "outcome")
+        release.replace(
+            facturas=merged(current, replayed.invoices, "factura_id"),
+            ledger_outcomes=merged(store.get("ledger_outcomes"), verdicts, "solicitud_id"),
+        )
         rejected = outcomes.where(f"NOT {IS_ACCEPTED}")
         if "ledger_quarantine" in store:
             rejected = stack(rejected, store.read("ledger_quarantine").join(outcomes, "solicitud_id", "left_anti"))
         release.replace(ledger_quarantine=rejected)
 
-    requests = distinct_requests(stream_table(spark, data_dir, "solicitudes", files_per_batch), *kinds)
-    drain(requests, store, "ledger_updates", update)
+    requests = stream_table(spark, data_dir, "solicitudes", files_per_batch).where(F.col("tipo").isin(*kinds))
+    drain_requests(requests, store, "ledger_updates", update)
     applied = summarise(store.read("ledger_outcomes").where(IS_ACCEPTED), "factura_id", applied="count(*)")
     return (
         store.read("facturas")
@@ -134,8 +132,8 @@ def stream_event_rescoring(
         if to_history:
             History(data_dir, store).save(release, new_predictions(answers, BY_EVENT))
 
-    requests = distinct_requests(stream_table(spark, data_dir, "solicitudes", files_per_batch), *kinds)
-    drain(requests, store, "event_rescoring", rescore)
+    requests = stream_table(spark, data_dir, "solicitudes", files_per_batch).where(F.col("tipo").isin(*kinds))
+    drain_requests(requests, store, "event_rescoring", rescore)
     return store.read("event_predictions").select("solicitud_id", *key, *results)
 
 

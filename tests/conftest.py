@@ -56,6 +56,12 @@ def other_future(tmp_path_factory, sample):
     return data_set(tmp_path_factory.mktemp("other_future"), sample, facturas=invoices)
 
 
+@pytest.fixture(scope="session")
+def saved_model(run, sample):
+    """Where a fitted model lies, for tests on data sets of their own that need not fit another."""
+    return run("logistic_model_fit", sample).output_dir
+
+
 @pytest.fixture(scope="session")
 def run(request, spark, tmp_path_factory):
     """The result of a job on a data set. All jobs that the selected tests declare are started at once."""

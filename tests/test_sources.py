@@ -10,14 +10,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from dunlin.errors import InputError
-from dunlin.operators.frames import small_table
+from dunlin.operators.frames import merged, small_table
 from dunlin.plans.ingestion.changes import merge_promise_updates
 from dunlin.plans.ingestion.file_import import csv_ledger_import
 from dunlin.plans.operations.dashboard import dashboard_summary
 from dunlin.sources.csv_lines import HEADERS, MAY_BE_EMPTY
 from dunlin.sources.requests import parse_requests
 from dunlin.sources.schemas import SCHEMAS, ddl
-from dunlin.sources.store import UPSERTS_BEFORE_REWRITE, Store
+from dunlin.sources.store import Store
 from dunlin.sources.tables import read_table, read_tables
 from dunlin.sources.workspace import work_dir
 from tests.support import assert_same_rows, data_set, read_rows, records
@@ -61,18 +61,18 @@ def test_a_second_writer_is_refused(spark, tmp_path):
         second.publish(table=spark.range(2))
 
 
-def test_upserts_and_appends_keep_the_table_right_through_a_rewrite(spark, tmp_path):
+def test_merges_and_appends_keep_the_table_right(spark, tmp_path):
     store, expected = Store(spark, str(tmp_path)), dict.fromkeys(range(5), -1)
     start = small_table(spark, expected.items(), "key int, value int")
-    for turn in range(UPSERTS_BEFORE_REWRITE + 3):
-        is_append = turn in (3, UPSERTS_BEFORE_REWRITE + 2)
-        change = {100 + turn if is_append else turn % 7: turn}
-        rows = small_table(spark, change.items(), "key int, value int")
+    for turn, key in enumerate([100, 1, 101, 102, 100, 7]):
+        rows = small_table(spark, [(key, turn)], "key int, value int")
         with store.release() as release:
-            release.append("table", rows) if is_append else release.upsert("table", rows, ["key"], start=start)
-        expected |= change
+            if key >= 100 and key not in expected:
+                release.append("table", rows, start=start)
+            else:
+                release.replace(table=merged(store.get("table"), rows, "key"))
+        expected[key] = turn
         assert sorted(map(tuple, store.read("table").collect())) == sorted(expected.items())
-    assert "changes" not in store.entries["table"]
 
 
 BODIES = {
@@ -200,9 +200,9 @@ def test_a_full_refresh_forgets_the_requests_applied_to_the_old_tables(spark, sa
     merge_promise_updates(spark, sample, str(tmp_path))
     assert "editar_promesa_journal" in Store(spark, str(tmp_path))
     csv_ledger_import(spark, sample, str(tmp_path))
-    assert [name for name in Store(spark, str(tmp_path)).entries if "_journal" in name or "quarantine" in name] == [
-        "import_quarantine"
-    ]
+    store = Store(spark, str(tmp_path))
+    kept = [name for name in store.entries if name.endswith(("_journal", "quarantine")) and store.read(name).count()]
+    assert kept == ["import_quarantine"]
 
 
 @pytest.mark.parametrize(("name", "is_split"), [('Comillas "y", comas', True), ("Dos\nlineas", False)])

@@ -1,7 +1,10 @@
 """Streams end in the same tables whatever the order of arrival, the batch boundaries and the restarts."""
 
+import inspect
 import random
 from contextlib import contextmanager
+from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,9 +14,9 @@ from dunlin.definitions import sql_definition
 from dunlin.operators.frames import concurrently
 from dunlin.sources.store import Store
 from dunlin.sources.tables import stream_table
-from dunlin.streaming.batches import drain
+from dunlin.streaming.batches import drain, drain_requests
 from tests.by_hand import Book
-from tests.support import assert_same_rows, data_set, read_rows, records, run_sql, write_table
+from tests.support import assert_same_rows, data_set, read_rows, records, request_row, run_sql, write_table
 
 CONTACT_STREAMS = [
     "stream_contact_activity", "stream_contact_bursts", "stream_no_answer_runs", "stream_promise_followups"
@@ -23,12 +26,18 @@ DEFINED = [*CONTACT_STREAMS, "stream_request_intake"]
 
 
 @pytest.fixture(scope="module")
-def piecemeal(spark, awkward, tmp_path_factory):
+def folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("piecemeal")
+
+
+@pytest.fixture(scope="module")
+def piecemeal(spark, awkward, folder):
     """Each stream's result after the rows that it streams arrive shuffled in three files, with a restart after one."""
-    folder = tmp_path_factory.mktemp("piecemeal")
 
     def in_three_parts(name):
         rng, job = random.Random(3), all_jobs()[name]
+        if "part_rows" in inspect.signature(job).parameters:
+            job = partial(job, part_rows=50)
         tables = ["solicitudes"] if name in REQUEST_STREAMS else ["gestiones", "promesas_pago"]
         shuffled = {table: sorted(read_rows(awkward, table), key=lambda _: rng.random()) for table in tables}
         data_dir = data_set(folder / name, awkward, **{table: rows[::3] for table, rows in shuffled.items()})
@@ -47,6 +56,29 @@ def test_final_table_equals_the_batch_definition(piecemeal, awkward, job):
     assert_same_rows(piecemeal[job], run_sql(sql_definition(job), awkward))
 
 
+@pytest.mark.parametrize(
+    ("table", "key", "busiest"),
+    [("contact_bursts", "cliente_id", "CLI000000001"), ("no_answer_runs", "factura_id", "F1")],
+)
+def test_a_busy_key_is_split_and_the_stored_table_is_the_result(spark, piecemeal, folder, table, key, busiest):
+    store = Store(spark, folder / f"stream_{table}-out")
+    assert_same_rows(store.read(table), piecemeal[f"stream_{table}"])
+    parts = store.read(f"{table}_parts").select(key, "part").toArrow().to_pandas()
+    assert parts[parts[key] == busiest].part.nunique() > 16 and parts.groupby(key).part.nunique().min() <= 2
+
+
+def test_requests_count_once_however_late_and_leave_no_state(spark, tmp_path):
+    requests = [request_row(number, "puntuar_factura") for number in range(3000)]
+    year_late = requests.pop(7) | {"enviada_at": requests[0]["enviada_at"] - timedelta(365)}
+    deliveries = [requests[:1500], requests[1500:] * 2, [year_late, requests[3]], [year_late], requests]
+    landed = []
+    for part, rows in enumerate(deliveries):
+        write_table(tmp_path, "solicitudes", rows, part)
+        stream, store = stream_table(spark, str(tmp_path), "solicitudes"), Store(spark, tmp_path / "out")
+        drain_requests(stream, store, "landing", lambda batch, _: landed.append(batch.count()))
+    assert landed == [1500, 1499, 1, 0, 0] and not list((tmp_path / "out" / "_progress").rglob("state"))
+
+
 @pytest.mark.needs("larger_sample", "stream_ledger_updates")
 def test_ledger_equals_applying_requests_in_id_order(piecemeal, run, awkward, larger_sample):
     in_one_batch = run("stream_ledger_updates", larger_sample).table
