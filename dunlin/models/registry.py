@@ -2,7 +2,8 @@
 
 import hashlib
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
@@ -11,6 +12,7 @@ from pyspark.sql import SparkSession
 from dunlin.errors import InputError
 from dunlin.features.predictors import PREDICTORS
 from dunlin.models.classifier import Classifier
+from dunlin.models.forest import ForestModel
 from dunlin.models.logistic import LogisticModel, fit_logistic
 from dunlin.models.preprocessing import Preprocessing
 from dunlin.models.training import TRAIN, TRAINING_TABLES, labelled_rows
@@ -20,6 +22,7 @@ from dunlin.sources.tables import table_signature
 from dunlin.sources.workspace import work_dir
 
 _LINEAR_FIELDS = ("intercepts", "coefficients", "iterations")
+_FOREST_FIELDS = ("trees", "levels", "task_rows", "group_trees")
 _PROVIDING = threading.Lock()
 
 
@@ -34,6 +37,9 @@ def save_model(release: Release, model: Classifier) -> None:
     }
     if isinstance(model, TreeModel):
         release.artifact("model_trees", model.ensemble.save)
+    elif isinstance(model, ForestModel):
+        release.replace(model_forest=model.pieces)
+        document["forest"] = {name: getattr(model, name) for name in _FOREST_FIELDS}
     else:
         document["linear"] = {name: getattr(model, name) for name in _LINEAR_FIELDS}
     release.document("model", document)
@@ -52,6 +58,8 @@ def load_model(store: Store) -> Classifier:
     common = document["version"], tuple(document["classes"]), Preprocessing.from_document(document["preprocessing"])
     if "linear" in document:
         return LogisticModel(*common, **document["linear"])
+    if "forest" in document:
+        return ForestModel(*common, store.read("model_forest"), **document["forest"])
     return TreeModel(*common, PipelineModel.load(store.path("model_trees")))
 
 
@@ -68,10 +76,16 @@ def production_model(spark: SparkSession, data_dir: str, model_dir: str | None =
 
 def default_model(spark: SparkSession, data_dir: str, provide: Callable[[], Classifier]) -> Classifier:
     """The model that this application keeps for the training tables as they are now; ``provide`` gives the first."""
-    signatures = " ".join(table_signature(spark, data_dir, name) for name in TRAINING_TABLES)
-    with _PROVIDING:
-        store = Store(spark, f"{work_dir(spark)}/model-{hashlib.sha256(signatures.encode()).hexdigest()[:16]}")
+    with application_store(spark, data_dir) as store:
         if "model" not in store:
             with store.release() as release:
                 save_model(release, provide())
     return load_model(store)
+
+
+@contextmanager
+def application_store(spark: SparkSession, data_dir: str) -> Iterator[Store]:
+    """Where this application keeps what it has fitted on the training tables as they are now. One thread at a time."""
+    signatures = " ".join(table_signature(spark, data_dir, name) for name in TRAINING_TABLES)
+    with _PROVIDING:
+        yield Store(spark, f"{work_dir(spark)}/model-{hashlib.sha256(signatures.encode()).hexdigest()[:16]}")

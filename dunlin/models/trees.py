@@ -1,32 +1,27 @@
-"""The tree ensembles that compete with the logistic model."""
+"""The boosted trees that compete with the logistic model and the forest."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from dunlin.defaults import SEED
 from dunlin.models.classifier import Classifier
+from dunlin.models.forest import TREES
 from dunlin.models.training import TrainingSet, with_features
 from dunlin.operators.frames import concurrently, with_sql
 from dunlin.sources.workspace import pin
 
-TREES = 200
 BOOSTING_DEPTH = 6
 BOOSTING_STEP = 0.1
 
-# The forest may grow as deep as Spark allows. Every task gets the whole model, so its size is bounded in another way: a
-# leaf holds at least this share of the train weight.
-FOREST_DEPTH = 30
-FOREST_LEAF_SHARE = 0.002
-
 
 @dataclass(frozen=True)
 class TreeModel(Classifier):
-    """Either one multi-class stage, or one binary stage per class that sets it against the rest."""
+    """One binary stage per class, which sets it against the rest."""
 
     ensemble: PipelineModel
 
@@ -34,38 +29,18 @@ class TreeModel(Classifier):
         votes = [stage.getProbabilityCol() for stage in self.ensemble.stages]
         voted = self.ensemble.transform(with_features(rows.withColumn("vector", self.preprocessing.vector())))
         worked = voted.withColumns({name: vector_to_array(voted[name]) for name in votes})
-        if len(votes) == 1:
-            return worked, [f"{votes[0]}[{index}]" for index in range(len(self.classes))]
         return worked, [f"{name}[1]" for name in votes]
 
 
-def fit_forest(
-    training: TrainingSet, trees: int = TREES, depth: int = FOREST_DEPTH, leaf_share: float = FOREST_LEAF_SHARE
-) -> TreeModel:
-    """A random forest with balanced class weights."""
-    settings = {"numTrees": trees, "maxDepth": depth, "minWeightFractionPerNode": leaf_share}
-    forest = RandomForestClassifier(weightCol="weight", seed=SEED, **settings).fit(_pinned(training))
-    return _tree_model(training, training.version("random_forest", settings), [forest])
-
-
 def fit_boosted_trees(training: TrainingSet, trees: int = TREES, depth: int = BOOSTING_DEPTH) -> TreeModel:
     """Gradient-boosted trees. Spark's are binary, so one ensemble per class is fitted, all at the same time."""
     settings = {"maxIter": trees, "maxDepth": depth, "stepSize": BOOSTING_STEP}
-    vectors = _pinned(training)
+    # Every task of a fit carries the plan behind its rows, and an ensemble runs thousands of tasks.
+    vectors = pin(with_features(training.vectors()))
 
     def against_the_rest(index: int) -> GBTClassificationModel:
-        return GBTClassifier(seed=SEED, **settings).fit(with_sql(vectors, label=f"double(label = {index})"))
-
-    members = concurrently(vectors.sparkSession, against_the_rest, range(len(training.classes)))
-    return _tree_model(training, training.version("boosted_trees", settings), members)
-
-
-def _pinned(training: TrainingSet) -> DataFrame:
-    """Every task of a fit carries the plan behind its rows, and an ensemble runs thousands of tasks."""
-    return pin(with_features(training.vectors()))
-
+        stage = GBTClassifier(seed=SEED, **settings).fit(with_sql(vectors, label=f"double(label = {index})"))
+        return stage.setProbabilityCol(f"_votes_{index}").setRawPredictionCol("").setPredictionCol("")
 
-def _tree_model(training: TrainingSet, version: str, stages: list) -> TreeModel:
-    for index, stage in enumerate(stages):
-        stage.setProbabilityCol(f"_votes_{index}").setRawPredictionCol("").setPredictionCol("")
-    return TreeModel(version, training.classes, training.preprocessing, PipelineModel(stages))
+    ensemble = PipelineModel(concurrently(vectors.sparkSession, against_the_rest, range(len(training.classes))))
+    return TreeModel(training.version("boosted_trees", settings), training.classes, training.preprocessing, ensemble)
