@@ -1,22 +1,18 @@
-"""The production classifier: multinomial logistic regression, fitted by Spark ML and scored as column expressions."""
+"""The production classifier: multinomial logistic regression, scored as column expressions."""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 
 from dunlin.errors import InputError
 from dunlin.models.classifier import Classifier
-from dunlin.models.training import TrainingSet, with_features
-from dunlin.operators.principal_axes import principal_axes, project
+from dunlin.models.training import TrainingSet
+from dunlin.operators.softmax import SoftmaxRegression
 from dunlin.sources.workspace import pin
 
-# Directions with a smaller share of the variance are exact dependencies among the inputs and carry nothing.
-MIN_VARIANCE_SHARE = 1e-13
-
 
 class Settings(NamedTuple):
     """``c`` is the inverse strength of the L2 penalty; ``class_weight`` is ``balanced`` or ``none``."""
@@ -49,43 +45,25 @@ class LogisticModel(Classifier):
 
 
 class LogisticTrainer:
-    """Fits logistic models on one training set.
-
-    The inputs are strongly correlated, which makes L-BFGS crawl, and each of its iterations reads all rows. They are
-    therefore rotated onto their principal axes first. A rotation leaves the L2 penalty unchanged, so the optimum is the
-    same, but Spark's per-column scaling now removes the correlation and far fewer iterations reach it.
-    """
+    """Fits logistic models on one training set."""
 
     def __init__(self, training: TrainingSet):
         if len(training.classes) < 2:
             raise InputError(f"All train rows have class {training.classes[0]}")
-        self._training, vectors = training, training.vectors()
-        self._axes = principal_axes(vectors)
-        self._rank = max(int((self._axes.shares > MIN_VARIANCE_SHARE).sum()), 1)
-        self._rows = with_features(pin(project(vectors, self._axes, self._rank)))
+        self._training = training
+        self._regression = SoftmaxRegression(pin(training.vectors()), training.size, len(training.classes))
 
     def fit(self, settings: Settings = Settings()) -> LogisticModel:
         """Minimise the summed, weighted log loss plus the squared coefficients over ``2 * c``."""
-        training = self._training
-        estimator = LogisticRegression(
-            family="multinomial",
-            standardization=False,
-            # Spark minimises the mean loss, and with or without balancing the weights sum to the number of rows.
-            regParam=1 / (settings.c * training.size),
-            maxIter=settings.max_iter,
-            tol=settings.tol,
-        )
-        if settings.class_weight == "balanced":
-            estimator.setWeightCol("weight")
-        fitted = estimator.fit(self._rows)
-        coefficients = fitted.coefficientMatrix.toArray() @ self._axes.directions[:, : self._rank].T
+        training, is_balanced = self._training, settings.class_weight == "balanced"
+        fitted, passes = self._regression.fit(1 / settings.c, is_balanced, settings.max_iter, settings.tol)
         return LogisticModel(
             training.version("logistic", settings),
             training.classes,
             training.preprocessing,
-            intercepts=(fitted.interceptVector.toArray() - coefficients @ self._axes.mean).tolist(),
-            coefficients=coefficients.tolist(),
-            iterations=fitted.summary.totalIterations,
+            intercepts=fitted[:, 0].tolist(),
+            coefficients=fitted[:, 1:].tolist(),
+            iterations=passes,
         )
 
 
