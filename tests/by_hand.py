@@ -1,7 +1,7 @@
 """The request rules as a plain loop over one request at a time, to compare the distributed jobs with."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date
 
 from dunlin.catalogs import (
@@ -24,7 +24,6 @@ class Book:
         self.invoices = {row["factura_id"]: row for row in read_rows(data_dir, "facturas")}
         self.clients = {row["cliente_id"] for row in read_rows(data_dir, "clientes")}
         self.outcomes, self.accepted, self.rejected, self.edited = {}, Counter(), Counter(), {}
-        handlers = self._handlers()
         requests = records(run_sql(f"FROM ({sql_definition('checked_requests')}) ORDER BY solicitud_id", data_dir))
         for request in (request for request in requests if request["tipo"] in kinds):
             number, body = request["solicitud_id"], json.loads(request["body"] or "{}")
@@ -32,10 +31,13 @@ class Book:
             generated = f"FACAPP{len(self.invoices) + 1:06d}" if serial_ids else f"FACAPP{number}"
             self._turn, is_edit = number, request["tipo"].startswith("editar")
             target = request["recurso_id"] if is_edit else body.get("factura_id") or generated
-            failure = handlers[request["tipo"]](target, body) if request["bien_formada"] else "malformed"
+            failure = self._apply(request, target, body) if request["bien_formada"] else "malformed"
             self.outcomes[number] = (failure, None) if failure else ("accepted", target)
             (self.rejected if failure else self.accepted)[target] += 1
 
+    def _apply(self, request, target, body):
+        return self._handlers()[request["tipo"]](target, body)
+
     def _handlers(self):
         return {
             "crear_factura": self._create,
@@ -149,6 +151,30 @@ class WholeBook(Book):
         self.promises[target].update(estado_promesa=state, se_cumplio=state == "cumplida" if kept is None else kept)
 
 
+class ScopeBook(WholeBook):
+    """Also lists, per invoice, each request ``affecting`` it: its id, when it was sent, and whether it is its own."""
+
+    def __init__(self, data_dir: str):
+        self.affecting = defaultdict(list)
+        super().__init__(data_dir)
+
+    def _apply(self, request, target, body):
+        kind, was_paid = request["tipo"], self.invoices.get(target, {}).get("fecha_pago_real")
+        active = (each for each in self.promises.values() if each["estado_promesa"] == "activa")
+        running = [each for each in active if each["factura_id"] == target]
+        if failure := super()._apply(request, target, body):
+            return failure
+        if kind.endswith("promesa"):
+            touched = [self.promises[target if kind == "editar_promesa" else next(reversed(self.promises))]]
+        else:
+            touched = [self.invoices[target], *(running if kind == "registrar_pago" else [])]
+        is_alone = kind.endswith("factura") and not was_paid and not touched[0]["fecha_pago_real"]
+        own, clients = touched[0]["factura_id"], set() if is_alone else {each["cliente_id"] for each in touched}
+        for name, invoice in self.invoices.items():
+            if name == own or invoice["cliente_id"] in clients:
+                self.affecting[name].append((request["solicitud_id"], request["enviada_at"], name == own))
+
+
 def _closed(invoice):
     if not invoice["fecha_pago_real"]:
         return invoice
