@@ -1,6 +1,6 @@
 """Values that jobs use when the caller gives none."""
 
-from datetime import date
+from datetime import date, timedelta
 
 # The reporting date, and the scoring date before it.
 CUT = date(2023, 1, 30)
@@ -13,4 +13,7 @@ MONTH_END = date(2023, 4, 30)
 PERIOD_START = date(2021, 4, 1)
 PERIOD_END = date(2023, 3, 31)
 
+# The month ends at which model upkeep is replayed.
+BACKTEST_CUTS = tuple(date(2022 + month // 12, month % 12 + 1, 1) - timedelta(1) for month in range(1, 13))
+
 SEED = 42
