@@ -106,7 +106,11 @@ def _with_facts(wanted: DataFrame, ledger: Ledger, cut: date | None) -> DataFram
         lambda: _with_invoice_facts(wanted, ledger, cut),
         lambda: with_paid_summary(wanted.select(ASK).distinct(), ledger.invoices, cut),
     )
-    return of_invoice.join(_with_client_facts(asks, ledger, cut), ASK)
+    if cut:
+        return of_invoice.join(_with_client_facts(asks, ledger, cut), ASK)
+    # With many cuts a client has an ask for every pair of issue day and cut, so only its cuts go through the window.
+    days = wanted.select("cliente_id", "fecha_corte").distinct()
+    return of_invoice.join(asks.join(_with_client_facts(days, ledger, cut), days.columns), ASK)
 
 
 def _with_invoice_facts(wanted: DataFrame, ledger: Ledger, cut: date | None) -> DataFrame:

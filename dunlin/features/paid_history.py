@@ -16,6 +16,7 @@ from dunlin.operators.spans import join_days_to_spans, state_as_of
 from dunlin.sources.workspace import pin
 
 ASK = ["cliente_id", "fecha_emision", "fecha_corte"]
+_ISSUE_DAY = ASK[:2]
 
 # A summary of some paid invoices. ``before_streak`` counts them through the last one that was not late.
 _SUMS = ["paid", "billed", "late_days", "punctual"]
@@ -98,16 +99,17 @@ def _at_many_cuts(asks: DataFrame, events: DataFrame) -> DataFrame:
     Each issue day's summary has a version per payment day. From ``complete_on``, no payment is still to come for that
     day or any before it, and one cumulative row stands for them all. So at any cut a client's paid history is one
     cumulative row plus the few days whose payments are still coming in.
+
+    No window holds a client's pairs of issue day and cut. Each runs along one issue day, along one cut, or over the
+    issue days alone, so a busy client is spread over as many tasks as it has days.
     """
     in_day = Window.partitionBy("cliente_id", "fecha_emision").orderBy("day")
     by_issue = Window.partitionBy("cliente_id").orderBy("fecha_emision")
-    changes = _summed(events, "day").repartition("cliente_id")
-    versions = pin(
-        carry(changes, in_day, sums=[*_SUMS, "before_streak"], maxima=["newest"]).withColumns(
-            {"replaced_on": F.lead("day").over(in_day), "complete_on": F.max("day").over(by_issue)}
-        )
-    )
-    finals = versions.where("replaced_on IS NULL").drop("day", "replaced_on")
+    changes = carry(_summed(events, "day"), in_day, sums=[*_SUMS, "before_streak"], maxima=["newest"])
+    versions = pin(changes.withColumn("replaced_on", F.lead("day").over(in_day)))
+    finals = versions.where("replaced_on IS NULL").withColumn("complete_on", F.max("day").over(by_issue))
+    finals = finals.drop("day", "replaced_on")
+    versions = versions.join(finals.select(*_ISSUE_DAY, "complete_on"), _ISSUE_DAY)
     cumulative = _across_issue_days(finals, by_issue).withColumns(
         {"day": F.col("complete_on"), "last": F.date_sub(F.lead("complete_on").over(by_issue), 1)}
     )
@@ -115,6 +117,7 @@ def _at_many_cuts(asks: DataFrame, events: DataFrame) -> DataFrame:
     cuts = asks.select("cliente_id", "fecha_corte").distinct()
     at_cut = join_days_to_spans(cuts, stack(cumulative, incoming), ["cliente_id"], "fecha_corte", "day", "last")
 
-    eventual = _before_issue(asks, finals, ["cliente_id"], "eventual")
+    issue_days = asks.select(_ISSUE_DAY).distinct()
+    eventual = asks.join(_before_issue(issue_days, finals, ["cliente_id"], "eventual"), _ISSUE_DAY)
     both = _before_issue(eventual, at_cut.select(*ASK, *_SUMMARY), ["cliente_id", "fecha_corte"], "partial")
     return both.selectExpr(*asks.columns, "if(complete_on > fecha_corte, partial, eventual) AS history")
