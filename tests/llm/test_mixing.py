@@ -1,12 +1,17 @@
 """A mix gives every source its target, evenly along its length."""
 
+import re
+from collections import Counter
+from itertools import cycle
+
 import numpy as np
 import pytest
 
 from dunlin.errors import InputError
 from dunlin.llm.mixing import Mix
+from dunlin.llm.queries import source_mix
 from tests.llm.support import documents, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, read_rows
 
 # By code point the sources are "", "B", "a", "z" and null, so their weights are 5, 2, 1, 5 and 2.
 ROWS = [
@@ -74,3 +79,36 @@ def test_a_corpus_without_words_gives_nothing(spark, rows):
 def test_weights_must_be_positive(spark):
     with pytest.raises(InputError):
         Mix(documents(spark, [], "source string"), weights=(1, 0))
+
+
+def test_the_schedule_is_that_of_mapping_one_point_after_the_other(mix):
+    owners = [source for source, target in TARGETS.items() for _ in range(0, target, 16)]
+    bits, used, expected = (len(owners) - 1).bit_length(), Counter(), []
+    for slot in range(2**bits):
+        if (point := int(f"{slot:0{bits}b}"[::-1], 2)) < len(owners):
+            expected.append((slot, owners[point], used[owners[point]]))
+            used[owners[point]] += 1
+    found = mix.schedule().selectExpr("slot", "nvl(origin.source, 'null')", "block")
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_the_sample_is_mixed_to_the_targets_of_plain_resharing(spark, larger_sample):
+    docs, sizes = {row["doc_id"]: row for row in read_rows(larger_sample, "documents")}, Counter()
+    for row in docs.values():
+        row["size"] = len(re.findall(r"[^ \t-\r]+", row["text"] or ""))
+        sizes[row["source"]] += row["size"]
+    weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle((5, 2, 1))))
+    targets, excess = Counter(), sizes.total()
+    while excess > 1e-6:
+        takers = [source for source in sizes if targets[source] < 3 * sizes[source]]
+        shares = {source: excess * weights[source] / sum(map(weights.get, takers)) for source in takers}
+        targets.update({source: min(share, 3 * sizes[source] - targets[source]) for source, share in shares.items()})
+        excess = sizes.total() - targets.total()
+    taken = Counter()
+    for row in source_mix(spark, larger_sample).collect():
+        given = docs.pop(row.doc_id)
+        source = given["source"]
+        assert (row.size, row.source_size, row.target) == (given["size"], sizes[source], pytest.approx(targets[source]))
+        assert row.taken <= 3 * row.size
+        taken[source] += row.taken
+    assert not docs and dict(taken) == pytest.approx(dict(targets), abs=1)
