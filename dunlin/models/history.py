@@ -9,6 +9,7 @@ from dunlin.functions.cutoff import has_valid_class
 from dunlin.functions.scores import PROBABILITIES, with_scores
 from dunlin.operators.frames import look_up, stack, summarise, with_sql
 from dunlin.operators.ordered import last_per_group, with_position
+from dunlin.sources.schemas import LAYOUT_COLUMNS
 from dunlin.sources.store import Release, Store
 from dunlin.sources.tables import read_tables
 from dunlin.sources.workspace import pin
@@ -18,7 +19,7 @@ HISTORY = "predicciones_factura"
 # Where a prediction came from. Only imported ones hold raw probabilities; the scoring jobs store adjusted ones.
 IMPORTED, BY_BATCH, BY_EVENT, ON_DEMAND = "historico", "lote", "evento", "demanda"
 
-_MONTH = "mes_corte"
+(_MONTH,) = LAYOUT_COLUMNS[HISTORY]
 _WHEN_IMPORTED = {
     "origen": f"'{IMPORTED}'",
     "solicitud_id": "bigint(NULL)",

@@ -50,8 +50,8 @@ class LogisticTrainer:
     def __init__(self, training: TrainingSet):
         if len(training.classes) < 2:
             raise InputError(f"All train rows have class {training.classes[0]}")
-        self._training = training
-        self._regression = SoftmaxRegression(pin(training.vectors()), training.size, len(training.classes))
+        self._training, inputs = training, len(training.preprocessing.inputs())
+        self._regression = SoftmaxRegression(pin(training.vectors()), training.size, inputs, len(training.classes))
 
     def fit(self, settings: Settings = Settings()) -> LogisticModel:
         """Minimise the summed, weighted log loss plus the squared coefficients over ``2 * c``."""

@@ -66,10 +66,16 @@ def look_up(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
 
 
 def merged(table: DataFrame | None, changes: DataFrame, *keys: str) -> DataFrame:
-    """``table`` with ``changes`` in place of its rows that have the same keys; without a table, just the changes."""
+    """``table`` with ``changes`` in place of its rows that have the same keys; without a table, just the changes.
+
+    Pin ``changes`` unless they are cheap to read. If they count few enough to broadcast, the table is not shuffled.
+    """
     if table is None:
         return changes
-    untouched = look_up(table, changes.select(*keys).distinct(), *keys, how="left_anti")
+    if changes.count() <= MAX_BROADCAST_KEYS:
+        untouched = table.join(F.broadcast(changes.select(*keys)), list(keys), "left_anti")
+    else:
+        untouched = look_up(table, changes.select(*keys).distinct(), *keys, how="left_anti")
     return untouched.select(table.columns).unionByName(changes.select(table.columns))
 
 

@@ -10,6 +10,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +25,10 @@ _ROWS_AT_ONCE = 1024
 
 
 class SoftmaxRegression:
-    """Fits on ``size`` pinned rows of ``vector``, ``label`` (from 0) and ``weight``, as often as asked."""
+    """Fits on ``size`` pinned rows of a ``vector`` of ``inputs`` numbers, a ``label`` from 0 and a ``weight``."""
 
-    def __init__(self, rows: DataFrame, size: int, classes: int, warm_start_rows: int = WARM_START_ROWS):
-        share, self._rows, self._classes = warm_start_rows / size, rows, classes
+    def __init__(self, rows: DataFrame, size: int, inputs: int, classes: int):
+        share, self._rows, self._inputs, self._classes = WARM_START_ROWS / size, rows, inputs, classes
         schema = rows.schema.toNullable().add("stands_for", "double")
         sample = rows.mapInArrow(lambda batches: _drawn(batches, share), schema)
         self._sample, self._is_scattered = sample.toArrow(), rows.rdd.getNumPartitions() > _FAN_IN
@@ -38,7 +39,7 @@ class SoftmaxRegression:
         They minimise the summed log loss plus half the ``penalty`` times the squared coefficients. The last step is the
         first that promises less than ``tolerance`` of that sum.
         """
-        penalties = np.tile([0, *[penalty] * len(self._sample["vector"][0])], (self._classes, 1))
+        penalties = np.tile([0, *[penalty] * self._inputs], (self._classes, 1))
         start, batches = np.zeros(penalties.shape), self._sample.to_batches()
         if len(self._sample["label"].unique()) == self._classes:
             start, _ = _minimise(lambda at: _sums(batches, at, weighted), start, penalties, max_passes, tolerance)
@@ -56,11 +57,12 @@ class SoftmaxRegression:
 
 
 def _drawn(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[pa.RecordBatch]:
-    """About this ``share`` of the rows and at least one, each with the number that it ``stands_for``.
+    """About this ``share`` of the rows, each with the number that it ``stands_for``.
 
     Half are drawn by their leverage. A few outliers can decide a coefficient, and a start that ignores them is far off.
     """
-    owed = 1.0
+    # Each partition starts at another point of the golden-ratio sequence, so even tiny ones give their share.
+    owed = TaskContext.get().partitionId() * 0.618033988749895 % 1
     for batch in batches:
         inputs = np.insert(to_matrix(batch["vector"]), 0, 1, axis=1)
         leverages = (inputs @ np.linalg.pinv(inputs.T @ inputs, hermitian=True) * inputs).sum(axis=1).clip(0)

@@ -28,11 +28,12 @@ def promise_reconciliation(
     promises, invoices = read_tables(spark, data_dir, "promesas_pago", "facturas", newer=store)
     judged = pin(judge_active_promises(promises, invoices, today))
     settled = judged.where("is_known AND estado_promesa != 'activa' OR se_cumplio != se_cumplio_anterior")
-    if PROMISE_CLOSINGS not in store or not settled.isEmpty():
+    if store.progress.get(PROMISE_CLOSINGS) != today.toordinal() or not settled.isEmpty():
         closed_at = F.lit(datetime.combine(today, time.max, UTC))
         stamped = settled.withColumns({"updated_at": closed_at, "dia": F.lit(today)})
         orphans = judged.where("NOT is_known").selectExpr(*promises.columns, "'unknown_invoice' AS reason")
         with store.release() as release:
+            release.progress[PROMISE_CLOSINGS] = today.toordinal()
             release.append(PROMISE_CLOSINGS, stamped.drop("is_known"))
             clients = release.read(PROMISE_CLOSINGS).where(is_today).select("cliente_id", "dia").distinct()
             stale = look_up(invoices.where(is_active(today)), clients, "cliente_id", how="inner")

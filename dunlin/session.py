@@ -9,7 +9,7 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Late records must always count, so stream state is never evicted and belongs on disk rather than on the heap.
+    # Late records must always count, so running summaries are never evicted and belong on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -91,7 +91,7 @@ _IS_WHOLE = "size(pair) = 2 AND try_cast(pair[1].end_mark AS bigint) = xxhash64(
 
 
 def distinct_requests(requests: DataFrame, *kinds: str) -> DataFrame:
-    """Each request once, however often it was delivered; only the given types if any are given. Works on streams."""
+    """Each request once, however often it was delivered; only the given types if any are given."""
     return (requests.where(F.col("tipo").isin(*kinds)) if kinds else requests).dropDuplicates(["solicitud_id"])
 
 

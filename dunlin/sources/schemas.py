@@ -153,6 +153,9 @@ LEDGER_IDS = {
 # Columns that older exports hold under another name.
 FORMER_NAMES = {"target_mora": "target"}
 
+# The derived columns by which the jobs lay out their copies of these tables.
+LAYOUT_COLUMNS = {"predicciones_factura": ("mes_corte",)}
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Columns and types as a schema string."""

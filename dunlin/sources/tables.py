@@ -12,7 +12,7 @@ from dunlin.errors import InputError
 from dunlin.operators.frames import concurrently, with_sql
 from dunlin.session import apply_defaults
 from dunlin.sources import files
-from dunlin.sources.schemas import FORMER_NAMES, SCHEMAS, ddl
+from dunlin.sources.schemas import FORMER_NAMES, LAYOUT_COLUMNS, SCHEMAS, ddl
 from dunlin.sources.store import Store
 
 _FORMAT_OPTIONS = {
@@ -60,6 +60,7 @@ def read_file(
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet table as a stream of the files that are in it now and that are added later."""
+    apply_defaults(spark)
     path = f"{data_dir}/{name}.parquet"
     if not files.exists(spark, path):
         raise InputError(f"In {data_dir}: table {name} is missing")
@@ -80,11 +81,15 @@ def table_signature(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def conform(rows: DataFrame, name: str, optional: Sequence[str] = ()) -> DataFrame:
-    """Keep the declared columns of table ``name``, in order and with their declared types, and any of ``optional``."""
+    """Keep the declared columns of table ``name``, in order and with their declared types, and any of ``optional``.
+
+    A column that the stored table is laid out by stays too, so that readers can skip folders by it.
+    """
     if rows.dtypes == list(SCHEMAS[name].items()):
         return rows
     declared = (f"CAST({column} AS {kind}) AS {column}" for column, kind in SCHEMAS[name].items())
-    return rows.selectExpr(*declared, *(column for column in optional if column in rows.columns))
+    extra = dict.fromkeys((*optional, *LAYOUT_COLUMNS.get(name, ())))
+    return rows.selectExpr(*declared, *(column for column in extra if column in rows.columns))
 
 
 def require_columns(rows: DataFrame, required: Iterable[str], purpose: str) -> None:

@@ -13,7 +13,7 @@ from dunlin.operators.arrays import send_with_tasks
 from dunlin.operators.frames import look_up, merged, stack, summarise, together, with_sql, with_variants
 from dunlin.operators.spans import join_days_to_spans
 from dunlin.sources.store import Release, Store
-from dunlin.sources.tables import read_table, stream_table
+from dunlin.sources.tables import stream_table
 from dunlin.sources.workspace import pin
 from dunlin.streaming.batches import drain, stored_rows_of
 from dunlin.streaming.keyed_state import PART_ROWS, keep_summaries, part_number
@@ -59,8 +59,7 @@ def stream_contact_bursts(
     Spark's session windows emit nothing without a watermark and put a client in one task. Here the bursts are keyed
     state, in parts of about ``part_rows`` contacts, and a late contact may join two of them at any time.
     """
-    part = part_number(read_table(spark, data_dir, "gestiones"), "cliente_id", "gestion_id", part_rows)
-    contacts = stream_table(spark, data_dir, "gestiones", files_per_batch).withColumn("part", part)
+    contacts = _contacts_in_parts(spark, data_dir, "cliente_id", files_per_batch, part_rows)
     stretches = contacts.selectExpr(
         "part",
         "cliente_id",
@@ -85,8 +84,7 @@ def stream_no_answer_runs(
     A late contact may land inside the run, so the keyed state holds the run's contacts one by one. Everything up to the
     last answered contact can no longer matter, and is folded into that contact's row as a count.
     """
-    part = part_number(read_table(spark, data_dir, "gestiones"), "factura_id", "gestion_id", part_rows)
-    contacts = stream_table(spark, data_dir, "gestiones", files_per_batch).withColumn("part", part)
+    contacts = _contacts_in_parts(spark, data_dir, "factura_id", files_per_batch, part_rows)
     dated = with_sql(contacts, day="unix_date(fecha_gestion)", n="1L")
     runs = dated.select("part", "factura_id", "day", "gestion_id", "resultado", "n")
     return keep_summaries(runs, "factura_id", _fold_runs, _whole_runs, Store(spark, output_dir), "no_answer_runs")
@@ -105,16 +103,16 @@ def stream_promise_followups(
     of_promise = ["factura_id", "promesa_id", "origin_id", "fecha_promesa", "fecha_compromiso"]
 
     def pair_up(batch: DataFrame, release: Release) -> None:
-        contacts = batch.where("promesa_id IS NULL").select(of_contact)
-        promises = batch.where("fecha_promesa <= fecha_compromiso").select(of_promise)
-        release.append("contacts_seen", contacts, searched_by=["factura_id"])
-        release.append("promises_seen", promises, searched_by=["factura_id"])
+        contacts, promises = batch.where("promesa_id IS NULL"), batch.where("fecha_promesa <= fecha_compromiso")
         old_contacts, old_promises = together(
             spark,
-            lambda: stored_rows_of(store, "contacts_seen", stack(promises, contacts.limit(0)), "factura_id"),
-            lambda: stored_rows_of(store, "promises_seen", contacts.select("factura_id"), "factura_id"),
+            lambda: stored_rows_of(store, "contacts_seen", promises, "factura_id").select(of_contact),
+            lambda: stored_rows_of(store, "promises_seen", contacts, "factura_id").select(of_promise),
         )
-        sides = (contacts, stack(promises, old_promises)), (old_contacts.select(of_contact), promises)
+        contacts, promises = contacts.select(of_contact), promises.select(of_promise)
+        release.append("contacts_seen", contacts, searched_by=["factura_id"])
+        release.append("promises_seen", promises, searched_by=["factura_id"])
+        sides = (contacts, stack(promises, old_promises)), (old_contacts, promises)
         release.append(name, stack(*(_followups(*side) for side in sides)))
 
     contacts = stream_table(spark, data_dir, "gestiones", files_per_batch)
@@ -123,6 +121,14 @@ def stream_promise_followups(
     return drain(both, store, name, pair_up).read(name)
 
 
+def _contacts_in_parts(
+    spark: SparkSession, data_dir: str, key: str, files_per_batch: int | None, part_rows: int
+) -> DataFrame:
+    contacts = stream_table(spark, data_dir, "gestiones", files_per_batch)
+    arrived = spark.read.schema(contacts.schema).parquet(f"{data_dir}/gestiones.parquet")
+    return contacts.withColumn("part", part_number(arrived, key, "gestion_id", part_rows))
+
+
 def _followups(contacts: DataFrame, promises: DataFrame) -> DataFrame:
     dates = ("fecha_gestion", "fecha_promesa", "fecha_compromiso")
     during = join_days_to_spans(contacts, promises, ["factura_id"], *dates)

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from dunlin.catalogs import CLASSES
@@ -14,11 +15,14 @@ from dunlin.models.logistic import Settings
 from dunlin.models.registry import load_model, production_model
 from dunlin.models.training import TEST, labelled_rows
 from dunlin.models.tuning import GRID, Outcome, rank_settings, select_settings
+from dunlin.operators.arrays import from_matrix
 from dunlin.operators.classification import summary_metrics
 from dunlin.operators.frames import small_table
+from dunlin.operators.softmax import SoftmaxRegression
 from dunlin.plans.modelling.selection import hyperparameter_sensitivity, model_benchmark, select_model, with_diagnosis
 from dunlin.plans.modelling.summary import model_evaluation_summary, stored_model_metrics
 from dunlin.sources.store import Store
+from dunlin.sources.workspace import pin
 from tests.naive_model import NaiveModel, macro_f1
 from tests.support import data_set, read_rows, run_sql
 
@@ -47,6 +51,20 @@ def test_the_saved_model_minimises_the_penalised_loss_on_train_rows_alone(spark,
         assert marks == ["aleja_clase"] * 8 + [None] * (len(marks) - 16) + ["empuja_clase"] * 8
 
 
+def test_outliers_and_many_partitions_do_not_keep_the_fit_from_its_optimum(spark):
+    rng, size = np.random.default_rng(0), 30_000
+    inputs = rng.normal(size=(size, 3)) @ [[1, 1, 1], [0, 0.01, 0], [0, 0, 0]]
+    labels = (inputs[:, :1] * [-1, 0, 1] + rng.gumbel(size=(size, 3))).argmax(axis=1)
+    inputs[:12, 1] = 500
+    table = pa.table({"vector": from_matrix(inputs), "label": labels, "weight": np.ones(size)})
+    regression = SoftmaxRegression(pin(spark.createDataFrame(table).repartition(70)), size, inputs=3, classes=3)
+    fitted, passes = regression.fit(penalty=2.0, weighted=False, max_passes=100, tolerance=1e-10)
+    odds = np.exp(inputs @ fitted[:, 1:].T + fitted[:, 0])
+    errors = odds / odds.sum(axis=1, keepdims=True) - np.eye(3)[labels]
+    assert np.abs(errors.T @ inputs + 2 * fitted[:, 1:]).max() < 1e-3 > np.abs(errors.sum(axis=0)).max()
+    assert passes < 8
+
+
 def test_scoring_names_a_missing_predictor(spark, larger_sample):
     with pytest.raises(InputError, match="ratio_monto"):
         production_model(spark, larger_sample).score(labelled_rows(spark, larger_sample).drop("ratio_monto"))

@@ -1,15 +1,21 @@
 """The physical plans keep the properties that the jobs rely on at scale."""
 
 import re
+from collections import Counter
 
 import pytest
 
+from dunlin.features.paid_history import with_paid_summary
+from dunlin.models.history import History
 from dunlin.operators.frames import look_up, summarise
 from dunlin.plans.features.operational import cutoff_feature_rows
 from dunlin.plans.operations.ledger_views import invoices_at_cutoff
 from dunlin.plans.operations.queues import prioritized_queue
 from dunlin.plans.scoring.what_if import what_if_sweep
 from dunlin.session import apply_defaults
+from dunlin.sources.store import Store
+from dunlin.sources.tables import read_table
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -29,6 +35,32 @@ def test_the_queue_filters_while_reading_and_trims_before_the_shuffle(spark, sam
     assert not any("updated_at" in columns for columns in re.findall("ReadSchema: .*", plan))
 
 
+def test_the_queue_reads_one_month_of_a_published_history(spark, sample, plan_of, tmp_path):
+    store = Store(spark, tmp_path)
+    with store.release() as release:
+        History(sample, store).save(release)
+        for name in ("facturas", "clientes", "segmentos_cliente"):
+            release.append(name, read_table(spark, sample, name))
+    queue = prioritized_queue(spark, store.root)
+    assert re.search(r"PartitionFilters: .*mes_corte#\d+ = 202301", plan_of(queue))
+    assert_same_rows(queue, prioritized_queue(spark, sample))
+
+
+def test_a_client_with_many_cuts_is_spread_over_the_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    issued = session.range(60).selectExpr("'one' AS cliente_id", "date_from_unix_date(int(id)) AS fecha_emision")
+    paid = ("fecha_emision + 3 AS fecha_pago_real", "1D AS monto", "0 AS dias_mora_real")
+    invoices = issued.selectExpr("*", "string(fecha_emision) AS factura_id", *paid)
+    asks = issued.selectExpr("*", "explode(sequence(fecha_emision, fecha_emision + 49)) AS fecha_corte")
+    answered = with_paid_summary(asks, invoices).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert max(Counter(row.task for row in answered).values()) < len(answered) / 3
+    days = [(row.fecha_emision.toordinal(), row.fecha_corte.toordinal(), row.history.paid) for row in answered]
+    first = min(days)[0]
+    assert all(paid == max(min(issue, cut - 2) - first, 0) for issue, cut, paid in days)
+
+
 @pytest.mark.parametrize("job", [invoices_at_cutoff, cutoff_feature_rows, what_if_sweep])
 def test_no_single_task_no_cross_join_and_no_python(spark, larger_sample, plan_of, job):
     assert not re.findall("SinglePartition|Cartesian|NestedLoop|EvalPython|InArrow", plan_of(job(spark, larger_sample)))
