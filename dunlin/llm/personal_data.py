@@ -1,11 +1,13 @@
-"""Finding and masking personal data: e-mail addresses, IP addresses, card numbers and phone numbers.
+"""Finding and masking personal data: e-mail addresses, IP addresses, card numbers, phone numbers and secrets.
 
-Patterns find the standard forms. A character-level tagger reads every text as well, and adds the forms that they miss,
-such as "name [at] host [dot] org", IPv6 addresses and phone numbers without a country code.
+Patterns find the standard forms. A character-level tagger reads every text as well, and adds what they miss: keys and
+access tokens, "name [at] host [dot] org", IPv6 addresses and phone numbers without a country code.
 """
 
 import random
+import re
 import zlib
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,137 +15,166 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.llm.personal_examples import invented_mention
-from dunlin.llm.personal_patterns import KINDS, Span, is_credible, pattern_spans
-from dunlin.llm.tables import at_most, thinned
-from dunlin.llm.tagger import Tagger, to_symbols, train_tagger
+from dunlin.llm.personal_patterns import TAGGED_KINDS, Span, is_impossible, pattern_spans
+from dunlin.llm.tables import thinned
+from dunlin.llm.tagger import Tagged, Tagger, to_symbols, train_tagger
 from dunlin.llm.texts import joined_code_points, text_function
 
-EXAMPLE_CHARACTERS = 80
+CONFIDENCE = 0.9
 
-_SPANS = "array<struct<kind string, start bigint, end bigint, by_pattern boolean>>"
-_EXCERPTS_PER_TEXT = 4
-_PLANTED_PER_STEP = 24
+# A stretch of text, and for each of its characters 0 or the number from 1 of its span's kind.
+Example = tuple[str, bytes]
+
+_SPANS = "array<struct<kind string, start bigint, end bigint, by_pattern boolean, confidence double>>"
+# The examples of one step: with a labelled span, without any, and with an invented mention.
+_LABELLED, _PLAIN, _PLANTED = 6, 14, 44
 # What may stand just before and just after a planted mention.
 _OPENINGS = (" ", " ", " ", "\n", ": ", " (")
-_CLOSINGS = (" ", " ", ". ", ", ", "\n", ") ")
+_CLOSINGS = (" ", " ", ". ", ", ", "\n", ") ", "! ", "; ")
+# Some mentions stand amid capitals, so that a word in capitals does not pass for a key.
+_SHOUTED_SHARE = 0.08
 # Stands in for the corpus when there is no text to plant examples in.
 _PLAIN_PROSE = "Please write to us, or call the office at any time of the day. We look at all mail."
+# The rest of a word or of a grouped number, read away from a span.
+_REST_OF_WORD = re.compile(r"(?:[A-Za-z0-9]|[.-](?=[0-9]))*+")
 
 
 def train_personal_data_tagger(
-    docs: DataFrame, spans: Column | None = None, sample: int = 2000, steps: int = 500
+    docs: DataFrame,
+    spans: Column | None = None,
+    sample: int = 2000,
+    examples: int = 100_000,
+    width: int = 80,
+    steps: int = 1400,
 ) -> Tagger:
-    """Train on excerpts of at most ``sample`` texts, around their labelled spans and elsewhere.
+    """Train on about ``sample`` whole texts, cut into windows of ``width`` characters that cover all their spans.
 
     ``spans`` is an array of (``kind``, ``start``, ``end``) for each ``text``; by default the patterns label the texts.
-    Each excerpt without a span is also used with an invented mention or look-alike planted in it. A text gives at most
-    a few short excerpts, so what is gathered is bounded however long the texts are. Without any text, the invented
-    mentions alone are learned.
+    The driver receives at most ``examples`` distinct windows however long the texts are, those with a span first. The
+    windows without one are also used with an invented mention or look-alike planted in them. Null and empty texts,
+    null spans and unknown kinds are ignored. Without any text, the invented mentions alone are learned.
     """
     labelled = docs.select("text", *([] if spans is None else [spans.alias("spans")])).where("text != ''")
-    excerpts = text_function(_excerpts, "array<struct<text string, tags binary>>")(*labelled.columns)
-    rows = at_most(thinned(labelled, sample / max(docs.count(), 1)).select(excerpts.alias("excerpts")), sample)
-    examples = sorted((row.text, bytes(row.tags)) for row in rows.select(F.inline("excerpts")).collect())
-    backgrounds = [text for text, tags in examples if not any(tags)] or [_PLAIN_PROSE]
-    texts, tags = zip(*examples, *_planted(backgrounds, _PLANTED_PER_STEP * steps))
-    symbols = to_symbols(joined_code_points([text.ljust(EXAMPLE_CHARACTERS, "\n") for text in texts])[0])
-    marks = np.frombuffer(b"".join(each.ljust(EXAMPLE_CHARACTERS, b"\0") for each in tags), np.uint8)
-    return train_tagger(symbols.reshape(len(texts), -1)[:, :-1], marks.reshape(len(texts), -1), len(KINDS) + 1, steps)
-
-
-def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
-    """Add ``spans``: ``kind``, ``start`` and exclusive ``end`` in code points, and whether it was found ``by_pattern``.
-
-    They are ordered by kind, as in ``KINDS``, and then by start. Every match of the patterns stays, also where two
-    kinds overlap. A span of the tagger is added if it passes its kind's check and touches no match. A null text is
-    empty and has no spans. Every row is read whole and on its own, whatever its length and whether or not it repeats.
+
+    def cut(batch: pa.Array, labels: pa.Array | None = None) -> list[list[Example]]:
+        texts = batch.to_pylist()
+        marked = map(pattern_spans, texts) if labels is None else map(_given_spans, labels.to_pylist())
+        return [list(training_windows(text, own, width)) for text, own in zip(texts, marked)]
+
+    windows = F.inline(text_function(cut, "array<struct<text string, tags binary>>")(*labelled.columns))
+    drawn = thinned(labelled, sample / max(docs.count(), 1)).select(windows).distinct()
+    table = drawn.orderBy(F.hex("tags").rlike("^0*$"), F.xxhash64("text", "tags")).limit(examples).toArrow()
+    return tagger_for(list(zip(table["text"].to_pylist(), table["tags"].to_pylist())), width, steps)
+
+
+def find_personal_data(docs: DataFrame, tagger: Tagger, confidence: float = CONFIDENCE) -> DataFrame:
+    """Add ``spans``: ``kind``, ``start`` and exclusive ``end`` in code points, ``by_pattern`` and ``confidence``.
+
+    They are ordered by kind, as in ``TAGGED_KINDS``, and then by start. Every match of the patterns stays, also where
+    two kinds overlap. A span of the tagger is widened to whole words, and added if the CRF gives its characters that
+    kind with a mean chance of at least ``confidence``, unless it touches a surer span or is plainly impossible. A null
+    text is empty and has no spans. Every row is read whole and on its own, whatever its length and however it repeats.
     """
 
     def find(batch: pa.Array) -> list[list[tuple]]:
-        texts = batch.to_pylist()
-        return [_reconciled(text, tagged) for text, tagged in zip(texts, tagger.spans(texts))]
+        return personal_spans(batch.to_pylist(), tagger, confidence)
 
     return docs.withColumn("spans", text_function(find, _SPANS)("text"))
 
 
-def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
-    """Replace in ``text`` what ``find_personal_data`` finds by ``<email>``, ``<ip>``, ``<card>`` or ``<phone>``.
+def mask_personal_data(docs: DataFrame, tagger: Tagger, confidence: float = CONFIDENCE) -> DataFrame:
+    """Replace in ``text`` what ``find_personal_data`` finds by its kind, such as ``<email>`` or ``<secret>``.
 
     Overlapping spans become one mark, of the kind that starts first. A null text stays null.
     """
 
     def mask(batch: pa.Array, is_null: pa.Array) -> list[str | None]:
         texts = batch.to_pylist()
-        masked = (_masked(text, _reconciled(text, tagged)) for text, tagged in zip(texts, tagger.spans(texts)))
+        masked = map(_masked, texts, personal_spans(texts, tagger, confidence))
         return [None if was_null else text for text, was_null in zip(masked, is_null.to_pylist())]
 
     return docs.withColumn("text", text_function(mask, "string")("text", F.isnull("text")))
 
 
-def _reconciled(text: str, tagged: list[tuple[int, int, int]]) -> list[tuple[str, int, int, bool]]:
-    spans = [(*span, True) for span in pattern_spans(text)]
-    if not tagged:
+def personal_spans(texts: list[str], tagger: Tagger, confidence: float = CONFIDENCE) -> list[list[tuple]]:
+    """For each text, the spans of ``find_personal_data``."""
+    return [_reconciled(text, tagged, confidence) for text, tagged in zip(texts, tagger.spans(texts))]
+
+
+def training_windows(text: str, spans: list[Span], width: int) -> Iterator[Example]:
+    """A window around each span, or several along a longer one, and then the windows of the text that hold none."""
+    chance, tags = random.Random(zlib.crc32(text.encode())), _tags(text, spans)
+    for _, start, end in spans:
+        lead = chance.randint(0, max(0, width - (end - start)))
+        for first in range(max(0, start - lead), min(end, len(text)), width):
+            yield text[first : first + width], tags[first : first + width].tobytes()
+    for first in range(0, len(text), width):
+        if not tags[first : first + width].any():
+            yield text[first : first + width], b""
+
+
+def tagger_for(windows: Sequence[Example], width: int, steps: int) -> Tagger:
+    """Fit to the windows, and to invented mentions planted in the plain ones."""
+    labelled, plain = ([window for window in windows if any(window[1]) == has_span] for has_span in (True, False))
+    planted = _planted([text for text, _ in plain] or [_PLAIN_PROSE], _PLANTED * steps // 2, width)
+    pools = ((labelled, _LABELLED), (plain, _PLAIN), (planted, _PLANTED))
+    texts, tags = zip(*labelled, *plain, *planted)
+    symbols = to_symbols(joined_code_points([text.ljust(width, "\n") for text in texts])[0]).reshape(len(texts), -1)
+    marks = np.frombuffer(b"".join(each.ljust(width, b"\0") for each in tags), np.uint8).reshape(len(texts), -1)
+    chance, firsts = np.random.default_rng(0), (0, len(labelled), len(labelled) + len(plain))
+    draws = [first + chance.integers(len(pool), size=(steps, n)) for first, (pool, n) in zip(firsts, pools) if pool]
+    return train_tagger(symbols[:, :-1], marks, len(TAGGED_KINDS) + 1, np.hstack(draws))
+
+
+def _reconciled(text: str, tagged: list[Tagged], least_confidence: float) -> list[tuple[str, int, int, bool, float]]:
+    spans = [(*span, True, 1.0) for span in pattern_spans(text)]
+    proposed = [span for span in tagged if span.confidence >= least_confidence]
+    if not proposed:
         return spans
-    is_matched = _tags(text, spans)
-    for tag, start, end in tagged:
-        kind = KINDS[tag - 1]
-        if not any(is_matched[start:end]) and _stands_alone(text, start, end) and is_credible(kind, text[start:end]):
-            spans.append((kind, start, end, False))
-    return sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1]))
-
-
-def _stands_alone(text: str, start: int, end: int) -> bool:
-    """Whether the span is no piece of a longer word or number."""
-    before, after = text[max(start - 2, 0) : start].rjust(2), text[end : end + 2].ljust(2)
-    return not any(near.isalnum() or (near in ".-" and far.isdigit()) for near, far in (before[::-1], after))
+    is_taken, backwards = _tags(text, spans), text[::-1]
+    for span in sorted(proposed, key=lambda span: -span.confidence):
+        kind = TAGGED_KINDS[span.tag - 1]
+        start = len(text) - _REST_OF_WORD.match(backwards, len(text) - span.start).end()
+        end = _REST_OF_WORD.match(text, span.end).end()
+        confidence = span.confidence * (span.end - span.start) / (end - start)
+        if confidence < least_confidence or is_taken[start:end].any() or is_impossible(kind, text[start:end]):
+            continue
+        is_taken[start:end] = span.tag
+        spans.append((kind, start, end, False, confidence))
+    return sorted(spans, key=lambda span: (TAGGED_KINDS.index(span[0]), span[1]))
 
 
 def _masked(text: str, spans: list[tuple]) -> str:
     pieces, reached = [], 0
-    for kind, start, end, _ in sorted(spans, key=lambda span: span[1]):
+    for kind, start, end, *_ in sorted(spans, key=lambda span: span[1]):
         if start >= reached:
             pieces += [text[reached:start], f"<{kind}>"]
         reached = max(reached, end)
     return "".join([*pieces, text[reached:]])
 
 
-def _tags(text: str, spans: list[Span]) -> bytes:
-    """For each character 0, or the number from 1 of its span's kind."""
+def _tags(text: str, spans: list[Span]) -> np.ndarray:
     tags = np.zeros(len(text), np.uint8)
     for kind, start, end, *_ in spans:
-        tags[start:end] = KINDS.index(kind) + 1
-    return tags.tobytes()
-
-
-def _excerpts(texts: pa.Array, labels: pa.Array | None = None) -> list[list[tuple[str, bytes]]]:
-    found = []
-    for row, text in enumerate(texts.to_pylist()):
-        spans = pattern_spans(text) if labels is None else _given_spans(labels[row].as_py())
-        chance, tags = random.Random(zlib.crc32(text.encode())), _tags(text, spans)
-        around = [
-            start - chance.randint(0, max(0, EXAMPLE_CHARACTERS - (end - start)))
-            for _, start, end in chance.sample(spans, min(len(spans), _EXCERPTS_PER_TEXT))
-        ]
-        firsts = {max(0, first) for first in around} | {chance.randrange(len(text)) for _ in range(2)}
-        cuts = [slice(first, first + EXAMPLE_CHARACTERS) for first in sorted(firsts)]
-        found.append([(text[cut], tags[cut]) for cut in cuts])
-    return found
+        tags[start:end] = TAGGED_KINDS.index(kind) + 1
+    return tags
 
 
 def _given_spans(labels: list[dict | None] | None) -> list[Span]:
     spans = ((label["kind"], label["start"], label["end"]) for label in labels or [] if label)
-    return [span for span in spans if span[0] in KINDS and None not in span]
+    return [span for span in spans if span[0] in TAGGED_KINDS and None not in span]
 
 
-def _planted(backgrounds: list[str], count: int) -> list[tuple[str, bytes]]:
-    """Examples in which an invented mention stands between the words of a real excerpt."""
+def _planted(backgrounds: list[str], count: int, width: int) -> list[Example]:
+    """Examples in which an invented mention stands between the words of real text."""
     chance, examples = random.Random(0), []
     for _ in range(count):
-        kind, mention = invented_mention(chance)
+        mention, spans = invented_mention(chance)
         opening, closing = chance.choice(_OPENINGS), chance.choice(_CLOSINGS)
-        room = max(0, EXAMPLE_CHARACTERS - len(mention) - 4)
-        before = chance.choice(backgrounds)[: chance.randint(0, room)] + opening
+        before = chance.choice(backgrounds)[: chance.randint(0, max(0, width - len(mention) - 4))] + opening
         after = closing + chance.choice(backgrounds) if chance.random() < 0.9 else ""
-        text = (before + mention + after)[:EXAMPLE_CHARACTERS]
-        examples.append((text, _tags(text, [(kind, len(before), len(before) + len(mention))] if kind else [])))
+        if chance.random() < _SHOUTED_SHARE:
+            before, after = before.upper(), after.upper()
+        tags = bytes(len(before)) + _tags(mention, spans).tobytes()
+        examples.append(((before + mention + after)[:width], tags[:width]))
     return examples

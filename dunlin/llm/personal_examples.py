@@ -4,15 +4,17 @@ import random
 import re
 import string
 
-from dunlin.llm.personal_patterns import KINDS
+from dunlin.llm.personal_patterns import TAGGED_KINDS, Span
 
-# In a template, # is a digit, N a digit from 2 to 9, X a hexadecimal digit, <name> and <host> are random words, <tld>
-# is a top-level domain and <byte> a number up to 255. The templates under None are harmless look-alikes.
+# In a template, # is a digit, N a digit from 2 to 9 and X a hexadecimal digit. <name> and <host> are random words,
+# <loop> is one word many times, <hex> and <random> are long random strings, and _CHOICES lists the other placeholders.
+# Where only a part is personal, it stands in braces. The templates under None are harmless look-alikes.
 _TEMPLATES = {
     "email": (
         "<name>@<host>.<tld>", "<name>.##@<host>#.<host>.<tld>", "<name>.<name>@<host>.<tld>", "<name> @ <host>.<tld>",
         "<name> [at] <host> [dot] <tld>", "<name>[at]<host>[dot]<tld>", "<name>.<name> (at) <host> (dot) <tld>",
         "<name>##(at)<host>.<tld>", "<name> at <host> dot <tld>", "<name>.## [at] <host> [dot] <host> [dot] <tld>",
+        "<name>(at)<host>.<tld>",
     ),
     "ip": (
         "<byte>.<byte>.<byte>.<byte>", "2XXX:XXXX:XXXX:XXXX:XXXX:XXXX:XXXX:XXXX", "2XXX:XXX:XXXX::XXXX:XXX:XXXX",
@@ -26,27 +28,55 @@ _TEMPLATES = {
         "+# (N##) N##-####", "+N# ## #### ####", "+N##########", "(N##) N##-####", "N##-N##-####", "N##.N##.####",
         "1-N##-N##-####", "(0##) #### ####", "0## #### ####", "0# ## ## ## ##", "0###/#######", "00N# ### ### ###",
     ),
+    "secret": (
+        '<secret><is>"{<hex>}"', '<secret><is>"{<random>}"', "<secret><is>'{<hex>}'", "<secret><is>'{<random>}'",
+        '"<secret>": "{<hex>}"', "<secret><is>{<random>}", "Bearer {<random>}", "{<issuer><random>}",
+    ),
     None: (
         "20##-0#-1#", "1#/0#/19##", "2#.0#.20##", "1#:##:##", "20##-0#-2# 1#:##", "19##-20##", "v#.##.#", "#.#",
         "Version #.#.", "#,###.##", "$N##.##", "N## ### ###", "N#,###,###", "##%", "N###", "N##", "#", "(19##)", "[##]",
         "no. #######", "ISBN 978-#-###-#####-#", "pp. ###-###", "N#.######", "@<name>", "at <name>", "<host>.<tld>",
-        "https://<host>.<tld>/<name>/####", "XXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXX", "XXXXXXXX-XXXX-XXXX-XXXX-XXXXXXXXXXXX",
-        "<name>=XXXXXXXXXXXXXXXX", "<name>::<name>",
+        "https://<host>.<tld>/<name>/####", "XXXXXXXX-XXXX-XXXX-XXXX-XXXXXXXXXXXX", "<hex>", "commit <hex>",
+        "sha256: <hex>", "<name>=XXXXXXXXXXXXXXXX", "<name>::<name>", '<name><is>"<name>"', '"<name><name> <name>"',
+        "<secret><is><name>()", "<name>_<name>_<name>", "<name><noise> <name><noise> <name><noise>", "(c) 20## <name>",
+        "<number> <number> <number> <number> <number> <number>", "<number> <name> <number> <number> <name>", "<loop>",
     ),
 }
-_TOP_LEVEL_DOMAINS = ("com", "org", "net", "edu", "io", "de", "fr", "es", "info")
+_SECRET_NAMES = ("token", "secret", "password", "api_key", "apiKey", "access_token", "client_secret", "private_key")
+_CHOICES = {
+    "#": string.digits,
+    "N": "23456789",
+    "X": "0123456789abcdef",
+    "<byte>": range(256),
+    "<tld>": ("com", "org", "net", "edu", "io", "de", "fr", "es", "info"),
+    "<secret>": (*_SECRET_NAMES, *map(str.upper, _SECRET_NAMES)),
+    "<is>": (" = ", "=", ": "),
+    "<issuer>": ("sk-", "sk_live_", "ghp_", "xoxb-", "AKIA"),
+    "<noise>": [mark * count for mark in string.punctuation for count in (2, 3)],
+}
 _PLACEHOLDER = re.compile(r"<\w+>|(?<!ISB)N|[#X]")
 
 
-def invented_mention(chance: random.Random) -> tuple[str | None, str]:
-    """A kind of personal data, or None for a look-alike, and a random text of that kind."""
-    kind = chance.choice((*KINDS, None, None))
-    return kind, _PLACEHOLDER.sub(lambda match: _filled(match[0], chance), chance.choice(_TEMPLATES[kind]))
+def invented_mention(chance: random.Random) -> tuple[str, list[Span]]:
+    """A short random text with the span of its personal data, or with none if it is a look-alike."""
+    kind = chance.choice((*TAGGED_KINDS, None, None, None))
+    template = chance.choice(_TEMPLATES[kind])
+    parts = re.split("[{}]", template) if "{" in template else ("", template, "")
+    before, personal, after = (_PLACEHOLDER.sub(lambda match: _filled(match[0], chance), part) for part in parts)
+    return before + personal + after, [(kind, len(before), len(before) + len(personal))] if kind else []
 
 
 def _filled(placeholder: str, chance: random.Random) -> str:
     if placeholder in ("<name>", "<host>"):
         pairs = (chance.choice(string.ascii_lowercase) + chance.choice("aeiounrstl") for _ in range(5))
         return "".join(pairs)[: chance.randint(2, 9)]
-    choices = {"#": string.digits, "N": "23456789", "X": "0123456789abcdef", "<tld>": _TOP_LEVEL_DOMAINS}
-    return str(chance.choice(choices.get(placeholder, range(256))))
+    if placeholder == "<loop>":
+        return " ".join([_filled("<name>", chance)[: chance.randint(1, 5)]] * 30)
+    if placeholder == "<hex>":
+        digits = chance.randbytes(chance.randint(10, 24)).hex()
+        return digits.upper() if chance.random() < 0.25 else digits
+    if placeholder == "<random>":
+        return "".join(chance.choices(string.ascii_letters + string.digits, k=chance.randint(16, 44)))
+    if placeholder == "<number>":
+        return str(chance.randrange(10 ** chance.randint(1, 7)))
+    return str(chance.choice(_CHOICES[placeholder]))

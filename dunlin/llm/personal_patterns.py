@@ -1,11 +1,12 @@
-"""The forms of personal data that a pattern and a check can decide, and the checks for forms that a tagger finds."""
+"""The forms of personal data that a pattern and a check can decide."""
 
-import ipaddress
 import re
 import string
 from collections.abc import Iterator
 
 KINDS = ("email", "ip", "card", "phone")
+# Keys, passwords and access tokens have no standard form, so only the tagger finds them.
+TAGGED_KINDS = (*KINDS, "secret")
 
 Span = tuple[str, int, int]
 
@@ -16,16 +17,7 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
-_SPELLED_EMAIL = re.compile(
-    r"[\w.%+-]++ ?(?:@|[\[({]at[\])}]|(?<= )at(?= )) ?[\w-]++(?: ?(?:\.|[\[({]dot[\])}]|(?<= )dot(?= )) ?[\w-]++)+",
-    re.IGNORECASE,
-)
-_DISGUISE = re.compile(r"@|[\[({]at[\])}]|\bdot\b", re.IGNORECASE)
-_LOCAL_PHONE = re.compile(r"\(?[0-9]{1,5}\)?(?:[ ./-]\(?[0-9]{2,8}\)?){1,5}")
-# Runs of digit groups that are written like phone numbers but mean something else.
-_OTHER_NUMBER = re.compile(
-    r"[0-9]{4}[./-][0-9]{2}[./-][0-9]{2}.*|[0-9]{1,2}[./-][0-9]{2}[./-][0-9]{4}|[0-9]+\.[0-9]+|[0-9]+(?:\.[0-9]+){3}"
-)
+_AT, _DOT = re.compile(r"@|\bat\b", re.IGNORECASE), re.compile(r"\.\w|\bdot\W+\w", re.IGNORECASE)
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -37,17 +29,15 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
-def is_credible(kind: str, found: str) -> bool:
-    """Whether text that a tagger marked can be personal data of this kind, in a form that the patterns do not cover."""
-    if len(found) > 320:
-        return False
+def is_impossible(kind: str, found: str) -> bool:
+    """Whether a text only looks like this kind: an address lacks its signs, or the digits fail their kind's check."""
     if kind == "email":
-        return bool(_SPELLED_EMAIL.fullmatch(found) and _DISGUISE.search(found))
+        return not (_AT.search(found) and _DOT.search(found))
     if kind == "ip":
-        return found.count(":") > 2 and _is_ipv6(found)
+        return ":" not in found and not (_IP.fullmatch(found) and _is_ipv4(found))
     if kind == "card":
-        return not found.strip(string.digits + " .-") and _is_card(found, fewest_digits=14)
-    return bool(_LOCAL_PHONE.fullmatch(found)) and not _OTHER_NUMBER.fullmatch(found) and 9 <= len(_digits(found)) <= 14
+        return not _is_card(found, fewest_digits=14)
+    return kind == "phone" and not _is_phone(found)
 
 
 def passes_luhn(digits: str) -> bool:
@@ -70,14 +60,6 @@ def _is_ipv4(found: str) -> bool:
     return all(len(part) <= 3 and int(part) <= 255 for part in parts)
 
 
-def _is_ipv6(found: str) -> bool:
-    try:
-        ipaddress.IPv6Address(found)
-    except ValueError:
-        return False
-    return True
-
-
 def _is_card(found: str, fewest_digits: int = 16) -> bool:
     return fewest_digits <= len(digits := _digits(found)) <= 19 and passes_luhn(digits)
 

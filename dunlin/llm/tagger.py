@@ -6,22 +6,33 @@ operations on long rows, and both directions advance in the same step.
 
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
 from dunlin.llm.texts import joined_code_points, ranges, runs
 
 EMBEDDING = 8
-HIDDEN = 12
-# A window is read whole, but speaks only for its middle: the margins belong to its neighbours.
-WINDOW = 256
-MARGIN = 24
+HIDDEN = 16
+# A window is read whole, but speaks only for its middle: the margins, each as long as a long mention, belong to its
+# neighbours.
+WINDOW = 512
+MARGIN = 48
 
 _NON_ASCII, _SYMBOLS = 128, 129
 _PADDING = ord("\n")
 _WINDOWS_AT_ONCE = 512
 
 
+class Tagged(NamedTuple):
+    """A span with an exclusive ``end``, and the mean chance under the CRF that its characters have this ``tag``."""
+
+    tag: int
+    start: int
+    end: int
+    confidence: float
+
+
 @dataclass(frozen=True)
 class Tagger:
     """The weights. Keeping a tag scores 0, since the bias can say the same, and no change of tag scores more."""
@@ -45,8 +56,8 @@ class Tagger:
         weights = embedding, recurrent, readout, np.zeros((tags, 1)), transitions
         return cls(*(array.astype(np.float32) for array in weights))
 
-    def spans(self, texts: list[str]) -> list[list[tuple[int, int, int]]]:
-        """For each text the (tag, start, exclusive end) of the best tagging of the whole text.
+    def spans(self, texts: list[str]) -> list[list[Tagged]]:
+        """For each text the spans of the best tagging of the whole text.
 
         The scores from overlapping windows are stitched together before they are decoded, so a span that crosses the
         edge of a window comes out once and in one piece.
@@ -55,13 +66,24 @@ class Tagger:
         gains = self._gains(to_symbols(points), text_starts)
         found = [[] for _ in texts]
         for first, beyond in zip(*_contested(gains.max(axis=0))):
-            path = self.best_path(np.insert(gains[:, first:beyond], 0, 0, axis=0).T)
-            text = np.searchsorted(text_starts, first, side="right") - 1
-            edges = np.flatnonzero(np.diff(path, prepend=0, append=0)).tolist()
+            emissions = np.insert(gains[:, first:beyond], 0, 0, axis=0).T
+            path = self.best_path(emissions)
+            if not any(path):
+                continue
+            chances, text = self.marginals(emissions), np.searchsorted(text_starts, first, side="right") - 1
             shift = int(first - text_starts[text])
-            found[text] += [(path[start], shift + start, shift + end) for start, end in pairwise(edges) if path[start]]
+            for start, end in pairwise(np.flatnonzero(np.diff(path, prepend=0, append=0)).tolist()):
+                if tag := path[start]:
+                    found[text].append(Tagged(tag, shift + start, shift + end, float(chances[start:end, tag].mean())))
         return found
 
+    def marginals(self, emissions: np.ndarray) -> np.ndarray:
+        """For the rows of ``best_path``, the chance of each tag at each step, over all paths."""
+        outside = np.where(np.arange(len(self.bias)) == 0, 0, -np.inf)
+        scores = np.vstack([outside, emissions - emissions.max(axis=1, keepdims=True), outside])
+        forward, backward, _ = _forward_backward(np.exp(scores)[..., None], np.exp(self.transitions.astype(np.float64)))
+        return np.minimum(forward * backward, 1)[1:-1, :, 0]
+
     def best_path(self, emissions: np.ndarray) -> list[int]:
         """Viterbi over rows of tag scores, for a stretch that is outside just before and just after."""
         best = np.empty_like(emissions)
@@ -170,14 +192,13 @@ def to_symbols(points: np.ndarray) -> np.ndarray:
 
 
 def train_tagger(
-    symbols: np.ndarray, tags: np.ndarray, tag_count: int, steps: int, batch: int = 64, rate: float = 0.03
+    symbols: np.ndarray, tags: np.ndarray, tag_count: int, batches: np.ndarray, rate: float = 0.03
 ) -> Tagger:
-    """Fit to equally long examples (rows of ``symbols`` and ``tags``) with Adam, the same way every time."""
-    random = np.random.default_rng(0)
-    tagger = Tagger.untrained(tag_count, random)
+    """Fit to equally long examples (rows of ``symbols`` and ``tags``) by a step of Adam for each row of ``batches``."""
+    tagger, (steps, batch) = Tagger.untrained(tag_count, np.random.default_rng(0)), batches.shape
     weights = list(vars(tagger).values())
     means, squares = [np.zeros_like(each) for each in weights], [np.zeros_like(each) for each in weights]
-    for step, rows in enumerate(random.integers(len(symbols), size=(steps, batch)), 1):
+    for step, rows in enumerate(batches, 1):
         slopes = list(vars(tagger.gradients(symbols[rows].T, tags[rows].T)[1]).values())
         clipping = 1 / max(batch, np.sqrt(sum((slope**2).sum() for slope in slopes)) / 5)
         stride = rate * min(1, 2 - 2 * (step - 1) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
@@ -210,22 +231,28 @@ def _one_hot(tags: np.ndarray, tag_count: int) -> np.ndarray:
     return (tags[:, None] == np.arange(tag_count)[:, None]).astype(np.float64)
 
 
-def _crf_gradients(
-    emissions: np.ndarray, transitions: np.ndarray, tags: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """Forward-backward: the loss, and expected minus observed counts of every emission and transition."""
-    emissions = (emissions - emissions.max(axis=1, keepdims=True)).astype(np.float64)
-    factors, moves = np.exp(emissions), np.exp(transitions.astype(np.float64))
+def _forward_backward(factors: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sums over all paths up to and from each step, scaled so that their product is a chance, and the scales."""
     forward, backward, scales = np.empty_like(factors), np.ones_like(factors), np.empty_like(factors[:, :1])
     for step in range(len(factors)):
         reached = factors[step] * (moves.T @ forward[step - 1] if step else 1)
         scales[step] = reached.sum(axis=0)
         forward[step] = reached / scales[step]
-    factors /= scales
+    scaled = factors / scales
     for step in reversed(range(len(factors) - 1)):
-        backward[step] = moves @ (factors[step + 1] * backward[step + 1])
+        backward[step] = moves @ (scaled[step + 1] * backward[step + 1])
+    return forward, backward, scales
+
+
+def _crf_gradients(
+    emissions: np.ndarray, transitions: np.ndarray, tags: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The loss, and expected minus observed counts of every emission and transition."""
+    emissions = (emissions - emissions.max(axis=1, keepdims=True)).astype(np.float64)
+    factors, moves = np.exp(emissions), np.exp(transitions.astype(np.float64))
+    forward, backward, scales = _forward_backward(factors, moves)
     observed = _one_hot(tags, len(transitions))
     observed_moves = (observed[:-1] @ observed[1:].swapaxes(1, 2)).sum(axis=0)
-    expected_moves = moves * (forward[:-1] @ (factors * backward)[1:].swapaxes(1, 2)).sum(axis=0)
+    expected_moves = moves * (forward[:-1] @ (factors * backward / scales)[1:].swapaxes(1, 2)).sum(axis=0)
     loss = np.log(scales).sum() - (observed * emissions).sum() - (observed_moves * transitions).sum()
     return float(loss), forward * backward - observed, expected_moves - observed_moves

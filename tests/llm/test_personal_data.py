@@ -9,11 +9,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dunlin.llm.personal_data import find_personal_data, mask_personal_data, train_personal_data_tagger
-from dunlin.llm.personal_patterns import KINDS, passes_luhn, pattern_spans
+from dunlin.llm.personal_data import (
+    find_personal_data,
+    mask_personal_data,
+    personal_spans,
+    train_personal_data_tagger,
+    training_windows,
+)
+from dunlin.llm.personal_examples import invented_mention
+from dunlin.llm.personal_patterns import KINDS, is_impossible, passes_luhn, pattern_spans
 from dunlin.llm.queries import personal_data
 from dunlin.llm.tables import read_corpus_table
-from dunlin.llm.tagger import WINDOW, Tagger
+from dunlin.llm.tagger import WINDOW, Tagger, to_symbols
 from tests.llm.support import documents, prose
 from tests.support import read_rows
 
@@ -24,6 +31,7 @@ OTHER_FORMS = [
     ("card", "3782 822463 10005"),
     ("phone", "(212) 555-0147"),
     ("phone", "020 7946 0958"),
+    ("secret", "ghp_Zq81LmXw4Tb0RkVy7HcN2sDf9GaE3uJp"),
 ]
 
 
@@ -74,20 +82,34 @@ def test_gradients_equal_finite_differences():
         assert (above - below) / 2 == pytest.approx((slope * nudge).sum(), rel=1e-4)
 
 
-def test_viterbi_finds_the_best_of_all_paths():
+def test_viterbi_and_the_marginals_agree_with_a_list_of_all_paths():
     chance = np.random.default_rng(1)
     model, emissions = Tagger.untrained(3, chance), 4 * chance.normal(size=(6, 3))
 
     def total(path):
         return emissions[range(6), path].sum() + model.transitions[(0, *path), (*path, 0)].sum()
 
-    assert tuple(model.best_path(emissions)) == max(product(range(3), repeat=6), key=total)
+    paths = np.array(list(product(range(3), repeat=6)))
+    weights = np.exp([total(path) for path in paths])
+    assert model.best_path(emissions) == paths[weights.argmax()].tolist()
+    expected = np.array([np.bincount(tags, weights) for tags in paths.T]) / weights.sum()
+    assert model.marginals(emissions) == pytest.approx(expected, abs=1e-6)
+
+
+def test_stitched_windows_give_the_tags_of_one_pass_over_the_whole_text(tagger):
+    text = " ".join(f"{prose(seed, 17)} {form}" for seed, (_, form) in enumerate(OTHER_FORMS * 4)) + " ends"
+    symbols = to_symbols(np.array([[ord(character)] for character in f"\n{text}\n"]))
+    stitched = np.zeros(len(text), int)
+    for tag, start, end, _ in tagger.spans([text])[0]:
+        stitched[start:end] = tag
+    whole = tagger.best_path(tagger.emissions(symbols)[1:-1, :, 0])
+    assert len(text) > 5 * WINDOW and stitched.any() and np.mean(stitched == whole) > 0.99
 
 
 def test_a_span_is_found_whole_wherever_the_windows_cut_it(tagger):
     background, address = prose(1, 200), OTHER_FORMS[2][1]
     found = tagger.spans([f"{background[:start]} {address} {background}" for start in range(WINDOW + 20)])
-    addresses = [[(start, end) for tag, start, end in spans if KINDS[tag - 1] == "ip"] for spans in found]
+    addresses = [[(start, end) for tag, start, end, _ in spans if tag == KINDS.index("ip") + 1] for spans in found]
     assert addresses == [[(start + 1, start + 1 + len(address))] for start in range(WINDOW + 20)]
 
 
@@ -102,6 +124,33 @@ def test_other_forms_are_added_and_look_alikes_are_not(spark, tagger):
     assert find_personal_data(documents(spark, []), tagger).collect() == []
 
 
+def test_precision_and_recall_on_mentions_that_training_has_not_seen(tagger):
+    chance, texts, planted = random.Random(99), [], set()
+    for row in range(1500):
+        (mention, spans), before = invented_mention(chance), prose(row, 8) + " "
+        texts.append(f"{before}{mention} {prose(row + 5000, 8)}")
+        possible = (span for span in spans if not is_impossible(span[0], mention[span[1] : span[2]]))
+        planted.update((row, kind, len(before) + start, len(before) + end) for kind, start, end in possible)
+    found = {(row, *span[:3]) for row, spans in enumerate(personal_spans(texts, tagger)) for span in spans}
+    assert len(found & planted) > 0.95 * len(found) and len(found & planted) > 0.93 * len(planted)
+
+
+@pytest.mark.parametrize("length", [40, 900])
+def test_a_secret_of_any_length_is_one_span(tagger, length):
+    secret = "".join(random.Random(length).choices("ABCDEFGHJKLMnpqrstuvwxyz0123456", k=length))
+    (found,) = personal_spans([f'set api_key = "{secret}" and go on'], tagger)
+    assert [span[:4] for span in found] == [("secret", 15, 15 + length, False)]
+
+
+def test_training_windows_hold_every_labelled_character():
+    text = "".join(f"user{row}@example.org {prose(row, 30)} " for row in range(40)) + "x" * 500 + "@example.org"
+    spans = pattern_spans(text)
+    windows = list(training_windows(text, spans, 80))
+    labelled = "".join(character for window in windows for character, tag in zip(*window) if tag)
+    assert len(spans) == 41 and labelled == "".join(text[start:end] for _, start, end in spans)
+    assert max(len(window) for window, _ in windows) == 80
+
+
 def test_masking_merges_overlapping_spans(spark, tagger):
     docs = documents(spark, [(1, "ask root@10.0.0.1 or call (212) 555-0147 today"), (2, None), (3, "")])
     masked = mask_personal_data(docs, tagger).orderBy("doc_id").collect()
@@ -114,11 +163,16 @@ def test_training_takes_given_labels_or_none_at_all(spark, rows):
     assert np.isfinite(train_personal_data_tagger(docs, F.col("marked"), steps=3).recurrent).all()
 
 
-def test_the_sample_has_exactly_its_standard_forms(spark, larger_sample):
-    texts = {row["doc_id"]: row["text"] for row in read_rows(larger_sample, "documents")}
+def test_the_sample_has_exactly_its_standard_forms_and_the_tagger_adds_its_secrets(spark, larger_sample):
+    texts, added, secrets = {row["doc_id"]: row["text"] for row in read_rows(larger_sample, "documents")}, set(), set()
     for row in personal_data(spark, larger_sample).collect():
-        spans = by_definition(texts.pop(row.doc_id))
+        spans = by_definition(text := texts.pop(row.doc_id))
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(kind == span[0] for span in spans) for kind in KINDS]
-        assert list(row[1:]) == [*counts, hashlib.sha256(listed.encode()).hexdigest(), listed]
-    assert not texts
+        assert list(row[1:-1]) == [*counts, hashlib.sha256(listed.encode()).hexdigest()]
+        assert row.spans.startswith(listed)
+        added.update((row.doc_id, span) for span in row.spans.removeprefix(listed).split(",") if span)
+        tokens = re.finditer(r'token = "(\w+)"', text, re.IGNORECASE)
+        secrets.update((row.doc_id, f"secret:{token.start(1)}:{token.end(1)}") for token in tokens)
+    assert not texts and secrets
+    assert len(added & secrets) >= 0.8 * max(len(added), len(secrets))
