@@ -5,7 +5,7 @@ four substrings is indexed. Two codes within distance 4s + 3 differ in at most s
 index up to s bits away retrieves every code within that radius. Those are reranked by their exact cosine.
 
 Spark deals the rows into shards and the queries into blocks, both of bounded size, and each task searches one shard for
-one block. Nothing but the rotation is sent to all tasks.
+one block. A shard learns its own rotation, so no vector passes through the driver.
 """
 
 import math
@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dunlin.llm.tables import at_most, thinned
 from dunlin.llm.texts import ranges
 from dunlin.operators.arrays import to_matrix
 from dunlin.operators.frames import small_table, summarise, with_sql
@@ -29,7 +28,7 @@ SUBSTRINGS = CODE_BITS // SUBSTRING_BITS
 # The vector components in a shard or in a block of queries, on average: 32 MB of doubles.
 COMPONENTS_PER_TASK = 1 << 22
 
-_RESULT = "query_id bigint, rank int, vec_id bigint, score double"
+_FOUND = pa.struct([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 _ROTATION_STEPS = 30
 
 
@@ -78,11 +77,52 @@ class MultiIndex:
         buckets = self._buckets(np.array([code]).view(np.uint16) ^ self._flips[flipped])
         return self._rows[ranges(self._starts[buckets], self._sizes[buckets])]
 
+    def first_met(self, code: np.uint64, flipped: int, radius: int) -> np.ndarray:
+        """The rows within ``radius`` that this probe retrieves and none with fewer ``flipped`` bits does, each once."""
+        rows = self.probe(code, flipped)
+        rows = np.sort(rows[self.distances(rows, code) <= radius])
+        rows = rows[np.diff(rows, prepend=-1) > 0]
+        by_substring = np.bitwise_count((self.codes[rows] ^ code).view(np.uint16)).reshape(-1, SUBSTRINGS)
+        return rows[np.minimum.reduce(list(by_substring.T)) == flipped]
+
+    def distances(self, rows: np.ndarray, code: np.uint64) -> np.ndarray:
+        """The Hamming distances of these rows from ``code``."""
+        return np.bitwise_count(self.codes[rows] ^ code)
+
     @staticmethod
     def _buckets(substrings: np.ndarray) -> np.ndarray:
         return (substrings + (np.arange(SUBSTRINGS) << SUBSTRING_BITS)).ravel()
 
 
+class Shard:
+    """Indexed rows of one length. A search costs only what its probes retrieve, however many rows there are."""
+
+    def __init__(self, ids: np.ndarray, directions: np.ndarray, sample: int):
+        self.ids, self.directions = ids, directions
+        self.encoder = BinaryEncoder.fit(directions[np.argsort(ids, kind="stable")[:: math.ceil(len(ids) / sample)]])
+        self.index = MultiIndex(self.encoder.encode(directions))
+
+    def nearest(self, query_id: int, query: np.ndarray, k: int, recall: float) -> list[tuple[int, float]]:
+        """The best ids with their cosines. A retrieved row waits for its reranking until all nearer codes are in."""
+        (code,) = self.encoder.encode(query[None])
+        waiting, best, scores, radius = np.empty(0, int), np.empty(0, int), np.empty(0), CODE_BITS
+        for flipped in range(SUBSTRING_BITS + 1):
+            waiting = np.append(waiting, self.index.first_met(code, flipped, radius))
+            complete_to = SUBSTRINGS * (flipped + 1) - 1
+            is_due = self.index.distances(waiting, code) <= min(complete_to, radius)
+            rows, waiting = waiting[is_due], waiting[~is_due]
+            rows = rows[self.ids[rows] != query_id]
+            best, scores = np.append(best, rows), np.append(scores, (self.directions[rows] * query).sum(axis=1))
+            leading = _leading(self.ids[best], scores, k)
+            best, scores = best[leading], scores[leading]
+            if len(best) == k:
+                own, theirs = self.encoder.project(query), self.encoder.project(self.directions[best])
+                radius = min(radius, _hamming_radius(own, theirs, recall))
+            if complete_to >= radius:
+                break
+        return list(zip(self.ids[best].tolist(), scores.tolist()))
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -95,34 +135,30 @@ def nearest_neighbours(
 
     Both tables have ``vec_id`` and ``embedding``, and a query never finds its own id. The score is exact, in double
     precision, and ties go to the smaller id. A query's Hamming radius grows until a row as near as its k-th best would
-    lie within it with the chance ``recall``. The codes are learned from at most ``sample`` rows; every row is indexed.
+    lie within it with the chance ``recall``. A shard learns its codes from at most ``sample`` rows, and indexes all.
 
-    Rows take no part if their id is null, or their vector is null, zero, not finite, holds a null, or has another
-    length than most of ``vectors``. An id that repeats counts once, with its best score. Other columns are ignored.
+    Rows take no part if their id is null, or their vector is null, zero, not finite or holds a null. A query searches
+    the vectors of its own length. An id that repeats counts once, with its best score. Other columns are ignored.
     """
-    usable = _usable(vectors)
-    usual = usable.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if usual is None:
-        return small_table(vectors.sparkSession, [], _RESULT)
-    width, row_count = usual
-    rows, asked = (table.where(F.size("vector") == width).distinct() for table in (usable, _usable(queries)))
-    drawn = at_most(thinned(rows, sample / row_count), sample).toArrow()
-    encoder = BinaryEncoder.fit(_directions(drawn["vector"]) if len(drawn) else np.eye(width))
-
-    shards = math.ceil(row_count * width / components_per_task)
-    busy_cores = math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / shards)
-    blocks = max(math.ceil(queries.count() * width / components_per_task), busy_cores)
+    usable, asked = _usable(vectors), _usable(queries)
+    grids = _grids(usable, asked, components_per_task)
+    layout = F.broadcast(small_table(vectors.sparkSession, grids, "width int, shards int, blocks int"))
     one_of, each_of = "pmod(hash(id), {})".format, "explode(sequence(0, {} - 1))".format
-    in_shards = with_sql(rows, shard=one_of(shards), block=each_of(blocks))
-    in_blocks = with_sql(asked, shard=each_of(shards), block=one_of(blocks))
-    spread = NormalDist().inv_cdf(recall)
+    in_shards = with_sql(usable.distinct().join(layout, "width"), shard=one_of("shards"), block=each_of("blocks"))
+    in_blocks = with_sql(asked.distinct().join(layout, "width"), shard=each_of("shards"), block=one_of("blocks"))
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, encoder, k, spread)
+    def search(rows: pa.Table, block: pa.Table) -> pa.Table:
+        found = []
+        if len(rows) and len(block):
+            shard = Shard(rows["id"].to_numpy(), _directions(rows["vector"]), sample)
+            for query_id, query in zip(block["id"].to_pylist(), _directions(block["vector"])):
+                found += [(query_id, *neighbour) for neighbour in shard.nearest(query_id, query, k, recall)]
+        return pa.Table.from_struct_array(pa.array(found, _FOUND))
 
     # A stated number of partitions keeps adaptive execution from merging tasks that are small but slow.
-    cell = ["shard", "block"]
-    cells = [side.repartition(2 * shards * blocks, *cell).groupBy(cell) for side in (in_shards, in_blocks)]
+    cell, tasks = ["width", "shard", "block"], max(2 * sum(shards * blocks for _, shards, blocks in grids), 1)
+    sides = (side.select(*cell, "id", "vector") for side in (in_shards, in_blocks))
+    cells = [side.repartition(tasks, *cell).groupBy(cell) for side in sides]
     found = cells[0].cogroup(cells[1]).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
     best = summarise(found, "query_id", "vec_id", score="max(score)")
     ranked = top_per_group(best, [F.desc("score"), "vec_id"], ["query_id"], k, "rank")
@@ -132,52 +168,18 @@ def nearest_neighbours(
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.selectExpr("bigint(vec_id) AS id", "CAST(embedding AS array<double>) AS vector")
     # NaN is the largest double to Spark, and a null component makes array_contains null.
-    return typed.where(
+    return with_sql(typed, width="size(vector)").where(
         "id IS NOT NULL AND NOT array_contains(vector, double('-Infinity')) AND array_max(vector) < double('Infinity') "
         "AND (array_max(vector) > 0 OR array_min(vector) < 0)"
     )
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, encoder: BinaryEncoder, k: int, spread: float) -> pa.Table:
-    found = []
-    if len(shard) and len(block):
-        ids, directions = shard["id"].to_numpy(), _directions(shard["vector"])
-        index = MultiIndex(encoder.encode(directions))
-        for query_id, query in zip(block["id"].to_pylist(), _directions(block["vector"])):
-            rows, scores = _nearest(query, ids == query_id, ids, directions, index, encoder, k, spread)
-            found += [(query_id, *each) for each in zip(ids[rows].tolist(), scores.tolist())]
-    columns = pa.struct([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
-    return pa.Table.from_struct_array(pa.array(found, columns))
-
-
-def _nearest(
-    query: np.ndarray,
-    excluded: np.ndarray,
-    ids: np.ndarray,
-    directions: np.ndarray,
-    index: MultiIndex,
-    encoder: BinaryEncoder,
-    k: int,
-    spread: float,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The best rows and their cosines. Retrieved rows wait for their reranking until the radius has reached them."""
-    (code,) = encoder.encode(query[None])
-    waiting, done = np.zeros(len(ids), bool), excluded
-    best, scores, radius = np.empty(0, int), np.empty(0), CODE_BITS
-    for flipped in range(SUBSTRING_BITS + 1):
-        waiting[index.probe(code, flipped)] = True
-        complete_to = SUBSTRINGS * (flipped + 1) - 1
-        rows = np.flatnonzero(waiting & ~done)
-        rows = rows[np.bitwise_count(index.codes[rows] ^ code) <= min(complete_to, radius)]
-        done[rows] = True
-        best, scores = np.append(best, rows), np.append(scores, (directions[rows] * query).sum(axis=1))
-        leading = _leading(ids[best], scores, k)
-        best, scores = best[leading], scores[leading]
-        if len(best) == k:
-            radius = _hamming_radius(encoder.project(query), encoder.project(directions[best]), spread)
-        if complete_to >= radius:
-            break
-    return best, scores
+def _grids(rows: DataFrame, queries: DataFrame, components_per_task: int) -> list[tuple[int, int, int]]:
+    """The shards and blocks for each length of vector. There are no more lengths than one vector has components."""
+    parts, cores = f"ceil(sum(width) / {components_per_task})", rows.sparkSession.sparkContext.defaultParallelism
+    needed = summarise(rows, "width", shards=parts).join(summarise(queries, "width", blocks=parts), "width").collect()
+    idle_cores = math.ceil(cores / max(sum(grid.shards for grid in needed), 1))
+    return [(width, shards, max(blocks, idle_cores)) for width, shards, blocks in needed]
 
 
 def _leading(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
@@ -188,12 +190,12 @@ def _leading(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     return order[:k]
 
 
-def _hamming_radius(query: np.ndarray, neighbours: np.ndarray, spread: float) -> int:
+def _hamming_radius(query: np.ndarray, neighbours: np.ndarray, recall: float) -> int:
     """A bit separates two projections with the chance angle / pi, so the distance is about binomial."""
     lengths = np.linalg.norm(neighbours, axis=1) * np.linalg.norm(query)
     cosines = np.divide(neighbours @ query, lengths, out=np.full(len(lengths), -1.0), where=lengths > 1e-12)
     chance = math.acos(np.clip(cosines.min(), -1, 1)) / math.pi
-    return math.ceil(CODE_BITS * chance + spread * math.sqrt(CODE_BITS * chance * (1 - chance)))
+    return math.ceil(CODE_BITS * chance + NormalDist().inv_cdf(recall) * math.sqrt(CODE_BITS * chance * (1 - chance)))
 
 
 def _directions(column: pa.ChunkedArray) -> np.ndarray:

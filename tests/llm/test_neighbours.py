@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dunlin.llm.neighbours import SUBSTRINGS, MultiIndex, nearest_neighbours
+from dunlin.llm.neighbours import SUBSTRINGS, MultiIndex, Shard, nearest_neighbours
 from dunlin.llm.queries import embedding_neighbours
 from dunlin.operators.frames import small_table
 from tests.support import read_rows, sample_dir
@@ -38,6 +38,32 @@ def test_probing_retrieves_every_code_within_the_radius():
         assert flipped or len(retrieved) < len(codes) / 4
 
 
+def test_the_probes_together_meet_each_code_within_the_radius_once():
+    codes = np.random.default_rng(0).integers(2**64, size=3000, dtype=np.uint64)
+    index = MultiIndex(codes)
+    met = np.concatenate([index.first_met(codes[0], flipped, 27) for flipped in range(7)])
+    assert sorted(met) == np.flatnonzero(np.bitwise_count(codes ^ codes[0]) <= 27).tolist()
+
+
+def test_ten_times_the_rows_cost_a_query_under_twice_the_work(monkeypatch):
+    retrieved, probe = [], MultiIndex.probe
+    monkeypatch.setattr(MultiIndex, "probe", lambda *given: retrieved.append(probe(*given)) or retrieved[-1])
+
+    def work_among(size):
+        chance = np.random.default_rng(2)
+        vectors = chance.normal(size=(size // 20, 64)).repeat(20, axis=0) + chance.normal(size=(size, 64)) / 8
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        shard, hits = Shard(np.arange(size), vectors, sample=2000), []
+        retrieved.clear()
+        for query in range(0, 2000, 50):
+            found = [vec_id for vec_id, _ in shard.nearest(query, vectors[query], 5, recall=0.95)]
+            hits.append(np.isin(np.argsort(-vectors @ vectors[query])[1:6], found))
+        assert np.mean(hits) >= 0.9
+        return sum(map(len, retrieved))
+
+    assert work_among(20_000) < 2 * work_among(2000)
+
+
 def test_recall_on_the_sample(spark):
     rows = sorted(read_rows(sample_dir("sf0.1"), "embeddings"), key=lambda row: row["vec_id"])
     vectors = np.array([row["embedding"] for row in rows])
@@ -67,6 +93,13 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert list(map(tuple, found)) == [(8, 1, 1, 1.0), (8, 2, 7, 1.0), (8, 3, 9, 1.0), (8, 4, 2, -1.0)]
 
 
+def test_a_query_searches_the_vectors_of_its_own_length(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [0.0, 1.0]), (3, [0.0, 0.0, 1.0]), (4, [0.0, 0.0, -5.0]), (5, [1.0])]
+    table = embeddings(spark, rows)
+    found = nearest_neighbours(table, table.where("vec_id IN (0, 3, 5)")).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1, 1.0), (0, 2, 2, 0.0), (3, 1, 4, -1.0)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0, 2.0])]])
 def test_without_candidates_there_are_no_rows(spark, rows):
     found = nearest_neighbours(embeddings(spark, rows), embeddings(spark, rows))
