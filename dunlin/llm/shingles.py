@@ -11,7 +11,6 @@ import xxhash
 
 from dunlin.llm.texts import as_bytes, ranges
 from dunlin.operators.arrays import to_matrix
-from dunlin.operators.clustering.components import smallest_connected
 
 COORDINATES = 128
 # The chance that a pair exactly at the similarity threshold has too few collisions. It falls steeply above that.
@@ -54,29 +53,36 @@ class Shingling:
         for text, other_text in zip(as_bytes(texts), as_bytes(others)):
             if other_text != last_text:
                 last_text, second = other_text, self._set(other_text)
-            first = self._set(text)
-            verdicts.append(self._suffices(len(first & second), len(first) + len(second)))
+            verdicts.append(self._linked(self._set(text), second))
         return verdicts
 
     def links_in_tile(self, tile: pa.Table) -> pa.Table:
-        """Compare each row that ``asks`` with those that do not. Gives just enough links to connect their ``root``s."""
+        """Compare each row that ``asks`` with those that do not. Gives just enough links to connect their ``root``s.
+
+        Pairs are screened in bulk on hashed shingles. One that would join two components is confirmed on its full sets.
+        """
         asks, settled, signatures = tile["asks"].to_numpy(), tile["settled"].to_numpy(), to_matrix(tile["signature"])
-        roots, component = np.unique(tile["root"].to_numpy(), return_inverse=True)
-        sets = [self._hashes(text) for text in as_bytes(tile["text"])]
+        texts, roots = as_bytes(tile["text"]), tile["root"].to_numpy()
+        sets = [self._hashes(text) for text in texts]
         sizes = np.array([len(own) for own in sets])
         starts, shingles = np.cumsum(sizes) - sizes, np.unique(np.concatenate(sets), return_inverse=True)[1]
-        owner, links = np.full(len(shingles), -1), [np.empty((2, 0), int)]
+        owner, joined, links = np.full(len(shingles), -1), roots.copy(), []
         for row in np.flatnonzero(asks):
-            mates = np.flatnonzero(~asks & (settled | (component < component[row])))
+            mates = np.flatnonzero(~asks & (settled | (roots < roots[row])) & (joined != joined[row]))
             mates = mates[(signatures[mates] == signatures[row]).sum(axis=1) >= self.collisions]
-            if len(mates):
-                owner[shingles[starts[row] : starts[row] + sizes[row]]] = row
-                is_common = owner[shingles[ranges(starts[mates], sizes[mates])]] == row
-                common = np.add.reduceat(is_common, np.cumsum(sizes[mates]) - sizes[mates], dtype=np.int64)
-                linked = component[mates[self._suffices(common, sizes[mates] + sizes[row])]]
-                links.append(np.array([linked, np.full_like(linked, component[row])]))
-        lowest = roots[smallest_connected(len(roots), *np.hstack(links))]
-        return pa.table({"root": roots, "other_root": lowest}).filter(roots != lowest)
+            if not len(mates):
+                continue
+            owner[shingles[starts[row] : starts[row] + sizes[row]]] = row
+            is_common = owner[shingles[ranges(starts[mates], sizes[mates])]] == row
+            common = np.add.reduceat(is_common, np.cumsum(sizes[mates]) - sizes[mates], dtype=np.int64)
+            for mate in mates[self._suffices(common, sizes[mates] + sizes[row])]:
+                if joined[mate] != joined[row] and self._linked(self._set(texts[row]), self._set(texts[mate])):
+                    joined[joined == joined[row]] = joined[mate]
+                    links.append((roots[row], roots[mate]))
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["root", "other_root"])
+
+    def _linked(self, first: set, second: set) -> bool:
+        return self._suffices(len(first & second), len(first) + len(second))
 
     def _suffices(self, common: int | np.ndarray, both_sizes: int | np.ndarray) -> bool | np.ndarray:
         return self.similarity.denominator * common >= self.similarity.numerator * (both_sizes - common)

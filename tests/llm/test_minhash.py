@@ -3,12 +3,14 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from dunlin.definitions import sql_definition
 from dunlin.llm.minhash import drop_near_duplicates, near_duplicate_groups
 from dunlin.llm.queries import near_duplicates
-from dunlin.llm.shingles import COORDINATES, match_threshold
+from dunlin.llm.shingles import COORDINATES, Shingling, match_threshold
 from tests.llm.support import documents, edited, naive_components, prose, run_corpus_sql
 from tests.support import assert_same_rows
 
@@ -73,6 +75,17 @@ def test_the_sample_agrees_with_the_plain_definition(spark, sample):
     assert_same_rows(near_duplicates(spark, sample), run_corpus_sql(sql_definition("near_duplicates"), sample))
 
 
+def test_a_tile_links_by_the_words_even_if_all_hashes_collide(monkeypatch):
+    monkeypatch.setattr(Shingling, "_hashes", lambda *_: np.arange(9, dtype=np.uint64))
+    texts = [COUNTED, prose(1, 30), f"{COUNTED} more"]
+    rows = [
+        {"asks": asks, "settled": False, "root": root, "text": text, "signature": [0] * COORDINATES}
+        for root, text in enumerate(texts)
+        for asks in (True, False)
+    ]
+    assert Shingling.of(2, 0.8).links_in_tile(pa.Table.from_pylist(rows)).to_pylist() == [{"root": 2, "other_root": 0}]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
