@@ -107,15 +107,15 @@ class LanguageModel:
         return np.where(allowed, np.maximum(totals, -_MOST_NATS_PER_WORD * _POINTS_PER_NAT), _EXCLUDED).astype(np.int32)
 
 
-def fit_language_model(docs: DataFrame) -> LanguageModel:
+def fit_language_model(docs: DataFrame, most_languages: int = MOST_LANGUAGES) -> LanguageModel:
     """Count the trigrams and scripts in every whole ``text`` whose ``lang`` is not null. Repeated rows count again.
 
-    Only sums leave the tasks. More than ``MOST_LANGUAGES`` values of ``lang`` are an error, which bounds the model.
+    Only sums leave the tasks. More than ``most_languages`` values of ``lang`` are an error, which bounds the model.
     """
     alphabet, cells_per_language = _alphabet(), TRIGRAM_BUCKETS + len(_SCRIPTS)
     labelled = docs.selectExpr("string(lang) AS lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
-    if docs.select("lang").dropna().distinct().limit(MOST_LANGUAGES + 1).count() > MOST_LANGUAGES:
-        raise InputError(f"The column lang holds more than {MOST_LANGUAGES} languages")
+    if docs.select("lang").dropna().distinct().limit(most_languages + 1).count() > most_languages:
+        raise InputError(f"The column lang holds more than {most_languages} languages")
     partial = labelled.mapInArrow(lambda batches: _count_cells(batches, alphabet), "lang string, cell bigint, n bigint")
     cells = partial.groupBy("lang", "cell").sum("n").toArrow()
     languages = sorted(cells["lang"].unique().to_pylist())

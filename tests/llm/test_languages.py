@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from dunlin.errors import InputError
 from dunlin.llm.languages import best_spans, fit_language_model, identify_languages
 from dunlin.llm.queries import document_languages
 from tests.llm.support import documents
@@ -47,6 +48,13 @@ def test_mixed_and_odd_texts(spark):
     assert identify_languages(documents(spark, []), model).collect() == []
 
 
+def test_the_bound_on_languages_can_be_raised(spark):
+    docs = documents(spark, [(number, ENGLISH, f"l{number}") for number in range(257)], "lang string")
+    with pytest.raises(InputError, match="more than 256"):
+        fit_language_model(docs)
+    assert len(fit_language_model(docs, most_languages=257).languages) == 257
+
+
 def test_a_model_that_has_learned_nothing_determines_nothing(spark):
     model = fit_language_model(documents(spark, [], "lang string"))
     assert identify_languages(documents(spark, [(1, ENGLISH)]), model).first().lang_pred == "und"
