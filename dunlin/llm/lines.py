@@ -7,6 +7,7 @@ is a lower bound of the edit distance, so no similar pair is missed.
 """
 
 import string
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,16 @@ _IN_WORDS = r"\p{L}\p{M}\p{N}"
 _ODD_GAP = f"[[^{string.ascii_lowercase} ]&&[^{_IN_WORDS}]][^{_IN_WORDS}]*"
 
 
+class _Candidates(NamedTuple):
+    """What the search leaves: pairs by SimHash, postings by segments, and as ``suspects`` the lines that they name."""
+
+    alike: DataFrame
+    mates: DataFrame
+    crowds: DataFrame
+    suspects: DataFrame
+    sketches: DataFrame
+
+
 def deduplicate_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Remove from each ``text`` the lines that repeat an earlier line of the corpus, exactly or nearly.
 
@@ -50,10 +61,15 @@ def deduplicate_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     if not 0 < similarity <= 1:
         raise InputError(f"similarity must be above 0 and at most 1, not {similarity}")
+    tolerance = Tolerance(similarity)
     with Scratch(docs.sparkSession) as scratch:
-        lines, found = scratch.measure(_distinct_lines(docs), lines="count(*)")
-        beaten = _beaten_by_similar_lines(lines, found["lines"], Tolerance(similarity), scratch)
-        firsts = stack(lines.select("first.key", "first.line_no"), beaten.selectExpr("key", "line_no AS beaten"))
+        # The words of all lines are by far the largest table, and only the search needs them.
+        with Scratch(docs.sparkSession) as search:
+            lines, found = search.measure(_distinct_lines(docs), lines="count(*)")
+            candidates = _candidates(lines, found["lines"], tolerance, scratch)
+            places = scratch.keep(lines.select("first.key", "first.line_no"))
+        beaten = _beaten_by_similar_lines(candidates, tolerance, scratch)
+        firsts = stack(places, beaten.selectExpr("key", "line_no AS beaten"))
         # A document's lines are scattered over all tasks, so there is nothing to gather ahead of the shuffle.
         kept = summarise(
             firsts.repartition("key"), "key", kept="array_except(collect_list(line_no), collect_list(beaten))"
@@ -80,10 +96,9 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _beaten_by_similar_lines(lines: DataFrame, count: int, tolerance: Tolerance, scratch: Scratch) -> DataFrame:
-    """The ``key`` and ``line_no`` of each first occurrence whose connected group has an earlier one."""
-    allowed = tolerance.edits("greatest(a.n_words, b.n_words)")
-    plausible = f"{fewest_edits('a', 'b')} <= {allowed}"
+def _candidates(lines: DataFrame, count: int, tolerance: Tolerance, scratch: Scratch) -> _Candidates:
+    """Search all lines by the blocks of their SimHash and by their segments. No part of the result reads ``lines``."""
+    _, plausible = _limits(tolerance)
     prints = scratch.keep(fingerprints(lines))
     sketches = prints.drop("blocks")
     alike = with_both_ends(_block_pairs(block_postings(prints)), sketches, sketches).where(plausible)
@@ -91,11 +106,16 @@ def _beaten_by_similar_lines(lines: DataFrame, count: int, tolerance: Tolerance,
 
     in_small_buckets, crowds = _parted(segment_postings(lines, count, tolerance, scratch), scratch)
     mates = scratch.keep(_with_a_mate(_distinct_buckets(in_small_buckets).join(sketches, "node"), plausible))
-    paired = alike.selectExpr("explode(array(node, other)) AS node")
-    suspects = scratch.keep(_named_in(lines, paired, mates, crowds))
+    return _Candidates(alike, mates, crowds, scratch.keep(_named_in(lines, _ends(alike), mates, crowds)), sketches)
+
+
+def _beaten_by_similar_lines(candidates: _Candidates, tolerance: Tolerance, scratch: Scratch) -> DataFrame:
+    """The ``key`` and ``line_no`` of each first occurrence whose connected group has an earlier one."""
+    alike, mates, crowds, suspects, sketches = candidates
+    allowed, plausible = _limits(tolerance)
     postings = stack(mates, _within_crowds(crowds, suspects, sketches, tolerance, plausible, scratch))
     postings = scratch.keep(postings.join(repeats(suspects), "node", "left").fillna(0, list(REPEATS)))
-    compared = _named_in(suspects, paired, postings)
+    compared = _named_in(suspects, _ends(alike), postings)
     texts = scratch.keep(compared.selectExpr("node", "n_words", f"{_as_symbols('words')} AS symbols"))
 
     def confirm(pairs: DataFrame) -> DataFrame:
@@ -111,6 +131,16 @@ def _beaten_by_similar_lines(lines: DataFrame, count: int, tolerance: Tolerance,
     return placed.where("first != earliest").select("first.key", "first.line_no")
 
 
+def _limits(tolerance: Tolerance) -> tuple[str, str]:
+    """SQL for the edits allowed between the lines ``a`` and ``b``, and for whether their sketches permit so few."""
+    allowed = tolerance.edits("greatest(a.n_words, b.n_words)")
+    return allowed, f"{fewest_edits('a', 'b')} <= {allowed}"
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("explode(array(node, other)) AS node")
+
+
 def _block_pairs(postings: DataFrame) -> DataFrame:
     """Each ``node`` with the first ``other`` one of every block that it shares, so a crowd gives no more pairs."""
     shared = summarise(postings, "bucket", other="min(node)", size="count(*)").where("size > 1")
