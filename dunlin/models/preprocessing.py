@@ -65,9 +65,10 @@ class Preprocessing:
     categories: tuple[str, ...]
 
     @classmethod
-    def fit(cls, train: DataFrame) -> "Preprocessing":
-        """Fit on pinned train rows."""
-        return cls(*together(train.sparkSession, lambda: _fit_scalings(train), lambda: _fit_categories(train)))
+    def fit(cls, train: DataFrame, max_categories: int = MAX_CATEGORIES) -> "Preprocessing":
+        """Fit on pinned train rows. More than ``max_categories`` different last results are an error."""
+        steps = lambda: _fit_scalings(train), lambda: _fit_categories(train, max_categories)
+        return cls(*together(train.sparkSession, *steps))
 
     @classmethod
     def from_document(cls, document: dict) -> "Preprocessing":
@@ -89,10 +90,10 @@ class Preprocessing:
         return rows.selectExpr(*keep, *(f"{sql} AS `{name}`" for name, sql in self.inputs().items()))
 
 
-def _fit_categories(train: DataFrame) -> tuple[str, ...]:
-    seen = train.select(LAST_RESULT).dropna().distinct().head(MAX_CATEGORIES + 1)
-    if len(seen) > MAX_CATEGORIES:
-        raise DataQualityError(f"{LAST_RESULT} has more than {MAX_CATEGORIES} values")
+def _fit_categories(train: DataFrame, most: int) -> tuple[str, ...]:
+    seen = train.select(LAST_RESULT).dropna().distinct().head(most + 1)
+    if len(seen) > most:
+        raise DataQualityError(f"{LAST_RESULT} has more than {most} values")
     return tuple(sorted(category for (category,) in seen))
 
 

@@ -9,7 +9,8 @@ from dunlin.catalogs import CLASSES
 from dunlin.defaults import CUT
 from dunlin.definitions import sql_definition
 from dunlin.errors import DataQualityError
-from dunlin.features.predictors import PREDICTORS
+from dunlin.features.predictors import LAST_RESULT, NUMERIC_PREDICTORS, PREDICTORS
+from dunlin.models.preprocessing import Preprocessing
 from dunlin.operators.distributions import PERCENTILES
 from dunlin.operators.splits import require_sound_split, stratified_split
 from dunlin.plans.features.training import feature_table_build
@@ -109,6 +110,14 @@ def test_no_feature_looks_past_its_cut(spark, run, awkward, tmp_path):
     assert_same_rows(feature_table_build(spark, as_of_then).where(known_then), with_hindsight.where(known_then))
 
 
+def test_the_bound_on_categories_can_be_raised(spark):
+    numbers = (f"double(id % 2) AS {name}" for name in NUMERIC_PREDICTORS)
+    train = spark.range(501).selectExpr(*numbers, f"concat('cod_', id) AS {LAST_RESULT}")
+    with pytest.raises(DataQualityError, match="more than 500"):
+        Preprocessing.fit(train)
+    assert len(Preprocessing.fit(train, max_categories=501).categories) == 501
+
+
 def test_the_feature_table_is_not_built_on_repeated_ids(spark, sample, tmp_path):
     with pytest.raises(DataQualityError, match="repeated in gestiones"):
         feature_table_build(spark, data_set(tmp_path, sample, gestiones=read_rows(sample, "gestiones") * 2))
