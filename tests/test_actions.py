@@ -126,7 +126,7 @@ def test_the_history_of_actions_and_their_changes(run, awkward):
 def test_the_queue_is_searched_by_action_and_filtered_by_risk(spark, run, awkward):
     worklist = run("collector_worklist", awkward).frame
     disputed = set(worklist.factura_id[worklist.accion_codigo == "REVISAR_DISPUTA"])
-    found = queue_search(spark, awkward, text="REVISAR disputa", all_fields=True).collect()
+    found = queue_search(spark, awkward, text="ACLARAR el reclamo", all_fields=True).collect()
     assert disputed and {row.factura_id for row in found} == disputed
     assert set(worklist.indicacion[worklist.nivel == "Critica"]) == {"Atender hoy"}
     expected = f"FROM ({sql_definition('filtered_queue')}) WHERE riesgo = 'Alta' AND estado = 'abierta'"
