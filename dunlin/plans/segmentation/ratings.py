@@ -9,7 +9,7 @@ from dunlin.operators.clustering.separation import separation
 from dunlin.operators.quantiles import long_form
 from dunlin.segments.explanations import (
     TOP_DRIVERS,
-    centre_distances,
+    centre_margins,
     group_drivers,
     group_profiles,
     group_summaries,
@@ -90,7 +90,7 @@ def cluster_member_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def centroid_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """How firmly each client sits in its stored group, with typical and borderline examples."""
     space = ClientSpace.fit(client_feature_base(spark, data_dir))
-    return with_examples(pin(centre_distances(space, _stored_members(spark, data_dir)).drop("distancias")))
+    return with_examples(pin(centre_margins(space, _stored_members(spark, data_dir))))
 
 
 def cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from dunlin.features.clients import CLIENT_FEATURES
 from dunlin.functions.common import joined_in_order
 from dunlin.functions.vectors import squared_distance, vector_mean
-from dunlin.operators.frames import in_pages, stack, summarise, with_sql
+from dunlin.operators.clustering.metric_tree import MetricTree
+from dunlin.operators.clustering.nearest import nearest_points
+from dunlin.operators.frames import look_up, stack, summarise, with_sql
 from dunlin.operators.ordered import top_per_group
 from dunlin.operators.quantiles import exact_quantiles, long_form, value_counts
 from dunlin.segments.space import ClientSpace
@@ -21,7 +23,7 @@ SUMMARY_DRIVERS = 5
 MEMBER_DRIVERS = 6
 EXAMPLES_PER_KIND = 3
 REASONS_SHOWN = 4
-GROUPS_PER_PASS = 1000
+CENTRES_PER_TASK = 1000
 NEGLIGIBLE_MEAN = 1e-8
 
 # How the ending of a feature's name, which says how it was aggregated, is shown to collectors.
@@ -126,30 +128,28 @@ def member_reasons(clients: DataFrame, members: DataFrame, drivers: DataFrame) -
     )
 
 
-def centre_distances(space: ClientSpace, members: DataFrame, groups_per_pass: int = GROUPS_PER_PASS) -> DataFrame:
-    """Each member's ``distancias`` to all group centres, nearest first, and the margin between the nearest two."""
+def centre_distances(space: ClientSpace, members: DataFrame) -> DataFrame:
+    """Each member's ``distancias`` to all group centres, nearest first, and the margin between the nearest two.
+
+    Every task holds all centres, so this is for a grouping whose number of groups was chosen. For any other, use
+    ``centre_margins``.
+    """
     placed = space.points.join(members, "cliente_id")
-    centres = placed.groupBy("cluster").agg(vector_mean("vector").alias("centre"))
-    to_other = f"struct(sqrt({squared_distance('vector', 'other.centre')}) AS distancia, other.cluster AS cluster)"
-    measured = with_sql(placed, distancias="CAST(array() AS array<struct<distancia double, cluster int>>)")
-    for number, page in enumerate(in_pages(centres.select(F.to_json(F.struct("cluster", "centre"))), groups_per_pass)):
-        as_json = F.lit(f"[{','.join(text for (text,) in page)}]")
-        listed = F.from_json(as_json, "array<struct<cluster int, centre array<double>>>")
-        measured = with_sql(
-            (pin(measured) if number else measured).withColumn("centres", listed),
-            distancias=f"sort_array(concat(distancias, transform(centres, other -> {to_other})))",
-        ).drop("centres")
-    return measured.selectExpr(
-        "cliente_id",
-        "cluster",
-        "distancias[0].cluster AS cluster_cercano",
-        "filter(distancias, other -> other.cluster = cluster)[0].distancia AS distancia_propia",
-        "distancias[0].distancia AS distancia_1",
-        "get(distancias, 1).distancia AS distancia_2",
-        "distancia_2 - distancia_1 AS margen",
-        "try_divide(margen, distancia_2) AS margen_relativo",
-        "distancias",
-    )
+    return _with_margins(_to_all_centres(placed, _centres(placed)))
+
+
+def centre_margins(space: ClientSpace, members: DataFrame, centres_per_task: int = CENTRES_PER_TASK) -> DataFrame:
+    """Each member's distances to its own centre and to the nearest two, for any number of groups.
+
+    Up to ``centres_per_task`` centres are sent to the members. More are searched as a metric tree, just as exactly.
+    """
+    placed = space.points.join(members, "cliente_id")
+    centres = pin(_centres(placed))
+    if centres.count() <= centres_per_task:
+        measured = _to_all_centres(placed, centres)
+    else:
+        measured = _to_nearest_centres(placed, centres, centres_per_task)
+    return _with_margins(measured).drop("distancias")
 
 
 def with_examples(distances: DataFrame) -> DataFrame:
@@ -162,3 +162,39 @@ def with_examples(distances: DataFrame) -> DataFrame:
     typical = first_by(distances, "distancia_propia", "representativo")
     borderline = first_by(distances.join(typical, "cliente_id", "left_anti"), "margen", "frontera")
     return distances.join(stack(typical, borderline), "cliente_id", "left")
+
+
+def _centres(placed: DataFrame) -> DataFrame:
+    return placed.groupBy("cluster").agg(vector_mean("vector").alias("centre"))
+
+
+def _to_all_centres(placed: DataFrame, centres: DataFrame) -> DataFrame:
+    listed = summarise(centres, centres="collect_list(struct(cluster, centre))").scalar()
+    to_other = f"struct(sqrt({squared_distance('vector', 'other.centre')}) AS distancia, other.cluster AS cluster)"
+    beside = placed.withColumn("centres", listed)
+    measured = with_sql(beside, distancias=f"sort_array(transform(centres, other -> {to_other}))")
+    return with_sql(measured, distancia_propia="filter(distancias, other -> other.cluster = cluster)[0].distancia")
+
+
+def _to_nearest_centres(placed: DataFrame, centres: DataFrame, centres_per_task: int) -> DataFrame:
+    tree = MetricTree(centres.selectExpr("'' AS cell", "cluster AS node", "centre AS vector"), centres_per_task)
+    found = nearest_points(tree, with_sql(placed, start="cluster"), "cliente_id", 2)
+    return with_sql(
+        look_up(placed, centres, "cluster", how="inner").join(found, "cliente_id"),
+        distancia_propia=f"sqrt({squared_distance('vector', 'centre')})",
+        distancias="CAST(nearest AS array<struct<distancia double, cluster int>>)",
+    )
+
+
+def _with_margins(measured: DataFrame) -> DataFrame:
+    return measured.selectExpr(
+        "cliente_id",
+        "cluster",
+        "distancias[0].cluster AS cluster_cercano",
+        "distancia_propia",
+        "distancias[0].distancia AS distancia_1",
+        "get(distancias, 1).distancia AS distancia_2",
+        "distancia_2 - distancia_1 AS margen",
+        "try_divide(margen, distancia_2) AS margen_relativo",
+        "distancias",
+    )

@@ -80,8 +80,8 @@ def test_a_stable_zone_holds_the_values_near_the_best(spark):
     assert tuple(stable_zones(cells, tolerance=0.03).first()) == ("c", "1 | 10", pytest.approx(0.06))
 
 
-def test_centres_are_measured_in_several_passes(spark):
+def test_all_centres_are_listed_nearest_first(spark):
     rows = [("a", 0.0, 0), ("b", 4.0, 1), ("c", 5.0, 2)]
     clients = small_table(spark, rows, "cliente_id string, x double, cluster int")
-    found = centre_distances(ClientSpace(clients, ["x"]), clients.drop("x"), groups_per_pass=2)
+    found = centre_distances(ClientSpace(clients, ["x"]), clients.drop("x"))
     assert list(map(tuple, found.where("cliente_id = 'b'").first().distancias)) == [(0, 1), (1, 2), (4, 0)]
