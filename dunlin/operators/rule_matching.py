@@ -5,6 +5,8 @@ the row has met as many of its conditions as it has. Rules stay data throughout:
 is the same for forty rules as for a million, and a rule that asks for one client or one sector costs only their rows.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from dunlin.operators.frames import look_up, summarise, with_sql
@@ -12,23 +14,24 @@ from dunlin.operators.frames import look_up, summarise, with_sql
 # The endings of a condition's name, with the comparison that each stands for. A bare field name asks for equality.
 COMPARISONS = {"gte": ">=", "lte": "<=", "gt": ">", "lt": "<", "ne": "!="}
 
-_CONDITION = f"(?s)^(.*?)(?:_({'|'.join(COMPARISONS)}))?$"
 # Every row has this field, and a rule without conditions asks for nothing else.
 _ANY_ROW = "*"
 
 
-def condition_index(rules: DataFrame) -> DataFrame:
+def condition_index(rules: DataFrame, endings: Iterable[str] = tuple(COMPARISONS)) -> DataFrame:
     """For rules of ``rule`` and JSON ``conditions``, a row per condition with how many its rule has as ``needed``.
 
     True and false count as 1 and 0. A rule whose conditions are not a JSON object is left out, and so never matches.
+    Only the ``endings`` stand for comparisons; any other is part of a field's name.
     """
+    condition = f"(?s)^(.*?)(?:_({'|'.join(endings)}))?$"
     parsed = rules.selectExpr("rule", "try_cast(try_parse_json(conditions) AS map<string, variant>) AS asked")
     asked = with_sql(parsed, asked=f"if(size(asked) = 0, map('{_ANY_ROW}', parse_json('1')), asked)")
     return asked.selectExpr("rule", "size(asked) AS needed", "explode(asked) AS (name, value)").selectExpr(
         "rule",
         "needed",
-        f"regexp_extract(name, '{_CONDITION}', 1) AS field",
-        f"regexp_extract(name, '{_CONDITION}', 2) AS comparison",
+        f"regexp_extract(name, '{condition}', 1) AS field",
+        f"regexp_extract(name, '{condition}', 2) AS comparison",
         "if(schema_of_variant(value) = 'STRING', string(value), NULL) AS bound_text",
         "if(schema_of_variant(value) = 'STRING', NULL, try_cast(value AS double)) AS bound_number",
     )

@@ -4,7 +4,7 @@ import json
 from datetime import date
 from operator import eq, ge, le
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dunlin.catalogs import CLASS_LABELS
@@ -24,8 +24,9 @@ from dunlin.functions.common import translate
 from dunlin.functions.cutoff import days_late, is_active, is_issued, is_overdue
 from dunlin.functions.scores import PRIORITY_HINTS, PROBABILITIES, adjust_before_due, priority_band, with_scores
 from dunlin.models.history import IMPORTED, read_history, standing_predictions, with_stored_scores
-from dunlin.operators.frames import in_pages, look_up, small_table, summarise, with_sql
+from dunlin.operators.frames import look_up, small_table, summarise, with_sql
 from dunlin.operators.ordered import with_position
+from dunlin.operators.rule_matching import condition_index, deciding_rules, matching_rules
 from dunlin.sources.ledger import Ledger
 from dunlin.sources.store import Store
 from dunlin.sources.tables import read_table, read_tables
@@ -42,6 +43,8 @@ NUMBER_FIELDS = (
     "any_late_probability",
     "high_risk_probability",
 )
+# The endings that make a condition of that table a bound instead of an equality.
+BOUNDS = {"gte": ge, "lte": le}
 
 # Stands beside the action catalog for invoices that have no action.
 UNASSIGNED = ("SIN_PUNTUAR", "Sin puntaje o sin cliente conocido", None, None)
@@ -160,10 +163,11 @@ def action_rule_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def table_rule_actions(spark: SparkSession, data_dir: str, cut: date = CUT, rules_per_pass: int = 500) -> DataFrame:
+def table_rule_actions(spark: SparkSession, data_dir: str, cut: date = CUT, rules_in_place: int = 500) -> DataFrame:
     """Recommend actions from the editable rule table, so that rules can change without changing the job.
 
-    The rules become column expressions, ``rules_per_pass`` at a time, so each invoice is tested in place, with no join.
+    Up to ``rules_in_place`` active rules become column expressions, so each invoice is tested with no join. More stay a
+    table and are matched through an index of their conditions, with the same result.
     """
     table, invoices, clients, predictions, segments = read_tables(
         spark, data_dir, "reglas_accion_sugerida", "facturas", "clientes", "predicciones_factura", "segmentos_cliente"
@@ -175,26 +179,35 @@ def table_rule_actions(spark: SparkSession, data_dir: str, cut: date = CUT, rule
         dias_mora_observable="greatest(datediff(fecha_corte, fecha_vencimiento), 0)",
         rating_estrellas=f"coalesce(rating_estrellas, {DEFAULT_STARS})",
     )
-    matched = with_sql(fields, regla_id="bigint(NULL)", n_coincidencias="0")
-    by_priority = table.where("activa").orderBy(F.desc("prioridad_regla"), "regla_id")
-    for number, rules in enumerate(in_pages(by_priority, rules_per_pass)):
-        tests = F.array(*(F.when(_all_hold(rule.condiciones_json), rule.regla_id) for rule in rules))
-        matched = with_sql(
-            (pin(matched) if number else matched).withColumn("matches", F.array_compact(tests.cast("array<bigint>"))),
-            regla_id="coalesce(regla_id, get(matches, 0))",
-            n_coincidencias="n_coincidencias + size(matches)",
-        )
-    return look_up(matched, table.where("activa"), "regla_id").select(
+    facts, rules = fields.select("factura_id", *TEXT_FIELDS, *NUMBER_FIELDS), table.where("activa")
+    listed = rules.orderBy(F.desc("prioridad_regla"), "regla_id").take(rules_in_place + 1)
+    matched = _matched_in_place(facts, listed) if len(listed) <= rules_in_place else _matched_by_index(facts, rules)
+    return look_up(matched, rules, "regla_id").select(
         "factura_id", "regla_id", "nombre_regla", "accion_codigo", "n_coincidencias"
     )
 
 
+def _matched_in_place(facts: DataFrame, by_priority: list[Row]) -> DataFrame:
+    tests = F.array(*(F.when(_all_hold(rule.condiciones_json), rule.regla_id) for rule in by_priority))
+    tested = facts.withColumn("matches", F.array_compact(tests.cast("array<bigint>")))
+    return tested.selectExpr("factura_id", "get(matches, 0) AS regla_id", "size(matches) AS n_coincidencias")
+
+
+def _matched_by_index(facts: DataFrame, table: DataFrame) -> DataFrame:
+    facts = pin(facts)
+    rules = table.selectExpr("regla_id AS rule", "condiciones_json AS conditions", "prioridad_regla AS priority")
+    decided = deciding_rules(matching_rules(facts, "factura_id", condition_index(rules, BOUNDS)), "factura_id", rules)
+    return facts.join(decided, "factura_id", "left").selectExpr(
+        "factura_id", "rule AS regla_id", "nvl(matches, 0) AS n_coincidencias"
+    )
+
+
 def _all_hold(conditions_json: str) -> Column:
     """A condition on an unknown field, or one that mixes text and number, fails."""
     result = F.lit(True)
     for key, value in json.loads(conditions_json, parse_int=float).items():
-        compare = {"_gte": ge, "_lte": le}.get(key[-4:], eq)
-        field = key if compare is eq else key[:-4]
+        stem, _, ending = key.rpartition("_")
+        field, compare = (stem, BOUNDS[ending]) if ending in BOUNDS else (key, eq)
         comparable = {str: TEXT_FIELDS, float: NUMBER_FIELDS}.get(type(value), ())
         if field not in comparable:
             return F.lit(False)

@@ -119,16 +119,36 @@ def test_worklist_and_workload_follow_the_two_rule_lists(run, awkward):
     assert workload[workload > 0].to_dict() == worklist.frame.accion_codigo.value_counts().to_dict()
 
 
-def test_odd_table_rules(spark, awkward, tmp_path):
+@pytest.mark.parametrize("rules_in_place", [10, 500])
+def test_odd_table_rules(spark, awkward, tmp_path, rules_in_place):
     odd = [
-        '{"sector": 1}', '{"monto_gte": "5"}', '{"sector_gte": "s"}', '{"tiene_garantia": 1.0}', '{"sector": "it\'s"}'
+        '{"sector": 1}',
+        '{"monto_gte": "5"}',
+        '{"sector_gte": "s"}',
+        '{"tiene_garantia": 1.0}',
+        '{"sector": "it\'s"}',
+        '{"monto_gt": 0}',
+        '{"factura_id_gte": ""}',
+        '{"monto_gte": 100, "monto_lte": 1e4}',
     ]
     rules = [rule for rule in read_rows(awkward, "reglas_accion_sugerida") if rule["condiciones_json"] != "{}"]
     rules += [rules[0] | {"regla_id": 100 + number, "condiciones_json": text} for number, text in enumerate(odd)]
     for name, table in (("odd", rules), ("none", [])):
         data_dir = data_set(tmp_path / name, awkward, reglas_accion_sugerida=table)
         expected = run_sql(sql_definition("table_rule_actions"), data_dir)
-        assert_same_rows(table_rule_actions(spark, data_dir, rules_per_pass=10), expected)
+        assert_same_rows(table_rule_actions(spark, data_dir, rules_in_place=rules_in_place), expected)
+
+
+def test_a_long_rule_table(spark, sample, tmp_path):
+    rules = read_rows(sample, "reglas_accion_sugerida")
+    for number in range(600):
+        band = f'{{"monto_gte": {50 * number}, "monto_lte": {60 * number}, "rating_estrellas": {number % 6}}}'
+        edits = {"regla_id": 100 + number, "prioridad_regla": 20 * (number % 9), "activa": True}
+        rules.append(rules[0] | edits | {"condiciones_json": band})
+    data_dir = data_set(tmp_path, sample, reglas_accion_sugerida=rules)
+    expected = run_sql(sql_definition("table_rule_actions"), data_dir)
+    assert len(expected["regla_id"].unique()) > 20
+    assert_same_rows(table_rule_actions(spark, data_dir), expected)
 
 
 def test_command_line_passes_typed_options_and_saves(spark, sample, tmp_path):
