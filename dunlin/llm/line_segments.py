@@ -15,21 +15,16 @@ from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dunlin.llm.scratch import Scratch
-from dunlin.operators.frames import parallelism, stack, summarise, with_sql
+from dunlin.operators.frames import stack, summarise, with_sql
 
 FULL_WIDTH = 5
 # The search shuffles a row for every word. It goes through the segments in this many passes, to need less disk at once.
-PASSES = 4
+PASSES = 6
 # A segment that more lines hold says little about them, so these lines meet by their other words instead.
 CROWD = 64
 
-# A sample finds the segments that would overload a task. It decides only by which way their lines reach the bucket.
-_SAMPLED_LINES_PER_TASK = 100
-_HOT_IN_SAMPLE = 8
-_MOST_HOT_SEGMENTS = 100_000
 # Places are listed as single numbers, with three bits each for the width and the rank.
 _RANK_UNIT, _START_UNIT = 8, 64
 
@@ -106,14 +101,34 @@ class Tolerance:
         return f"if({count} > 0, sequence({first}, {first} + ({count} - 1) * {stride}, {stride}), array())"
 
 
-def segment_postings(lines: DataFrame, count: int, tolerance: Tolerance, scratch: Scratch) -> DataFrame:
-    """For each segment of these ``count`` lines, a ``bucket`` of every ``node`` of a fitting length that holds it."""
-    hot, found = scratch.measure(_hot_segments(lines, count, tolerance), segments="count(*)")
-    passes = [scratch.keep(_joined(lines, F.broadcast(hot), tolerance, turn)) for turn in range(PASSES)]
-    if found["segments"]:
-        holders = _segments(lines, tolerance.sought_places()).join(F.broadcast(hot), "bucket", "left_semi")
-        passes.append(scratch.keep(holders.select("bucket", "node").distinct()))
-    return stack(*passes)
+def segment_postings(lines: DataFrame, tolerance: Tolerance, scratch: Scratch) -> DataFrame:
+    """For each segment of these lines, a ``bucket`` of every ``node`` of a fitting length that holds it."""
+    with Scratch(lines.sparkSession) as passes:
+        met = stack(*(passes.keep(segment_meetings(lines, tolerance, turn)) for turn in range(PASSES)))
+        return scratch.keep(met.selectExpr("bucket", "explode(array(node, owner)) AS node").distinct())
+
+
+def segment_meetings(lines: DataFrame, tolerance: Tolerance, turn: int) -> DataFrame:
+    """Each ``node`` that holds another line's segment, with that ``bucket`` and its first ``owner``.
+
+    A segment may be in a third of all lines. Its owners are summed up in each task before they are shuffled, and its
+    seekers are split among tasks by adaptive execution.
+    """
+    edits = tolerance.edits("n_words")
+    owned = _segments(lines.where(f"{edits} > 0"), tolerance.own_places(), turn)
+    # A join is split only if both sides are shuffled for it, so the owners are gathered under another key than its own.
+    gathered = summarise(
+        with_sql(owned, complement="~bucket"),
+        "complement",
+        owner="min(node)",
+        last_owner="max(node)",
+        shortest=f"min(n_words - {edits})",
+        longest="max(n_words)",
+    )
+    owners = with_sql(gathered, bucket="~complement", shared="owner < last_owner")
+    met = _segments(lines, tolerance.sought_places(), turn).join(owners.hint("shuffle_hash"), "bucket")
+    fitting = met.where("(shared OR node != owner) AND n_words BETWEEN shortest AND longest")
+    return fitting.select("bucket", "node", "owner")
 
 
 def telling_words(members: DataFrame, tolerance: Tolerance) -> DataFrame:
@@ -127,40 +142,13 @@ def telling_words(members: DataFrame, tolerance: Tolerance) -> DataFrame:
     return with_sql(posted, bucket="xxhash64(crowd, word)")
 
 
-def _hot_segments(lines: DataFrame, count: int, tolerance: Tolerance) -> DataFrame:
-    share = min(_SAMPLED_LINES_PER_TASK * parallelism(lines.sparkSession) / max(count, 1), 1.0)
-    seen = summarise(_segments(lines.sample(share, seed=0), tolerance.sought_places()), "bucket", uses="count(*)")
-    hot = seen.where(F.col("uses") >= max(_HOT_IN_SAMPLE, share * CROWD))
-    return hot.orderBy(F.desc("uses")).limit(_MOST_HOT_SEGMENTS).select("bucket")
-
-
-def _joined(lines: DataFrame, hot: DataFrame, tolerance: Tolerance, turn: int) -> DataFrame:
-    edits = tolerance.edits("n_words")
-    owned = _segments(lines.where(f"{edits} > 0"), tolerance.own_places(), turn).join(hot, "bucket", "left_anti")
-    # Without the hot ones, segments hardly repeat within a task, so there is nothing to gather ahead of the shuffle.
-    owners = summarise(
-        owned.repartition("bucket"),
-        "bucket",
-        owner="min(node)",
-        last_owner="max(node)",
-        shortest=f"min(n_words - {edits})",
-        longest="max(n_words)",
-    )
-    sought = _segments(lines, tolerance.sought_places(), turn).join(hot, "bucket", "left_anti")
-    fitting = sought.join(owners.hint("shuffle_hash"), "bucket").where(
-        "(node != owner OR node != last_owner) AND n_words BETWEEN shortest AND longest"
-    )
-    return fitting.selectExpr("bucket", "explode(array(node, owner)) AS node").distinct()
-
-
-def _segments(lines: DataFrame, places: str, turn: int | None = None) -> DataFrame:
-    """The ``bucket`` of the words at each of the ``places``, or of those that belong to one pass."""
+def _segments(lines: DataFrame, places: str, turn: int) -> DataFrame:
+    """The ``bucket`` of the words at each of the ``places`` that belong to one pass."""
     listed = lines.selectExpr("node", "n_words", "words", f"explode({places}) AS place")
     placed = with_sql(listed, kind=f"pmod(place, {_START_UNIT})", width=f"int(pmod(place, {_RANK_UNIT}))")
     placed = with_sql(placed, start=f"int((place - kind) DIV {_START_UNIT})")
-    if turn is not None:
-        placed = placed.where(f"(element_at(words, start) + element_at(words, start + width - 1)) % {PASSES} = {turn}")
-    return placed.selectExpr("xxhash64(slice(words, start, width), kind) AS bucket", "node", "n_words")
+    in_turn = placed.where(f"(element_at(words, start) + element_at(words, start + width - 1)) % {PASSES} = {turn}")
+    return in_turn.selectExpr("xxhash64(slice(words, start, width), kind) AS bucket", "node", "n_words")
 
 
 def _shifted(place: _Place) -> list[_Place]:

@@ -65,8 +65,8 @@ def deduplicate_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         # The words of all lines are by far the largest table, and only the search needs them.
         with Scratch(docs.sparkSession) as search:
-            lines, found = search.measure(_distinct_lines(docs), lines="count(*)")
-            candidates = _candidates(lines, found["lines"], tolerance, scratch)
+            lines = search.keep(_distinct_lines(docs))
+            candidates = _candidates(lines, tolerance, scratch)
             places = scratch.keep(lines.select("first.key", "first.line_no"))
         beaten = _beaten_by_similar_lines(candidates, tolerance, scratch)
         firsts = stack(places, beaten.selectExpr("key", "line_no AS beaten"))
@@ -96,7 +96,7 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(lines: DataFrame, count: int, tolerance: Tolerance, scratch: Scratch) -> _Candidates:
+def _candidates(lines: DataFrame, tolerance: Tolerance, scratch: Scratch) -> _Candidates:
     """Search all lines by the blocks of their SimHash and by their segments. No part of the result reads ``lines``."""
     _, plausible = _limits(tolerance)
     prints = scratch.keep(fingerprints(lines))
@@ -104,7 +104,7 @@ def _candidates(lines: DataFrame, count: int, tolerance: Tolerance, scratch: Scr
     alike = with_both_ends(_block_pairs(block_postings(prints)), sketches, sketches).where(plausible)
     alike = scratch.keep(alike.select("node", "other"))
 
-    in_small_buckets, crowds = _parted(segment_postings(lines, count, tolerance, scratch), scratch)
+    in_small_buckets, crowds = _parted(segment_postings(lines, tolerance, scratch), scratch)
     mates = scratch.keep(_with_a_mate(_distinct_buckets(in_small_buckets).join(sketches, "node"), plausible))
     return _Candidates(alike, mates, crowds, scratch.keep(_named_in(lines, _ends(alike), mates, crowds)), sketches)
 

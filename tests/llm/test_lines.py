@@ -8,7 +8,7 @@ import pytest
 import regex
 
 from dunlin.llm.line_prints import BLOCK_BITS, BLOCKS, WORD_BITS, fingerprints
-from dunlin.llm.line_segments import CROWD
+from dunlin.llm.line_segments import CROWD, Tolerance, segment_meetings
 from dunlin.llm.lines import deduplicate_lines
 from dunlin.operators.frames import small_table
 from tests.llm.support import documents, edited, naive_components, prose
@@ -114,6 +114,18 @@ def test_similar_lines_are_found_when_all_they_share_whole_is_a_common_passage(s
     assert removed_among(spark, lines + copies) == set(range(len(lines), len(lines) + 40))
 
 
+def test_the_seekers_of_a_segment_that_all_lines_hold_are_split_among_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "1k")
+    numbers = session.range(3000, numPartitions=6)
+    lines = numbers.selectExpr("id AS node", "40 AS n_words", "array_repeat(int(id DIV 3000), 40) AS words")
+    met = segment_meetings(lines, Tolerance(0.9), turn=0).selectExpr("count(DISTINCT node)", "max(owner)")
+    assert tuple(met.collect()[0]) == (3000, 0)
+    assert "ShuffledHashJoin(skew=true)" in met._jdf.queryExecution().executedPlan().toString()
+
+
 def test_every_bit_of_a_fingerprint_is_the_majority_of_its_voters(spark):
     chance = random.Random(0)
     lines = [(size, size, chance.choices(range(2**WORD_BITS), k=size)) for size in (1, 8, 21, 300, 250_000)]
