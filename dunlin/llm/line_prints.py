@@ -74,10 +74,13 @@ def repeats(lines: DataFrame) -> DataFrame:
     Each of the four longs holds one binary digit for all the bins. A sketch alone says little about such a line.
     """
     repetitive = lines.where("2 * size(array_distinct(words)) < n_words")
-    words = with_sql(repetitive.selectExpr("node", "n_words", "explode(words) AS word"), bin="word % 64")
-    bins = summarise(words, "node", "n_words", "bin", n="least(64 * count(*) DIV n_words, 15)")
-    digits = {name: f"bit_or(shiftleft(shiftright(n, {digit}) & 1, bin))" for digit, name in enumerate(REPEATS)}
-    return summarise(bins, "node", **digits)
+    share = "least(64L * (n_words - size(array_remove(bins, bin))) DIV n_words, 15)"
+    # As the argument of a lambda, the words are binned once and not again for every bin.
+    binned = "array(transform(words, word -> word % 64))"
+    counted = with_sql(repetitive, shares=f"transform({binned}, bins -> transform(sequence(0, 63), bin -> {share}))[0]")
+    bits = "transform(shares, (share, bin) -> shiftleft(shiftright(share, {}) & 1, bin))".format
+    digits = (f"aggregate({bits(digit)}, 0L, (low, bit) -> low | bit) AS {name}" for digit, name in enumerate(REPEATS))
+    return counted.selectExpr("node", *digits)
 
 
 def fewest_edits_of_repeats(first: str, second: str) -> str:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import regex
 
-from dunlin.llm.line_prints import BLOCK_BITS, BLOCKS, WORD_BITS, fingerprints
+from dunlin.llm.line_prints import BLOCK_BITS, BLOCKS, WORD_BITS, fingerprints, repeats
 from dunlin.llm.line_segments import CROWD, Tolerance, segment_meetings
 from dunlin.llm.lines import deduplicate_lines
 from dunlin.operators.frames import small_table
@@ -140,6 +140,18 @@ def test_every_bit_of_a_fingerprint_is_the_majority_of_its_voters(spark):
     assert dict(fingerprints(table).select("node", "blocks").collect()) == expected
 
 
+def test_only_repetitive_lines_get_the_shares_of_their_bins(spark):
+    texts = [[63] * 50_000, random.Random(0).choices(range(50, 150), range(100), k=900), [1, 65, 2] * 3, [1, 2, 3]]
+    lines = [(node, len(words), words) for node, words in enumerate(texts)]
+    expected = []
+    for node, size, words in lines[:-1]:
+        shares = {place: min(64 * n // size, 15) for place, n in Counter(word % 64 for word in words).items()}
+        digits = (sum((share >> digit & 1) << place for place, share in shares.items()) for digit in range(4))
+        expected.append([node, *digits])
+    found = repeats(small_table(spark, lines, "node bigint, n_words int, words array<int>")).collect()
+    assert sorted([value % 2**64 for value in row] for row in found) == expected
+
+
 def test_one_occurrence_of_each_connected_group_stays(spark):
     distinct = {words for _, text in ROWS for words in map(words_of, (text or "").split("\n")) if words}
     group_of, seen, expected = naive_components(sorted(distinct), are_similar), set(), {}
