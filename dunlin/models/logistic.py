@@ -51,7 +51,7 @@ class LogisticTrainer:
         if len(training.classes) < 2:
             raise InputError(f"All train rows have class {training.classes[0]}")
         self._training, inputs = training, len(training.preprocessing.inputs())
-        self._regression = SoftmaxRegression(keep(training.vectors()), training.size, inputs, len(training.classes))
+        self._regression = SoftmaxRegression(training.vectors(), training.size, inputs, len(training.classes), keep)
 
     def fit(self, settings: Settings = Settings()) -> LogisticModel:
         """Minimise the summed, weighted log loss plus the squared coefficients over ``2 * c``."""

@@ -2,10 +2,12 @@
 
 Every pass over the rows sums the loss, its gradient and its Hessian. Correlated columns make a gradient method take
 dozens of passes, while Newton's steps are blind to them; started from the optimum of a bounded sample, they take a
-handful. The sample decides only where the steps start: the optimum is that of all rows.
+handful. A large table has samples of growing size in between, so that most of those steps read a small part of it.
+The samples decide only where the steps start: the optimum is that of all rows.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -15,61 +17,95 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.functions.vectors import vector_sum
-from dunlin.operators.arrays import from_matrix, in_slices, send_with_tasks, to_matrix
+from dunlin.operators.arrays import from_matrix, send_with_tasks, to_matrix
+from dunlin.sources.workspace import Pin, pin
 
 WARM_START_ROWS = 8192
 
 # The most partial sums that the driver receives from a pass.
-_FAN_IN = 64
+_FAN_IN = 16
 _ROWS_AT_ONCE = 1024
+# Each sample in between has this many times fewer rows than the next, and several times those of the first.
+_THINNING = 16
+_FEWEST_THINNED = 4 * WARM_START_ROWS
+# A block is a matrix with a row each of 1, the inputs, the label, the weight and the rows that it stands for.
+_BLOCKS = "block binary, width int"
 
 
 class SoftmaxRegression:
-    """Fits on ``size`` pinned rows of a ``vector`` of ``inputs`` numbers, a ``label`` from 0 and a ``weight``."""
+    """Fits on ``size`` rows of a ``vector`` of ``inputs`` numbers, a ``label`` from 0 and a ``weight``.
 
-    def __init__(self, rows: DataFrame, size: int, inputs: int, classes: int):
-        share, self._rows, self._inputs, self._classes = WARM_START_ROWS / size, rows, inputs, classes
-        schema = rows.schema.toNullable().add("stands_for", "double")
-        sample = rows.mapInArrow(lambda batches: _drawn(batches, share), schema)
-        self._sample, self._is_scattered = sample.toArrow(), rows.rdd.getNumPartitions() > _FAN_IN
+    The rows are read once, into blocks that ``keep`` stores and that a pass hands to numpy as they are.
+    """
+
+    def __init__(self, rows: DataFrame, size: int, inputs: int, classes: int, keep: Pin = pin):
+        self._inputs, self._classes = inputs, classes
+        self._tables = [keep(rows.mapInArrow(_packed, _BLOCKS))]
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        while size // _THINNING >= _FEWEST_THINNED:
+            thinned = self._tables[0].mapInArrow(partial(_drawn, share=1 / _THINNING), _BLOCKS)
+            self._tables.insert(0, keep(thinned.coalesce(cores)))
+            size //= _THINNING
+        self._sample = self._tables[0].mapInArrow(partial(_drawn, share=WARM_START_ROWS / size), _BLOCKS).toArrow()
 
     def fit(self, penalty: float, weighted: bool, max_passes: int, tolerance: float) -> tuple[np.ndarray, int]:
-        """A row per class of its intercept and coefficients, and the passes made.
+        """A row per class of its intercept and coefficients, and the passes made over all rows.
 
         They minimise the summed log loss plus half the ``penalty`` times the squared coefficients. The last step is the
         first that promises less than ``tolerance`` of that sum.
         """
         penalties = np.tile([0, *[penalty] * self._inputs], (self._classes, 1))
-        start, batches = np.zeros(penalties.shape), self._sample.to_batches()
-        if len(self._sample["label"].unique()) == self._classes:
-            start, _ = _minimise(lambda at: _sums(batches, at, weighted), start, penalties, max_passes, tolerance)
-        return _minimise(lambda at: self._summed(at, weighted), start, penalties, max_passes, tolerance)
+        start, sample = np.zeros(penalties.shape), np.vstack([*_matrices(self._sample.to_batches())])
+        if len(np.unique(sample[:, -3])) == self._classes:
+            start, _ = _minimise(lambda at: _sums([sample], at, weighted), start, penalties, max_passes, tolerance)
+        for blocks in self._tables:
+            start, passes = _minimise(partial(_summed, blocks, weighted), start, penalties, max_passes, tolerance)
+        return start, passes
+
+
+def _summed(blocks: DataFrame, weighted: bool, parameters: np.ndarray) -> np.ndarray:
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"sums": from_matrix(_sums(_matrices(batches), parameters, weighted)[None])})
+
+    parts = blocks.mapInArrow(of_partition, "sums array<double>")
+    if blocks.rdd.getNumPartitions() > _FAN_IN:
+        parts = parts.withColumn("lot", F.spark_partition_id() % _FAN_IN)
+        parts = parts.groupBy("lot").agg(vector_sum("sums").alias("sums"))
+    return to_matrix(parts.toArrow()["sums"]).sum(axis=0)
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ones = np.ones(len(batch))
+        yield _as_block(np.column_stack([ones, to_matrix(batch["vector"]), batch["label"], batch["weight"], ones]))
+
 
-    def _summed(self, parameters: np.ndarray, weighted: bool) -> np.ndarray:
-        def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield pa.record_batch({"sums": from_matrix(_sums(batches, parameters, weighted)[None])})
+def _as_block(matrix: np.ndarray) -> pa.RecordBatch:
+    """Stored column by column, the many equal values compress well."""
+    return pa.record_batch({"block": [matrix.tobytes("F")], "width": pa.array([matrix.shape[1]], pa.int32())})
 
-        partial = self._rows.mapInArrow(of_partition, "sums array<double>")
-        if self._is_scattered:
-            partial = partial.withColumn("lot", F.spark_partition_id() % _FAN_IN)
-            partial = partial.groupBy("lot").agg(vector_sum("sums").alias("sums"))
-        return to_matrix(partial.toArrow()["sums"]).sum(axis=0)
+
+def _matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for block, width in zip(batch["block"], batch["width"].to_pylist()):
+            yield np.frombuffer(block.as_py()).reshape(width, -1).T
 
 
 def _drawn(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[pa.RecordBatch]:
-    """About this ``share`` of the rows, each with the number that it ``stands_for``.
+    """About this ``share`` of the rows, each standing for those that were passed over too.
 
     Half are drawn by their leverage. A few outliers can decide a coefficient, and a start that ignores them is far off.
     """
     # Each partition starts at another point of the golden-ratio sequence, so even tiny ones give their share.
     owed = TaskContext.get().partitionId() * 0.618033988749895 % 1
-    for batch in batches:
-        inputs = np.insert(to_matrix(batch["vector"]), 0, 1, axis=1)
+    for matrix in filter(len, _matrices(batches)):
+        inputs = matrix[:, :-3]
         leverages = (inputs @ np.linalg.pinv(inputs.T @ inputs, hermitian=True) * inputs).sum(axis=1).clip(0)
         chances = np.minimum(share * (1 + leverages / leverages.mean()) / 2, 1)
         due = owed + np.cumsum(chances)
         owed = due[-1] % 1
-        yield batch.append_column("stands_for", pa.array(1 / chances)).filter(np.diff(due // 1, prepend=0) > 0)
+        is_drawn = np.diff(due // 1, prepend=0) > 0
+        yield _as_block(np.column_stack([matrix[is_drawn, :-1], (matrix[:, -1] / chances)[is_drawn]]))
 
 
 def _minimise(
@@ -81,37 +117,49 @@ def _minimise(
     reached, lowest, step = start, np.inf, np.zeros_like(start)
     for passes in range(1, most + 1):
         tried = reached + step
-        loss, gradient, hessian = np.split(sums_at(tried), [1, 1 + start.size])
+        loss, gradient, halves = np.split(sums_at(tried), [1, 1 + start.size])
         if (objective := loss[0] + (penalties * tried**2).sum() / 2) > lowest:
             step /= 2
             continue
         gradient = gradient + (penalties * tried).ravel()
-        step = -np.linalg.solve(hessian.reshape(anchor.shape) + anchor, gradient).reshape(start.shape)
+        step = -np.linalg.solve(_hessian(halves, *start.shape) + anchor, gradient).reshape(start.shape)
         reached, lowest = tried, objective
         if -gradient @ step.ravel() / 2 <= tolerance * objective:
             return reached + step, passes
     return reached, most
 
 
-def _sums(batches: Iterator[pa.RecordBatch], parameters: np.ndarray, weighted: bool) -> np.ndarray:
-    """The log loss of the rows, its gradient and its Hessian, one after the other."""
-    loss, gradient, hessian = 0.0, np.zeros_like(parameters), np.zeros(2 * parameters.shape)
-    for batch in in_slices(batches, _ROWS_AT_ONCE):
-        inputs = np.insert(to_matrix(batch["vector"]), 0, 1, axis=1)
-        weights = batch["weight"].to_numpy() if weighted else np.ones(len(batch))
-        if "stands_for" in batch.column_names:
-            weights = weights * batch["stands_for"].to_numpy()
-        is_own, margins = batch["label"].to_numpy() == np.arange(len(parameters))[:, None], parameters @ inputs.T
-        logs = margins - np.logaddexp.reduce(margins)
-        chances = np.exp(logs)
-        loss -= weights @ (logs * is_own).sum(axis=0)
-        gradient += (chances - is_own) * weights @ inputs
-        for one, other in combinations(range(len(parameters)), 2):
-            scaled = inputs * np.sqrt(weights * chances[one] * chances[other])[:, None]
-            shared = scaled.T @ scaled
-            hessian[[one, other], :, [one, other]] += shared
-            hessian[[one, other], :, [other, one]] -= shared
-    return np.concatenate([[loss], gradient.ravel(), hessian.ravel()])
+def _sums(matrices: Iterable[np.ndarray], parameters: np.ndarray, weighted: bool) -> np.ndarray:
+    """The log loss of the rows, its gradient and what makes up its Hessian, one after the other.
+
+    The Hessian follows from a symmetric matrix for each pair of classes, so only the upper halves of those are listed.
+    """
+    (classes, width), loss, gradient = parameters.shape, 0.0, np.zeros_like(parameters)
+    pairs = list(combinations(range(classes), 2))
+    shared = np.zeros((len(pairs), width, width))
+    for matrix in matrices:
+        for rows in np.array_split(matrix, len(matrix) // _ROWS_AT_ONCE + 1):
+            inputs, (labels, weights, stands_for) = rows.T[:-3], rows.T[-3:]
+            weights = weights * stands_for if weighted else stands_for
+            is_own, margins = labels == np.arange(classes)[:, None], parameters @ inputs
+            margins -= margins.max(axis=0)
+            logs = margins - np.log(np.exp(margins).sum(axis=0))
+            chances = np.exp(logs)
+            loss -= weights @ (logs * is_own).sum(axis=0)
+            gradient += (chances - is_own) * weights @ inputs.T
+            for pair, (one, other) in enumerate(pairs):
+                scaled = inputs * np.sqrt(weights * chances[one] * chances[other])
+                shared[pair] += scaled @ scaled.T
+    return np.concatenate([[loss], gradient.ravel(), shared[:, *np.triu_indices(width)].ravel()])
+
+
+def _hessian(halves: np.ndarray, classes: int, width: int) -> np.ndarray:
+    hessian, shared, upper = np.zeros(2 * (classes, width)), np.empty((width, width)), np.triu_indices(width)
+    for (one, other), half in zip(combinations(range(classes), 2), halves.reshape(-1, len(upper[0]))):
+        shared[upper] = shared.T[upper] = half
+        hessian[[one, other], :, [one, other]] += shared
+        hessian[[one, other], :, [other, one]] -= shared
+    return hessian.reshape(classes * width, -1)
 
 
 send_with_tasks(__name__)
