@@ -56,8 +56,10 @@ class TrainingSet:
 
     def __init__(self, train: DataFrame, preprocessing: Preprocessing | None = None, keep: Pin = pin):
         require_columns(train, (*PREDICTORS, LABEL), "training")
-        # Every later pass is as slow as its largest task, so the rows are evened out once.
-        self.rows = keep(train.selectExpr(LABEL, *PREDICTORS).hint("rebalance"))
+        self.rows = keep(train.selectExpr(LABEL, *PREDICTORS))
+        # Evening the rows out sorts and shuffles them all, which pays only if they would leave cores idle.
+        if self.rows.rdd.getNumPartitions() < train.sparkSession.sparkContext.defaultParallelism:
+            self.rows = keep(self.rows.hint("rebalance"))
         hashed = self.rows.selectExpr(LABEL, "decimal(hash(*)) AS digest")
         census, self.preprocessing = together(
             train.sparkSession,

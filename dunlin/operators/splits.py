@@ -14,6 +14,9 @@ from dunlin.sources.workspace import pin
 TEST_PERCENT = 20
 PAST_PERCENT = 70
 
+# Lists up to this length are left for Spark to broadcast, which a hint would prevent.
+_SHORT_LISTS = 100_000
+
 # How stored train and test lists can fail to match the feature table.
 _LIST_PROBLEMS = {
     "compartida": "as_train > 0 AND as_test > 0",
@@ -53,6 +56,9 @@ def with_side(snapshots: DataFrame, lists: DataFrame) -> DataFrame:
     """The rows with a valid class whose invoice is listed on exactly one side, with that ``conjunto``."""
     listed = summarise(lists, "factura_id", train="bool_or(conjunto = 'train')", test="bool_or(conjunto = 'test')")
     sides = listed.where("train != test").selectExpr("factura_id", "if(train, 'train', 'test') AS conjunto")
+    if lists.count() > _SHORT_LISTS:
+        # Hashing the narrow side spares the wide snapshots a sort, which would spill.
+        sides = sides.hint("shuffle_hash")
     return look_up(snapshots.where(has_valid_class()), sides, "factura_id", how="inner")
 
 
