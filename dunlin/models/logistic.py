@@ -5,11 +5,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from dunlin.catalogs import CLASS_TIE_ORDER, CLASSES
 from dunlin.errors import InputError
+from dunlin.features.predictors import LABEL
+from dunlin.functions.common import translate
 from dunlin.models.classifier import Classifier
-from dunlin.models.training import TrainingSet
+from dunlin.models.training import TRAIN, TrainingSet
+from dunlin.operators.linear_votes import count_winners
 from dunlin.operators.softmax import SoftmaxRegression
 from dunlin.sources.workspace import Pin, passing_pins, pin
 
@@ -73,6 +79,26 @@ def fit_logistic(train: DataFrame) -> LogisticModel:
         return LogisticTrainer(TrainingSet(train, keep=keep), keep).fit()
 
 
+def confusions_by_side(models: Sequence[LogisticModel], labelled: DataFrame) -> DataFrame:
+    """The confusion counts per ``conjunto`` of models from one trainer, each numbered from 0 as ``model``.
+
+    The rows, which must have a valid class and a side, are read and preprocessed once for all the models.
+    """
+    classes, preprocessing = models[0].classes, models[0].preprocessing
+    parameters = np.stack([np.column_stack([model.intercepts, model.coefficients]) for model in models])
+    preference = [classes.index(name) if name in classes else -1 for name in CLASS_TIE_ORDER]
+    actual = translate(F.col(LABEL), {name: index for index, name in enumerate(CLASSES)})
+    group = 2 * actual + F.expr(f"int({TRAIN})")
+    rows = labelled.select(preprocessing.vector().alias("vector"), group.alias("group"))
+    return count_winners(rows, parameters, preference, 2 * len(CLASSES)).select(
+        "model",
+        F.expr("if(`group` % 2 = 1, 'train', 'test') AS conjunto"),
+        translate(F.expr("`group` DIV 2"), dict(enumerate(CLASSES))).alias("actual_class"),
+        translate(F.col("winner"), dict(enumerate(CLASS_TIE_ORDER))).alias("predicted_class"),
+        "n",
+    )
+
+
 def most_frequent_class(training: TrainingSet) -> LogisticModel:
     """The baseline to beat: it gives every row the class shares of the train rows, and so the most frequent class."""
     return LogisticModel(

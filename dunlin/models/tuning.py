@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.errors import InputError
-from dunlin.models.logistic import LogisticTrainer, Settings
+from dunlin.models.logistic import LogisticModel, LogisticTrainer, Settings, confusions_by_side
 from dunlin.models.training import TRAIN, TrainingSet
 from dunlin.operators.classification import summary_metrics
 from dunlin.operators.frames import concurrently, small_table, summarise
@@ -57,9 +57,10 @@ def search_settings(train: DataFrame) -> Search:
 
     grid = [Settings(*values) for values in product(*GRID.values())]
     shortest = [settings for settings in grid if settings.max_iter == min(GRID["max_iter"])]
-    outcomes: dict[Settings, Outcome] = {}
-    for found in concurrently(train.sparkSession, lambda settings: _try_limits(trainer, rows, settings), shortest):
-        outcomes |= found
+    models: dict[Settings, LogisticModel] = {}
+    for found in concurrently(train.sparkSession, lambda settings: _fit_limits(trainer, settings), shortest):
+        models |= found
+    outcomes = _outcomes(models, rows)
 
     ranking = rank_settings({settings: outcomes[settings] for settings in grid})
     selected = select_settings(ranking, outcomes)
@@ -89,22 +90,28 @@ def select_settings(ranking: list[Settings], outcomes: dict[Settings, Outcome])
     return next(sound, ranking[0])
 
 
-def _try_limits(trainer: LogisticTrainer, rows: DataFrame, settings: Settings) -> dict[Settings, Outcome]:
+def _fit_limits(trainer: LogisticTrainer, settings: Settings) -> dict[Settings, LogisticModel]:
     """A fit that stopped before its iteration limit would take the same steps under a higher one, so it is reused."""
-    outcomes, outcome = {}, None
+    models, converged = {}, False
     for limit in sorted(GRID["max_iter"]):
         limited = settings._replace(max_iter=limit)
-        if outcome is None or not outcome.converged:
-            outcome = _try(trainer, rows, limited)
-        outcomes[limited] = outcome
-    return outcomes
+        if not converged:
+            model = trainer.fit(limited)
+            converged = model.iterations < limit
+        models[limited] = model
+    return models
+
+
+def _outcomes(models: dict[Settings, LogisticModel], rows: DataFrame) -> dict[Settings, Outcome]:
+    distinct = list({model.version: model for model in models.values()}.values())
+    metrics = summary_metrics(confusions_by_side(distinct, rows), "model", "conjunto").collect()
+    sides = {(distinct[row.model].version, row.conjunto): row for row in metrics}
+    if not any(row.conjunto == "test" for row in metrics):
+        raise InputError("There are too few train invoices to hold any out for validation")
 
+    def outcome(settings: Settings, model: LogisticModel) -> Outcome:
+        fit, valid = sides[model.version, "train"], sides[model.version, "test"]
+        converged = model.iterations < settings.max_iter
+        return Outcome(fit.f1_macro, valid.f1_macro, valid.balanced_accuracy, fit.f1_macro - valid.f1_macro, converged)
 
-def _try(trainer: LogisticTrainer, rows: DataFrame, settings: Settings) -> Outcome:
-    model = trainer.fit(settings)
-    sides = {row.conjunto: row for row in summary_metrics(model.confusion(rows, "conjunto"), "conjunto").collect()}
-    if "test" not in sides:
-        raise InputError("There are too few train invoices to hold any out for validation")
-    fit, valid = sides["train"], sides["test"]
-    converged = model.iterations < settings.max_iter
-    return Outcome(fit.f1_macro, valid.f1_macro, valid.balanced_accuracy, fit.f1_macro - valid.f1_macro, converged)
+    return {settings: outcome(settings, model) for settings, model in models.items()}
