@@ -8,12 +8,13 @@ import random
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dunlin.features.predictors import LABEL, NUMERIC_PREDICTORS, PREDICTORS
 from dunlin.functions.common import uniform_draw
-from dunlin.operators.frames import spread, summarise, with_sql, with_variants
+from dunlin.models.classifier import Classifier
+from dunlin.operators.frames import small_table, spread, stack, summarise, with_variants
 from dunlin.operators.ordered import with_random_position
 from dunlin.operators.quantiles import long_form
 from dunlin.sources.workspace import pin
@@ -64,6 +65,17 @@ class Scenario(NamedTuple):
     missing_history: float = 0.0
     noise: float = 0.0
 
+    @property
+    def is_random(self) -> bool:
+        """Whether the seed matters. It does not where every cell is either lost for certain or kept."""
+        chances = {self.missing_continuous, self.missing_contact, self.missing_promise, self.missing_history}
+        return self.outlier_factor != 1 or self.noise > 0 or not chances <= {0, 1}
+
+    @property
+    def only_inflates(self) -> bool:
+        """Whether all rows but the outliers stay as they are."""
+        return self.outlier_factor != 1 and self == Scenario(self.escenario, self.outlier_factor, self.outlier_percent)
+
 
 SCENARIOS = (
     *(Scenario(f"noise_{percent}", noise=percent / 100) for percent in (5, 10, 20)),
@@ -77,7 +89,8 @@ SCENARIOS = (
 
 _RUN = (
     "escenario string, seed int, outlier_factor int, outlier_rows bigint, outlier_start bigint, noise double, "
-    "missing_continuous double, missing_contact double, missing_promise double, missing_history double"
+    "missing_continuous double, missing_contact double, missing_promise double, missing_history double, "
+    "outliers_only boolean, sign int"
 )
 
 
@@ -95,8 +108,14 @@ def continuous_predictors(rows: DataFrame) -> list[Row]:
     return sorted(described.where(F.col("distinct_values") > MAX_DISCRETE_VALUES).collect())
 
 
-def perturbed(rows: DataFrame, scenarios: Sequence[Scenario] = SCENARIOS, seeds: Sequence[int] = SEEDS) -> DataFrame:
-    """One damaged copy of the pinned ``rows`` per ``escenario`` and ``seed``. Labels are never touched."""
+def perturbed(
+    rows: DataFrame, scenarios: Sequence[Scenario] = SCENARIOS, seeds: Sequence[int] = SEEDS, sparse: bool = False
+) -> DataFrame:
+    """One damaged copy of the pinned ``rows`` per ``escenario`` and ``seed``. Labels are never touched.
+
+    ``sparse`` leaves out the copies that would repeat others, and adds a ``sign``. A scenario that is not random then
+    has its first seed only. One that only inflates has just its outliers, each beside its original with the sign -1.
+    """
     continuous = {column.variable: column for column in continuous_predictors(rows)}
     numbered = spread(pin(with_random_position(rows.selectExpr(LABEL, *PREDICTORS))))
     size = rows.count()
@@ -107,35 +126,68 @@ def perturbed(rows: DataFrame, scenarios: Sequence[Scenario] = SCENARIOS, seeds:
             "seed": seed,
             "outlier_rows": max(size * scenario.outlier_percent // 100, 1),
             "outlier_start": random.Random(seed).randrange(max(size, 1)),
+            "outliers_only": sparse and scenario.only_inflates,
+            "sign": sign,
         }
         for scenario in scenarios
-        for seed in seeds
+        for seed in (seeds[:1] if sparse and not scenario.is_random else seeds)
+        for sign in ((1, -1) if sparse and scenario.only_inflates else (1,))
+    )
+
+    def applies(run: Column) -> Column:
+        return ~run.outliers_only | (F.pmod(F.col("posicion") - run.outlier_start, F.lit(size)) < run.outlier_rows)
+
+    inflation = f"if(sign > 0 AND pmod(posicion - outlier_start, {size}L) < outlier_rows, outlier_factor, 1)"
+
+    def damaged(name: str) -> str:
+        value = f"({name} * {inflation})" if name in AMOUNTS else name
+        noisy = _with_noise(value, continuous[name]) if name in continuous else value
+        return f"{_with_gaps(noisy, name, name in continuous)} AS {name}"
+
+    # Spark writes a row this wide out again after every projection, so all damage is done in one.
+    return with_variants(numbered, runs, _RUN, applies).selectExpr(
+        "escenario", "seed", "posicion", LABEL, *map(damaged, PREDICTORS), *(["sign"] if sparse else [])
     )
-    copies = with_sql(
-        with_variants(numbered, runs, _RUN),
-        draw="xxhash64(posicion, seed)",
-        inflation=f"if(pmod(posicion - outlier_start, {size}L) < outlier_rows, outlier_factor, 1)",
+
+
+def perturbed_confusion(
+    model: Classifier,
+    rows: DataFrame,
+    untouched: DataFrame,
+    scenarios: Sequence[Scenario] = SCENARIOS,
+    seeds: Sequence[int] = SEEDS,
+) -> DataFrame:
+    """The confusion counts over all pinned ``rows`` per ``escenario`` and ``seed``, given those on ``untouched`` rows.
+
+    A row's prediction depends on that row alone, so a copy that repeats another is counted without being scored again.
+    """
+    cell = ("actual_class", "predicted_class")
+    scored = model.score(perturbed(rows, scenarios, seeds, sparse=True).withColumnRenamed("seed", "made_with"))
+    counts = summarise(scored, "escenario", "made_with", *cell, n="sum(sign)")
+    sources = ((each.escenario, seed, seed if each.is_random else seeds[0]) for each in scenarios for seed in seeds)
+    runs = small_table(rows.sparkSession, sources, "escenario string, seed int, made_with int")
+    rest = ({"escenario": each.escenario, "seed": seed} for each in scenarios if each.only_inflates for seed in seeds)
+    parts = stack(
+        counts.join(F.broadcast(runs), ["escenario", "made_with"]),
+        with_variants(untouched, rest, "escenario string, seed int"),
     )
-    inflated = with_sql(copies, **{name: f"{name} * inflation" for name in AMOUNTS})
-    gapped = with_sql(inflated, **{name: _with_gaps(name, name in continuous) for name in PREDICTORS})
-    noisy = with_sql(gapped, **{name: _with_noise(column) for name, column in continuous.items()})
-    return noisy.selectExpr("escenario", "seed", "posicion", LABEL, *PREDICTORS)
+    return summarise(parts, "escenario", "seed", *cell, n="sum(n)").where("n > 0")
 
 
 def _draw(name: str, purpose: int) -> str:
-    return uniform_draw("draw", 3 * PREDICTORS.index(name) + purpose)
+    return uniform_draw("xxhash64(posicion, seed)", 3 * PREDICTORS.index(name) + purpose)
 
 
-def _with_gaps(name: str, is_continuous: bool) -> str:
+def _with_gaps(value: str, name: str, is_continuous: bool) -> str:
     chances = [f"missing_{group}" for group, members in GROUPS.items() if name in members]
     chance = " + ".join([*chances, "missing_continuous"] if is_continuous else chances)
-    return f"if({_draw(name, 0)} < {chance}, NULL, {name})" if chance else name
+    return f"if({chance} > 0 AND {_draw(name, 0)} < {chance}, NULL, {value})" if chance else value
 
 
-def _with_noise(column: Row) -> str:
+def _with_noise(value: str, column: Row) -> str:
     name = column.variable
     normal = f"sqrt(-2 * ln({_draw(name, 1)})) * cos(2 * pi() * {_draw(name, 2)})"
-    value = f"{name} + noise * {column.deviation}D * {normal}"
+    noisy = f"{value} + noise * {column.deviation}D * {normal}"
     if column.low >= 0:
-        value = f"greatest({value}, 0)" if column.high > 1 else f"least(greatest({value}, 0), 1)"
-    return f"if(noise > 0 AND {name} IS NOT NULL, {value}, {name})"
+        noisy = f"greatest({noisy}, 0)" if column.high > 1 else f"least(greatest({noisy}, 0), 1)"
+    return f"if(noise > 0 AND {name} IS NOT NULL, {noisy}, {value})"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dunlin.errors import InputError
 from dunlin.features.predictors import LABEL, PREDICTORS
 from dunlin.functions.significance import student_t_p
-from dunlin.models.perturbation import GROUPS, SCENARIOS, SEEDS, perturbed
+from dunlin.models.perturbation import GROUPS, SCENARIOS, SEEDS, perturbed_confusion
 from dunlin.models.registry import production_model
 from dunlin.models.training import TEST, labelled_rows
 from dunlin.operators.classification import confusion_counts, per_class_report, summary_metrics, with_averages
@@ -31,11 +31,10 @@ def robustness_scenarios(
     model = production_model(spark, data_dir, model_dir)
     test = _test_rows(spark, data_dir)
     with Store(spark, output_dir).release() as release:
-        run = ("escenario", "seed")
-        release.replace(scenario_runs=summary_metrics(model.confusion(perturbed(test), *run), *run))
+        untouched = pin(model.confusion(test))
+        release.replace(scenario_runs=summary_metrics(perturbed_confusion(model, test, untouched), "escenario", "seed"))
         settings = {"scenarios": [scenario._asdict() for scenario in SCENARIOS], "seeds": list(SEEDS), "groups": GROUPS}
         release.document("scenario_settings", {"model_version": model.version, **settings})
-        untouched = pin(model.confusion(test))
         release.replace(
             baseline_metrics=summary_metrics(untouched),
             baseline_class_report=with_averages(per_class_report(untouched)),
