@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.functions.common import first_match, translate
+from dunlin.models.classifier import Classifier
 from dunlin.models.logistic import LogisticTrainer
-from dunlin.models.registry import load_model
+from dunlin.models.registry import default_model, load_model
 from dunlin.models.training import TEST, TRAIN, TrainingSet, labelled_rows
 from dunlin.models.tuning import search_settings
 from dunlin.operators.classification import summary_metrics
@@ -41,13 +42,24 @@ def robustness_report(
     without predictions, such as the expected refusal of a missing column, has no loss to rank: it comes last and is no
     worst case. Publishes the report, the worst cases and a risk matrix.
     """
+    rows = pin(labelled_rows(spark, data_dir))
+    trainer = None if search_dir else LogisticTrainer(TrainingSet(rows.where(TRAIN)))
+    if trainer and not model_dir:
+        # The tuned model and the usual one learn from the same rows, which are preprocessed once for both.
+        default_model(spark, data_dir, trainer.fit)
+
+    def tuned_model() -> Classifier:
+        if trainer:
+            return trainer.fit(search_settings(rows.where(TRAIN)).selected)
+        return load_model(Store(spark, search_dir))
+
     families = {
         "perturbacion": lambda: robustness_scenarios(spark, data_dir, None, model_dir).withColumnRenamed(
             "f1_mean", "f1_macro"
         ),
         "deriva": lambda: slice_degradation(spark, data_dir, model_dir),
         "estres": lambda: stress_scoring(spark, data_dir, model_dir).where("escenario != 'baseline'"),
-        "ajuste": lambda: _tuned_result(spark, data_dir, search_dir),
+        "ajuste": lambda: _tuned_result(tuned_model(), rows.where(TEST)),
     }
 
     def results_of(family: str) -> DataFrame:
@@ -79,11 +91,6 @@ def robustness_report(
     return report
 
 
-def _tuned_result(spark: SparkSession, data_dir: str, search_dir: str | None) -> DataFrame:
-    rows = pin(labelled_rows(spark, data_dir))
-    if search_dir:
-        model = load_model(Store(spark, search_dir))
-    else:
-        model = LogisticTrainer(TrainingSet(rows.where(TRAIN))).fit(search_settings(rows.where(TRAIN)).selected)
-    tested = summary_metrics(model.confusion(rows.where(TEST)))
+def _tuned_result(model: Classifier, test: DataFrame) -> DataFrame:
+    tested = summary_metrics(model.confusion(test))
     return tested.selectExpr("'modelo_ajustado' AS escenario", "n AS n_filas", "f1_macro")
