@@ -49,8 +49,8 @@ def served_features(routed: DataFrame, ledger: Ledger) -> DataFrame:
     source = F.col("feature_source")
     stored, live = together(
         routed.sparkSession,
-        lambda: snapshots_at(wanted.where(source == FROM_SNAPSHOT).select(ANSWER_KEY), nearby, whole=ledger),
-        lambda: live_features(wanted.where(source == FROM_LEDGER), nearby),
+        lambda: snapshots_at(wanted.where(source == FROM_SNAPSHOT).select(ANSWER_KEY), nearby, whole=ledger, few=True),
+        lambda: live_features(wanted.where(source == FROM_LEDGER), nearby, few=True),
     )
     columns = dict.fromkeys([*wanted.columns, *PREDICTORS])
     return prepare_snapshots(stored).selectExpr(*columns).unionByName(live.selectExpr(*columns))

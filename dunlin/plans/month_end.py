@@ -69,7 +69,8 @@ def requests_to_queue_refresh(
     with store.release() as release:
         release.replace(**closed.ledger.tables(), segmentos_cliente=segments, request_quarantine=closed.rejected)
         ledger = Ledger(*map(release.read, LEDGER_IDS)).rated(segments)
-        scored = model.recommend(live_features(at_cut(ledger.invoices.where(is_active(cut)), cut), ledger, cut))
+        active = at_cut(ledger.invoices.where(is_active(cut)), cut)
+        scored = model.recommend(live_features(active, ledger, cut, few=True))
         queued = scored.withColumn("estado_corte", queue_state(cut))
         queue = pin(queued.select(*_QUEUE_COLUMNS, "fecha_corte", *PROBABILITIES))
         added = history.unrecorded(new_predictions(queue, BY_BATCH, model.version), cut)

@@ -120,7 +120,7 @@ def _training(refresh: Refresh, store: Store) -> DataFrame:
 def _scoring(refresh: Refresh, store: Store) -> DataFrame:
     cut = refresh.cut
     ledger = Ledger.read(refresh.spark, refresh.data_dir).rated(refresh.store("segmentation").read("segmentos_cliente"))
-    features = live_features(at_cut(ledger.invoices.where(is_active(cut)), cut), ledger, cut)
+    features = live_features(at_cut(ledger.invoices.where(is_active(cut)), cut), ledger, cut, few=True)
     scored = load_model(refresh.store("training")).recommend(features).withColumn("estado_corte", queue_state(cut))
     shown = ("factura_id", "cliente_id", "estado_corte", "rating_estrellas", "priority_score_0_100", "accion_codigo")
     queue = with_position(pin(scored.select(*shown)), [highest_score_first(), "factura_id"], ["estado_corte"])

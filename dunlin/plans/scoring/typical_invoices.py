@@ -8,10 +8,14 @@ from dunlin.catalogs import DISPUTE_RESULT, NO_CONTACT_RESULTS, PROMISE_RESULT,
 from dunlin.features.dictionary import predictor_dictionary
 from dunlin.features.predictors import NUMERIC_PREDICTORS, SECTOR_INDICATORS, with_derived
 from dunlin.functions.scores import PROBABILITIES, priority_band
-from dunlin.models.registry import production_model
-from dunlin.models.training import TRAIN, labelled_rows, typical_profile
-from dunlin.operators.frames import summarise, with_sql, with_variants
+from dunlin.models.classifier import Classifier
+from dunlin.models.logistic import fit_logistic
+from dunlin.models.registry import default_model, production_model
+from dunlin.models.training import TRAIN, fitting_rows, labelled_rows, typical_profile
+from dunlin.operators.frames import summarise, together, with_sql, with_variants
+from dunlin.operators.quantiles import counted_values
 from dunlin.sources.store import Store
+from dunlin.sources.workspace import passing_pins
 
 
 class Story(NamedTuple):
@@ -60,7 +64,7 @@ def new_invoice_scenarios(
 
     Publishes their predictors and scores, and a dictionary of the predictors with their typical values.
     """
-    typical = typical_profile(labelled_rows(spark, data_dir).where(TRAIN))
+    typical, model = _profile_and_model(spark, data_dir, model_dir)
     overrides = [{"escenario": name, **_overrides(story)} for name, story in STORIES.items()]
     untold = [name for name in NUMERIC_PREDICTORS if name not in overrides[0]]
     medians = summarise(typical, **{name: f"max(mediana_train) FILTER (WHERE variable = '{name}')" for name in untold})
@@ -73,7 +77,7 @@ def new_invoice_scenarios(
         **SECTOR_INDICATORS,
     )
     store = Store(spark, output_dir).publish(
-        typical_invoices=production_model(spark, data_dir, model_dir).score(with_derived(completed)),
+        typical_invoices=model.score(with_derived(completed)),
         predictor_dictionary=predictor_dictionary(spark).join(typical, "variable", "left"),
     )
     return store.read("typical_invoices").select(
@@ -90,6 +94,20 @@ def new_invoice_scenarios(
     )
 
 
+def _profile_and_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> list:
+    """If the model has yet to be fitted, it shares the train rows and the counts of their values with the profile."""
+    with passing_pins() as keep:
+        train = fitting_rows(labelled_rows(spark, data_dir).where(TRAIN), keep)
+        counts = keep(counted_values(train, NUMERIC_PREDICTORS))
+
+        def model() -> Classifier:
+            if model_dir:
+                return production_model(spark, data_dir, model_dir)
+            return default_model(spark, data_dir, lambda: fit_logistic(train, counts))
+
+        return together(spark, lambda: typical_profile(train, counts), model)
+
+
 def _overrides(story: Story) -> dict:
     lateness, results, promises = story.earlier_days_late, story.contact_results, story.promises_kept
     is_promised = results[-1:] == (PROMISE_RESULT,)

@@ -152,5 +152,8 @@ def _scored(scope: DataFrame, ledger: Ledger, model: Classifier) -> DataFrame:
     )
     invoices = narrowed(ledger.invoices, scope.select("factura_id"))
     wanted = pin(invoices.join(dated, "factura_id").where(is_active(F.col("fecha_corte"))))
-    scores = model.recommend(live_features(wanted, ledger.around(wanted).pinned())).select(*_SHOWN, *PROBABILITIES)
+    nearby = ledger.around(wanted)
+    # Features read the invoices several times, and the far larger contacts and promises only twice.
+    features = live_features(wanted, replace(nearby, invoices=pin(nearby.invoices)), few=True)
+    scores = model.recommend(features).select(*_SHOWN, *PROBABILITIES)
     return scores.withColumns({"modelo_version": F.lit(model.version), "scored_at": F.now()})

@@ -124,7 +124,7 @@ def stream_event_rescoring(
             contacts=stack(ledger.contacts, release.read("streamed_contacts")),
             promises=stack(ledger.promises, release.read("streamed_promises")),
         )
-        scored = model.recommend(live_features(wanted, current.around(wanted)))
+        scored = model.recommend(live_features(wanted, current.around(wanted), few=True))
         stamp = {"modelo_version": F.lit(model.version), "created_at": F.now()}
         verdicts = scored.select(*key, "cliente_id", *results, *PROBABILITIES)
         answers = pin(triggers.join(verdicts, key).withColumns(stamp))
