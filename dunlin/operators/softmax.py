@@ -29,13 +29,14 @@ _ROWS_AT_ONCE = 1024
 _THINNING = 16
 _FEWEST_THINNED = 4 * WARM_START_ROWS
 # A block is a matrix with a row each of 1, the inputs, the label, the weight and the rows that it stands for.
-_BLOCKS = "block binary, width int"
+_BLOCKS = "values binary, sizes array<int>, codes binary, rows int"
+_MOST_CODES = 256
 
 
 class SoftmaxRegression:
     """Fits on ``size`` rows of a ``vector`` of ``inputs`` numbers, a ``label`` from 0 and a ``weight``.
 
-    The rows are read once, into blocks that ``keep`` stores and that a pass hands to numpy as they are.
+    The rows are read once, into compact blocks that ``keep`` stores and that a pass hands to numpy.
     """
 
     def __init__(self, rows: DataFrame, size: int, inputs: int, classes: int, keep: Pin = pin):
@@ -81,14 +82,32 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _as_block(matrix: np.ndarray) -> pa.RecordBatch:
-    """Stored column by column, the many equal values compress well."""
-    return pa.record_batch({"block": [matrix.tobytes("F")], "width": pa.array([matrix.shape[1]], pa.int32())})
+    """Every pass moves all blocks, so a column of few different values lists them once and takes a byte per row."""
+    values, codes = [], []
+    for bits in np.ascontiguousarray(matrix.T).view(np.int64):
+        coded = pa.array(bits).dictionary_encode()
+        if len(coded.dictionary) <= _MOST_CODES:
+            values.append(coded.dictionary.to_numpy())
+            codes.append(coded.indices.to_numpy().astype(np.uint8))
+        else:
+            values.append(bits)
+    return pa.record_batch({
+        "values": [b"".join(values)],
+        "sizes": pa.array([list(map(len, values))], pa.list_(pa.int32())),
+        "codes": [b"".join(codes)],
+        "rows": pa.array([len(matrix)], pa.int32()),
+    })
 
 
 def _matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
-        for block, width in zip(batch["block"], batch["width"].to_pylist()):
-            yield np.frombuffer(block.as_py()).reshape(width, -1).T
+        for block in batch.to_pylist():
+            sizes, rows = np.array(block["sizes"]), block["rows"]
+            codes = iter(np.frombuffer(block["codes"], np.uint8).reshape((sizes <= _MOST_CODES).sum(), rows))
+            columns = np.empty((len(sizes), rows))
+            for column, values in zip(columns, np.split(np.frombuffer(block["values"]), sizes.cumsum()[:-1])):
+                column[:] = values.take(next(codes)) if len(values) <= _MOST_CODES else values
+            yield columns.T
 
 
 def _drawn(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[pa.RecordBatch]:
