@@ -13,7 +13,7 @@ from dunlin.ledger.replay import addressed, replay
 from dunlin.ledger.rules import CHANGES, IS_ACCEPTED
 from dunlin.models.history import BY_EVENT, History, new_predictions
 from dunlin.models.registry import production_model
-from dunlin.operators.frames import merged, stack, summarise, with_sql
+from dunlin.operators.frames import merged, narrowed, stack, summarise, with_sql
 from dunlin.sources.ledger import Ledger
 from dunlin.sources.requests import ENVELOPE, parse_requests
 from dunlin.sources.store import Release, Store, store_apart_from
@@ -117,8 +117,7 @@ def stream_event_rescoring(
             .where("request.recalculate IS NOT FALSE")
             .select("solicitud_id", *key)
         )
-        days = triggers.select(key).distinct()
-        wanted = pin(days.join(ledger.invoices, "factura_id").where("fecha_corte >= fecha_emision"))
+        wanted = pin(touched_invoices(triggers, ledger.invoices))
         current = replace(
             ledger,
             contacts=stack(ledger.contacts, release.read("streamed_contacts")),
@@ -137,6 +136,16 @@ def stream_event_rescoring(
     return store.read("event_predictions").select("solicitud_id", *key, *results)
 
 
+def touched_invoices(triggers: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Each invoice once per ``fecha_corte`` on which pinned ``triggers`` name it, from its issue on.
+
+    The other invoices are dropped as they are read, instead of being shuffled for nothing.
+    """
+    days = triggers.select("factura_id", "fecha_corte").distinct()
+    named = narrowed(invoices, triggers.select("factura_id"))
+    return days.join(named, "factura_id").where("fecha_corte >= fecha_emision")
+
+
 def _accepted_events(parsed: DataFrame, ledger: Ledger) -> tuple[DataFrame, DataFrame]:
     """Ids come from the request's own, so they do not depend on the order of arrival."""
     contacts = judge_contacts(parsed.where("tipo = 'crear_gestion'"), ledger.invoices)
